@@ -1,0 +1,72 @@
+"""Joining many rows to a table of facts about their keys, when one key may dominate."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from modelwatch.session import max_broadcast_bytes, task_count
+from modelwatch.sources.scratch import materialize
+
+WHOLE_TABLE = "_whole_table"
+
+
+class LookupTable:
+    """The narrow side of a many-to-few join, computed and measured once.
+
+    If it is small it is broadcast, and the other side is never shuffled. Otherwise both sides are
+    shuffled, with each hot key salted across all tasks. Null keys match, as they do in a grouping.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        self.rows = materialize(table)
+        size = self.rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        self.fits_broadcast = (size or 0) <= max_broadcast_bytes(table.sparkSession)
+
+    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows``, as the left side, to this table."""
+        if self.fits_broadcast:
+            return join_groups(rows, F.broadcast(self.rows), on, how)
+        return _salted_join(rows, self.rows, on, how)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with few rows per key. See ``LookupTable``."""
+    return LookupTable(table).attach(rows, on, how)
+
+
+def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which null keys match, and which keeps the left side's key columns."""
+    aliases = {name: f"_right_{name}" for name in on}
+    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def with_group_keys(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Without grouping columns, give the rows the constant key ``WHOLE_TABLE`` to join on."""
+    if by:
+        return rows, list(by)
+    return rows.withColumn(WHOLE_TABLE, F.lit(0)), [WHOLE_TABLE]
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    tasks = task_count(rows.sparkSession)
+    sizes = materialize(rows.groupBy(*on).agg(F.count("*").alias("_size")))
+    total = sizes.agg(F.sum("_size")).first()[0] or 1
+    # Only keys above half a task's fair share get salts, so there are fewer than 2 * tasks of them.
+    salts = F.ceil(F.col("_size") * (2.0 * tasks / total)).alias("_salts")
+    hot = F.broadcast(sizes.select(*on, salts).where(F.col("_salts") > 1))
+    count = F.coalesce("_salts", F.lit(1))
+
+    # The salt does not depend on row order, so a retried task sends each row to the same place.
+    # The partition number separates identical rows, which no hash of their content could.
+    hashable = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
+    marked = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *hashable))
+    salted = join_groups(marked, hot, on, "left").withColumn("_salt", F.pmod("_salt", count))
+    copies = join_groups(table, hot, on, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), count - 1))
+    )
+    joined = join_groups(salted.drop("_salts"), copies.drop("_salts"), [*on, "_salt"], how)
+    return joined.drop("_salt")

@@ -1,0 +1,177 @@
+"""Running totals, row numbers and trailing records in groups too large for one task.
+
+A Spark window sends a whole group to one task. Here a large group is first cut into slices along
+its order. Each slice gets its own window, and the totals of the slices before it are added as an
+offset. The cut points come from a sample, but they affect only the balance, never the result.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from modelwatch.operators.joins import WHOLE_TABLE, LookupTable, lookup, with_group_keys
+from modelwatch.session import min_slice_rows, task_count
+from modelwatch.sources.scratch import materialize
+
+SLICE = "_slice"
+SLICE_COUNT = "_slice_count"
+
+_SAMPLES_PER_SLICE = 64
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows with the number of their ``SLICE`` and their group's ``SLICE_COUNT``.
+
+    Rows that tie in ``order`` share a slice, so count repeated values before ordering them.
+    """
+
+    rows: DataFrame
+    by: Sequence[str]
+    order: Sequence[str]
+    is_sliced: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Measure the groups, and slice them if one exceeds a task's fair share of the rows."""
+        spark = rows.sparkSession
+        rows, by = with_group_keys(rows, by)
+        rows = materialize(rows)
+        sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
+        total, largest = (n or 0 for n in sizes.agg(F.sum("_size"), F.max("_size")).first())
+        slice_rows = max(min_slice_rows(spark), math.ceil(total / (2 * task_count(spark))))
+        if largest <= 2 * slice_rows:
+            return cls(rows.withColumns({SLICE: F.lit(0), SLICE_COUNT: F.lit(1)}), by, order, False)
+        return cls(_cut_into_slices(rows, by, order, slice_rows), by, order, True)
+
+    def where(self, condition: Column) -> OrderedGroups:
+        return replace(self, rows=self.rows.where(condition))
+
+    def window(self, within: Sequence[str] = ()) -> WindowSpec:
+        """The ordered window over one slice, or over its rows that agree on ``within``."""
+        return Window.partitionBy(*self.by, SLICE, *within).orderBy(*self.order)
+
+    def running_totals(self, weights: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Add ``<weight>_upto``, which includes the row and its ties, and ``<weight>_total``.
+
+        ``weights`` maps each column to be summed to the columns, if any, that divide a group
+        further for that sum. All sums share one shuffle.
+        """
+        rows = self.rows
+        if self.is_sliced:
+            for within in dict.fromkeys(map(tuple, weights.values())):
+                names = [name for name in weights if tuple(weights[name]) == within]
+                offsets = self._slice_offsets(names, within)
+                rows = lookup(rows, offsets, [*self.by, *within, SLICE], "left")
+
+        totals = {}
+        for name, within in weights.items():
+            window = self.window(within)
+            upto = F.sum(name).over(window)
+            total = F.sum(name).over(_whole(window))
+            if self.is_sliced:
+                upto = upto + F.coalesce(f"{name}_upto", F.lit(0))
+                total = F.coalesce(f"{name}_total", total)
+            totals |= {f"{name}_upto": upto, f"{name}_total": total}
+        return rows.withColumns(totals)
+
+    def _slice_offsets(self, names: Sequence[str], within: Sequence[str]) -> DataFrame:
+        """For each slice of a sliced group, the sums before the slice and over the whole group."""
+        keys = [*self.by, *within]
+        sums = (
+            self.rows.where(F.col(SLICE_COUNT) > 1)
+            .groupBy(*keys, SLICE)
+            .agg(*(F.sum(name).alias(name) for name in names))
+        )
+        slices = Window.partitionBy(*keys).orderBy(SLICE)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        return sums.select(
+            *keys,
+            SLICE,
+            *(F.sum(name).over(earlier).alias(f"{name}_upto") for name in names),
+            *(F.sum(name).over(_whole(slices)).alias(f"{name}_total") for name in names),
+        )
+
+
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]
+) -> DataFrame:
+    """Add each weight's running sum ``<weight>_upto`` and its group's sum ``<weight>_total``."""
+    groups = OrderedGroups.of(rows, by, order)
+    return groups.running_totals(dict.fromkeys(weights, ())).drop(SLICE, SLICE_COUNT, WHOLE_TABLE)
+
+
+def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1 in ascending order. Tied rows come in any order."""
+    distinct = rows.withColumns({"_tie": F.monotonically_increasing_id(), "_row": F.lit(1)})
+    counted = running_totals(distinct, by, [*order, "_tie"], ["_row"])
+    return counted.withColumnRenamed("_row_upto", name).drop("_tie", "_row", "_row_total")
+
+
+def with_previous(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, count: int
+) -> DataFrame:
+    """Add ``previous``: the non-null ``value``s of the ``count`` rows before each, oldest first.
+
+    Groups are cut into blocks of consecutive rows, and each block borrows the end of the one
+    before it, so no window spans more than a block.
+    """
+    size = max(count, min_slice_rows(rows.sparkSession))
+    place = F.col("_place")
+    home = F.floor((place - 1) / size)
+    blocks = F.sequence(home, F.floor((place - 1 + count) / size))
+    trailing = Window.partitionBy(*by, "_block").orderBy(place).rowsBetween(-count, -1)
+    return (
+        numbered(rows, by, order, "_place")
+        .withColumn("_block", F.explode(blocks))
+        .withColumn("previous", F.collect_list(value).over(trailing))
+        .where(F.col("_block") == home)
+        .drop("_place", "_block")
+    )
+
+
+def count_below(
+    rows: DataFrame, items: str, value: Column, name: str, longest: int, *, or_equal: bool = False
+) -> DataFrame:
+    """Add ``name``: how many entries of the ascending array ``items`` lie below ``value``.
+
+    This is a binary search unrolled for arrays of up to ``longest`` entries. It stays inside
+    generated code, whereas ``filter`` would interpret a comparison for every entry.
+    """
+    found = F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(longest.bit_length())):
+        probe = F.get(items, found + (2**power - 1))
+        below = probe <= value if or_equal else probe < value
+        rows = rows.withColumn(name, F.when(below, found + 2**power).otherwise(found))
+    return rows
+
+
+def _cut_into_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_rows: int
+) -> DataFrame:
+    step = min(slice_rows, _SAMPLES_PER_SLICE)
+    position = F.struct(*order)
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    # The sample grows with the number of slices, not with the number of rows.
+    cuts = LookupTable(
+        rows.select(*by, *order)
+        .sample(step / slice_rows, seed=0)
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") % step == 0)
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+    )
+    longest = cuts.rows.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    located = count_below(cuts.attach(rows, by, "left"), "_cuts", position, SLICE, longest)
+    slices = F.coalesce(F.array_size("_cuts"), F.lit(0)) + 1
+    return located.withColumn(SLICE_COUNT, slices).drop("_cuts")
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,0 +1,179 @@
+"""Fitting many models: one per served model, or one per week of a backtest.
+
+MLlib fits one model at a time, so these loop over models or weeks. Every fit is a distributed job
+of its own that reads only its partition of the data, and a few of them run side by side.
+"""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from modelwatch.columns import ALL_METRICS, FEATURES, LABEL, MODEL, PREDICTION, PROBABILITY, VERSION
+from modelwatch.functions.maps import columns_as_map
+from modelwatch.functions.periods import utc_now, week_start
+from modelwatch.functions.values import is_binary, stable_id
+from modelwatch.operators import training
+from modelwatch.operators.joins import LookupTable
+from modelwatch.operators.metrics import all_metrics, binary_metrics
+from modelwatch.operators.quality import usable_rows
+from modelwatch.operators.splits import split_rows
+from modelwatch.session import run_concurrently
+from modelwatch.settings import ModelSettings, SplitSettings
+from modelwatch.sources.filesystem import child
+from modelwatch.sources.models import save_model, saved_forest_nodes
+from modelwatch.sources.prepared import save_sets
+from modelwatch.sources.schemas import FORESTS, HOLDOUT, RUNS
+from modelwatch.sources.scratch import materialize, scratch_path
+from modelwatch.sources.sinks import write_parquet
+from modelwatch.sources.tables import JOB_ERRORS, empty_table, first_line, literal_rows
+
+log = logging.getLogger(__name__)
+
+_SCORES = {LABEL: "int", PREDICTION: "int", PROBABILITY: "double"}
+
+
+@dataclass(frozen=True)
+class Refits:
+    """What came of refitting some models, and the ``holdout`` rows they were measured on.
+
+    ``attempts`` has one row per model: a ``run_id`` that identifies its data and settings, then
+    either the sizes, ``metrics``, ``importances`` and ``model_path``, or an ``error``.
+    """
+
+    attempts: DataFrame
+    holdout: DataFrame
+
+    def candidates(self) -> DataFrame:
+        """The successes, as training runs that have just finished."""
+        return self.attempts.where(F.col("metrics").isNotNull()).withColumn("finished_at", utc_now())
+
+    def staging_records(self) -> DataFrame:
+        """A history record, still without ``record_id``, for each success."""
+        return self.candidates().select(
+            F.col("finished_at").alias("recorded_at"),
+            MODEL,
+            F.lit("retrained").alias(VERSION),
+            F.lit("staging").alias("environment"),
+            "metrics",
+            F.concat_ws("/", F.lit("refit"), "run_id").alias("record_key"),
+        )
+
+    def forests(self, decisions: DataFrame) -> DataFrame:
+        """The nodes of each forest to which a decision gave a version, under that version."""
+        spark = self.attempts.sparkSession
+        versions = decisions.where(F.col("version_no").isNotNull()).select("run_id", "version_no")
+        saved = self.attempts.join(versions, "run_id").select("model_path", MODEL, "version_no")
+        nodes = (
+            saved_forest_nodes(spark, path, name, str(version))
+            for path, name, version in saved.toLocalIterator()
+        )
+        return reduce(DataFrame.unionByName, nodes, empty_table(spark, FORESTS.columns))
+
+
+def refit_each_model(
+    recent: DataFrame, output: str, settings: ModelSettings, split: SplitSettings
+) -> Refits:
+    """Refit every model that has at least two usable rows of each class among the recent ones.
+
+    Writes each model's sets under ``<output>/sets`` and the model under ``<output>/models``.
+    One model's failure does not stop the others.
+    """
+    spark = recent.sparkSession
+    usable = usable_rows(recent).select(MODEL, "txn_id", *FEATURES, LABEL)
+    smaller_class = F.least(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1))
+    content = F.sum(F.hash(*usable.columns).cast("decimal(20)"))
+    models = LookupTable(
+        usable.groupBy(MODEL)
+        .agg(smaller_class.alias("smaller_class"), content.alias("content"))
+        .where(F.col("smaller_class") >= 2)
+        .select(
+            MODEL,
+            stable_id(MODEL, "content", F.lit(f"{settings}{split}")).alias("run_id"),
+            _folder_name().alias("model"),
+        )
+    )
+    rows = models.attach(usable, [MODEL]).drop("run_id")
+    divided = split_rows(rows, split, by=["model"], stratify=LABEL)
+    sets = save_sets(divided, child(output, "sets"), within=["model"])
+
+    def refit(target: Row) -> tuple[dict, DataFrame | None]:
+        own = sets.where(F.col("model") == target.model)
+        try:
+            model = training.fit(own.where(F.col("split") == "train"), settings)
+            path = save_model(model, child(output, "models"), target.model)
+            tested = training.score(own.where(F.col("split") == "test"), model)
+            scores = materialize(tested.select(MODEL, *_SCORES))
+        except JOB_ERRORS as error:
+            log.exception("Refitting %s failed", target[MODEL])
+            return {**target.asDict(), "error": first_line(error)}, None
+        weights = training.leading_importances(model).items()
+        importances = [{"feature": name, "importance": weight} for name, weight in weights]
+        return {**target.asDict(), "model_path": path, "importances": importances}, scores
+
+    attempts = run_concurrently(spark, refit, models.rows.toLocalIterator())
+    outcomes = literal_rows(
+        spark,
+        [outcome for outcome, _ in attempts],
+        f"{MODEL} string, run_id bigint, model_path string, error string, "
+        f"importances {RUNS.columns['importances']}",
+    )
+    nothing = empty_table(spark, {MODEL: "string", **_SCORES})
+    scores = reduce(DataFrame.union, (s for _, s in attempts if s is not None), nothing)
+    sizes = sets.groupBy(MODEL).agg(F.count_if(F.col("split") == "train").alias("train_size"))
+    measured = all_metrics(scores, [MODEL]).join(sizes, MODEL).select(
+        MODEL,
+        "train_size",
+        F.col("row_count").alias("test_size"),
+        columns_as_map(ALL_METRICS).alias("metrics"),
+    )
+    holdout = sets.where(F.col("split") == "test").select(*HOLDOUT.columns)
+    return Refits(materialize(outcomes.join(measured, MODEL, "left")), holdout)
+
+
+def backtest_weekly_refits(
+    scored: DataFrame, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """For each week, a model fitted on all earlier weeks against what was really served.
+
+    Weeks follow ``scored_at``, so a late row is learnt from only once it was known.
+    """
+    spark, week = scored.sparkSession, F.col("week_start")
+    usable = usable_rows(scored).where(is_binary(PREDICTION))
+    weekly = usable.select(*FEATURES, LABEL, PREDICTION, week_start("scored_at").alias("week_start"))
+    rows = write_parquet(weekly, scratch_path(spark, "backtest"), "weeks", ["week_start"])
+    served = materialize(binary_metrics(rows, ["week_start"], F.count("*").alias("test_size")))
+    sizes = dict(served.select(week, "test_size").toLocalIterator())
+
+    def refit(start) -> DataFrame:
+        model = training.fit(rows.where(week < start), settings)
+        train_size = F.lit(sum(size for other, size in sizes.items() if other < start))
+        tested = training.score(rows.where(week == start), model)
+        return materialize(tested.select(week, train_size.cast("long").alias("train_size"), *_SCORES))
+
+    nothing = empty_table(spark, {"week_start": "date", "train_size": "bigint", **_SCORES})
+    scores = reduce(DataFrame.union, run_concurrently(spark, refit, sorted(sizes)[:0:-1]), nothing)
+    refitted = all_metrics(scores, ["week_start", "train_size"]).select(
+        week,
+        "train_size",
+        F.col("f1_score").alias("refit_f1"),
+        F.col("roc_auc").alias("refit_roc_auc"),
+    )
+    return refitted.join(served, "week_start").select(
+        week,
+        "train_size",
+        "test_size",
+        F.col("f1_score").alias("served_f1"),
+        "refit_f1",
+        "refit_roc_auc",
+    )
+
+
+def _folder_name() -> Column:
+    """A name that is safe on any file system, also for models that differ only in case."""
+    readable = F.regexp_replace(F.lower(MODEL), "[^a-z0-9]+", "-").substr(1, 40)
+    return F.concat(readable, F.lit("-"), F.sha2(MODEL, 256).substr(1, 12))

@@ -1,0 +1,45 @@
+"""Small summaries of a distribution, from which the rank of any value can be estimated."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from modelwatch.operators.ordered import count_below
+from modelwatch.session import task_count
+
+# A sketch misplaces a value by at most one in this many ranks. Its size is proportional.
+SKETCH_ACCURACY = 2500
+
+
+def few_partitions(rows: DataFrame) -> DataFrame:
+    """Merge scan partitions, without a shuffle, before building sketches.
+
+    Every task hands on one sketch per group, and a single task merges a group's sketches. Their
+    number should therefore follow the size of the cluster and not that of the data.
+    """
+    return rows.coalesce(task_count(rows.sparkSession))
+
+
+def quantile_sketch(value: Column | str, shares: Sequence[float]) -> Column:
+    """An aggregate for the values at some shares of a distribution."""
+    points = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
+    return F.percentile_approx(value, points, SKETCH_ACCURACY)
+
+
+def quantile_grid(value: Column | str, size: int) -> Column:
+    """An aggregate for the middle values of ``size`` equally populated stretches."""
+    return quantile_sketch(value, [(index + 0.5) / size for index in range(size)])
+
+
+def with_grid_ranks(rows: DataFrame, grid: str, value: str, size: int) -> DataFrame:
+    """Replace ``grid`` by the estimated shares ``share_below`` and ``share_upto`` the value.
+
+    Both are within ``0.5 / size + 1 / SKETCH_ACCURACY`` of the truth, however heavily values tie.
+    """
+    rows = count_below(rows, grid, F.col(value), "share_below", size)
+    rows = count_below(rows, grid, F.col(value), "share_upto", size, or_equal=True)
+    shares = {name: F.col(name) / size for name in ("share_below", "share_upto")}
+    return rows.withColumns(shares).drop(grid)

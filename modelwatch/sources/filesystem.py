@@ -1,0 +1,71 @@
+"""The few questions about paths that Spark's readers do not answer, for any Hadoop file system."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that a path or a glob pattern names."""
+    return [status.getPath().toString() for status in _statuses(spark, pattern)]
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    return len(_statuses(spark, pattern)) > 0
+
+
+def require_path(spark: SparkSession, pattern: str) -> None:
+    if not exists(spark, pattern):
+        raise FileNotFoundError(f"nothing found at {pattern}")
+
+
+def is_folder(spark: SparkSession, pattern: str) -> bool:
+    return any(status.isDirectory() for status in _statuses(spark, pattern))
+
+
+def size_in_bytes(spark: SparkSession, pattern: str) -> int:
+    system, _ = _locate(spark, pattern)
+    found = _statuses(spark, pattern)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """The name of one file at or below a path, passing over what Spark treats as hidden."""
+    system, _ = _locate(spark, pattern)
+
+    def search(statuses) -> str | None:
+        for status in statuses:
+            if status.isFile():
+                return status.getPath().getName()
+            inside = system.listStatus(status.getPath())
+            name = search(s for s in inside if not s.getPath().getName().startswith(("_", ".")))
+            if name:
+                return name
+        return None
+
+    return search(_statuses(spark, pattern))
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Create a folder that did not exist before and is removed when the application ends."""
+    folder = child(parent, name)
+    system, path = _locate(spark, folder)
+    if system.exists(path):
+        raise FileExistsError(folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
+def _statuses(spark: SparkSession, pattern: str):
+    system, path = _locate(spark, pattern)
+    return system.globStatus(path) or []
+
+
+def _locate(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

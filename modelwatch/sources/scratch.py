@@ -1,0 +1,50 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from modelwatch.sources.filesystem import child, make_temporary_folder
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_own_folders: dict[str, str] = {}
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that every executor can reach. It lasts as long as the application."""
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        name = f"modelwatch-{uuid.uuid4().hex}"
+        _own_folders[shared] = make_temporary_folder(spark, shared, name)
+    return child(_own_folders[shared], f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a Parquet table, and return a scan of that table.
+
+    Unlike a cache, the table survives the loss of executors. Unlike an RDD checkpoint, later
+    steps read only the columns they need, and the planner knows its true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return "file://" + tempfile.mkdtemp(prefix="modelwatch-")
