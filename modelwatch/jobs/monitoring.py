@@ -12,6 +12,7 @@ from modelwatch.functions.maps import struct_of
 from modelwatch.functions.values import nan_to_null
 from modelwatch.operators import drift, quality
 from modelwatch.operators import history as records
+from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.ordered import numbered
 from modelwatch.operators.profiles import shared_histograms
 from modelwatch.operators.splits import select_baseline
@@ -157,7 +158,7 @@ def _write_drift_report(
     output: str,
 ) -> DataFrame:
     """One document per model and feature, with its test's result or why it was ``skipped``."""
-    compared = drift.compare_features(baseline, scored, [MODEL], features=features or FEATURES[:1])
+    compared = compare_features(baseline, scored, [MODEL], features=features or FEATURES[:1])
     skipped = (
         F.when(F.col("drifted").isNotNull(), None)
         .when(F.col("baseline_rows") == 0, "no_baseline")

@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelwatch.columns import FEATURES
 from modelwatch.functions.maps import struct_of
-from modelwatch.operators.joins import LookupTable, join_groups
+from modelwatch.operators.features import SERIES, FeatureProfiles, both_sides
+from modelwatch.operators.joins import join_groups
 from modelwatch.operators.ordered import SLICE_COUNT, OrderedGroups
 from modelwatch.sources.scratch import materialize
 
@@ -28,18 +31,21 @@ MIN_SCALE = 0.001
 Terms = dict[str, tuple[Callable[[Column | str], Column], Column]]
 
 
-def compare_distributions(
+def compare_features(
     baseline: DataFrame,
     current: DataFrame,
-    by: Sequence[str],
+    by: Sequence[str] = (),
     periods: Sequence[str] = (),
+    features: Sequence[str] = FEATURES,
     *,
     with_area: bool = True,
     resolution: float | None = None,
 ) -> DataFrame:
-    """Compare the finite ``value``s of each group and period with those of the group's baseline.
+    """Compare each ``feature`` of each group and period with the group's baseline.
 
-    Returns one row wherever both sides have values:
+    ``by`` names the groups that have a baseline of their own, such as models. ``periods`` divides
+    only the current rows further, into weeks, batches or files. Values that are not finite are
+    left out per feature, not per row. Returns one row wherever both sides have values:
 
     - ``n_base``, ``n_cur``, and the number of distinct values over both sides, ``levels``;
     - ``ks_statistic``, the largest gap between the cumulative distributions;
@@ -52,28 +58,19 @@ def compare_distributions(
     A ``resolution`` first moves values to a grid of that many standard deviations. That bounds
     what is shuffled and sorted, and changes ``wasserstein`` by at most the resolution.
     """
-    profiles = LookupTable(
-        baseline.groupBy(*by)
-        .agg(
-            F.avg("value").alias("_centre"),
-            F.greatest(F.stddev_pop("value"), F.lit(MIN_SCALE)).alias("_scale"),
-        )
-        .withColumn("_group", F.monotonically_increasing_id())
-    )
-    sides = baseline.select(*by, "value", F.lit(True).alias("_is_base")).unionByName(
-        current.select(*by, *periods, "value", F.lit(False).alias("_is_base")),
-        allowMissingColumns=True,
-    )
-    counts = _value_counts(profiles.attach(sides, by), periods, resolution)
-    groups = OrderedGroups.of(counts, ["_group"], ["value"])
+    figures = {"centre": F.avg("value"), "scale": F.greatest(F.stddev_pop("value"), F.lit(MIN_SCALE))}
+    profiles = FeatureProfiles.of(baseline, by, features, figures)
+    sides = both_sides(baseline, current, [*by, *features], periods)
+    counts = _value_counts(profiles.values(sides, ["is_base", *periods]), periods, resolution)
+    groups = OrderedGroups.of(counts, [SERIES], ["value"])
     sums = _sum_per_period(groups, periods, with_area) if periods else _sum_per_group(groups)
 
     statistics = _statistics()
     if with_area:
         area = F.greatest("area", F.lit(0.0))
-        statistics |= {"area": area, "wasserstein": area / F.col("_scale")}
+        statistics |= {"area": area, "wasserstein": area / F.col("scale")}
     named = [value.alias(name) for name, value in statistics.items()]
-    return profiles.attach(sums, ["_group"]).select(*by, *periods, *named)
+    return profiles.named(sums).select(*by, *periods, "feature", *named)
 
 
 def _value_counts(values: DataFrame, periods: Sequence[str], resolution: float | None) -> DataFrame:
@@ -83,16 +80,17 @@ def _value_counts(values: DataFrame, periods: Sequence[str], resolution: float |
     """
     value = F.col("value")
     if resolution is not None:
-        step = F.col("_scale") * resolution
+        step = F.col("scale") * resolution
         value = F.rint(value / step) * step
     # With periods, the baseline's values are rows of their own, which all periods share.
-    apart = ["_is_base", *periods] if periods else []
-    offset = F.col("value") - F.col("_centre")
+    apart = ["is_base", *periods] if periods else []
+    offset = F.col("value") - F.col("centre")
     return (
-        values.groupBy("_group", "_centre", *apart, value.alias("value"))
-        .agg(F.count_if("_is_base").alias("base"), F.count_if(~F.col("_is_base")).alias("cur"))
+        values.where(F.col("centre").isNotNull())
+        .groupBy(SERIES, "centre", *apart, value.alias("value"))
+        .agg(F.count_if("is_base").alias("base"), F.count_if(~F.col("is_base")).alias("cur"))
         .select(
-            "_group",
+            SERIES,
             *periods,
             "value",
             "base",
@@ -104,10 +102,10 @@ def _value_counts(values: DataFrame, periods: Sequence[str], resolution: float |
     )
 
 
-def _with_shares(placed: DataFrame, tied: Column) -> DataFrame:
-    """Each side's share of values below and up to the row's, which ``tied`` baseline rows have."""
+def _with_shares(placed: DataFrame) -> DataFrame:
+    """Each side's share of values below the row's value, and up to and including it."""
     base, cur = F.col("base_upto"), F.col("cur_upto")
-    return placed.withColumn("tied", tied).withColumns(
+    return placed.withColumns(
         {
             "base_low": (base - F.col("tied")) / F.col("base_total"),
             "base_high": base / F.col("base_total"),
@@ -118,7 +116,10 @@ def _with_shares(placed: DataFrame, tied: Column) -> DataFrame:
 
 
 def _terms(area: Column) -> Terms:
-    """What each distinct value contributes to the statistics, and how contributions combine."""
+    """What each distinct value contributes to the statistics, and how contributions combine.
+
+    ``tied`` is the number of baseline values that equal it.
+    """
     tied, cur, n_cur = F.col("tied"), F.col("cur"), F.col("cur_total")
     p, q = tied / F.col("base_total"), cur / n_cur
     middle = (p + q) / 2
@@ -162,10 +163,10 @@ def _statistics() -> dict[str, Column]:
 def _sum_per_group(groups: OrderedGroups) -> DataFrame:
     """Combine the terms when each group has one current sample, and a row holds both counts."""
     totals = groups.running_totals(dict.fromkeys(("base", "cur", "level"), ()))
-    placed = _with_shares(totals.where(F.col("cur_total") > 0), F.col("base"))
+    placed = _with_shares(totals.where(F.col("cur_total") > 0).withColumn("tied", F.col("base")))
     # The area is the sum of gap times width. Summed by parts, that is value times change of gap.
     terms = _terms(F.col("offset") * (_gap("low") - _gap("high")))
-    return placed.groupBy("_group").agg(*_combined(terms))
+    return placed.groupBy(SERIES).agg(*_combined(terms))
 
 
 def _sum_per_period(groups: OrderedGroups, periods: Sequence[str], with_area: bool) -> DataFrame:
@@ -177,15 +178,15 @@ def _sum_per_period(groups: OrderedGroups, periods: Sequence[str], with_area: bo
     L(m) is a running total when m lies inside the span. The L terms of neighbouring values cancel
     unless the two quantile functions cross there, and only those left over are looked up.
     """
-    totals = groups.running_totals({"base": (), "mass": (), "level": (), "cur": periods})
     same_value = groups.window().rangeBetween(Window.currentRow, Window.currentRow)
-    placed = _with_shares(totals, F.sum("base").over(same_value))
+    tied = replace(groups, rows=groups.rows.withColumn("tied", F.sum("base").over(same_value)))
+    placed = _with_shares(tied.running_totals({"base": (), "mass": (), "level": (), "cur": periods}))
 
     reached, low, high = F.col("base_high"), F.col("cur_low"), F.col("cur_high")
     inside = F.when((low <= reached) & (reached < high), F.col("mass_upto") / F.col("base_total"))
     meeting = F.least(F.greatest(reached, low), high)
     terms = _terms(F.col("offset") * (2 * meeting - low - high) - 2 * F.coalesce(inside, F.lit(0)))
-    keys = ["_group", *periods]
+    keys = [SERIES, *periods]
     if not with_area:
         return placed.where(F.col("cur") > 0).groupBy(*keys).agg(*_combined(terms))
 
@@ -233,7 +234,7 @@ def _integrals_at_ends(groups: OrderedGroups, ends: DataFrame, periods: Sequence
     upto, total = F.col("base_upto"), F.col("base_total")
     low, high = (upto - F.col("base")) / total, upto / total
     pieces = baseline.select(
-        "_group",
+        SERIES,
         F.explode(F.sequence(band(low), band(high))).alias("band"),
         high.alias("share"),
         F.col("offset").alias("slope"),
@@ -244,12 +245,12 @@ def _integrals_at_ends(groups: OrderedGroups, ends: DataFrame, periods: Sequence
         for end in ("low", "high")
     ]
     probes = (
-        ends.select("_group", *periods, SLICE_COUNT, F.inline(F.array(*both_ends)))
+        ends.select(SERIES, *periods, SLICE_COUNT, F.inline(F.array(*both_ends)))
         .where(F.col("weight") != 0)
-        .select("_group", *periods, "share", "weight", band(F.col("share")).alias("band"))
+        .select(SERIES, *periods, "share", "weight", band(F.col("share")).alias("band"))
     )
     from_above = (
-        Window.partitionBy("_group", "band")
+        Window.partitionBy(SERIES, "band")
         .orderBy(F.desc("share"), F.asc_nulls_first("weight"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -258,7 +259,7 @@ def _integrals_at_ends(groups: OrderedGroups, ends: DataFrame, periods: Sequence
         pieces.unionByName(probes, allowMissingColumns=True)
         .withColumn("integral", intercept + slope * F.col("share"))
         .where(F.col("weight").isNotNull())
-        .groupBy("_group", *periods)
+        .groupBy(SERIES, *periods)
         .agg(F.sum(F.col("weight") * F.col("integral")).alias("integrals"))
     )
 

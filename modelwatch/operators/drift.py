@@ -1,8 +1,6 @@
 """Feature drift: how far production data has moved from the baseline a model was tested on.
 
-``by`` names the groups that have a baseline of their own, such as models. ``periods`` divides
-only the current rows further, into weeks, batches or files. Values that are not finite are left
-out per feature, not per row.
+The verdicts here are drawn from the statistics of ``distributions.compare_features``.
 """
 
 from __future__ import annotations
@@ -15,11 +13,18 @@ from pyspark.sql import functions as F
 from modelwatch.columns import FEATURES, MODEL, PREDICTION, PROBABILITY, VERSION
 from modelwatch.functions.pvalues import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
 from modelwatch.functions.values import is_finite, ratio_or_zero
-from modelwatch.operators.distributions import compare_distributions
+from modelwatch.operators.distributions import compare_features
+from modelwatch.operators.features import (
+    FEATURE_NO,
+    SERIES,
+    FeatureProfiles,
+    both_sides,
+    feature_cells,
+)
 from modelwatch.operators.forests import StoredForests, score_with_every_forest
 from modelwatch.operators.joins import lookup
-from modelwatch.operators.profiles import feature_values, summarize_features
-from modelwatch.operators.sketches import few_partitions, quantile_grid, with_grid_ranks
+from modelwatch.operators.ordered import count_below
+from modelwatch.operators.sketches import quantile_grid, sketch_features
 from modelwatch.settings import DriftRules
 from modelwatch.sources.scratch import materialize
 
@@ -27,24 +32,6 @@ _KS_GRID_SIZE = 127
 _WASSERSTEIN_RESOLUTION = 0.009
 
 
-def compare_features(
-    baseline: DataFrame,
-    current: DataFrame,
-    by: Sequence[str] = (),
-    periods: Sequence[str] = (),
-    features: Sequence[str] = FEATURES,
-    **options,
-) -> DataFrame:
-    """The statistics of ``compare_distributions`` for every ``feature`` of two wide tables."""
-    return compare_distributions(
-        feature_values(baseline, by, features),
-        feature_values(current, [*by, *periods], features),
-        [*by, "feature"],
-        periods,
-        **options,
-    )
-
-
 def compare_few_valued_features(
     baseline: DataFrame,
     current: DataFrame,
@@ -58,13 +45,16 @@ def compare_few_valued_features(
     A rough count on the baseline rules out the continuous features first, so the current rows
     are read for only a few columns.
     """
-    estimates = (
-        feature_values(baseline, by, features)
-        .groupBy(*by, "feature")
-        .agg(F.bit_count(F.bit_or(_hash_bit("value"))).alias("at_least"))
+    # Each value sets one of 64 bits by its hash, so there are no fewer values than set bits.
+    bit = F.expr("IF(value IS NULL, 0, shiftleft(1L, int(xxhash64(value) & 63)))")
+    candidates = (
+        feature_cells(baseline, by, features)
+        .groupBy(*by, FEATURE_NO)
+        .agg(F.bit_count(F.bit_or(bit)).alias("at_least"))
+        .where(F.col("at_least") <= max_levels)
+        .agg(F.collect_set(FEATURE_NO))
     )
-    candidates = estimates.where(F.col("at_least") <= max_levels).select("feature").distinct()
-    names = [row.feature for row in candidates.take(len(features))] or features[:1]
+    names = [features[number] for number in sorted(candidates.first()[0])] or features[:1]
     compared = compare_features(baseline, current, by, periods, names, with_area=False)
     return compared.where(F.col("levels") <= max_levels)
 
@@ -198,10 +188,7 @@ def drift_exposure(
 def score_drift(baseline: DataFrame, current: DataFrame, forests: StoredForests) -> DataFrame:
     """Compare each stored forest's probabilities on the two sides, which needs no labels."""
     keys, is_base = [MODEL, VERSION], F.col("is_base")
-    inputs = [MODEL, *forests.features]
-    sides = baseline.select(*inputs, F.lit(True).alias("is_base")).union(
-        current.select(*inputs, F.lit(False))
-    )
+    sides = both_sides(baseline, current, [MODEL, *forests.features])
     scores = materialize(
         score_with_every_forest(sides, forests).select(
             *keys, is_base, PREDICTION, F.col(PROBABILITY).alias("value")
@@ -214,7 +201,7 @@ def score_drift(baseline: DataFrame, current: DataFrame, forests: StoredForests)
         for s, m in members.items()
     ]
     averages = scores.groupBy(*keys).agg(*means, *flagged)
-    compared = compare_distributions(scores.where(is_base), scores.where(~is_base), keys)
+    compared = compare_features(scores.where(is_base), scores.where(~is_base), keys, (), ["value"])
     figures = averages.drop(*keys).columns
     return compared.join(averages, keys).select(*keys, "n_base", "n_cur", *figures, "ks_statistic")
 
@@ -245,38 +232,34 @@ def approximate_ks(
     periods: Sequence[str] = (),
     features: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """The Kolmogorov-Smirnov ``statistic`` to within 0.0044, from one scan of each side.
+    """The Kolmogorov-Smirnov ``statistic`` to within 0.005, from one scan of each side.
 
     Each current value is placed on a quantile grid of its baseline, which leaves at most 255
     counts per feature and period to shuffle and order.
     """
-    keys = [*by, *periods, "feature"]
-    grids = summarize_features(
-        few_partitions(baseline),
-        by,
-        features,
-        lambda value: {"_grid": quantile_grid(value, _KS_GRID_SIZE)},
-    ).withColumnRenamed("n", "n_base")
-    values = lookup(feature_values(current, [*by, *periods], features), grids, [*by, "feature"])
+    size, grid, value, below = _KS_GRID_SIZE, F.col("grid"), F.col("value"), F.col("below")
+    grids = sketch_features(baseline, by, features).select(
+        *by,
+        F.col("summaries.n").alias("n_base"),
+        F.transform("summaries", lambda summary: quantile_grid(summary, size)).alias("grid"),
+    )
+    profiles = FeatureProfiles(grids, by, features)
     cells = (
-        with_grid_ranks(values, "_grid", "value", _KS_GRID_SIZE)
-        .groupBy(*keys, "n_base", "share_below", "share_upto")
+        count_below(profiles.values(current, periods), "grid", value, "below", size)
+        .groupBy(SERIES, *periods, below, F.get(grid, below).eqNullSafe(value).alias("on_grid"))
         .agg(F.count("*").alias("n"))
     )
-    sample = Window.partitionBy(*keys)
-    upto = F.sum("n").over(sample.orderBy("share_below", "share_upto"))
-    n_cur = F.sum("n").over(sample)
+    sample = Window.partitionBy(SERIES, *periods)
+    upto, n_cur = F.sum("n").over(sample.orderBy(below, "on_grid")), F.sum("n").over(sample)
+    placed = profiles.named(cells.withColumns({"upto": upto, "n_cur": n_cur}))
+    grid_point = F.when(F.col("on_grid"), F.get(grid, below))
+    placed = count_below(placed, "grid", grid_point, "through", size, or_equal=True)
     gap = F.greatest(
-        F.abs(upto / n_cur - F.col("share_upto")),
-        F.abs((upto - F.col("n")) / n_cur - F.col("share_below")),
+        F.abs((F.col("upto") - F.col("n")) / F.col("n_cur") - below / size),
+        F.abs(F.col("upto") / F.col("n_cur") - F.greatest("through", below) / size),
     )
     return (
-        cells.withColumn("gap", gap)
-        .groupBy(*keys, "n_base")
-        .agg(F.sum("n").alias("n_cur"), F.max("gap").alias("statistic"))
+        placed.where(F.col("n_base") > 0)
+        .groupBy(*by, *periods, "feature", "n_base", "n_cur")
+        .agg(F.max(gap).alias("statistic"))
     )
-
-
-def _hash_bit(name: str) -> Column:
-    """One of 64 bits, by hash. A column's values set no more bits than it has distinct values."""
-    return F.expr(f"shiftleft(1L, int(xxhash64({name}) & 63))")

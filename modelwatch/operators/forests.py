@@ -99,7 +99,8 @@ class StoredForests:
             shares = pa.nulls(block.num_rows, pa.float64())
             if block.num_rows and nodes.num_rows:
                 matrix = as_matrix(block["_values"].combine_chunks(), len(features))
-                shares = pa.array(mean_leaf_share(index_forest(nodes.to_pandas(), features), matrix))
+                forest = index_forest(nodes.to_pandas(), features)
+                shares = pa.array(mean_leaf_share(forest, matrix), from_pandas=True)
             return block.append_column("_share", shares)
 
         schema = blocks.withColumn("_share", F.lit(None).cast("double")).schema
@@ -185,19 +186,20 @@ def top_importances(
     at nine decimals keep the order of the columns.
     """
     tree = [*_FOREST, "tree_no"]
-    left = nodes.select(
-        *tree,
-        F.col("node_no").alias("left_node"),
-        F.col("n_samples").alias("left_samples"),
-        F.col("n_fraud").alias("left_fraud"),
-    )
-    n, n_left = F.col("n_samples"), F.col("left_samples")
-    contrast = F.col("left_fraud") / n_left - (F.col("n_fraud") - F.col("left_fraud")) / (n - n_left)
+    splits = nodes.where(F.col("feature").isNotNull())
+    for side in ("left", "right"):
+        children = nodes.select(
+            *tree,
+            F.col("node_no").alias(f"{side}_node"),
+            F.col("n_samples").alias(f"{side}_size"),
+            F.try_divide("n_fraud", "n_samples").alias(f"{side}_share"),
+        )
+        splits = splits.join(children, [*tree, f"{side}_node"])
     # Equal to the parent's impurity mass less its children's, but exactly 0 for a useless split.
-    gain = 2.0 * n_left * (n - n_left) / n * contrast * contrast
+    weight = F.try_divide(2.0 * F.col("left_size") * F.col("right_size"), "n_samples")
+    gain = weight * F.pow(F.col("left_share") - F.col("right_share"), 2)
     shares = (
-        nodes.join(left, [*tree, "left_node"])
-        .groupBy(*tree, "feature")
+        splits.groupBy(*tree, "feature")
         .agg(F.sum(gain).alias("gain"))
         .where(F.col("gain") > 0)
         .withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy(*tree)))

@@ -22,8 +22,8 @@ from modelwatch.functions.scores import (
 )
 from modelwatch.functions.values import is_binary, is_finite
 from modelwatch.operators.joins import WHOLE_TABLE, lookup, with_group_keys
-from modelwatch.operators.ordered import running_totals
-from modelwatch.operators.sketches import few_partitions, quantile_grid, with_grid_ranks
+from modelwatch.operators.ordered import count_below, running_totals
+from modelwatch.operators.sketches import quantile_grid, sketch_features
 
 _AUC_GRID_SIZE = 511
 
@@ -73,19 +73,19 @@ def all_metrics(
 
 
 def approximate_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``roc_auc`` to within 0.0014, from two scans and without sorting or shuffling the rows.
+    """``roc_auc`` to within 0.002, from two scans and without sorting or shuffling the rows.
 
     The area is the mean share of non-frauds that a fraud outscores, and that share is read off a
     quantile grid of the non-frauds' probabilities.
     """
     rows, by = with_group_keys(_rankable(scored), by)
-    grids = (
-        few_partitions(rows.where(F.col(LABEL) == 0))
-        .groupBy(*by)
-        .agg(quantile_grid(PROBABILITY, _AUC_GRID_SIZE).alias("_grid"))
-    )
-    ranked = with_grid_ranks(lookup(rows, grids, by, "left"), "_grid", PROBABILITY, _AUC_GRID_SIZE)
-    outscored = F.when(F.col(LABEL) == 1, (F.col("share_below") + F.col("share_upto")) / 2)
+    sketches = sketch_features(rows.where(F.col(LABEL) == 0), by, [PROBABILITY])
+    grid = quantile_grid(F.col("summaries")[0], _AUC_GRID_SIZE).alias("_grid")
+    ranked = lookup(rows, sketches.select(*by, grid), by, "left")
+    fraud_score = F.when(F.col(LABEL) == 1, F.col(PROBABILITY))
+    ranked = count_below(ranked, "_grid", fraud_score, "_below", _AUC_GRID_SIZE)
+    ranked = count_below(ranked, "_grid", fraud_score, "_upto", _AUC_GRID_SIZE, or_equal=True)
+    outscored = F.when(F.col(LABEL) == 1, (F.col("_below") + F.col("_upto")) / (2 * _AUC_GRID_SIZE))
     return (
         ranked.groupBy(*by)
         .agg(*_class_counts(), F.avg(outscored).alias("roc_auc"))

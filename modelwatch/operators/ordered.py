@@ -21,7 +21,9 @@ from modelwatch.sources.scratch import materialize
 SLICE = "_slice"
 SLICE_COUNT = "_slice_count"
 
-_SAMPLES_PER_SLICE = 64
+# Slices reach tasks by hash, so it takes several per task to even out the load.
+_SLICES_PER_TASK = 8
+_SAMPLES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
@@ -38,13 +40,13 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Measure the groups, and slice them if one exceeds a task's fair share of the rows."""
+        """Measure the groups, and slice them if one is large enough to hold up its task."""
         spark = rows.sparkSession
         rows, by = with_group_keys(rows, by)
         rows = materialize(rows)
         sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
         total, largest = (n or 0 for n in sizes.agg(F.sum("_size"), F.max("_size")).first())
-        slice_rows = max(min_slice_rows(spark), math.ceil(total / (2 * task_count(spark))))
+        slice_rows = max(min_slice_rows(spark), math.ceil(total / (_SLICES_PER_TASK * task_count(spark))))
         if largest <= 2 * slice_rows:
             return cls(rows.withColumns({SLICE: F.lit(0), SLICE_COUNT: F.lit(1)}), by, order, False)
         return cls(_cut_into_slices(rows, by, order, slice_rows), by, order, True)
@@ -62,23 +64,26 @@ class OrderedGroups:
         ``weights`` maps each column to be summed to the columns, if any, that divide a group
         further for that sum. All sums share one shuffle.
         """
+        divisions: dict[tuple[str, ...], list[str]] = {}
+        for name, within in weights.items():
+            divisions.setdefault(tuple(within), []).append(name)
+
         rows = self.rows
         if self.is_sliced:
-            for within in dict.fromkeys(map(tuple, weights.values())):
-                names = [name for name in weights if tuple(weights[name]) == within]
+            for within, names in divisions.items():
                 offsets = self._slice_offsets(names, within)
                 rows = lookup(rows, offsets, [*self.by, *within, SLICE], "left")
 
-        totals = {}
-        for name, within in weights.items():
-            window = self.window(within)
-            upto = F.sum(name).over(window)
-            total = F.sum(name).over(_whole(window))
-            if self.is_sliced:
-                upto = upto + F.coalesce(f"{name}_upto", F.lit(0))
-                total = F.coalesce(f"{name}_total", total)
-            totals |= {f"{name}_upto": upto, f"{name}_total": total}
-        return rows.withColumns(totals)
+        for within, names in divisions.items():
+            window, totals = self.window(within), {}
+            for name in names:
+                upto, total = F.sum(name).over(window), F.sum(name).over(_whole(window))
+                if self.is_sliced:
+                    upto = upto + F.coalesce(f"{name}_upto", F.lit(0))
+                    total = F.coalesce(f"{name}_total", total)
+                totals |= {f"{name}_upto": upto, f"{name}_total": total}
+            rows = rows.withColumns(totals)
+        return rows
 
     def _slice_offsets(self, names: Sequence[str], within: Sequence[str]) -> DataFrame:
         """For each slice of a sliced group, the sums before the slice and over the whole group."""

@@ -2,49 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES, LABEL, PROBABILITY
-from modelwatch.functions.maps import struct_of
-from modelwatch.functions.values import finite_or_null, is_finite
-from modelwatch.operators.joins import lookup
+from modelwatch.operators.features import (
+    FEATURE_NO,
+    SERIES,
+    FeatureProfiles,
+    both_sides,
+    feature_cells,
+    feature_name,
+)
 from modelwatch.operators.ordered import running_totals
-from modelwatch.operators.sketches import few_partitions, quantile_sketch
+from modelwatch.operators.sketches import quantiles, sketch_features
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 QUARTILES_AND_TAILS = {"q01": 0.01, **QUARTILES, "q99": 0.99}
 
 
-def feature_values(
-    rows: DataFrame, keep: Sequence[str], features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """One row per finite cell, as ``feature`` and ``value``, so one plan covers all features."""
-    cells = rows.unpivot(list(keep), list(features), "feature", "value")
-    return cells.withColumn("value", F.col("value").cast("double")).where(is_finite("value"))
-
-
-def summarize_features(
-    rows: DataFrame,
-    by: Sequence[str],
-    features: Sequence[str],
-    summary: Callable[[Column], dict[str, Column]],
-) -> DataFrame:
-    """Aggregate every feature's finite values in place, and only then turn features into rows.
-
-    Gives one row per group and ``feature`` that has values, with their number ``n``.
-    """
-
-    def summarized(name: str) -> Column:
-        value = finite_or_null(F.col(name).cast("double"))
-        return struct_of({"feature": name, "n": F.count(value), **summary(value)})
-
-    summaries = rows.groupBy(*by).agg(F.array(*map(summarized, features)).alias("summaries"))
-    return summaries.select(*by, F.inline("summaries")).where(F.col("n") > 0)
-
-
 def describe_features(
     rows: DataFrame, by: Sequence[str] = (), features: Sequence[str] = FEATURES
 ) -> DataFrame:
@@ -53,9 +31,10 @@ def describe_features(
     Spark's exact ``percentile`` holds all of a group's distinct values in one buffer. Here the
     values at the wanted ranks are picked out by their running counts.
     """
-    keys = [*by, "feature"]
+    keys = [FEATURE_NO, *by]
     value, n = F.col("value"), F.col("n")
-    counts = feature_values(rows, by, features).groupBy(*keys, value).agg(F.count("*").alias("n"))
+    values = feature_cells(rows, by, features).where(value.isNotNull())
+    counts = values.groupBy(*keys, value).agg(F.count("*").alias("n"))
     ranked = running_totals(counts.withColumn("sum", n * value), keys, ["value"], ["n", "sum"])
 
     def value_at(rank: Column) -> Column:
@@ -67,7 +46,7 @@ def describe_features(
         return below + (above - below) * F.max(position - F.floor(position))
 
     mean = F.col("sum_total") / F.col("n_total")
-    return ranked.groupBy(*keys).agg(
+    described = ranked.groupBy(*keys).agg(
         F.sum(n).alias("n"),
         F.max(mean).alias("mean"),
         F.sqrt(F.try_divide(F.sum(n * F.pow(value - mean, 2)), F.sum(n) - 1)).alias("std"),
@@ -75,20 +54,23 @@ def describe_features(
         *(quantile(share).alias(name) for name, share in QUARTILES.items()),
         F.max(value).alias("max_value"),
     )
+    return described.select(*by, feature_name(features), *described.drop(*keys).columns)
 
 
 def approximate_quantiles(
     rows: DataFrame, by: Sequence[str] = (), features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Quartiles and tails within 0.04% of their rank, from one scan that shuffles only sketches."""
-
-    def summary(value: Column) -> dict[str, Column]:
-        quantiles = quantile_sketch(value, list(QUARTILES_AND_TAILS.values()))
-        return {"min_value": F.min(value), "quantiles": quantiles, "max_value": F.max(value)}
-
-    estimates = [F.col("quantiles")[i].alias(name) for i, name in enumerate(QUARTILES_AND_TAILS)]
-    summaries = summarize_features(few_partitions(rows), by, features, summary)
-    return summaries.select(*by, "feature", "n", "min_value", *estimates, "max_value")
+    """Quartiles and tails within 0.1% of their rank, from one scan that shuffles only sketches."""
+    listed = sketch_features(rows, by, features).select(
+        *by, F.posexplode("summaries").alias(FEATURE_NO, "summary")
+    )
+    estimated = listed.where(F.col("summary.n") > 0).withColumn(
+        "estimates", quantiles(F.col("summary"), list(QUARTILES_AND_TAILS.values()))
+    )
+    estimates = [F.col("estimates")[i].alias(name) for i, name in enumerate(QUARTILES_AND_TAILS)]
+    return estimated.select(
+        *by, feature_name(features), "summary.n", "summary.min_value", *estimates, "summary.max_value"
+    )
 
 
 def shared_histograms(
@@ -99,31 +81,19 @@ def shared_histograms(
     bins: int = 10,
 ) -> DataFrame:
     """Both sides of each feature on the same equal-width bins, from ``lo`` to ``hi``."""
-    keys = [*by, "feature"]
     value, lo, hi, is_base = F.col("value"), F.col("lo"), F.col("hi"), F.col("is_base")
-    values = (
-        feature_values(baseline, by, features)
-        .withColumn("is_base", F.lit(True))
-        .union(feature_values(current, by, features).withColumn("is_base", F.lit(False)))
-    )
-    ranges = (
-        values.groupBy(*keys)
-        .agg(
-            F.min(value).alias("lo"),
-            F.max(value).alias("hi"),
-            (F.min(is_base) != F.max(is_base)).alias("two_sided"),
-        )
-        .where("two_sided")
-    )
+    sides = both_sides(baseline, current, [*by, *features])
+    ranges = FeatureProfiles.of(sides, by, features, {"lo": F.min(value), "hi": F.max(value)})
     position = F.coalesce(F.try_divide(bins * (value - lo), hi - lo), F.lit(0.0))
     counts = (
-        lookup(values, ranges, keys)
-        .groupBy(*keys, lo, hi, _bin_no(position, bins))
+        ranges.values(sides, keep=["is_base"])
+        .groupBy(SERIES, _bin_no(position, bins))
         .agg(F.count_if(is_base).alias("n_base"), F.count_if(~is_base).alias("n_cur"))
     )
-    filled = _with_empty_bins(counts, [*keys, "lo", "hi"], ["n_base", "n_cur"], bins)
-    shares = [F.col(f"n_{side}_share").alias(f"share_{side}") for side in ("base", "cur")]
-    return filled.select(*keys, "bin_no", lo, hi, "n_base", "n_cur", *shares)
+    filled = _with_empty_bins(counts, [SERIES], {"n_base": "share_base", "n_cur": "share_cur"}, bins)
+    return ranges.named(filled.dropna(subset=["share_base", "share_cur"])).select(
+        *by, "feature", "bin_no", lo, hi, "n_base", "n_cur", "share_base", "share_cur"
+    )
 
 
 def probability_histogram(scored: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
@@ -133,9 +103,7 @@ def probability_histogram(scored: DataFrame, by: Sequence[str] = (), bins: int =
         .groupBy(*by, _bin_no(bins * F.col(PROBABILITY), bins))
         .agg(F.count("*").alias("row_count"), F.count_if(F.col(LABEL) == 1).alias("fraud_count"))
     )
-    filled = _with_empty_bins(counts, by, ["row_count", "fraud_count"], bins)
-    row_share = F.col("row_count_share").alias("row_share")
-    return filled.select(*by, "bin_no", "row_count", "fraud_count", row_share)
+    return _with_empty_bins(counts, by, {"row_count": "row_share"}, bins)
 
 
 def _bin_no(position: Column, bins: int) -> Column:
@@ -143,14 +111,19 @@ def _bin_no(position: Column, bins: int) -> Column:
 
 
 def _with_empty_bins(
-    counts: DataFrame, by: Sequence[str], names: Sequence[str], bins: int
+    counts: DataFrame, by: Sequence[str], shares: dict[str, str], bins: int
 ) -> DataFrame:
-    """Every bin of every group, with each named count and its part of the group, ``<name>_share``."""
+    """Every bin of every group. ``shares`` names the columns for some counts' parts of their sum."""
+    names = counts.drop(*by, "bin_no").columns
     by_number = F.map_from_entries(F.collect_list(F.struct("bin_no", F.struct(*names))))
-    numbers = F.sequence(F.lit(0).cast("long"), F.lit(bins - 1))
-    filled = counts.groupBy(*by).agg(by_number.alias("bins")).withColumn("bin_no", F.explode(numbers))
-    for name in names:
-        count = F.coalesce(F.col("bins")[F.col("bin_no")][name], F.lit(0))
-        total = F.aggregate(F.map_values("bins")[name], F.lit(0).cast("long"), lambda a, b: a + b)
-        filled = filled.withColumns({name: count, f"{name}_share": F.try_divide(count, total)})
-    return filled
+    totals = F.struct(*(F.sum(name).alias(name) for name in shares))
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(bins - 1)))
+    count = {name: F.coalesce(F.col("bins")[F.col("bin_no")][name], F.lit(0)) for name in names}
+    return (
+        counts.groupBy(*by)
+        .agg(by_number.alias("bins"), totals.alias("totals"))
+        .withColumn("bin_no", numbers)
+        .withColumns(count)
+        .withColumns({share: F.try_divide(name, f"totals.{name}") for name, share in shares.items()})
+        .drop("bins", "totals")
+    )

@@ -1,4 +1,10 @@
-"""Small summaries of a distribution, from which the rank of any value can be estimated."""
+"""Small summaries of a distribution, from which quantiles and ranks can be estimated.
+
+These are KLL sketches (Karnin, Lang and Liberty, 2016), which Spark builds about three times as
+fast as ``percentile_approx``. A sketch is exact up to ``SKETCH_SIZE`` values. Beyond that it
+compacts at random, so estimates vary a little between runs: a rank is off by less than 0.0004 of
+the count in 99 cases out of 100, and an error of 0.001 lies about seven standard deviations out.
+"""
 
 from __future__ import annotations
 
@@ -7,39 +13,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwatch.operators.ordered import count_below
+from modelwatch.functions.values import quoted
 from modelwatch.session import task_count
 
-# A sketch misplaces a value by at most one in this many ranks. Its size is proportional.
-SKETCH_ACCURACY = 2500
+SKETCH_SIZE = 8000
 
 
-def few_partitions(rows: DataFrame) -> DataFrame:
-    """Merge scan partitions, without a shuffle, before building sketches.
+def sketch_features(rows: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Per group, ``summaries``: each feature's sketch, count and extremes of its finite values.
 
-    Every task hands on one sketch per group, and a single task merges a group's sketches. Their
-    number should therefore follow the size of the cluster and not that of the data.
+    Features stay columns here, since Spark sorts its input once a task holds many groups of
+    object aggregates.
     """
-    return rows.coalesce(task_count(rows.sparkSession))
 
+    def summary(name: str) -> str:
+        value = f"IF(abs({name}) < double('inf'), double({name}), NULL)"
+        return (
+            f"struct(kll_sketch_agg_double({value}, {SKETCH_SIZE}) AS sketch, count({value}) AS n,"
+            f" min({value}) AS min_value, max({value}) AS max_value)"
+        )
 
-def quantile_sketch(value: Column | str, shares: Sequence[float]) -> Column:
-    """An aggregate for the values at some shares of a distribution."""
-    points = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
-    return F.percentile_approx(value, points, SKETCH_ACCURACY)
+    summaries = F.expr(f"array({', '.join(summary(quoted(name)) for name in features)})")
+    # Every task hands on one sketch per group, and a single task merges them. Their number should
+    # therefore follow the size of the cluster and not that of the data.
+    merged = rows.coalesce(4 * task_count(rows.sparkSession))
+    return merged.groupBy(*by).agg(summaries.alias("summaries"))
 
 
-def quantile_grid(value: Column | str, size: int) -> Column:
-    """An aggregate for the middle values of ``size`` equally populated stretches."""
-    return quantile_sketch(value, [(index + 0.5) / size for index in range(size)])
+def quantiles(summary: Column, shares: Sequence[float]) -> Column:
+    """The values at some shares of a sketched feature, or null if it has no values."""
+    points = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
+    return F.when(summary["n"] > 0, F.kll_sketch_get_quantile_double(summary["sketch"], points))
 
 
-def with_grid_ranks(rows: DataFrame, grid: str, value: str, size: int) -> DataFrame:
-    """Replace ``grid`` by the estimated shares ``share_below`` and ``share_upto`` the value.
+def quantile_grid(summary: Column, size: int) -> Column:
+    """The middle values of ``size`` equally populated stretches of a sketched feature.
 
-    Both are within ``0.5 / size + 1 / SKETCH_ACCURACY`` of the truth, however heavily values tie.
+    The share of the grid below any value is within ``0.5 / size`` of the sketch's share below it,
+    however heavily values tie.
     """
-    rows = count_below(rows, grid, F.col(value), "share_below", size)
-    rows = count_below(rows, grid, F.col(value), "share_upto", size, or_equal=True)
-    shares = {name: F.col(name) / size for name in ("share_below", "share_upto")}
-    return rows.withColumns(shares).drop(grid)
+    return quantiles(summary, [(index + 0.5) / size for index in range(size)])

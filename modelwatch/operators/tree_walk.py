@@ -1,4 +1,9 @@
-"""Sending a batch of rows down the trees of one forest. This is the code that runs in a task."""
+"""Sending a batch of rows down the trees of one forest. This is the code that runs in a task.
+
+A node without a feature is a leaf. At any other, a row goes left if its value is at most the
+threshold, and otherwise right. In a damaged table that child can be missing; the row then reaches
+no leaf, and that tree has no say in its score.
+"""
 
 from __future__ import annotations
 
@@ -12,24 +17,26 @@ Forest = dict[str, np.ndarray]
 
 
 def index_forest(nodes: pd.DataFrame, features: Sequence[str]) -> Forest:
-    """One forest's nodes as flat arrays, in which a leaf is its own left and right child."""
+    """One forest's nodes as flat arrays, in which a leaf is its own child.
+
+    The arrays end with a leaf that has no fraud share, so place -1 stands for a missing child.
+    """
     nodes = nodes.sort_values(["tree_no", "node_no"])
     places = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
+    feature = pd.Index(features).get_indexer(nodes["feature"].fillna(features[0]))
+    if (feature < 0).any():
+        raise ValueError(f"a tree splits on the unknown feature {nodes['feature'][feature < 0].iloc[0]}")
 
     def child_places(side: str) -> np.ndarray:
-        numbers = nodes[side].astype("Int64").fillna(nodes["node_no"]).astype("int64")
-        return places.get_indexer(pd.MultiIndex.from_arrays([nodes["tree_no"], numbers]))
+        numbers = nodes[side].fillna(-1).astype("int64").mask(nodes["feature"].isna(), nodes["node_no"])
+        return np.append(places.get_indexer(pd.MultiIndex.from_arrays([nodes["tree_no"], numbers])), -1)
 
-    children = np.column_stack([child_places("left_node"), child_places("right_node")]).ravel()
-    feature = pd.Index(features).get_indexer(nodes["feature"].fillna(features[0]))
-    if (children < 0).any() or (feature < 0).any():
-        raise ValueError("a stored tree names a node or a feature that does not exist")
     return {
         "roots": np.flatnonzero(nodes["node_no"] == 0),
-        "children": children,
-        "feature": feature,
-        "threshold": nodes["threshold"].to_numpy(dtype="float64"),
-        "fraud_share": (nodes["n_fraud"] / nodes["n_samples"]).to_numpy(),
+        "children": np.column_stack([child_places("right_node"), child_places("left_node")]).ravel(),
+        "feature": np.append(feature, 0),
+        "threshold": np.append(nodes["threshold"].to_numpy(dtype="float64"), np.nan),
+        "fraud_share": np.append(nodes["n_fraud"] / nodes["n_samples"], np.nan),
     }
 
 
@@ -39,17 +46,20 @@ def as_matrix(rows: pa.Array, width: int) -> np.ndarray:
 
 
 def mean_leaf_share(forest: Forest, values: np.ndarray) -> np.ndarray:
-    """For each row of ``values``, the mean over the trees of the fraud share at its leaf."""
+    """For each row of ``values``, the mean fraud share of the leaves it reaches; NaN if none."""
     children, feature, threshold = forest["children"], forest["feature"], forest["threshold"]
     cells = np.ascontiguousarray(values).ravel()
     row_starts = np.arange(0, cells.size, values.shape[1])
-    total = np.zeros(len(values))
+    total, votes = np.zeros(len(values)), np.zeros(len(values))
     for root in forest["roots"]:
         at = np.full(len(values), root)
         for _ in range(len(feature)):
-            following = children[2 * at + (cells[row_starts + feature[at]] > threshold[at])]
+            following = children[2 * at + (cells[row_starts + feature[at]] <= threshold[at])]
             if np.array_equal(following, at):
                 break
             at = following
-        total += forest["fraud_share"][at]
-    return total / len(forest["roots"])
+        share = forest["fraud_share"][at]
+        reached = ~np.isnan(share)
+        total += np.where(reached, share, 0)
+        votes += reached
+    return total / np.where(votes > 0, votes, np.nan)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from modelwatch.columns import FEATURES, LABEL, MODEL, UPLOAD_HEADERS
 from modelwatch.functions.csv_text import is_present, split_fields
 from modelwatch.functions.values import as_integer, as_number
-from modelwatch.operators.drift import compare_features
+from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.joins import LookupTable, lookup
 from modelwatch.operators.splits import holdout_size, split_rows
 from modelwatch.settings import SplitSettings

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from modelwatch.columns import MODEL
 from modelwatch.functions.periods import with_week
 from modelwatch.operators import drift, profiles
+from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.forests import StoredForests
 from modelwatch.sources.schemas import BATCHES, FORESTS, HOLDOUT, RUNS, SCORED, Table
 from modelwatch.sources.tables import load
@@ -18,13 +19,13 @@ _MODEL_WEEK = [MODEL, "week_start"]
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact normalized Wasserstein distance of every feature from its baseline, per model."""
-    compared = drift.compare_features(*_sides(spark, data_dir, SCORED), [MODEL])
+    compared = compare_features(*_sides(spark, data_dir, SCORED), [MODEL])
     return compared.select(MODEL, "feature", *_SIZES, "area", *drift.judged_distance("wasserstein"))
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kolmogorov-Smirnov test of every feature of the new batches, per model."""
-    compared = drift.compare_features(*_sides(spark, data_dir, BATCHES), [MODEL])
+    compared = compare_features(*_sides(spark, data_dir, BATCHES), [MODEL])
     return compared.select(MODEL, "feature", *_SIZES, *drift.judged_test(drift.ks_test()))
 
 
@@ -91,14 +92,14 @@ def merchant_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, table).where(F.col("merchant_id").isNotNull())
         for table in (SCORED, BATCHES)
     )
-    compared = drift.compare_features(past, new, ["merchant_id"], features=["amount"])
+    compared = compare_features(past, new, ["merchant_id"], features=["amount"])
     distance = drift.judged_distance("wasserstein")
     return compared.select("merchant_id", *_SIZES, "ks_statistic", *distance)
 
 
 def candidate_drift_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each candidate model leans on features that drift in the newest batches."""
-    compared = drift.compare_features(*_sides(spark, data_dir, BATCHES), [MODEL])
+    compared = compare_features(*_sides(spark, data_dir, BATCHES), [MODEL])
     return drift.drift_exposure(load(spark, data_dir, RUNS), compared)
 
 
@@ -114,7 +115,7 @@ def _sides(spark: SparkSession, data_dir: str, current: Table) -> tuple[DataFram
 
 def _compared_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline, current = _sides(spark, data_dir, SCORED)
-    return drift.compare_features(baseline, with_week(current), [MODEL], ["week_start"])
+    return compare_features(baseline, with_week(current), [MODEL], ["week_start"])
 
 
 def _few_valued_by_week(spark: SparkSession, data_dir: str, max_levels: int) -> DataFrame:

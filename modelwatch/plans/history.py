@@ -47,7 +47,8 @@ def live_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
         order=["week_start"],
     )
     f1_change = F.col("primary_change").alias("f1_change")
-    return judged.select(MODEL, "week_start", *CORE_METRICS, f1_change, "mean_change", "status")
+    status = F.nvl2("changes", "status", "reason").alias("status")
+    return judged.select(MODEL, "week_start", *CORE_METRICS, f1_change, "mean_change", status)
 
 
 def registered_vs_live(spark: SparkSession, data_dir: str) -> DataFrame:

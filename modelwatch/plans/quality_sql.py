@@ -58,5 +58,6 @@ PROBABILITY_HISTOGRAM = f"""
     FROM (
         SELECT model_name, {WEEK_START} AS week_start, is_fraud, unnest(range(10)) AS bin_no,
             least(floor(10 * fraud_probability), 9) AS own_bin
-        FROM scored_txns WHERE txn_ts IS NOT NULL AND fraud_probability BETWEEN 0 AND 1)
+        FROM scored_txns
+        WHERE txn_ts IS NOT NULL AND isfinite(fraud_probability) AND fraud_probability BETWEEN 0 AND 1)
     GROUP BY model_name, week_start, bin_no"""

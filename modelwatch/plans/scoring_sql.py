@@ -42,7 +42,7 @@ IMPORTANCE_TOPK = f"""
             USING ({_TREE}, left_node)
         JOIN (SELECT {_TREE}, node_no AS right_node, mass AS right_mass FROM masses)
             USING ({_TREE}, right_node)
-        QUALIFY total > 0),
+        WHERE feature IS NOT NULL QUALIFY total > 0),
     means AS (
         SELECT model_name, model_version, feature, sum(gain / total) / any_value(trees) AS share
         FROM (

@@ -26,6 +26,8 @@ JOB_ERRORS = (OSError, ValueError, PySparkException, Py4JJavaError)
 
 _EXTENSION = re.compile(r"\.(parquet|csv|json)(\.(gz|bz2))?/?$")
 _MIN_BYTES_PER_TASK = 128 * 1024
+# The range in which Spark sizes the splits of a file by default.
+_SMALLEST_SPLIT, _LARGEST_SPLIT = 4 * 1024**2, 128 * 1024**2
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -47,17 +49,21 @@ def load(spark: SparkSession, data_dir: str, table: Table, *, spread: bool = Fal
 def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     """Give idle cores a share of an input that is small enough to sit in a few row groups.
 
-    A row group is read by one task. Inputs with enough files, or enough bytes to fill a split
-    per core, are returned as they are.
+    A row group is read by one task. Inputs that have enough files, bytes or row groups to keep
+    most cores busy are returned as they are.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = len(rows.inputFiles())
-    if files >= cores:
+    busy = len(rows.inputFiles())
+    if busy >= cores:
         return rows
     size = filesystem.size_in_bytes(spark, path)
+    if size >= cores * _LARGEST_SPLIT:
+        return rows
+    if size >= cores * _SMALLEST_SPLIT:
+        busy = rows.select(F.spark_partition_id()).distinct().count()
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if files < tasks and size < cores * 2**27 else rows
+    return rows.repartition(tasks) if 0 < 2 * busy <= tasks else rows
 
 
 def read_table(

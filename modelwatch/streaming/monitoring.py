@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from modelwatch.columns import FEATURES, MODEL, VERSION
 from modelwatch.functions.periods import window_start
 from modelwatch.operators import drift
+from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.gates import passes_gate
 from modelwatch.operators.joins import LookupTable
 from modelwatch.operators.metrics import binary_metrics
@@ -80,7 +81,7 @@ def run_drift_stream(
         touched = LookupTable(arrived.select(*_WINDOW).distinct())
         days = touched.rows.select(F.col("window_start").cast("date")).distinct()
         on_those_days = archive.read().where(F.col("day").isin([day for (day,) in days.collect()]))
-        compared = drift.compare_features(
+        compared = compare_features(
             touched.attach(expected, [MODEL], "left_semi"),
             touched.attach(on_those_days, list(_WINDOW), "left_semi"),
             by=[MODEL],

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from modelwatch.columns import CORE_METRICS, LABEL, MODEL, PREDICTION, VERSION
 from modelwatch.functions.maps import columns_as_map, override
 from modelwatch.operators import drift, selection
+from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.forests import StoredForests, score_as_served, serving_versions
 from modelwatch.operators.history import judge_live_metrics, with_record_ids
 from modelwatch.operators.joins import LookupTable, lookup
@@ -183,7 +184,7 @@ class _Loop:
             F.count(PREDICTION).alias("scored_rows"),
             F.max("received_at").alias("recorded_at"),
         )
-        compared = drift.compare_features(self.baseline.read(before=step), scored, [MODEL])
+        compared = compare_features(self.baseline.read(before=step), scored, [MODEL])
         drifted = drift.dataset_drift(drift.judge_features(compared, self.drift_rules), [MODEL])
         verdicts = judge_live_metrics(scored, self.history.read(before=step), self.degradation)
         resting = (
