@@ -11,7 +11,6 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelwatch.columns import MODEL
 from modelwatch.jobs.registration import registry_copy

@@ -1,34 +1,41 @@
-"""The exact comparison of two samples, for many groups and periods in one plan.
-
-Both sides are reduced to counts per distinct value. Running totals of those counts give the two
-cumulative distributions at every value, and each statistic is then a sum or a maximum of terms
-that need no neighbouring row. That is what lets a large group be sliced across tasks.
+"""The exact comparison of two samples, for many features, groups and periods in one plan.
 
 When many periods are compared with one baseline, the baseline is not copied to each of them. It
-is ordered once together with all periods, so the work grows with the rows and not with the rows
-times the periods.
+is ordered once, and each period's values look up their place in it, so the work grows with the
+rows and not with the rows times the periods.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES
-from modelwatch.functions.maps import struct_of
-from modelwatch.operators.features import SERIES, FeatureProfiles, both_sides
-from modelwatch.operators.joins import join_groups
-from modelwatch.operators.ordered import SLICE_COUNT, OrderedGroups
-from modelwatch.sources.scratch import materialize
+from modelwatch.operators.features import FEATURE_NO, both_sides, feature_name
+from modelwatch.operators.run_arrays import compare
+from modelwatch.operators.sorted_values import MOMENTS, measure_slices, with_pooled_moments
 
 # A baseline that hardly varies would make any distance look huge, so its deviation has a floor.
 MIN_SCALE = 0.001
 
-Terms = dict[str, tuple[Callable[[Column | str], Column], Column]]
+# What a slice contributes to a comparison: the type, and how the slices' parts combine.
+_PARTS = {
+    "n_base": ("bigint", F.max),
+    "n_cur": ("bigint", F.max),
+    "base_levels": ("bigint", F.sum),
+    "new_levels": ("bigint", F.sum),
+    "base_matched": ("bigint", F.sum),
+    "base_reached": ("double", F.max),
+    "gap": ("double", F.max),
+    "information": ("double", F.sum),
+    "misfit": ("double", F.sum),
+    "highest_base": ("double", F.max),
+    "highest_cur": ("double", F.max),
+    "area": ("double", F.sum),
+}
 
 
 def compare_features(
@@ -38,8 +45,7 @@ def compare_features(
     periods: Sequence[str] = (),
     features: Sequence[str] = FEATURES,
     *,
-    with_area: bool = True,
-    resolution: float | None = None,
+    points: int | None = None,
 ) -> DataFrame:
     """Compare each ``feature`` of each group and period with the group's baseline.
 
@@ -49,224 +55,44 @@ def compare_features(
 
     - ``n_base``, ``n_cur``, and the number of distinct values over both sides, ``levels``;
     - ``ks_statistic``, the largest gap between the cumulative distributions;
+    - the ``area`` between them, and ``wasserstein``, that area in baseline standard deviations;
     - ``jensen_shannon``, the root of the divergence in natural logarithms;
     - ``chi_square``, the fit to the baseline's shares, null if the baseline lacks a value;
-    - ``share_base`` and ``share_cur`` of the higher value, if there are at most two;
-    - unless ``with_area`` is off, the ``area`` between the cumulative distributions, and
-      ``wasserstein``, which is that area in baseline standard deviations.
+    - ``share_base`` and ``share_cur`` of the higher value, if there are at most two.
 
-    A ``resolution`` first moves values to a grid of that many standard deviations. That bounds
-    what is shuffled and sorted, and changes ``wasserstein`` by at most the resolution.
+    All are exact, unless ``points`` thins the values as described at ``measure_slices``.
     """
-    figures = {"centre": F.avg("value"), "scale": F.greatest(F.stddev_pop("value"), F.lit(MIN_SCALE))}
-    profiles = FeatureProfiles.of(baseline, by, features, figures)
     sides = both_sides(baseline, current, [*by, *features], periods)
-    counts = _value_counts(profiles.values(sides, ["is_base", *periods]), periods, resolution)
-    groups = OrderedGroups.of(counts, [SERIES], ["value"])
-    sums = _sum_per_period(groups, periods, with_area) if periods else _sum_per_group(groups)
-
-    statistics = _statistics()
-    if with_area:
-        area = F.greatest("area", F.lit(0.0))
-        statistics |= {"area": area, "wasserstein": area / F.col("scale")}
-    named = [value.alias(name) for name, value in statistics.items()]
-    return profiles.named(sums).select(*by, *periods, "feature", *named)
-
-
-def _value_counts(values: DataFrame, periods: Sequence[str], resolution: float | None) -> DataFrame:
-    """Per distinct value: its counts ``base`` and ``cur``, and its ``offset`` from the mean.
-
-    Areas are computed from offsets, which keeps them precise for values far from zero.
-    """
-    value = F.col("value")
-    if resolution is not None:
-        step = F.col("scale") * resolution
-        value = F.rint(value / step) * step
-    # With periods, the baseline's values are rows of their own, which all periods share.
-    apart = ["is_base", *periods] if periods else []
-    offset = F.col("value") - F.col("centre")
-    return (
-        values.where(F.col("centre").isNotNull())
-        .groupBy(SERIES, "centre", *apart, value.alias("value"))
-        .agg(F.count_if("is_base").alias("base"), F.count_if(~F.col("is_base")).alias("cur"))
-        .select(
-            SERIES,
-            *periods,
-            "value",
-            "base",
-            "cur",
-            offset.alias("offset"),
-            (F.col("base") * offset).alias("mass"),
-            (F.col("base") > 0).cast("int").alias("level"),
-        )
+    result = {**dict(sides.select(*periods).dtypes), **MOMENTS}
+    result |= {name: data_type for name, (data_type, _) in _PARTS.items()}
+    parts = measure_slices(sides, by, [*periods, "is_base"], features, compare, result, points)
+
+    keys = [*by, *periods, FEATURE_NO]
+    deviation = F.sqrt(F.sum("squares") / F.sum("weight"))
+    combined = with_pooled_moments(parts, keys).groupBy(*keys).agg(
+        F.greatest(deviation, F.lit(MIN_SCALE)).alias("scale"),
+        *(combine(name).alias(name) for name, (_, combine) in _PARTS.items()),
     )
-
-
-def _with_shares(placed: DataFrame) -> DataFrame:
-    """Each side's share of values below the row's value, and up to and including it."""
-    base, cur = F.col("base_upto"), F.col("cur_upto")
-    return placed.withColumns(
-        {
-            "base_low": (base - F.col("tied")) / F.col("base_total"),
-            "base_high": base / F.col("base_total"),
-            "cur_low": F.try_divide(cur - F.col("cur"), "cur_total"),
-            "cur_high": F.try_divide(cur, "cur_total"),
-        }
-    )
-
-
-def _terms(area: Column) -> Terms:
-    """What each distinct value contributes to the statistics, and how contributions combine.
-
-    ``tied`` is the number of baseline values that equal it.
-    """
-    tied, cur, n_cur = F.col("tied"), F.col("cur"), F.col("cur_total")
-    p, q = tied / F.col("base_total"), cur / n_cur
-    middle = (p + q) / 2
-    information = sum(F.when(s > 0, s * F.log(s / middle)).otherwise(0.0) for s in (p, q))
-    is_highest = (F.col("base_high") == 1) & (F.col("cur_high") == 1)
-    return {
-        "n_base": (F.max, F.col("base_total")),
-        "n_cur": (F.max, n_cur),
-        "base_levels": (F.max, F.col("level_total")),
-        "new_levels": (F.sum, (tied == 0).cast("int")),
-        "base_matched": (F.sum, tied),
-        "base_reached": (F.max, F.col("base_high")),
-        "gap": (F.max, F.greatest(_gap("low"), _gap("high"))),
-        "information": (F.sum, information),
-        "misfit": (F.sum, F.try_divide(F.pow(cur - n_cur * p, 2), n_cur * p)),
-        "highest_base": (F.max, F.when(is_highest, p)),
-        "highest_cur": (F.max, F.when(is_highest, q)),
-        "area": (F.sum, area),
-    }
+    statistics = [value.alias(name) for name, value in _statistics().items()]
+    return combined.select(*by, *periods, feature_name(features), "n_base", "n_cur", *statistics)
 
 
 def _statistics() -> dict[str, Column]:
-    """The statistics from the combined terms, allowing for baseline values a period lacks."""
+    """The parts cover the current sample's values; this allows for the baseline's other values."""
     unmatched = (F.col("n_base") - F.col("base_matched")) / F.col("n_base")
     divergence = (F.col("information") + unmatched * math.log(2)) / 2
+    misfit = F.col("misfit") + F.col("n_cur") * unmatched
     levels = F.col("base_levels") + F.col("new_levels")
+    area = F.greatest("area", F.lit(0.0))
+    has_highest = F.col("highest_cur") > 0
+    share_base = F.when(has_highest, F.col("highest_base")).otherwise(1 - F.col("base_reached"))
     return {
-        "n_base": F.col("n_base"),
-        "n_cur": F.col("n_cur"),
         "levels": levels,
         "ks_statistic": F.col("gap"),
+        "area": area,
+        "wasserstein": area / F.col("scale"),
         "jensen_shannon": F.sqrt(F.greatest(divergence, F.lit(0.0))),
-        "chi_square": F.when(
-            F.col("new_levels") == 0, F.col("misfit") + F.col("n_cur") * unmatched
-        ),
-        "share_base": F.when(levels <= 2, F.coalesce("highest_base", 1 - F.col("base_reached"))),
-        "share_cur": F.when(levels <= 2, F.coalesce("highest_cur", F.lit(0.0))),
-    }
-
-
-def _sum_per_group(groups: OrderedGroups) -> DataFrame:
-    """Combine the terms when each group has one current sample, and a row holds both counts."""
-    totals = groups.running_totals(dict.fromkeys(("base", "cur", "level"), ()))
-    placed = _with_shares(totals.where(F.col("cur_total") > 0).withColumn("tied", F.col("base")))
-    # The area is the sum of gap times width. Summed by parts, that is value times change of gap.
-    terms = _terms(F.col("offset") * (_gap("low") - _gap("high")))
-    return placed.groupBy(SERIES).agg(*_combined(terms))
-
-
-def _sum_per_period(groups: OrderedGroups, periods: Sequence[str], with_area: bool) -> DataFrame:
-    """Combine the terms at each period's own values.
-
-    The area is taken between the quantile functions. A current value x that spans the shares u0
-    to u1 contributes ``x * (2m - u0 - u1) + L(u0) + L(u1) - 2 * L(m)``, where L is the integral
-    of the baseline's quantile function and m the baseline's share up to x, clamped to that span.
-    L(m) is a running total when m lies inside the span. The L terms of neighbouring values cancel
-    unless the two quantile functions cross there, and only those left over are looked up.
-    """
-    same_value = groups.window().rangeBetween(Window.currentRow, Window.currentRow)
-    tied = replace(groups, rows=groups.rows.withColumn("tied", F.sum("base").over(same_value)))
-    placed = _with_shares(tied.running_totals({"base": (), "mass": (), "level": (), "cur": periods}))
-
-    reached, low, high = F.col("base_high"), F.col("cur_low"), F.col("cur_high")
-    inside = F.when((low <= reached) & (reached < high), F.col("mass_upto") / F.col("base_total"))
-    meeting = F.least(F.greatest(reached, low), high)
-    terms = _terms(F.col("offset") * (2 * meeting - low - high) - 2 * F.coalesce(inside, F.lit(0)))
-    keys = [SERIES, *periods]
-    if not with_area:
-        return placed.where(F.col("cur") > 0).groupBy(*keys).agg(*_combined(terms))
-
-    ends = _uncancelled_ends(groups, periods)
-    partial = materialize(
-        placed.withColumns(ends)
-        .where(F.col("cur") > 0)
-        .groupBy(*keys, SLICE_COUNT, *ends)
-        .agg(*_combined(terms))
-    )
-    sums = partial.groupBy(*keys).agg(*(how(name).alias(name) for name, (how, _) in terms.items()))
-    completed = join_groups(sums, _integrals_at_ends(groups, partial, periods), keys, "inner")
-    return completed.withColumn("area", F.col("area") + F.col("integrals"))
-
-
-def _uncancelled_ends(groups: OrderedGroups, periods: Sequence[str]) -> dict[str, Column]:
-    """The weight that L keeps at each end of a value's span, and that end's share if any."""
-    period = groups.window(periods)
-    reached, low, high = F.col("base_high"), F.col("cur_low"), F.col("cur_high")
-
-    def side(baseline_share: Column, share: Column) -> Column:
-        return F.when(baseline_share >= share, 1).when(baseline_share < share, -1).otherwise(0)
-
-    low_weight = side(reached, low) - side(F.lag(reached).over(period), low)
-    high_weight = F.when(F.lead(reached).over(period).isNull(), -side(reached, high)).otherwise(0)
-    return {
-        "low_weight": low_weight,
-        "low_share": F.when(low_weight != 0, low),
-        "high_weight": high_weight,
-        "high_share": F.when(high_weight != 0, high),
+        "chi_square": F.when(F.col("new_levels") == 0, misfit),
+        "share_base": F.when(levels <= 2, share_base),
+        "share_cur": F.when(levels <= 2, F.col("highest_cur")),
     }
-
-
-def _integrals_at_ends(groups: OrderedGroups, ends: DataFrame, periods: Sequence[str]) -> DataFrame:
-    """Per period, the weighted sum of L at its uncancelled ends: an as-of join on the share.
-
-    L is linear over the span of each baseline value. Shares are divided into as many bands as the
-    group has slices, and a baseline value enters every band that its span touches.
-    """
-
-    def band(share: Column) -> Column:
-        return F.floor(share * F.col(SLICE_COUNT))
-
-    baseline = groups.where(F.col("base") > 0).running_totals({"base": (), "mass": ()})
-    upto, total = F.col("base_upto"), F.col("base_total")
-    low, high = (upto - F.col("base")) / total, upto / total
-    pieces = baseline.select(
-        SERIES,
-        F.explode(F.sequence(band(low), band(high))).alias("band"),
-        high.alias("share"),
-        F.col("offset").alias("slope"),
-        (F.col("mass_upto") / total - high * F.col("offset")).alias("intercept"),
-    )
-    both_ends = [
-        struct_of({"share": F.col(f"{end}_share"), "weight": F.col(f"{end}_weight")})
-        for end in ("low", "high")
-    ]
-    probes = (
-        ends.select(SERIES, *periods, SLICE_COUNT, F.inline(F.array(*both_ends)))
-        .where(F.col("weight") != 0)
-        .select(SERIES, *periods, "share", "weight", band(F.col("share")).alias("band"))
-    )
-    from_above = (
-        Window.partitionBy(SERIES, "band")
-        .orderBy(F.desc("share"), F.asc_nulls_first("weight"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    slope, intercept = (F.last(name, True).over(from_above) for name in ("slope", "intercept"))
-    return (
-        pieces.unionByName(probes, allowMissingColumns=True)
-        .withColumn("integral", intercept + slope * F.col("share"))
-        .where(F.col("weight").isNotNull())
-        .groupBy(SERIES, *periods)
-        .agg(F.sum(F.col("weight") * F.col("integral")).alias("integrals"))
-    )
-
-
-def _gap(end: str) -> Column:
-    return F.abs(F.col(f"base_{end}") - F.col(f"cur_{end}"))
-
-
-def _combined(terms: Terms) -> list[Column]:
-    return [how(term).alias(name) for name, (how, term) in terms.items()]

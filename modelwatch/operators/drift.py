@@ -12,23 +12,15 @@ from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES, MODEL, PREDICTION, PROBABILITY, VERSION
 from modelwatch.functions.pvalues import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
-from modelwatch.functions.values import is_finite, ratio_or_zero
-from modelwatch.operators.distributions import compare_features
-from modelwatch.operators.features import (
-    FEATURE_NO,
-    SERIES,
-    FeatureProfiles,
-    both_sides,
-    feature_cells,
-)
+from modelwatch.functions.values import is_finite, quoted, ratio_or_zero
+from modelwatch.operators.distributions import MIN_SCALE, compare_features
+from modelwatch.operators.features import FEATURE_NO, both_sides, feature_cells, feature_figures
 from modelwatch.operators.forests import StoredForests, score_with_every_forest
 from modelwatch.operators.joins import lookup
-from modelwatch.operators.ordered import count_below
-from modelwatch.operators.sketches import quantile_grid, sketch_features
 from modelwatch.settings import DriftRules
 from modelwatch.sources.scratch import materialize
 
-_KS_GRID_SIZE = 127
+_KS_POINTS = 256
 _WASSERSTEIN_RESOLUTION = 0.009
 
 
@@ -55,7 +47,7 @@ def compare_few_valued_features(
         .agg(F.collect_set(FEATURE_NO))
     )
     names = [features[number] for number in sorted(candidates.first()[0])] or features[:1]
-    compared = compare_features(baseline, current, by, periods, names, with_area=False)
+    compared = compare_features(baseline, current, by, periods, names)
     return compared.where(F.col("levels") <= max_levels)
 
 
@@ -213,14 +205,19 @@ def approximate_wasserstein(
     periods: Sequence[str] = (),
     features: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """The normalized Wasserstein ``distance`` to within 0.009.
+    """The normalized Wasserstein ``distance`` to within 0.01 plus half a percent.
 
-    Values are counted on a grid before the shuffle, about a thousand cells per feature and
-    period however many rows there are. The grid is unbounded, so long tails lose nothing.
+    Values first move to a grid of 0.009 baseline standard deviations, so that a task hands on
+    about a thousand counts per feature and period. The grid has no ends: long tails lose nothing.
     """
-    compared = compare_features(
-        baseline, current, by, periods, features, resolution=_WASSERSTEIN_RESOLUTION
-    )
+    step = F.greatest(F.stddev_pop("value"), F.lit(MIN_SCALE)) * _WASSERSTEIN_RESOLUTION
+    grids = feature_figures(baseline, by, features, {"_steps": step})
+    snapped = {
+        name: F.expr(f"rint({quoted(name)} / _steps[{number}]) * _steps[{number}]")
+        for number, name in enumerate(features)
+    }
+    sides = (grids.attach(side, by).withColumns(snapped) for side in (baseline, current))
+    compared = compare_features(*sides, by, periods, features)
     distance = F.col("wasserstein").alias("distance")
     return compared.select(*periods, *by, "feature", "n_base", "n_cur", distance)
 
@@ -232,34 +229,11 @@ def approximate_ks(
     periods: Sequence[str] = (),
     features: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """The Kolmogorov-Smirnov ``statistic`` to within 0.005, from one scan of each side.
+    """The Kolmogorov-Smirnov ``statistic`` to within 0.004, from one scan of each side.
 
-    Each current value is placed on a quantile grid of its baseline, which leaves at most 255
-    counts per feature and period to shuffle and order.
+    A task hands on only 256 evenly ranked values per feature and period. That lowers each
+    cumulative distribution by less than 1/256, however heavily values tie.
     """
-    size, grid, value, below = _KS_GRID_SIZE, F.col("grid"), F.col("value"), F.col("below")
-    grids = sketch_features(baseline, by, features).select(
-        *by,
-        F.col("summaries.n").alias("n_base"),
-        F.transform("summaries", lambda summary: quantile_grid(summary, size)).alias("grid"),
-    )
-    profiles = FeatureProfiles(grids, by, features)
-    cells = (
-        count_below(profiles.values(current, periods), "grid", value, "below", size)
-        .groupBy(SERIES, *periods, below, F.get(grid, below).eqNullSafe(value).alias("on_grid"))
-        .agg(F.count("*").alias("n"))
-    )
-    sample = Window.partitionBy(SERIES, *periods)
-    upto, n_cur = F.sum("n").over(sample.orderBy(below, "on_grid")), F.sum("n").over(sample)
-    placed = profiles.named(cells.withColumns({"upto": upto, "n_cur": n_cur}))
-    grid_point = F.when(F.col("on_grid"), F.get(grid, below))
-    placed = count_below(placed, "grid", grid_point, "through", size, or_equal=True)
-    gap = F.greatest(
-        F.abs((F.col("upto") - F.col("n")) / F.col("n_cur") - below / size),
-        F.abs(F.col("upto") / F.col("n_cur") - F.greatest("through", below) / size),
-    )
-    return (
-        placed.where(F.col("n_base") > 0)
-        .groupBy(*by, *periods, "feature", "n_base", "n_cur")
-        .agg(F.max(gap).alias("statistic"))
-    )
+    compared = compare_features(baseline, current, by, periods, features, points=_KS_POINTS)
+    statistic = F.col("ks_statistic").alias("statistic")
+    return compared.select(*by, *periods, "feature", "n_base", "n_cur", statistic)

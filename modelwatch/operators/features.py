@@ -1,8 +1,4 @@
-"""Turning feature columns into rows, so that one plan covers all features.
-
-This multiplies the rows by the number of features, so whatever can be done once per input row is
-done before it, and the resulting rows carry integers instead of names.
-"""
+"""Treating all feature columns alike, so that one plan covers them all."""
 
 from __future__ import annotations
 
@@ -12,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.functions.values import finite_or_null, quoted
-from modelwatch.operators.joins import LookupTable, with_group_keys
+from modelwatch.operators.joins import LookupTable
 
-FEATURE_NO = "_feature_no"
-SERIES = "_series"
+# A feature's place in the list of features. It is cheaper to group and shuffle than its name.
+FEATURE_NO = "feature_no"
 
 
 def both_sides(
@@ -27,10 +23,13 @@ def both_sides(
     )
 
 
+def feature_array(features: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
+
+
 def feature_cells(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One row per cell, with ``FEATURE_NO`` and the ``value``, which is null unless finite."""
-    cells = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
-    listed = rows.select(*keep, F.posexplode(cells).alias(FEATURE_NO, "value"))
+    listed = rows.select(*keep, F.posexplode(feature_array(features)).alias(FEATURE_NO, "value"))
     return listed.withColumn("value", finite_or_null(F.col("value")))
 
 
@@ -39,55 +38,17 @@ def feature_name(features: Sequence[str]) -> Column:
     return F.lit(list(features))[F.col(FEATURE_NO)].alias("feature")
 
 
-class FeatureProfiles:
-    """Some figures about each feature of each group, and an integer ``SERIES`` for that pair.
+def feature_figures(
+    rows: DataFrame, by: Sequence[str], features: Sequence[str], figures: Mapping[str, Column]
+) -> LookupTable:
+    """Per group, for each aggregate over ``value``, an array with its result for each feature.
 
-    ``figures`` has one row per group. Its other columns are arrays with an entry per feature.
+    In this shape the figures are joined once per row, and not once per cell.
     """
-
-    def __init__(self, figures: DataFrame, by: Sequence[str], features: Sequence[str]) -> None:
-        self.by, self.features = list(by), list(features)
-        self._figures = figures.drop(*by).columns
-        keyed, self._keys = with_group_keys(figures, by)
-        self._table = LookupTable(keyed.withColumn("_group", F.monotonically_increasing_id()))
-
-    @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        by: Sequence[str],
-        features: Sequence[str],
-        aggregates: Mapping[str, Column],
-        keep: Sequence[str] = (),
-    ) -> FeatureProfiles:
-        """Profile rows by ``aggregates`` over each feature's ``value`` and the columns ``keep``."""
-        per_feature = (
-            feature_cells(rows, [*by, *keep], features)
-            .groupBy(*by, FEATURE_NO)
-            .agg(*(figure.alias(name) for name, figure in aggregates.items()))
-        )
-        in_order = F.sort_array(F.collect_list(F.struct(FEATURE_NO, *aggregates)))
-        arrays = [in_order[name].alias(name) for name in aggregates]
-        return cls(per_feature.groupBy(*by).agg(*arrays), by, features)
-
-    def values(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Each finite ``value`` in the rows of profiled groups, with its series and figures."""
-        profiled = self._table.attach(with_group_keys(rows, self.by)[0], self._keys)
-        cells = feature_cells(profiled, [*keep, "_group", *self._figures], self.features)
-        series = F.col("_group") * len(self.features) + F.col(FEATURE_NO)
-        finite = cells.where(F.col("value").isNotNull())
-        return finite.select(*keep, series.alias(SERIES), "value", *self._own_figures())
-
-    def named(self, results: DataFrame) -> DataFrame:
-        """Replace the series of some results by its group's columns, ``feature`` and figures."""
-        count = len(self.features)
-        located = results.withColumns(
-            {"_group": F.expr(f"{SERIES} DIV {count}"), FEATURE_NO: F.col(SERIES) % count}
-        )
-        others = results.drop(SERIES).columns
-        return self._table.attach(located, ["_group"]).select(
-            *self.by, feature_name(self.features), *self._own_figures(), *others
-        )
-
-    def _own_figures(self) -> list[Column]:
-        return [F.col(name)[F.col(FEATURE_NO)].alias(name) for name in self._figures]
+    per_feature = (
+        feature_cells(rows, by, features)
+        .groupBy(*by, FEATURE_NO)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(FEATURE_NO, *figures)))
+    return LookupTable(per_feature.groupBy(*by).agg(*(in_order[n].alias(n) for n in figures)))

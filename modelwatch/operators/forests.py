@@ -20,6 +20,7 @@ from modelwatch.columns import FEATURES, LOCAL_VERSION, MODEL, PREDICTION, PROBA
 from modelwatch.functions.scores import predicted_class, settled
 from modelwatch.functions.values import all_finite
 from modelwatch.operators import tree_walk
+from modelwatch.operators.features import feature_array
 from modelwatch.operators.joins import LookupTable, lookup
 from modelwatch.operators.registry import CHALLENGER, CHAMPION, has_tags
 from modelwatch.operators.tree_walk import as_matrix, index_forest, mean_leaf_share
@@ -51,7 +52,7 @@ class StoredForests:
         It is null if there is no such forest, or if any feature is not finite, even an unused one.
         """
         forest = F.when(all_finite(self.features), _forest_key(version))
-        values = F.array(*self.features).cast("array<double>")
+        values = feature_array(self.features)
         if self._broadcast_scorer is not None:
             return rows.withColumn(output, settled(self._broadcast_scorer(forest, values)))
         scored = self._score_in_blocks(rows.withColumns({"_forest": forest, "_values": values}))

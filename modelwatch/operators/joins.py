@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from modelwatch.session import max_broadcast_bytes, task_count
 from modelwatch.sources.scratch import materialize
 
-WHOLE_TABLE = "_whole_table"
-
 
 class LookupTable:
     """The narrow side of a many-to-few join, computed and measured once.
@@ -26,8 +24,8 @@ class LookupTable:
         self.fits_broadcast = (size or 0) <= max_broadcast_bytes(table.sparkSession)
 
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``rows``, as the left side, to this table."""
-        if self.fits_broadcast:
+        """Join ``rows``, as the left side, to this table. Without keys it has a single row."""
+        if self.fits_broadcast or not on:
             return join_groups(rows, F.broadcast(self.rows), on, how)
         return _salted_join(rows, self.rows, on, how)
 
@@ -41,14 +39,8 @@ def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
     """An equi-join in which null keys match, and which keeps the left side's key columns."""
     aliases = {name: f"_right_{name}" for name in on}
     same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
-
-
-def with_group_keys(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Without grouping columns, give the rows the constant key ``WHOLE_TABLE`` to join on."""
-    if by:
-        return rows, list(by)
-    return rows.withColumn(WHOLE_TABLE, F.lit(0)), [WHOLE_TABLE]
+    joined = left.join(right.withColumnsRenamed(aliases), same_key or F.lit(True), how)
+    return joined.drop(*aliases.values())
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -21,7 +21,7 @@ from modelwatch.functions.scores import (
     outcome_total,
 )
 from modelwatch.functions.values import is_binary, is_finite
-from modelwatch.operators.joins import WHOLE_TABLE, lookup, with_group_keys
+from modelwatch.operators.joins import lookup
 from modelwatch.operators.ordered import count_below, running_totals
 from modelwatch.operators.sketches import quantile_grid, sketch_features
 
@@ -78,7 +78,7 @@ def approximate_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The area is the mean share of non-frauds that a fraud outscores, and that share is read off a
     quantile grid of the non-frauds' probabilities.
     """
-    rows, by = with_group_keys(_rankable(scored), by)
+    rows = _rankable(scored)
     sketches = sketch_features(rows.where(F.col(LABEL) == 0), by, [PROBABILITY])
     grid = quantile_grid(F.col("summaries")[0], _AUC_GRID_SIZE).alias("_grid")
     ranked = lookup(rows, sketches.select(*by, grid), by, "left")
@@ -90,7 +90,6 @@ def approximate_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         ranked.groupBy(*by)
         .agg(*_class_counts(), F.avg(outscored).alias("roc_auc"))
         .withColumn("roc_auc", F.when(F.col("negatives") > 0, F.col("roc_auc")))
-        .drop(WHOLE_TABLE)
     )
 
 

@@ -8,114 +8,43 @@ offset. The cut points come from a sample, but they affect only the balance, nev
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from modelwatch.operators.joins import WHOLE_TABLE, LookupTable, lookup, with_group_keys
+from modelwatch.operators.joins import LookupTable, lookup
 from modelwatch.session import min_slice_rows, task_count
 from modelwatch.sources.scratch import materialize
 
-SLICE = "_slice"
-SLICE_COUNT = "_slice_count"
+SAMPLES_PER_SLICE = 32
 
 # Slices reach tasks by hash, so it takes several per task to even out the load.
 _SLICES_PER_TASK = 8
-_SAMPLES_PER_SLICE = 32
-
-
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Rows with the number of their ``SLICE`` and their group's ``SLICE_COUNT``.
-
-    Rows that tie in ``order`` share a slice, so count repeated values before ordering them.
-    """
-
-    rows: DataFrame
-    by: Sequence[str]
-    order: Sequence[str]
-    is_sliced: bool
-
-    @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Measure the groups, and slice them if one is large enough to hold up its task."""
-        spark = rows.sparkSession
-        rows, by = with_group_keys(rows, by)
-        rows = materialize(rows)
-        sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
-        total, largest = (n or 0 for n in sizes.agg(F.sum("_size"), F.max("_size")).first())
-        slice_rows = max(min_slice_rows(spark), math.ceil(total / (_SLICES_PER_TASK * task_count(spark))))
-        if largest <= 2 * slice_rows:
-            return cls(rows.withColumns({SLICE: F.lit(0), SLICE_COUNT: F.lit(1)}), by, order, False)
-        return cls(_cut_into_slices(rows, by, order, slice_rows), by, order, True)
-
-    def where(self, condition: Column) -> OrderedGroups:
-        return replace(self, rows=self.rows.where(condition))
-
-    def window(self, within: Sequence[str] = ()) -> WindowSpec:
-        """The ordered window over one slice, or over its rows that agree on ``within``."""
-        return Window.partitionBy(*self.by, SLICE, *within).orderBy(*self.order)
-
-    def running_totals(self, weights: Mapping[str, Sequence[str]]) -> DataFrame:
-        """Add ``<weight>_upto``, which includes the row and its ties, and ``<weight>_total``.
-
-        ``weights`` maps each column to be summed to the columns, if any, that divide a group
-        further for that sum. All sums share one shuffle.
-        """
-        divisions: dict[tuple[str, ...], list[str]] = {}
-        for name, within in weights.items():
-            divisions.setdefault(tuple(within), []).append(name)
-
-        rows = self.rows
-        if self.is_sliced:
-            for within, names in divisions.items():
-                offsets = self._slice_offsets(names, within)
-                rows = lookup(rows, offsets, [*self.by, *within, SLICE], "left")
-
-        for within, names in divisions.items():
-            window, totals = self.window(within), {}
-            for name in names:
-                upto, total = F.sum(name).over(window), F.sum(name).over(_whole(window))
-                if self.is_sliced:
-                    upto = upto + F.coalesce(f"{name}_upto", F.lit(0))
-                    total = F.coalesce(f"{name}_total", total)
-                totals |= {f"{name}_upto": upto, f"{name}_total": total}
-            rows = rows.withColumns(totals)
-        return rows
-
-    def _slice_offsets(self, names: Sequence[str], within: Sequence[str]) -> DataFrame:
-        """For each slice of a sliced group, the sums before the slice and over the whole group."""
-        keys = [*self.by, *within]
-        sums = (
-            self.rows.where(F.col(SLICE_COUNT) > 1)
-            .groupBy(*keys, SLICE)
-            .agg(*(F.sum(name).alias(name) for name in names))
-        )
-        slices = Window.partitionBy(*keys).orderBy(SLICE)
-        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-        return sums.select(
-            *keys,
-            SLICE,
-            *(F.sum(name).over(earlier).alias(f"{name}_upto") for name in names),
-            *(F.sum(name).over(_whole(slices)).alias(f"{name}_total") for name in names),
-        )
 
 
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:
-    """Add each weight's running sum ``<weight>_upto`` and its group's sum ``<weight>_total``."""
-    groups = OrderedGroups.of(rows, by, order)
-    return groups.running_totals(dict.fromkeys(weights, ())).drop(SLICE, SLICE_COUNT, WHOLE_TABLE)
+    """Add each weight's running sum ``<weight>_upto``, which includes the row and its ties.
+
+    Rows that tie in ``order`` share a slice, so count repeated values before ordering them.
+    """
+    spark = rows.sparkSession
+    rows = materialize(rows)
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
+    total, largest = (size or 0 for size in sizes.agg(F.sum("_size"), F.max("_size")).first())
+    slice_rows = max(min_slice_rows(spark), math.ceil(total / _SLICES_PER_TASK / task_count(spark)))
+    if largest <= 2 * slice_rows:
+        return rows.withColumns(_sums(weights, Window.partitionBy(*by).orderBy(*order)))
+    return _sliced_totals(rows, by, order, weights, slice_rows)
 
 
 def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in ascending order. Tied rows come in any order."""
     distinct = rows.withColumns({"_tie": F.monotonically_increasing_id(), "_row": F.lit(1)})
     counted = running_totals(distinct, by, [*order, "_tie"], ["_row"])
-    return counted.withColumnRenamed("_row_upto", name).drop("_tie", "_row", "_row_total")
+    return counted.withColumnRenamed("_row_upto", name).drop("_tie", "_row")
 
 
 def with_previous(
@@ -140,43 +69,59 @@ def with_previous(
     )
 
 
+def cut_points(sample: DataFrame, by: Sequence[str], order: Sequence[str], step: int) -> DataFrame:
+    """``_cuts``, every ``step``-th of a group's sampled rows, for the groups that have that many.
+
+    A sample of ``step`` rows per slice grows with the number of slices, not with that of rows.
+    """
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    chosen = sample.withColumn("_rank", rank).where(F.col("_rank") % step == 0)
+    return chosen.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+
+
 def count_below(
     rows: DataFrame, items: str, value: Column, name: str, longest: int, *, or_equal: bool = False
 ) -> DataFrame:
     """Add ``name``: how many entries of the ascending array ``items`` lie below ``value``.
 
     This is a binary search unrolled for arrays of up to ``longest`` entries. It stays inside
-    generated code, whereas ``filter`` would interpret a comparison for every entry.
+    generated code, whereas ``filter`` would interpret a comparison for every entry. Do not filter
+    on the result: Spark would push the condition through every step, doubling it each time.
     """
     found = F.col(name)
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(longest.bit_length())):
         probe = F.get(items, found + (2**power - 1))
         below = probe <= value if or_equal else probe < value
-        rows = rows.withColumn(name, F.when(below, found + 2**power).otherwise(found))
+        rows = rows.withColumn(name, found + F.when(below, 2**power).otherwise(0))
     return rows
 
 
-def _cut_into_slices(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_rows: int
+def _sliced_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str], slice_rows: int
 ) -> DataFrame:
-    step = min(slice_rows, _SAMPLES_PER_SLICE)
-    position = F.struct(*order)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    # The sample grows with the number of slices, not with the number of rows.
-    cuts = LookupTable(
-        rows.select(*by, *order)
-        .sample(step / slice_rows, seed=0)
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") % step == 0)
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+    step = min(slice_rows, SAMPLES_PER_SLICE)
+    sample = rows.select(*by, *order).sample(step / slice_rows, seed=0)
+    cuts = LookupTable(cut_points(sample, by, order, step))
+    most_cuts = cuts.rows.agg(F.max(F.size("_cuts"))).first()[0] or 0
+
+    def with_slice(how: str) -> DataFrame:
+        with_cuts = cuts.attach(rows, by, how)
+        return count_below(with_cuts, "_cuts", F.struct(*order), "_slice", most_cuts).drop("_cuts")
+
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        with_slice("inner")
+        .groupBy(*by, "_slice")
+        .agg(*(F.sum(name).alias(name) for name in weights))
+        .withColumns(_sums(weights, earlier))
+        .drop(*weights)
     )
-    longest = cuts.rows.agg(F.max(F.size("_cuts"))).first()[0] or 0
-    located = count_below(cuts.attach(rows, by, "left"), "_cuts", position, SLICE, longest)
-    slices = F.coalesce(F.array_size("_cuts"), F.lit(0)) + 1
-    return located.withColumn(SLICE_COUNT, slices).drop("_cuts")
+    within = _sums(weights, Window.partitionBy(*by, "_slice").orderBy(*order))
+    totals = {name: F.coalesce(name, F.lit(0)) + local for name, local in within.items()}
+    placed = lookup(with_slice("left"), offsets, [*by, "_slice"], "left")
+    return placed.withColumns(totals).drop("_slice")
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _sums(weights: Sequence[str], window: WindowSpec) -> dict[str, Column]:
+    return {f"{name}_upto": F.sum(name).over(window) for name in weights}

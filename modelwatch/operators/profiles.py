@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from modelwatch.columns import FEATURES, LABEL, PROBABILITY
 from modelwatch.operators.features import (
     FEATURE_NO,
-    SERIES,
-    FeatureProfiles,
     both_sides,
     feature_cells,
+    feature_figures,
     feature_name,
 )
-from modelwatch.operators.ordered import running_totals
+from modelwatch.operators.run_arrays import describe
 from modelwatch.operators.sketches import quantiles, sketch_features
+from modelwatch.operators.sorted_values import MOMENTS, measure_slices, with_pooled_moments
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 QUARTILES_AND_TAILS = {"q01": 0.01, **QUARTILES, "q99": 0.99}
@@ -28,33 +29,19 @@ def describe_features(
 ) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact, linearly interpolated quartiles.
 
-    Spark's exact ``percentile`` holds all of a group's distinct values in one buffer. Here the
-    values at the wanted ranks are picked out by their running counts.
+    Spark's exact ``percentile`` would hold all of a group's distinct values in one buffer.
     """
-    keys = [FEATURE_NO, *by]
-    value, n = F.col("value"), F.col("n")
-    values = feature_cells(rows, by, features).where(value.isNotNull())
-    counts = values.groupBy(*keys, value).agg(F.count("*").alias("n"))
-    ranked = running_totals(counts.withColumn("sum", n * value), keys, ["value"], ["n", "sum"])
-
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("n_upto") > rank, value))
-
-    def quantile(share: float) -> Column:
-        position = (F.col("n_total") - 1) * share
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
-
-    mean = F.col("sum_total") / F.col("n_total")
-    described = ranked.groupBy(*keys).agg(
-        F.sum(n).alias("n"),
-        F.max(mean).alias("mean"),
-        F.sqrt(F.try_divide(F.sum(n * F.pow(value - mean, 2)), F.sum(n) - 1)).alias("std"),
-        F.min(value).alias("min_value"),
-        *(quantile(share).alias(name) for name, share in QUARTILES.items()),
-        F.max(value).alias("max_value"),
+    keys = [*by, FEATURE_NO]
+    result = {**MOMENTS, **dict.fromkeys(["min_value", "max_value", *QUARTILES], "double")}
+    parts = measure_slices(rows, by, (), features, partial(describe, quantiles=QUARTILES), result)
+    return with_pooled_moments(parts, keys).groupBy(*by, feature_name(features)).agg(
+        F.sum("weight").alias("n"),
+        F.max("mean").alias("mean"),
+        F.sqrt(F.try_divide(F.sum("squares"), F.sum("weight") - 1)).alias("std"),
+        F.min("min_value").alias("min_value"),
+        *(F.sum(name).alias(name) for name in QUARTILES),
+        F.max("max_value").alias("max_value"),
     )
-    return described.select(*by, feature_name(features), *described.drop(*keys).columns)
 
 
 def approximate_quantiles(
@@ -83,16 +70,20 @@ def shared_histograms(
     """Both sides of each feature on the same equal-width bins, from ``lo`` to ``hi``."""
     value, lo, hi, is_base = F.col("value"), F.col("lo"), F.col("hi"), F.col("is_base")
     sides = both_sides(baseline, current, [*by, *features])
-    ranges = FeatureProfiles.of(sides, by, features, {"lo": F.min(value), "hi": F.max(value)})
+    ranges = feature_figures(sides, by, features, {"lo": F.min(value), "hi": F.max(value)})
+    own_range = {name: F.col(name)[F.col(FEATURE_NO)] for name in ("lo", "hi")}
     position = F.coalesce(F.try_divide(bins * (value - lo), hi - lo), F.lit(0.0))
     counts = (
-        ranges.values(sides, keep=["is_base"])
-        .groupBy(SERIES, _bin_no(position, bins))
+        feature_cells(ranges.attach(sides, by), [*by, "lo", "hi", "is_base"], features)
+        .where(value.isNotNull())
+        .withColumns(own_range)
+        .groupBy(*by, FEATURE_NO, lo, hi, _bin_no(position, bins))
         .agg(F.count_if(is_base).alias("n_base"), F.count_if(~is_base).alias("n_cur"))
     )
-    filled = _with_empty_bins(counts, [SERIES], {"n_base": "share_base", "n_cur": "share_cur"}, bins)
-    return ranges.named(filled.dropna(subset=["share_base", "share_cur"])).select(
-        *by, "feature", "bin_no", lo, hi, "n_base", "n_cur", "share_base", "share_cur"
+    shares = {"n_base": "share_base", "n_cur": "share_cur"}
+    filled = _with_empty_bins(counts, [*by, FEATURE_NO, "lo", "hi"], shares, bins)
+    return filled.dropna(subset=list(shares.values())).select(
+        *by, feature_name(features), "bin_no", lo, hi, *shares, *shares.values()
     )
 
 

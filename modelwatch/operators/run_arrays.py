@@ -1,0 +1,201 @@
+"""The array work that tasks do for ``sorted_values``: packing, merging and measuring runs.
+
+A *run* is one row that holds ascending distinct ``values`` of one feature of one sample, and
+their ``counts``. A task gets all runs of some slices ``(lo, hi]``. What a sample has outside a
+slice is present as two stand-in values, at ``lo`` and at infinity, so all ranks are global.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+
+def pack(
+    batches: Iterable[pa.RecordBatch], buffer_rows: int, points: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of keys and an array of ``cells`` into one run per key and feature.
+
+    With ``points``, a run keeps only that many evenly ranked values, each of which also counts
+    for the values dropped before it.
+    """
+    for table in _buffered(batches, buffer_rows):
+        keys = table.drop_columns("cells").combine_chunks()
+        numbers = _numbered(keys)
+        for feature_no, cells in enumerate(_flat(table["cells"]).reshape(len(table), -1).T.copy()):
+            rows = np.flatnonzero(np.isfinite(cells))
+            rows = rows[np.argsort(cells[rows])]
+            rows = rows[np.argsort(numbers[rows], kind="stable")]
+            sample, value = numbers[rows], cells[rows]
+            kept = _last_of_each(sample, value)
+            if points is not None:
+                sizes = np.bincount(sample)
+                rank = kept + 1 - (np.cumsum(sizes) - sizes)[sample[kept]]
+                below, size = rank - np.diff(kept, prepend=-1), sizes[sample[kept]]
+                kept = kept[rank * points // size > below * points // size]
+            ends = _last_of_each(sample[kept])
+            offsets = np.append(0, ends + 1)
+            yield from _with_columns(
+                keys.take(rows[kept[ends]]),
+                feature_no=np.full(len(ends), feature_no, "int32"),
+                values=pa.ListArray.from_arrays(offsets, value[kept]),
+                counts=pa.ListArray.from_arrays(offsets, np.diff(kept, prepend=-1)),
+            ).to_batches()
+
+
+class Slices:
+    """Merged runs, as arrays with an entry per sample of a slice and distinct value, in that order."""
+
+    def __init__(self, runs: pa.Table, series: Sequence[str], samples: Sequence[str]) -> None:
+        numbers = _numbered(runs.select([*series, "hi", *samples]))
+        firsts = runs.drop_columns(["values", "counts"]).take(np.unique(numbers, return_index=True)[1])
+        self.keys = firsts.select([*series, *samples])
+        self.slice_no = _numbered(firsts.select([*series, "hi"]))
+
+        distinct, ranks = np.unique(_flat(runs["values"]), return_inverse=True)
+        lengths = runs["values"].combine_chunks().value_lengths()
+        codes = np.repeat(numbers.astype("int64") * len(distinct), lengths) + ranks
+        order = np.argsort(codes, kind="stable")
+        kept = _last_of_each(codes[order])
+        self.code, self.code_step = codes[order[kept]], len(distinct)
+        self.sample, self.value = self.code // len(distinct), distinct[self.code % len(distinct)]
+
+        self.ends = _last_of_each(self.sample)
+        self.starts = np.append(0, self.ends[:-1] + 1)
+        self.running = np.cumsum(_flat(runs["counts"])[order])[kept]
+        self.count = np.diff(self.running, prepend=0)
+        self.sizes = np.diff(self.running[self.ends], prepend=0)
+        self.earlier = self.running[self.ends] - self.sizes
+        self.upto = self.running - self.earlier[self.sample]
+        lo, self.hi = (firsts[name].to_numpy()[self.sample] for name in ("lo", "hi"))
+        self.inside = (self.value > lo) & (self.value <= self.hi)
+
+    def sum(self, terms: np.ndarray) -> np.ndarray:
+        """Each sample's sum over its values inside the slice."""
+        return np.add.reduceat(np.where(self.inside, terms, 0), self.starts)
+
+    def max(self, terms: np.ndarray, empty: float = 0) -> np.ndarray:
+        return np.maximum.reduceat(np.where(self.inside, terms, empty), self.starts)
+
+    def moments(self) -> dict[str, np.ndarray]:
+        """Each sample's count, mean, and sum of squared deviations inside the slice."""
+        value, weight = np.where(self.inside, self.value, 0), self.sum(self.count)
+        mean = self.sum(self.count / np.maximum(weight, 1)[self.sample] * value)
+        squares = self.sum(self.count * (value - mean[self.sample]) ** 2)
+        return {"weight": weight, "mean": mean, "squares": squares}
+
+
+def describe(part: Slices, quantiles: Mapping[str, float]) -> pa.Table:
+    """Each sample's moments and extremes in a slice, and the slice's part of each quantile.
+
+    A quantile is a weighted sum of the values at two ranks, which can lie in different slices.
+    """
+    value, parts = np.where(part.inside, part.value, 0), {}
+    for name, share in quantiles.items():
+        beyond = part.upto - (part.sizes[part.sample] - 1) * share
+        parts[name] = part.sum((beyond.clip(0, 1) - (beyond - part.count).clip(0, 1)) * value)
+    extremes = {"min_value": -part.max(-value, -np.inf), "max_value": part.max(value, -np.inf)}
+    return _with_columns(part.keys, **part.moments(), **extremes, **parts)
+
+
+def compare(part: Slices) -> pa.Table:
+    """Each slice's contributions to comparing its current samples with the one that ``is_base``."""
+    is_base = part.keys["is_base"].to_numpy()
+    own = np.arange(len(is_base))
+    of_slice = np.full(len(own), -1)
+    of_slice[part.slice_no[is_base]] = own[is_base]
+    # A sample without a baseline is compared with itself, and left out at the end.
+    bases = np.where(of_slice[part.slice_no] >= 0, of_slice[part.slice_no], own)
+
+    base = bases[part.sample]
+    step = np.searchsorted(part.code, part.code + (base - part.sample) * part.code_step, "right") - 1
+    has_step = step >= part.starts[base]
+    upto = part.upto[step] * has_step
+    tied = part.count[step] * (has_step & (part.value[step] == part.value))
+
+    n_base, n_cur = part.sizes[base], part.sizes[part.sample]
+    p, q = tied / n_base, part.count / n_cur
+    gap = upto / n_base - part.upto / n_cur
+    gap_below = (upto - tied) / n_base - (part.upto - part.count) / n_cur
+    nonzero_p, is_highest = np.where(tied > 0, p, 1), (upto == n_base) & (part.upto == n_cur)
+    return _with_columns(
+        part.keys.drop_columns("is_base"),
+        **{name: figures[bases] for name, figures in part.moments().items()},
+        n_base=part.sizes[bases],
+        n_cur=part.sizes,
+        base_levels=part.sum(1)[bases],
+        new_levels=part.sum(tied == 0),
+        base_matched=part.sum(tied),
+        base_reached=part.max(upto / n_base),
+        gap=part.max(np.maximum(abs(gap), abs(gap_below))),
+        information=part.sum(p * np.log(2 * nonzero_p / (p + q)) + q * np.log(2 * q / (p + q))),
+        misfit=part.sum(n_cur * (q - p) ** 2 / nonzero_p),
+        highest_base=part.max(p * is_highest),
+        highest_cur=part.max(q * is_highest),
+        area=_areas(part, bases, step, has_step),
+    ).filter(bases != own)
+
+
+def _areas(part: Slices, bases: np.ndarray, step: np.ndarray, has_step: np.ndarray) -> np.ndarray:
+    """The area, inside a slice, between each sample's cumulative distribution and its baseline's.
+
+    From one of its values to the next, a sample's curve is level while the baseline's rises, so
+    they cross at most once. The baseline's integral at both ends and at the crossing gives the
+    area in between, however many baseline values lie there.
+    """
+    level, start = part.upto / part.sizes[part.sample], np.minimum(part.value, part.hi)
+    end = np.roll(start, -1)
+    end[part.ends] = np.maximum(start[part.ends], start[part.ends[bases]])
+    under = level * (end - start)
+    integral = pd.Series(under).groupby(part.sample, sort=False).cumsum().to_numpy() - under
+
+    at_start = has_step * (integral[step] + level[step] * (start - start[step]))
+    at_end, top = np.roll(at_start, -1), part.ends[bases]
+    at_end[part.ends] = integral[top] + (end[part.ends] - start[top])
+    base = bases[part.sample]
+    rank = part.earlier[base] + np.ceil(level * part.sizes[base]).astype("int64")
+    meeting = np.searchsorted(part.running, rank)
+    crossing, at_crossing = start[meeting].clip(start, end), integral[meeting].clip(at_start, at_end)
+
+    pieces = level * ((crossing - start) - (end - crossing)) + at_start + at_end - 2 * at_crossing
+    before_first_value = at_start[part.starts]
+    return before_first_value + np.add.reduceat(pieces, part.starts)
+
+
+def _buffered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in lists.chunks])
+
+
+def _numbered(keys: pa.Table) -> np.ndarray:
+    """The number, from 0 without gaps, of each row's combination of keys."""
+    numbers = np.zeros(len(keys), "int64")
+    for column in keys.columns:
+        coded = column.combine_chunks().dictionary_encode(null_encoding="encode")
+        numbers = pd.factorize(numbers * len(coded.dictionary) + coded.indices.to_numpy())[0]
+    # NumPy sorts narrow integers by radix, which is much faster.
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def _last_of_each(*columns: np.ndarray) -> np.ndarray:
+    """The index at which each stretch of equal rows ends."""
+    is_last = np.ones(len(columns[0]), bool)
+    is_last[:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(is_last)
+
+
+def _with_columns(table: pa.Table, **columns) -> pa.Table:
+    return pa.table({**dict(zip(table.column_names, table.columns)), **columns})

@@ -1,0 +1,164 @@
+"""Exact order statistics of many features and groups, in one shuffle of bounded pieces.
+
+Unpivoting the features and ordering them with a window gives the same results, but pays for a
+hash probe, a shuffled row and a row comparison per cell. Instead:
+
+1. Each scan task sorts its columns and emits *runs*: arrays of distinct values with counts.
+   Repeated values, however many, shrink to one entry before the shuffle.
+2. A *series*, one feature of one group, that is too long for a task is cut into slices by value.
+   Running totals over the slices tell each one how many values lie below and above it.
+3. Slices are shuffled into bundles of bounded size, and a task merges and measures one bundle at
+   a time. Many small series, such as those of merchants, share a bundle.
+
+The caller then adds up the slices' partial results with an ordinary aggregation.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from modelwatch.functions.values import quoted
+from modelwatch.operators import run_arrays
+from modelwatch.operators.features import FEATURE_NO, feature_array
+from modelwatch.operators.joins import LookupTable, join_groups
+from modelwatch.operators.ordered import SAMPLES_PER_SLICE, count_below, cut_points
+from modelwatch.operators.run_arrays import Slices, pack
+from modelwatch.session import block_rows, task_count
+from modelwatch.sources.scratch import materialize
+
+# Tasks receive this module's code with their closure, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(run_arrays)
+
+MOMENTS = {"weight": "bigint", "mean": "double", "squares": "double"}
+
+_INFINITY = float("inf")
+
+
+def measure_slices(
+    rows: DataFrame,
+    by: Sequence[str],
+    samples: Sequence[str],
+    features: Sequence[str],
+    measure: Callable[[Slices], pa.Table],
+    result: Mapping[str, str],
+    points: int | None = None,
+) -> DataFrame:
+    """Apply ``measure`` to every slice of every feature of every group.
+
+    The columns ``samples`` tell apart what is measured together within a group. The outcome has
+    ``by``, ``FEATURE_NO`` and the typed columns ``result``. With ``points``, runs are thinned to
+    that length, which lowers a cumulative distribution by less than ``1 / points``.
+    """
+    spark, series = rows.sparkSession, [*by, FEATURE_NO]
+    slice_values = 5 * block_rows(spark)
+    runs = materialize(_packed(rows, [*by, *samples], features, points))
+
+    lengths = runs.groupBy(*series).agg(F.sum("length").alias("length"))
+    total, longest = (n or 0 for n in lengths.agg(F.sum("length"), F.max("length")).first())
+    if longest > 3 * slice_values:
+        cuts = _sampled_cuts(runs, series, slice_values)
+        pieces = materialize(_cut_runs(runs, cuts, series, samples))
+        pieces = pieces.unionByName(_stand_ins(pieces, cuts, series, samples))
+    else:
+        pieces = runs.withColumns({"lo": F.lit(-_INFINITY), "hi": F.lit(_INFINITY)})
+
+    def measure_runs(table: pa.Table) -> pa.Table:
+        return measure(Slices(table, series, samples))
+
+    bundles = 1 + total // (slice_values // 10)
+    bundle = F.pmod(F.xxhash64(*series, "hi"), F.lit(bundles)).alias("bundle")
+    return (
+        pieces.select(bundle, *series, *samples, "lo", "hi", "values", "counts")
+        .repartition(min(bundles, 2 * task_count(spark)), "bundle")
+        .groupBy("bundle")
+        .applyInArrow(measure_runs, _ddl({**dict(runs.select(*series).dtypes), **result}))
+    )
+
+
+def with_pooled_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Refer each slice's ``mean`` and ``squares`` to the mean over all slices with its keys."""
+    whole, weight, mean = Window.partitionBy(*keys), F.col("weight"), F.col("mean")
+    overall = F.sum(weight * mean).over(whole) / F.sum(weight).over(whole)
+    squares = F.col("squares") + weight * F.pow(mean - overall, 2)
+    return parts.withColumns({"mean": overall, "squares": squares})
+
+
+def _packed(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], points: int | None
+) -> DataFrame:
+    arrays = {FEATURE_NO: "int", "values": "array<double>", "counts": "array<bigint>"}
+    schema = _ddl({**dict(rows.select(*keys).dtypes), **arrays})
+    packer = partial(pack, buffer_rows=block_rows(rows.sparkSession), points=points)
+    runs = rows.select(*keys, feature_array(features).alias("cells")).mapInArrow(packer, schema)
+    return runs.withColumn("length", F.size("values"))
+
+
+def _sampled_cuts(runs: DataFrame, series: Sequence[str], slice_values: int) -> LookupTable:
+    """Ascending ``_cuts`` for the long series, from every so-many-th entry of their runs."""
+    values, length, first = F.col("values"), F.col("length"), F.col("first")
+    stride = max(1, slice_values // SAMPLES_PER_SLICE)
+    phased = runs.withColumn("first", (F.rand(seed=0) * stride).cast("int")).where(first < length)
+    picks = F.transform(F.sequence(first, length - 1, F.lit(stride)), lambda place: values[place])
+    sample = phased.select(*series, F.explode(picks).alias("value"))
+    cuts = cut_points(sample, series, ["value"], slice_values // stride)
+    return LookupTable(cuts.withColumn("_cuts", F.array_distinct("_cuts.value")))
+
+
+def _cut_runs(
+    runs: DataFrame, cuts: LookupTable, series: Sequence[str], samples: Sequence[str]
+) -> DataFrame:
+    """Start a new run at each value whose predecessor lies in an earlier ``slice``."""
+    values, start = F.col("values"), F.col("start")
+    most_cuts = cuts.rows.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    longest_run = runs.agg(F.max("length")).first()[0]
+
+    last = F.when(F.col("_cuts").isNull(), 0).otherwise(F.col("length") - 1)
+    entries = cuts.attach(runs, series, "left").withColumn("start", F.explode(F.sequence(F.lit(0), last)))
+    located = count_below(entries, "_cuts", values[start], "slice", most_cuts).withColumns(_bounds())
+    opens_run = (start == 0) | (F.get(values, start - 1) <= F.col("lo"))
+    # As a filter, this condition would be pushed below the search, repeating it at every step.
+    heads = located.withColumn("start", F.explode(F.when(opens_run, F.array(start))))
+    spans = count_below(heads, "values", F.col("hi"), "end", longest_run, or_equal=True)
+    arrays = [F.slice(name, start + 1, F.col("end") - start).alias(name) for name in ("values", "counts")]
+    return spans.select(*series, *samples, "slice", "lo", "hi", *arrays)
+
+
+def _stand_ins(
+    pieces: DataFrame, cuts: LookupTable, series: Sequence[str], samples: Sequence[str]
+) -> DataFrame:
+    """For each sample and slice of a cut series, runs that count what lies below and above."""
+    keys = [*series, *samples]
+    held = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
+    sizes = cuts.attach(pieces, series, "left_semi").groupBy(*keys, "slice").agg(F.sum(held).alias("held"))
+    numbers = F.explode(F.sequence(F.lit(0), F.size("_cuts")))
+    slices = cuts.attach(pieces.select(*keys).distinct(), series).withColumn("slice", numbers)
+    bounded = slices.withColumns(_bounds()).drop("_cuts")
+
+    upto = F.sum("held").over(Window.partitionBy(*keys).orderBy("slice"))
+    total = F.sum("held").over(Window.partitionBy(*keys))
+    outside = F.create_map("lo", "below", F.lit(_INFINITY), "above")
+    return (
+        join_groups(bounded, sizes, [*keys, "slice"], "left")
+        .fillna({"held": 0})
+        .withColumns({"below": upto - F.col("held"), "above": total - upto})
+        .select(*keys, "slice", "lo", "hi", F.explode(outside).alias("values", "counts"))
+        .where(F.col("counts") > 0)
+        .withColumns({name: F.array(name) for name in ("values", "counts")})
+    )
+
+
+def _bounds() -> dict[str, Column]:
+    return {
+        "lo": F.coalesce(F.get("_cuts", F.col("slice") - 1), F.lit(-_INFINITY)),
+        "hi": F.coalesce(F.get("_cuts", F.col("slice")), F.lit(_INFINITY)),
+    }
+
+
+def _ddl(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())

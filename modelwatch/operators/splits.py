@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.columns import MODEL
 from modelwatch.functions.values import quoted
-from modelwatch.operators.joins import LookupTable, join_groups, lookup, with_group_keys
+from modelwatch.operators.joins import LookupTable, join_groups, lookup
 from modelwatch.operators.ordered import numbered
 from modelwatch.session import block_rows, task_count
 from modelwatch.settings import SplitSettings
@@ -70,9 +70,9 @@ def split_rows(
     and only the rows of that bucket, about the square root of all, are ranked.
     """
     names = [quoted(name) for name in rows.columns]
-    drawn, by = with_group_keys(with_random_draw(rows, settings.seed, unique_key), by)
+    drawn = materialize(with_random_draw(rows, settings.seed, unique_key).withColumn("_all", F.lit(0)))
+    by = list(by) or ["_all"]
     strata = [*by, stratify] if stratify else by
-    drawn = materialize(drawn)
     drawn = drawn.withColumn("_bucket", F.pmod(DRAW, F.lit(math.isqrt(drawn.count()) + 1)))
 
     histogram = drawn.groupBy(*strata, "_bucket").agg(F.count("*").alias("_rows"))

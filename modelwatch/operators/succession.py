@@ -36,7 +36,7 @@ def champions_met(candidates: DataFrame, incumbents: DataFrame, takes_over: Rule
 
     Returns each candidate's ``version_no`` with ``champion_version`` and ``champion_metrics``.
     """
-    size = max(1, min_slice_rows(candidates.sparkSession) // 25)
+    size = max(1, min_slice_rows(candidates.sparkSession) // 10)
     contender = F.struct("version_no", "metrics")
     in_order = F.array_sort(
         F.collect_list(contender), lambda a, b: (a.version_no - b.version_no).cast("int")

@@ -22,18 +22,20 @@ STREAM_SCORE = BATCH_SCORE
 
 STREAM_CHAMPION_SWAP = f"""
     WITH RECURSIVE moments AS (SELECT DISTINCT model_name, received_at FROM batch_txns),
-    states AS (
-        SELECT moments.model_name, received_at, version_no,
-            coalesce(
-                last(promoted_version IS NOT DISTINCT FROM version_no ORDER BY decided_at, decision_id)
-                    FILTER (decision_id IS NOT NULL),
-                any_value({IS_CHAMPION})) AS reigns
-        FROM moments JOIN model_versions USING (model_name)
-        LEFT JOIN {DECISION_OUTCOMES} AS decided
-            ON decided.model_name = moments.model_name AND decided_at <= received_at
-            AND version_no IN (promoted_version, archived_version)
-        GROUP BY moments.model_name, received_at, version_no),
-    serving AS (
+    stages AS MATERIALIZED (
+        SELECT model_name, version_no, {IS_CHAMPION} AS reigning, '-infinity'::TIMESTAMP AS since,
+            0 AS decision_id
+        FROM model_versions
+        UNION ALL
+        SELECT model_name, unnest([archived_version, promoted_version]), unnest([false, true]),
+            decided_at, decision_id
+        FROM {DECISION_OUTCOMES}),
+    states AS MATERIALIZED (
+        SELECT model_name, received_at, version_no,
+            last(reigning ORDER BY since, decision_id, reigning) AS reigns
+        FROM moments JOIN stages USING (model_name) WHERE since <= received_at
+        GROUP BY model_name, received_at, version_no),
+    serving AS MATERIALIZED (
         SELECT model_name, received_at,
             arg_min(model_version, model_version = 'local') AS model_version
         FROM moments JOIN {STORED_FORESTS} USING (model_name)

@@ -42,12 +42,12 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 def min_slice_rows(spark: SparkSession) -> int:
     """The number of rows below which cutting a group into pieces costs more than it saves."""
-    return int(spark.conf.get(MIN_SLICE_ROWS, "25000"))
+    return int(spark.conf.get(MIN_SLICE_ROWS, "10000"))
 
 
 def block_rows(spark: SparkSession) -> int:
     """How many rows of one group a task gets, where a group is dealt out in fixed portions."""
-    return 4 * min_slice_rows(spark)
+    return 10 * min_slice_rows(spark)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -18,7 +18,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
