@@ -44,7 +44,7 @@ def all_finite(names: Sequence[str]) -> Column:
 
 def is_binary(*names: str) -> Column:
     """Whether every named column holds 0 or 1. Null, which no filter keeps, if one is null."""
-    return reduce(operator.and_, (F.col(name).isin(0, 1) for name in names))
+    return all_of(F.col(name).isin(0, 1) for name in names)
 
 
 def missing_cells(names: Sequence[str]) -> Column:
@@ -66,6 +66,10 @@ def as_integer(text: Column, data_type: str = "bigint") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of some expressions, added from left to right."""
     return reduce(operator.add, terms)

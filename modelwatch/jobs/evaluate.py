@@ -50,15 +50,14 @@ def run_evaluate(
 
 def _reports(evaluated: DataFrame, policy: GatePolicy) -> DataFrame:
     metrics, importances = columns_as_map(ALL_METRICS), F.col("importances")
-    rules = gates.policy_column(policy)
-    verdicts = gates.gate_verdicts(metrics, importances, rules)
+    verdicts = gates.gate_verdicts(metrics, importances, policy)
     return evaluated.select(
         *_FOREST,
         verdicts.pop("status").alias("status"),
         verdicts.pop("promotion_eligible").alias("promotion_eligible"),
         F.col("row_count").alias("test_rows"),
         metrics.alias("metrics"),
-        gates.metric_checks(metrics, rules).alias("metric_checks"),
+        gates.metric_checks(metrics, policy).alias("metric_checks"),
         F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix"),
         report_entries().alias("classification_report"),
         F.map_from_entries(importances).alias("feature_importance"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from modelwatch.columns import MODEL
 from modelwatch.functions.maps import override
 from modelwatch.operators import registry as versions
-from modelwatch.operators.gates import failed_metrics, policy_column
+from modelwatch.operators.gates import failed_metrics
 from modelwatch.settings import GatePolicy
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import REGISTRY, RUNS
@@ -50,7 +50,7 @@ def run_registration(
 
     Returns one row per run, with its version or the first metric it failed.
     """
-    failures = failed_metrics(F.col("metrics"), policy_column(policy))
+    failures = failed_metrics(F.col("metrics"), policy)
     runs = read_table(spark, candidates, RUNS).withColumn("failed_metric", F.get(failures, 0))
     passed = F.col("failed_metric").isNull()
     copy = registry_copy(spark, registry, output)

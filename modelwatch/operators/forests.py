@@ -91,9 +91,11 @@ class StoredForests:
         sizes = LookupTable(
             rows.groupBy("_forest").agg(F.ceil(F.count("*") / size).alias("_blocks"))
         )
-        blocks = sizes.attach(rows, ["_forest"]).withColumn("_block", F.pmod("_block", "_blocks"))
-        copies = sizes.attach(self._keyed_nodes, ["_forest"]).withColumn(
-            "_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+        own_block = F.pmod("_block", "_blocks")
+        every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+        blocks, copies = (
+            sizes.attach(side, ["_forest"]).withColumn("_block", block).drop("_blocks")
+            for side, block in ((rows, own_block), (self._keyed_nodes, every_block))
         )
 
         def score_block(block: pa.Table, nodes: pa.Table) -> pa.Table:

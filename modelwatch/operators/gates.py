@@ -1,41 +1,44 @@
 """Promotion gates: minimum metrics, explainability and manual approval.
 
-A policy is a struct column with the fields of ``GatePolicy``, so the same expressions serve one
-fixed policy and a table of named ones.
+Policies are configuration. They become constants of the plan, so checking every row under every
+policy needs no join. ``metrics`` is a map column, or a dict of columns, by metric name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.columns import CORE_METRICS
-from modelwatch.functions.maps import columns_as_map, map_of, struct_of
-from modelwatch.functions.values import nan_to_null
+from modelwatch.functions.maps import struct_of
+from modelwatch.functions.values import all_of, nan_to_null
 from modelwatch.settings import GatePolicy
-from modelwatch.sources.schemas import METRICS_TYPE
 
 MAX_POLICIES = 1000
 
+Metrics = Column | Mapping[str, Column]
+
+_CHECK = "metric string, metric_value double, threshold double, delta double, passed boolean"
+
 
 class GateFailure(ValueError):
     """Raised in strict mode when a candidate misses a minimum."""
 
 
 def named_policies(table: DataFrame) -> dict[str, GatePolicy]:
-    """Read a policy table. Unspecified gates are off, except manual approval, which is on.
-
-    Policies are configuration: they become constants of the plan, and no join is needed to
-    apply each of them to each row.
-    """
+    """Read a policy table. An unspecified minimum is 0, and only approval is on unless specified."""
     rows = table.take(MAX_POLICIES + 1)
     if len(rows) > MAX_POLICIES:
         raise ValueError(f"more than {MAX_POLICIES} policies; apply them in several parts")
     return {
         row.policy_name: GatePolicy(
-            minimums=row.minimums or {},
+            minimums={
+                metric: 0.0 if minimum is None or math.isnan(minimum) else minimum
+                for metric, minimum in (row.minimums or {}).items()
+            },
             require_metrics=bool(row.require_metrics),
             require_explainability=bool(row.require_explainability),
             require_approval=row.require_approval is not False,
@@ -44,59 +47,37 @@ def named_policies(table: DataFrame) -> dict[str, GatePolicy]:
     }
 
 
-def policy_column(policy: GatePolicy) -> Column:
-    """A policy as a constant. A minimum that is null or NaN counts as 0."""
-    minimums = {
-        metric: F.coalesce(nan_to_null(F.lit(minimum).cast("double")), F.lit(0.0))
-        for metric, minimum in policy.minimums.items()
-    }
-    return struct_of({**vars(policy), "minimums": map_of(minimums).cast(METRICS_TYPE)})
-
-
-def under_each_policy(rows: DataFrame, policies: dict[str, GatePolicy]) -> DataFrame:
-    """Repeat each row per policy, with ``policy_name`` and ``policy``."""
-    entries = {name: policy_column(policy) for name, policy in policies.items()}
-    if not entries:
-        return under_each_policy(rows.limit(0), {"": GatePolicy()})
-    return rows.select("*", F.explode(map_of(entries)).alias("policy_name", "policy"))
-
-
-def metric_checks(metrics: Column, policy: Column) -> Column:
-    """A map from each metric that the policy names to its value, threshold, delta and verdict.
-
-    A metric that is absent, null or NaN fails.
-    """
+def under_each_policy(
+    rows: DataFrame,
+    keep: Sequence[str],
+    policies: Mapping[str, GatePolicy],
+    findings: Callable[[GatePolicy], Mapping[str, Column]],
+) -> DataFrame:
+    """One row per row and policy, with the kept columns, ``policy_name`` and the findings."""
+    if not policies:
+        return under_each_policy(rows.limit(0), keep, {"": GatePolicy()}, findings)
+    results = [struct_of({"policy_name": name, **findings(p)}) for name, p in policies.items()]
+    return rows.select(*keep, F.inline(F.array(*results)))
 
-    def check(metric: Column, threshold: Column) -> Column:
-        value = nan_to_null(metrics[metric])
-        return struct_of(
-            {
-                "metric_value": value,
-                "threshold": threshold,
-                "delta": value - threshold,
-                "passed": F.coalesce(value >= threshold, F.lit(False)),
-            }
-        )
 
-    return F.transform_values(policy["minimums"], check)
+def metric_checks(metrics: Metrics, policy: GatePolicy) -> Column:
+    """An array with the value, threshold, delta and verdict of each metric that a policy names."""
+    return F.array(*map(struct_of, _checks(metrics, policy))).cast(f"array<struct<{_CHECK}>>")
 
 
-def failed_metrics(metrics: Column, policy: Column) -> Column:
+def failed_metrics(metrics: Metrics, policy: GatePolicy) -> Column:
     """The names of the metrics that miss their minimum, in the policy's order."""
-    return F.map_keys(F.map_filter(metric_checks(metrics, policy), lambda _, check: ~check.passed))
+    names = [F.when(~check["passed"], check["metric"]) for check in _checks(metrics, policy)]
+    return F.array_compact(F.array(*names).cast("array<string>"))
 
 
-def meets_minimums(metrics: Column, policy: Column) -> Column:
-    return F.size(failed_metrics(metrics, policy)) == 0
+def meets_minimums(metrics: Metrics, policy: GatePolicy) -> Column:
+    return all_of(check["passed"] for check in _checks(metrics, policy))
 
 
-def passes_gate(policy: GatePolicy = GatePolicy(), metrics: Sequence[str] = CORE_METRICS) -> Column:
-    """Whether a row that holds its metrics as columns meets a policy's minimums."""
-    return meets_minimums(columns_as_map(metrics), policy_column(policy))
-
-
-def tracked_features(importances: Column) -> Column:
-    return F.coalesce(F.array_size(importances), F.lit(0)).cast("long")
+def passes_gate(policy: GatePolicy = GatePolicy()) -> Column:
+    """Whether a row that holds the core metrics as columns meets a policy's minimums."""
+    return meets_minimums({name: F.col(name) for name in CORE_METRICS}, policy)
 
 
 def leading_features(importances: Column, count: int) -> Column:
@@ -117,34 +98,42 @@ def leading_features(importances: Column, count: int) -> Column:
     return F.coalesce(F.slice(ranked["feature"], 1, count), F.array())
 
 
-def gate_verdicts(metrics: Column, importances: Column, policy: Column) -> dict[str, Column]:
+def explainability(importances: Column, policy: GatePolicy = GatePolicy()) -> dict[str, Column]:
+    """Whether enough importances are tracked, whatever their values, and the leading five."""
+    tracked = F.coalesce(F.array_size(importances), F.lit(0)).cast("long")
+    return {
+        "features_tracked": tracked,
+        "passed": tracked >= policy.min_tracked_features,
+        "top_features": F.array_join(leading_features(importances, 5), ","),
+    }
+
+
+def gate_verdicts(metrics: Metrics, importances: Column, policy: GatePolicy) -> dict[str, Column]:
     """Every gate's verdict. ``status`` reports both checks; the gates honour the policy's flags."""
     accurate = meets_minimums(metrics, policy)
-    explained = tracked_features(importances) >= policy["min_tracked_features"]
-    metrics_gate = accurate | ~policy["require_metrics"]
-    explainability_gate = explained | ~policy["require_explainability"]
+    explained = explainability(importances, policy)["passed"]
+    metrics_gate = accurate if policy.require_metrics else F.lit(True)
+    explainability_gate = explained if policy.require_explainability else F.lit(True)
     eligible = metrics_gate & explainability_gate
     return {
         "status": F.when(accurate & explained, "passed").otherwise("failed"),
         "metrics_gate": metrics_gate,
         "explainability_gate": explainability_gate,
-        "manual_approval": policy["require_approval"],
+        "manual_approval": F.lit(policy.require_approval),
         "promotion_eligible": eligible,
-        "auto_promotable": eligible & ~policy["require_approval"],
+        "auto_promotable": F.lit(False) if policy.require_approval else eligible,
     }
 
 
 def threshold_check(
-    runs: DataFrame, policies: dict[str, GatePolicy], *, strict: bool = False
+    runs: DataFrame, policies: Mapping[str, GatePolicy], *, strict: bool = False
 ) -> DataFrame:
     """One row per run, policy and metric. With ``strict``, any failure raises ``GateFailure``."""
-    checks = F.col("checks")
-    checked = (
-        under_each_policy(runs.select("run_id", "metrics"), policies)
-        .withColumn("checks", metric_checks(F.col("metrics"), F.col("policy")))
-        .withColumn("all_passed", F.forall(F.map_values(checks), lambda check: check.passed))
-        .select("*", F.explode(checks).alias("metric", "check"))
-        .select("run_id", "policy_name", "metric", "check.*", "all_passed")
+    per_policy = under_each_policy(
+        runs, ["run_id"], policies, lambda p: {"checks": metric_checks(F.col("metrics"), p)}
+    )
+    checked = per_policy.withColumn("all_passed", F.array_min("checks.passed")).select(
+        "run_id", "policy_name", F.inline("checks"), "all_passed"
     )
     failure = checked.where(~F.col("passed")).first() if strict else None
     if failure:
@@ -155,18 +144,27 @@ def threshold_check(
     return checked
 
 
-def explainability(importances: Column, policy: GatePolicy = GatePolicy()) -> dict[str, Column]:
-    """Whether enough importances are tracked, whatever their values, and the leading five."""
-    tracked = tracked_features(importances)
-    return {
-        "features_tracked": tracked,
-        "passed": tracked >= policy.min_tracked_features,
-        "top_features": F.array_join(leading_features(importances, 5), ","),
-    }
+def promotion_gates(runs: DataFrame, policies: Mapping[str, GatePolicy]) -> DataFrame:
+    """The ``gate_verdicts`` of every run under every policy."""
+    metrics, importances = F.col("metrics"), F.col("importances")
+    return under_each_policy(
+        runs, ["run_id"], policies, lambda policy: gate_verdicts(metrics, importances, policy)
+    )
 
 
-def promotion_gates(runs: DataFrame, policies: dict[str, GatePolicy]) -> DataFrame:
-    """The ``gate_verdicts`` of every run under every policy."""
-    verdicts = gate_verdicts(F.col("metrics"), F.col("importances"), F.col("policy"))
-    judged = under_each_policy(runs, policies).withColumns(verdicts)
-    return judged.select("run_id", "policy_name", *verdicts)
+def _checks(metrics: Metrics, policy: GatePolicy) -> list[dict[str, object]]:
+    """A metric that is absent, null or NaN fails."""
+    checks = []
+    for name, minimum in policy.minimums.items():
+        found = metrics[name] if isinstance(metrics, Column) else F.lit(metrics.get(name))
+        value, threshold = nan_to_null(found), float(minimum)
+        checks.append(
+            {
+                "metric": name,
+                "metric_value": value,
+                "threshold": threshold,
+                "delta": value - threshold,
+                "passed": F.coalesce(value >= threshold, F.lit(False)),
+            }
+        )
+    return checks

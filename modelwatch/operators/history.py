@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.columns import ALL_METRICS, CORE_METRICS, MODEL, VERSION
 from modelwatch.functions.maps import columns_as_map, struct_of
-from modelwatch.functions.values import finite_or_null, is_finite
+from modelwatch.functions.values import add_up, is_finite
 from modelwatch.operators.metrics import all_metrics, binary_metrics
 from modelwatch.operators.ordered import numbered, with_previous
 from modelwatch.operators.registry import tagged_metrics
@@ -31,21 +31,15 @@ def has_dropped(change: Column, rules: DegradationRules) -> Column:
 
 
 def with_verdict(records: DataFrame, rules: DegradationRules = DegradationRules()) -> DataFrame:
-    """Judge each row's ``metrics`` against its array ``previous``.
+    """Judge each row's ``metrics`` against its array ``previous``, both free of non-finite values.
 
-    Adds ``changes``, a map with an entry per finite metric, in whose historical average an absent
+    Adds ``changes``, a map with an entry per metric, in whose historical average an absent
     value counts as 0; the summary figures; the ``reason``; and ``status``, 'triggered' or
     'not_needed'. With fewer than ``lookback`` earlier records, changes and figures are null.
     """
 
-    def average(metric: Column, _: Column) -> Column:
-        def add(total: Column, earlier: Column) -> Column:
-            return total + F.coalesce(finite_or_null(earlier[metric]), F.lit(0.0))
-
-        return F.aggregate("previous", F.lit(0.0), add) / rules.lookback
-
-    def change(metric: Column, base: Column) -> Column:
-        value = F.col("metrics")[metric]
+    def change(metric: Column, value: Column) -> Column:
+        base = F.col("_averages")[metric]
         percent = percentage_change(value, base)
         return struct_of(
             {
@@ -56,11 +50,14 @@ def with_verdict(records: DataFrame, rules: DegradationRules = DegradationRules(
             }
         )
 
-    measured = F.map_filter("metrics", lambda _, value: is_finite(value))
-    changes = F.transform_values(F.transform_values(measured, average), change)
+    def average(metric: Column, _: Column) -> Column:
+        values = (F.col("previous")[age][metric] for age in range(rules.lookback))
+        return add_up(F.coalesce(value, F.lit(0.0)) for value in values) / rules.lookback
+
+    enough = F.array_size("previous") >= rules.lookback
     compared = records.withColumn(
-        "changes", F.when(F.array_size("previous") >= rules.lookback, changes)
-    )
+        "_averages", F.when(enough, F.transform_values("metrics", average))
+    ).withColumn("changes", F.when(enough, F.transform_values("metrics", change)))
 
     judged = F.col("changes").isNotNull()
     percents = F.map_values("changes")["percentage_change"]
@@ -78,7 +75,7 @@ def with_verdict(records: DataFrame, rules: DegradationRules = DegradationRules(
         .otherwise("stable"),
         "status": F.when(primary | mean, "triggered").otherwise("not_needed"),
     }
-    return compared.withColumns(figures).withColumns(verdict).drop("previous")
+    return compared.withColumns(figures).withColumns(verdict).drop("previous", "_averages")
 
 
 def judge_in_order(
@@ -88,7 +85,8 @@ def judge_in_order(
     order: Sequence[str] = ("record_id",),
 ) -> DataFrame:
     """``with_verdict`` for every record, against the records of its group that precede it."""
-    return with_verdict(with_previous(records, by, order, "metrics", rules.lookback), rules)
+    measured = records.withColumn("metrics", _finite_metrics())
+    return with_verdict(with_previous(measured, by, order, "metrics", rules.lookback), rules)
 
 
 def latest_records(history: DataFrame, count: int) -> DataFrame:
@@ -105,7 +103,7 @@ def judge_live_metrics(
         MODEL, columns_as_map(CORE_METRICS).alias("metrics")
     )
     oldest_first = F.array_sort(
-        F.collect_list(F.struct("record_id", "metrics")),
+        F.collect_list(F.struct("record_id", _finite_metrics().alias("metrics"))),
         lambda a, b: F.when(a.record_id < b.record_id, -1).otherwise(1),
     )
     recent = latest_records(history, rules.lookback).groupBy(MODEL)
@@ -164,3 +162,7 @@ def with_record_ids(records: DataFrame, history: DataFrame) -> DataFrame:
     queued = numbered(matched, ["_is_new"], ["recorded_at", VERSION, *key], "_place")
     record_id = F.coalesce("record_id", F.col("_place") + last_id)
     return queued.withColumn("record_id", record_id).drop("_is_new", "_place")
+
+
+def _finite_metrics() -> Column:
+    return F.map_filter("metrics", lambda _, value: is_finite(value))

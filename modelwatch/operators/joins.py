@@ -1,13 +1,15 @@
-"""Joining many rows to a table of facts about their keys, when one key may dominate."""
+"""Joining and regrouping many rows by a key, when one key may dominate."""
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwatch.session import max_broadcast_bytes, task_count
+from modelwatch.session import max_broadcast_bytes, min_slice_rows, task_count
 from modelwatch.sources.scratch import materialize
 
 
@@ -15,7 +17,7 @@ class LookupTable:
     """The narrow side of a many-to-few join, computed and measured once.
 
     If it is small it is broadcast, and the other side is never shuffled. Otherwise both sides are
-    shuffled, with each hot key salted across all tasks. Null keys match, as they do in a grouping.
+    shuffled, with hot keys salted across tasks. Null keys match, as they do in a grouping.
     """
 
     def __init__(self, table: DataFrame) -> None:
@@ -27,7 +29,10 @@ class LookupTable:
         """Join ``rows``, as the left side, to this table. Without keys it has a single row."""
         if self.fits_broadcast or not on:
             return join_groups(rows, F.broadcast(self.rows), on, how)
-        return _salted_join(rows, self.rows, on, how)
+        salts = _salt_count(rows, on)
+        salted = rows.withColumn("_salt", _salt(rows, salts))
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join_groups(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,22 +48,32 @@ def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
     return joined.drop(*aliases.values())
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def gather_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repartition for a partitioned write: one task for most keys, several for a hot one."""
     tasks = task_count(rows.sparkSession)
-    sizes = materialize(rows.groupBy(*on).agg(F.count("*").alias("_size")))
-    total = sizes.agg(F.sum("_size")).first()[0] or 1
-    # Only keys above half a task's fair share get salts, so there are fewer than 2 * tasks of them.
-    salts = F.ceil(F.col("_size") * (2.0 * tasks / total)).alias("_salts")
-    hot = F.broadcast(sizes.select(*on, salts).where(F.col("_salts") > 1))
-    count = F.coalesce("_salts", F.lit(1))
-
-    # The salt does not depend on row order, so a retried task sends each row to the same place.
-    # The partition number separates identical rows, which no hash of their content could.
+    home = F.pmod(F.xxhash64(*keys), F.lit(tasks))
+    return rows.repartitionById(tasks, (home + _salt(rows, _salt_count(rows, keys))).cast("int"))
+
+
+def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks a key is spread: one for each half of a task's fair share it holds.
+
+    Keys are counted in a fixed number of hash buckets, so what is collected here follows the
+    number of tasks and not the number of keys.
+    """
+    spark = rows.sparkSession
+    buckets = 8 * task_count(spark)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    sizes = dict(rows.groupBy(bucket).count().take(buckets))
+    portion = max(min_slice_rows(spark), sum(sizes.values()) / (2 * task_count(spark)))
+    salts = [math.ceil(sizes.get(number, 1) / portion) for number in range(buckets)]
+    return F.from_json(F.lit(json.dumps(salts)), "array<bigint>")[bucket]
+
+
+def _salt(rows: DataFrame, count: Column) -> Column:
+    """A salt that does not depend on row order, so a retried task sends rows to the same places.
+
+    The partition number separates identical rows, which no hash of their content could.
+    """
     hashable = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
-    marked = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *hashable))
-    salted = join_groups(marked, hot, on, "left").withColumn("_salt", F.pmod("_salt", count))
-    copies = join_groups(table, hot, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), count - 1))
-    )
-    joined = join_groups(salted.drop("_salts"), copies.drop("_salts"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), count)

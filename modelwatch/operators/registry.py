@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.columns import CORE_METRICS, MODEL
 from modelwatch.functions.maps import map_of, override
-from modelwatch.functions.values import as_number
+from modelwatch.functions.values import all_of, as_number
 from modelwatch.operators.joins import lookup
 from modelwatch.operators.ordered import numbered
 from modelwatch.operators.votes import Majority, Plurality, comparison
@@ -26,10 +26,7 @@ FRAMEWORK = "spark-mllib"
 
 def has_tags(wanted: Mapping[str, str]) -> Column:
     """Whether a version carries all the wanted tags. Never null."""
-    matches = F.lit(True)
-    for name, value in wanted.items():
-        matches &= F.col("tags")[name].eqNullSafe(value)
-    return matches
+    return all_of(F.col("tags")[name].eqNullSafe(value) for name, value in wanted.items())
 
 
 def list_versions(

@@ -12,7 +12,7 @@ from modelwatch.columns import MODEL
 from modelwatch.functions.maps import map_of, override
 from modelwatch.functions.values import nan_to_null
 from modelwatch.operators import registry as versions
-from modelwatch.operators.gates import gate_verdicts, policy_column
+from modelwatch.operators.gates import gate_verdicts
 from modelwatch.operators.succession import champions_met
 from modelwatch.operators.votes import Plurality, Vote, comparison
 from modelwatch.settings import GatePolicy
@@ -47,7 +47,7 @@ def decide(
     """
     metrics, champion, vote = F.col("metrics"), F.col("champion_metrics"), rules.vote
     needs_approval = rules.policy.require_approval
-    verdicts = gate_verdicts(metrics, F.col("importances"), policy_column(rules.policy))
+    verdicts = gate_verdicts(metrics, F.col("importances"), rules.policy)
     gated = runs.select(
         "run_id",
         MODEL,

@@ -15,7 +15,7 @@ from modelwatch.columns import CORE_METRICS, LABEL, PREDICTION
 from modelwatch.functions.maps import map_of, struct_of
 from modelwatch.functions.scores import core_metrics, outcome_counts, outcome_total
 from modelwatch.functions.values import add_up, is_binary
-from modelwatch.operators.gates import meets_minimums, policy_column
+from modelwatch.operators.gates import meets_minimums
 from modelwatch.settings import GatePolicy
 
 
@@ -86,7 +86,7 @@ def shadow_comparison(
         {"served": map_of(core_metrics()), "shadow": map_of(core_metrics("shadow_"))}
     )
     served, shadow, vote = F.col("served"), F.col("shadow"), Plurality()
-    promote = vote.promotes(shadow, served) & meets_minimums(shadow, policy_column(policy))
+    promote = vote.promotes(shadow, served) & meets_minimums(shadow, policy)
     return measured.select(
         *by,
         "shadow_version",

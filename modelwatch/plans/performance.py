@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import ALL_METRICS, MODEL, VERSION
-from modelwatch.functions.maps import columns_as_map
 from modelwatch.functions.periods import with_week
 from modelwatch.functions.scores import class_support
 from modelwatch.operators import gates, metrics, votes
+from modelwatch.settings import GatePolicy
 from modelwatch.sources.schemas import POLICIES, SCORED
 from modelwatch.sources.tables import load
 
@@ -73,12 +73,10 @@ def weekly_gate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = [MODEL, "week_start"]
     measured = metrics.all_metrics(with_week(load(spark, data_dir, SCORED)), keys)
     policies = gates.named_policies(load(spark, data_dir, POLICIES))
-    rounded = F.transform_values(columns_as_map(ALL_METRICS), lambda _, value: F.round(value, 9))
-    failed = F.sort_array(gates.failed_metrics(rounded, F.col("policy")))
-    return gates.under_each_policy(measured, policies).select(
-        *keys,
-        "policy_name",
-        "row_count",
-        F.array_join(failed, ",").alias("failed_metrics"),
-        (F.size(failed) == 0).alias("passed"),
-    )
+    rounded = {name: F.round(name, 9) for name in ALL_METRICS}
+
+    def findings(policy: GatePolicy) -> dict[str, Column]:
+        failed = F.sort_array(gates.failed_metrics(rounded, policy))
+        return {"failed_metrics": F.array_join(failed, ","), "passed": F.size(failed) == 0}
+
+    return gates.under_each_policy(measured, [*keys, "row_count"], policies, findings)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StructType
 
 from modelwatch.functions.values import finite_or_null, quoted
-from modelwatch.session import block_rows, task_count
+from modelwatch.operators.joins import gather_by
+from modelwatch.session import min_slice_rows, task_count
 from modelwatch.sources.filesystem import child, require_path
 
 # Spark's CSV defaults trim text, escape quotes with a backslash and drop microseconds.
@@ -53,7 +54,7 @@ def write_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def publish_csv(rows: DataFrame, folder: str, name: str, unit: str) -> str:
     """Write CSV per value of the column ``unit``, replacing only the units in ``rows``."""
     path = child(folder, name)
-    placed = rows.withColumn(unit_folder(unit), F.col(unit))
+    placed = gather_by(rows, [unit]).withColumn(unit_folder(unit), F.col(unit))
     _unit_writer(placed, unit).options(**_LOSSLESS_CSV).csv(path)
     return path
 
@@ -66,27 +67,21 @@ def publish_csv_lines(lines: DataFrame, headers: DataFrame, folder: str, name: s
     """
     spark, path, unit = lines.sparkSession, child(folder, name), unit_folder(headers.columns[0])
     tasks = task_count(spark)
-    lane = F.floor(F.col("line_no") / block_rows(spark)) % tasks
+    lane = F.floor(F.col("line_no") / min_slice_rows(spark)) % tasks
     body = lines.toDF(unit, "line_no", "value").withColumn("lane", lane)
     titles = headers.toDF(unit, "value").withColumn("line_no", F.lit(0))
     lanes = body.select(unit, "lane").union(titles.select(unit, F.lit(0))).distinct()
-    (
-        body.unionByName(titles.join(lanes, unit))
-        .repartitionById(tasks, (F.pmod(F.hash(unit), F.lit(tasks)) + F.col("lane")).cast("int"))
-        .sortWithinPartitions(unit, "line_no")
-        .select(unit, "value")
-        .write.partitionBy(unit)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .text(path)
-    )
+    task = (F.pmod(F.hash(unit), F.lit(tasks)) + F.col("lane")).cast("int")
+    dealt = body.unionByName(titles.join(lanes, unit)).repartitionById(tasks, task)
+    _unit_writer(dealt.sortWithinPartitions(unit, "line_no").select(unit, "value"), unit).text(path)
     return path
 
 
 def publish_json(rows: DataFrame, folder: str, name: str, unit: str) -> str:
-    """Write strict JSON per value of the column ``unit``, replacing only the units in ``rows``."""
+    """Write a few strict JSON documents per value of ``unit``, replacing only those units."""
     path = child(folder, name)
-    placed = strict_json_values(rows).withColumn(unit_folder(unit), F.col(unit))
+    gathered = rows.repartition(task_count(rows.sparkSession), unit)
+    placed = strict_json_values(gathered).withColumn(unit_folder(unit), F.col(unit))
     _unit_writer(placed, unit).json(path, ignoreNullFields=False)
     return path
 
@@ -100,7 +95,7 @@ def publish_quarantine(rejected: DataFrame, units: DataFrame, folder: str) -> st
     (unit,) = units.columns
     path = child(folder, "quarantine")
     lines = rejected.select(unit, F.to_json(F.struct("*"))).union(units.select(unit, F.lit("")))
-    _unit_writer(lines.toDF(unit_folder(unit), "value"), unit).text(path)
+    _unit_writer(gather_by(lines, [unit]).toDF(unit_folder(unit), "value"), unit).text(path)
     return path
 
 
@@ -143,6 +138,5 @@ def _strict(value: Column, data_type: DataType) -> Column:
 
 
 def _unit_writer(rows: DataFrame, unit: str) -> DataFrameWriter:
-    # Rebalancing gives a small unit one file and lets Spark split a large one across tasks.
-    writer = rows.hint("rebalance", unit_folder(unit)).write.partitionBy(unit_folder(unit))
+    writer = rows.write.partitionBy(unit_folder(unit))
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

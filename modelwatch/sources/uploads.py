@@ -16,7 +16,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from modelwatch.columns import DEFAULT_MODEL, MODEL
 from modelwatch.functions.values import stable_id
-from modelwatch.operators.joins import lookup
+from modelwatch.operators.joins import LookupTable
+from modelwatch.session import min_slice_rows
 from modelwatch.sources import filesystem
 from modelwatch.sources.schemas import UPLOAD_LINES
 from modelwatch.sources.scratch import materialize
@@ -54,15 +55,20 @@ def number_lines(text: DataFrame, model_name: str = DEFAULT_MODEL) -> DataFrame:
     in_order = Window.partitionBy("file_id").orderBy(*split)
     repeats_header = (F.col("split_start") == 0) & (F.row_number().over(in_order) > 1)
     kept = F.col("last_id") - F.col("first_id") + 1
-    splits = (
+    splits = LookupTable(
         lines.groupBy(*split)
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         .withColumns(_file_attributes(model_name))
         .withColumn("first_id", F.col("first_id") + repeats_header.cast("int"))
         .withColumn("offset", F.sum(kept).over(in_order) - F.col("last_id"))
     )
+    # Among many small files, one long one can be much of the input and still fit in one split.
+    cores = text.sparkSession.sparkContext.defaultParallelism
+    total, longest = (n or 0 for n in splits.rows.agg(F.sum(kept), F.max(kept)).first())
+    if longest > max(min_slice_rows(text.sparkSession), total / cores):
+        lines = lines.repartition(cores, "id")
     return (
-        lookup(lines, splits, split)
+        splits.attach(lines, split)
         .where(F.col("id") >= F.col("first_id"))
         .withColumn("line_no", F.col("id") + F.col("offset"))
         .select(*UPLOAD_LINES.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from pathlib import Path
@@ -16,6 +17,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _in_order([tuple(row) for row in selected.collect()])
 
 
+def json_documents(*path: str) -> list[dict]:
+    """The documents in the JSON lines files below a folder, read without Spark."""
+    files = sorted(Path(*path).rglob("part-*"))
+    lines = (line for file in files for line in file.read_text(encoding="utf-8").split("\n"))
+    return [json.loads(line) for line in lines if line]
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over the tables of a data folder."""
     with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:

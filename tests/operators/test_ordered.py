@@ -1,0 +1,86 @@
+"""Skew-safe ordering and joining against plain Python."""
+
+import random
+from itertools import accumulate
+
+import pytest
+from pyspark.sql import functions as F
+
+from modelwatch.operators.joins import gather_by, lookup
+from modelwatch.operators.ordered import count_below, numbered, running_totals, with_previous
+from tests.building import frame
+from tests.comparing import assert_rows, rows_of
+from tests.conftest import cluster_sized, session_settings
+
+
+def largest_share(rows):
+    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_running_totals_include_ties_and_null_keys(spark):
+    choose = random.Random(0)
+    rows = [
+        (choose.choice(["hot"] * 8 + ["cold", None]), choose.choice([None, *range(60)]), weight)
+        for weight in range(300)
+    ]
+
+    def upto(key, place):
+        rank = {None: -1}
+        limit = rank.get(place, place)
+        return sum(w for k, p, w in rows if k == key and rank.get(p, p) <= limit)
+
+    table = frame(spark, "key string, place int, weight long", rows)
+    totals = running_totals(table, ["key"], ["place"], ["weight"])
+    assert_rows(totals, [(*row, upto(*row[:2])) for row in rows])
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_running_totals_without_groups(spark):
+    totals = running_totals(spark.range(100), [], ["id"], ["id"])
+    assert_rows(totals, list(enumerate(accumulate(range(100)))))
+    assert running_totals(spark.range(0), [], ["id"], ["id"]).count() == 0
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_identical_rows_get_distinct_numbers(spark):
+    rows = frame(spark, "key string, place int", [("a", 2)] * 50 + [("a", 1), ("b", 3)])
+    expected = [("a", 1, 1), *(("a", 2, number) for number in range(2, 52)), ("b", 3, 1)]
+    assert rows_of(numbered(rows, ["key"], ["place"], "number")) == expected
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_previous_values_reach_across_blocks(spark):
+    rows = frame(spark, "key int, place int", [(place % 2, place) for place in range(41)])
+    expected = [(p % 2, p, list(range(p % 2, p, 2))[-3:]) for p in range(41)]
+    assert_rows(with_previous(rows, ["key"], ["place"], "place", 3), expected)
+
+
+def test_binary_search_counts_entries_below(spark):
+    items = [1, 2, 2, 2, 5]
+    rows = frame(spark, "items array<int>, x int", [*((items, x) for x in range(7)), (None, 7)])
+    rows = count_below(rows, "items", F.col("x"), "below", 5)
+    rows = count_below(rows, "items", F.col("x"), "upto", 5, or_equal=True)
+    expected = [(x, sum(i < x for i in items), sum(i <= x for i in items)) for x in range(7)]
+    assert rows_of(rows, "x", "below", "upto") == [*expected, (7, 0, 0)]
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_lookup_keeps_every_row_once_and_matches_null_keys(spark):
+    rows = frame(spark, "key string", [("hot",)] * 60 + [("cold",), (None,), ("unknown",)])
+    table = frame(spark, "key string, fact int", [("hot", 1), ("cold", 2), (None, 3), ("unused", 4)])
+    matched = [("hot", 1)] * 60 + [("cold", 2), (None, 3)]
+    assert_rows(lookup(rows, table, ["key"], "left"), [*matched, ("unknown", None)])
+    assert_rows(lookup(rows, table, ["key"], "left_semi"), [(key,) for key, _ in matched])
+
+
+def test_a_group_with_half_the_rows_is_spread_over_tasks(spark):
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
+    rows = spark.range(20_000, numPartitions=16).select(key, "id")
+    facts = rows.select("key").distinct().withColumn("fact", F.lit(1))
+    as_planned = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with cluster_sized(spark), session_settings(spark, as_planned):
+        assert largest_share(lookup(rows, facts, ["key"])) < 0.33
+        assert largest_share(gather_by(rows.select("key"), ["key"])) < 0.33
+        assert largest_share(numbered(rows, ["key"], ["id"], "n").where("n > 0")) < 0.33
