@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,20 @@ from modelwatch.jobs.train import run_fit
 from modelwatch.operators.forests import StoredForests, score_with_champions, serving_versions
 from modelwatch.operators.selection import SelectionRules
 from modelwatch.settings import DriftRules, GatePolicy, ModelSettings, SplitSettings
-from modelwatch.sources.filesystem import child, exists
+from modelwatch.sources.filesystem import child, exists, first_data_file
 from modelwatch.sources.schemas import BATCHES, FORESTS, HISTORY, HOLDOUT, REGISTRY, RUNS, SCORED
 from modelwatch.sources.sinks import write_parquet
-from modelwatch.sources.tables import empty_table, read_table, stored_copy
+from modelwatch.sources.tables import empty_table, literal_rows, read_table, stored_copy
 
 log = logging.getLogger(__name__)
 
+_RESULT = {
+    **dict.fromkeys(("train_size", "test_size"), "bigint"),
+    **dict.fromkeys(ALL_METRICS, "double"),
+    VERSION: "string",
+    **dict.fromkeys(("scored_rows", "fraud_predictions", "drifted_features"), "bigint"),
+}
+
 
 def run_lifecycle(
     spark: SparkSession,
@@ -41,109 +49,99 @@ def run_lifecycle(
     """Prepare, train, evaluate, select, score and monitor one new model.
 
     Each step writes to its own subfolder and reads only what earlier steps saved. A finished step
-    leaves its result in ``steps``, and a restart with the same arguments skips it. If the model
+    leaves its figures in ``steps``, and a restart with the same arguments skips it. If the model
     passes the gates it serves as version 1, otherwise as 'local'. Without batch input, scoring
     and monitoring are skipped, and their figures are null. Returns one row.
     """
     model.require_forest()
-    run = _Lifecycle(
-        spark, transactions, output, model_name, model, split, policy, drift_rules, batches
-    )
-    run.step(run.prepare)
-    sizes = run.step(run.train).select(F.lit(model_name).alias(MODEL), "train_size", "test_size")
-    metrics = run.step(run.evaluate).select(MODEL, *ALL_METRICS)
-    served = run.step(run.select)
-    figures = ["scored_rows", "fraud_predictions", "drifted_features"]
-    if batches is not None and exists(spark, batches):
-        run.step(run.score)
-        observed = run.step(run.monitor).withColumnRenamed("batch_rows", "scored_rows")
-        totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures]
-    else:
+    life = _Lifecycle(spark, output, model_name)
+    figures = life.once(life.prepare, transactions, split)
+    figures |= life.once(life.train, model)
+    figures |= life.once(life.evaluate, policy)
+    figures |= life.once(life.select, policy)
+    if batches is None or first_data_file(spark, batches) is None:
         log.warning("No batch input; skipping scoring and monitoring")
-        observed = empty_table(spark, {MODEL: "string"})
-        totals = [F.lit(None).cast("long").alias(name) for name in figures]
-
-    facts = sizes
-    for more in (metrics, served, observed):
-        facts = facts.unionByName(more, allowMissingColumns=True)
-    known = [F.max(name).alias(name) for name in ("train_size", "test_size", *ALL_METRICS, VERSION)]
-    return facts.agg(*known, *totals)
+    else:
+        figures |= {**life.once(life.score, batches), "drifted_features": 0}
+        if figures["scored_rows"]:
+            figures |= life.once(life.monitor, drift_rules)
+    return literal_rows(spark, [figures], _RESULT)
 
 
 @dataclass(frozen=True)
 class _Lifecycle:
-    spark: SparkSession = field(repr=False)
-    transactions: str
-    output: str = field(repr=False)
+    """The six steps. Each returns one row of figures."""
+
+    spark: SparkSession
+    output: str
     model_name: str
-    model: ModelSettings
-    split: SplitSettings
-    policy: GatePolicy
-    drift_rules: DriftRules
-    batches: str | None = field(repr=False)
-
-    def step(self, work) -> DataFrame:
-        """The result of a step, running it only if it has not finished before."""
-        name = work.__name__
-        arguments = f"{self!r} {self.batches if name in ('score', 'monitor') else ''}"
-        if not exists(self.spark, self.path("steps", name, "arguments", "_SUCCESS")):
+
+    def once(self, step: Callable[..., DataFrame], *arguments: object) -> dict[str, object]:
+        """The figures of a step, running it only if it has not finished before."""
+        name = step.__name__
+        if not exists(self.spark, self.path("steps", name, "_SUCCESS")):
             log.info("Running step %s", name)
-            write_parquet(work(), self.path("steps", name), "result")
-            marker = self.spark.range(1, numPartitions=1).select(F.lit(arguments).alias("text"))
-            write_parquet(marker, self.path("steps", name), "arguments")
-        elif self.spark.read.parquet(self.path("steps", name, "arguments")).first()[0] != arguments:
+            result = step(*arguments).withColumn("arguments", F.lit(self._describe(arguments)))
+            write_parquet(result, self.path("steps"), name)
+        figures = self.spark.read.parquet(self.path("steps", name)).first().asDict()
+        if figures.pop("arguments") != self._describe(arguments):
             raise ValueError(f"{self.output} holds a run with other arguments; use a new folder")
-        return self.spark.read.parquet(self.path("steps", name, "result"))
+        return figures
 
     def path(self, *names: str) -> str:
         return child(self.output, *names)
 
-    def prepare(self) -> DataFrame:
-        return run_prepare(
-            self.spark, self.transactions, self.path("prepare"), self.split, usable_only=True
-        )
+    def prepare(self, transactions: str, split: SplitSettings) -> DataFrame:
+        sizes = run_prepare(self.spark, transactions, self.path("prepare"), split, usable_only=True)
+        return sizes.agg(F.sum("row_count").alias("input_rows"))
 
-    def train(self) -> DataFrame:
-        return run_fit(
-            self.spark, self.path("prepare"), self.path("train"), self.model, self.model_name
-        )
+    def train(self, model: ModelSettings) -> DataFrame:
+        folders = self.path("prepare"), self.path("train")
+        result = run_fit(self.spark, *folders, model, self.model_name)
+        return result.select("train_size", "test_size")
 
-    def evaluate(self) -> DataFrame:
+    def evaluate(self, policy: GatePolicy) -> DataFrame:
         forest, holdout = self.path("train", "forest"), self.path("train", "holdout")
-        return run_evaluate(self.spark, forest, holdout, self.path("evaluate"), self.policy)
+        report = run_evaluate(self.spark, forest, holdout, self.path("evaluate"), policy)
+        return report.select(*ALL_METRICS)
 
-    def select(self) -> DataFrame:
+    def select(self, policy: GatePolicy) -> DataFrame:
         folder = self.path("select")
         local = read_table(self.spark, self.path("train", "forest"), FORESTS)
         forests = stored_copy(folder, "forests", FORESTS, local)
         registry = registry_copy(self.spark, None, folder)
 
         def store_forest(decided: DataFrame) -> None:
-            version = F.col("version_no").cast("string").alias(VERSION)
-            forests.upsert(local.drop(VERSION).join(decided.select(MODEL, version).dropna(), MODEL))
+            numbered = decided.select(MODEL, F.col("version_no").cast("string").alias(VERSION))
+            forests.upsert(local.drop(VERSION).join(numbered.dropna(), MODEL))
 
         candidate = read_table(self.spark, self.path("train", "result"), RUNS)
-        rules = SelectionRules(self.policy)
+        rules = SelectionRules(policy)
         select_champions(candidate, registry, folder, rules, before_commit=store_forest)
         return serving_versions(registry.read(), StoredForests(forests.read()))
 
-    def score(self) -> DataFrame:
+    def score(self, batches: str) -> DataFrame:
         rows = read_table(
-            self.spark, self.batches, BATCHES.relaxed(MODEL), defaults={"batch_id": 0}, spread=True
+            self.spark, batches, BATCHES.relaxed(MODEL), defaults={"batch_id": 0}, spread=True
         )
         scored = score_with_champions(
             rows.withColumn(MODEL, F.lit(self.model_name)),
             read_table(self.spark, self.path("select", "registry"), REGISTRY),
             StoredForests(read_table(self.spark, self.path("select", "forests"), FORESTS)),
         )
-        return publish_predictions(scored, self.path("score"))
+        totals = (F.sum(name).alias(name) for name in ("scored_rows", "fraud_predictions"))
+        return publish_predictions(scored, self.path("score")).agg(*totals).fillna(0)
 
-    def monitor(self) -> DataFrame:
+    def monitor(self, drift_rules: DriftRules) -> DataFrame:
         predictions = read_table(self.spark, self.path("score", "predictions"), SCORED)
-        return monitor(
+        summary = monitor(
             predictions.where(F.col(PREDICTION).isNotNull()),
             read_table(self.spark, self.path("train", "holdout"), HOLDOUT),
             empty_table(self.spark, HISTORY.columns),
             self.path("monitor"),
-            drift_rules=self.drift_rules,
+            drift_rules=drift_rules,
         )
+        return summary.select("drifted_features")
+
+    def _describe(self, arguments: tuple) -> str:
+        return repr((self.model_name, *arguments))

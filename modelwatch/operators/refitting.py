@@ -35,6 +35,13 @@ from modelwatch.sources.tables import JOB_ERRORS, empty_table, first_line, liter
 log = logging.getLogger(__name__)
 
 _SCORES = {LABEL: "int", PREDICTION: "int", PROBABILITY: "double"}
+_OUTCOME = {
+    MODEL: "string",
+    "run_id": "bigint",
+    "model_path": "string",
+    "error": "string",
+    "importances": RUNS.columns["importances"],
+}
 
 
 @dataclass(frozen=True)
@@ -116,12 +123,7 @@ def refit_each_model(
         return {**target.asDict(), "model_path": path, "importances": importances}, scores
 
     attempts = run_concurrently(spark, refit, models.rows.toLocalIterator())
-    outcomes = literal_rows(
-        spark,
-        [outcome for outcome, _ in attempts],
-        f"{MODEL} string, run_id bigint, model_path string, error string, "
-        f"importances {RUNS.columns['importances']}",
-    )
+    outcomes = literal_rows(spark, [outcome for outcome, _ in attempts], _OUTCOME)
     nothing = empty_table(spark, {MODEL: "string", **_SCORES})
     scores = reduce(DataFrame.union, (s for _, s in attempts if s is not None), nothing)
     sizes = sets.groupBy(MODEL).agg(F.count_if(F.col("split") == "train").alias("train_size"))

@@ -23,13 +23,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelwatch.functions.values import quoted
 from modelwatch.operators import run_arrays
 from modelwatch.operators.features import FEATURE_NO, feature_array
 from modelwatch.operators.joins import LookupTable, join_groups
 from modelwatch.operators.ordered import SAMPLES_PER_SLICE, count_below, cut_points
 from modelwatch.operators.run_arrays import Slices, pack
 from modelwatch.session import block_rows, task_count
+from modelwatch.sources.schemas import as_ddl
 from modelwatch.sources.scratch import materialize
 
 # Tasks receive this module's code with their closure, so executors need not have it installed.
@@ -77,7 +77,7 @@ def measure_slices(
         pieces.select(bundle, *series, *samples, "lo", "hi", "values", "counts")
         .repartition(min(bundles, 2 * task_count(spark)), "bundle")
         .groupBy("bundle")
-        .applyInArrow(measure_runs, _ddl({**dict(runs.select(*series).dtypes), **result}))
+        .applyInArrow(measure_runs, as_ddl({**dict(runs.select(*series).dtypes), **result}))
     )
 
 
@@ -93,7 +93,7 @@ def _packed(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], points: int | None
 ) -> DataFrame:
     arrays = {FEATURE_NO: "int", "values": "array<double>", "counts": "array<bigint>"}
-    schema = _ddl({**dict(rows.select(*keys).dtypes), **arrays})
+    schema = as_ddl({**dict(rows.select(*keys).dtypes), **arrays})
     packer = partial(pack, buffer_rows=block_rows(rows.sparkSession), points=points)
     runs = rows.select(*keys, feature_array(features).alias("cells")).mapInArrow(packer, schema)
     return runs.withColumn("length", F.size("values"))
@@ -158,7 +158,3 @@ def _bounds() -> dict[str, Column]:
         "lo": F.coalesce(F.get("_cuts", F.col("slice") - 1), F.lit(-_INFINITY)),
         "hi": F.coalesce(F.get("_cuts", F.col("slice")), F.lit(_INFINITY)),
     }
-
-
-def _ddl(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())

@@ -79,4 +79,5 @@ def weekly_gate_check(spark: SparkSession, data_dir: str) -> DataFrame:
         failed = F.sort_array(gates.failed_metrics(rounded, policy))
         return {"failed_metrics": F.array_join(failed, ","), "passed": F.size(failed) == 0}
 
-    return gates.under_each_policy(measured, [*keys, "row_count"], policies, findings)
+    checked = gates.under_each_policy(measured, [*keys, "row_count"], policies, findings)
+    return checked.select(*keys, "policy_name", "row_count", "failed_metrics", "passed")

@@ -24,7 +24,7 @@ STREAM_CHAMPION_SWAP = f"""
     WITH RECURSIVE moments AS (SELECT DISTINCT model_name, received_at FROM batch_txns),
     stages AS MATERIALIZED (
         SELECT model_name, version_no, {IS_CHAMPION} AS reigning, '-infinity'::TIMESTAMP AS since,
-            0 AS decision_id
+            0::BIGINT AS decision_id
         FROM model_versions
         UNION ALL
         SELECT model_name, unnest([archived_version, promoted_version]), unnest([false, true]),

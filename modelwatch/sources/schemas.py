@@ -6,6 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from modelwatch.columns import FEATURES, LABEL, MODEL, PREDICTION, PROBABILITY, VERSION
+from modelwatch.functions.values import quoted
+
+
+def as_ddl(columns: Mapping[str, str]) -> str:
+    """Column names and their types as a schema string."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
 @dataclass(frozen=True)
@@ -19,7 +25,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
+        return as_ddl(self.columns)
 
     @property
     def required(self) -> list[str]:

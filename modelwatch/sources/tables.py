@@ -17,7 +17,7 @@ from modelwatch.functions.values import quoted
 from modelwatch.sources import filesystem
 from modelwatch.sources.filesystem import child
 from modelwatch.sources.keyed import KeyedTable
-from modelwatch.sources.schemas import Table
+from modelwatch.sources.schemas import Table, as_ddl
 
 log = logging.getLogger(__name__)
 
@@ -138,9 +138,11 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Mapping], ddl: str) -> DataFrame:
+def literal_rows(
+    spark: SparkSession, rows: Sequence[Mapping], columns: Mapping[str, str]
+) -> DataFrame:
     """A few Python records as a constant of the plan, which needs no Python worker to scan."""
-    records = F.from_json(F.lit(json.dumps(rows, default=str)), f"array<struct<{ddl}>>")
+    records = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{as_ddl(columns)}>>")
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.columns import MODEL
 from modelwatch.operators import approvals
+from modelwatch.session import task_count
 from modelwatch.settings import GatePolicy
 from modelwatch.sources.filesystem import child
 from modelwatch.sources.schemas import DECISIONS, REQUESTS
@@ -31,8 +32,12 @@ def run_approvals_stream(
     """
     asked = approvals.submitted(read_arrivals(spark, requests, REQUESTS, max_files))
     delivered = read_arrivals(spark, decisions, DECISIONS, max_files)
+    # A stream drops duplicates only after the shuffle. Doing so per scan task first keeps a flood
+    # of copies of one decision from landing in a single task.
+    thinned = delivered.withColumn("_task", F.spark_partition_id() % task_count(spark))
+    thinned = thinned.dropDuplicates(["decision_id", "_task"])
     events = asked.select("approval_id", MODEL, "created_at").unionByName(
-        approvals.valid_decisions(delivered), allowMissingColumns=True
+        approvals.valid_decisions(thinned), allowMissingColumns=True
     )
     folded = events.groupBy("approval_id").agg(
         F.max(MODEL).alias(MODEL),
