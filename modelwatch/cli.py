@@ -35,11 +35,7 @@ from modelwatch.jobs import (
 from modelwatch.plans.catalog import run_query
 from modelwatch.streaming.approvals import run_approvals_stream
 from modelwatch.streaming.degradation import run_degradation_stream
-from modelwatch.streaming.monitoring import (
-    run_drift_stream,
-    run_metrics_stream,
-    run_statistics_stream,
-)
+from modelwatch.streaming.monitoring import run_drift_stream, run_metrics_stream, run_statistics_stream
 from modelwatch.streaming.retraining import run_retraining_stream
 from modelwatch.streaming.scoring import run_champion_swap_stream, run_scoring_stream
 from modelwatch.streaming.uploads import run_upload_stream

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -18,6 +18,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def as_ddl(columns: Mapping[str, str]) -> str:
+    """Column names and their types as a schema string."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
+
+
 def is_finite(value: Column | str) -> Column:
     """True for ordinary numbers, false for NaN and the infinities, null for null."""
     return F.abs(value) < float("inf")

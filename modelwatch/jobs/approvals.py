@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import MODEL
+from modelwatch.filesystem import child
 from modelwatch.jobs.registration import registry_copy
 from modelwatch.operators import approvals
-from modelwatch.sources.filesystem import child
+from modelwatch.scaling.scratch import materialize
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import DECISIONS, REQUESTS
-from modelwatch.sources.scratch import materialize
 from modelwatch.sources.sinks import write_parquet
 from modelwatch.sources.tables import read_table, stored_copy
 

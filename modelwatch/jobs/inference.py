@@ -21,13 +21,7 @@ from modelwatch.columns import (
     VERSION,
 )
 from modelwatch.functions.maps import struct_of
-from modelwatch.functions.scores import (
-    OUTCOMES,
-    class_scores,
-    class_support,
-    outcome_counts,
-    outcome_total,
-)
+from modelwatch.functions.scores import OUTCOMES, class_scores, class_support, outcome_counts, outcome_total
 from modelwatch.operators import quality, training
 from modelwatch.operators.forests import (
     StoredForests,
@@ -36,19 +30,13 @@ from modelwatch.operators.forests import (
     score_with_shadow,
     stored_versions,
 )
-from modelwatch.operators.joins import LookupTable
 from modelwatch.operators.metrics import report_entries
 from modelwatch.operators.registry import CHAMPION_ROLE, champion_overview
+from modelwatch.scaling.joins import LookupTable
+from modelwatch.scaling.scratch import materialize
 from modelwatch.sources.models import load_model
 from modelwatch.sources.schemas import BATCHES, FORESTS, REGISTRY
-from modelwatch.sources.scratch import materialize
-from modelwatch.sources.sinks import (
-    publish_csv,
-    publish_json,
-    publish_quarantine,
-    write_json,
-    write_parquet,
-)
+from modelwatch.sources.sinks import publish_csv, publish_json, publish_quarantine, write_json, write_parquet
 from modelwatch.sources.tables import read_table
 
 

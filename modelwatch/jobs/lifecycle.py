@@ -10,20 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import ALL_METRICS, DEFAULT_MODEL, MODEL, PREDICTION, VERSION
+from modelwatch.filesystem import child, exists, first_data_file
 from modelwatch.jobs.evaluate import run_evaluate
 from modelwatch.jobs.inference import publish_predictions
 from modelwatch.jobs.monitoring import monitor
 from modelwatch.jobs.prepare import run_prepare
-from modelwatch.jobs.registration import registry_copy
-from modelwatch.jobs.selection import select_champions
+from modelwatch.jobs.selection import run_selection
 from modelwatch.jobs.train import run_fit
 from modelwatch.operators.forests import StoredForests, score_with_champions, serving_versions
-from modelwatch.operators.selection import SelectionRules
 from modelwatch.settings import DriftRules, GatePolicy, ModelSettings, SplitSettings
-from modelwatch.sources.filesystem import child, exists, first_data_file
-from modelwatch.sources.schemas import BATCHES, FORESTS, HISTORY, HOLDOUT, REGISTRY, RUNS, SCORED
+from modelwatch.sources.schemas import BATCHES, FORESTS, HISTORY, HOLDOUT, REGISTRY, SCORED
 from modelwatch.sources.sinks import write_parquet
-from modelwatch.sources.tables import empty_table, literal_rows, read_table, stored_copy
+from modelwatch.sources.tables import empty_table, literal_rows, read_table
 
 log = logging.getLogger(__name__)
 
@@ -106,29 +104,14 @@ class _Lifecycle:
         return report.select(*ALL_METRICS)
 
     def select(self, policy: GatePolicy) -> DataFrame:
-        folder = self.path("select")
-        local = read_table(self.spark, self.path("train", "forest"), FORESTS)
-        forests = stored_copy(folder, "forests", FORESTS, local)
-        registry = registry_copy(self.spark, None, folder)
-
-        def store_forest(decided: DataFrame) -> None:
-            numbered = decided.select(MODEL, F.col("version_no").cast("string").alias(VERSION))
-            forests.upsert(local.drop(VERSION).join(numbered.dropna(), MODEL))
-
-        candidate = read_table(self.spark, self.path("train", "result"), RUNS)
-        rules = SelectionRules(policy)
-        select_champions(candidate, registry, folder, rules, before_commit=store_forest)
-        return serving_versions(registry.read(), StoredForests(forests.read()))
+        candidate, local = self.path("train", "result"), self.path("train", "forest")
+        run_selection(self.spark, candidate, self.path("select"), policy=policy, trained=local, forests=local)
+        return serving_versions(*self._registry_and_forests())
 
     def score(self, batches: str) -> DataFrame:
-        rows = read_table(
-            self.spark, batches, BATCHES.relaxed(MODEL), defaults={"batch_id": 0}, spread=True
-        )
-        scored = score_with_champions(
-            rows.withColumn(MODEL, F.lit(self.model_name)),
-            read_table(self.spark, self.path("select", "registry"), REGISTRY),
-            StoredForests(read_table(self.spark, self.path("select", "forests"), FORESTS)),
-        )
+        rows = read_table(self.spark, batches, BATCHES.relaxed(MODEL), defaults={"batch_id": 0}, spread=True)
+        for_this_model = rows.withColumn(MODEL, F.lit(self.model_name))
+        scored = score_with_champions(for_this_model, *self._registry_and_forests())
         totals = (F.sum(name).alias(name) for name in ("scored_rows", "fraud_predictions"))
         return publish_predictions(scored, self.path("score")).agg(*totals).fillna(0)
 
@@ -143,5 +126,9 @@ class _Lifecycle:
         )
         return summary.select("drifted_features")
 
+    def _registry_and_forests(self) -> tuple[DataFrame, StoredForests]:
+        registry = read_table(self.spark, self.path("select", "registry"), REGISTRY)
+        return registry, StoredForests(read_table(self.spark, self.path("select", "forests"), FORESTS))
+
     def _describe(self, arguments: tuple) -> str:
         return repr((self.model_name, *arguments))

@@ -13,12 +13,12 @@ from modelwatch.functions.values import nan_to_null
 from modelwatch.operators import drift, quality
 from modelwatch.operators import history as records
 from modelwatch.operators.distributions import compare_features
-from modelwatch.operators.ordered import numbered
 from modelwatch.operators.profiles import shared_histograms
 from modelwatch.operators.splits import select_baseline
+from modelwatch.scaling.ordered import numbered
+from modelwatch.scaling.scratch import materialize
 from modelwatch.settings import MONITORING_DEGRADATION, DegradationRules, DriftRules
 from modelwatch.sources.schemas import HISTORY, HOLDOUT, SCORED
-from modelwatch.sources.scratch import materialize
 from modelwatch.sources.sinks import write_json
 from modelwatch.sources.tables import conform, read_or_empty, read_table, stored_copy
 

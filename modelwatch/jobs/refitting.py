@@ -14,21 +14,21 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from modelwatch.columns import ALL_METRICS, FEATURES, LABEL, MODEL, PREDICTION, PROBABILITY, VERSION
+from modelwatch.filesystem import child
 from modelwatch.functions.maps import columns_as_map
 from modelwatch.functions.periods import utc_now, week_start
 from modelwatch.functions.values import is_binary, stable_id
 from modelwatch.operators import training
-from modelwatch.operators.joins import LookupTable
 from modelwatch.operators.metrics import all_metrics, binary_metrics
 from modelwatch.operators.quality import usable_rows
 from modelwatch.operators.splits import split_rows
+from modelwatch.scaling.joins import LookupTable
+from modelwatch.scaling.scratch import materialize, scratch_path
 from modelwatch.session import run_concurrently
 from modelwatch.settings import ModelSettings, SplitSettings
-from modelwatch.sources.filesystem import child
 from modelwatch.sources.models import save_model, saved_forest_nodes
 from modelwatch.sources.prepared import save_sets
 from modelwatch.sources.schemas import FORESTS, HOLDOUT, RUNS
-from modelwatch.sources.scratch import materialize, scratch_path
 from modelwatch.sources.sinks import write_parquet
 from modelwatch.sources.tables import JOB_ERRORS, empty_table, first_line, literal_rows
 

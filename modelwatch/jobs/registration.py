@@ -16,7 +16,7 @@ from modelwatch.operators import registry as versions
 from modelwatch.operators.gates import failed_metrics
 from modelwatch.settings import GatePolicy
 from modelwatch.sources.keyed import KeyedTable
-from modelwatch.sources.schemas import REGISTRY, RUNS
+from modelwatch.sources.schemas import FORESTS, REGISTRY, RUNS
 from modelwatch.sources.tables import read_or_empty, read_table, stored_copy
 
 
@@ -25,6 +25,11 @@ def registry_copy(spark: SparkSession, registry: str | None, output: str) -> Key
     return stored_copy(output, "registry", REGISTRY, read_or_empty(spark, registry, REGISTRY))
 
 
+def forest_copy(spark: SparkSession, forests: str | None, output: str) -> KeyedTable:
+    """The forests of the versions in ``registry_copy``, kept beside it."""
+    return stored_copy(output, "forests", FORESTS, read_or_empty(spark, forests, FORESTS))
+
+
 def run_version_assignment(
     spark: SparkSession, candidates: str, output: str, registry: str | None = None
 ) -> DataFrame:

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from modelwatch.columns import ALL_METRICS, LABEL, MODEL
 from modelwatch.functions.maps import entries_as_columns
-from modelwatch.jobs.registration import registry_copy
+from modelwatch.jobs.refitting import refit_each_model
+from modelwatch.jobs.registration import forest_copy, registry_copy
 from modelwatch.jobs.selection import select_champions
 from modelwatch.operators import history as records
-from modelwatch.operators.joins import lookup
-from modelwatch.operators.refitting import refit_each_model
 from modelwatch.operators.registry import champion_overview
 from modelwatch.operators.selection import SelectionRules
+from modelwatch.scaling.joins import lookup
+from modelwatch.scaling.scratch import materialize
 from modelwatch.settings import DegradationRules, GatePolicy, ModelSettings, SplitSettings
-from modelwatch.sources.schemas import FORESTS, HISTORY, SCORED
-from modelwatch.sources.scratch import materialize
+from modelwatch.sources.schemas import HISTORY, SCORED
 from modelwatch.sources.sinks import write_json
-from modelwatch.sources.tables import read_or_empty, read_table, stored_copy
+from modelwatch.sources.tables import read_table, stored_copy
 
 
 def run_retraining(
@@ -88,7 +88,7 @@ def run_refit_promotion(
     model.require_forest()
     scored = read_table(spark, recent, SCORED.requiring(LABEL))
     copy = registry_copy(spark, registry, output)
-    served = stored_copy(output, "forests", FORESTS, read_or_empty(spark, forests, FORESTS))
+    served = forest_copy(spark, forests, output)
     reigning = champion_overview(copy.read()).select(
         MODEL, F.col("champion_version").alias("reigning")
     )

@@ -11,18 +11,19 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from modelwatch.columns import MODEL
-from modelwatch.jobs.registration import registry_copy
+from modelwatch.columns import MODEL, VERSION
+from modelwatch.filesystem import child
+from modelwatch.jobs.registration import forest_copy, registry_copy
 from modelwatch.operators import selection
 from modelwatch.operators.registry import CHAMPION_ROLE, highest_versions, unregistered
 from modelwatch.operators.selection import SelectionRules
 from modelwatch.operators.votes import Majority
+from modelwatch.scaling.scratch import materialize
 from modelwatch.settings import GatePolicy
-from modelwatch.sources.filesystem import child
 from modelwatch.sources.keyed import KeyedTable
-from modelwatch.sources.schemas import REQUESTS, RUNS
-from modelwatch.sources.scratch import materialize
+from modelwatch.sources.schemas import REQUESTS, RUNS, TRAINED_FORESTS
 from modelwatch.sources.sinks import write_json
 from modelwatch.sources.tables import read_table
 
@@ -65,6 +66,8 @@ def run_selection(
     registry: str | None = None,
     policy: GatePolicy = GatePolicy(),
     requester: str | None = None,
+    trained: str | None = None,
+    forests: str | None = None,
 ) -> DataFrame:
     """Gate and register each candidate, and vote it against the champion: most wins takes it.
 
@@ -72,11 +75,21 @@ def run_selection(
     Otherwise it replaces the champion, which is archived, and later candidates must beat it.
 
     Writes the tables ``registry``, ``selections`` and ``approval_requests``, and the decisions
-    with their metric comparisons as JSON in ``selection_results``. Returns one decision per run.
+    with their metric comparisons as JSON in ``selection_results``. If ``trained`` holds the
+    candidates' forests by ``run_id``, each is stored under its new version in the table
+    ``forests``, which starts from the given one. Returns one decision per run.
     """
     runs = read_table(spark, candidates, RUNS)
     copy = registry_copy(spark, registry, output)
-    return select_champions(runs, copy, output, SelectionRules(policy), requester=requester)
+    nodes = read_table(spark, trained, TRAINED_FORESTS) if trained else None
+
+    def store_forests(decided: DataFrame) -> None:
+        versions = decided.select("run_id", F.col("version_no").cast("string").alias(VERSION)).dropna()
+        forest_copy(spark, forests, output).upsert(nodes.drop(VERSION).join(versions, "run_id"))
+
+    hook = store_forests if trained else None
+    rules = SelectionRules(policy)
+    return select_champions(runs, copy, output, rules, requester=requester, before_commit=hook)
 
 
 def run_majority_selection(

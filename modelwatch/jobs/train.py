@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import ALL_METRICS, CORE_METRICS, DEFAULT_MODEL, MODEL
+from modelwatch.filesystem import child
 from modelwatch.functions.maps import columns_as_map, entries_as_columns, map_of, struct_of
 from modelwatch.functions.periods import utc_now
 from modelwatch.functions.scores import OUTCOMES
@@ -17,8 +18,8 @@ from modelwatch.functions.values import stable_id
 from modelwatch.jobs.prepare import run_prepare
 from modelwatch.operators import training
 from modelwatch.operators.metrics import all_metrics
+from modelwatch.scaling.scratch import materialize
 from modelwatch.settings import MAX_TREE_DEPTH, ModelSettings, SplitSettings
-from modelwatch.sources.filesystem import child
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.models import save_model, saved_forest_nodes
 from modelwatch.sources.prepared import load_set
@@ -48,13 +49,12 @@ def train_on_prepared(
 
     Writes ``model``; ``holdout``, the model's drift baseline; for a forest, ``forest``, its nodes
     as the model's local version; and last ``result``, with parameters, metrics and importances.
-    The result has the columns of a training run, so selection can read it as a candidate.
+    The result has the columns of a training run, so selection can read it as a candidate,
+    and the nodes carry its ``run_id``.
     """
     train, test = load_set(spark, prepared, "train"), load_set(spark, prepared, "test")
     model = training.fit(train, settings)
     path = save_model(model, output)
-    if settings.algorithm == "forest":
-        write_parquet(saved_forest_nodes(spark, path, model_name), output, "forest")
     named = test.withColumn(MODEL, F.lit(model_name)).select(*HOLDOUT.columns)
     holdout = write_parquet(named, output, "holdout")
 
@@ -70,7 +70,12 @@ def train_on_prepared(
     )
     # A rerun on the same data is the same run, so it cannot be registered a second time.
     run_id = stable_id(MODEL, "parameters", "train_size", "outcomes", "importances")
-    return Training(model, holdout, write_json(result.withColumn("run_id", run_id), output, "result"))
+    result = materialize(result.withColumn("run_id", run_id))
+    if settings.algorithm == "forest":
+        own_run = F.lit(result.first().run_id).cast("long")
+        nodes = saved_forest_nodes(spark, path, model_name).withColumn("run_id", own_run)
+        write_parquet(nodes, output, "forest")
+    return Training(model, holdout, write_json(result, output, "result"))
 
 
 def run_fit(

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from modelwatch.columns import DEFAULT_MODEL, FEATURES, MODEL, PREDICTION, PROBABILITY, VERSION
 from modelwatch.operators import uploads as files
 from modelwatch.operators.forests import StoredForests, score_as_served, serving_versions
-from modelwatch.operators.joins import LookupTable
 from modelwatch.operators.uploads import FEATURE_HEADERS, LABEL_HEADER, Uploads
+from modelwatch.scaling.joins import LookupTable
+from modelwatch.scaling.scratch import materialize
 from modelwatch.settings import SplitSettings
 from modelwatch.sources.schemas import FORESTS, REGISTRY
-from modelwatch.sources.scratch import materialize
 from modelwatch.sources.sinks import (
     publish_csv_lines,
     publish_json,

@@ -15,9 +15,9 @@ from modelwatch.columns import MODEL
 from modelwatch.functions.maps import map_of, override, struct_of
 from modelwatch.functions.periods import hours, instant
 from modelwatch.functions.values import as_number
-from modelwatch.operators.joins import LookupTable, lookup
-from modelwatch.operators.ordered import numbered
 from modelwatch.operators.registry import ARCHIVED, CHAMPION
+from modelwatch.scaling.joins import LookupTable, lookup
+from modelwatch.scaling.ordered import numbered
 from modelwatch.settings import GatePolicy
 
 VERDICTS = ("approved", "rejected")

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES
-from modelwatch.operators.features import FEATURE_NO, both_sides, feature_name
-from modelwatch.operators.run_arrays import compare
-from modelwatch.operators.sorted_values import MOMENTS, measure_slices, with_pooled_moments
+from modelwatch.scaling.features import FEATURE_NO, both_sides, feature_name
+from modelwatch.scaling.run_arrays import compare
+from modelwatch.scaling.sorted_values import MOMENTS, measure_slices, with_pooled_moments
 
 # A baseline that hardly varies would make any distance look huge, so its deviation has a floor.
 MIN_SCALE = 0.001

@@ -14,11 +14,11 @@ from modelwatch.columns import FEATURES, MODEL, PREDICTION, PROBABILITY, VERSION
 from modelwatch.functions.pvalues import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
 from modelwatch.functions.values import is_finite, quoted, ratio_or_zero
 from modelwatch.operators.distributions import MIN_SCALE, compare_features
-from modelwatch.operators.features import FEATURE_NO, both_sides, feature_cells, feature_figures
 from modelwatch.operators.forests import StoredForests, score_with_every_forest
-from modelwatch.operators.joins import lookup
+from modelwatch.scaling.features import FEATURE_NO, both_sides, feature_cells, feature_figures
+from modelwatch.scaling.joins import lookup
+from modelwatch.scaling.scratch import materialize
 from modelwatch.settings import DriftRules
-from modelwatch.sources.scratch import materialize
 
 _KS_POINTS = 256
 _WASSERSTEIN_RESOLUTION = 0.009

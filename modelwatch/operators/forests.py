@@ -20,12 +20,12 @@ from modelwatch.columns import FEATURES, LOCAL_VERSION, MODEL, PREDICTION, PROBA
 from modelwatch.functions.scores import predicted_class, settled
 from modelwatch.functions.values import all_finite
 from modelwatch.operators import tree_walk
-from modelwatch.operators.features import feature_array
-from modelwatch.operators.joins import LookupTable, lookup
 from modelwatch.operators.registry import CHALLENGER, CHAMPION, has_tags
 from modelwatch.operators.tree_walk import as_matrix, index_forest, mean_leaf_share
+from modelwatch.scaling.features import feature_array
+from modelwatch.scaling.joins import LookupTable, lookup
+from modelwatch.scaling.scratch import materialize
 from modelwatch.session import block_rows, max_broadcast_bytes
-from modelwatch.sources.scratch import materialize
 
 # Tasks receive this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(tree_walk)

@@ -14,8 +14,8 @@ from modelwatch.columns import ALL_METRICS, CORE_METRICS, MODEL, VERSION
 from modelwatch.functions.maps import columns_as_map, struct_of
 from modelwatch.functions.values import add_up, is_finite
 from modelwatch.operators.metrics import all_metrics, binary_metrics
-from modelwatch.operators.ordered import numbered, with_previous
 from modelwatch.operators.registry import tagged_metrics
+from modelwatch.scaling.ordered import numbered, with_previous
 from modelwatch.settings import DegradationRules
 
 

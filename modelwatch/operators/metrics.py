@@ -21,9 +21,9 @@ from modelwatch.functions.scores import (
     outcome_total,
 )
 from modelwatch.functions.values import is_binary, is_finite
-from modelwatch.operators.joins import lookup
-from modelwatch.operators.ordered import count_below, running_totals
-from modelwatch.operators.sketches import quantile_grid, sketch_features
+from modelwatch.scaling.joins import lookup
+from modelwatch.scaling.ordered import count_below, running_totals
+from modelwatch.scaling.sketches import quantile_grid, sketch_features
 
 _AUC_GRID_SIZE = 511
 

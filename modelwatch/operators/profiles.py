@@ -9,16 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES, LABEL, PROBABILITY
-from modelwatch.operators.features import (
-    FEATURE_NO,
-    both_sides,
-    feature_cells,
-    feature_figures,
-    feature_name,
-)
-from modelwatch.operators.run_arrays import describe
-from modelwatch.operators.sketches import quantiles, sketch_features
-from modelwatch.operators.sorted_values import MOMENTS, measure_slices, with_pooled_moments
+from modelwatch.scaling.features import FEATURE_NO, both_sides, feature_cells, feature_figures, feature_name
+from modelwatch.scaling.run_arrays import describe
+from modelwatch.scaling.sketches import quantiles, sketch_features
+from modelwatch.scaling.sorted_values import MOMENTS, measure_slices, with_pooled_moments
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 QUARTILES_AND_TAILS = {"q01": 0.01, **QUARTILES, "q99": 0.99}

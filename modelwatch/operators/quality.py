@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from modelwatch.columns import FEATURES, LABEL, PREDICTION, PROBABILITY
 from modelwatch.functions.maps import struct_of
 from modelwatch.functions.values import all_finite, finite_or_null, is_binary, missing_cells, quoted
-from modelwatch.operators.joins import lookup
+from modelwatch.scaling.joins import lookup
 
 ALL_COLUMNS = "*"
 

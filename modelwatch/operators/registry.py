@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from modelwatch.columns import CORE_METRICS, MODEL
 from modelwatch.functions.maps import map_of, override
 from modelwatch.functions.values import all_of, as_number
-from modelwatch.operators.joins import lookup
-from modelwatch.operators.ordered import numbered
 from modelwatch.operators.votes import Majority, Plurality, comparison
+from modelwatch.scaling.joins import lookup
+from modelwatch.scaling.ordered import numbered
 
 # The tags that mark each stage of a version's life. They compare exactly.
 CHALLENGER = {"role": "challenger", "status": "staging"}
@@ -63,11 +63,25 @@ def champion_overview(registry: DataFrame) -> DataFrame:
     )
 
 
+def contests(registry: DataFrame, metrics: Sequence[str], how: str = "inner") -> DataFrame:
+    """Each staged challenger beside its champion: versions, and metrics as two maps.
+
+    A ``left`` join also keeps the challengers of models that have no champion.
+    """
+
+    def side(versions: DataFrame, name: str) -> DataFrame:
+        number = F.col("version_no").alias(f"{name}_version")
+        return versions.select(MODEL, number, tagged_metrics(metrics).alias(name))
+
+    challengers = side(registry.where(has_tags(CHALLENGER)), "challenger")
+    return lookup(challengers, side(highest_versions(registry), "champion"), [MODEL], how)
+
+
 def compare_challengers(registry: DataFrame, metrics: Sequence[str] = CORE_METRICS) -> DataFrame:
     """One row per staged challenger and metric, set against the model's champion."""
     compared = comparison(F.col("challenger"), F.col("champion"), metrics)
     return (
-        _contests(registry, metrics)
+        contests(registry, metrics)
         .select("*", F.explode(compared).alias("metric", "result"))
         .select(MODEL, "challenger_version", "metric", "champion_version", "result.*")
     )
@@ -77,7 +91,7 @@ def vote_on_challengers(registry: DataFrame, metrics: Sequence[str] = CORE_METRI
     """Each staged challenger's verdict under both voting rules."""
     challenger, champion = F.col("challenger"), F.col("champion")
     plurality, majority = Plurality(metrics), Majority(metrics)
-    voted = _contests(registry, metrics).select(
+    voted = contests(registry, metrics).select(
         MODEL,
         "challenger_version",
         "champion_version",
@@ -122,12 +136,3 @@ def as_versions(numbered_runs: DataFrame, tags: Column) -> DataFrame:
         "run_id",
         F.lit(None).cast("long").alias("last_decision_id"),
     )
-
-
-def _contests(registry: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    def side(versions: DataFrame, name: str) -> DataFrame:
-        number = F.col("version_no").alias(f"{name}_version")
-        return versions.select(MODEL, number, tagged_metrics(metrics).alias(name))
-
-    challengers = side(registry.where(has_tags(CHALLENGER)), "challenger")
-    return lookup(challengers, side(highest_versions(registry), "champion"), [MODEL])

@@ -12,11 +12,11 @@ from modelwatch.columns import MODEL
 from modelwatch.functions.maps import map_of, override
 from modelwatch.functions.values import nan_to_null
 from modelwatch.operators import registry as versions
-from modelwatch.operators.gates import gate_verdicts
+from modelwatch.operators.gates import gate_verdicts, meets_minimums, under_each_policy
 from modelwatch.operators.succession import champions_met
 from modelwatch.operators.votes import Plurality, Vote, comparison
+from modelwatch.scaling.scratch import materialize
 from modelwatch.settings import GatePolicy
-from modelwatch.sources.scratch import materialize
 
 # What can happen to a candidate, and the status that follows from it.
 STATUS_OF_ACTION = {
@@ -46,7 +46,6 @@ def decide(
     the champion at once or, if the policy requires approval, leaves it in place for now.
     """
     metrics, champion, vote = F.col("metrics"), F.col("champion_metrics"), rules.vote
-    needs_approval = rules.policy.require_approval
     verdicts = gate_verdicts(metrics, F.col("importances"), rules.policy)
     gated = runs.select(
         "run_id",
@@ -59,15 +58,11 @@ def decide(
     incumbents = versions.highest_versions(registry, rules.champion_tags).withColumn(
         "metrics", versions.tagged_metrics(vote.metrics)
     )
-    met = champions_met(candidates, incumbents, _never if needs_approval else vote.promotes)
+    takes_over = _never if rules.policy.require_approval else vote.promotes
+    met = champions_met(candidates, incumbents, takes_over)
 
     contested = F.col("champion_version").isNotNull()
-    action = (
-        F.when(~F.col("eligible"), "gate_failed")
-        .when(~contested, "initial_champion")
-        .when(~vote.promotes(metrics, champion), "no_promotion")
-        .otherwise("awaiting_human_review" if needs_approval else "auto_promotion")
-    )
+    action = _action(F.col("eligible"), vote.promotes(metrics, champion), rules.policy)
     request_id = F.sha2(F.concat_ws("/", "run_id", "version_no", MODEL), 256).substr(1, 32)
     return (
         candidates.join(met, [MODEL, "version_no"])
@@ -90,6 +85,28 @@ def decide(
     )
 
 
+def prospects(
+    registry: DataFrame, policies: Mapping[str, GatePolicy], vote: Vote = Plurality()
+) -> DataFrame:
+    """What each policy would do with each staged challenger, if it alone were put forward now.
+
+    The registry keeps no importances, so of the gates only the minimum metrics apply.
+    """
+    challenger, champion = F.col("challenger"), F.col("champion")
+    gated = [name for policy in policies.values() for name in policy.minimums]
+    voted = versions.contests(registry, [*vote.metrics, *gated], "left").withColumn(
+        "wins_vote", vote.promotes(challenger, champion)
+    )
+
+    def findings(policy: GatePolicy) -> dict[str, Column]:
+        eligible = meets_minimums(challenger, policy) if policy.require_metrics else F.lit(True)
+        action = _action(eligible, F.col("wins_vote"), policy)
+        return {"status": map_of(STATUS_OF_ACTION)[action], "action": action}
+
+    keep = [MODEL, "challenger_version", "champion_version"]
+    return under_each_policy(voted, keep, policies, findings)
+
+
 def registry_changes(decisions: DataFrame, registry: DataFrame) -> DataFrame:
     """The registry rows that the decisions add or change: new versions, and beaten champions."""
     key = [MODEL, "version_no"]
@@ -128,5 +145,14 @@ def approval_requests(decisions: DataFrame, requester: str | None = None) -> Dat
     )
 
 
+def _action(eligible: Column, wins_vote: Column, policy: GatePolicy) -> Column:
+    return (
+        F.when(~eligible, "gate_failed")
+        .when(F.col("champion_version").isNull(), "initial_champion")
+        .when(~wins_vote, "no_promotion")
+        .otherwise("awaiting_human_review" if policy.require_approval else "auto_promotion")
+    )
+
+
 def _never(challenger: Column, champion: Column) -> Column:
     return F.lit(False)

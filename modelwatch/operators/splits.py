@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from modelwatch.columns import MODEL
 from modelwatch.functions.values import quoted
-from modelwatch.operators.joins import LookupTable, join_groups, lookup
-from modelwatch.operators.ordered import numbered
+from modelwatch.scaling.joins import LookupTable, join_groups, lookup
+from modelwatch.scaling.ordered import numbered
+from modelwatch.scaling.scratch import materialize
 from modelwatch.session import block_rows, task_count
 from modelwatch.settings import SplitSettings
-from modelwatch.sources.scratch import materialize
 
 DRAW = "_draw"
 

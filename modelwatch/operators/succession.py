@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelwatch.columns import MODEL
-from modelwatch.operators.joins import lookup
+from modelwatch.scaling.joins import lookup
+from modelwatch.scaling.scratch import materialize
 from modelwatch.session import min_slice_rows
-from modelwatch.sources.scratch import materialize
 
 _BLOCK = [MODEL, "block"]
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from modelwatch.columns import LOCAL_VERSION, MODEL, VERSION
 from modelwatch.operators.approvals import transitions
 from modelwatch.operators.forests import StoredForests, champion_before_local
-from modelwatch.operators.joins import LookupTable
-from modelwatch.operators.ordered import running_totals, with_previous
 from modelwatch.operators.registry import CHAMPION, has_tags
+from modelwatch.scaling.joins import LookupTable
+from modelwatch.scaling.ordered import running_totals, with_previous
 
 
 def serving_versions_at(

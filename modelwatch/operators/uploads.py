@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES, LABEL, MODEL, UPLOAD_HEADERS
 from modelwatch.functions.csv_text import is_present, split_fields
-from modelwatch.functions.values import as_integer, as_number
+from modelwatch.functions.values import as_integer, as_number, is_binary
 from modelwatch.operators.distributions import compare_features
-from modelwatch.operators.joins import LookupTable, lookup
 from modelwatch.operators.splits import holdout_size, split_rows
+from modelwatch.scaling.joins import LookupTable, lookup
 from modelwatch.settings import SplitSettings
 from modelwatch.sources.schemas import TRAIN
 
@@ -216,6 +216,27 @@ def first_usable_sources(uploads: Uploads, attempts: DataFrame) -> DataFrame:
     return joined.select("file_name", "copies", status.alias("status"), "source.*")
 
 
+def inference_features(uploads: Uploads) -> DataFrame:
+    """Per file, the columns a model could be given, and how many records could check its scores.
+
+    Id, time and label are never inputs. Of the rest, ``unknown_columns`` are no known feature.
+    """
+    not_inputs = [header for name, header in UPLOAD_HEADERS.items() if name not in FEATURES]
+    inputs = F.array_except("header", F.lit(not_inputs))
+    labels = uploads.records.select("file_id", *transaction_columns([LABEL]))
+    counted = uploads.per_file(
+        F.count("*").alias("records"), F.count_if(is_binary(LABEL)).alias("labelled"), rows=labels
+    )
+    return counted.select(
+        "file_id",
+        F.array_join(inputs, ",").alias("input_columns"),
+        F.array_join(F.array_except(inputs, F.lit(list(FEATURE_HEADERS))), ",").alias("unknown_columns"),
+        F.array_contains("header", LABEL_HEADER).alias("has_ground_truth"),
+        "records",
+        F.col("labelled").alias("labelled_records"),
+    )
+
+
 def target_column() -> Column:
     """The name of a file's target: the label column or, without one, the last column."""
     has_label = F.array_contains("header", LABEL_HEADER)

@@ -12,9 +12,9 @@ from modelwatch.functions.maps import entries_as_columns
 from modelwatch.functions.values import as_number
 from modelwatch.jobs.approvals import run_approval_decisions, run_approval_state
 from modelwatch.jobs.registration import registry_copy, run_version_assignment
-from modelwatch.operators import approvals, gates, registry
+from modelwatch.operators import approvals, gates, registry, selection
+from modelwatch.scaling.scratch import scratch_path
 from modelwatch.sources.schemas import DECISIONS, POLICIES, REGISTRY, REQUESTS, RUNS
-from modelwatch.sources.scratch import scratch_path
 from modelwatch.sources.tables import load, table_paths
 
 # The usual views of the registry, by the tags that each asks for.
@@ -55,6 +55,12 @@ def promotion_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.vote_on_challengers(load(spark, data_dir, REGISTRY))
 
 
+def promotion_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every policy would do with every staged challenger today, without changing anything."""
+    policies = gates.named_policies(load(spark, data_dir, POLICIES))
+    return selection.prospects(load(spark, data_dir, REGISTRY), policies)
+
+
 def version_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training run registered as its model's next version, with its merged tags."""
     runs, versions = table_paths(data_dir, RUNS, REGISTRY)

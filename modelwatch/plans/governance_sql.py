@@ -77,6 +77,27 @@ PROMOTION_VOTES = f"""
         plurality_promotes = majority_promotes AS rules_agree
     FROM {_CONTESTS} GROUP BY model_name, challenger_version, champion_version"""
 
+PROMOTION_DECISION = f"""
+    WITH actions AS (
+        SELECT model_name, challenger_version, champion_version, policy_name,
+            CASE WHEN require_metrics AND 0 < len([
+                    rule FOR rule IN map_entries(minimums) IF NOT coalesce(
+                        {number("tags[rule.key]")} >= coalesce({not_nan("rule.value")}, 0), false)])
+                    THEN 'gate_failed'
+                WHEN champion_version IS NULL THEN 'initial_champion'
+                WHEN NOT plurality_promotes THEN 'no_promotion'
+                WHEN NOT require_approval THEN 'auto_promotion'
+                ELSE 'awaiting_human_review' END AS action
+        FROM gate_policies, (
+            SELECT model_name, version_no AS challenger_version, tags
+            FROM model_versions WHERE {IS_CHALLENGER})
+        LEFT JOIN ({PROMOTION_VOTES}) USING (model_name, challenger_version))
+    SELECT * EXCLUDE (action),
+        CASE action WHEN 'gate_failed' THEN action WHEN 'no_promotion' THEN 'rejected'
+            WHEN 'awaiting_human_review' THEN 'pending_approval' ELSE 'promoted' END AS status,
+        action
+    FROM actions"""
+
 VERSION_ASSIGN = f"""
     WITH settings AS (
         SELECT run_id, 1 AS layer, unnest(['role', 'status', 'framework']) AS tag,

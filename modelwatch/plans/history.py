@@ -11,9 +11,9 @@ from modelwatch.functions.periods import with_week
 from modelwatch.jobs.monitoring import run_metric_recording
 from modelwatch.operators import history
 from modelwatch.operators.metrics import binary_metrics
+from modelwatch.scaling.scratch import scratch_path
 from modelwatch.settings import DegradationRules
 from modelwatch.sources.schemas import HISTORY, REGISTRY, SCORED
-from modelwatch.sources.scratch import scratch_path
 from modelwatch.sources.tables import load, table_paths
 
 

@@ -15,6 +15,7 @@ from modelwatch.jobs.registration import run_registration
 from modelwatch.jobs.retraining import run_refit_promotion, run_retraining
 from modelwatch.jobs.selection import run_majority_selection, run_selection
 from modelwatch.jobs.train import run_quick_train, run_tracked_train, run_train
+from modelwatch.scaling.scratch import scratch_path
 from modelwatch.settings import GatePolicy
 from modelwatch.sources.schemas import (
     BATCHES,
@@ -28,7 +29,6 @@ from modelwatch.sources.schemas import (
     SCORED,
     TRAIN,
 )
-from modelwatch.sources.scratch import scratch_path
 from modelwatch.sources.tables import table_path, table_paths
 
 

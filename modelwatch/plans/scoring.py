@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.columns import FEATURES, LABEL, MODEL, PREDICTION, PROBABILITY, VERSION
+from modelwatch.columns import DEFAULT_MODEL, FEATURES, LABEL, MODEL, PREDICTION, PROBABILITY, VERSION
 from modelwatch.functions.values import all_finite
 from modelwatch.jobs.inference import run_shadow_scoring
+from modelwatch.jobs.refitting import backtest_weekly_refits
 from modelwatch.operators import training
 from modelwatch.operators.forests import StoredForests, score_with_champions, top_importances
-from modelwatch.operators.refitting import backtest_weekly_refits
+from modelwatch.scaling.scratch import scratch_path
 from modelwatch.settings import ModelSettings
-from modelwatch.sources.models import save_model
+from modelwatch.sources.models import save_model, saved_forest_nodes
 from modelwatch.sources.schemas import BATCHES, FORESTS, HOLDOUT, REGISTRY, SCORED, TRAIN
-from modelwatch.sources.scratch import scratch_path
 from modelwatch.sources.tables import load, table_paths
 
 # Boosting grows its trees one after another, so it gets fewer and shallower ones than a forest.
@@ -46,6 +46,12 @@ def importance_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select(MODEL, VERSION, place, "entry.*")
 
 
+def forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forest fitted on the whole training file, as rows for the table of stored forests."""
+    path = save_model(training.fit(load(spark, data_dir, TRAIN)), scratch_path(spark, "forest"))
+    return saved_forest_nodes(spark, path, DEFAULT_MODEL)
+
+
 def forest_fit_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """All new transactions scored by one forest that is fitted on the whole training file."""
     model = training.fit(load(spark, data_dir, TRAIN))

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES, LABEL, MODEL, PREDICTION, PROBABILITY
+from modelwatch.filesystem import child
 from modelwatch.functions.values import all_finite, finite_or_null, missing_cells
 from modelwatch.operators import quality, training
+from modelwatch.scaling.scratch import scratch_path
 from modelwatch.sources import prepared, reports
-from modelwatch.sources.filesystem import child
 from modelwatch.sources.models import load_model, save_model
 from modelwatch.sources.schemas import HOLDOUT, RUNS, SCORED, TRAIN
-from modelwatch.sources.scratch import scratch_path
 from modelwatch.sources.sinks import publish_csv, read_csv_output
 from modelwatch.sources.tables import load
 

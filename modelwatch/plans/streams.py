@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelwatch.columns import MODEL, PREDICTION, PROBABILITY, VERSION
+from modelwatch.scaling.scratch import scratch_path
 from modelwatch.sources.schemas import (
     BATCHES,
     DECISIONS,
@@ -15,15 +16,10 @@ from modelwatch.sources.schemas import (
     REQUESTS,
     SCORED,
 )
-from modelwatch.sources.scratch import scratch_path
 from modelwatch.sources.tables import table_path, table_paths
 from modelwatch.streaming.approvals import run_approvals_stream
 from modelwatch.streaming.degradation import run_degradation_stream
-from modelwatch.streaming.monitoring import (
-    run_drift_stream,
-    run_metrics_stream,
-    run_statistics_stream,
-)
+from modelwatch.streaming.monitoring import run_drift_stream, run_metrics_stream, run_statistics_stream
 from modelwatch.streaming.retraining import run_retraining_stream
 from modelwatch.streaming.scoring import run_champion_swap_stream, run_scoring_stream
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from modelwatch.jobs.uploads import run_source_resolution, run_upload_split, run_upload_validation
 from modelwatch.operators import uploads
 from modelwatch.operators.drift import judged_distance
+from modelwatch.scaling.scratch import scratch_path
 from modelwatch.sources.schemas import HOLDOUT, UPLOAD_LINES
-from modelwatch.sources.scratch import scratch_path
 from modelwatch.sources.tables import load, table_path
 
 
@@ -34,6 +34,11 @@ def feature_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.features_and_target(_uploads(spark, data_dir))
 
 
+def inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload's model inputs once id, time and label are dropped, and its usable labels."""
+    return uploads.inference_features(_uploads(spark, data_dir))
+
+
 def adaptive_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload split for retraining, by class where its target has few values."""
     return run_upload_split(spark, table_path(data_dir, UPLOAD_LINES), scratch_path(spark, "split"))

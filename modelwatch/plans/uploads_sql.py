@@ -53,6 +53,21 @@ FEATURE_TARGET = f"""
             FILTER (column_name NOT IN ('ID', 'Time', target_column)), []) AS features
     FROM cells JOIN files USING (file_id) GROUP BY file_id, line_no, target_column"""
 
+INFERENCE_FEATURES = f"""
+    WITH {UPLOADS},
+    labelled AS (
+        SELECT file_id, count(*) AS n FROM cells
+        WHERE column_name = 'Class' AND x IN (0, 1) AND regexp_full_match(cell, ' *[+-]?[0-9]+ *')
+        GROUP BY ALL)
+    SELECT file_id, coalesce(array_to_string(inputs, ','), '') AS input_columns,
+        coalesce(array_to_string(
+            [name FOR name IN inputs IF NOT list_contains({FEATURE_HEADERS}, name)], ','), '')
+            AS unknown_columns,
+        list_contains(header, 'Class') AS has_ground_truth, records,
+        coalesce(n, 0) AS labelled_records
+    FROM (SELECT *, [name FOR name IN header IF name NOT IN ('ID', 'Time', 'Class')] AS inputs FROM files)
+    JOIN line_counts USING (file_id) LEFT JOIN labelled USING (file_id)"""
+
 ADAPTIVE_SPLIT = f"""
     WITH {UPLOADS},
     classes AS (

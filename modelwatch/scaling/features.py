@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.functions.values import finite_or_null, quoted
-from modelwatch.operators.joins import LookupTable
+from modelwatch.scaling.joins import LookupTable
 
 # A feature's place in the list of features. It is cheaper to group and shuffle than its name.
 FEATURE_NO = "feature_no"

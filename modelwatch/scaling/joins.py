@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelwatch.scaling.scratch import materialize
 from modelwatch.session import max_broadcast_bytes, min_slice_rows, task_count
-from modelwatch.sources.scratch import materialize
 
 
 class LookupTable:

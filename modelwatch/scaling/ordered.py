@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from modelwatch.operators.joins import LookupTable, lookup
+from modelwatch.scaling.joins import LookupTable, lookup
+from modelwatch.scaling.scratch import materialize
 from modelwatch.session import min_slice_rows, task_count
-from modelwatch.sources.scratch import materialize
 
 SAMPLES_PER_SLICE = 32
 

@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelwatch.sources.filesystem import child, make_temporary_folder
+from modelwatch.filesystem import child, make_temporary_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -23,14 +23,14 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelwatch.operators import run_arrays
-from modelwatch.operators.features import FEATURE_NO, feature_array
-from modelwatch.operators.joins import LookupTable, join_groups
-from modelwatch.operators.ordered import SAMPLES_PER_SLICE, count_below, cut_points
-from modelwatch.operators.run_arrays import Slices, pack
+from modelwatch.functions.values import as_ddl
+from modelwatch.scaling import run_arrays
+from modelwatch.scaling.features import FEATURE_NO, feature_array
+from modelwatch.scaling.joins import LookupTable, join_groups
+from modelwatch.scaling.ordered import SAMPLES_PER_SLICE, count_below, cut_points
+from modelwatch.scaling.run_arrays import Slices, pack
+from modelwatch.scaling.scratch import materialize
 from modelwatch.session import block_rows, task_count
-from modelwatch.sources.schemas import as_ddl
-from modelwatch.sources.scratch import materialize
 
 # Tasks receive this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(run_arrays)

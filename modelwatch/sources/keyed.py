@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelwatch.sources.filesystem import child, matches
+from modelwatch.filesystem import child, matches
 
 SNAPSHOT_EVERY = 16
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import LOCAL_VERSION, MODEL, VERSION
-from modelwatch.sources.filesystem import child, matches, require_path
+from modelwatch.filesystem import child, matches, require_path
 from modelwatch.sources.tables import JOB_ERRORS, first_line
 
 log = logging.getLogger(__name__)

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelwatch.sources.filesystem import child
+from modelwatch.filesystem import child, exists
 from modelwatch.sources.schemas import TRAIN
 from modelwatch.sources.sinks import write_csv, write_parquet
-from modelwatch.sources.tables import read_first_usable
+from modelwatch.sources.tables import empty_table, read_first_usable
 
 COPIES = ("binary", "csv")
 
@@ -29,4 +29,8 @@ def load_set(
     spark: SparkSession, folder: str, split: str, copies: Sequence[str] = COPIES
 ) -> DataFrame:
     """Read one split from the first of its copies that is readable."""
-    return read_first_usable(spark, [child(folder, c, f"split={split}") for c in copies], TRAIN)
+    paths = [child(folder, copy, f"split={split}") for copy in copies]
+    complete = all(exists(spark, child(folder, copy, "_SUCCESS")) for copy in copies)
+    if complete and not any(exists(spark, path) for path in paths):
+        return empty_table(spark, TRAIN.columns)
+    return read_first_usable(spark, paths, TRAIN)

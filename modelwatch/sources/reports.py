@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import MODEL
+from modelwatch.filesystem import child
 from modelwatch.functions.maps import columns_as_map, or_empty
-from modelwatch.sources.filesystem import child
 from modelwatch.sources.schemas import METRICS_TYPE
 from modelwatch.sources.sinks import read_json_output, write_json
 

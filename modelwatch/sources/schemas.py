@@ -6,12 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from modelwatch.columns import FEATURES, LABEL, MODEL, PREDICTION, PROBABILITY, VERSION
-from modelwatch.functions.values import quoted
-
-
-def as_ddl(columns: Mapping[str, str]) -> str:
-    """Column names and their types as a schema string."""
-    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
+from modelwatch.functions.values import as_ddl
 
 
 @dataclass(frozen=True)
@@ -152,6 +147,9 @@ FORESTS = Table(
     key=(MODEL, VERSION),
 )
 
+# The forests of candidates, which have no version yet.
+TRAINED_FORESTS = Table("trained_forests", {**FORESTS.columns, "run_id": "bigint"}, optional=(VERSION,))
+
 # Finished candidate models that are not registered yet.
 RUNS = Table(
     "training_runs",

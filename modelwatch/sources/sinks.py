@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StructType
 
+from modelwatch.filesystem import child, require_path
 from modelwatch.functions.values import finite_or_null, quoted
-from modelwatch.operators.joins import gather_by
+from modelwatch.scaling.joins import gather_by
 from modelwatch.session import min_slice_rows, task_count
-from modelwatch.sources.filesystem import child, require_path
 
 # Spark's CSV defaults trim text, escape quotes with a backslash and drop microseconds.
 _LOSSLESS_CSV = {

@@ -12,12 +12,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelwatch import filesystem
 from modelwatch.columns import UPLOAD_HEADERS
-from modelwatch.functions.values import quoted
-from modelwatch.sources import filesystem
-from modelwatch.sources.filesystem import child
+from modelwatch.filesystem import child
+from modelwatch.functions.values import as_ddl, quoted
 from modelwatch.sources.keyed import KeyedTable
-from modelwatch.sources.schemas import Table, as_ddl
+from modelwatch.sources.schemas import Table
 
 log = logging.getLogger(__name__)
 
@@ -114,12 +114,16 @@ def read_or_empty(spark: SparkSession, path: str | None, table: Table, **options
 
 
 def read_first_usable(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
-    """Read the first of several copies of a table whose files can all be opened."""
+    """Read the first undamaged one of several copies of a table.
+
+    A copy is read through once to prove it, unless there is no other left to fall back on.
+    """
     problems = []
     for path in paths:
         try:
             rows = read_table(spark, path, table)
-            rows.count()
+            if path != paths[-1]:
+                rows.write.format("noop").mode("append").save()
         except JOB_ERRORS as error:
             problems.append(f"{path}: {first_line(error)}")
             log.warning("Skipping %s", problems[-1])

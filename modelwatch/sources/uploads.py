@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from modelwatch import filesystem
 from modelwatch.columns import DEFAULT_MODEL, MODEL
 from modelwatch.functions.values import stable_id
-from modelwatch.operators.joins import LookupTable
+from modelwatch.scaling.joins import LookupTable
+from modelwatch.scaling.scratch import materialize
 from modelwatch.session import min_slice_rows
-from modelwatch.sources import filesystem
 from modelwatch.sources.schemas import UPLOAD_LINES
-from modelwatch.sources.scratch import materialize
 from modelwatch.sources.tables import read_table
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import MODEL
+from modelwatch.filesystem import child
 from modelwatch.operators import approvals
 from modelwatch.session import task_count
 from modelwatch.settings import GatePolicy
-from modelwatch.sources.filesystem import child
 from modelwatch.sources.schemas import DECISIONS, REQUESTS
 from modelwatch.sources.sinks import write_parquet
 from modelwatch.streaming.runtime import DeliveryLog, drain, keep_current, read_arrivals

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import MODEL
+from modelwatch.filesystem import child
 from modelwatch.operators.history import judge_in_order, latest_records
 from modelwatch.settings import MONITORING_DEGRADATION, DegradationRules
-from modelwatch.sources.filesystem import child
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import HISTORY, METRICS_TYPE
 from modelwatch.sources.tables import empty_table

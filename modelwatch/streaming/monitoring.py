@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES, MODEL, VERSION
+from modelwatch.filesystem import child
 from modelwatch.functions.periods import window_start
 from modelwatch.operators import drift
 from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.gates import passes_gate
-from modelwatch.operators.joins import LookupTable
 from modelwatch.operators.metrics import binary_metrics
 from modelwatch.operators.quality import scoring_statistics
+from modelwatch.scaling.joins import LookupTable
 from modelwatch.settings import DriftRules, GatePolicy
-from modelwatch.sources.filesystem import child
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import HOLDOUT, SCORED
 from modelwatch.sources.tables import empty_table, read_table

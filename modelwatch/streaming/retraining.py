@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import CORE_METRICS, LABEL, MODEL, PREDICTION, VERSION
+from modelwatch.filesystem import child
 from modelwatch.functions.maps import columns_as_map, override
+from modelwatch.jobs.refitting import Refits, refit_each_model
 from modelwatch.operators import drift, selection
 from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.forests import StoredForests, score_as_served, serving_versions
 from modelwatch.operators.history import judge_live_metrics, with_record_ids
-from modelwatch.operators.joins import LookupTable, lookup
 from modelwatch.operators.metrics import binary_metrics
-from modelwatch.operators.refitting import Refits, refit_each_model
+from modelwatch.scaling.joins import LookupTable, lookup
+from modelwatch.scaling.scratch import materialize
 from modelwatch.settings import (
     MONITORING_DEGRADATION,
     DegradationRules,
@@ -25,18 +27,8 @@ from modelwatch.settings import (
     ModelSettings,
     SplitSettings,
 )
-from modelwatch.sources.filesystem import child
 from modelwatch.sources.keyed import KeyedTable
-from modelwatch.sources.schemas import (
-    BATCHES,
-    FORESTS,
-    HISTORY,
-    HOLDOUT,
-    REGISTRY,
-    SCORED,
-    TAGS_TYPE,
-)
-from modelwatch.sources.scratch import materialize
+from modelwatch.sources.schemas import BATCHES, FORESTS, HISTORY, HOLDOUT, REGISTRY, SCORED, TAGS_TYPE
 from modelwatch.sources.tables import empty_table, read_table, stored_copy
 from modelwatch.streaming.runtime import DeliveryLog, drain, read_arrivals
 from modelwatch.streaming.scoring import scored_log

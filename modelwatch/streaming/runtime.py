@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from modelwatch.sources import filesystem
-from modelwatch.sources.filesystem import child
+from modelwatch import filesystem
+from modelwatch.filesystem import child
+from modelwatch.scaling.scratch import materialize
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import Table
-from modelwatch.sources.scratch import materialize
 from modelwatch.sources.sinks import write_parquet
 from modelwatch.sources.tables import empty_table, file_format
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelwatch.columns import MODEL, PREDICTION, PROBABILITY, VERSION
+from modelwatch.filesystem import child
 from modelwatch.operators.approvals import decision_outcomes
 from modelwatch.operators.forests import StoredForests, score_as_served, serving_versions
-from modelwatch.operators.joins import LookupTable
 from modelwatch.operators.timeline import serving_versions_at
-from modelwatch.sources.filesystem import child
+from modelwatch.scaling.joins import LookupTable
 from modelwatch.sources.schemas import BATCHES, DECISIONS, FORESTS, REGISTRY, REQUESTS
 from modelwatch.sources.tables import read_table
 from modelwatch.streaming.runtime import DeliveryLog, drain, read_arrivals

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import DEFAULT_MODEL, MODEL
+from modelwatch.filesystem import child
 from modelwatch.operators.uploads import FEATURE_HEADERS, Uploads, absent_headers, check_lines
-from modelwatch.sources.filesystem import child
+from modelwatch.scaling.scratch import materialize
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import TRAIN
-from modelwatch.sources.scratch import materialize
 from modelwatch.sources.tables import empty_table
 from modelwatch.sources.uploads import number_lines, scan_text
 from modelwatch.streaming.runtime import DeliveryLog, drain, file_reader, watched_path

@@ -23,7 +23,8 @@ def stages(spark, output, model="cards"):
 
 @pytest.fixture
 def registry(spark, tmp_path):
-    versions = [version("cards", 1, team="risk", **metrics(0.7)), version("cards", 2, "challenger", "staging")]
+    champion = version("cards", 1, team="risk", **metrics(0.7))
+    versions = [champion, version("cards", 2, "challenger", "staging")]
     return deliver(tmp_path / "registry", REGISTRY, versions)
 
 
@@ -40,9 +41,11 @@ def candidates(spark, tmp_path):
     return deliver(tmp_path / "runs", RUNS, runs)
 
 
-def test_later_runs_continue_the_numbering_and_none_registers_twice(spark, tmp_path, candidates, registry, output):
-    first = rows_of(run_registration(spark, candidates, output, registry), "run_id", "failed_metric", "version_no")
-    assert first == [(1, None, 3), (2, "precision", None), (3, None, 4), (4, None, 5), (5, None, 1), (6, None, 2)]
+def test_numbering_continues_and_no_run_registers_twice(spark, tmp_path, candidates, registry, output):
+    registered = run_registration(spark, candidates, output, registry)
+    first = rows_of(registered, "run_id", "failed_metric", "version_no")
+    assert [number for *_, number in first] == [3, None, 4, 5, 1, 2]
+    assert [failed for _, failed, _ in first] == [None, "precision", None, None, None, None]
     deliver(tmp_path / "runs", RUNS, [run(0, "cards", metrics(0.6))])
     second = run_registration(spark, candidates, output, registry)
     assert rows_of(second, "run_id", "failed_metric", "version_no") == [(0, None, 6), *first]
@@ -51,7 +54,8 @@ def test_later_runs_continue_the_numbering_and_none_registers_twice(spark, tmp_p
 
 def test_custom_tags_override_metrics_and_defaults(spark, tmp_path, output):
     custom = {"status": "hold", "recall": "n/a", "role": None}
-    runs = deliver(tmp_path / "runs", RUNS, [run(1, "m", {"recall": 0.5, "a": None, "b": 1e-5}, custom_tags=custom)])
+    candidate = run(1, "m", {"recall": 0.5, "a": None, "b": 1e-5}, custom_tags=custom)
+    runs = deliver(tmp_path / "runs", RUNS, [candidate])
     (tags,) = run_version_assignment(spark, runs, output).select("tags").first()
     assert tags.pop("framework") and float(tags.pop("b")) == 1e-5
     assert tags == {"role": "challenger", "status": "hold", "recall": "n/a", "a": "null"}
@@ -87,7 +91,8 @@ def test_automatic_promotion_survives_a_stop(spark, candidates, registry, output
         run_selection(spark, candidates, output, registry, AUTOMATIC)
     for _ in range(2):
         run_selection(spark, candidates, output, registry, AUTOMATIC)
-    assert [role for _, role, _ in stages(spark, output)] == ["archived", "challenger", "champion", "challenger"]
+    roles = [role for _, role, _ in stages(spark, output)]
+    assert roles == ["archived", "challenger", "champion", "challenger"]
     assert stages(spark, output, "fresh") == [(1, "archived", "archived"), (2, "champion", "production")]
     results = {entry["run_id"]: entry for entry in json_documents(output, "selection_results")}
     assert len(results) == 6
@@ -105,7 +110,7 @@ def test_majority_selection_exports_the_final_champions(spark, tmp_path, candida
 
 @pytest.fixture
 def requests(spark, tmp_path):
-    rows = [request("a"), request("a", status="pending_approval"), request("draft", status="pending_approval")]
+    rows = [request("a"), *(request(name, status="pending_approval") for name in ("a", "draft"))]
     return deliver(tmp_path / "requests", REQUESTS, [*rows, request("stale", champion=9)])
 
 
@@ -137,7 +142,8 @@ def test_only_decisions_that_can_be_carried_out_change_anything(spark, tmp_path,
 
 def test_a_late_decision_takes_effect_in_its_proper_place(spark, tmp_path, requests, registry, output):
     for day, answer in enumerate([decision(1, "a", "rejected", 9), decision(2, "a", "approved", 3)]):
-        run_approval_decisions(spark, deliver(tmp_path / f"day{day}", DECISIONS, [answer]), requests, output, registry)
+        delivered = deliver(tmp_path / f"day{day}", DECISIONS, [answer])
+        run_approval_decisions(spark, delivered, requests, output, registry)
     assert stages(spark, output) == [(1, "archived", "archived"), (2, "archived", "archived")]
 
 

@@ -3,9 +3,9 @@
 import pytest
 
 from modelwatch.jobs.inference import run_inference
+from modelwatch.jobs.refitting import backtest_weekly_refits
 from modelwatch.jobs.retraining import run_refit_promotion, run_retraining
 from modelwatch.operators import training
-from modelwatch.operators.refitting import backtest_weekly_refits
 from modelwatch.settings import ModelSettings
 from modelwatch.sources.schemas import BATCHES, FORESTS, HISTORY, REGISTRY, SCORED
 from modelwatch.sources.tables import read_table
@@ -16,12 +16,13 @@ from tests.conftest import stopping_before
 SMALL_FOREST = ModelSettings(trees=12, max_depth=4)
 
 
-def test_only_degraded_models_are_refitted_and_one_failure_stops_no_other(spark, tmp_path, output, monkeypatch):
+def test_degraded_models_are_refitted_even_if_one_of_them_fails(spark, tmp_path, output, monkeypatch):
     sizes = {"degraded": 200, "cursed": 20, "too_few": 4, "young": 8}
     rows = [row for name, n in sizes.items() for row in learnable(n, model_name=name, prediction=0)]
     rows += [txn(model_name="healthy", is_fraud=1, prediction=1), txn(model_name="unlabelled")]
     with_history = ["degraded", "cursed", "too_few", "healthy", "unlabelled"] * 5 + ["young"] * 4
-    history = deliver(tmp_path / "history", HISTORY, [record(n, m, metrics(0.8)) for n, m in enumerate(with_history)])
+    records = [record(number, model, metrics(0.8)) for number, model in enumerate(with_history)]
+    history = deliver(tmp_path / "history", HISTORY, records)
     recent = deliver(tmp_path / "recent", SCORED, rows)
 
     def fit_unless_cursed(examples, settings, fit=training.fit):
@@ -56,7 +57,9 @@ def test_a_promoted_refit_is_stored_before_it_is_named_champion(spark, tmp_path,
     noise = [txn(model_name="noise", is_fraud=int(n % 4 == 0), txn_id=n) for n in range(40)]
     inputs = {
         "recent": deliver(tmp_path / "recent", SCORED, learnable(200, signal="v2") + noise),
-        "registry": deliver(tmp_path / "registry", REGISTRY, [version("cards", 1, **metrics(0.7)), version("noise", 4)]),
+        "registry": deliver(
+            tmp_path / "registry", REGISTRY, [version("cards", 1, **metrics(0.7)), version("noise", 4)]
+        ),
         "forests": deliver(tmp_path / "forests", FORESTS, stump("cards", "1")),
     }
     with stopping_before("registry"):
@@ -70,7 +73,7 @@ def test_a_promoted_refit_is_stored_before_it_is_named_champion(spark, tmp_path,
         assert statuses == [("cards", 1, "promoted"), ("noise", 4, "gate_failed")]
 
     batches = deliver(tmp_path / "batches", BATCHES, learnable(60, signal="v2", seed=1))
-    served = run_inference(spark, batches, f"{output}/registry", f"{output}/forests", str(tmp_path / "scores"))
+    served = run_inference(spark, batches, f"{output}/registry", f"{output}/forests", f"{tmp_path}/scores")
     assert served.where("model_version = '2' AND accuracy > 0.9").count() == 1
     with pytest.raises(ValueError, match="only random forests"):
         run_refit_promotion(spark, output=output, model=ModelSettings("boosted"), **inputs)
@@ -80,6 +83,7 @@ def test_a_backtest_learns_only_from_earlier_weeks(spark):
     calm = [{**row, "is_fraud": 0} for row in learnable(20, prediction=0, scored_at=at(days=6))]
     later = [row for day in (7, 21) for row in learnable(200, seed=day, prediction=0, scored_at=at(days=day))]
     unusable = [txn(is_fraud=1, prediction=None), txn(is_fraud=1, prediction=1, v1=NAN)]
-    second, fourth = rows_of(backtest_weekly_refits(frame(spark, SCORED, calm + later + unusable), SMALL_FOREST))
+    scored = frame(spark, SCORED, calm + later + unusable)
+    second, fourth = rows_of(backtest_weekly_refits(scored, SMALL_FOREST))
     assert second == (at(days=7).date(), 20, 200, 0.0, 0.0, 0.5)
     assert fourth[:4] == (at(days=21).date(), 220, 200, 0.0) and fourth[5] > 0.95

@@ -43,12 +43,14 @@ def test_scoring_a_batch_again_replaces_its_outputs_and_no_others(spark, tmp_pat
         (1, "cards", "1", 2, 1, 1, 100.0, True, 1.0),
         (2, "unknown", None, 1, 0, 0, None, False, None),
     ]
-    assert [entry["reason"] for entry in json_documents(output, "quarantine")] == ["unusable_features", "no_model"]
+    reasons = [entry["reason"] for entry in json_documents(output, "quarantine")]
+    assert reasons == ["unusable_features", "no_model"]
 
     corrected = [rows[0], txn(v1=-1.0)]
     run_inference(spark, deliver(tmp_path / "tuesday", BATCHES, corrected), *models, output)
     predictions = read_table(spark, f"{output}/predictions", SCORED)
-    assert rows_of(predictions, "batch_id", "prediction", "txn_ts") == [(1, 0, at()), (1, 1, at()), (2, None, at())]
+    written = rows_of(predictions, "batch_id", "prediction", "txn_ts")
+    assert written == [(1, 0, at()), (1, 1, at()), (2, None, at())]
     assert [entry["reason"] for entry in json_documents(output, "quarantine")] == ["no_model"]
     labelled, unlabelled = json_documents(output, "summaries")
     assert labelled["classification_report"]["1"]["support"] == 1
@@ -73,7 +75,8 @@ def test_monitoring_reads_csv_and_says_why_it_skipped_drift(spark, tmp_path, out
     result = run_monitoring(spark, scored, output, baseline, history)
     assert rows_of(result) == [("cards", 30, 0, 40, 1, "triggered"), ("new", 1, 1, 0, 0, "unchecked")]
     skipped = {(e["model_name"], e["feature"]): e["skipped"] for e in json_documents(output, "drift")}
-    assert [skipped["cards", name] for name in ("v1", "v2", "v3")] == [None, "no_finite_values", "not_in_both_inputs"]
+    reasons = [skipped["cards", name] for name in ("v1", "v2", "v3")]
+    assert reasons == [None, "no_finite_values", "not_in_both_inputs"]
     assert skipped["new", "v1"] == "no_baseline"
     (summary,) = [entry for entry in json_documents(output, "summaries") if entry["degradation"]]
     assert summary["degradation"]["changes"]["f1_score"]["percentage_change"] == -100

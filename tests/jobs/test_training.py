@@ -34,7 +34,7 @@ def test_prepare_quarantines_bad_labels_and_replaces_earlier_sets(spark, transac
     assert rows_of(sizes) == [("quarantine", 2, 0, 29), ("test", 41, 10, 29), ("train", 162, 41, 29)]
     for split in ("train", "test"):
         assert_rows(load_set(spark, output, split, ["csv"]), rows_of(load_set(spark, output, split)))
-    gaps = {entry["column_name"]: entry["missing_count"] for entry in json_documents(output, "missing_values")}
+    gaps = {gap["column_name"]: gap["missing_count"] for gap in json_documents(output, "missing_values")}
     assert (gaps["v2"], gaps["is_fraud"], gaps["*"]) == (2, 1, 208)
 
 

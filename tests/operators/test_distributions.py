@@ -12,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from modelwatch.operators import drift, profiles, run_arrays
+from modelwatch.operators import drift, profiles
 from modelwatch.operators.distributions import compare_features
+from modelwatch.scaling import run_arrays
 from modelwatch.settings import DriftRules
 from tests.building import INF, NAN, frame
 from tests.comparing import assert_rows, rows_of
@@ -24,11 +25,11 @@ def finite(values):
 
 
 def gap_and_area(base, current):
+    def share_upto(values, x):
+        return Fraction(sum(value <= x for value in values), len(values))
+
     points = sorted({*base, *current})
-    gaps = [
-        abs(Fraction(sum(b <= x for b in base), len(base)) - Fraction(sum(c <= x for c in current), len(current)))
-        for x in points
-    ]
+    gaps = [abs(share_upto(base, x) - share_upto(current, x)) for x in points]
     area = sum(gap * (Fraction(b) - Fraction(a)) for gap, a, b in zip(gaps, points, points[1:]))
     return float(max(gaps)), float(area)
 

@@ -6,8 +6,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from modelwatch.operators.joins import gather_by, lookup
-from modelwatch.operators.ordered import count_below, numbered, running_totals, with_previous
+from modelwatch.scaling.joins import gather_by, lookup
+from modelwatch.scaling.ordered import count_below, numbered, running_totals, with_previous
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 from tests.conftest import cluster_sized, session_settings

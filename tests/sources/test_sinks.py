@@ -43,7 +43,8 @@ def test_every_file_of_a_unit_starts_with_its_one_header(spark, output):
 
 
 def test_reports_are_strict_json_that_keeps_its_keys(spark, output):
-    odd = run(1, "côte", {"recall": NAN, "Émoi": INF, "f1_score": None, "accuracy": 0.1 + 0.2}, importances=[])
+    scores = {"recall": NAN, "Émoi": INF, "f1_score": None, "accuracy": 0.1 + 0.2}
+    odd = run(1, "côte", scores, importances=[])
     path = write_run_reports(frame(spark, RUNS, [odd, run(2, "m", None, importances=None)]), output)
     first, second = sorted(json_documents(path), key=lambda document: document["run_id"])
     json.dumps(first, allow_nan=False)

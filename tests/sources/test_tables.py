@@ -6,8 +6,8 @@ import pytest
 
 from modelwatch.columns import FEATURES
 from modelwatch.operators.uploads import FEATURE_HEADERS
+from modelwatch.scaling.scratch import CHECKPOINT_DIR, materialize, scratch_path
 from modelwatch.sources.schemas import BATCHES, TRAIN
-from modelwatch.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path
 from modelwatch.sources.tables import read_first_usable, read_table
 from tests.building import INF, deliver, txn
 from tests.comparing import rows_of

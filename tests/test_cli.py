@@ -17,7 +17,8 @@ def arguments_of(*argv):
 
 def test_single_settings_override_the_file_and_the_file_the_defaults():
     paths = ["--transactions", "in", "--output", "out", "--target", "published"]
-    arguments = arguments_of("quick-train", *paths, "--settings", str(SAMPLE_SETTINGS), "--set", "model.trees=5")
+    settings = ["--settings", str(SAMPLE_SETTINGS), "--set", "model.trees=5"]
+    arguments = arguments_of("quick-train", *paths, *settings)
     assert arguments["model"] == ModelSettings(trees=5, max_depth=30)
     assert arguments["split"] == SplitSettings()
     assert arguments_of("tracked-train", *paths, "--tags", '{team = "risk"}')["tags"] == {"team": "risk"}
