@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -61,6 +64,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return folder
 
 
+@contextmanager
+def folder_for_now(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Create a folder that did not exist before, and remove it at the end of the block."""
+    folder = make_temporary_folder(spark, parent, name)
+    try:
+        yield folder
+    finally:
+        system, path = _locate(spark, folder)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+
 def _statuses(spark: SparkSession, pattern: str):
     system, path = _locate(spark, pattern)
     return system.globStatus(path) or []

@@ -7,7 +7,7 @@ walks the trees for one Arrow batch at a time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -63,7 +63,7 @@ class StoredForests:
         return self.nodes.withColumn("_forest", _forest_key(VERSION)).drop(*_FOREST)
 
     @cached_property
-    def _broadcast_scorer(self):
+    def _broadcast_scorer(self) -> Callable[[Column, Column], Column] | None:
         """A function of forest key and feature array, or None if the forests are too large."""
         spark, features = self.nodes.sparkSession, self.features
         if self.nodes.count() * _BYTES_PER_NODE > max_broadcast_bytes(spark):
@@ -212,6 +212,7 @@ def top_importances(
         *_FOREST, F.explode(F.lit(list(features))), F.lit(0.0)
     )
     summed = shares.union(every_feature).groupBy(*_FOREST, "feature").agg(F.sum("share").alias("sum"))
+    # A tree's shares add up to 1, so the sum of all shares counts the trees that gain anything.
     trees = F.rint(F.sum("sum").over(Window.partitionBy(*_FOREST)))
     entry = F.struct(
         -F.round("importance", 9),
@@ -226,4 +227,5 @@ def top_importances(
 
 
 def _forest_key(version: str) -> Column:
+    """Model and version as one string. The length keeps "a1", "2" apart from "a", "12"."""
     return F.concat(F.length(MODEL).cast("string"), F.lit(":"), MODEL, F.col(version).cast("string"))

@@ -57,11 +57,14 @@ def all_metrics(
     The columns named in ``latest`` are kept with their greatest value in the group.
     """
     maxima = [F.max(name).alias(name) for name in latest]
+    # Unscored rows go after counting: a filter on scores would run a lazy model a second time.
+    complete = is_finite(PROBABILITY) & is_binary(PREDICTION)
     counts = (
-        _rankable(scored)
-        .where(is_binary(PREDICTION))
+        scored.withColumn(LABEL, F.when(complete & is_binary(LABEL), F.col(LABEL)))
+        .withColumns({name: F.when(is_binary(LABEL), F.col(name)) for name in latest})
         .groupBy(*by, PROBABILITY)
         .agg(*outcome_counts(), *_class_counts(), *maxima)
+        .where(outcome_total() > 0)
     )
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in OUTCOMES]
     return (

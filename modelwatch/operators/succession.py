@@ -45,7 +45,7 @@ def champions_met(candidates: DataFrame, incumbents: DataFrame, takes_over: Rule
         in_order.alias("entries")
     )
     reigning = incumbents.select(MODEL, contender.alias("incumbent"))
-    blocks = materialize(lookup(grouped, reigning, [MODEL], "left"))
+    blocks = materialize(lookup(grouped, reigning, [MODEL], "left"), long_rows=True)
 
     entry = F.col("entry")
     earlier_winners = F.filter("winners", lambda winner: winner.version_no < entry)

@@ -4,38 +4,61 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelwatch.filesystem import child, make_temporary_folder
+from modelwatch.filesystem import child, folder_for_now, make_temporary_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 1024**2, "parquet.page.size.row.check.min": 8}
+
 _own_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach. It lasts as long as the application."""
-    shared = _shared_folder(spark)
-    if shared not in _own_folders:
-        name = f"modelwatch-{uuid.uuid4().hex}"
-        _own_folders[shared] = make_temporary_folder(spark, shared, name)
-    return child(_own_folders[shared], f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path that every executor can reach. It lasts until its scope or the application ends."""
+    return child(_scope.get() or _application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes as soon as it ends. No result may outlive the block."""
+    with folder_for_now(spark, _application_folder(spark), f"scope-{uuid.uuid4().hex}") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table, and return a scan of that table.
 
     Unlike a cache, the table survives the loss of executors. Unlike an RDD checkpoint, later
     steps read only the columns they need, and the planner knows its true size.
+
+    Spark decodes thousands of rows of a row group at once. Set ``long_rows`` if rows hold long
+    arrays, so that small row groups keep such a batch within a task's memory.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**(_SMALL_ROW_GROUPS if long_rows else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = make_temporary_folder(spark, shared, f"modelwatch-{uuid.uuid4().hex}")
+    return _own_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:

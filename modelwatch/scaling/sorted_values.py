@@ -57,14 +57,14 @@ def measure_slices(
     """
     spark, series = rows.sparkSession, [*by, FEATURE_NO]
     slice_values = 5 * block_rows(spark)
-    runs = materialize(_packed(rows, [*by, *samples], features, points))
+    runs = materialize(_packed(rows, [*by, *samples], features, points), long_rows=True)
 
     lengths = runs.groupBy(*series).agg(F.sum("length").alias("length"))
     total, longest = (n or 0 for n in lengths.agg(F.sum("length"), F.max("length")).first())
     if longest > 3 * slice_values:
         cuts = _sampled_cuts(runs, series, slice_values)
-        pieces = materialize(_cut_runs(runs, cuts, series, samples))
-        pieces = pieces.unionByName(_stand_ins(pieces, cuts, series, samples))
+        pieces = materialize(_cut_runs(runs, cuts, series, samples), long_rows=True)
+        pieces = _merge_runs_on_cuts(pieces).unionByName(_stand_ins(pieces, cuts, series, samples))
     else:
         pieces = runs.withColumns({"lo": F.lit(-_INFINITY), "hi": F.lit(_INFINITY)})
 
@@ -129,13 +129,26 @@ def _cut_runs(
     return spans.select(*series, *samples, "slice", "lo", "hi", *arrays)
 
 
+def _merge_runs_on_cuts(pieces: DataFrame) -> DataFrame:
+    """Add up the runs that hold nothing but their slice's upper bound.
+
+    No cut can divide a value that occurs in every run, but such a value becomes a cut point.
+    """
+    on_cut = F.col("values")[0] == F.col("hi")
+    merged = pieces.where(on_cut).groupBy(*pieces.drop("values", "counts").columns).agg(
+        F.array("hi").alias("values"), F.array(F.sum(F.col("counts")[0])).alias("counts")
+    )
+    return pieces.where(~on_cut).unionByName(merged)
+
+
 def _stand_ins(
     pieces: DataFrame, cuts: LookupTable, series: Sequence[str], samples: Sequence[str]
 ) -> DataFrame:
     """For each sample and slice of a cut series, runs that count what lies below and above."""
     keys = [*series, *samples]
     held = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
-    sizes = cuts.attach(pieces, series, "left_semi").groupBy(*keys, "slice").agg(F.sum(held).alias("held"))
+    was_cut = (F.col("lo") > -_INFINITY) | (F.col("hi") < _INFINITY)
+    sizes = pieces.where(was_cut).groupBy(*keys, "slice").agg(F.sum(held).alias("held"))
     numbers = F.explode(F.sequence(F.lit(0), F.size("_cuts")))
     slices = cuts.attach(pieces.select(*keys).distinct(), series).withColumn("slice", numbers)
     bounded = slices.withColumns(_bounds()).drop("_cuts")

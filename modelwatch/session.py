@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -64,5 +65,7 @@ def run_concurrently(
     Fitting trees is a chain of short stages, so one fit alone leaves executors idle.
     """
     with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS, "4"))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+        ]
         return [future.result() for future in futures]

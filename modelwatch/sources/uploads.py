@@ -51,21 +51,23 @@ def number_lines(text: DataFrame, model_name: str = DEFAULT_MODEL) -> DataFrame:
     distance from the last id of its split, plus the upload's lines up to the end of that split.
     """
     split = ["path", "split_start"]
-    lines = materialize(text.withColumn("id", F.monotonically_increasing_id()))
+    origin = {"id": F.monotonically_increasing_id(), "scan_task": F.spark_partition_id()}
+    lines = materialize(text.withColumns(origin))
     in_order = Window.partitionBy("file_id").orderBy(*split)
     repeats_header = (F.col("split_start") == 0) & (F.row_number().over(in_order) > 1)
     kept = F.col("last_id") - F.col("first_id") + 1
     splits = LookupTable(
         lines.groupBy(*split)
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.max("scan_task").alias("task"))
         .withColumns(_file_attributes(model_name))
         .withColumn("first_id", F.col("first_id") + repeats_header.cast("int"))
         .withColumn("offset", F.sum(kept).over(in_order) - F.col("last_id"))
     )
-    # Among many small files, one long one can be much of the input and still fit in one split.
+    # Spark fills a scan task with the longest files first, so that one can get most of the lines.
     cores = text.sparkSession.sparkContext.defaultParallelism
-    total, longest = (n or 0 for n in splits.rows.agg(F.sum(kept), F.max(kept)).first())
-    if longest > max(min_slice_rows(text.sparkSession), total / cores):
+    per_task = splits.rows.groupBy("task").agg(F.sum(kept).alias("lines"))
+    total, most = (n or 0 for n in per_task.agg(F.sum("lines"), F.max("lines")).first())
+    if most > max(min_slice_rows(text.sparkSession), 2 * total / cores):
         lines = lines.repartition(cores, "id")
     return (
         splits.attach(lines, split)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from modelwatch import filesystem
 from modelwatch.filesystem import child
-from modelwatch.scaling.scratch import materialize
+from modelwatch.scaling.scratch import materialize, scratch_scope
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import Table
 from modelwatch.sources.sinks import write_parquet
@@ -49,7 +49,12 @@ def drain(
     mode: str = "append",
 ) -> None:
     """Pass each new micro-batch and its number to ``handle``, and return when none is left."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
+
+    def handle_and_tidy(rows: DataFrame, delivery: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(rows, delivery)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy).trigger(availableNow=True)
     writer.start(checkpointLocation=child(output, "checkpoints", name)).awaitTermination()
 
 

@@ -21,8 +21,8 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .appName("modelwatch-tests")
         .config("spark.driver.memory", "8g")
-        # Tiny inputs finish before optimizing compilation would pay off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        # Hundreds of distinct plans would overflow the default caches of generated code.
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=1g")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

@@ -18,6 +18,7 @@ from modelwatch.scaling import run_arrays
 from modelwatch.settings import DriftRules
 from tests.building import INF, NAN, frame
 from tests.comparing import assert_rows, rows_of
+from tests.conftest import cluster_sized, session_settings
 
 
 def finite(values):
@@ -99,6 +100,15 @@ def test_descriptions_match_numpy(spark, samples):
     assert_rows(profiles.describe_features(table, ["period"], SAMPLE_FEATURES), expected)
 
 
+def test_a_value_in_every_run_is_counted_in_full_when_sliced(spark):
+    tied = F.when(F.col("id") % 10 > 0, 0.0).otherwise(F.col("id") - 1000.0).alias("x")
+    rows = spark.range(2000, numPartitions=4).select(tied)
+    x = rows.toArrow()["x"].to_numpy()
+    expected = ("x", 2000, x.mean().item(), x.std(ddof=1).item(), -1000.0, 0.0, 0.0, 0.0, 990.0)
+    with cluster_sized(spark), session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        assert_rows(profiles.describe_features(rows, features=["x"]), [expected])
+
+
 VALUES = st.lists(st.integers(-4, 4).map(float) | st.floats(-1e3, 1e3), min_size=1, max_size=12)
 
 

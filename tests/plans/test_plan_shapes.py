@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from modelwatch.operators import metrics
+from modelwatch.operators.forests import StoredForests, score_with_every_forest
 from modelwatch.plans import governance, performance, quality, scoring
+from modelwatch.sources.schemas import FORESTS, HOLDOUT
+from modelwatch.sources.tables import load
 
 
 @pytest.fixture
@@ -40,5 +44,16 @@ def test_rules_are_applied_without_a_join_or_a_shuffle(plan_of, query):
     assert "Join" not in plan and shuffles(plan) == 0
 
 
+def test_measuring_fresh_scores_does_not_score_twice(spark, small_data, capsys, monkeypatch):
+    def explain_instead(counts, *_):
+        counts.explain("formatted")
+        return counts.withColumn("negatives_upto", counts.negatives)
+
+    monkeypatch.setattr(metrics, "running_totals", explain_instead)
+    forests = StoredForests(load(spark, small_data, FORESTS))
+    metrics.all_metrics(score_with_every_forest(load(spark, small_data, HOLDOUT), forests))
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", capsys.readouterr().out, re.MULTILINE)) == 1
+
+
 def test_missing_values_take_one_scan_per_table(plan_of):
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan_of(quality.data_quality), re.MULTILINE)) == 4

@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from modelwatch.columns import FEATURES
+from modelwatch.filesystem import exists
 from modelwatch.operators.uploads import FEATURE_HEADERS
-from modelwatch.scaling.scratch import CHECKPOINT_DIR, materialize, scratch_path
+from modelwatch.scaling.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope
 from modelwatch.sources.schemas import BATCHES, TRAIN
 from modelwatch.sources.tables import read_first_usable, read_table
 from tests.building import INF, deliver, txn
@@ -51,3 +52,11 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_DIR, "modelwatch-") in file for file in files)
+
+
+def test_a_scope_frees_its_own_tables_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope(spark):
+        passing = materialize(spark.range(3)).inputFiles()
+    assert passing and not any(exists(spark, file) for file in passing)
+    assert lasting.count() == 3
