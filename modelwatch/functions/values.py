@@ -84,6 +84,15 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value, for ``withColumn``, that later filters read instead of computing again.
+
+    Spark pushes a filter below a projection by copying the projected expression into it. It does
+    not push one below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def stable_id(*parts: Column | str) -> Column:
     """A non-negative id that the same parts always give again, in any run."""
     return F.xxhash64(*parts).bitwiseAND(2**63 - 1)

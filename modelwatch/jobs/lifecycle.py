@@ -17,7 +17,7 @@ from modelwatch.jobs.monitoring import monitor
 from modelwatch.jobs.prepare import run_prepare
 from modelwatch.jobs.selection import run_selection
 from modelwatch.jobs.train import run_fit
-from modelwatch.operators.forests import StoredForests, score_with_champions, serving_versions
+from modelwatch.operators.forests import StoredForests, serving_versions, with_prediction
 from modelwatch.settings import DriftRules, GatePolicy, ModelSettings, SplitSettings
 from modelwatch.sources.schemas import BATCHES, FORESTS, HISTORY, HOLDOUT, REGISTRY, SCORED
 from modelwatch.sources.sinks import write_parquet
@@ -60,7 +60,7 @@ def run_lifecycle(
     if batches is None or first_data_file(spark, batches) is None:
         log.warning("No batch input; skipping scoring and monitoring")
     else:
-        figures |= {**life.once(life.score, batches), "drifted_features": 0}
+        figures |= {**life.once(life.score, batches, figures[VERSION]), "drifted_features": 0}
         if figures["scored_rows"]:
             figures |= life.once(life.monitor, drift_rules)
     return literal_rows(spark, [figures], _RESULT)
@@ -106,12 +106,13 @@ class _Lifecycle:
     def select(self, policy: GatePolicy) -> DataFrame:
         candidate, local = self.path("train", "result"), self.path("train", "forest")
         run_selection(self.spark, candidate, self.path("select"), policy=policy, trained=local, forests=local)
-        return serving_versions(*self._registry_and_forests())
+        registry = read_table(self.spark, self.path("select", "registry"), REGISTRY)
+        return serving_versions(registry, self._forests())
 
-    def score(self, batches: str) -> DataFrame:
+    def score(self, batches: str, version: str) -> DataFrame:
         rows = read_table(self.spark, batches, BATCHES.relaxed(MODEL), defaults={"batch_id": 0}, spread=True)
-        for_this_model = rows.withColumn(MODEL, F.lit(self.model_name))
-        scored = score_with_champions(for_this_model, *self._registry_and_forests())
+        assigned = rows.withColumns({MODEL: F.lit(self.model_name), VERSION: F.lit(version)})
+        scored = with_prediction(self._forests().score(assigned))
         totals = (F.sum(name).alias(name) for name in ("scored_rows", "fraud_predictions"))
         return publish_predictions(scored, self.path("score")).agg(*totals).fillna(0)
 
@@ -126,9 +127,8 @@ class _Lifecycle:
         )
         return summary.select("drifted_features")
 
-    def _registry_and_forests(self) -> tuple[DataFrame, StoredForests]:
-        registry = read_table(self.spark, self.path("select", "registry"), REGISTRY)
-        return registry, StoredForests(read_table(self.spark, self.path("select", "forests"), FORESTS))
+    def _forests(self) -> StoredForests:
+        return StoredForests(read_table(self.spark, self.path("select", "forests"), FORESTS))
 
     def _describe(self, arguments: tuple) -> str:
         return repr((self.model_name, *arguments))

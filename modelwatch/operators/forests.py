@@ -113,7 +113,7 @@ class StoredForests:
 
 def with_prediction(scored: DataFrame) -> DataFrame:
     """Put ``prediction`` before the probability it follows from."""
-    others = scored.drop(PROBABILITY).columns
+    others = scored.drop(PREDICTION, PROBABILITY).columns
     prediction = predicted_class(F.col(PROBABILITY)).alias(PREDICTION)
     return scored.select(*others, prediction, PROBABILITY)
 

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.columns import CORE_METRICS
-from modelwatch.functions.maps import struct_of
+from modelwatch.functions.maps import map_of, struct_of
 from modelwatch.functions.values import all_of, nan_to_null
 from modelwatch.settings import GatePolicy
 
@@ -110,30 +111,25 @@ def explainability(importances: Column, policy: GatePolicy = GatePolicy()) -> di
 
 def gate_verdicts(metrics: Metrics, importances: Column, policy: GatePolicy) -> dict[str, Column]:
     """Every gate's verdict. ``status`` reports both checks; the gates honour the policy's flags."""
-    accurate = meets_minimums(metrics, policy)
-    explained = explainability(importances, policy)["passed"]
-    metrics_gate = accurate if policy.require_metrics else F.lit(True)
-    explainability_gate = explained if policy.require_explainability else F.lit(True)
-    eligible = metrics_gate & explainability_gate
-    return {
-        "status": F.when(accurate & explained, "passed").otherwise("failed"),
-        "metrics_gate": metrics_gate,
-        "explainability_gate": explainability_gate,
-        "manual_approval": F.lit(policy.require_approval),
-        "promotion_eligible": eligible,
-        "auto_promotable": F.lit(False) if policy.require_approval else eligible,
-    }
+    return _verdicts(_gate_inputs(metrics, importances, policy))
 
 
 def threshold_check(
     runs: DataFrame, policies: Mapping[str, GatePolicy], *, strict: bool = False
 ) -> DataFrame:
     """One row per run, policy and metric. With ``strict``, any failure raises ``GateFailure``."""
-    per_policy = under_each_policy(
-        runs, ["run_id"], policies, lambda p: {"checks": metric_checks(F.col("metrics"), p)}
-    )
-    checked = per_policy.withColumn("all_passed", F.array_min("checks.passed")).select(
-        "run_id", "policy_name", F.inline("checks"), "all_passed"
+    metrics = F.col("metrics")
+
+    def findings(policy: GatePolicy) -> dict[str, Column]:
+        minimums = map_of(policy.minimums).cast("map<string,double>")
+        return {"minimums": minimums, "all_passed": meets_minimums(metrics, policy)}
+
+    check = _check(metrics[F.col("metric")], F.col("threshold"))
+    checked = (
+        under_each_policy(runs, ["run_id", "metrics"], policies, findings)
+        .select("*", F.explode("minimums").alias("metric", "threshold"))
+        .withColumns(check)
+        .select("run_id", "policy_name", "metric", *check, "all_passed")
     )
     failure = checked.where(~F.col("passed")).first() if strict else None
     if failure:
@@ -146,25 +142,52 @@ def threshold_check(
 
 def promotion_gates(runs: DataFrame, policies: Mapping[str, GatePolicy]) -> DataFrame:
     """The ``gate_verdicts`` of every run under every policy."""
-    metrics, importances = F.col("metrics"), F.col("importances")
-    return under_each_policy(
-        runs, ["run_id"], policies, lambda policy: gate_verdicts(metrics, importances, policy)
-    )
+    inputs = partial(_gate_inputs, F.col("metrics"), F.col("importances"))
+    checked = under_each_policy(runs, ["run_id"], policies, inputs)
+    verdicts = _verdicts({name: F.col(name) for name in checked.columns})
+    return checked.withColumns(verdicts).select("run_id", "policy_name", *verdicts)
+
+
+def _gate_inputs(metrics: Metrics, importances: Column, policy: GatePolicy) -> dict[str, Column]:
+    return {
+        "accurate": meets_minimums(metrics, policy),
+        "explained": explainability(importances, policy)["passed"],
+        "require_metrics": F.lit(policy.require_metrics),
+        "require_explainability": F.lit(policy.require_explainability),
+        "require_approval": F.lit(policy.require_approval),
+    }
+
+
+def _verdicts(inputs: Mapping[str, Column]) -> dict[str, Column]:
+    metrics_gate = inputs["accurate"] | ~inputs["require_metrics"]
+    explainability_gate = inputs["explained"] | ~inputs["require_explainability"]
+    eligible = metrics_gate & explainability_gate
+    return {
+        "status": F.when(inputs["accurate"] & inputs["explained"], "passed").otherwise("failed"),
+        "metrics_gate": metrics_gate,
+        "explainability_gate": explainability_gate,
+        "manual_approval": inputs["require_approval"],
+        "promotion_eligible": eligible,
+        "auto_promotable": eligible & ~inputs["require_approval"],
+    }
+
 
+def _checks(metrics: Metrics, policy: GatePolicy) -> list[dict[str, Column]]:
+    def value(name: str) -> Column:
+        return metrics[name] if isinstance(metrics, Column) else F.lit(metrics.get(name))
 
-def _checks(metrics: Metrics, policy: GatePolicy) -> list[dict[str, object]]:
+    return [
+        {"metric": F.lit(name), **_check(value(name), F.lit(float(minimum)))}
+        for name, minimum in policy.minimums.items()
+    ]
+
+
+def _check(value: Column, threshold: Column) -> dict[str, Column]:
     """A metric that is absent, null or NaN fails."""
-    checks = []
-    for name, minimum in policy.minimums.items():
-        found = metrics[name] if isinstance(metrics, Column) else F.lit(metrics.get(name))
-        value, threshold = nan_to_null(found), float(minimum)
-        checks.append(
-            {
-                "metric": name,
-                "metric_value": value,
-                "threshold": threshold,
-                "delta": value - threshold,
-                "passed": F.coalesce(value >= threshold, F.lit(False)),
-            }
-        )
-    return checks
+    value = nan_to_null(value)
+    return {
+        "metric_value": value,
+        "threshold": threshold,
+        "delta": value - threshold,
+        "passed": F.coalesce(value >= threshold, F.lit(False)),
+    }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.columns import ALL_METRICS, CORE_METRICS, MODEL, VERSION
 from modelwatch.functions.maps import columns_as_map, struct_of
-from modelwatch.functions.values import add_up, is_finite
+from modelwatch.functions.values import add_up, computed_once, is_finite
 from modelwatch.operators.metrics import all_metrics, binary_metrics
 from modelwatch.operators.registry import tagged_metrics
 from modelwatch.scaling.ordered import numbered, with_previous
@@ -38,8 +38,7 @@ def with_verdict(records: DataFrame, rules: DegradationRules = DegradationRules(
     'not_needed'. With fewer than ``lookback`` earlier records, changes and figures are null.
     """
 
-    def change(metric: Column, value: Column) -> Column:
-        base = F.col("_averages")[metric]
+    def change(_: Column, value: Column, base: Column) -> Column:
         percent = percentage_change(value, base)
         return struct_of(
             {
@@ -55,9 +54,8 @@ def with_verdict(records: DataFrame, rules: DegradationRules = DegradationRules(
         return add_up(F.coalesce(value, F.lit(0.0)) for value in values) / rules.lookback
 
     enough = F.array_size("previous") >= rules.lookback
-    compared = records.withColumn(
-        "_averages", F.when(enough, F.transform_values("metrics", average))
-    ).withColumn("changes", F.when(enough, F.transform_values("metrics", change)))
+    changes = F.map_zip_with("metrics", F.transform_values("metrics", average), change)
+    compared = records.withColumn("changes", computed_once(F.when(enough, changes)))
 
     judged = F.col("changes").isNotNull()
     percents = F.map_values("changes")["percentage_change"]
@@ -75,7 +73,7 @@ def with_verdict(records: DataFrame, rules: DegradationRules = DegradationRules(
         .otherwise("stable"),
         "status": F.when(primary | mean, "triggered").otherwise("not_needed"),
     }
-    return compared.withColumns(figures).withColumns(verdict).drop("previous", "_averages")
+    return compared.withColumns(figures).withColumns(verdict).drop("previous")
 
 
 def judge_in_order(

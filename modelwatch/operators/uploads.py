@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES, LABEL, MODEL, UPLOAD_HEADERS
 from modelwatch.functions.csv_text import is_present, split_fields
-from modelwatch.functions.values import as_integer, as_number, is_binary
+from modelwatch.functions.values import as_integer, as_number, computed_once, is_binary
 from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.splits import holdout_size, split_rows
 from modelwatch.scaling.joins import LookupTable, lookup
@@ -51,8 +51,7 @@ class Uploads:
         places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
         headers = LookupTable(self.files.select("file_id", "header", places.alias("places")))
         later = self.lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-        # As the output of a generator, the fields are not split again for each filter on them.
-        fields = F.explode(F.array(split_fields(F.col("line_text"))))
+        fields = computed_once(split_fields(F.col("line_text")))
         split = headers.attach(later, ["file_id"]).withColumn("fields", fields)
         return split.withColumn("is_broken", F.size("fields") > F.size("header"))
 

@@ -85,8 +85,8 @@ def count_below(
     """Add ``name``: how many entries of the ascending array ``items`` lie below ``value``.
 
     This is a binary search unrolled for arrays of up to ``longest`` entries. It stays inside
-    generated code, whereas ``filter`` would interpret a comparison for every entry. Do not filter
-    on the result: Spark would push the condition through every step, doubling it each time.
+    generated code, whereas ``filter`` would interpret a comparison for every entry. Filter on the
+    result only through ``computed_once``: pushed down, a condition would double at every step.
     """
     found = F.col(name)
     rows = rows.withColumn(name, F.lit(0))

@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelwatch.functions.values import as_ddl
+from modelwatch.functions.values import as_ddl, computed_once
 from modelwatch.scaling import run_arrays
 from modelwatch.scaling.features import FEATURE_NO, feature_array
 from modelwatch.scaling.joins import LookupTable, join_groups
@@ -122,8 +122,7 @@ def _cut_runs(
     entries = cuts.attach(runs, series, "left").withColumn("start", F.explode(F.sequence(F.lit(0), last)))
     located = count_below(entries, "_cuts", values[start], "slice", most_cuts).withColumns(_bounds())
     opens_run = (start == 0) | (F.get(values, start - 1) <= F.col("lo"))
-    # As a filter, this condition would be pushed below the search, repeating it at every step.
-    heads = located.withColumn("start", F.explode(F.when(opens_run, F.array(start))))
+    heads = located.withColumn("opens_run", computed_once(opens_run)).where("opens_run")
     spans = count_below(heads, "values", F.col("hi"), "end", longest_run, or_equal=True)
     arrays = [F.slice(name, start + 1, F.col("end") - start).alias(name) for name in ("values", "counts")]
     return spans.select(*series, *samples, "slice", "lo", "hi", *arrays)

@@ -23,6 +23,9 @@ from modelwatch.session import min_slice_rows
 from modelwatch.sources.schemas import UPLOAD_LINES
 from modelwatch.sources.tables import read_table
 
+# The folder name that Spark gives to an empty partition value.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_uploads(spark: SparkSession, path: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """The lines of the files at ``path``, or the table itself if it is one of lines in Parquet.
@@ -81,7 +84,7 @@ def _file_attributes(model_name: str) -> dict[str, Column]:
     def from_folder(name: str) -> Column:
         # Spark escapes a value to name a folder, and reports the resulting path as a URI.
         value = F.regexp_extract("path", f".*/{name}=([^/]+)/", 1)
-        return F.when(value != "", _unescape(_unescape(value)))
+        return F.when(value == _EMPTY_VALUE, "").when(value != "", _unescape(_unescape(value)))
 
     return {
         "file_id": F.coalesce(from_folder("file_id").try_cast("long"), stable_id("path")),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from modelwatch.columns import MODEL
 from modelwatch.filesystem import child
 from modelwatch.operators.history import judge_in_order, latest_records
+from modelwatch.scaling.joins import lookup
+from modelwatch.scaling.scratch import materialize
 from modelwatch.settings import MONITORING_DEGRADATION, DegradationRules
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import HISTORY, METRICS_TYPE
@@ -33,17 +35,24 @@ def run_degradation_stream(
 ) -> DataFrame:
     """Judge each arriving history record against its model's previous ones.
 
-    Files must arrive in the order of ``record_id``, as they do when a history is appended to.
     Each model's last records are remembered in the table ``recent_records``. Per-key stream state
     would hand all of a model's new records to one task; a table lets a backlog be sliced.
-    Appends to ``triggers`` and returns all of them.
+
+    Files should arrive in the order of ``record_id``, as they do when a history is appended to.
+    A record that comes after a later one of its model can no longer be judged, and is listed in
+    ``out_of_order``. Appends to ``triggers`` and returns all of them.
     """
+    out_of_order = DeliveryLog(spark, child(output, "out_of_order"), _RECORD)
     triggers = DeliveryLog(spark, child(output, "triggers"), _TRIGGER)
     recent = KeyedTable(child(output, "recent_records"), [MODEL], empty_table(spark, _RECORD))
 
     def judge(arrived: DataFrame, delivery: int) -> None:
-        models = arrived.select(MODEL).distinct()
-        remembered = recent.read(before=delivery).join(models, MODEL, "left_semi")
+        arrived = materialize(arrived)
+        remembered = recent.read(before=delivery).join(arrived.select(MODEL).distinct(), MODEL, "left_semi")
+        newest = remembered.groupBy(MODEL).agg(F.max("record_id").alias("newest"))
+        overtaken = lookup(arrived, newest, [MODEL]).where(F.col("record_id") < F.col("newest"))
+        out_of_order.append(overtaken, delivery)
+
         records = arrived.withColumn("is_new", F.lit(True)).unionByName(
             remembered.withColumn("is_new", F.lit(False))
         )

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.columns import CORE_METRICS, LABEL, MODEL, PREDICTION, VERSION
+from modelwatch.columns import CORE_METRICS, FEATURES, LABEL, MODEL, PREDICTION, VERSION
 from modelwatch.filesystem import child
 from modelwatch.functions.maps import columns_as_map, override
 from modelwatch.jobs.refitting import Refits, refit_each_model
@@ -155,7 +155,7 @@ class _Loop:
         due = findings.where("due").select(MODEL)
         if not due.isEmpty():
             refits = self._refit(due, step)
-            rematch = score_as_served(refits.holdout, serving, stored)
+            rematch = materialize(score_as_served(refits.holdout, serving, stored).drop(*FEATURES))
             actions = self._promote(refits, binary_metrics(rematch, [MODEL]), step)
             records = records.unionByName(refits.staging_records())
         self.history.upsert(with_record_ids(records, self.history.read(before=step)), step)

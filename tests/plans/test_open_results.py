@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from modelwatch.columns import DEFAULT_MODEL
+from modelwatch.operators.forests import StoredForests, score_with_every_forest
 from modelwatch.operators.metrics import roc_auc
 from modelwatch.plans import drift, drift_sql, jobs, performance, quality, scoring, splits, storage
 from modelwatch.plans.shared_sql import ALL_FINITE, WEEK_START, finite_values, roc_auc_by
+from modelwatch.sources.schemas import HOLDOUT
+from modelwatch.sources.tables import load
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 
 
@@ -59,6 +63,12 @@ def test_fitted_models_rank_unseen_rows_well(spark, medium_data, query, least):
     assert roc_auc(query(spark, medium_data)).first().roc_auc >= least
 
 
+def test_a_trained_forest_can_be_served_from_its_rows(spark, medium_data):
+    forests = StoredForests(scoring.forest_train(spark, medium_data))
+    tests = load(spark, medium_data, HOLDOUT).withColumn("model_name", F.lit(DEFAULT_MODEL))
+    assert roc_auc(score_with_every_forest(tests, forests)).first().roc_auc >= 0.9
+
+
 def test_a_reloaded_model_scores_exactly_as_before(spark, medium_data):
     scores = storage.model_roundtrip(spark, medium_data)
     differing = "NOT probability_before <=> probability_after OR loaded_from != 'fallback'"

@@ -115,12 +115,14 @@ def test_late_rows_can_turn_a_window_into_drift(spark, tmp_path, output):
 def test_recent_records_are_remembered_across_stops(spark, tmp_path, output):
     values = [0.8, 0.8, 0.8, 0.7, 0.8, 0.4]
     records = [record(number, "cards", {"f1_score": value}) for number, value in enumerate(values)]
-    for arrival in (records[:2], [record(9, "other", {})], records[2:4], records[4:]):
+    newer, overtaken = record(9, "other", {}), record(8, "other", {})
+    for arrival in (records[:2], [newer], records[2:4], [*records[4:], overtaken]):
         history = deliver(tmp_path / "history", HISTORY, arrival)
         run_degradation_stream(spark, history, output)
         forget_last_commit(output, "degradation")
     triggers = run_degradation_stream(spark, history, output)
     assert rows_of(triggers, "record_id", "reason") == [(3, "primary_metric"), (5, "primary_metric")]
+    assert rows_of(spark.read.parquet(f"{output}/out_of_order"), "record_id") == [(8,)]
 
 
 def test_decisions_wait_for_their_request_and_count_once(spark, tmp_path, output):
