@@ -73,7 +73,8 @@ def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
 def _salt(rows: DataFrame, count: Column) -> Column:
     """A salt that does not depend on row order, so a retried task sends rows to the same places.
 
-    The partition number separates identical rows, which no hash of their content could.
+    It hashes only the integer columns, such as ids, so that the others can still be pruned. The
+    partition number separates identical rows, which no hash of their content could.
     """
-    hashable = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), count)
+    ids = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if kind in ("int", "bigint")]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *ids), count)

@@ -1,4 +1,4 @@
-"""Spark sessions, and the session settings that steer how the library distributes its work.
+"""The session settings that steer how the library distributes its work.
 
 None of these settings changes a result. They decide only which physical plan computes it.
 """
@@ -21,21 +21,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
-    """A session for one machine. On a cluster, let ``spark-submit`` configure the session."""
-    spark = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("modelwatch")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    return spark
-
-
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is sent to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))

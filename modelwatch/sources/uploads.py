@@ -4,8 +4,9 @@ Spark's CSV reader applies one header to all files. Uploads each bring their own
 as text, which also lets a single large file be split across tasks.
 
 Folders named ``model_name=...``, ``store=...`` or ``file_id=...`` above a file give it those
-attributes. The files below one ``file_id`` are the parts of one upload, and each repeats its
-header. Any other file is an upload of its own, identified by a hash of its path.
+attributes. The files below one ``file_id`` are the parts of one upload, in the order of their
+paths, and each repeats its header. Any other file is an upload of its own, identified by a hash
+of its path.
 """
 
 from __future__ import annotations
