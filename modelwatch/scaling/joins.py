@@ -22,17 +22,17 @@ class LookupTable:
 
     def __init__(self, table: DataFrame) -> None:
         self.rows = materialize(table)
-        size = self.rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        row_bytes = F.octet_length(F.to_json(F.struct("*")))
+        self.count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
         self.fits_broadcast = (size or 0) <= max_broadcast_bytes(table.sparkSession)
 
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``rows``, as the left side, to this table. Without keys it has a single row."""
+        """Join ``rows``, as the left side, to this table. Without keys it may have one row at most."""
+        if not on and self.count > 1:
+            raise ValueError(f"a lookup without keys would pair every row with {self.count} others")
         if self.fits_broadcast or not on:
             return join_groups(rows, F.broadcast(self.rows), on, how)
-        salts = _salt_count(rows, on)
-        salted = rows.withColumn("_salt", _salt(rows, salts))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return join_groups(salted, copies, [*on, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.rows, on, how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,6 +40,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return LookupTable(table).attach(rows, on, how)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join that spreads the hot keys of ``rows`` over several tasks.
+
+    The keys of ``rows`` are read once more to find the hot ones, so ``rows`` should be a scan.
+    """
+    salts = _salt_count(rows, on)
+    salted = rows.withColumn("_salt", _salt(rows, salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_groups(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null keys match, and which keeps the left side's key columns."""
     aliases = {name: f"_right_{name}" for name in on}

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +37,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def frees_scratch[**Arguments](work: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job or operator compute its result at once, and keep nothing else in scratch space.
+
+    The first argument of ``work`` must be the session or a DataFrame.
+    """
+
+    @wraps(work)
+    def run(first: SparkSession | DataFrame, *arguments, **options) -> DataFrame:
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        path = scratch_path(spark, "result")
+        with scratch_scope(spark):
+            result = work(first, *arguments, **options)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
+
+
 def materialize(rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table, and return a scan of that table.
 
