@@ -120,11 +120,14 @@ class PieceDecoder:
 
     def _text(self, row: pa.Array) -> str:
         ids = row.to_numpy()
-        ids = ids[~self._is_silent[ids]]
-        data = byte_view(self._surfaces.take(ids))[0].tobytes()
+        silent = self._is_silent[ids]
+        # Bytes on either side of a control id never join into one character.
+        text = "".join(map(self._characters, np.split(ids, np.flatnonzero(silent))))
         # Encoding puts a space before the text.
-        if len(ids) and ids[0] in self._word_starts:
-            data = data[1:]
+        return text[1:] if text and ids[silent.argmin()] in self._word_starts else text
+
+    def _characters(self, ids: np.ndarray) -> str:
+        data = byte_view(self._surfaces.take(ids))[0].tobytes()
         try:
             return data.decode()
         except UnicodeDecodeError:

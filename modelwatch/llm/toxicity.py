@@ -29,10 +29,10 @@ from modelwatch.scaling.scratch import scratch_scope
 DISCOUNT = 2.0
 # A class keeps what it has beyond this many times the rate of the other class.
 CONTRAST = 3.0
+# Unseen words share their probability as if the language had this many.
+VOCABULARY_SIZE = 1_000_000
 
 _START = 0
-# Unseen words share their probability as if the language had this many.
-_VOCABULARY = 1_000_000
 # Added to a text's length, so that one word in a very short text does not decide alone.
 _NEUTRAL_WORDS = 20
 
@@ -59,7 +59,7 @@ class ClassModels:
     pairs: Order
 
     def word_probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-        alone = self.words.interpolate(np.full_like(words, _START), words, 1 / _VOCABULARY)
+        alone = self.words.interpolate(np.full_like(words, _START), words, 1 / VOCABULARY_SIZE)
         return self.pairs.interpolate(previous, words, alone)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
