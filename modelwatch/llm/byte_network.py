@@ -39,8 +39,12 @@ class ByteNetwork(NamedTuple):
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         chunked = [chunks_of(text) for text in texts.cast(pa.large_binary()).to_pylist()]
+        return self.combine(self.features(chunked))[1]
+
+    def features(self, chunked: Sequence[np.ndarray]) -> np.ndarray:
+        """For each text, the mean and the maximum over its chunks of each filter's strongest response."""
         peaks = np.concatenate([self.responses(block).max(axis=0) for block in _blocks(chunked)])
-        return self.combine(_pool(peaks, np.array([len(chunks) for chunks in chunked])))[1]
+        return _pool(peaks, np.array([len(chunks) for chunks in chunked]))
 
     def responses(self, chunks: np.ndarray) -> np.ndarray:
         """The convolution, by place, chunk and filter. On one-hot bytes it is a sum of table rows."""
@@ -85,6 +89,9 @@ def train_network(
         return network
     chunked = [chunks_of(text) for text in texts]
     weights = weights / weights.mean() / _TEXTS_PER_STEP
+    # Maxima are all positive. Left uncentred, they would drive the hidden units into saturation together.
+    centre = network.features(chunked[:_TEXTS_PER_STEP]).mean(axis=0)
+    network.filters[:] -= (centre[:FILTERS] + centre[FILTERS:]) / 2 / FILTER_WIDTH
     means, squares = ([np.zeros_like(part) for part in network] for _ in range(2))
     for step in range(1, steps + 1):
         picked = random.integers(len(texts), size=_TEXTS_PER_STEP)
