@@ -97,7 +97,9 @@ def _search(vectors: DataFrame, threshold: float, recall: float, sample_rows: in
         return spark.createDataFrame([], schema)
     sample, random = _sample(vectors, total, sample_rows), np.random.default_rng(seed)
     quantizer = Quantizer.fit(sample, max(1, min(math.isqrt(total), len(sample) // 8)), random)
-    index = settle(_indexed(vectors, quantizer, quantizer.sufficient_probes(sample, threshold, recall, random)))
+    index = settle(
+        _indexed(vectors, quantizer, quantizer.sufficient_probes(sample, threshold, recall, random))
+    )
 
     def search(tile: pa.Table) -> pa.Table:
         is_member = tile["codes"].is_valid().to_numpy()
@@ -127,13 +129,17 @@ def _indexed(vectors: DataFrame, quantizer: Quantizer, probes: int) -> DataFrame
                 lists = quantizer.nearest_lists(units, probes)
                 codes, errors = quantizer.encode(units, lists[:, 0])
                 yield (
-                    block.append_column("lists", as_lists(lists.astype(np.int32).ravel(), np.full(len(block), probes)))
+                    block.append_column(
+                        "lists", as_lists(lists.astype(np.int32).ravel(), np.full(len(block), probes))
+                    )
                     .append_column("codes", pa.array([row.tobytes() for row in codes]))
                     .append_column("error", pa.array(errors))
                 )
 
     carried = vectors.drop("digest")
-    return carried.mapInArrow(encode, f"{carried.schema.toDDL()}, lists array<int>, codes binary, error float")
+    return carried.mapInArrow(
+        encode, f"{carried.schema.toDDL()}, lists array<int>, codes binary, error float"
+    )
 
 
 def _tiles(index: DataFrame) -> DataFrame:
@@ -152,7 +158,9 @@ def _tiles(index: DataFrame) -> DataFrame:
         return rows.withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)))
 
     members = dealt(probing.where("rank = 0"), "member", "query")
-    queries = dealt(probing.drop("codes", "error").withColumn("lists", F.slice("lists", 1, 1)), "query", "member")
+    queries = dealt(
+        probing.drop("codes", "error").withColumn("lists", F.slice("lists", 1, 1)), "query", "member"
+    )
     return members.unionByName(queries, allowMissingColumns=True).drop("rank", "member_tiles", "query_tiles")
 
 

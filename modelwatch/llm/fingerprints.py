@@ -66,7 +66,9 @@ def likeness(one: Column, other: Column) -> Column:
     one, other = one.cast("binary"), other.cast("binary")
     starts = F.sequence(F.lit(1), F.length(one), F.lit(SAMPLE_DIGITS))
     width = F.lit(SAMPLE_DIGITS)
-    agreeing = F.filter(starts, lambda start: F.substring(one, start, width) == F.substring(other, start, width))
+    agreeing = F.filter(
+        starts, lambda start: F.substring(one, start, width) == F.substring(other, start, width)
+    )
     return F.size(agreeing) / F.size(starts)
 
 
@@ -76,7 +78,8 @@ def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     words = F.when(F.col("text").rlike(WORD), found).otherwise(F.array(F.lit("")))
     hashes, ends = F.col("hashes"), F.col("ends")
     run_ends = F.filter(
-        F.sequence(F.lit(1), F.size(hashes)), lambda end: ~F.get(hashes, end - 1).eqNullSafe(F.get(hashes, end))
+        F.sequence(F.lit(1), F.size(hashes)),
+        lambda end: ~F.get(hashes, end - 1).eqNullSafe(F.get(hashes, end)),
     )
     weight = (F.col("end") - F.coalesce(F.get(ends, F.col("run") - 1), F.lit(0))).cast("double")
     return (

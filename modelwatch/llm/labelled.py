@@ -29,7 +29,9 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     texts = with_text_hash(texts_of(documents))
     known = labels.where(F.col("label").isin(*CLASSES)).select("doc_id", F.col("label").cast("int"))
     sizes = texts.select("doc_id", "text_hash", F.octet_length("text").alias("bytes"))
-    pool = settle(sizes.where(F.col("bytes") <= max_bytes // 2).join(known, "doc_id").drop("doc_id").distinct())
+    pool = settle(
+        sizes.where(F.col("bytes") <= max_bytes // 2).join(known, "doc_id").drop("doc_id").distinct()
+    )
 
     drawn = []
     for label, available in pool.groupBy("label").count().collect():

@@ -118,7 +118,10 @@ def _log_probabilities(counts: DataFrame, order: int) -> DataFrame:
         )
         excluded = F.sum(F.when(count > 0, parent["count"]).otherwise(0)).over(node)
         in_parent = _coded(
-            parent["count"], parent["total"] - F.col("excluded"), parent["kinds"] - kinds, parent["after_escape"]
+            parent["count"],
+            parent["total"] - F.col("excluded"),
+            parent["kinds"] - kinds,
+            parent["after_escape"],
         )
         rows = (
             level(depth)

@@ -56,7 +56,9 @@ def plan_mix(
     return (
         lookup(laid_out, targets, ["source"])
         .withColumn("positions", F.transform(due, lambda middle: _position_when_due(middle / target)))
-        .select(*sizes.columns, "source_size", "target", "positions", (size * F.size("positions")).alias("taken"))
+        .select(
+            *sizes.columns, "source_size", "target", "positions", (size * F.size("positions")).alias("taken")
+        )
     )
 
 
@@ -97,13 +99,17 @@ def _targets(sizes: DataFrame, schedules: DataFrame, budget: float, max_epochs:
 def _integrated(schedules: DataFrame) -> DataFrame:
     """Add ``demand``, the integral of a schedule up to each of its points, and ``weight``, the whole."""
     given = F.col("weights").cast("array<double>")
-    usable = F.transform(given, lambda value: F.when((value > 0) & (value < float("inf")), value).otherwise(0.0))
+    usable = F.transform(
+        given, lambda value: F.when((value > 0) & (value < float("inf")), value).otherwise(0.0)
+    )
     weights = F.col("weights")
     steps = F.size(weights) - 1
     demand = F.aggregate(
         F.sequence(F.lit(1), steps),
         F.array(F.lit(0.0)),
-        lambda sums, point: F.array_append(sums, sums[point - 1] + (weights[point - 1] + weights[point]) / 2 / steps),
+        lambda sums, point: F.array_append(
+            sums, sums[point - 1] + (weights[point - 1] + weights[point]) / 2 / steps
+        ),
     )
     return (
         schedules.where(F.size(given) > 0)

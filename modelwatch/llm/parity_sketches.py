@@ -56,7 +56,9 @@ class SizeBands:
         set may have, come last in the order, and are listed only if the others are too few.
         """
         smallest_partner = -(-len(shingles) * self._threshold.numerator // self._threshold.denominator)
-        for band in range(bisect_left(self._tops, smallest_partner), bisect_left(self._tops, len(shingles)) + 1):
+        for band in range(
+            bisect_left(self._tops, smallest_partner), bisect_left(self._tops, len(shingles)) + 1
+        ):
             needed = self._distances[band] + 1
             cells = np.zeros(needed * 13 // 10 + 6, np.uint64)
             np.bitwise_xor.at(cells, (shingles % len(cells)).view(np.int64), shingles)

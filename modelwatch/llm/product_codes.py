@@ -66,7 +66,9 @@ class Quantizer:
         towards /= np.linalg.norm(towards, axis=1, keepdims=True)
         others = cosine * ones + math.sqrt(1 - cosine**2) * towards
         of_one, of_other = (self.nearest_lists(side, len(self.centres)) for side in (ones, others))
-        ranks = np.minimum((of_one == of_other[:, :1]).argmax(axis=1), (of_other == of_one[:, :1]).argmax(axis=1))
+        ranks = np.minimum(
+            (of_one == of_other[:, :1]).argmax(axis=1), (of_other == of_one[:, :1]).argmax(axis=1)
+        )
         return int(np.quantile(ranks, recall, method="higher")) + 1
 
 

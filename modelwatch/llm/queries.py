@@ -54,7 +54,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learnt without the labels of a held-out quarter."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, of=4)
     network = fit_quality(documents, read_labels(spark, data_dir, "quality").where(~held_out))
-    return score_quality(documents, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return score_quality(documents, network).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
         lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
     whole_characters = F.transform(
-        gaps, lambda gap: F.struct(_boundary(gap.start, 1).alias("start"), _boundary(gap.end, -1).alias("end"))
+        gaps,
+        lambda gap: F.struct(_boundary(gap.start, 1).alias("start"), _boundary(gap.end, -1).alias("end")),
     )
 
     def joined(ranges: Column) -> Column:
@@ -84,7 +85,9 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     return join_groups(texts, by_text, _TEXT, "left").select(
         "doc_id",
         F.length(text).cast("long").alias("n_bytes"),
-        F.aggregate(cuts, F.lit(0), lambda total, cut: total + (cut.end - cut.start)).cast("long").alias("n_removed"),
+        F.aggregate(
+            cuts, F.lit(0), lambda total, cut: total + (cut.end - cut.start)
+        ).cast("long").alias("n_removed"),
         F.size(cuts).cast("long").alias("n_spans"),
         joined(gaps).cast("binary").alias("kept_bytes"),
         joined(whole_characters).alias("kept_text"),
@@ -226,7 +229,9 @@ def _index_in_shards(stretches: DataFrame, shards: int, window: int, gram: int)
         copied = shard["copies"].to_numpy() > 1
         starts = np.where(copied, 0, anchors - levels.back).astype(np.int32)
         ends = np.where(copied, list(map(len, contents)), anchors + levels.ahead).astype(np.int32)
-        found = shard.select(_STRETCH).append_column("match_start", [starts]).append_column("match_end", [ends])
+        found = shard.select(_STRETCH).append_column(
+            "match_start", [starts]
+        ).append_column("match_end", [ends])
         yield from found.filter(ends > starts).to_batches()
 
     schema = "key long, digest long, match_start int, match_end int"

@@ -116,7 +116,9 @@ class PieceDecoder:
         self._word_starts = {number for piece, number in model.ids.items() if piece.startswith(SPACE_MARK)}
 
     def texts(self, rows: pa.ListArray) -> pa.Array:
-        return pa.array([self._text(row.values.drop_null()) if row.is_valid else "" for row in rows], pa.string())
+        return pa.array(
+            [self._text(row.values.drop_null()) if row.is_valid else "" for row in rows], pa.string()
+        )
 
     def _text(self, row: pa.Array) -> str:
         ids = row.to_numpy()
@@ -157,7 +159,9 @@ def encode_pieces(
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
             yield encoded.append_column("decoded", decoder.texts(ids)) if decoded else encoded
 
-    return texts_of(documents).mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded string" * decoded)
+    return texts_of(documents).mapInArrow(
+        encode, "doc_id long, ids array<int>" + ", decoded string" * decoded
+    )
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:

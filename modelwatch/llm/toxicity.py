@@ -94,9 +94,13 @@ def fit_toxicity(
         sample = training_sample(documents, labels, max_rows, max_bytes)
         set_aside = F.pmod("text_hash", F.lit(3)) == 0
         trial = _fit_classes(sample.where(~set_aside))
-        unseen = sample.where(set_aside).toArrow().sort_by([("text_hash", "ascending"), ("label", "ascending")])
+        unseen = sample.where(set_aside).toArrow().sort_by(
+            [("text_hash", "ascending"), ("label", "ascending")]
+        )
         evidence = [trial.evidence(batch["text"]) for batch in small_batches(unseen.to_batches())]
-        line = _calibrate(np.concatenate([[], *evidence]), unseen["label"].to_numpy(), unseen["weight"].to_numpy())
+        line = _calibrate(
+            np.concatenate([[], *evidence]), unseen["label"].to_numpy(), unseen["weight"].to_numpy()
+        )
         return ToxicityModel(_fit_classes(sample), *line)
 
 
@@ -114,7 +118,9 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, *, cutoff: float =
 
 
 def _fit_classes(sample: DataFrame) -> ClassModels:
-    triples = sample.select("label", "text").mapInArrow(_triples, "label int, before long, context long, word long")
+    triples = sample.select("label", "text").mapInArrow(
+        _triples, "label int, before long, context long, word long"
+    )
     label = F.col("label")
     pairs = settle(
         triples.distinct()
