@@ -19,6 +19,9 @@ from modelwatch.llm.repeated_spans import remove_spans, repeated_spans
 from modelwatch.llm.sentence_pieces import encode_pieces
 from modelwatch.llm.toxicity import fit_toxicity, without_toxic
 
+# The shortest repeat that is cut: about fifty short words.
+PASSAGE_BYTES = 256
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows whose text a model, learnt from the labelled ones, does not find toxic."""
@@ -34,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur twice, and drop the rows of which that leaves nothing."""
-    cut = remove_spans(docs, repeated_spans(docs))
+    cut = remove_spans(docs, repeated_spans(docs, min_bytes=PASSAGE_BYTES))
     untouched, rest = F.col("n_removed") == 0, F.col("kept_text")
     shortened = F.col("original").withField("text", rest)
     if "n_chars" in docs.columns:
