@@ -6,7 +6,6 @@ partitioning. Here each row draws a number from its content, and the lowest draw
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -21,7 +20,7 @@ from modelwatch.scaling.scratch import materialize
 from modelwatch.session import block_rows, task_count
 from modelwatch.settings import SplitSettings
 
-DRAW = "_draw"
+DRAW = "random_draw"
 
 
 def with_random_draw(rows: DataFrame, seed: int, unique_key: Sequence[str] = ()) -> DataFrame:
@@ -34,7 +33,8 @@ def with_random_draw(rows: DataFrame, seed: int, unique_key: Sequence[str] = ())
         return rows.withColumn(DRAW, F.xxhash64(F.lit(seed), *unique_key))
     spark = rows.sparkSession
     copies, first, chunk = F.col("copies"), F.col("first"), block_rows(spark)
-    counted = rows.select(F.struct("*").alias("row")).groupBy("row").agg(F.count("*").alias("copies"))
+    whole_rows = rows.drop(DRAW).select(F.struct("*").alias("row"))
+    counted = whole_rows.groupBy("row").agg(F.count("*").alias("copies"))
     few = counted.where(copies <= chunk).withColumn("first", F.lit(0))
     many = (
         counted.where(copies > chunk)
@@ -60,20 +60,24 @@ def split_rows(
     by: Sequence[str] = (),
     stratify: str | None = None,
     unique_key: Sequence[str] = (),
+    keep_draw: bool = False,
 ) -> DataFrame:
     """Add ``split``, 'train' or 'test', holding out exactly the set share of each group.
 
     With ``stratify``, that column's classes keep their shares, by largest remainder with ties to
     the lower class. A group in which a class has just one row then gets a null ``split``.
+    ``keep_draw`` also returns ``DRAW``, which saves a later fit the shuffle of drawing again.
 
     The rows are not sorted. A histogram of their draws shows in which bucket a quota runs out,
-    and only the rows of that bucket, about the square root of all, are ranked.
+    and only the rows of that bucket, about the square root of all, are ranked. Buckets are ranges
+    of draws, so their number affects only the balance, and no group's split depends on another's.
     """
-    names = [quoted(name) for name in rows.columns]
+    names = [quoted(name) for name in rows.drop(DRAW).columns] + [DRAW] * keep_draw
     drawn = materialize(with_random_draw(rows, settings.seed, unique_key).withColumn("_all", F.lit(0)))
     by = list(by) or ["_all"]
     strata = [*by, stratify] if stratify else by
-    drawn = drawn.withColumn("_bucket", F.pmod(DRAW, F.lit(math.isqrt(drawn.count()) + 1)))
+    bucket_bits = drawn.count().bit_length() // 2 + 1
+    drawn = drawn.withColumn("_bucket", F.shiftright(DRAW, 64 - bucket_bits))
 
     histogram = drawn.groupBy(*strata, "_bucket").agg(F.count("*").alias("_rows"))
     sizes = histogram.groupBy(*strata).agg(F.sum("_rows").alias("_size"))

@@ -18,6 +18,7 @@ from modelwatch.functions.scores import predicted_class, settled
 from modelwatch.functions.values import all_finite
 from modelwatch.operators.quality import usable_rows
 from modelwatch.operators.splits import DRAW, with_random_draw
+from modelwatch.scaling.features import feature_array
 from modelwatch.settings import ModelSettings
 
 _VECTOR = "_features"
@@ -49,23 +50,28 @@ def fit(
 
     MLlib draws its samples per partition, so a seed alone does not fix the model. The rows are
     therefore laid out by their content, in a number of partitions that follows only from their
-    count: the same rows give the same model on any cluster.
+    count: the same rows give the same model on any cluster. That takes one shuffle if the rows
+    have kept the random draw of their split, and otherwise one more to draw.
     """
+    sample_rows = 0
     if isinstance(classifier, ModelSettings):
-        classifier = classifier_for(classifier)
-    examples = usable_rows(rows, features).select(*features, LABEL)
+        classifier, sample_rows = classifier_for(classifier), classifier.sample_rows
+    draw = [F.col(DRAW).cast("long")] if DRAW in rows.columns else []
+    examples = usable_rows(rows, features).select(feature_array(features).alias(_VECTOR), LABEL, *draw)
     count = examples.count()
     if count == 0:
         raise ValueError("there are no usable rows to learn from")
+    if not draw:
+        examples = with_random_draw(examples, seed=0)
+    if 0 < sample_rows < count:
+        examples, count = examples.where(F.pmod(DRAW, F.lit(count)) < sample_rows), sample_rows
 
     assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
     label = F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES)
     arranged = (
-        with_random_draw(examples, seed=0)
-        .repartition(_partitions_for(count), DRAW)
-        .sortWithinPartitions(DRAW, *examples.columns)
-        .transform(assembler.transform)
-        .select(_VECTOR, label)
+        examples.repartition(_partitions_for(count), DRAW)
+        .sortWithinPartitions(DRAW, _VECTOR, LABEL)
+        .select(array_to_vector(F.col(_VECTOR)).alias(_VECTOR), label)
         .persist()
     )
     classifier = (
@@ -86,11 +92,16 @@ def model_features(model: PipelineModel) -> list[str]:
     return model.stages[0].getInputCols()
 
 
+def with_feature_names(model: PipelineModel, names: Sequence[str]) -> PipelineModel:
+    """The same model, reading its features from columns with other names."""
+    return PipelineModel([VectorAssembler(inputCols=list(names), outputCol=_VECTOR), model.stages[-1]])
+
+
 def with_probability(rows: DataFrame, model: PipelineModel, output: str = PROBABILITY) -> DataFrame:
     """Add the fraud probability. Every row stays; it is null where a feature is not finite."""
     features = model_features(model)
     scorable = all_finite(features)
-    values = F.when(scorable, F.array(*features)).otherwise(F.array_repeat(F.lit(0.0), len(features)))
+    values = F.when(scorable, feature_array(features)).otherwise(F.array_repeat(F.lit(0.0), len(features)))
     transformed = model.stages[-1].transform(rows.withColumn(_VECTOR, array_to_vector(values)))
     probability = F.when(scorable, settled(vector_to_array(F.col(_CLASS_SHARES))[1]))
     return transformed.withColumn(output, probability).drop(_VECTOR, _CLASS_SHARES, "_votes", "_class")

@@ -24,13 +24,18 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The tree ensemble to fit: a random ``forest`` or gradient-``boosted`` trees."""
+    """The tree ensemble to fit: a random ``forest`` or gradient-``boosted`` trees.
+
+    Deep trees grow with their data, and MLlib holds them on one machine. A positive ``sample_rows``
+    bounds them, by learning from a repeatable sample of about that many rows. 0 learns from all.
+    """
 
     algorithm: str = "forest"
     trees: int = 100
     max_depth: int = 10
     max_bins: int = 32
     seed: int = 42
+    sample_rows: int = 0
 
     def __post_init__(self) -> None:
         if self.algorithm not in ("forest", "boosted"):

@@ -32,6 +32,15 @@ def test_only_the_seed_changes_the_choice(spark):
     assert sum(split == "test" for *_, split in reseeded) == 201
 
 
+def test_a_groups_split_ignores_the_rows_of_other_groups(spark):
+    rows = spark.range(6000).selectExpr("id", "if(id < 1000, 'a', 'b') AS model", "int(id % 9 = 0) AS label")
+    alone, together = (
+        rows_of(split_rows(some, by=["model"], stratify="label").where("model = 'a'"))
+        for some in (rows.where("model = 'a'"), rows)
+    )
+    assert alone == together
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_copies_of_a_row_are_drawn_one_by_one(spark):
     rows = frame(spark, "id int, x double", [(-1, NAN)] * 500 + [(i, None) for i in range(500)])
