@@ -12,6 +12,9 @@ DEFAULT_MODEL = "card-fraud"
 VERSION = "model_version"
 LOCAL_VERSION = "local"
 
+# The text of a CSV line that has more fields than its header.
+BROKEN_LINE = "broken_line"
+
 # The metrics that gates and votes look at, in the order in which they are checked.
 CORE_METRICS = ("accuracy", "precision", "recall", "f1_score")
 ALL_METRICS = (*CORE_METRICS, "roc_auc")
@@ -23,3 +26,8 @@ UPLOAD_HEADERS = {
     **{feature: feature.capitalize() for feature in FEATURES},
     LABEL: "Class",
 }
+
+
+def column_of_header(header: str) -> str:
+    """The transaction column that a header name stands for. Any other name stands for itself."""
+    return next((name for name, known in UPLOAD_HEADERS.items() if known == header), header)

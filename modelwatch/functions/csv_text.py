@@ -19,6 +19,21 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
+def field_count(line: Column) -> Column:
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.size(split_fields(line))).otherwise(commas + 1)
+
+
+def join_fields(fields: Column) -> Column:
+    """The line that ``split_fields`` takes apart into these fields."""
+
+    def quote(field: Column) -> Column:
+        enclosed = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[",]'), enclosed).otherwise(field)
+
+    return F.array_join(F.transform(fields, quote), ",")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     unquoted = F.replace(inner, F.lit('""'), F.lit('"'))

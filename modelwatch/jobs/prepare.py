@@ -7,20 +7,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.columns import FEATURES, LABEL
+from modelwatch.columns import BROKEN_LINE, FEATURES, LABEL
 from modelwatch.functions.maps import struct_of
 from modelwatch.functions.values import is_binary
 from modelwatch.operators import quality
 from modelwatch.operators.splits import split_rows
+from modelwatch.scaling.scratch import frees_scratch
 from modelwatch.settings import SplitSettings
 from modelwatch.sources.prepared import save_sets
 from modelwatch.sources.schemas import TRAIN
 from modelwatch.sources.sinks import write_json, write_parquet
-from modelwatch.sources.tables import read_table
+from modelwatch.sources.tables import literal_rows, read_table
 
 log = logging.getLogger(__name__)
 
 
+@frees_scratch
 def run_prepare(
     spark: SparkSession,
     transactions: str,
@@ -31,28 +33,28 @@ def run_prepare(
 ) -> DataFrame:
     """Validate labelled transactions, split them into train and test sets, and save both.
 
-    Rows without a valid label are quarantined. Missing features only warn, unless ``usable_only``
-    sends those rows to the quarantine too. With ``stratify``, both classes keep their shares, and
-    a class with a single row is an error.
+    Rows without a valid label, and overlong CSV lines, are quarantined. Missing features only warn,
+    unless ``usable_only`` sends those rows to the quarantine too. With ``stratify``, both classes
+    keep their shares, and a class with a single row is an error.
 
     Writes ``binary`` and ``csv`` (the sets), ``quarantine``, ``missing_values`` and ``result``.
     Returns the size of each set and of the quarantine, counted from what was written.
     """
-    rows = read_table(spark, transactions, TRAIN, fill=False)
-    rows = rows.select(*(name for name in TRAIN.columns if name in rows.columns))
-    problem = quality.training_problem() if usable_only else quality.label_problem()
-    accepted = quality.usable_rows(rows) if usable_only else rows.where(is_binary(LABEL))
-    if stratify:
-        _require_divisible_classes(accepted)
+    rows = read_table(spark, transactions, TRAIN, fill=False, keep_broken=True)
+    rows = rows.select(*(name for name in (*TRAIN.columns, BROKEN_LINE) if name in rows.columns))
+    cells = rows.drop(BROKEN_LINE)
+    _check_cells(cells, output, stratify)
 
-    gaps = write_json(quality.missing_values(rows), output, "missing_values")
-    warned = gaps.where(F.col("status") == "warning").take(len(rows.columns) + 1)
-    if warned:
-        log.warning("Missing values: %s", {gap.column_name: gap.missing_count for gap in warned})
-
-    rejected = rows.withColumn("reason", problem).where(problem.isNotNull())
-    quarantine = write_parquet(rejected, output, "quarantine")
-    sets = save_sets(split_rows(accepted, split, stratify=LABEL if stratify else None), output)
+    problem = quality.unless_broken(
+        rows, quality.training_problem() if usable_only else quality.label_problem()
+    )
+    quarantine = write_parquet(
+        rows.withColumn("reason", problem).where(problem.isNotNull()), output, "quarantine"
+    )
+    accepted = quality.usable_rows(cells) if usable_only else cells.where(is_binary(LABEL))
+    sets = save_sets(
+        split_rows(accepted, split, stratify=LABEL if stratify else None, keep_draw=True), output
+    )
 
     written = sets.select("split", LABEL).union(quarantine.select(F.lit("quarantine"), LABEL))
     sizes = [
@@ -66,7 +68,14 @@ def run_prepare(
     return write_json(result, output, "result").select(F.inline("splits"))
 
 
-def _require_divisible_classes(rows: DataFrame) -> None:
-    lonely = rows.groupBy(LABEL).count().where(F.col("count") == 1).first()
-    if lonely:
-        raise ValueError(f"class {lonely[LABEL]} has only one row and cannot be split")
+def _check_cells(rows: DataFrame, output: str, stratify: bool) -> None:
+    """From one scan, refuse a class that cannot be split and report the missing values."""
+    class_sizes = F.array(*(F.count_if(F.col(LABEL) == label) for label in (0, 1)))
+    counted = quality.missing_values(rows, class_sizes=class_sizes)
+    gaps = [gap.asDict() for gap in counted.collect()]
+    if stratify and 1 in gaps[0]["class_sizes"]:
+        raise ValueError(f"class {gaps[0]['class_sizes'].index(1)} has only one row and cannot be split")
+    report = literal_rows(rows.sparkSession, gaps, dict(counted.drop("class_sizes").dtypes))
+    write_json(report, output, "missing_values")
+    if warned := {gap["column_name"]: gap["missing_count"] for gap in gaps if gap["missing_count"]}:
+        log.warning("Missing values: %s", warned)

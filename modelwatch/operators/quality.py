@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwatch.columns import FEATURES, LABEL, PREDICTION, PROBABILITY
+from modelwatch.columns import BROKEN_LINE, FEATURES, LABEL, PREDICTION, PROBABILITY
 from modelwatch.functions.maps import struct_of
 from modelwatch.functions.values import all_finite, finite_or_null, is_binary, missing_cells, quoted
 from modelwatch.scaling.joins import lookup
@@ -15,22 +15,26 @@ from modelwatch.scaling.joins import lookup
 ALL_COLUMNS = "*"
 
 
-def missing_values(rows: DataFrame) -> DataFrame:
-    """Count the null or NaN cells of every column, and of ``ALL_COLUMNS``, in one scan."""
+def missing_values(rows: DataFrame, **extra: Column) -> DataFrame:
+    """Count the null or NaN cells of every column, and of ``ALL_COLUMNS``, in one scan.
+
+    Any ``extra`` aggregates share that scan, and are repeated in every row.
+    """
     counts = [
         f"count_if({quoted(name)} IS NULL OR isnan({quoted(name)}))"
         if data_type in ("double", "float")
         else f"count(*) - count({quoted(name)})"
         for name, data_type in rows.dtypes
     ]
-    counted = rows.selectExpr("count(*) AS row_count", f"array({', '.join(counts)}) AS counts")
+    aggregates = {"row_count": F.count("*"), "counts": F.expr(f"array({', '.join(counts)})"), **extra}
+    counted = rows.agg(*(value.alias(name) for name, value in aggregates.items()))
     overall = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
     per_column = F.map_from_arrays(
         F.lit([*rows.columns, ALL_COLUMNS]), F.array_append("counts", overall)
     )
-    listed = counted.select(F.explode(per_column).alias("column_name", "missing_count"), "row_count")
+    listed = counted.select(F.explode(per_column).alias("column_name", "missing_count"), "row_count", *extra)
     status = F.when(F.col("missing_count") > 0, "warning").otherwise("passed")
-    return listed.select("column_name", "row_count", "missing_count", status.alias("status"))
+    return listed.select("column_name", "row_count", "missing_count", status.alias("status"), *extra)
 
 
 def checksums(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -62,6 +66,13 @@ def training_problem(features: Sequence[str] = FEATURES) -> Column:
     return F.coalesce(label_problem(), feature_problem(features))
 
 
+def unless_broken(rows: DataFrame, problem: Column) -> Column:
+    """'broken_line' for the rows that stand for an overlong CSV line, and ``problem`` for all others."""
+    if BROKEN_LINE not in rows.columns:
+        return problem
+    return F.when(F.col(BROKEN_LINE).isNotNull(), "broken_line").otherwise(problem)
+
+
 def usable_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The rows that have a valid label and finite features."""
     return rows.where(is_binary(LABEL) & all_finite(features))

@@ -11,7 +11,7 @@ from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelwatch.filesystem import child, folder_for_now, make_temporary_folder
+from modelwatch.filesystem import child, exists, folder_for_now, make_temporary_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -38,17 +38,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def frees_scratch[**Arguments](work: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
-    """Make a job or operator compute its result at once, and keep nothing else in scratch space.
+    """Make a job or operator leave nothing in scratch space but, if need be, its result.
 
     The first argument of ``work`` must be the session or a DataFrame.
     """
 
     @wraps(work)
-    def run(first: SparkSession | DataFrame, *arguments, **options) -> DataFrame:
+    def run(first: SparkSession | DataFrame, /, *arguments, **options) -> DataFrame:
         spark = first.sparkSession if isinstance(first, DataFrame) else first
         path = scratch_path(spark, "result")
         with scratch_scope(spark):
             result = work(first, *arguments, **options)
+            scope_name = _scope.get().rpartition("/")[2]
+            if not any(scope_name in file for file in result.inputFiles()):
+                return result
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 
@@ -70,6 +73,23 @@ def materialize(rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Gathered:
+    """A scratch table that concurrent jobs add parts to, so that one scan reads them all."""
+
+    def __init__(self, empty: DataFrame) -> None:
+        self._empty = empty
+        self._path = scratch_path(empty.sparkSession, "parts")
+
+    def add(self, rows: DataFrame) -> None:
+        rows.select(*self._empty.columns).write.parquet(child(self._path, uuid.uuid4().hex))
+
+    def read(self) -> DataFrame:
+        spark = self._empty.sparkSession
+        if not exists(spark, self._path):
+            return self._empty
+        return spark.read.schema(self._empty.schema).parquet(self._path, recursiveFileLookup=True)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     if shared not in _own_folders:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.filesystem import child, matches
+from modelwatch.scaling.joins import salted_join
 
 SNAPSHOT_EVERY = 16
 
@@ -21,11 +22,13 @@ class KeyedTable:
     Each upsert adds a folder ``revision=N`` with just the changed keys, and counts once Spark has
     marked that folder complete. Every ``SNAPSHOT_EVERY``-th revision holds the whole table, which
     bounds what a reader merges. A table has one writer at a time, and keys are never null.
+    Set ``hot_keys`` if a key can hold a large share of the rows, and its joins are salted.
     """
 
     path: str
     key: Sequence[str]
     initial: DataFrame
+    hot_keys: bool = False
 
     def revisions(self) -> list[int]:
         """The numbers of the complete revisions, ascending."""
@@ -43,7 +46,7 @@ class KeyedTable:
             return rows
         changes = self._scan(later)
         newest = changes.groupBy(*self.key).agg(F.max("revision").alias("revision"))
-        return self._merge(rows, changes.join(newest, newest.columns, "left_semi"))
+        return self._merge(rows, self._filter(changes, newest, "left_semi"))
 
     def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
         """Replace the rows of every key in ``rows``, all together or not at all.
@@ -73,5 +76,10 @@ class KeyedTable:
 
     def _merge(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         names = self.initial.columns
-        kept = rows.join(changes.select(*self.key).distinct(), list(self.key), "left_anti")
+        kept = self._filter(rows, changes.select(*self.key).distinct(), "left_anti")
         return kept.select(*names).union(changes.select(*names))
+
+    def _filter(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return salted_join(
+            rows, keys, keys.columns, how
+        ) if self.hot_keys else rows.join(keys, keys.columns, how)

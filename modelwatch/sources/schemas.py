@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from modelwatch.columns import FEATURES, LABEL, MODEL, PREDICTION, PROBABILITY, VERSION
@@ -17,6 +17,7 @@ class Table:
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    hot_keys: bool = False
 
     @property
     def ddl(self) -> str:
@@ -30,6 +31,13 @@ class Table:
         """The same table, for a reader that can do without some more columns."""
         return replace(self, optional=(*self.optional, *names))
 
+    def with_features(self, features: Sequence[str]) -> Table:
+        """The same table, with other feature columns in place of the usual ones."""
+        others = {
+            name: kind for name, kind in self.columns.items() if name in features or name not in FEATURES
+        }
+        return replace(self, columns=others | dict.fromkeys(features, "double"))
+
     def requiring(self, *names: str) -> Table:
         """The same table, for a reader that needs some of its optional columns."""
         return replace(self, optional=tuple(n for n in self.optional if n not in names))
@@ -52,6 +60,7 @@ HOLDOUT = Table(
     {"txn_id": "bigint", MODEL: "string", **_FEATURES_AND_LABEL},
     optional=("txn_id",),
     key=(MODEL,),
+    hot_keys=True,
 )
 
 # New transactions that await a score.

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch import filesystem
-from modelwatch.columns import UPLOAD_HEADERS
 from modelwatch.filesystem import child
 from modelwatch.functions.values import as_ddl, quoted
+from modelwatch.sources.csv_files import scan_csv
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import Table
 
@@ -74,20 +74,23 @@ def read_table(
     defaults: Mapping[str, object] | None = None,
     fill: bool = True,
     spread: bool = False,
+    keep_broken: bool = False,
 ) -> DataFrame:
     """Read a file, a folder of files or a keyed table, binding columns by name.
 
-    The format follows from the extension. A missing path is an error, and so is an absent
-    required column, unless ``defaults`` has a value for it. Absent optional columns are null, or
-    stay absent without ``fill``. Undeclared columns follow the declared ones.
+    The format follows from the extension, and each file may have columns of its own. A missing
+    path is an error, and so is a required column that no file has, unless ``defaults`` has a
+    value for its gaps. Optional columns that no file has are null, or stay absent without
+    ``fill``. Undeclared columns follow the declared ones. See ``scan_csv`` for ``keep_broken``.
     """
     filesystem.require_path(spark, path)
-    rows = _scan(spark, path, table)
+    rows = _scan(spark, path, table, keep_broken)
     if spread:
         rows = spread_small_input(rows, path)
     for name, value in (defaults or {}).items():
-        if name not in rows.columns and value is not None:
-            rows = rows.withColumn(name, F.lit(value))
+        if value is not None:
+            given = _conversion(name, dict(rows.dtypes).get(name), table.columns[name])
+            rows = rows.withColumn(name, F.coalesce(F.expr(given), F.lit(value)))
     absent = [name for name in table.required if name not in rows.columns]
     if absent:
         raise ValueError(f"{path} lacks required columns: {', '.join(absent)}")
@@ -98,11 +101,12 @@ def conform(rows: DataFrame, table: Table, *, fill: bool = True) -> DataFrame:
     """Give rows a table's column order and types. A cell that cannot be converted becomes null."""
     found = dict(rows.dtypes)
     declared = [
-        f"{_conversion(name, found.get(name), data_type)} AS {name}"
+        f"{_conversion(name, found.get(name), data_type)} AS {quoted(name)}"
         for name, data_type in table.columns.items()
         if fill or name in found
     ]
-    others = [quoted(name) for name in found if name.lower() not in table.columns]
+    taken = {name.lower() for name in table.columns}
+    others = [quoted(name) for name in found if name.lower() not in taken]
     return rows.selectExpr(*declared, *others)
 
 
@@ -134,7 +138,7 @@ def read_first_usable(spark: SparkSession, paths: Sequence[str], table: Table) -
 
 def stored_copy(folder: str, name: str, table: Table, initial: DataFrame) -> KeyedTable:
     """A job's own copy of a table. It holds ``initial`` until the job first writes to it."""
-    return KeyedTable(child(folder, name), table.key, initial.select(*table.columns))
+    return KeyedTable(child(folder, name), table.key, initial.select(*table.columns), table.hot_keys)
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -165,28 +169,37 @@ def file_format(spark: SparkSession, path: str) -> str | None:
     return extension[1]
 
 
-def _scan(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def _scan(spark: SparkSession, path: str, table: Table, keep_broken: bool) -> DataFrame:
     if table.key and filesystem.exists(spark, child(path, "revision=*")):
-        return KeyedTable(path, table.key, empty_table(spark, table.columns)).read()
+        return KeyedTable(path, table.key, empty_table(spark, table.columns), table.hot_keys).read()
     match file_format(spark, path):
         case "parquet":
-            return spark.read.parquet(path)
+            return _scan_parquet(spark, path, table)
         case "json":
             return spark.read.schema(table.ddl).json(path, mode="FAILFAST")
         case "csv":
-            return _scan_csv(spark, path)
+            return scan_csv(spark, path, keep_broken=keep_broken)
         case _:
             raise FileNotFoundError(f"no data files in {path}")
 
 
-def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files that share one header, as text. Files with differing headers are uploads."""
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    names = {header: name for name, header in UPLOAD_HEADERS.items()}
-    return text.toDF(*(names.get(header, header) for header in text.columns))
+def _scan_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The columns of all files. Left alone, Spark would take those of one file and drop the others."""
+    rows = spark.read.parquet(path)
+    if len(rows.inputFiles()) < 2:
+        return rows
+    try:
+        return spark.read.parquet(path, mergeSchema=True)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    # The files disagree on a type. Spark widens each to the declared one, or fails where it cannot.
+    present = {name: kind for name, kind in table.columns.items() if name in (*rows.columns, *table.optional)}
+    return spark.read.schema(as_ddl(present)).parquet(path)
 
 
 def _conversion(name: str, found: str | None, declared: str) -> str:
+    name = quoted(name)
     if found is None:
         return f"CAST(NULL AS {declared})"
     if found == declared:

@@ -48,6 +48,13 @@ def land(file: Path, *lines: str) -> str:
     return str(file)
 
 
+def land_csv(file: Path, columns: Mapping[str, str], rows: Iterable[Mapping]) -> str:
+    """Write rows as CSV. ``columns`` maps each header name to the key that it is filled from."""
+    return land(
+        file, ",".join(columns), *(",".join(str(row[key]) for key in columns.values()) for row in rows)
+    )
+
+
 def txn(**values) -> dict:
     """A transaction that fits all four transaction tables, with every feature 0 unless given."""
     return {

@@ -22,8 +22,11 @@ def spark() -> Iterator[SparkSession]:
         .appName("modelwatch-tests")
         .config("spark.driver.memory", "8g")
         # Hundreds of distinct plans would overflow the default caches of generated code.
-        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=1g")
+        # Each runs once on a few rows, which never repays the optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=1g -XX:TieredStopAtLevel=1")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -36,15 +39,21 @@ def spark() -> Iterator[SparkSession]:
     yield session
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """Enough rows for baselines above a thousand values, and for a forest to learn something."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
 
 
 @pytest.fixture

@@ -7,7 +7,7 @@ import pytest
 from modelwatch.columns import FEATURES
 from modelwatch.filesystem import exists
 from modelwatch.operators.uploads import FEATURE_HEADERS
-from modelwatch.scaling.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope
+from modelwatch.scaling.scratch import CHECKPOINT_DIR, frees_scratch, materialize, scratch_path, scratch_scope
 from modelwatch.sources.schemas import BATCHES, TRAIN
 from modelwatch.sources.tables import read_first_usable, read_table
 from tests.building import INF, deliver, txn
@@ -60,3 +60,17 @@ def test_a_scope_frees_its_own_tables_and_no_others(spark):
         passing = materialize(spark.range(3)).inputFiles()
     assert passing and not any(exists(spark, file) for file in passing)
     assert lasting.count() == 3
+
+
+def test_a_job_keeps_only_its_result(spark):
+    taken = []
+
+    @frees_scratch
+    def job(session):
+        rows = materialize(session.range(3))
+        taken.extend(rows.inputFiles())
+        return rows.where("id > 0")
+
+    result = job(spark)
+    assert taken and not any(exists(spark, file) for file in taken)
+    assert rows_of(result) == [(1,), (2,)]
