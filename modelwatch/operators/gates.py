@@ -1,84 +1,75 @@
 """Promotion gates: minimum metrics, explainability and manual approval.
 
-Policies are configuration. They become constants of the plan, so checking every row under every
-policy needs no join. ``metrics`` is a map column, or a dict of columns, by metric name.
+``metrics`` is a map column, or a dict of columns, by metric name. A job's own policy is a constant
+of its plan. A table of policies stays a table, so the plan is the same for any number of them.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.columns import CORE_METRICS
-from modelwatch.functions.maps import map_of, struct_of
-from modelwatch.functions.values import all_of, nan_to_null
+from modelwatch.functions.maps import columns_as_map, map_of, or_empty, struct_of
+from modelwatch.functions.values import nan_to_null
+from modelwatch.scaling.joins import lookup
 from modelwatch.settings import GatePolicy
-
-MAX_POLICIES = 1000
+from modelwatch.sources.schemas import METRICS_TYPE
 
 Metrics = Column | Mapping[str, Column]
+# A policy, or a map column with the minimums of each row's policy.
+Minimums = GatePolicy | Column
 
-_CHECK = "metric string, metric_value double, threshold double, delta double, passed boolean"
+_UNSPECIFIED_FLAGS = {"require_metrics": False, "require_explainability": False, "require_approval": True}
+_POLICY_BLOCKS = 8
 
 
 class GateFailure(ValueError):
     """Raised in strict mode when a candidate misses a minimum."""
 
 
-def named_policies(table: DataFrame) -> dict[str, GatePolicy]:
-    """Read a policy table. An unspecified minimum is 0, and only approval is on unless specified."""
-    rows = table.take(MAX_POLICIES + 1)
-    if len(rows) > MAX_POLICIES:
-        raise ValueError(f"more than {MAX_POLICIES} policies; apply them in several parts")
-    return {
-        row.policy_name: GatePolicy(
-            minimums={
-                metric: 0.0 if minimum is None or math.isnan(minimum) else minimum
-                for metric, minimum in (row.minimums or {}).items()
-            },
-            require_metrics=bool(row.require_metrics),
-            require_explainability=bool(row.require_explainability),
-            require_approval=row.require_approval is not False,
-        )
-        for row in rows
-    }
-
+def under_each_policy(rows: DataFrame, policies: DataFrame) -> DataFrame:
+    """One row per row and policy, with the policy's name, ``minimums`` and flags.
 
-def under_each_policy(
-    rows: DataFrame,
-    keep: Sequence[str],
-    policies: Mapping[str, GatePolicy],
-    findings: Callable[[GatePolicy], Mapping[str, Column]],
-) -> DataFrame:
-    """One row per row and policy, with the kept columns, ``policy_name`` and the findings."""
-    if not policies:
-        return under_each_policy(rows.limit(0), keep, {"": GatePolicy()}, findings)
-    results = [struct_of({"policy_name": name, **findings(p)}) for name, p in policies.items()]
-    return rows.select(*keep, F.inline(F.array(*results)))
-
-
-def metric_checks(metrics: Metrics, policy: GatePolicy) -> Column:
-    """An array with the value, threshold, delta and verdict of each metric that a policy names."""
-    return F.array(*map(struct_of, _checks(metrics, policy))).cast(f"array<struct<{_CHECK}>>")
+    An unspecified minimum is 0, and only approval is on unless specified. Policies are joined in
+    blocks, by a broadcast while they are few.
+    """
+    minimums = F.transform_values(
+        or_empty(F.col("minimums")), lambda _, x: F.coalesce(nan_to_null(x), F.lit(0.0))
+    )
+    block = F.pmod(F.hash("policy_name"), F.lit(_POLICY_BLOCKS))
+    specified = policies.fillna(_UNSPECIFIED_FLAGS).withColumns({"minimums": minimums, "_block": block})
+    for_each_block = rows.withColumn("_block", F.explode(F.lit(list(range(_POLICY_BLOCKS)))))
+    return lookup(for_each_block, specified, ["_block"]).drop("_block")
+
+
+def metric_checks(metrics: Metrics, minimums: Minimums) -> Column:
+    """An array with the value, threshold, delta and verdict of each metric that has a minimum."""
+    if isinstance(minimums, GatePolicy):
+        minimums = map_of(
+            {name: float(least) for name, least in minimums.minimums.items()}
+        ).cast(METRICS_TYPE)
+    values = metrics if isinstance(metrics, Column) else map_of(metrics)
+    return F.transform(
+        F.map_entries(minimums),
+        lambda entry: struct_of({"metric": entry.key, **_check(values[entry.key], entry.value)}),
+    )
 
 
-def failed_metrics(metrics: Metrics, policy: GatePolicy) -> Column:
+def failed_metrics(metrics: Metrics, minimums: Minimums) -> Column:
     """The names of the metrics that miss their minimum, in the policy's order."""
-    names = [F.when(~check["passed"], check["metric"]) for check in _checks(metrics, policy)]
-    return F.array_compact(F.array(*names).cast("array<string>"))
+    return F.filter(metric_checks(metrics, minimums), lambda check: ~check.passed)["metric"]
 
 
-def meets_minimums(metrics: Metrics, policy: GatePolicy) -> Column:
-    return all_of(check["passed"] for check in _checks(metrics, policy))
+def meets_minimums(metrics: Metrics, minimums: Minimums) -> Column:
+    return F.forall(metric_checks(metrics, minimums), lambda check: check.passed)
 
 
 def passes_gate(policy: GatePolicy = GatePolicy()) -> Column:
     """Whether a row that holds the core metrics as columns meets a policy's minimums."""
-    return meets_minimums({name: F.col(name) for name in CORE_METRICS}, policy)
+    return meets_minimums(columns_as_map(CORE_METRICS), policy)
 
 
 def leading_features(importances: Column, count: int) -> Column:
@@ -111,25 +102,18 @@ def explainability(importances: Column, policy: GatePolicy = GatePolicy()) -> di
 
 def gate_verdicts(metrics: Metrics, importances: Column, policy: GatePolicy) -> dict[str, Column]:
     """Every gate's verdict. ``status`` reports both checks; the gates honour the policy's flags."""
-    return _verdicts(_gate_inputs(metrics, importances, policy))
+    flags = {name: F.lit(getattr(policy, name)) for name in _UNSPECIFIED_FLAGS}
+    explained = explainability(importances, policy)["passed"]
+    return _verdicts({"accurate": meets_minimums(metrics, policy), "explained": explained, **flags})
 
 
-def threshold_check(
-    runs: DataFrame, policies: Mapping[str, GatePolicy], *, strict: bool = False
-) -> DataFrame:
+def threshold_check(runs: DataFrame, policies: DataFrame, *, strict: bool = False) -> DataFrame:
     """One row per run, policy and metric. With ``strict``, any failure raises ``GateFailure``."""
-    metrics = F.col("metrics")
-
-    def findings(policy: GatePolicy) -> dict[str, Column]:
-        minimums = map_of(policy.minimums).cast("map<string,double>")
-        return {"minimums": minimums, "all_passed": meets_minimums(metrics, policy)}
-
-    check = _check(metrics[F.col("metric")], F.col("threshold"))
     checked = (
-        under_each_policy(runs, ["run_id", "metrics"], policies, findings)
-        .select("*", F.explode("minimums").alias("metric", "threshold"))
-        .withColumns(check)
-        .select("run_id", "policy_name", "metric", *check, "all_passed")
+        under_each_policy(runs.select("run_id", "metrics"), policies)
+        .withColumn("checks", metric_checks(F.col("metrics"), F.col("minimums")))
+        .withColumn("all_passed", ~F.array_contains("checks.passed", False))
+        .select("run_id", "policy_name", F.inline("checks"), "all_passed")
     )
     failure = checked.where(~F.col("passed")).first() if strict else None
     if failure:
@@ -140,24 +124,15 @@ def threshold_check(
     return checked
 
 
-def promotion_gates(runs: DataFrame, policies: Mapping[str, GatePolicy]) -> DataFrame:
+def promotion_gates(runs: DataFrame, policies: DataFrame) -> DataFrame:
     """The ``gate_verdicts`` of every run under every policy."""
-    inputs = partial(_gate_inputs, F.col("metrics"), F.col("importances"))
-    checked = under_each_policy(runs, ["run_id"], policies, inputs)
+    explained = explainability(F.col("importances"))["passed"].alias("explained")
+    paired = under_each_policy(runs.select("run_id", "metrics", explained), policies)
+    checked = paired.withColumn("accurate", meets_minimums(F.col("metrics"), F.col("minimums")))
     verdicts = _verdicts({name: F.col(name) for name in checked.columns})
     return checked.withColumns(verdicts).select("run_id", "policy_name", *verdicts)
 
 
-def _gate_inputs(metrics: Metrics, importances: Column, policy: GatePolicy) -> dict[str, Column]:
-    return {
-        "accurate": meets_minimums(metrics, policy),
-        "explained": explainability(importances, policy)["passed"],
-        "require_metrics": F.lit(policy.require_metrics),
-        "require_explainability": F.lit(policy.require_explainability),
-        "require_approval": F.lit(policy.require_approval),
-    }
-
-
 def _verdicts(inputs: Mapping[str, Column]) -> dict[str, Column]:
     metrics_gate = inputs["accurate"] | ~inputs["require_metrics"]
     explainability_gate = inputs["explained"] | ~inputs["require_explainability"]
@@ -172,16 +147,6 @@ def _verdicts(inputs: Mapping[str, Column]) -> dict[str, Column]:
     }
 
 
-def _checks(metrics: Metrics, policy: GatePolicy) -> list[dict[str, Column]]:
-    def value(name: str) -> Column:
-        return metrics[name] if isinstance(metrics, Column) else F.lit(metrics.get(name))
-
-    return [
-        {"metric": F.lit(name), **_check(value(name), F.lit(float(minimum)))}
-        for name, minimum in policy.minimums.items()
-    ]
-
-
 def _check(value: Column, threshold: Column) -> dict[str, Column]:
     """A metric that is absent, null or NaN fails."""
     value = nan_to_null(value)

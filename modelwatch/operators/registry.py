@@ -37,8 +37,10 @@ def list_versions(
     return registry.where(has_tags({k: v for k, v in wanted.items() if v is not None}))
 
 
-def tagged_metrics(metrics: Sequence[str] = CORE_METRICS) -> Column:
-    """A version's metric tags as a map of numbers, null where a tag is absent or no number."""
+def tagged_metrics(metrics: Sequence[str] | None = CORE_METRICS) -> Column:
+    """Some or, with None, all of a version's tags as a map of numbers; null where a tag is no number."""
+    if metrics is None:
+        return F.transform_values("tags", lambda _, text: as_number(text))
     return map_of({name: as_number(F.col("tags")[name]) for name in metrics})
 
 
@@ -63,7 +65,7 @@ def champion_overview(registry: DataFrame) -> DataFrame:
     )
 
 
-def contests(registry: DataFrame, metrics: Sequence[str], how: str = "inner") -> DataFrame:
+def contests(registry: DataFrame, metrics: Sequence[str] | None, how: str = "inner") -> DataFrame:
     """Each staged challenger beside its champion: versions, and metrics as two maps.
 
     A ``left`` join also keeps the challengers of models that have no champion.
@@ -87,6 +89,35 @@ def compare_challengers(registry: DataFrame, metrics: Sequence[str] = CORE_METRI
     )
 
 
+def compare_versions(
+    pairs: DataFrame, registry: DataFrame, metrics: Sequence[str] = CORE_METRICS
+) -> DataFrame:
+    """Add a ``comparison`` and a ``recommendation`` to any pairs of a model's versions.
+
+    The versions are ``challenger_version`` and ``champion_version``, whatever their roles. If
+    either is not registered, the recommendation is 'UNKNOWN_VERSION' and every entry is null.
+    """
+    known = registry.join(pairs.select(MODEL).distinct(), MODEL, "left_semi")
+    for side in ("challenger", "champion"):
+        versions = known.select(
+            MODEL, F.col("version_no").alias(f"{side}_version"), tagged_metrics(metrics).alias(side)
+        )
+        pairs = lookup(pairs, versions, [MODEL, f"{side}_version"], "left")
+    challenger, champion = F.col("challenger"), F.col("champion")
+    registered = challenger.isNotNull() & champion.isNotNull()
+    compared = F.transform_values(
+        comparison(challenger, champion, metrics), lambda _, entry: F.when(registered, entry)
+    )
+    recommendation = (
+        F.when(~registered, "UNKNOWN_VERSION")
+        .when(Plurality(metrics).promotes(challenger, champion), "PROMOTE")
+        .otherwise("REJECT")
+    )
+    return pairs.withColumns(
+        {"comparison": compared, "recommendation": recommendation}
+    ).drop(challenger, champion)
+
+
 def vote_on_challengers(registry: DataFrame, metrics: Sequence[str] = CORE_METRICS) -> DataFrame:
     """Each staged challenger's verdict under both voting rules."""
     challenger, champion = F.col("challenger"), F.col("champion")

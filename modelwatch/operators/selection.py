@@ -13,7 +13,7 @@ from modelwatch.functions.maps import map_of, override
 from modelwatch.functions.values import nan_to_null
 from modelwatch.operators import registry as versions
 from modelwatch.operators.gates import gate_verdicts, meets_minimums, under_each_policy
-from modelwatch.operators.succession import champions_met
+from modelwatch.operators.succession import champions_met, sitting_champions
 from modelwatch.operators.votes import Plurality, Vote, comparison
 from modelwatch.scaling.scratch import materialize
 from modelwatch.settings import GatePolicy
@@ -58,11 +58,15 @@ def decide(
     incumbents = versions.highest_versions(registry, rules.champion_tags).withColumn(
         "metrics", versions.tagged_metrics(vote.metrics)
     )
-    takes_over = _never if rules.policy.require_approval else vote.promotes
-    met = champions_met(candidates, incumbents, takes_over)
+    if rules.policy.require_approval:
+        met = sitting_champions(candidates, incumbents)
+    else:
+        met = champions_met(candidates, incumbents, vote.promotes)
 
     contested = F.col("champion_version").isNotNull()
-    action = _action(F.col("eligible"), vote.promotes(metrics, champion), rules.policy)
+    action = _action(
+        F.col("eligible"), vote.promotes(metrics, champion), F.lit(rules.policy.require_approval)
+    )
     request_id = F.sha2(F.concat_ws("/", "run_id", "version_no", MODEL), 256).substr(1, 32)
     return (
         candidates.join(met, [MODEL, "version_no"])
@@ -85,26 +89,19 @@ def decide(
     )
 
 
-def prospects(
-    registry: DataFrame, policies: Mapping[str, GatePolicy], vote: Vote = Plurality()
-) -> DataFrame:
+def prospects(registry: DataFrame, policies: DataFrame, vote: Vote = Plurality()) -> DataFrame:
     """What each policy would do with each staged challenger, if it alone were put forward now.
 
     The registry keeps no importances, so of the gates only the minimum metrics apply.
     """
     challenger, champion = F.col("challenger"), F.col("champion")
-    gated = [name for policy in policies.values() for name in policy.minimums]
-    voted = versions.contests(registry, [*vote.metrics, *gated], "left").withColumn(
-        "wins_vote", vote.promotes(challenger, champion)
-    )
-
-    def findings(policy: GatePolicy) -> dict[str, Column]:
-        eligible = meets_minimums(challenger, policy) if policy.require_metrics else F.lit(True)
-        action = _action(eligible, F.col("wins_vote"), policy)
-        return {"status": map_of(STATUS_OF_ACTION)[action], "action": action}
-
-    keep = [MODEL, "challenger_version", "champion_version"]
-    return under_each_policy(voted, keep, policies, findings)
+    contests = versions.contests(registry, None, "left")
+    voted = contests.withColumn("wins_vote", vote.promotes(challenger, champion))
+    eligible = meets_minimums(challenger, F.col("minimums")) | ~F.col("require_metrics")
+    action = _action(eligible, F.col("wins_vote"), F.col("require_approval"))
+    status = map_of(STATUS_OF_ACTION)[F.col("action")].alias("status")
+    decided = under_each_policy(voted, policies).withColumn("action", action)
+    return decided.select(MODEL, "challenger_version", "champion_version", "policy_name", status, "action")
 
 
 def registry_changes(decisions: DataFrame, registry: DataFrame) -> DataFrame:
@@ -145,14 +142,11 @@ def approval_requests(decisions: DataFrame, requester: str | None = None) -> Dat
     )
 
 
-def _action(eligible: Column, wins_vote: Column, policy: GatePolicy) -> Column:
+def _action(eligible: Column, wins_vote: Column, needs_approval: Column) -> Column:
     return (
         F.when(~eligible, "gate_failed")
         .when(F.col("champion_version").isNull(), "initial_champion")
         .when(~wins_vote, "no_promotion")
-        .otherwise("awaiting_human_review" if policy.require_approval else "auto_promotion")
+        .when(needs_approval, "awaiting_human_review")
+        .otherwise("auto_promotion")
     )
-
-
-def _never(challenger: Column, champion: Column) -> Column:
-    return F.lit(False)

@@ -64,6 +64,21 @@ def champions_met(candidates: DataFrame, incumbents: DataFrame, takes_over: Rule
     )
 
 
+def sitting_champions(candidates: DataFrame, incumbents: DataFrame) -> DataFrame:
+    """``champions_met`` where nobody takes over: all meet the incumbent, or else the first candidate."""
+    columns = [MODEL, "version_no", "metrics"]
+    rank = F.row_number().over(Window.partitionBy(MODEL).orderBy("version_no"))
+    ranked = incumbents.select(*columns).union(candidates.select(*columns)).withColumn("rank", rank)
+    firsts = ranked.where("rank = 1").select(MODEL, F.struct("version_no", "metrics").alias("first"))
+    champion = F.when(F.col("first.version_no") < F.col("version_no"), F.col("first"))
+    return lookup(candidates.select(MODEL, "version_no"), firsts, [MODEL]).select(
+        MODEL,
+        "version_no",
+        champion.version_no.alias("champion_version"),
+        champion.metrics.alias("champion_metrics"),
+    )
+
+
 def _winners(takes_over: Rule) -> Column:
     """The ``entries`` of a block that become champion, starting from the ``inherited`` one."""
 

@@ -29,7 +29,7 @@ VERSION_FILTERS = {
 
 def threshold_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every training run's metrics against the minimums of every policy."""
-    policies = gates.named_policies(load(spark, data_dir, POLICIES))
+    policies = load(spark, data_dir, POLICIES)
     return gates.threshold_check(load(spark, data_dir, RUNS), policies, strict=strict)
 
 
@@ -41,7 +41,7 @@ def explainability_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric, explainability and approval gates of every training run under every policy."""
-    policies = gates.named_policies(load(spark, data_dir, POLICIES))
+    policies = load(spark, data_dir, POLICIES)
     return gates.promotion_gates(load(spark, data_dir, RUNS), policies)
 
 
@@ -57,7 +57,7 @@ def promotion_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every policy would do with every staged challenger today, without changing anything."""
-    policies = gates.named_policies(load(spark, data_dir, POLICIES))
+    policies = load(spark, data_dir, POLICIES)
     return selection.prospects(load(spark, data_dir, REGISTRY), policies)
 
 

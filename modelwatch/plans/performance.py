@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import ALL_METRICS, MODEL, VERSION
 from modelwatch.functions.periods import with_week
 from modelwatch.functions.scores import class_support
 from modelwatch.operators import gates, metrics, votes
-from modelwatch.settings import GatePolicy
 from modelwatch.sources.schemas import POLICIES, SCORED
 from modelwatch.sources.tables import load
 
@@ -72,12 +71,9 @@ def weekly_gate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's live metrics of each week would still pass each policy."""
     keys = [MODEL, "week_start"]
     measured = metrics.all_metrics(with_week(load(spark, data_dir, SCORED)), keys)
-    policies = gates.named_policies(load(spark, data_dir, POLICIES))
     rounded = {name: F.round(name, 9) for name in ALL_METRICS}
-
-    def findings(policy: GatePolicy) -> dict[str, Column]:
-        failed = F.sort_array(gates.failed_metrics(rounded, policy))
-        return {"failed_metrics": F.array_join(failed, ","), "passed": F.size(failed) == 0}
-
-    checked = gates.under_each_policy(measured, [*keys, "row_count"], policies, findings)
+    failed = F.sort_array(gates.failed_metrics(rounded, F.col("minimums")))
+    checked = gates.under_each_policy(measured, load(spark, data_dir, POLICIES)).withColumns(
+        {"failed_metrics": F.array_join(failed, ","), "passed": F.size(failed) == 0}
+    )
     return checked.select(*keys, "policy_name", "row_count", "failed_metrics", "passed")

@@ -16,13 +16,14 @@ from tests.comparing import assert_rows, rows_of
 from tests.conftest import session_settings
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_unknown_metrics_fail_and_unspecified_minimums_are_zero(spark):
     policies = [
         {"policy_name": "p", "minimums": {"recall": 0.6, "precision": None, "accuracy": NAN}},
         {"policy_name": "empty", "minimums": {}},
         {"policy_name": "null"},
     ]
-    named = gates.named_policies(frame(spark, POLICIES, policies))
+    named = frame(spark, POLICIES, policies)
     scores = [metrics(0.0, 0.0, 0.6, 0.0), metrics(NAN, None, INF, 1.0), None]
     runs = frame(spark, RUNS, [run(number, "cards", s) for number, s in enumerate(scores)])
 
@@ -37,12 +38,23 @@ def test_unknown_metrics_fail_and_unspecified_minimums_are_zero(spark):
         ("null", "passed", True, False),
         ("p", "failed", True, False),
     ]
-    assert gates.promotion_gates(runs, {}).count() == 0
+    assert gates.promotion_gates(runs, named.limit(0)).count() == 0
+
+
+def test_thousands_of_policies_take_no_larger_plan_than_two(spark):
+    runs, plan_lines = frame(spark, RUNS, [run(1, "cards", metrics(0.5))]), set()
+    for count in (2, 2000):
+        policies = [{"policy_name": str(n), "minimums": {"recall": (n + 1) / count}} for n in range(count)]
+        verdicts = gates.promotion_gates(runs, frame(spark, POLICIES, policies))
+        plan = verdicts._jdf.queryExecution().optimizedPlan().toString()
+        plan_lines.add((plan.count("\n"), plan.count("lambdafunction")))
+        assert rows_of(verdicts.groupBy("status").count()) == [("failed", count / 2), ("passed", count / 2)]
+    assert len(plan_lines) == 1
 
 
 def test_strict_mode_stops_at_a_failed_check(spark):
     runs = frame(spark, RUNS, [run(1, "cards", metrics(0.9)), run(2, "cards", metrics(1, 1, 0.5, 1))])
-    policies = {"standard": GatePolicy()}
+    policies = frame(spark, POLICIES, [{"policy_name": "standard", "minimums": GatePolicy().minimums}])
     assert gates.threshold_check(runs.where("run_id = 1"), policies, strict=True).count() == 4
     with pytest.raises(gates.GateFailure, match="run 2 .* recall is 0.5"):
         gates.threshold_check(runs, policies, strict=True)
