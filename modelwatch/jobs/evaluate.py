@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from modelwatch.columns import ALL_METRICS, MODEL, VERSION
 from modelwatch.functions.maps import columns_as_map, entries_as_columns, struct_of
 from modelwatch.operators import gates, quality
-from modelwatch.operators.forests import StoredForests, score_with_every_forest, top_importances
+from modelwatch.operators.forests import (
+    StoredForests,
+    damaged_forests,
+    score_with_every_forest,
+    top_importances,
+)
 from modelwatch.operators.metrics import all_metrics, report_entries
+from modelwatch.scaling.scratch import frees_scratch, materialize
 from modelwatch.settings import GatePolicy
 from modelwatch.sources.schemas import FORESTS, HOLDOUT
 from modelwatch.sources.sinks import write_json, write_parquet
@@ -18,13 +24,15 @@ from modelwatch.sources.tables import read_table
 _FOREST = [MODEL, VERSION]
 
 
+@frees_scratch
 def run_evaluate(
     spark: SparkSession, forests: str, holdout: str, output: str, policy: GatePolicy = GatePolicy()
 ) -> DataFrame:
     """Measure every stored forest on its model's test set and check it against the gates.
 
     Writes ``reports``, one nested document per forest; ``quarantine``, the test rows that cannot
-    be used; and ``not_evaluated``, the forests without test rows and the models without a forest.
+    be used; and ``not_evaluated``, the forests that scored nothing and the models without a forest.
+    Both kinds of document name any ``damage`` that keeps some of a forest's trees from voting.
     Failing a gate is a result, not an error. Returns one row per evaluated forest.
     """
     stored = StoredForests(read_table(spark, forests, FORESTS))
@@ -35,11 +43,13 @@ def run_evaluate(
     measured = all_metrics(score_with_every_forest(quality.usable_rows(tests), stored), _FOREST)
     tracked = max(policy.min_tracked_features, GatePolicy.min_tracked_features)
     explained = measured.join(top_importances(stored.nodes, tracked), _FOREST)
-    reports = write_json(_reports(explained, policy), output, "reports")
+    damaged = materialize(damaged_forests(stored))
+    reports = write_json(_reports(explained.join(damaged, _FOREST, "left"), policy), output, "reports")
 
-    untested = stored.catalog.join(reports, _FOREST, "left_anti")
+    untested = stored.catalog.join(reports, _FOREST, "left_anti").join(damaged, _FOREST, "left")
+    reason = F.when(F.col("damage").isNull(), "no_usable_test_rows").otherwise("damaged_forest")
     unstored = tests.select(MODEL).distinct().join(stored.catalog, MODEL, "left_anti")
-    skipped = untested.withColumn("reason", F.lit("no_usable_test_rows")).unionByName(
+    skipped = untested.withColumn("reason", reason).unionByName(
         unstored.withColumn("reason", F.lit("no_stored_forest")), allowMissingColumns=True
     )
     write_json(skipped, output, "not_evaluated")
@@ -63,4 +73,6 @@ def _reports(evaluated: DataFrame, policy: GatePolicy) -> DataFrame:
         F.map_from_entries(importances).alias("feature_importance"),
         struct_of(gates.explainability(importances, policy)).alias("explainability"),
         struct_of(verdicts).alias("gates"),
+        "damaged_trees",
+        "damage",
     )

@@ -7,10 +7,13 @@ columns takes both from the arguments.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import (
+    BROKEN_LINE,
     DEFAULT_MODEL,
     FEATURES,
     LABEL,
@@ -19,6 +22,7 @@ from modelwatch.columns import (
     PREDICTION,
     PROBABILITY,
     VERSION,
+    column_of_header,
 )
 from modelwatch.functions.maps import struct_of
 from modelwatch.functions.scores import OUTCOMES, class_scores, class_support, outcome_counts, outcome_total
@@ -33,13 +37,14 @@ from modelwatch.operators.forests import (
 from modelwatch.operators.metrics import report_entries
 from modelwatch.operators.registry import CHAMPION_ROLE, champion_overview
 from modelwatch.scaling.joins import LookupTable
-from modelwatch.scaling.scratch import materialize
+from modelwatch.scaling.scratch import frees_scratch, materialize
 from modelwatch.sources.models import load_model
 from modelwatch.sources.schemas import BATCHES, FORESTS, REGISTRY
 from modelwatch.sources.sinks import publish_csv, publish_json, publish_quarantine, write_json, write_parquet
 from modelwatch.sources.tables import read_table
 
 
+@frees_scratch
 def run_inference(
     spark: SparkSession,
     batches: str,
@@ -48,18 +53,20 @@ def run_inference(
     output: str,
     model_name: str | None = None,
     batch_id: int = 0,
+    features: tuple[str, ...] = FEATURES,
 ) -> DataFrame:
     """Score each batch with its model's champion or, failing that, the model's local forest.
 
     Writes ``predictions`` (CSV), ``quarantine`` and ``summaries`` (JSON, with a classification
     report where there are labels). Returns one row per batch and model.
     """
-    rows = _read_batches(spark, batches, model_name, batch_id)
-    stored = StoredForests(read_table(spark, forests, FORESTS))
+    rows = _read_batches(spark, batches, model_name, batch_id, features)
+    stored = StoredForests(read_table(spark, forests, FORESTS), features)
     scored = score_with_champions(rows, read_table(spark, registry, REGISTRY), stored)
-    return _headline(publish_predictions(scored, output))
+    return _headline(publish_predictions(scored, output, features))
 
 
+@frees_scratch
 def run_saved_model_inference(
     spark: SparkSession,
     batches: str,
@@ -70,14 +77,18 @@ def run_saved_model_inference(
 ) -> DataFrame:
     """Score all batches with the first of some saved models that loads, bypassing the registry.
 
-    This serves any saved classifier, boosted trees included. Outputs are those of ``inference``.
+    This serves any saved classifier, on the features it was fitted to. Outputs are those of ``inference``.
     """
-    rows = _read_batches(spark, batches, model_name, batch_id)
     model, _ = load_model(spark, *models)
-    scored = training.score(rows.withColumn(VERSION, F.lit(LOCAL_VERSION)), model)
-    return _headline(publish_predictions(scored, output))
+    features = [column_of_header(name) for name in training.model_features(model)]
+    rows = _read_batches(
+        spark, batches, model_name, batch_id, features
+    ).withColumn(VERSION, F.lit(LOCAL_VERSION))
+    scored = training.score(rows, training.with_feature_names(model, features))
+    return _headline(publish_predictions(scored, output, features))
 
 
+@frees_scratch
 def run_role_champion_inference(
     spark: SparkSession,
     batches: str,
@@ -117,6 +128,7 @@ def run_role_champion_inference(
     return write_json(reported, output, "model_summaries").select(MODEL, by_class)
 
 
+@frees_scratch
 def run_shadow_scoring(
     spark: SparkSession,
     batches: str,
@@ -138,7 +150,7 @@ def run_shadow_scoring(
     return write_parquet(scored.drop(*FEATURES), output, "shadow_log")
 
 
-def publish_predictions(scored: DataFrame, output: str) -> DataFrame:
+def publish_predictions(scored: DataFrame, output: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Write scored rows, quarantine and summaries per batch, and return the summaries.
 
     A row that could not be scored appears in the predictions with empty scores, and in the
@@ -152,19 +164,22 @@ def publish_predictions(scored: DataFrame, output: str) -> DataFrame:
         .withColumn("accuracy", F.try_divide(F.col("tp") + F.col("tn"), outcome_total()))
         .withColumn("classification_report", report_entries())
     )
-    reason = F.when(F.col(VERSION).isNull(), "no_model").otherwise("unusable_features")
+    no_model = F.when(F.col(VERSION).isNull(), "no_model")
+    cause = F.coalesce(no_model, quality.feature_problem(features), F.lit("damaged_forest"))
+    reason = quality.unless_broken(scored, cause)
     unscored = scored.where(F.col(PREDICTION).isNull()).drop(PREDICTION, PROBABILITY)
-    publish_csv(scored, output, "predictions", "batch_id")
+    publish_csv(scored.drop(BROKEN_LINE), output, "predictions", "batch_id")
     publish_quarantine(unscored.withColumn("reason", reason), summaries.select("batch_id"), output)
     publish_json(summaries, output, "summaries", "batch_id")
     return summaries
 
 
 def _read_batches(
-    spark: SparkSession, path: str, model_name: str | None, batch_id: int
+    spark: SparkSession, path: str, model_name: str | None, batch_id: int, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     defaults = {MODEL: model_name, "batch_id": batch_id}
-    return read_table(spark, path, BATCHES, defaults=defaults, spread=True)
+    table = BATCHES.with_features(features)
+    return read_table(spark, path, table, defaults=defaults, spread=True, keep_broken=True)
 
 
 def _headline(summaries: DataFrame) -> DataFrame:

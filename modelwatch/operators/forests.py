@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES, LOCAL_VERSION, MODEL, PREDICTION, PROBABILITY, VERSION
 from modelwatch.functions.scores import predicted_class, settled
-from modelwatch.functions.values import all_finite
+from modelwatch.functions.values import all_finite, quoted
 from modelwatch.operators import tree_walk
 from modelwatch.operators.registry import CHALLENGER, CHAMPION, has_tags
 from modelwatch.operators.tree_walk import as_matrix, index_forest, mean_leaf_share
@@ -35,17 +35,28 @@ _BYTES_PER_NODE = 128
 
 
 class StoredForests:
-    """A table of forests. While they are few enough they are broadcast and no row is shuffled."""
+    """A table of forests. While they are few enough they are broadcast and no row is shuffled.
+
+    Narrow the table with ``only`` before scoring, so that retired forests do not count.
+    """
 
     def __init__(self, nodes: DataFrame, features: Sequence[str] = FEATURES) -> None:
         self.nodes = nodes
         self.features = tuple(features)
+        self._subsets: dict[LookupTable, StoredForests] = {}
 
     @property
     def catalog(self) -> DataFrame:
         """The model and version of each forest."""
         return self.nodes.select(*_FOREST).distinct()
 
+    def only(self, versions: LookupTable) -> StoredForests:
+        """The forests that a table's models and versions name. They are loaded once per table."""
+        if versions not in self._subsets:
+            used = versions.attach(self.nodes, _FOREST, "left_semi")
+            self._subsets[versions] = StoredForests(used, self.features)
+        return self._subsets[versions]
+
     def score(self, rows: DataFrame, version: str = VERSION, output: str = PROBABILITY) -> DataFrame:
         """Add the probability from the forest that a row's model and ``version`` column name.
 
@@ -56,7 +67,7 @@ class StoredForests:
         if self._broadcast_scorer is not None:
             return rows.withColumn(output, settled(self._broadcast_scorer(forest, values)))
         scored = self._score_in_blocks(rows.withColumns({"_forest": forest, "_values": values}))
-        return scored.select(*rows.columns, settled(F.col("_share")).alias(output))
+        return scored.select(*map(quoted, rows.columns), settled(F.col("_share")).alias(output))
 
     @cached_property
     def _keyed_nodes(self) -> DataFrame:
@@ -113,7 +124,7 @@ class StoredForests:
 
 def with_prediction(scored: DataFrame) -> DataFrame:
     """Put ``prediction`` before the probability it follows from."""
-    others = scored.drop(PREDICTION, PROBABILITY).columns
+    others = map(quoted, scored.drop(PREDICTION, PROBABILITY).columns)
     prediction = predicted_class(F.col(PROBABILITY)).alias(PREDICTION)
     return scored.select(*others, prediction, PROBABILITY)
 
@@ -148,7 +159,7 @@ def score_as_served(
     Every row stays. Those without a forest or without finite features get null scores.
     """
     unscored = rows.drop(VERSION, PREDICTION, PROBABILITY)
-    return with_prediction(forests.score(serving.attach(unscored, on, "left")))
+    return with_prediction(forests.only(serving).score(serving.attach(unscored, on, "left")))
 
 
 def score_with_champions(rows: DataFrame, registry: DataFrame, forests: StoredForests) -> DataFrame:
@@ -169,10 +180,12 @@ def score_with_shadow(rows: DataFrame, registry: DataFrame, forests: StoredFores
         version = F.col(VERSION).cast("long").alias(f"{name}_version")
         return stored_versions(registry, forests, stage).select(MODEL, version)
 
-    pairs = side("champion", CHAMPION).join(side("challenger", CHALLENGER), MODEL)
-    scored = lookup(rows.where(all_finite(forests.features)), pairs, [MODEL])
+    pairs = LookupTable(side("champion", CHAMPION).join(side("challenger", CHALLENGER), MODEL))
+    both = F.explode(F.array("champion_version", "challenger_version").cast("array<string>"))
+    in_use = forests.only(LookupTable(pairs.rows.select(MODEL, both.alias(VERSION))))
+    scored = pairs.attach(rows.where(all_finite(forests.features)), [MODEL])
     for name in ("champion", "challenger"):
-        scored = forests.score(scored, f"{name}_version", f"{name}_probability")
+        scored = in_use.score(scored, f"{name}_version", f"{name}_probability")
     served = predicted_class(F.col("champion_probability"))
     shadow = predicted_class(F.col("challenger_probability"))
     return scored.withColumns(
@@ -180,6 +193,24 @@ def score_with_shadow(rows: DataFrame, registry: DataFrame, forests: StoredFores
     )
 
 
+def damaged_forests(forests: StoredForests) -> DataFrame:
+    """The forests in which a row may fail to reach a leaf, with their ``damaged_trees`` and ``damage``."""
+    is_split = F.col("feature").isNotNull()
+    # In a whole tree every node but the root is named by exactly one split, so these hashes cancel.
+    own, left, right = (F.xxhash64(name) for name in ("node_no", "left_node", "right_node"))
+    links = F.when(is_split, own.bitwiseXOR(left).bitwiseXOR(right)).otherwise(own)
+    is_binary_tree = F.count("*") == 2 * F.count("feature") + 1
+    faults = {
+        "unknown_feature": F.bool_or(~F.col("feature").isin(*forests.features)),
+        "missing_threshold": F.bool_or(is_split & F.col("threshold").isNull()),
+        "missing_nodes": ~is_binary_tree | (F.bit_xor(links) != F.xxhash64(F.lit(0).cast("long"))),
+    }
+    found = F.array_compact(F.array(*(F.when(present, name) for name, present in faults.items())))
+    trees = forests.nodes.groupBy(*_FOREST, "tree_no").agg(found.alias("faults")).where(F.size("faults") > 0)
+    damage = F.sort_array(F.array_distinct(F.flatten(F.collect_set("faults"))))
+    return trees.groupBy(*_FOREST).agg(F.count("*").alias("damaged_trees"), damage.alias("damage"))
+
+
 def top_importances(
     nodes: DataFrame, count: int = 10, features: Sequence[str] = FEATURES
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Sending a batch of rows down the trees of one forest. This is the code that runs in a task.
 
 A node without a feature is a leaf. At any other, a row goes left if its value is at most the
-threshold, and otherwise right. In a damaged table that child can be missing; the row then reaches
-no leaf, and that tree has no say in its score.
+threshold, and otherwise right. In a damaged table that child can be missing, or the feature unknown;
+the row then reaches no leaf, and that tree has no say in its score.
 """
 
 from __future__ import annotations
@@ -24,17 +24,16 @@ def index_forest(nodes: pd.DataFrame, features: Sequence[str]) -> Forest:
     nodes = nodes.sort_values(["tree_no", "node_no"])
     places = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
     feature = pd.Index(features).get_indexer(nodes["feature"].fillna(features[0]))
-    if (feature < 0).any():
-        raise ValueError(f"a tree splits on the unknown feature {nodes['feature'][feature < 0].iloc[0]}")
 
     def child_places(side: str) -> np.ndarray:
         numbers = nodes[side].fillna(-1).astype("int64").mask(nodes["feature"].isna(), nodes["node_no"])
+        numbers = numbers.mask(feature < 0, -1)
         return np.append(places.get_indexer(pd.MultiIndex.from_arrays([nodes["tree_no"], numbers])), -1)
 
     return {
         "roots": np.flatnonzero(nodes["node_no"] == 0),
         "children": np.column_stack([child_places("right_node"), child_places("left_node")]).ravel(),
-        "feature": np.append(feature, 0),
+        "feature": np.append(feature.clip(0), 0),
         "threshold": np.append(nodes["threshold"].to_numpy(dtype="float64"), np.nan),
         "fraud_share": np.append(nodes["n_fraud"] / nodes["n_samples"], np.nan),
     }

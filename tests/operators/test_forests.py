@@ -1,17 +1,21 @@
 """Stored forests, and the models that MLlib fits."""
 
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from modelwatch.operators import training
-from modelwatch.operators.forests import StoredForests, score_with_champions, top_importances
+from modelwatch.operators.forests import StoredForests, damaged_forests, score_with_champions, top_importances
 from modelwatch.operators.metrics import all_metrics
+from modelwatch.operators.splits import split_rows
+from modelwatch.scaling.scratch import materialize
+from modelwatch.session import MAX_BROADCAST_BYTES
 from modelwatch.settings import ModelSettings
 from modelwatch.sources.models import load_model, save_model, saved_forest_nodes
 from modelwatch.sources.schemas import BATCHES, FORESTS, REGISTRY
-from tests.building import INF, NAN, frame, learnable, stump, txn, version
+from tests.building import INF, NAN, deliver, frame, learnable, stump, txn, version
 from tests.comparing import assert_rows, rows_of
+from tests.conftest import session_settings
 
 SMALL_FOREST = ModelSettings(trees=12, max_depth=4)
 
@@ -57,6 +61,41 @@ def test_a_tree_that_breaks_off_has_no_say(spark):
     assert rows_of(forests.score(rows), "v1", "fraud_probability") == [(-1.0, 0.2), (1.0, 0.8)]
 
 
+def on_unknown_feature(nodes):
+    return [{**node, "feature": node.get("feature") and "colour"} for node in nodes]
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_a_forest_with_an_unknown_feature_affects_only_its_own_rows(spark):
+    nodes = stump("cards", "local") + on_unknown_feature(stump("cards", "1") + stump("other", "local"))
+    rows = frame(spark, BATCHES, [txn(v1=1.0), txn(model_name="other")])
+    scored = score_with_champions(
+        rows, frame(spark, REGISTRY, []), StoredForests(frame(spark, FORESTS, nodes))
+    )
+    assert rows_of(scored, "model_name", "fraud_probability") == [("cards", 1.0), ("other", None)]
+
+
+def test_archived_forests_beyond_the_broadcast_limit_cause_no_shuffle(spark, tmp_path):
+    nodes = [node for number in range(300) for node in stump("cards", str(number))]
+    rows = spark.read.parquet(deliver(tmp_path / "batches", BATCHES, [txn(v1=1.0)]))
+    with session_settings(spark, {MAX_BROADCAST_BYTES: 2000}):
+        forests = StoredForests(frame(spark, FORESTS, nodes))
+        scored = score_with_champions(rows, frame(spark, REGISTRY, [version("cards", 7)]), forests)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("BroadcastExchange")
+    assert set(rows.inputFiles()) <= set(scored.inputFiles())
+    assert rows_of(scored, "model_version", "prediction") == [("7", 1)]
+
+
+def test_damage_is_named_per_forest(spark):
+    nodes = stump("cards", "1") + stump("cards", "2") + stump("cards", "2", tree=1)[:2]
+    nodes += on_unknown_feature(stump("cards", "3")) + stump("cards", "3", tree=1)[1:]
+    assert rows_of(damaged_forests(StoredForests(frame(spark, FORESTS, nodes)))) == [
+        ("cards", "2", 1, ["missing_nodes"]),
+        ("cards", "3", 2, ["missing_nodes", "unknown_feature"]),
+    ]
+
+
 def test_trees_that_gain_nothing_leave_importances_alone(spark):
     useless = stump("cards", "1", 3, 3, tree=1) + stump("cards", "2", 3, 3)
     on_amount = [{**node, "feature": node.get("feature") and "amount"} for node in stump("cards", "1")]
@@ -104,6 +143,15 @@ def test_models_learn_and_keep_unscorable_rows(examples, unseen, kind):
     assert all_metrics(scored).first().roc_auc > 0.95
 
 
+def test_rows_that_kept_their_draw_are_shuffled_once_and_can_be_sampled(examples, monkeypatch):
+    seen = []
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda _, rows: seen.append(rows))
+    prepared = materialize(split_rows(examples, keep_draw=True))
+    training.fit(prepared, ModelSettings(sample_rows=100))
+    assert seen[0].select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert 70 < seen[0].count() < 130
+
+
 def test_a_model_that_saw_no_fraud_never_suspects_one(examples, unseen):
     model = training.fit(examples.where("is_fraud = 0"), SMALL_FOREST)
     assert {p for _, p in probabilities(training.score(unseen, model))} == {None, 0.0}
