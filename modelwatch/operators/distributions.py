@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES
-from modelwatch.scaling.features import FEATURE_NO, both_sides, feature_name
+from modelwatch.scaling.features import both_sides, feature_name
+from modelwatch.scaling.joins import lookup
+from modelwatch.scaling.ordered import count_below
 from modelwatch.scaling.run_arrays import compare
-from modelwatch.scaling.sorted_values import MOMENTS, measure_slices, with_pooled_moments
+from modelwatch.scaling.scratch import materialize
+from modelwatch.scaling.sorted_values import MOMENTS, SlicedRuns, packed_runs, with_pooled_moments
 
 # A baseline that hardly varies would make any distance look huge, so its deviation has a floor.
 MIN_SCALE = 0.001
@@ -60,21 +64,113 @@ def compare_features(
     - ``chi_square``, the fit to the baseline's shares, null if the baseline lacks a value;
     - ``share_base`` and ``share_cur`` of the higher value, if there are at most two.
 
-    All are exact, unless ``points`` thins the values as described at ``measure_slices``.
+    All are exact, unless ``points`` thins the values as described at ``packed_runs``.
     """
     sides = both_sides(baseline, current, [*by, *features], periods)
-    result = {**dict(sides.select(*periods).dtypes), **MOMENTS}
+    return _compare_runs(
+        packed_runs(sides, [*by, *periods, "is_base"], features, points), by, periods, features
+    )
+
+
+def compare_with_packed(
+    baseline_runs: DataFrame, current: DataFrame, by: Sequence[str], periods: Sequence[str] = ()
+) -> DataFrame:
+    """``compare_features`` for a baseline that went through ``packed_runs`` once, to serve many times."""
+    current_runs = packed_runs(current, [*by, *periods], FEATURES)
+    return _compare_runs(
+        both_sides(baseline_runs, current_runs, baseline_runs.columns, periods), by, periods, FEATURES
+    )
+
+
+def _compare_runs(
+    runs: DataFrame, by: Sequence[str], periods: Sequence[str], features: Sequence[str]
+) -> DataFrame:
+    sliced = SlicedRuns(runs, by, [*periods, "is_base"])
+    result = {**dict(runs.select(*sliced.samples).dtypes), **MOMENTS}
     result |= {name: data_type for name, (data_type, _) in _PARTS.items()}
-    parts = measure_slices(sides, by, [*periods, "is_base"], features, compare, result, points)
+    keys = [*sliced.series, *periods]
+    if sliced.cuts is None:
+        combined = _combine(sliced.measure(compare, result), keys)
+    else:
+        combined = _combine_slices(sliced, result, keys)
+    statistics = [value.alias(name) for name, value in _statistics().items()]
+    return combined.select(*by, *periods, feature_name(features), "n_base", "n_cur", *statistics)
 
-    keys = [*by, *periods, FEATURE_NO]
-    deviation = F.sqrt(F.sum("squares") / F.sum("weight"))
-    combined = with_pooled_moments(parts, keys).groupBy(*keys).agg(
+
+def _combine(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    deviation = F.sqrt(F.try_divide(F.sum("squares"), F.sum("weight")))
+    return with_pooled_moments(parts, keys).groupBy(*keys).agg(
         F.greatest(deviation, F.lit(MIN_SCALE)).alias("scale"),
         *(combine(name).alias(name) for name, (_, combine) in _PARTS.items()),
     )
-    statistics = [value.alias(name) for name, value in _statistics().items()]
-    return combined.select(*by, *periods, feature_name(features), "n_base", "n_cur", *statistics)
+
+
+def _combine_slices(sliced: SlicedRuns, result: dict[str, str], keys: Sequence[str]) -> DataFrame:
+    """A period skips most slices, so the baseline's own figures and the skipped areas are added here."""
+    is_base, series, columns = F.col("is_base"), sliced.series, sliced.occupied.columns
+    baseline = _in_every_slice(sliced.cuts.attach(sliced.occupied.where(is_base), series)).select(*columns)
+    steps = materialize(_steps(sliced, baseline))
+    crossings = steps.where(F.col("crossing").isNotNull()).withColumns(
+        {"slice": F.col("crossing"), "below": F.col("upto")}
+    )
+    visits = baseline.where("below = upto").union(crossings.select(*columns))
+    parts = materialize(sliced.measure(partial(compare, with_baselines=True), result, visits))
+
+    of_baseline = ["scale", "base_levels"]
+    current = parts.where(~is_base).unionByName(steps.select(*keys, "area"), allowMissingColumns=True)
+    figures = _combine(parts.where(is_base), series).select(*series, *of_baseline)
+    return lookup(_combine(current, keys).drop(*of_baseline), figures, series)
+
+
+def _in_every_slice(occupied: DataFrame) -> DataFrame:
+    """Extend a sample's occupied slices, which have their ``_cuts``, by the empty ones around them."""
+    own, number = F.col("slice"), F.col("number")
+    first = F.when(F.col("below") == 0, 0).otherwise(own)
+    last = F.coalesce(F.col("next_slice") - 1, F.size("_cuts"))
+    upto = F.when(number < own, 0).otherwise(F.col("upto"))
+    return occupied.withColumn("number", F.explode(F.sequence(first, last))).withColumns(
+        {
+            "below": F.when(number == own, F.col("below")).otherwise(upto),
+            "upto": upto,
+            "mass": F.when(number < own, 0.0).otherwise(F.col("mass")),
+            "slice": number,
+        }
+    )
+
+
+def _steps(sliced: SlicedRuns, baseline: DataFrame) -> DataFrame:
+    """For each slice that a period occupies, the ``area`` in the slices that it then skips.
+
+    The period's curve is level there while the baseline's rises, so they meet in one slice at
+    most, the ``crossing``, which has to be visited. On either side of it, the area follows from the
+    baseline's running counts and sums. A period's first slice also covers all slices before it.
+    """
+    in_order = F.sort_array(
+        F.collect_list(F.expr("struct(slice, upto / total AS share, mass / total AS mass)"))
+    )
+    curves = baseline.groupBy(*sliced.series).agg(
+        in_order["share"].alias("shares"), in_order["mass"].alias("masses")
+    )
+    periods = lookup(
+        sliced.occupied.where("NOT is_base"), sliced.cuts.attach(curves, sliced.series), sliced.series
+    )
+
+    def surplus(end: Column, level: Column | int) -> Column:
+        """The integral of the baseline's curve less a level, up to the end of a slice."""
+        reach = F.coalesce(F.get("_cuts", end) - F.col("_cuts")[0], F.lit(0.0))
+        return F.coalesce(reach * (F.get("shares", end) - level) - F.get("masses", end), F.lit(0.0))
+
+    own, level, crossing = F.col("slice"), F.col("upto") / F.col("total"), F.col("crossing")
+    last = F.coalesce(F.col("next_slice") - 1, F.size("_cuts"))
+    start, end = surplus(own, level), surplus(last, level)
+    around_crossing = F.abs(surplus(crossing - 1, level) - start) + F.abs(end - surplus(crossing, level))
+    before = F.when(F.col("below") == 0, surplus(own - 1, 0)).otherwise(0.0)
+    return (
+        count_below(periods, "shares", level, "crossing", sliced.most_cuts + 1)
+        .withColumn("crossing", F.when(crossing.between(own + 1, last) & (level < 1), crossing))
+        .withColumn("area", before + F.nvl2(crossing, around_crossing, F.abs(end - start)))
+        .drop("shares", "masses", "_cuts")
+    )
 
 
 def _statistics() -> dict[str, Column]:

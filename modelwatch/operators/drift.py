@@ -12,43 +12,15 @@ from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES, MODEL, PREDICTION, PROBABILITY, VERSION
 from modelwatch.functions.pvalues import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
-from modelwatch.functions.values import is_finite, quoted, ratio_or_zero
-from modelwatch.operators.distributions import MIN_SCALE, compare_features
+from modelwatch.functions.values import is_finite, ratio_or_zero
+from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.forests import StoredForests, score_with_every_forest
-from modelwatch.scaling.features import FEATURE_NO, both_sides, feature_cells, feature_figures
+from modelwatch.scaling.features import both_sides
 from modelwatch.scaling.joins import lookup
 from modelwatch.scaling.scratch import materialize
 from modelwatch.settings import DriftRules
 
 _KS_POINTS = 256
-_WASSERSTEIN_RESOLUTION = 0.009
-
-
-def compare_few_valued_features(
-    baseline: DataFrame,
-    current: DataFrame,
-    by: Sequence[str] = (),
-    periods: Sequence[str] = (),
-    features: Sequence[str] = FEATURES,
-    max_levels: int = DriftRules.max_levels,
-) -> DataFrame:
-    """``compare_features`` where both sides together have at most ``max_levels`` values.
-
-    A rough count on the baseline rules out the continuous features first, so the current rows
-    are read for only a few columns.
-    """
-    # Each value sets one of 64 bits by its hash, so there are no fewer values than set bits.
-    bit = F.expr("IF(value IS NULL, 0, shiftleft(1L, int(xxhash64(value) & 63)))")
-    candidates = (
-        feature_cells(baseline, by, features)
-        .groupBy(*by, FEATURE_NO)
-        .agg(F.bit_count(F.bit_or(bit)).alias("at_least"))
-        .where(F.col("at_least") <= max_levels)
-        .agg(F.collect_set(FEATURE_NO))
-    )
-    names = [features[number] for number in sorted(candidates.first()[0])] or features[:1]
-    compared = compare_features(baseline, current, by, periods, names)
-    return compared.where(F.col("levels") <= max_levels)
 
 
 def is_distant(distance: Column | str, rules: DriftRules = DriftRules()) -> Column:
@@ -198,30 +170,6 @@ def score_drift(baseline: DataFrame, current: DataFrame, forests: StoredForests)
     return compared.join(averages, keys).select(*keys, "n_base", "n_cur", *figures, "ks_statistic")
 
 
-def approximate_wasserstein(
-    baseline: DataFrame,
-    current: DataFrame,
-    by: Sequence[str] = (),
-    periods: Sequence[str] = (),
-    features: Sequence[str] = FEATURES,
-) -> DataFrame:
-    """The normalized Wasserstein ``distance`` to within 0.01 plus half a percent.
-
-    Values first move to a grid of 0.009 baseline standard deviations, so that a task hands on
-    about a thousand counts per feature and period. The grid has no ends: long tails lose nothing.
-    """
-    step = F.greatest(F.stddev_pop("value"), F.lit(MIN_SCALE)) * _WASSERSTEIN_RESOLUTION
-    grids = feature_figures(baseline, by, features, {"_steps": step})
-    snapped = {
-        name: F.expr(f"rint({quoted(name)} / _steps[{number}]) * _steps[{number}]")
-        for number, name in enumerate(features)
-    }
-    sides = (grids.attach(side, by).withColumns(snapped) for side in (baseline, current))
-    compared = compare_features(*sides, by, periods, features)
-    distance = F.col("wasserstein").alias("distance")
-    return compared.select(*periods, *by, "feature", "n_base", "n_cur", distance)
-
-
 def approximate_ks(
     baseline: DataFrame,
     current: DataFrame,

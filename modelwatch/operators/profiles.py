@@ -12,7 +12,7 @@ from modelwatch.columns import FEATURES, LABEL, PROBABILITY
 from modelwatch.scaling.features import FEATURE_NO, both_sides, feature_cells, feature_figures, feature_name
 from modelwatch.scaling.run_arrays import describe
 from modelwatch.scaling.sketches import quantiles, sketch_features
-from modelwatch.scaling.sorted_values import MOMENTS, measure_slices, with_pooled_moments
+from modelwatch.scaling.sorted_values import MOMENTS, SlicedRuns, packed_runs, with_pooled_moments
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 QUARTILES_AND_TAILS = {"q01": 0.01, **QUARTILES, "q99": 0.99}
@@ -27,7 +27,8 @@ def describe_features(
     """
     keys = [*by, FEATURE_NO]
     result = {**MOMENTS, **dict.fromkeys(["min_value", "max_value", *QUARTILES], "double")}
-    parts = measure_slices(rows, by, (), features, partial(describe, quantiles=QUARTILES), result)
+    runs = SlicedRuns(packed_runs(rows, by, features), by)
+    parts = runs.measure(partial(describe, quantiles=QUARTILES), result)
     return with_pooled_moments(parts, keys).groupBy(*by, feature_name(features)).agg(
         F.sum("weight").alias("n"),
         F.max("mean").alias("mean"),

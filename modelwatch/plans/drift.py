@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.columns import MODEL
 from modelwatch.functions.periods import with_week
-from modelwatch.operators import drift, profiles
+from modelwatch.operators import drift, profiles, value_counts
 from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.forests import StoredForests
 from modelwatch.sources.schemas import BATCHES, FORESTS, HOLDOUT, RUNS, SCORED, Table
@@ -75,7 +75,7 @@ def drift_onset(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_wasserstein_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of every feature's normalized Wasserstein distance for each scored batch."""
     baseline, current = _sides(spark, data_dir, SCORED)
-    estimated = drift.approximate_wasserstein(baseline, current, [MODEL], ["batch_id"])
+    estimated = value_counts.approximate_wasserstein(baseline, current, [MODEL], ["batch_id"])
     return estimated.withColumn("drifted", drift.is_distant("distance"))
 
 
@@ -120,6 +120,6 @@ def _compared_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _few_valued_by_week(spark: SparkSession, data_dir: str, max_levels: int) -> DataFrame:
     baseline, current = load(spark, data_dir, HOLDOUT), with_week(load(spark, data_dir, SCORED))
-    return drift.compare_few_valued_features(
+    return value_counts.compare_few_valued_features(
         baseline, current, [MODEL], ["week_start"], max_levels=max_levels
     )

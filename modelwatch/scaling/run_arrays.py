@@ -101,8 +101,11 @@ def describe(part: Slices, quantiles: Mapping[str, float]) -> pa.Table:
     return _with_columns(part.keys, **part.moments(), **extremes, **parts)
 
 
-def compare(part: Slices) -> pa.Table:
-    """Each slice's contributions to comparing its current samples with the one that ``is_base``."""
+def compare(part: Slices, *, with_baselines: bool = False) -> pa.Table:
+    """Each slice's contributions to comparing its current samples with the one that ``is_base``.
+
+    ``with_baselines`` adds each baseline's comparison with itself, which holds its own figures.
+    """
     is_base = part.keys["is_base"].to_numpy()
     own = np.arange(len(is_base))
     of_slice = np.full(len(own), -1)
@@ -122,7 +125,7 @@ def compare(part: Slices) -> pa.Table:
     gap_below = (upto - tied) / n_base - (part.upto - part.count) / n_cur
     nonzero_p, is_highest = np.where(tied > 0, p, 1), (upto == n_base) & (part.upto == n_cur)
     return _with_columns(
-        part.keys.drop_columns("is_base"),
+        part.keys,
         **{name: figures[bases] for name, figures in part.moments().items()},
         n_base=part.sizes[bases],
         n_cur=part.sizes,
@@ -136,7 +139,7 @@ def compare(part: Slices) -> pa.Table:
         highest_base=part.max(p * is_highest),
         highest_cur=part.max(q * is_highest),
         area=_areas(part, bases, step, has_step),
-    ).filter(bases != own)
+    ).filter((bases != own) | (is_base & with_baselines))
 
 
 def _areas(part: Slices, bases: np.ndarray, step: np.ndarray, has_step: np.ndarray) -> np.ndarray:

@@ -6,7 +6,8 @@ hash probe, a shuffled row and a row comparison per cell. Instead:
 1. Each scan task sorts its columns and emits *runs*: arrays of distinct values with counts.
    Repeated values, however many, shrink to one entry before the shuffle.
 2. A *series*, one feature of one group, that is too long for a task is cut into slices by value.
-   Running totals over the slices tell each one how many values lie below and above it.
+   A sample visits only the slices in which it has values, and brings along how many of its
+   values lie below and above, so the work stays linear however many samples there are.
 3. Slices are shuffled into bundles of bounded size, and a task merges and measures one bundle at
    a time. Many small series, such as those of merchants, share a bundle.
 
@@ -16,7 +17,7 @@ The caller then adds up the slices' partial results with an ordinary aggregation
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from modelwatch.functions.values import as_ddl, computed_once
 from modelwatch.scaling import run_arrays
 from modelwatch.scaling.features import FEATURE_NO, feature_array
-from modelwatch.scaling.joins import LookupTable, join_groups
+from modelwatch.scaling.joins import LookupTable
 from modelwatch.scaling.ordered import SAMPLES_PER_SLICE, count_below, cut_points
 from modelwatch.scaling.run_arrays import Slices, pack
 from modelwatch.scaling.scratch import materialize
@@ -40,65 +41,118 @@ MOMENTS = {"weight": "bigint", "mean": "double", "squares": "double"}
 _INFINITY = float("inf")
 
 
-def measure_slices(
-    rows: DataFrame,
-    by: Sequence[str],
-    samples: Sequence[str],
-    features: Sequence[str],
-    measure: Callable[[Slices], pa.Table],
-    result: Mapping[str, str],
-    points: int | None = None,
+def packed_runs(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], points: int | None = None
 ) -> DataFrame:
-    """Apply ``measure`` to every slice of every feature of every group.
+    """The runs of every key and feature.
 
-    The columns ``samples`` tell apart what is measured together within a group. The outcome has
-    ``by``, ``FEATURE_NO`` and the typed columns ``result``. With ``points``, runs are thinned to
-    that length, which lowers a cumulative distribution by less than ``1 / points``.
+    With ``points``, runs are thinned to that length, which lowers a cumulative distribution by
+    less than ``1 / points``.
     """
-    spark, series = rows.sparkSession, [*by, FEATURE_NO]
-    slice_values = 5 * block_rows(spark)
-    runs = materialize(_packed(rows, [*by, *samples], features, points), long_rows=True)
-
-    lengths = runs.groupBy(*series).agg(F.sum("length").alias("length"))
-    total, longest = (n or 0 for n in lengths.agg(F.sum("length"), F.max("length")).first())
-    if longest > 3 * slice_values:
-        cuts = _sampled_cuts(runs, series, slice_values)
-        pieces = materialize(_cut_runs(runs, cuts, series, samples), long_rows=True)
-        pieces = _merge_runs_on_cuts(pieces).unionByName(_stand_ins(pieces, cuts, series, samples))
-    else:
-        pieces = runs.withColumns({"lo": F.lit(-_INFINITY), "hi": F.lit(_INFINITY)})
-
-    def measure_runs(table: pa.Table) -> pa.Table:
-        return measure(Slices(table, series, samples))
-
-    bundles = 1 + total // (slice_values // 10)
-    bundle = F.pmod(F.xxhash64(*series, "hi"), F.lit(bundles)).alias("bundle")
-    return (
-        pieces.select(bundle, *series, *samples, "lo", "hi", "values", "counts")
-        .repartition(min(bundles, 2 * task_count(spark)), "bundle")
-        .groupBy("bundle")
-        .applyInArrow(measure_runs, as_ddl({**dict(runs.select(*series).dtypes), **result}))
-    )
+    arrays = {FEATURE_NO: "int", "values": "array<double>", "counts": "array<bigint>"}
+    schema = as_ddl({**dict(rows.select(*keys).dtypes), **arrays})
+    packer = partial(pack, buffer_rows=block_rows(rows.sparkSession), points=points)
+    runs = rows.select(*keys, feature_array(features).alias("cells")).mapInArrow(packer, schema)
+    return materialize(runs.withColumn("length", F.size("values")), long_rows=True)
+
+
+class SlicedRuns:
+    """Runs cut into ``pieces`` that fit tasks. ``cuts`` is None if no series needed cutting.
+
+    The columns ``samples`` tell apart what is measured together within a group.
+    """
+
+    def __init__(self, runs: DataFrame, by: Sequence[str], samples: Sequence[str] = ()) -> None:
+        self.series, self.samples = [*by, FEATURE_NO], list(samples)
+        slice_values = 5 * block_rows(runs.sparkSession)
+        lengths = runs.groupBy(*self.series).agg(F.sum("length").alias("length"))
+        total, longest = (n or 0 for n in lengths.agg(F.sum("length"), F.max("length")).first())
+        self._bundles = 1 + total // (slice_values // 10)
+        if longest > 3 * slice_values:
+            self.cuts = _sampled_cuts(runs, self.series, slice_values)
+            self.most_cuts = self.cuts.rows.agg(F.max(F.size("_cuts"))).first()[0] or 0
+            self.pieces = materialize(self._cut(runs), long_rows=True)
+        else:
+            self.cuts = None
+            self.pieces = runs.withColumns({"lo": F.lit(-_INFINITY), "hi": F.lit(_INFINITY)})
+
+    @cached_property
+    def occupied(self) -> DataFrame:
+        """The slices of the cut series in which a sample has values.
+
+        Of the sample's ``total`` values, ``below`` lie before the slice and ``upto`` not after it.
+        ``mass`` is the sum of the latter, measured from the series' first cut.
+        """
+        keys = [*self.series, *self.samples]
+        whole = Window.partitionBy(*keys)
+        rising = whole.orderBy("slice")
+        running = {
+            "upto": F.sum("held").over(rising),
+            "mass": F.sum("mass").over(rising),
+            "total": F.sum("held").over(whole),
+            "next_slice": F.lead("slice").over(rising),
+        }
+        sums = self.pieces.where(F.col("mass").isNotNull()).groupBy(*keys, "slice")
+        totals = sums.agg(F.sum("held").alias("held"), F.sum("mass").alias("mass")).withColumns(running)
+        return materialize(totals.withColumn("below", F.col("upto") - F.col("held")))
+
+    def measure(
+        self,
+        measure: Callable[[Slices], pa.Table],
+        result: Mapping[str, str],
+        visits: DataFrame | None = None,
+    ) -> DataFrame:
+        """Apply ``measure`` to every slice. The outcome has the series and the typed columns ``result``.
+
+        ``visits``, in the form of ``occupied``, sends samples to further slices.
+        """
+        series, samples, pieces = self.series, self.samples, self.pieces
+        if self.cuts is not None:
+            visited = self.occupied if visits is None else self.occupied.unionByName(visits)
+            stand_ins = _stand_ins(self.cuts.attach(visited, series), [*series, *samples])
+            pieces = _merge_runs_on_cuts(pieces.drop("held", "mass")).unionByName(stand_ins)
+
+        def measure_runs(table: pa.Table) -> pa.Table:
+            return measure(Slices(table, series, samples))
+
+        bundle = F.pmod(F.xxhash64(*series, "hi"), F.lit(self._bundles)).alias("bundle")
+        return (
+            pieces.select(bundle, *series, *samples, "lo", "hi", "values", "counts")
+            .repartition(min(self._bundles, 2 * task_count(pieces.sparkSession)), "bundle")
+            .groupBy("bundle")
+            .applyInArrow(measure_runs, as_ddl({**dict(pieces.select(*series).dtypes), **result}))
+        )
+
+    def _cut(self, runs: DataFrame) -> DataFrame:
+        """Start a new run at each value whose predecessor lies in an earlier ``slice``."""
+        values, start = F.col("values"), F.col("start")
+        longest_run = runs.agg(F.max("length")).first()[0]
+
+        last = F.when(F.col("_cuts").isNull(), 0).otherwise(F.col("length") - 1)
+        entries = self.cuts.attach(runs, self.series, "left").withColumn(
+            "start", F.explode(F.sequence(F.lit(0), last))
+        )
+        located = count_below(entries, "_cuts", values[start], "slice", self.most_cuts).withColumns(_bounds())
+        opens_run = (start == 0) | (F.get(values, start - 1) <= F.col("lo"))
+        heads = located.withColumn("opens_run", computed_once(opens_run)).where("opens_run")
+        spans = count_below(heads, "values", F.col("hi"), "end", longest_run, or_equal=True)
+        arrays = {name: F.slice(name, start + 1, F.col("end") - start) for name in ("values", "counts")}
+        pieces = spans.withColumns({**arrays, "origin": F.get("_cuts", 0)})
+        held = "aggregate(counts, 0L, (a, b) -> a + b) AS held"
+        mass = "aggregate(zip_with(values, counts, (x, n) -> (x - origin) * n), 0D, (a, b) -> a + b) AS mass"
+        return pieces.select(
+            *self.series, *self.samples, "slice", "lo", "hi", *arrays, F.expr(held), F.expr(mass)
+        )
 
 
 def with_pooled_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Refer each slice's ``mean`` and ``squares`` to the mean over all slices with its keys."""
     whole, weight, mean = Window.partitionBy(*keys), F.col("weight"), F.col("mean")
-    overall = F.sum(weight * mean).over(whole) / F.sum(weight).over(whole)
+    overall = F.try_divide(F.sum(weight * mean).over(whole), F.sum(weight).over(whole))
     squares = F.col("squares") + weight * F.pow(mean - overall, 2)
     return parts.withColumns({"mean": overall, "squares": squares})
 
 
-def _packed(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], points: int | None
-) -> DataFrame:
-    arrays = {FEATURE_NO: "int", "values": "array<double>", "counts": "array<bigint>"}
-    schema = as_ddl({**dict(rows.select(*keys).dtypes), **arrays})
-    packer = partial(pack, buffer_rows=block_rows(rows.sparkSession), points=points)
-    runs = rows.select(*keys, feature_array(features).alias("cells")).mapInArrow(packer, schema)
-    return runs.withColumn("length", F.size("values"))
-
-
 def _sampled_cuts(runs: DataFrame, series: Sequence[str], slice_values: int) -> LookupTable:
     """Ascending ``_cuts`` for the long series, from every so-many-th entry of their runs."""
     values, length, first = F.col("values"), F.col("length"), F.col("first")
@@ -110,24 +164,6 @@ def _sampled_cuts(runs: DataFrame, series: Sequence[str], slice_values: int) ->
     return LookupTable(cuts.withColumn("_cuts", F.array_distinct("_cuts.value")))
 
 
-def _cut_runs(
-    runs: DataFrame, cuts: LookupTable, series: Sequence[str], samples: Sequence[str]
-) -> DataFrame:
-    """Start a new run at each value whose predecessor lies in an earlier ``slice``."""
-    values, start = F.col("values"), F.col("start")
-    most_cuts = cuts.rows.agg(F.max(F.size("_cuts"))).first()[0] or 0
-    longest_run = runs.agg(F.max("length")).first()[0]
-
-    last = F.when(F.col("_cuts").isNull(), 0).otherwise(F.col("length") - 1)
-    entries = cuts.attach(runs, series, "left").withColumn("start", F.explode(F.sequence(F.lit(0), last)))
-    located = count_below(entries, "_cuts", values[start], "slice", most_cuts).withColumns(_bounds())
-    opens_run = (start == 0) | (F.get(values, start - 1) <= F.col("lo"))
-    heads = located.withColumn("opens_run", computed_once(opens_run)).where("opens_run")
-    spans = count_below(heads, "values", F.col("hi"), "end", longest_run, or_equal=True)
-    arrays = [F.slice(name, start + 1, F.col("end") - start).alias(name) for name in ("values", "counts")]
-    return spans.select(*series, *samples, "slice", "lo", "hi", *arrays)
-
-
 def _merge_runs_on_cuts(pieces: DataFrame) -> DataFrame:
     """Add up the runs that hold nothing but their slice's upper bound.
 
@@ -140,25 +176,11 @@ def _merge_runs_on_cuts(pieces: DataFrame) -> DataFrame:
     return pieces.where(~on_cut).unionByName(merged)
 
 
-def _stand_ins(
-    pieces: DataFrame, cuts: LookupTable, series: Sequence[str], samples: Sequence[str]
-) -> DataFrame:
-    """For each sample and slice of a cut series, runs that count what lies below and above."""
-    keys = [*series, *samples]
-    held = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
-    was_cut = (F.col("lo") > -_INFINITY) | (F.col("hi") < _INFINITY)
-    sizes = pieces.where(was_cut).groupBy(*keys, "slice").agg(F.sum(held).alias("held"))
-    numbers = F.explode(F.sequence(F.lit(0), F.size("_cuts")))
-    slices = cuts.attach(pieces.select(*keys).distinct(), series).withColumn("slice", numbers)
-    bounded = slices.withColumns(_bounds()).drop("_cuts")
-
-    upto = F.sum("held").over(Window.partitionBy(*keys).orderBy("slice"))
-    total = F.sum("held").over(Window.partitionBy(*keys))
-    outside = F.create_map("lo", "below", F.lit(_INFINITY), "above")
+def _stand_ins(visited: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each visit to a slice, runs that count what the sample has below and above it."""
+    outside = F.create_map("lo", "below", F.lit(_INFINITY), F.col("total") - F.col("upto"))
     return (
-        join_groups(bounded, sizes, [*keys, "slice"], "left")
-        .fillna({"held": 0})
-        .withColumns({"below": upto - F.col("held"), "above": total - upto})
+        visited.withColumns(_bounds())
         .select(*keys, "slice", "lo", "hi", F.explode(outside).alias("values", "counts"))
         .where(F.col("counts") > 0)
         .withColumns({name: F.array(name) for name in ("values", "counts")})

@@ -13,11 +13,12 @@ from modelwatch.columns import FEATURES, MODEL, VERSION
 from modelwatch.filesystem import child
 from modelwatch.functions.periods import window_start
 from modelwatch.operators import drift
-from modelwatch.operators.distributions import compare_features
+from modelwatch.operators.distributions import compare_with_packed
 from modelwatch.operators.gates import passes_gate
 from modelwatch.operators.metrics import binary_metrics
 from modelwatch.operators.quality import scoring_statistics
 from modelwatch.scaling.joins import LookupTable
+from modelwatch.scaling.sorted_values import packed_runs
 from modelwatch.settings import DriftRules, GatePolicy
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import HOLDOUT, SCORED
@@ -69,9 +70,9 @@ def run_drift_stream(
 
     Exact tests need a window's whole distribution, which is too large for stream state. Features
     are therefore archived by day in ``window_rows``, and each micro-batch judges anew just the
-    windows it touches, reading only their days.
+    windows it touches, reading only their days. The baseline is sorted once per run.
     """
-    expected = read_table(spark, baseline, HOLDOUT, spread=True)
+    expected = packed_runs(read_table(spark, baseline, HOLDOUT, spread=True), [MODEL], FEATURES)
     columns = {**_WINDOW, **dict.fromkeys(FEATURES, "double"), "day": "date"}
     archive = DeliveryLog(spark, child(output, "window_rows"), columns, partition_by=["day"])
     reports = KeyedTable(child(output, "drift"), list(_WINDOW), empty_table(spark, _DRIFT_REPORT))
@@ -81,7 +82,7 @@ def run_drift_stream(
         touched = LookupTable(arrived.select(*_WINDOW).distinct())
         days = touched.rows.select(F.col("window_start").cast("date")).distinct()
         on_those_days = archive.read().where(F.col("day").isin([day for (day,) in days.collect()]))
-        compared = compare_features(
+        compared = compare_with_packed(
             touched.attach(expected, [MODEL], "left_semi"),
             touched.attach(on_those_days, list(_WINDOW), "left_semi"),
             by=[MODEL],

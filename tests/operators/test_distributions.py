@@ -12,9 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from modelwatch.operators import drift, profiles
+from modelwatch.operators import drift, profiles, value_counts
 from modelwatch.operators.distributions import compare_features
-from modelwatch.scaling import run_arrays
+from modelwatch.scaling import run_arrays, sorted_values
 from modelwatch.settings import DriftRules
 from tests.building import INF, NAN, frame
 from tests.comparing import assert_rows, rows_of
@@ -86,6 +86,41 @@ def test_every_period_is_compared_exactly_with_its_baseline(spark, samples):
     assert_rows(compared.drop("share_base", "share_cur"), expected, {"jensen_shannon": 1e-7})
 
 
+def test_many_small_periods_skip_most_slices_and_stay_exact(spark, monkeypatch):
+    visits, stand_ins = [], sorted_values._stand_ins
+    monkeypatch.setattr(
+        sorted_values, "_stand_ins", lambda rows, keys: visits.append(rows) or stand_ins(rows, keys)
+    )
+    choose = random.Random(5)
+    base = [choose.gauss(0, 1) for _ in range(3000)]
+    current = {
+        period: [choose.gauss(period % 9 - 4, 1) for _ in range(1 + period % 3)] for period in range(150)
+    }
+    rows = [(period, x) for period, values in current.items() for x in values]
+    with cluster_sized(spark):
+        sides = frame(spark, "x double", zip(base)), frame(spark, "period int, x double", rows)
+        compared = compare_features(*sides, periods=["period"], features=["x"])
+
+    # With sizes that divide the baseline's, the area is the mean distance between equal ranks.
+    areas = {
+        period: np.abs(np.sort(base) - np.sort(x).repeat(3000 // len(x))).mean()
+        for period, x in current.items()
+    }
+    expected = [(period, 3000 + len(current[period]), area / np.std(base)) for period, area in areas.items()]
+    assert_rows(compared.select("period", "levels", "wasserstein"), expected)
+    slices = visits[0].where("is_base").count()
+    assert slices > 20 and visits[0].count() <= slices + 2 * len(rows)
+
+
+def test_counting_few_values_agrees_with_ordering_them(spark, samples):
+    sides = [frame(spark, SAMPLE_COLUMNS, side) for side in samples]
+    counted = value_counts.compare_few_valued_features(
+        *sides, ["key"], ["period"], SAMPLE_FEATURES, max_levels=4
+    )
+    ordered = compare_features(*sides, ["key"], ["period"], SAMPLE_FEATURES).where("levels <= 4")
+    assert_rows(counted, rows_of(ordered, *counted.columns), {"jensen_shannon": 1e-7})
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_descriptions_match_numpy(spark, samples):
     rows, expected = samples[1], []
@@ -190,7 +225,7 @@ def test_estimates_stay_within_their_bounds(large_sides):
     options = {"features": large_sides[0].columns}
     exact = {row.feature: row for row in compare_features(*large_sides, **options).collect()}
     gaps = drift.approximate_ks(*large_sides, **options).collect()
-    distances = drift.approximate_wasserstein(*large_sides, **options).collect()
+    distances = value_counts.approximate_wasserstein(*large_sides, **options).collect()
     assert len(exact) == len(gaps) == len(distances) == 3
     for row in gaps:
         assert (row.n_base, row.n_cur) == (120_000, 120_000)

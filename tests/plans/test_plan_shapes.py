@@ -6,7 +6,8 @@ import pytest
 
 from modelwatch.operators import metrics
 from modelwatch.operators.forests import StoredForests, score_with_every_forest
-from modelwatch.plans import governance, performance, quality, scoring
+from modelwatch.plans import drift, governance, performance, quality, scoring
+from modelwatch.scaling import sorted_values
 from modelwatch.sources.schemas import FORESTS, HOLDOUT
 from modelwatch.sources.tables import load
 
@@ -36,14 +37,18 @@ def test_scoring_shuffles_no_transaction_and_walks_the_trees_once(plan_of):
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.MULTILINE)) == 1
 
 
-@pytest.mark.parametrize(
-    "query", [governance.threshold_check, governance.promotion_gates, governance.version_filter]
-)
-def test_rules_are_applied_without_a_join_or_a_shuffle(plan_of, query):
-    plan = plan_of(query)
+def test_versions_are_filtered_without_a_join_or_a_shuffle(plan_of):
+    plan = plan_of(governance.version_filter)
     assert "Join" not in plan and shuffles(plan) == 0
 
 
+@pytest.mark.parametrize("query", [governance.threshold_check, governance.promotion_gates])
+def test_policies_are_applied_by_one_hash_join_without_a_shuffle(plan_of, query):
+    plan = plan_of(query)
+    assert re.findall(r"^\(\d+\) (\w*Join)", plan, re.MULTILINE) == ["BroadcastHashJoin"]
+    assert shuffles(plan) == 0
+
+
 def test_measuring_fresh_scores_does_not_score_twice(spark, small_data, capsys, monkeypatch):
     def explain_instead(counts, *_):
         counts.explain("formatted")
@@ -57,3 +62,12 @@ def test_measuring_fresh_scores_does_not_score_twice(spark, small_data, capsys,
 
 def test_missing_values_take_one_scan_per_table(plan_of):
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan_of(quality.data_quality), re.MULTILINE)) == 4
+
+
+@pytest.mark.parametrize(
+    "query",
+    [drift.drift_jensen_shannon, drift.drift_chi_square, drift.drift_z_test, drift.drift_wasserstein_approx],
+)
+def test_drift_from_counts_needs_no_python(plan_of, query, monkeypatch):
+    monkeypatch.delattr(sorted_values, "pack")
+    assert not re.search("Python|InArrow", plan_of(query))
