@@ -53,6 +53,24 @@ def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     return search(_statuses(spark, pattern))
 
 
+def hidden_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files at or below a path that Spark's readers skip because of their own names."""
+    found = [path for path in matches(spark, pattern) if path.rpartition("/")[2].startswith(("_", "."))]
+    while exists(spark, pattern):
+        found += matches(spark, child(pattern, "[_.]*"))
+        pattern = child(pattern, "[^_.]*")
+    located = ((name, *_locate(spark, name)) for name in found)
+    return [name for name, system, path in located if system.isFile(path)]
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> str:
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_locate(spark, source), *_locate(spark, target), False, settings
+    )
+    return target
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create a folder that did not exist before and is removed when the application ends."""
     folder = child(parent, name)

@@ -1,19 +1,24 @@
 """Jobs on raw CSV uploads, each with its own header. A bad file never affects the others.
 
-``uploads`` is a CSV file, a folder of them, or a Parquet table of upload lines.
+``uploads`` is a CSV file or a folder of them, whatever their names. With ``lines_table`` it is
+instead a table that holds their lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import DEFAULT_MODEL, FEATURES, MODEL, PREDICTION, PROBABILITY, VERSION
+from modelwatch.filesystem import exists
 from modelwatch.operators import uploads as files
 from modelwatch.operators.forests import StoredForests, score_as_served, serving_versions
-from modelwatch.operators.uploads import FEATURE_HEADERS, LABEL_HEADER, Uploads
+from modelwatch.operators.quality import feature_problem
+from modelwatch.operators.uploads import FEATURE_HEADERS, LABEL_HEADER, LINE_COLUMNS, Uploads
 from modelwatch.scaling.joins import LookupTable
-from modelwatch.scaling.scratch import materialize
+from modelwatch.scaling.scratch import frees_scratch, materialize
 from modelwatch.settings import SplitSettings
 from modelwatch.sources.schemas import FORESTS, REGISTRY
 from modelwatch.sources.sinks import (
@@ -26,55 +31,89 @@ from modelwatch.sources.sinks import (
 from modelwatch.sources.tables import read_table
 from modelwatch.sources.uploads import read_uploads
 
-_LINE = ["file_id", "file_name", "line_no", "line_text"]
+STORES = ("datastore", "local")
 
 
-def run_upload_import(spark: SparkSession, uploads: str, output: str) -> DataFrame:
+@frees_scratch
+def run_upload_import(spark: SparkSession, uploads: str, output: str, lines_table: bool = False) -> DataFrame:
     """Read uploads into one typed table of ``transactions``; broken lines go to ``quarantine``."""
-    received = Uploads(read_uploads(spark, uploads))
-    write_parquet(received.body.where("is_broken").select(*_LINE), output, "quarantine")
+    received = Uploads(read_uploads(spark, uploads, lines_table=lines_table))
+    write_parquet(received.body.where("is_broken").select(*LINE_COLUMNS), output, "quarantine")
     typed = received.records.select("file_id", *files.transaction_columns())
     return write_parquet(typed, output, "transactions")
 
 
+@frees_scratch
 def run_upload_validation(
-    spark: SparkSession, uploads: str, output: str, strict: bool = False
+    spark: SparkSession, uploads: str, output: str, strict: bool = False, lines_table: bool = False
 ) -> DataFrame:
     """Check uploads for required columns, broken lines and missing values before training.
 
     Writes ``validation``, one verdict per file, and ``warnings``, the missing cells per column.
     With ``strict``, a file that lacks a required column stops the job before anything is written.
     """
-    received = Uploads(read_uploads(spark, uploads))
+    received = Uploads(read_uploads(spark, uploads, lines_table=lines_table))
     verdicts = files.validate_files(received, strict=strict)
     gaps = files.infer_column_types(received).where(F.col("missing_cells") > 0)
     write_json(gaps.select("file_id", "column_name", "missing_cells"), output, "warnings")
     return write_json(verdicts, output, "validation")
 
 
+@frees_scratch
 def run_source_resolution(
-    spark: SparkSession, uploads: str, output: str, stores: tuple[str, ...] = ("datastore", "local")
+    spark: SparkSession,
+    locations: list[str],
+    output: str,
+    stores: tuple[str, ...] = STORES,
+    lines_table: bool = False,
 ) -> DataFrame:
-    """Load each named data set from the first of the ``stores`` whose newest copy is usable.
+    """Load each named data set from the first location, and store there, whose newest copy is usable.
 
-    Writes ``sources``, the choice per name, and ``skipped``, the reason against every copy that
-    was tried and passed over. Returns the choices.
+    The extension decides the format, and only ``.csv`` is supported. Writes ``loaded``, each data
+    set's records as CSV under its own header; ``sources``, the choice and ``data_set_id`` per name;
+    and ``skipped``, the reason against every copy that was passed over. Returns the choices.
     """
-    received = Uploads(read_uploads(spark, uploads))
+    sources, loaded = resolve_sources(spark, locations, output, stores, lines_table)
+    publish_data_sets(loaded.records, loaded.files, output, "loaded")
+    return sources.drop("location", "data_set_id")
+
+
+def resolve_sources(
+    spark: SparkSession, locations: Sequence[str], output: str, stores: Sequence[str], lines_table: bool
+) -> tuple[DataFrame, Uploads]:
+    """Write ``sources`` and ``skipped``, and return the choices and the chosen files."""
+    present = [path for path in locations if exists(spark, path)]
+    if not present:
+        raise FileNotFoundError(f"nothing found at {' or '.join(locations)}")
+    received = [Uploads(read_uploads(spark, path, lines_table=lines_table)) for path in present]
     attempts = materialize(files.source_attempts(received, stores))
-    write_json(files.skipped_sources(attempts), output, "skipped")
-    return write_json(files.first_usable_sources(received, attempts), output, "sources")
+    path = F.get(F.lit(present), F.col("location"))
+    write_json(files.skipped_sources(attempts).withColumn("location", path), output, "skipped")
+    sources = materialize(files.first_usable_sources(received, attempts))
+    described = sources.withColumns({"location": path, "data_set_id": files.data_set_id()})
+    return write_json(described, output, "sources"), files.loaded_sources(received, sources)
+
 
+def publish_data_sets(records: DataFrame, headers: DataFrame, output: str, name: str) -> None:
+    """Write each file's records as they came, under its header, in a folder ``data_set=<file_id>``."""
+    titles = headers.select(F.col("file_id").alias("data_set_id"), "header_text")
+    publish_csv_lines(records.select("file_id", "line_no", "line_text"), titles, output, name)
 
+
+@frees_scratch
 def run_upload_split(
-    spark: SparkSession, uploads: str, output: str, split: SplitSettings = SplitSettings()
+    spark: SparkSession,
+    uploads: str,
+    output: str,
+    split: SplitSettings = SplitSettings(),
+    lines_table: bool = False,
 ) -> DataFrame:
     """Prepare each upload for retraining: by class if its target has few values, else at random.
 
     Writes ``sets``, the examples of all files by split, and ``result``. Returns one row per file,
     with the sizes of what was written for it.
     """
-    received = Uploads(read_uploads(spark, uploads))
+    received = Uploads(read_uploads(spark, uploads, lines_table=lines_table))
     targeted = files.features_and_target(received).where(F.col("target_value").isNotNull())
     examples = materialize(targeted.drop("target_column"))
     plans = materialize(files.plan_splits(received, examples, split))
@@ -85,6 +124,7 @@ def run_upload_split(
     return write_json(plans.join(sizes, "file_id", "left"), output, "result")
 
 
+@frees_scratch
 def run_upload_inference(
     spark: SparkSession,
     uploads: str,
@@ -92,6 +132,7 @@ def run_upload_inference(
     forests: str,
     output: str,
     model_name: str = DEFAULT_MODEL,
+    lines_table: bool = False,
 ) -> DataFrame:
     """Score each upload with its model's champion or local forest, binding columns by its header.
 
@@ -99,7 +140,19 @@ def run_upload_inference(
     column is refused. Writes, per file, ``predictions`` (its own columns plus the scores),
     ``quarantine`` and ``summaries``; scoring a file again replaces them. Returns the summaries.
     """
-    received = Uploads(read_uploads(spark, uploads, model_name))
+    received = Uploads(read_uploads(spark, uploads, model_name, lines_table=lines_table))
+    return score_uploads(received, registry, forests, output).drop("file_name", MODEL)
+
+
+def score_uploads(
+    received: Uploads,
+    registry: str,
+    forests: str,
+    output: str,
+    appended: Sequence[str] = (PREDICTION, PROBABILITY),
+) -> DataFrame:
+    """``run_upload_inference``, writing the ``appended`` columns after each line's own."""
+    spark = received.lines.sparkSession
     stored = StoredForests(read_table(spark, forests, FORESTS))
     serving = LookupTable(serving_versions(read_table(spark, registry, REGISTRY), stored))
     lines = materialize(_score_lines(received, serving, stored))
@@ -119,6 +172,7 @@ def run_upload_inference(
         serving.attach(counted, [MODEL], "left").select(
             "file_id",
             "file_name",
+            MODEL,
             status.alias("status"),
             F.when(status == "scored", F.col(VERSION)).alias(VERSION),
             "records",
@@ -128,30 +182,31 @@ def run_upload_inference(
         )
     )
 
-    scored_text = F.concat_ws(",", F.concat("line_text", "padding"), PREDICTION, PROBABILITY)
-    header_text = F.concat_ws(",", "header_text", F.lit(PREDICTION), F.lit(PROBABILITY))
+    scored_text = F.concat_ws(",", F.concat("line_text", "padding"), *appended)
+    header_text = F.concat_ws(",", "header_text", *map(F.lit, appended))
     publish_csv_lines(
         lines.where(F.col("reason").isNull()).select("file_id", "line_no", scored_text),
         received.files.select("file_id", header_text),
         output,
         "predictions",
     )
-    rejected = lines.where(F.col("reason").isNotNull()).select(*_LINE, "reason")
+    rejected = lines.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
     publish_quarantine(rejected, summaries.select("file_id"), output)
     publish_json(summaries, output, "summaries", "file_id")
-    return summaries.drop("file_name")
+    return summaries
 
 
 def _score_lines(received: Uploads, serving: LookupTable, forests: StoredForests) -> DataFrame:
     """Every line with its scores or a ``reason``, and the commas that pad it to full width."""
     padding = F.repeat(F.lit(","), F.size("header") - F.size("fields")).alias("padding")
     checked = files.check_lines(received).select(
-        *_LINE, MODEL, "is_broken", "reason", padding, *FEATURES
+        *LINE_COLUMNS, MODEL, "is_broken", "reason", padding, *FEATURES
     )
     reason = F.coalesce(
         "reason",
         F.when(F.col(VERSION).isNull(), "no_model"),
-        F.when(F.col(PREDICTION).isNull(), "unusable_features"),
+        feature_problem(),
+        F.when(F.col(PREDICTION).isNull(), "damaged_forest"),
     )
     scores = {name: F.when(reason.isNull(), F.col(name)) for name in (PREDICTION, PROBABILITY)}
     scored = score_as_served(checked, serving, forests)

@@ -7,14 +7,14 @@ and any other line is a *record*. Cells are bound to columns by header name, nev
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES, LABEL, MODEL, UPLOAD_HEADERS
 from modelwatch.functions.csv_text import is_present, split_fields
-from modelwatch.functions.values import as_integer, as_number, computed_once, is_binary
+from modelwatch.functions.values import as_integer, as_number, computed_once, is_binary, stable_id
 from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.splits import holdout_size, split_rows
 from modelwatch.scaling.joins import LookupTable, lookup
@@ -23,6 +23,10 @@ from modelwatch.sources.schemas import TRAIN
 
 FEATURE_HEADERS = tuple(UPLOAD_HEADERS[name] for name in FEATURES)
 LABEL_HEADER = UPLOAD_HEADERS[LABEL]
+# The columns that identify a record, and are never given to a model.
+ID_HEADERS = (UPLOAD_HEADERS["txn_id"], UPLOAD_HEADERS["time_s"])
+# What a quarantine needs in order to point at a line.
+LINE_COLUMNS = ("file_id", "file_name", "line_no", "line_text")
 
 # A target with more distinct values than this is not treated as a set of classes.
 MAX_CLASSES = 10
@@ -81,6 +85,23 @@ def transaction_columns(names: Sequence[str] = tuple(UPLOAD_HEADERS)) -> list[Co
     return columns
 
 
+def number_under(header: str | Column) -> Column:
+    """A record's cell under any header name as a number; null where absent, missing or junk."""
+    return as_number(F.get("fields", F.array_position("header", header).cast("int") - 1))
+
+
+def label_under(header: str | Column) -> Column:
+    """A record's cell under a header name as 0 or 1, however that number is written; else null."""
+    number = number_under(header)
+    return F.when(number == 0, 0).when(number == 1, 1)
+
+
+def missing_cell_count() -> Column:
+    """An aggregate over a file's body: the ``missing_cells`` of its records."""
+    missing = F.size("header") - F.size(F.filter("fields", is_present))
+    return F.sum(F.when(~F.col("is_broken"), missing)).alias("missing_cells")
+
+
 def line_counts() -> list[Column]:
     """Aggregates over a file's body: its ``records`` and its ``broken_lines``."""
     broken = F.col("is_broken")
@@ -114,10 +135,7 @@ def validate_files(
         offender = uploads.files.select("file_name", absent).where(absent != "").first()
         if offender:
             raise ValueError("{} lacks required columns: {}".format(*offender))
-    missing = F.size("header") - F.size(F.filter("fields", is_present))
-    counted = uploads.per_file(
-        *line_counts(), F.sum(F.when(~F.col("is_broken"), missing)).alias("missing_cells")
-    )
+    counted = uploads.per_file(*line_counts(), missing_cell_count())
     status = (
         F.when((absent != "") | (F.col("broken_lines") > 0), "error")
         .when(F.col("missing_cells") > 0, "warning")
@@ -170,27 +188,17 @@ def infer_column_types(uploads: Uploads) -> DataFrame:
     )
 
 
-def source_attempts(uploads: Uploads, stores: Sequence[str]) -> DataFrame:
-    """Each name's newest copy in each of the ``stores``, with its ``problem`` if it is unusable."""
-    newest = (
-        uploads.files.where(F.col("store").isin(*stores))
-        .groupBy("file_name", "store")
-        .agg(F.max("file_id").alias("file_id"))
-    )
-    candidates = Uploads(lookup(uploads.lines, newest.select("file_id"), ["file_id"], "left_semi"))
-    problem = (
-        F.when(~_is_csv(), "unsupported_format")
-        .when(F.col("header_text") == "", "empty_header")
-        .when(F.col("broken_lines") > 0, "broken_lines")
-    )
-    return candidates.per_file(*line_counts(), rows=candidates.body.where(_is_csv())).select(
-        "file_name",
-        F.array_position(F.lit(list(stores)), F.col("store")).alias("attempt"),
-        "store",
-        "file_id",
-        "records",
-        problem.alias("problem"),
+def source_attempts(locations: Sequence[Uploads], stores: Sequence[str]) -> DataFrame:
+    """Each name's newest copy in each store of each location, with its ``problem`` if it is unusable.
+
+    ``attempt`` numbers them in the order in which they are tried: by location, and within it by store.
+    """
+    found = (
+        _newest_copies(uploads, stores).withColumn("location", F.lit(number))
+        for number, uploads in enumerate(locations)
     )
+    attempt = F.col("location") * len(stores) + F.array_position(F.lit(list(stores)), F.col("store"))
+    return reduce(DataFrame.union, found).withColumn("attempt", attempt)
 
 
 def skipped_sources(attempts: DataFrame) -> DataFrame:
@@ -201,10 +209,11 @@ def skipped_sources(attempts: DataFrame) -> DataFrame:
     return tried.where(passed_over).drop("_loaded", "records")
 
 
-def first_usable_sources(uploads: Uploads, attempts: DataFrame) -> DataFrame:
+def first_usable_sources(locations: Sequence[Uploads], attempts: DataFrame) -> DataFrame:
     """Per file name, the first of its ``source_attempts`` that has no problem."""
-    copies = uploads.files.groupBy("file_name").agg(F.count("*").alias("copies"))
-    first = F.min_by(F.struct("file_id", "store", "records"), "attempt").alias("source")
+    names = reduce(DataFrame.union, (uploads.files.select("file_name") for uploads in locations))
+    copies = names.groupBy("file_name").agg(F.count("*").alias("copies"))
+    first = F.min_by(F.struct("file_id", "store", "records", "location"), "attempt").alias("source")
     chosen = attempts.where(F.col("problem").isNull()).groupBy("file_name").agg(first)
     status = (
         F.when(~_is_csv(), "unsupported_format")
@@ -215,6 +224,25 @@ def first_usable_sources(uploads: Uploads, attempts: DataFrame) -> DataFrame:
     return joined.select("file_name", "copies", status.alias("status"), "source.*")
 
 
+def data_set_id() -> Column:
+    """The id of a named data set, which stays the same whichever of its copies is loaded."""
+    return stable_id("file_name")
+
+
+def loaded_sources(locations: Sequence[Uploads], sources: DataFrame) -> Uploads:
+    """The files that ``first_usable_sources`` chose, each with its ``data_set_id`` as ``file_id``."""
+    chosen = (
+        lookup(
+            uploads.lines,
+            sources.where(F.col("location") == number).select("file_id"),
+            ["file_id"],
+            "left_semi",
+        )
+        for number, uploads in enumerate(locations)
+    )
+    return Uploads(reduce(DataFrame.unionByName, chosen).withColumn("file_id", data_set_id()))
+
+
 def inference_features(uploads: Uploads) -> DataFrame:
     """Per file, the columns a model could be given, and how many records could check its scores.
 
@@ -247,7 +275,7 @@ def features_and_target(uploads: Uploads) -> DataFrame:
     target = F.col("target_column")
 
     def feature_place(name: Column, place: Column) -> Column:
-        ignored = name.isin(UPLOAD_HEADERS["txn_id"], UPLOAD_HEADERS["time_s"]) | (name == target)
+        ignored = name.isin(*ID_HEADERS) | (name == target)
         return F.when(~ignored, place)
 
     def number_at(place: Column) -> Column:
@@ -309,5 +337,22 @@ def compare_with_baseline(uploads: Uploads, baseline: DataFrame) -> DataFrame:
     return compared.join(orders, "file_id").withColumn("common_no", common_no).drop("shared")
 
 
+def _newest_copies(uploads: Uploads, stores: Sequence[str]) -> DataFrame:
+    newest = (
+        uploads.files.where(F.col("store").isin(*stores))
+        .groupBy("file_name", "store")
+        .agg(F.max("file_id").alias("file_id"))
+    )
+    candidates = Uploads(lookup(uploads.lines, newest.select("file_id"), ["file_id"], "left_semi"))
+    problem = (
+        F.when(~_is_csv(), "unsupported_format")
+        .when(F.col("header_text") == "", "empty_header")
+        .when(F.col("broken_lines") > 0, "broken_lines")
+    )
+    return candidates.per_file(*line_counts(), rows=candidates.body.where(_is_csv())).select(
+        "file_name", "store", "file_id", "records", problem.alias("problem")
+    )
+
+
 def _is_csv() -> Column:
     return F.col("file_name").endswith(".csv")

@@ -20,13 +20,13 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's verdict on required columns, broken lines and missing values."""
     lines = table_path(data_dir, UPLOAD_LINES)
-    return run_upload_validation(spark, lines, scratch_path(spark, "validation"))
+    return run_upload_validation(spark, lines, scratch_path(spark, "validation"), lines_table=True)
 
 
 def fallback_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named data set from its first usable source: the datastore before the local copy."""
     lines = table_path(data_dir, UPLOAD_LINES)
-    return run_source_resolution(spark, lines, scratch_path(spark, "sources"))
+    return run_source_resolution(spark, [lines], scratch_path(spark, "sources"), lines_table=True)
 
 
 def feature_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaptive_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload split for retraining, by class where its target has few values."""
-    return run_upload_split(spark, table_path(data_dir, UPLOAD_LINES), scratch_path(spark, "split"))
+    lines = table_path(data_dir, UPLOAD_LINES)
+    return run_upload_split(spark, lines, scratch_path(spark, "split"), lines_table=True)
 
 
 def common_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

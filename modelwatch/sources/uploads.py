@@ -3,14 +3,18 @@
 Spark's CSV reader applies one header to all files. Uploads each bring their own, so they are read
 as text, which also lets a single large file be split across tasks.
 
-Folders named ``model_name=...``, ``store=...`` or ``file_id=...`` above a file give it those
-attributes. The files below one ``file_id`` are the parts of one upload, in the order of their
-paths, and each repeats its header. Any other file is an upload of its own, identified by a hash
-of its path.
+Folders named ``model_name=...``, ``store=...``, ``file_name=...`` or ``file_id=...`` above a file
+give it those attributes. The files below one ``file_id`` are the parts of one upload, in the order
+of their paths, and each repeats its header. Any other file is an upload of its own, identified by
+a hash of its path.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -19,29 +23,38 @@ from modelwatch import filesystem
 from modelwatch.columns import DEFAULT_MODEL, MODEL
 from modelwatch.functions.values import stable_id
 from modelwatch.scaling.joins import LookupTable
-from modelwatch.scaling.scratch import materialize
+from modelwatch.scaling.scratch import materialize, scratch_path
 from modelwatch.session import min_slice_rows
 from modelwatch.sources.schemas import UPLOAD_LINES
 from modelwatch.sources.tables import read_table
 
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Completion markers, checksums and unfinished copies.
+_MARKER = re.compile(r"(/_SUCCESS|/_(common_)?metadata|/\.DS_Store|\.crc|\.tmp|\._COPYING_)$")
 
 
-def read_uploads(spark: SparkSession, path: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
-    """The lines of the files at ``path``, or the table itself if it is one of lines in Parquet.
+def read_uploads(
+    spark: SparkSession, path: str, model_name: str = DEFAULT_MODEL, *, lines_table: bool = False
+) -> DataFrame:
+    """The lines of the files at ``path``, whatever their names. With ``lines_table`` it is a table of such.
 
     ``model_name`` applies to files whose folders name no model. A missing path is an error.
     """
     filesystem.require_path(spark, path)
-    if (filesystem.first_data_file(spark, path) or "").endswith(".parquet"):
+    if lines_table:
         return read_table(spark, path, UPLOAD_LINES, spread=True)
-    return number_lines(scan_text(spark.read, path), model_name)
+    return number_lines(scan_text(spark.read, [path, *_visible_copies(spark, path)]), model_name)
+
+
+def hidden_uploads(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark would skip for their names, other than the markers that writers leave."""
+    return [file for file in filesystem.hidden_files(spark, path) if not _MARKER.search(file)]
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Every line below a path, with the file and the split that it comes from."""
-    return reader.text(path, recursiveFileLookup=True).select(
+def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Every line below some paths, with the file and the split that it comes from."""
+    return reader.text(paths, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
@@ -81,6 +94,20 @@ def number_lines(text: DataFrame, model_name: str = DEFAULT_MODEL) -> DataFrame:
     )
 
 
+def _visible_copies(spark: SparkSession, path: str) -> list[str]:
+    """A scratch folder with any hidden uploads, below folders that keep their attributes."""
+    hidden = hidden_uploads(spark, path)
+    folder = scratch_path(spark, "hidden")
+    for file in hidden:
+        *parents, name = file.split("/")
+        own_id = int.from_bytes(hashlib.sha256(file.encode()).digest()[:7])
+        attributes = [
+            f"file_id={own_id}", f"file_name={quote(name)}", *(part for part in parents if "=" in part)
+        ]
+        filesystem.copy_file(spark, file, filesystem.child(folder, *attributes, f"upload{name}"))
+    return [folder] if hidden else []
+
+
 def _file_attributes(model_name: str) -> dict[str, Column]:
     def from_folder(name: str) -> Column:
         # Spark escapes a value to name a folder, and reports the resulting path as a URI.
@@ -88,9 +115,9 @@ def _file_attributes(model_name: str) -> dict[str, Column]:
         return F.when(value == _EMPTY_VALUE, "").when(value != "", _unescape(_unescape(value)))
 
     return {
-        "file_id": F.coalesce(from_folder("file_id").try_cast("long"), stable_id("path")),
+        "file_id": F.coalesce(from_folder("file(?:_id)?").try_cast("long"), stable_id("path")),
         "store": F.coalesce(from_folder("store"), F.lit("local")),
-        "file_name": _unescape(F.substring_index("path", "/", -1)),
+        "file_name": F.coalesce(from_folder("file_name"), _unescape(F.substring_index("path", "/", -1))),
         MODEL: F.coalesce(from_folder(MODEL), F.lit(model_name)),
     }
 

@@ -74,7 +74,7 @@ def test_an_unusable_copy_gives_way_to_the_next_store_but_not_to_an_older_one(sp
     ]
     for file_id, (store, name, *lines) in enumerate(copies):
         land(tmp_path / "in" / f"store={store}" / f"file_id={file_id}" / name, *lines)
-    assert rows_of(jobs.run_source_resolution(spark, str(tmp_path / "in"), output)) == [
+    assert rows_of(jobs.run_source_resolution(spark, [str(tmp_path / "in")], output)) == [
         ("a.csv", 3, "loaded", 2, "local", 1),
         ("b.csv", 1, "unreadable", None, None, None),
         ("c.CSV", 1, "unsupported_format", None, None, None),
@@ -83,6 +83,32 @@ def test_an_unusable_copy_gives_way_to_the_next_store_but_not_to_an_older_one(sp
     assert skipped == {1: "broken_lines", 3: "empty_header", 4: "unsupported_format"}
 
 
+def test_every_file_counts_whatever_its_name(spark, tmp_path, output):
+    names = ["a.parquet", "_b.csv", "model_name=other/.c d+.csv"]
+    for number, name in enumerate([*names, "_SUCCESS", "_temporary/e.csv"]):
+        land(tmp_path / "in" / name, "ID", str(number), "too,long")
+    assert rows_of(
+        jobs.run_upload_import(spark, str(tmp_path / "in"), output), "txn_id"
+    ) == [(0,), (1,), (2,)]
+    quarantined = rows_of(spark.read.parquet(f"{output}/quarantine"), "file_name")
+    assert quarantined == [(".c d+.csv",), ("_b.csv",), ("a.parquet",)]
+
+
+def test_the_chosen_records_are_loaded_from_ordered_locations(spark, tmp_path, output):
+    land(tmp_path / "first" / "file_id=1" / "a.csv", "x", "1,2")
+    land(tmp_path / "first" / "file_id=2" / "b.csv", "y", "first")
+    land(tmp_path / "second" / "file_id=2" / "a.csv", "x", "second")
+    land(tmp_path / "second" / "file_id=1" / "b.csv", "y", "unused")
+    jobs.run_source_resolution(
+        spark, [str(tmp_path / name) for name in ("absent", "first", "second")], output
+    )
+    loaded = {}
+    for source in json_documents(output, "sources"):
+        (part,) = Path(output, "loaded", f"data_set={source['data_set_id']}").glob("part-*")
+        loaded[source["file_name"]] = Path(source["location"]).name, part.read_text()
+    assert loaded == {"a.csv": ("second", "x\nsecond\n"), "b.csv": ("first", "y\nfirst\n")}
+
+
 def test_inference_appends_scores_to_each_files_own_columns(spark, tmp_path, output):
     folder = tmp_path / "uploads"
     lines = [f'1{REST},"a, b"', f"-1{REST}", f"?{REST},c", f"1{REST},d,e"]
