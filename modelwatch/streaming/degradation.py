@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from modelwatch.columns import MODEL
 from modelwatch.filesystem import child
 from modelwatch.operators.history import judge_in_order, latest_records
-from modelwatch.scaling.joins import lookup
-from modelwatch.scaling.scratch import materialize
+from modelwatch.scaling.joins import LookupTable
 from modelwatch.settings import MONITORING_DEGRADATION, DegradationRules
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import HISTORY, METRICS_TYPE
@@ -38,28 +37,39 @@ def run_degradation_stream(
     Each model's last records are remembered in the table ``recent_records``. Per-key stream state
     would hand all of a model's new records to one task; a table lets a backlog be sliced.
 
-    Files should arrive in the order of ``record_id``, as they do when a history is appended to.
-    A record that comes after a later one of its model can no longer be judged, and is listed in
-    ``out_of_order``. Appends to ``triggers`` and returns all of them.
+    A record that arrives after a later one of its model changes the predecessors of others. That
+    model is then judged again from the late record on, out of the log ``records``, so the outcome
+    depends neither on the order of files nor on how many come at once. The table ``triggers`` has
+    one row per record, whose ``status`` is 'not_needed' if a late record has withdrawn the
+    trigger. Returns the triggers that stand.
     """
-    out_of_order = DeliveryLog(spark, child(output, "out_of_order"), _RECORD)
-    triggers = DeliveryLog(spark, child(output, "triggers"), _TRIGGER)
+    log = DeliveryLog(spark, child(output, "records"), _RECORD)
     recent = KeyedTable(child(output, "recent_records"), [MODEL], empty_table(spark, _RECORD))
+    nothing = empty_table(spark, {**_TRIGGER, "status": "string"})
+    triggers = KeyedTable(child(output, "triggers"), ["record_id"], nothing)
+    record_id, earliest, stands = F.col("record_id"), F.col("earliest"), F.col("status") == "triggered"
 
-    def judge(arrived: DataFrame, delivery: int) -> None:
-        arrived = materialize(arrived)
-        remembered = recent.read(before=delivery).join(arrived.select(MODEL).distinct(), MODEL, "left_semi")
-        newest = remembered.groupBy(MODEL).agg(F.max("record_id").alias("newest"))
-        overtaken = lookup(arrived, newest, [MODEL]).where(F.col("record_id") < F.col("newest"))
-        out_of_order.append(overtaken, delivery)
+    def judge(rows: DataFrame, delivery: int) -> None:
+        arrived = log.append(rows, delivery)
+        remembered = recent.read(before=delivery)
+        newest = remembered.groupBy(MODEL).agg(F.max(record_id).alias("newest"))
+        firsts = arrived.groupBy(MODEL).agg(F.min(record_id).alias("earliest")).join(newest, MODEL, "left")
+        models = LookupTable(
+            firsts.select(MODEL, earliest, (earliest < F.col("newest")).eqNullSafe(True).alias("late"))
+        )
 
-        records = arrived.withColumn("is_new", F.lit(True)).unionByName(
-            remembered.withColumn("is_new", F.lit(False))
+        records = models.attach(arrived.union(remembered), [MODEL]).where("NOT late")
+        if not models.rows.where("late").isEmpty():
+            logged = models.attach(log.read(), [MODEL]).where("late")
+            lead_in = latest_records(logged.where(record_id < earliest), degradation.lookback)
+            records = records.union(lead_in).union(logged.where(record_id >= earliest))
+        judged = judge_in_order(records, degradation).where(record_id >= earliest)
+        withdrawn = judged.where(F.col("late") & ~stands).join(
+            triggers.read(before=delivery), "record_id", "left_semi"
         )
-        judged = judge_in_order(records, degradation)
-        triggers.append(judged.where(F.col("is_new") & (F.col("status") == "triggered")), delivery)
+        triggers.upsert(judged.where(stands).unionByName(withdrawn), delivery)
         recent.upsert(latest_records(records, degradation.lookback), delivery)
 
     arrivals = read_arrivals(spark, history, HISTORY, max_files).select(*_RECORD)
     drain(arrivals, judge, output, "degradation")
-    return triggers.read()
+    return triggers.read().where(stands).drop("status")

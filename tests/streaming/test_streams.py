@@ -26,7 +26,7 @@ from modelwatch.streaming.scoring import run_champion_swap_stream, run_scoring_s
 from modelwatch.streaming.uploads import run_upload_stream
 from tests import building
 from tests.building import NAN, at, decision, deliver, learnable, metrics, record, stump, txn
-from tests.comparing import rows_of
+from tests.comparing import json_documents, rows_of
 from tests.conftest import stopping_before
 
 
@@ -122,7 +122,28 @@ def test_recent_records_are_remembered_across_stops(spark, tmp_path, output):
         forget_last_commit(output, "degradation")
     triggers = run_degradation_stream(spark, history, output)
     assert rows_of(triggers, "record_id", "reason") == [(3, "primary_metric"), (5, "primary_metric")]
-    assert rows_of(spark.read.parquet(f"{output}/out_of_order"), "record_id") == [(8,)]
+
+
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_late_records_give_the_triggers_of_the_whole_history(spark, tmp_path, output, max_files):
+    values = [0.9, 0.9, 0.9, 0.6, 0.6, 0.6, 0.6, 0.5]
+    records = [record(number, "cards", {"f1_score": value}) for number, value in enumerate(values, start=1)]
+    for arrival in (records[:3], records[6:7]):
+        history = deliver(tmp_path / "history", HISTORY, arrival)
+    assert rows_of(run_degradation_stream(spark, history, output), "record_id") == [(7,)]
+
+    for arrival in (records[3:6], records[7:]):
+        deliver(tmp_path / "history", HISTORY, arrival)
+    triggers = run_degradation_stream(spark, history, output, max_files=max_files)
+    assert rows_of(triggers, "record_id") == [(4,), (5,), (6,), (8,)]
+
+
+def test_an_upload_in_two_parts_counts_once_and_hidden_files_are_listed(spark, tmp_path, output):
+    for name in ("file_id=5/1.csv", "file_id=5/2.csv", "_b.csv", "_SUCCESS"):
+        building.land(tmp_path / "landing" / name, ",".join(FEATURE_HEADERS), "0," * 28 + "1")
+    totals = run_upload_stream(spark, str(tmp_path / "landing"), output, "cards", max_files=1)
+    assert rows_of(totals) == [("cards", 1, 0, 2, 0, 0, 2.0)]
+    assert [Path(entry["path"]).name for entry in json_documents(output, "hidden_files")] == ["_b.csv"]
 
 
 def test_decisions_wait_for_their_request_and_count_once(spark, tmp_path, output):
