@@ -25,11 +25,13 @@ from modelwatch.jobs import (
     inference,
     lifecycle,
     monitoring,
+    own_columns,
     prepare,
     registration,
     retraining,
     selection,
     train,
+    upload_monitoring,
     uploads,
 )
 from modelwatch.plans.catalog import run_query
@@ -55,6 +57,7 @@ COMMANDS: dict[str, Job] = {
     "majority-selection": selection.run_majority_selection,
     "approval-decisions": approvals.run_approval_decisions,
     "approval-state": approvals.run_approval_state,
+    "compare-versions": approvals.run_version_comparison,
     "inference": inference.run_inference,
     "saved-model-inference": inference.run_saved_model_inference,
     "role-champion-inference": inference.run_role_champion_inference,
@@ -70,6 +73,10 @@ COMMANDS: dict[str, Job] = {
     "resolve-sources": uploads.run_source_resolution,
     "split-uploads": uploads.run_upload_split,
     "upload-inference": uploads.run_upload_inference,
+    "upload-monitoring": upload_monitoring.run_upload_monitoring,
+    "upload-retrain": retraining.run_upload_retraining,
+    "prepare-sources": own_columns.run_source_preparation,
+    "own-columns-train": own_columns.run_own_columns_training,
     "stream-scoring": run_scoring_stream,
     "stream-champion-swap": run_champion_swap_stream,
     "stream-statistics": run_statistics_stream,

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.columns import MODEL
+from modelwatch.columns import CORE_METRICS, MODEL
 from modelwatch.filesystem import child
 from modelwatch.jobs.registration import registry_copy
 from modelwatch.operators import approvals
-from modelwatch.scaling.scratch import materialize
+from modelwatch.operators.registry import compare_versions, list_versions
+from modelwatch.scaling.joins import lookup
+from modelwatch.scaling.scratch import frees_scratch, materialize
 from modelwatch.sources.keyed import KeyedTable
-from modelwatch.sources.schemas import DECISIONS, REQUESTS
-from modelwatch.sources.sinks import write_parquet
+from modelwatch.sources.schemas import DECISIONS, REGISTRY, REQUESTS
+from modelwatch.sources.sinks import write_json, write_parquet
 from modelwatch.sources.tables import read_table, stored_copy
 
 
+@frees_scratch
 def run_approval_decisions(
     spark: SparkSession, decisions: str, requests: str, output: str, registry: str | None = None
 ) -> DataFrame:
@@ -56,6 +59,7 @@ def run_approval_decisions(
     )
 
 
+@frees_scratch
 def run_approval_state(spark: SparkSession, decisions: str, requests: str, output: str) -> DataFrame:
     """Fold each request and its decisions into one record, without consulting the registry.
 
@@ -67,3 +71,38 @@ def run_approval_state(spark: SparkSession, decisions: str, requests: str, outpu
     errors = approvals.unusable_decisions(delivered, approvals.submitted(asked))
     write_parquet(errors, output, "decision_errors")
     return write_parquet(approvals.approval_records(asked, delivered), output, "approval_state")
+
+
+@frees_scratch
+def run_version_comparison(
+    spark: SparkSession,
+    requests: str,
+    registry: str,
+    output: str,
+    metrics: tuple[str, ...] = CORE_METRICS,
+    role: str | None = None,
+    status: str | None = None,
+) -> DataFrame:
+    """Compare the two versions that each request names, and recommend what its approver should do.
+
+    ``requests`` holds approval requests, of which drafts are ignored, or any other pairs of a
+    model's ``challenger_version`` and ``champion_version``. ``role`` and ``status`` keep only the
+    pairs whose challenger has those tags. Writes ``comparisons``, one nested document per pair, and
+    ``unknown_versions``, the pairs that name an unregistered one. Returns a row per pair and metric.
+    """
+    any_pairs = REQUESTS.relaxed("approval_id", "created_at")
+    asked = approvals.submitted(read_table(spark, requests, any_pairs, defaults={"status": "pending"}))
+    pair = [MODEL, "challenger_version", "champion_version"]
+    pairs, versions = asked.select("approval_id", *pair), read_table(spark, registry, REGISTRY)
+    if role is not None or status is not None:
+        wanted = list_versions(versions, role, status).select(
+            MODEL, F.col("version_no").alias("challenger_version")
+        )
+        pairs = lookup(pairs, wanted, wanted.columns, "left_semi")
+
+    compared = materialize(compare_versions(pairs, versions, metrics))
+    write_json(compared, output, "comparisons")
+    unknown = compared.where(F.col("recommendation") == "UNKNOWN_VERSION")
+    write_json(unknown.select("approval_id", *pair), output, "unknown_versions")
+    by_metric = compared.select("*", F.explode("comparison").alias("metric", "result"))
+    return by_metric.select("approval_id", "metric", *pair, "result.*", "recommendation")

@@ -18,6 +18,7 @@ from modelwatch.jobs.prepare import run_prepare
 from modelwatch.jobs.selection import run_selection
 from modelwatch.jobs.train import run_fit
 from modelwatch.operators.forests import StoredForests, serving_versions, with_prediction
+from modelwatch.scaling.scratch import frees_scratch
 from modelwatch.settings import DriftRules, GatePolicy, ModelSettings, SplitSettings
 from modelwatch.sources.schemas import BATCHES, FORESTS, HISTORY, HOLDOUT, REGISTRY, SCORED
 from modelwatch.sources.sinks import write_parquet
@@ -33,6 +34,7 @@ _RESULT = {
 }
 
 
+@frees_scratch
 def run_lifecycle(
     spark: SparkSession,
     transactions: str,

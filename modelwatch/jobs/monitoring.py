@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import ALL_METRICS, FEATURES, LABEL, MODEL, VERSION
+from modelwatch.filesystem import exists
 from modelwatch.functions.maps import struct_of
 from modelwatch.functions.values import nan_to_null
 from modelwatch.operators import drift, quality
@@ -16,15 +17,18 @@ from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.profiles import shared_histograms
 from modelwatch.operators.splits import select_baseline
 from modelwatch.scaling.ordered import numbered
-from modelwatch.scaling.scratch import materialize
+from modelwatch.scaling.scratch import frees_scratch, materialize
 from modelwatch.settings import MONITORING_DEGRADATION, DegradationRules, DriftRules
 from modelwatch.sources.schemas import HISTORY, HOLDOUT, SCORED
-from modelwatch.sources.sinks import write_json
+from modelwatch.sources.sinks import read_json_output, write_json
 from modelwatch.sources.tables import conform, read_or_empty, read_table, stored_copy
 
 _TEST_RESULT = ["n_base", "n_cur", "test_name", "statistic", "p_value", "drifted"]
+# Stands in where a preparation report names no test size.
+_USUAL_TEST_SIZE = 30_000
 
 
+@frees_scratch
 def run_monitoring(
     spark: SparkSession,
     scored: str,
@@ -34,19 +38,33 @@ def run_monitoring(
     drift_rules: DriftRules = DriftRules(),
     degradation: DegradationRules = MONITORING_DEGRADATION,
     fallback_baseline: bool = False,
+    preparation: str | None = None,
 ) -> DataFrame:
     """Report each model's statistics and feature drift, and whether it needs retraining.
 
-    Drift is skipped for a model without a baseline, unless ``fallback_baseline`` lets the first
-    half of its scored rows stand in. Retraining is 'unchecked' for a model without labelled rows.
-    Writes ``drift``, one document per model and feature, and ``summaries``. Returns one row per
-    model.
+    Drift is skipped for a model without a baseline, unless ``fallback_baseline`` lets its first
+    scored rows stand in: as many as the ``preparation`` report held out, or else the first half.
+    Retraining is 'unchecked' for a model without labelled rows. Writes ``drift``, one document
+    per model and feature, and ``summaries``. Returns one row per model.
     """
     current, expected, features = _read_sides(spark, scored, baseline)
     if fallback_baseline:
-        expected = select_baseline(current, expected)
+        expected = select_baseline(current, expected, fallback_rows=reported_test_size(spark, preparation))
     past = read_or_empty(spark, history, HISTORY)
-    return monitor(current, expected, past, output, features, drift_rules, degradation)
+    return monitor(current, expected, past, output, features, drift_rules, degradation).select(
+        MODEL, "batch_rows", "fraud_predictions", "baseline_rows", "drifted_features", "retraining"
+    )
+
+
+def reported_test_size(spark: SparkSession, preparation: str | None) -> int | None:
+    """The test rows that a preparation job's ``result`` names, or None without such a report."""
+    if preparation is None or not exists(spark, preparation):
+        return None
+    reports = read_json_output(
+        spark, preparation, "test_size long, splits array<struct<split: string, row_count: long>>"
+    )
+    size = F.coalesce("test_size", F.map_from_entries("splits")["test"])
+    return reports.agg(F.max(size)).first()[0] or _USUAL_TEST_SIZE
 
 
 def monitor(
@@ -57,13 +75,23 @@ def monitor(
     features: Sequence[str] = FEATURES,
     drift_rules: DriftRules = DriftRules(),
     degradation: DegradationRules = MONITORING_DEGRADATION,
+    models: DataFrame | None = None,
 ) -> DataFrame:
-    """``run_monitoring`` on DataFrames, comparing the given features."""
-    statistics = materialize(quality.monitoring_summary(scored, baseline, [MODEL], (), features))
+    """``run_monitoring`` on DataFrames, comparing the given features. Returns the whole summaries.
+
+    The ``models``, with any further columns of theirs, get a summary even without scored rows.
+    """
+    source = F.col("baseline_source") if "baseline_source" in baseline.columns else F.lit("holdout")
+    sources = baseline.select(MODEL, source.alias("baseline_source")).distinct()
+    summary = quality.monitoring_summary(scored, baseline, [MODEL], (), features)
+    if models is not None:
+        summary = models.join(summary, MODEL, "left").fillna(0, ["batch_rows", "fraud_predictions"])
+    statistics = materialize(summary.join(sources, MODEL, "left"))
     report = _write_drift_report(scored, baseline, statistics, features, drift_rules, output)
     overall = drift.dataset_drift(report.where(F.col("skipped").isNull()), [MODEL], drift_rules)
     verdicts = records.judge_live_metrics(scored, history, degradation).select(
         MODEL,
+        "metrics",
         F.col("status").alias("retraining"),
         F.struct("reason", "primary_change", "mean_change", "changes").alias("degradation"),
     )
@@ -72,11 +100,10 @@ def monitor(
         .join(verdicts, MODEL, "left")
         .fillna({"features_compared": 0, "drifted_features": 0, "retraining": "unchecked"})
     )
-    return write_json(summaries, output, "summaries").select(
-        MODEL, "batch_rows", "fraud_predictions", "baseline_rows", "drifted_features", "retraining"
-    )
+    return write_json(summaries, output, "summaries")
 
 
+@frees_scratch
 def run_drift_report(
     spark: SparkSession,
     scored: str,
@@ -96,6 +123,7 @@ def run_drift_report(
     models = materialize(
         quality.batch_summary(current, [MODEL])
         .join(baseline_sizes, MODEL, "left")
+        .withColumn("baseline_source", F.when(F.col("baseline_rows") > 0, "holdout"))
         .fillna({"baseline_rows": 0})
     )
     report = _write_drift_report(current, expected, models, features, drift_rules, output)
@@ -114,9 +142,10 @@ def run_drift_report(
         "dataset_drift",
     )
     verdicts = write_json(shaped, output, "summaries").select(MODEL, "dataset_drift")
-    return compared.join(verdicts, MODEL).drop("p_value", "skipped")
+    return compared.join(verdicts, MODEL).drop("p_value", "skipped", "baseline_source")
 
 
+@frees_scratch
 def run_metric_recording(
     spark: SparkSession, scored: str, output: str, history: str | None = None
 ) -> DataFrame:
@@ -166,8 +195,9 @@ def _write_drift_report(
         .otherwise("no_finite_values")
     )
     report = (
-        models.select(MODEL, "baseline_rows", F.explode(F.lit(list(FEATURES))).alias("feature"))
+        models.select(MODEL, "baseline_rows", "baseline_source")
+        .withColumn("feature", F.explode(F.lit(list(FEATURES))))
         .join(drift.judge_features(compared, rules), [MODEL, "feature"], "left")
-        .select(MODEL, "feature", *_TEST_RESULT, skipped.alias("skipped"))
+        .select(MODEL, "feature", *_TEST_RESULT, skipped.alias("skipped"), "baseline_source")
     )
     return write_json(report, output, "drift")

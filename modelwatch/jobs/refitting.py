@@ -7,23 +7,24 @@ of its own that reads only its partition of the data, and a few of them run side
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import ALL_METRICS, FEATURES, LABEL, MODEL, PREDICTION, PROBABILITY, VERSION
 from modelwatch.filesystem import child
 from modelwatch.functions.maps import columns_as_map
 from modelwatch.functions.periods import utc_now, week_start
-from modelwatch.functions.values import is_binary, stable_id
+from modelwatch.functions.values import is_binary, quoted, stable_id
 from modelwatch.operators import training
 from modelwatch.operators.metrics import all_metrics, binary_metrics
 from modelwatch.operators.quality import usable_rows
-from modelwatch.operators.splits import split_rows
+from modelwatch.operators.splits import split_rows, with_random_draw
 from modelwatch.scaling.joins import LookupTable
-from modelwatch.scaling.scratch import materialize, scratch_path
+from modelwatch.scaling.scratch import Gathered, materialize, scratch_path
 from modelwatch.session import run_concurrently
 from modelwatch.settings import ModelSettings, SplitSettings
 from modelwatch.sources.models import save_model, saved_forest_nodes
@@ -36,7 +37,6 @@ log = logging.getLogger(__name__)
 
 _SCORES = {LABEL: "int", PREDICTION: "int", PROBABILITY: "double"}
 _OUTCOME = {
-    MODEL: "string",
     "run_id": "bigint",
     "model_path": "string",
     "error": "string",
@@ -75,15 +75,56 @@ class Refits:
         spark = self.attempts.sparkSession
         versions = decisions.where(F.col("version_no").isNotNull()).select("run_id", "version_no")
         saved = self.attempts.join(versions, "run_id").select("model_path", MODEL, "version_no")
-        nodes = (
-            saved_forest_nodes(spark, path, name, str(version))
-            for path, name, version in saved.toLocalIterator()
+        nodes = Gathered(empty_table(spark, FORESTS.columns))
+        for path, name, version in saved.toLocalIterator():
+            nodes.add(saved_forest_nodes(spark, path, name, str(version)))
+        return nodes.read()
+
+
+class Fits:
+    """Fits that run side by side, each under a ``run_id``. What they find is gathered in tables."""
+
+    def __init__(self, spark: SparkSession, folder: str, settings: ModelSettings) -> None:
+        self._spark, self._folder, self._settings = spark, folder, settings
+        self._scores = Gathered(empty_table(spark, {"run_id": "bigint", **_SCORES}))
+        self._outcomes = Gathered(empty_table(spark, _OUTCOME))
+
+    def run(
+        self, run_id: int, name: str, sets: DataFrame, columns: Sequence[str], features: Sequence[str] = ()
+    ) -> None:
+        """Fit on ``columns`` of the train set, save the model as ``name``, and score the test set.
+
+        The saved model calls its columns ``features``, if given. A failure is noted and not raised.
+        """
+        try:
+            model = training.fit(sets.where(F.col("split") == "train"), self._settings, columns)
+            outcome = self._save(training.with_feature_names(model, features or columns), name)
+            tested = training.score(sets.where(F.col("split") == "test"), model)
+            self._scores.add(tested.withColumn("run_id", F.lit(run_id).cast("long")))
+        except JOB_ERRORS as error:
+            log.exception("Fitting %s failed", name)
+            outcome = {"error": first_line(error)}
+        self._outcomes.add(literal_rows(self._spark, [{"run_id": run_id, **outcome}], _OUTCOME))
+
+    def results(self) -> DataFrame:
+        """Per ``run_id``: ``model_path``, ``importances``, ``test_size`` and ``metrics``, or ``error``."""
+        measured = all_metrics(self._scores.read(), ["run_id"]).select(
+            "run_id", F.col("row_count").alias("test_size"), columns_as_map(ALL_METRICS).alias("metrics")
         )
-        return reduce(DataFrame.unionByName, nodes, empty_table(spark, FORESTS.columns))
+        return self._outcomes.read().join(measured, "run_id", "left")
+
+    def _save(self, model: PipelineModel, name: str) -> dict:
+        weights = training.leading_importances(model).items()
+        importances = [{"feature": feature, "importance": weight} for feature, weight in weights]
+        return {"model_path": save_model(model, self._folder, name), "importances": importances}
 
 
 def refit_each_model(
-    recent: DataFrame, output: str, settings: ModelSettings, split: SplitSettings
+    recent: DataFrame,
+    output: str,
+    settings: ModelSettings,
+    split: SplitSettings,
+    features: Sequence[str] = FEATURES,
 ) -> Refits:
     """Refit every model that has at least two usable rows of each class among the recent ones.
 
@@ -91,9 +132,10 @@ def refit_each_model(
     One model's failure does not stop the others.
     """
     spark = recent.sparkSession
-    usable = usable_rows(recent).select(MODEL, "txn_id", *FEATURES, LABEL)
+    columns = [quoted(name) for name in HOLDOUT.with_features(features).columns]
+    usable = usable_rows(recent, features).select(*columns)
     smaller_class = F.least(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1))
-    content = F.sum(F.hash(*usable.columns).cast("decimal(20)"))
+    content = F.sum(F.hash(*columns).cast("decimal(20)"))
     models = LookupTable(
         usable.groupBy(MODEL)
         .agg(smaller_class.alias("smaller_class"), content.alias("content"))
@@ -105,36 +147,18 @@ def refit_each_model(
         )
     )
     rows = models.attach(usable, [MODEL]).drop("run_id")
-    divided = split_rows(rows, split, by=["model"], stratify=LABEL)
+    divided = split_rows(rows, split, by=["model"], stratify=LABEL, keep_draw=True)
     sets = save_sets(divided, child(output, "sets"), within=["model"])
+    fits = Fits(spark, child(output, "models"), settings)
 
-    def refit(target: Row) -> tuple[dict, DataFrame | None]:
-        own = sets.where(F.col("model") == target.model)
-        try:
-            model = training.fit(own.where(F.col("split") == "train"), settings)
-            path = save_model(model, child(output, "models"), target.model)
-            tested = training.score(own.where(F.col("split") == "test"), model)
-            scores = materialize(tested.select(MODEL, *_SCORES))
-        except JOB_ERRORS as error:
-            log.exception("Refitting %s failed", target[MODEL])
-            return {**target.asDict(), "error": first_line(error)}, None
-        weights = training.leading_importances(model).items()
-        importances = [{"feature": name, "importance": weight} for name, weight in weights]
-        return {**target.asDict(), "model_path": path, "importances": importances}, scores
-
-    attempts = run_concurrently(spark, refit, models.rows.toLocalIterator())
-    outcomes = literal_rows(spark, [outcome for outcome, _ in attempts], _OUTCOME)
-    nothing = empty_table(spark, {MODEL: "string", **_SCORES})
-    scores = reduce(DataFrame.union, (s for _, s in attempts if s is not None), nothing)
-    sizes = sets.groupBy(MODEL).agg(F.count_if(F.col("split") == "train").alias("train_size"))
-    measured = all_metrics(scores, [MODEL]).join(sizes, MODEL).select(
-        MODEL,
-        "train_size",
-        F.col("row_count").alias("test_size"),
-        columns_as_map(ALL_METRICS).alias("metrics"),
-    )
-    holdout = sets.where(F.col("split") == "test").select(*HOLDOUT.columns)
-    return Refits(materialize(outcomes.join(measured, MODEL, "left")), holdout)
+    def refit(target: Row) -> None:
+        fits.run(target.run_id, target.model, sets.where(F.col("model") == target.model), features)
+
+    run_concurrently(spark, refit, models.rows.toLocalIterator())
+    sizes = sets.groupBy("model").agg(F.count_if(F.col("split") == "train").alias("train_size"))
+    attempts = models.rows.join(sizes, "model").join(fits.results(), "run_id").drop("model")
+    attempts = attempts.withColumn("train_size", F.when(F.col("metrics").isNotNull(), F.col("train_size")))
+    return Refits(materialize(attempts), sets.where(F.col("split") == "test").select(*columns))
 
 
 def backtest_weekly_refits(
@@ -147,19 +171,22 @@ def backtest_weekly_refits(
     spark, week = scored.sparkSession, F.col("week_start")
     usable = usable_rows(scored).where(is_binary(PREDICTION))
     weekly = usable.select(*FEATURES, LABEL, PREDICTION, week_start("scored_at").alias("week_start"))
-    rows = write_parquet(weekly, scratch_path(spark, "backtest"), "weeks", ["week_start"])
+    rows = write_parquet(
+        with_random_draw(weekly, settings.seed), scratch_path(spark, "backtest"), "weeks", ["week_start"]
+    )
     served = materialize(binary_metrics(rows, ["week_start"], F.count("*").alias("test_size")))
     sizes = dict(served.select(week, "test_size").toLocalIterator())
+    scores = Gathered(empty_table(spark, {"week_start": "date", "train_size": "bigint", **_SCORES}))
 
-    def refit(start) -> DataFrame:
+    def refit(start) -> None:
         model = training.fit(rows.where(week < start), settings)
         train_size = F.lit(sum(size for other, size in sizes.items() if other < start))
-        tested = training.score(rows.where(week == start), model)
-        return materialize(tested.select(week, train_size.cast("long").alias("train_size"), *_SCORES))
+        scores.add(
+            training.score(rows.where(week == start), model).withColumn("train_size", train_size.cast("long"))
+        )
 
-    nothing = empty_table(spark, {"week_start": "date", "train_size": "bigint", **_SCORES})
-    scores = reduce(DataFrame.union, run_concurrently(spark, refit, sorted(sizes)[:0:-1]), nothing)
-    refitted = all_metrics(scores, ["week_start", "train_size"]).select(
+    run_concurrently(spark, refit, sorted(sizes)[:0:-1])
+    refitted = all_metrics(scores.read(), ["week_start", "train_size"]).select(
         week,
         "train_size",
         F.col("f1_score").alias("refit_f1"),

@@ -14,6 +14,7 @@ from modelwatch.columns import MODEL
 from modelwatch.functions.maps import override
 from modelwatch.operators import registry as versions
 from modelwatch.operators.gates import failed_metrics
+from modelwatch.scaling.scratch import frees_scratch
 from modelwatch.settings import GatePolicy
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import FORESTS, REGISTRY, RUNS
@@ -30,6 +31,7 @@ def forest_copy(spark: SparkSession, forests: str | None, output: str) -> KeyedT
     return stored_copy(output, "forests", FORESTS, read_or_empty(spark, forests, FORESTS))
 
 
+@frees_scratch
 def run_version_assignment(
     spark: SparkSession, candidates: str, output: str, registry: str | None = None
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def run_version_assignment(
     return copy.read().join(runs, "run_id", "left_semi")
 
 
+@frees_scratch
 def run_registration(
     spark: SparkSession,
     candidates: str,

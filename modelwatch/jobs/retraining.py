@@ -1,26 +1,43 @@
-"""Refitting served models on their recent labelled traffic."""
+"""Refitting served models, on their recent labelled traffic or on uploaded files."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.columns import ALL_METRICS, LABEL, MODEL
+from modelwatch.columns import (
+    ALL_METRICS,
+    CORE_METRICS,
+    DEFAULT_MODEL,
+    FEATURES,
+    LABEL,
+    MODEL,
+    column_of_header,
+)
 from modelwatch.functions.maps import entries_as_columns
-from modelwatch.jobs.refitting import refit_each_model
+from modelwatch.jobs.refitting import Refits, refit_each_model
 from modelwatch.jobs.registration import forest_copy, registry_copy
 from modelwatch.jobs.selection import select_champions
 from modelwatch.operators import history as records
+from modelwatch.operators import uploads as files
+from modelwatch.operators.quality import training_problem
 from modelwatch.operators.registry import champion_overview
 from modelwatch.operators.selection import SelectionRules
-from modelwatch.scaling.joins import lookup
-from modelwatch.scaling.scratch import materialize
+from modelwatch.scaling.joins import LookupTable
+from modelwatch.scaling.scratch import frees_scratch, materialize
 from modelwatch.settings import DegradationRules, GatePolicy, ModelSettings, SplitSettings
+from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import HISTORY, SCORED
-from modelwatch.sources.sinks import write_json
+from modelwatch.sources.sinks import write_json, write_parquet
 from modelwatch.sources.tables import read_table, stored_copy
+from modelwatch.sources.uploads import read_uploads
+
+WITHOUT_APPROVAL = GatePolicy(require_approval=False)
 
 
+@frees_scratch
 def run_retraining(
     spark: SparkSession,
     recent: str,
@@ -29,52 +46,97 @@ def run_retraining(
     degradation: DegradationRules = DegradationRules(),
     model: ModelSettings = ModelSettings(),
     split: SplitSettings = SplitSettings(),
+    features: tuple[str, ...] = FEATURES,
+    auto_promote: bool = False,
+    registry: str | None = None,
+    forests: str | None = None,
+    policy: GatePolicy = WITHOUT_APPROVAL,
 ) -> DataFrame:
-    """Refit the models whose live metrics have fallen below their history. Nothing is promoted.
+    """Refit the models whose live metrics have fallen below their history, and no others.
 
     Writes ``sets`` and ``models`` for the degraded models, one 'retrained' record in 'staging'
-    per success to the table ``history``, and ``results``. Returns each model's status:
-    'no_action', 'success' or 'failed'.
+    per success to the table ``history``, and ``results``. With ``auto_promote``, refits are then
+    gated and voted as in ``refit-promotion``. Returns each model's status: 'no_action', 'success'
+    or 'failed'.
     """
-    scored = read_table(spark, recent, SCORED.requiring(LABEL))
-    past = read_table(spark, history, HISTORY)
-    judged = records.judge_live_metrics(scored, past, degradation).select(
-        MODEL, "reason", "changes", (F.col("status") == "triggered").alias("degraded")
-    )
-    served = scored.select(MODEL).distinct().join(judged, MODEL, "left")
-    verdicts = materialize(served.fillna({"degraded": False, "reason": "no_labelled_rows"}))
-
-    degraded_rows = lookup(scored, verdicts.where("degraded").select(MODEL), [MODEL], "left_semi")
-    refits = refit_each_model(degraded_rows, output, model, split)
-    copy = stored_copy(output, "history", HISTORY, past)
-    copy.upsert(records.with_record_ids(refits.staging_records(), copy.read()))
-
-    status = (
-        F.when(~F.col("degraded"), "no_action")
-        .when(F.col("metrics").isNull(), "failed")
-        .otherwise("success")
-    )
-    too_few = F.when(status == "failed", "fewer than two usable rows of a class")
-    results = verdicts.join(refits.attempts, MODEL, "left").withColumns(
-        {"status": status, "error": F.coalesce("error", too_few)}
-    )
-    return write_json(results, output, "results").select(
+    promotion = _Promotion.starting_from(
+        spark, registry, forests, output, policy, model
+    ) if auto_promote else None
+    scored = read_table(spark, recent, SCORED.with_features(features).requiring(LABEL))
+    health = _Health(scored, read_table(spark, history, HISTORY), degradation)
+    refits = refit_each_model(health.of_degraded_models(scored), output, model, split, features)
+    return health.conclude(refits, promotion, output).select(
         MODEL,
         "status",
         "train_size",
         "test_size",
         F.col("metrics")["f1_score"].alias("new_f1_score"),
         F.col("metrics")["roc_auc"].alias("new_roc_auc"),
+        *["promotion"] * auto_promote,
     )
 
 
+@frees_scratch
+def run_upload_retraining(
+    spark: SparkSession,
+    uploads: str,
+    recent: str,
+    history: str,
+    output: str,
+    target: str = files.LABEL_HEADER,
+    features: tuple[str, ...] = files.FEATURE_HEADERS,
+    auto_promote: bool = False,
+    registry: str | None = None,
+    forests: str | None = None,
+    degradation: DegradationRules = DegradationRules(),
+    policy: GatePolicy = WITHOUT_APPROVAL,
+    model: ModelSettings = ModelSettings(),
+    split: SplitSettings = SplitSettings(),
+    model_name: str = DEFAULT_MODEL,
+    lines_table: bool = False,
+) -> DataFrame:
+    """Refit the degraded models on their uploaded CSV files, as ``retrain`` does on their traffic.
+
+    ``recent`` serves only to find the degraded models. ``target`` and ``features`` are header
+    names, which each file may have in any order. Besides the outputs of ``retrain``, writes
+    ``quarantine``, those models' lines that cannot be learnt from. Returns one row per model.
+    """
+    promotion = _Promotion.starting_from(
+        spark, registry, forests, output, policy, model
+    ) if auto_promote else None
+    scored = read_table(spark, recent, SCORED.relaxed(*FEATURES).requiring(LABEL))
+    lines = read_uploads(spark, uploads, model_name, lines_table=lines_table)
+    health = _Health(scored, read_table(spark, history, HISTORY), degradation)
+
+    columns = [column_of_header(header) for header in features]
+    typed = files.Uploads(health.of_degraded_models(lines)).body.select(
+        F.struct(*files.LINE_COLUMNS, "is_broken").alias("_line"),
+        MODEL,
+        *files.transaction_columns(["txn_id"]),
+        *(files.number_under(header).alias(name) for header, name in zip(features, columns)),
+        files.label_under(target).alias(LABEL),
+    )
+    problem = F.when(F.col("_line.is_broken"), "broken_line").otherwise(training_problem(columns))
+    checked = materialize(typed.withColumn("_problem", problem))
+    rejected = checked.where("_problem IS NOT NULL").select(
+        "_line.*", MODEL, F.col("_problem").alias("reason")
+    )
+    write_parquet(rejected.drop("is_broken"), output, "quarantine")
+
+    refits = refit_each_model(checked.where("_problem IS NULL"), output, model, split, columns)
+    metrics = entries_as_columns("metrics", CORE_METRICS)
+    results = health.conclude(refits, promotion, output)
+    return results.select(MODEL, "status", "train_size", "test_size", *metrics, "promotion")
+
+
+@frees_scratch
 def run_refit_promotion(
     spark: SparkSession,
     recent: str,
     output: str,
     registry: str | None = None,
     forests: str | None = None,
-    policy: GatePolicy = GatePolicy(require_approval=False),
+    policy: GatePolicy = WITHOUT_APPROVAL,
     model: ModelSettings = ModelSettings(),
     split: SplitSettings = SplitSettings(),
 ) -> DataFrame:
@@ -85,22 +147,13 @@ def run_refit_promotion(
     removed, so a stop never leaves a champion without its trees. Also writes ``sets``, ``models``
     and ``results``. Returns one row per refitted model.
     """
-    model.require_forest()
+    promotion = _Promotion.starting_from(spark, registry, forests, output, policy, model)
     scored = read_table(spark, recent, SCORED.requiring(LABEL))
-    copy = registry_copy(spark, registry, output)
-    served = forest_copy(spark, forests, output)
-    reigning = champion_overview(copy.read()).select(
-        MODEL, F.col("champion_version").alias("reigning")
-    )
+    champions = champion_overview(promotion.registry.read())
+    reigning = champions.select(MODEL, F.col("champion_version").alias("reigning"))
 
     refits = refit_each_model(scored, output, model, split)
-    decisions = select_champions(
-        refits.candidates(),
-        copy,
-        output,
-        SelectionRules(policy),
-        before_commit=lambda decided: served.upsert(refits.forests(decided)),
-    )
+    decisions = promotion.decide(refits)
     results = (
         refits.attempts.join(decisions.drop(MODEL, "metrics"), "run_id", "left")
         .join(reigning, MODEL, "left")
@@ -112,3 +165,71 @@ def run_refit_promotion(
     return write_json(results, output, "results").select(
         MODEL, "train_size", "test_size", "champion_version", *metrics, "status"
     )
+
+
+@dataclass(frozen=True)
+class _Promotion:
+    """A job's own registry and forests, and the policy under which refits enter them."""
+
+    registry: KeyedTable
+    forests: KeyedTable
+    output: str
+    policy: GatePolicy
+
+    @classmethod
+    def starting_from(
+        cls,
+        spark: SparkSession,
+        registry: str | None,
+        forests: str | None,
+        output: str,
+        policy: GatePolicy,
+        model: ModelSettings,
+    ) -> _Promotion:
+        model.require_forest()
+        return cls(
+            registry_copy(spark, registry, output), forest_copy(spark, forests, output), output, policy
+        )
+
+    def decide(self, refits: Refits) -> DataFrame:
+        return select_champions(
+            refits.candidates(),
+            self.registry,
+            self.output,
+            SelectionRules(self.policy),
+            before_commit=lambda decided: self.forests.upsert(refits.forests(decided)),
+        )
+
+
+class _Health:
+    """Which of the served models have degraded, and what came of refitting them."""
+
+    def __init__(self, scored: DataFrame, history: DataFrame, rules: DegradationRules) -> None:
+        judged = records.judge_live_metrics(scored, history, rules).select(
+            MODEL, "reason", "changes", (F.col("status") == "triggered").alias("degraded")
+        )
+        served = scored.select(MODEL).distinct().join(judged, MODEL, "left")
+        self._verdicts = materialize(served.fillna({"degraded": False, "reason": "no_labelled_rows"}))
+        self._degraded = LookupTable(self._verdicts.where("degraded").select(MODEL))
+        self._history = history
+
+    def of_degraded_models(self, rows: DataFrame) -> DataFrame:
+        return self._degraded.attach(rows, [MODEL], "left_semi")
+
+    def conclude(self, refits: Refits, promotion: _Promotion | None, output: str) -> DataFrame:
+        """Record the refits in the history, put them forward if asked to, and write the ``results``."""
+        copy = stored_copy(output, "history", HISTORY, self._history)
+        copy.upsert(records.with_record_ids(refits.staging_records(), copy.read()))
+        attempts = refits.attempts.withColumn("promotion", F.lit(None).cast("string"))
+        if promotion:
+            decisions = promotion.decide(refits).select("run_id", F.col("status").alias("promotion"))
+            attempts = refits.attempts.join(decisions, "run_id", "left")
+
+        status = F.when(~F.col("degraded"), "no_action").when(
+            F.col("metrics").isNull(), "failed"
+        ).otherwise("success")
+        too_few = F.when(status == "failed", "fewer than two usable rows of a class")
+        results = self._verdicts.join(attempts, MODEL, "left")
+        return write_json(
+            results.withColumns({"status": status, "error": F.coalesce("error", too_few)}), output, "results"
+        )

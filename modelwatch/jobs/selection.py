@@ -20,7 +20,7 @@ from modelwatch.operators import selection
 from modelwatch.operators.registry import CHAMPION_ROLE, highest_versions, unregistered
 from modelwatch.operators.selection import SelectionRules
 from modelwatch.operators.votes import Majority
-from modelwatch.scaling.scratch import materialize
+from modelwatch.scaling.scratch import frees_scratch, materialize
 from modelwatch.settings import GatePolicy
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import REQUESTS, RUNS, TRAINED_FORESTS
@@ -59,6 +59,7 @@ def select_champions(
     return results
 
 
+@frees_scratch
 def run_selection(
     spark: SparkSession,
     candidates: str,
@@ -92,6 +93,7 @@ def run_selection(
     return select_champions(runs, copy, output, rules, requester=requester, before_commit=hook)
 
 
+@frees_scratch
 def run_majority_selection(
     spark: SparkSession,
     candidates: str,

@@ -18,7 +18,7 @@ from modelwatch.functions.values import stable_id
 from modelwatch.jobs.prepare import run_prepare
 from modelwatch.operators import training
 from modelwatch.operators.metrics import all_metrics
-from modelwatch.scaling.scratch import materialize
+from modelwatch.scaling.scratch import frees_scratch, materialize
 from modelwatch.settings import MAX_TREE_DEPTH, ModelSettings, SplitSettings
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.models import save_model, saved_forest_nodes
@@ -78,6 +78,7 @@ def train_on_prepared(
     return Training(model, holdout, write_json(result, output, "result"))
 
 
+@frees_scratch
 def run_fit(
     spark: SparkSession,
     prepared: str,
@@ -96,6 +97,7 @@ def run_fit(
     return result.select("train_size", "test_size", *metrics, top_features)
 
 
+@frees_scratch
 def run_train(
     spark: SparkSession,
     transactions: str,
@@ -110,6 +112,7 @@ def run_train(
     return run_fit(spark, prepared, output, model, model_name)
 
 
+@frees_scratch
 def run_quick_train(
     spark: SparkSession,
     transactions: str,
@@ -131,6 +134,7 @@ def run_quick_train(
     return trained.result.select("train_size", "test_size", "outcomes.*", *metrics)
 
 
+@frees_scratch
 def run_tracked_train(
     spark: SparkSession,
     transactions: str,

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelwatch.columns import MODEL
-from modelwatch.jobs.approvals import run_approval_decisions
+from modelwatch.jobs.approvals import run_approval_decisions, run_version_comparison
 from modelwatch.jobs.evaluate import run_evaluate
 from modelwatch.jobs.inference import run_inference, run_role_champion_inference
 from modelwatch.jobs.lifecycle import run_lifecycle
 from modelwatch.jobs.monitoring import run_drift_report, run_monitoring
+from modelwatch.jobs.own_columns import run_own_columns_training, run_source_preparation
 from modelwatch.jobs.prepare import run_prepare
 from modelwatch.jobs.registration import run_registration
-from modelwatch.jobs.retraining import run_refit_promotion, run_retraining
+from modelwatch.jobs.retraining import run_refit_promotion, run_retraining, run_upload_retraining
 from modelwatch.jobs.selection import run_majority_selection, run_selection
 from modelwatch.jobs.train import run_quick_train, run_tracked_train, run_train
 from modelwatch.scaling.scratch import scratch_path
@@ -28,6 +29,7 @@ from modelwatch.sources.schemas import (
     RUNS,
     SCORED,
     TRAIN,
+    UPLOAD_LINES,
 )
 from modelwatch.sources.tables import table_path, table_paths
 
@@ -128,8 +130,35 @@ def retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit every served model, and promote it if it passes the gates and beats the champion."""
-    scored, registry, forests = table_paths(data_dir, SCORED, REGISTRY, FORESTS)
-    return run_refit_promotion(spark, scored, scratch_path(spark, "refit"), registry, forests)
+    scored, registry = table_paths(data_dir, SCORED, REGISTRY)
+    return run_refit_promotion(spark, scored, scratch_path(spark, "refit"), registry)
+
+
+def upload_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the degraded models on their uploads, then gate and promote them. Healthy ones are left alone."""
+    *inputs, registry = table_paths(data_dir, UPLOAD_LINES, SCORED, HISTORY, REGISTRY)
+    output = scratch_path(spark, "retrain")
+    return run_upload_retraining(
+        spark, *inputs, output, auto_promote=True, registry=registry, lines_table=True
+    )
+
+
+def own_columns_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split, fit and gate a forest for each column layout among the uploads."""
+    lines = table_path(data_dir, UPLOAD_LINES)
+    return run_own_columns_training(spark, lines, scratch_path(spark, "layouts"), lines_table=True)
+
+
+def fallback_prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every named data set from its first usable source, and split it 80/20 by class."""
+    locations = table_paths(data_dir, UPLOAD_LINES)
+    return run_source_preparation(spark, locations, scratch_path(spark, "prepare"), lines_table=True)
+
+
+def approval_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two versions of each approval request compared metric by metric, with a recommendation."""
+    inputs = table_paths(data_dir, REQUESTS, REGISTRY)
+    return run_version_comparison(spark, *inputs, scratch_path(spark, "comparisons"))
 
 
 def lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,23 @@
 """The results of the jobs in ``jobs`` that fit no model, as DuckDB SQL."""
 
 from modelwatch.plans.shared_sql import (
+    CHOSEN_SOURCES,
     CORE_METRICS,
     DECISION_OUTCOMES,
     FLAG_STATISTICS,
     IS_CHAMPION,
     JUDGED,
     PASSES_GATE,
+    REQUESTS,
     SERVED_BATCHES,
     STORED_FORESTS,
     TESTED,
+    UPLOADS,
     all_metrics_by,
     compared_with_holdout,
     forest_scored,
     highest_version,
-    metrics_by,
+    live_verdicts,
     not_nan,
     number,
     with_next_versions,
@@ -146,24 +149,7 @@ DRIFT_REPORT_JOB = f"""
     FROM tested"""
 
 MONITORING_JOB = f"""
-    WITH {compared_with_holdout("scored_txns")}, {TESTED},
-    live AS (
-        SELECT model_name, unnest({CORE_METRICS}) AS metric,
-            unnest([accuracy, "precision", recall, f1_score]) AS x
-        FROM {metrics_by("scored_txns", "model_name")}),
-    recent AS (
-        FROM metric_history
-        QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY record_id DESC) <= 3),
-    changes AS (
-        SELECT model_name, metric, count(record_id) AS known,
-            avg(if(isfinite(metrics[metric]), metrics[metric], 0)) AS base,
-            CASE WHEN base > 0 THEN (x - base) / base * 100 ELSE 0 END AS change
-        FROM live LEFT JOIN recent USING (model_name) GROUP BY model_name, metric, x),
-    verdicts AS (
-        SELECT model_name,
-            min(known) = 3 AND least(max(change) FILTER (metric = 'f1_score'), avg(change)) < -5
-                AS degraded
-        FROM changes GROUP BY ALL)
+    WITH {compared_with_holdout("scored_txns")}, {TESTED}, {live_verdicts("scored_txns")}
     SELECT model_name, batch_rows, fraud_predictions, coalesce(n, 0) AS baseline_rows,
         coalesce(moved, 0) AS drifted_features,
         CASE degraded WHEN true THEN 'triggered' WHEN false THEN 'not_needed' ELSE 'unchecked' END
@@ -173,3 +159,42 @@ MONITORING_JOB = f"""
     LEFT JOIN (SELECT model_name, count(*) AS moved FROM tested WHERE drifted GROUP BY ALL)
         USING (model_name)
     LEFT JOIN verdicts USING (model_name)"""
+
+FALLBACK_PREPARE_JOB = f"""
+    WITH {UPLOADS}, {CHOSEN_SOURCES},
+    counts AS (
+        SELECT file_name, file_id, records, header, count(*) FILTER (missing) AS missing_cells,
+            count(*) FILTER (column_name = 'Class' AND x IN (0, 1)) AS n,
+            count(*) FILTER (column_name = 'Class' AND x = 1) AS frauds
+        FROM chosen LEFT JOIN cells USING (file_id) GROUP BY ALL)
+    SELECT file_name,
+        CASE WHEN file_name NOT LIKE '%.csv' THEN 'unsupported_format'
+            WHEN file_id IS NULL THEN 'unreadable'
+            WHEN NOT list_contains(header, 'Class') THEN 'no_target'
+            WHEN least(frauds, n - frauds) < 2 OR n < 6 THEN 'too_few_rows' ELSE 'prepared' END AS status,
+        file_id, records, missing_cells,
+        len([name FOR name IN header IF name NOT IN ('ID', 'Time', 'Class')]) AS feature_count,
+        CASE WHEN status = 'prepared' THEN n - (n + 4) // 5 END AS train_size, n - train_size AS test_size,
+        (2 * frauds * train_size + n - 1) // (2 * n) AS train_frauds, frauds - train_frauds AS test_frauds
+    FROM (SELECT DISTINCT file_name FROM files) LEFT JOIN counts USING (file_name)"""
+
+APPROVAL_REVIEW_JOB = f"""
+    WITH tagged AS (
+        SELECT model_name, version_no, metric, coalesce({number("tags[metric]")}, 0) AS x
+        FROM (SELECT *, unnest({CORE_METRICS}) AS metric FROM model_versions)),
+    asked AS (SELECT *, unnest({CORE_METRICS}) AS metric FROM {REQUESTS}),
+    known AS (
+        SELECT approval_id, metric, challenger_value, champion_value,
+            challenger_value - champion_value AS delta
+        FROM asked
+        JOIN tagged AS one (model_name, challenger_version, metric, challenger_value)
+            USING (model_name, challenger_version, metric)
+        JOIN tagged AS other (model_name, champion_version, metric, champion_value)
+            USING (model_name, champion_version, metric))
+    SELECT approval_id, metric, model_name, challenger_version, champion_version,
+        challenger_value, champion_value, delta,
+        CASE sign(delta) WHEN 1 THEN 'MODEL1' WHEN -1 THEN 'MODEL2' WHEN 0 THEN 'TIE' END AS better,
+        CASE WHEN delta IS NULL THEN 'UNKNOWN_VERSION'
+            WHEN sum(sign(delta)) OVER (PARTITION BY approval_id) > 0 THEN 'PROMOTE'
+            ELSE 'REJECT' END AS recommendation
+    FROM asked LEFT JOIN known USING (approval_id, metric)"""

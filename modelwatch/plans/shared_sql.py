@@ -229,6 +229,16 @@ UPLOADS = f"""
             count(*) FILTER (broken) AS broken_lines
         FROM files LEFT JOIN body USING (file_id) GROUP BY file_id)"""
 
+# Follows ``UPLOADS``: the first usable copy of each name.
+CHOSEN_SOURCES = """
+    newest AS (
+        FROM files JOIN line_counts USING (file_id)
+        WHERE store IN ('datastore', 'local') AND file_name LIKE '%.csv'
+        QUALIFY file_id = max(file_id) OVER (PARTITION BY file_name, store)),
+    chosen AS (
+        FROM newest WHERE header_text <> '' AND broken_lines = 0
+        QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY store = 'local') = 1)"""
+
 REQUESTS = "(SELECT * FROM approval_requests WHERE status = 'pending')"
 
 VALID_DECISIONS = """(
@@ -276,6 +286,28 @@ def with_next_versions(runs: str) -> str:
             USING (model_name))"""
 
 
+def live_verdicts(rows: str) -> str:
+    """CTEs ending in ``verdicts``: whether a model has ``degraded`` against its last three records."""
+    return f"""
+    live AS (
+        SELECT model_name, unnest({CORE_METRICS}) AS metric,
+            unnest([accuracy, "precision", recall, f1_score]) AS x
+        FROM {metrics_by(rows, "model_name")}),
+    recent AS (
+        FROM metric_history
+        QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY record_id DESC) <= 3),
+    changes AS (
+        SELECT model_name, metric, count(record_id) AS known,
+            avg(if(isfinite(metrics[metric]), metrics[metric], 0)) AS base,
+            CASE WHEN base > 0 THEN (x - base) / base * 100 ELSE 0 END AS change
+        FROM live LEFT JOIN recent USING (model_name) GROUP BY model_name, metric, x),
+    verdicts AS (
+        SELECT model_name,
+            min(known) = 3 AND least(max(change) FILTER (metric = 'f1_score'), avg(change)) < -5
+                AS degraded
+        FROM changes GROUP BY ALL)"""
+
+
 def history_changes(lookback: int) -> str:
     """CTEs ``records`` and ``changes``, the latter per judged record and finite metric."""
     return f"""

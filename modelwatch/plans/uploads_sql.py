@@ -1,6 +1,6 @@
 """The queries of ``uploads`` as DuckDB SQL."""
 
-from modelwatch.plans.shared_sql import FEATURE_HEADERS, UPLOADS, compared, finite_values
+from modelwatch.plans.shared_sql import CHOSEN_SOURCES, FEATURE_HEADERS, UPLOADS, compared, finite_values
 
 CSV_TYPE_INFERENCE = f"""
     WITH {UPLOADS}
@@ -30,14 +30,7 @@ UPLOAD_VALIDATION = f"""
         USING (file_id)"""
 
 FALLBACK_SCAN = f"""
-    WITH {UPLOADS},
-    newest AS (
-        FROM files JOIN line_counts USING (file_id)
-        WHERE store IN ('datastore', 'local') AND file_name LIKE '%.csv'
-        QUALIFY file_id = max(file_id) OVER (PARTITION BY file_name, store)),
-    chosen AS (
-        FROM newest WHERE header_text <> '' AND broken_lines = 0
-        QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY store = 'local') = 1)
+    WITH {UPLOADS}, {CHOSEN_SOURCES}
     SELECT file_name, copies,
         CASE WHEN file_name NOT LIKE '%.csv' THEN 'unsupported_format'
             WHEN file_id IS NULL THEN 'unreadable' ELSE 'loaded' END AS status,

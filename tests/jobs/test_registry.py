@@ -2,13 +2,13 @@
 
 import pytest
 
-from modelwatch.jobs.approvals import run_approval_decisions, run_approval_state
+from modelwatch.jobs.approvals import run_approval_decisions, run_approval_state, run_version_comparison
 from modelwatch.jobs.registration import run_registration, run_version_assignment
 from modelwatch.jobs.selection import run_majority_selection, run_selection
 from modelwatch.settings import GatePolicy
 from modelwatch.sources.schemas import DECISIONS, REGISTRY, REQUESTS, RUNS
 from modelwatch.sources.tables import read_table
-from tests.building import NAN, at, decision, deliver, metrics, request, run, version
+from tests.building import NAN, at, decision, deliver, land, metrics, request, run, version
 from tests.comparing import json_documents, rows_of
 from tests.conftest import stopping_before
 
@@ -162,3 +162,17 @@ def test_an_empty_comment_keeps_the_earlier_one(spark, tmp_path, requests, outpu
     ]
     errors = rows_of(spark.read.parquet(f"{output}/decision_errors"), "decision_id", "reason")
     assert errors == [(3, "invalid_decision"), (4, "unknown_request")]
+
+
+def test_any_two_versions_are_compared_under_the_callers_filter(spark, tmp_path, output):
+    versions = [version("cards", 1, "archived", lift=2), version("cards", 2, lift="n/a")]
+    registry = deliver(tmp_path / "registry", REGISTRY, versions)
+    header = "model_name,challenger_version,champion_version"
+    pairs = land(tmp_path / "pairs.csv", header, "cards,1,2", "cards,1,1", "cards,1,9", "cards,2,1")
+    compared = run_version_comparison(spark, pairs, registry, output, metrics=("lift",), role="archived")
+    assert rows_of(compared, "champion_version", "delta", "better", "recommendation") == [
+        (1, 0.0, "TIE", "REJECT"),
+        (2, 2.0, "MODEL1", "PROMOTE"),
+        (9, None, None, "UNKNOWN_VERSION"),
+    ]
+    assert [entry["champion_version"] for entry in json_documents(output, "unknown_versions")] == [9]

@@ -25,10 +25,10 @@ def test_degraded_models_are_refitted_even_if_one_of_them_fails(spark, tmp_path,
     history = deliver(tmp_path / "history", HISTORY, records)
     recent = deliver(tmp_path / "recent", SCORED, rows)
 
-    def fit_unless_cursed(examples, settings, fit=training.fit):
+    def fit_unless_cursed(examples, *settings, fit=training.fit):
         if examples.first().model_name == "cursed":
             raise ValueError("made up for the test")
-        return fit(examples, settings)
+        return fit(examples, *settings)
 
     monkeypatch.setattr(training, "fit", fit_unless_cursed)
     for _ in range(2):
@@ -79,6 +79,24 @@ def test_a_promoted_refit_is_stored_before_it_is_named_champion(spark, tmp_path,
         run_refit_promotion(spark, output=output, model=ModelSettings("boosted"), **inputs)
 
 
+def test_a_rerun_reports_the_registered_metrics_after_other_models_gain_rows(spark, tmp_path, output):
+    noisy = [
+        {**row, "is_fraud": row["is_fraud"] ^ (row["txn_id"] % 23 == 0)}
+        for row in learnable(300, prediction=0)
+    ]
+    records = [record(number, model, metrics(0.8)) for number, model in enumerate(["cards", "other"] * 5)]
+    history = deliver(tmp_path / "history", HISTORY, records)
+    reported = set()
+    for arrival in (noisy, learnable(100, model_name="other", prediction=0)):
+        recent = deliver(tmp_path / "recent", SCORED, arrival)
+        result = run_retraining(spark, recent, history, output, model=SMALL_FOREST, auto_promote=True)
+        reported |= set(rows_of(result.where("model_name = 'cards'"), "new_f1_score", "promotion"))
+    registry = read_table(spark, f"{output}/registry", REGISTRY).where("model_name = 'cards'")
+    assert [
+        (float(f1_score), "promoted") for (f1_score,) in rows_of(registry, "tags.f1_score")
+    ] == list(reported)
+
+
 def test_a_backtest_learns_only_from_earlier_weeks(spark):
     calm = [{**row, "is_fraud": 0} for row in learnable(20, prediction=0, scored_at=at(days=6))]
     later = [row for day in (7, 21) for row in learnable(200, seed=day, prediction=0, scored_at=at(days=day))]
