@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that are their own root are left out. Loops and edges with a null end are ignored.
     """
     ends = edges.toDF("one", "other").where("one != other")
-    edges = settle(ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")))
+    edges = settle(
+        ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
+    )
     size = block_rows(edges.sparkSession)
     blocks = max(1, math.ceil(edges.count() / size))
 
@@ -40,14 +42,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if block:
             yield _stars(pa.Table.from_batches(block))
 
+    # Related edges tend to be written together, so the first blocks are the edges as they lie.
+    in_blocks = edges.coalesce(blocks)
     while True:
-        in_blocks = edges.repartition(blocks, "node").sortWithinPartitions("node")
         stars = settle(in_blocks.mapInArrow(to_stars, "node long, root long"))
         parents = stars.groupBy("node").agg(F.min("root").alias("root"))
         if _are_disjoint(stars):
             return parents
         lifted = salted_join(stars, parents.toDF("root", "above"), ["root"], "left")
         edges = lifted.select("node", F.coalesce("above", "root").alias("root"))
+        in_blocks = edges.repartition(blocks, "node").sortWithinPartitions("node")
 
 
 def smallest_reachable(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -29,12 +29,14 @@ from modelwatch.llm.arrays import as_lists, scramble, small_batches
 from modelwatch.llm.components import connected_components
 from modelwatch.llm.corpus import settle, texts_of
 from modelwatch.llm.parity_sketches import Comparer, SizeBands, shingle_sets
-from modelwatch.scaling.joins import salted_join
+from modelwatch.scaling.joins import lookup, salted_join
 from modelwatch.scaling.scratch import frees_scratch
 from modelwatch.session import block_rows, task_count
 
 # However small its set, a member takes this many shingles of a tile's room.
 _LEAST_LOAD = 1000
+# A shard holds only keys, so it has room for those of several tiles.
+_TILES_PER_SHARD = 3
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,9 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     """
     texts = texts_of(documents)
     members, member_texts = _neighbourhoods(texts, _profiles(texts, similarity.width), similarity)
-    apart = members.withColumns({"group": F.col("doc_id"), "loose": F.lit(True), "loose_tiles": F.col("tiles")})
+    apart = members.withColumns(
+        {"group": F.col("doc_id"), "loose": F.lit(True), "loose_tiles": F.col("tiles")}
+    )
 
     def verify(tile: pa.Table) -> pa.Table:
         ids, comparer = tile["group"].to_numpy(), _comparer(tile, similarity)
@@ -130,18 +134,22 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
     return settle(salted_join(sets, firsts, ["digest"]).select("doc_id", "n_shingles", representative))
 
 
-def _neighbourhoods(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _neighbourhoods(
+    texts: DataFrame, profiles: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
     """The members (``pivot``, ``doc_id``, ``load``, and the neighbourhood's ``tiles``) and their texts.
 
     Any two representatives that link are members of some neighbourhood together.
     """
     representatives = profiles.where("doc_id = representative_id AND n_shingles > 0")
     shingles = representatives.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = _shared_keys(texts.join(representatives, "doc_id", "left_semi"), shingles, similarity)
+    shared = _shared_keys(_chosen_texts(representatives, texts), shingles, similarity)
 
     holders = shared.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("pivot"))
     commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "key")
-    loads = representatives.groupBy("doc_id").agg(F.greatest(F.max("n_shingles"), F.lit(_LEAST_LOAD)).alias("load"))
+    loads = representatives.groupBy("doc_id").agg(
+        F.greatest(F.max("n_shingles"), F.lit(_LEAST_LOAD)).alias("load")
+    )
     candidates = settle(
         salted_join(shared, holders, ["key"])
         .withColumn("rank", F.dense_rank().over(commonest_first))
@@ -153,7 +161,12 @@ def _neighbourhoods(texts: DataFrame, profiles: DataFrame, similarity: Similarit
     sizes = candidates.groupBy("pivot").agg(F.count("*").alias("members"), _tile_count(texts).alias("tiles"))
     members = settle(salted_join(candidates, sizes.where("members > 1").drop("members"), ["pivot"]))
     needed = members.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
-    return members, settle(texts.join(needed, "doc_id", "left_semi").distinct(), long_rows=True)
+    return members, settle(_chosen_texts(needed, texts).distinct(), long_rows=True)
+
+
+def _chosen_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts stay where they are as long as the chosen ids fit a broadcast."""
+    return lookup(texts, chosen.select("doc_id"), ["doc_id"], "left_semi")
 
 
 def _shared_keys(texts: DataFrame, shingles: int, similarity: Similarity) -> DataFrame:
@@ -161,8 +174,9 @@ def _shared_keys(texts: DataFrame, shingles: int, similarity: Similarity) -> Dat
 
     A key that repeats within a batch is known to be shared. It is sent to its own shard once, to
     meet the other batches, and its repeats are dealt out by document, so no shard grows hot.
+    Rows are sorted first, so that a task that is run again deals them out in the same way.
     """
-    shards = max(task_count(texts.sparkSession), math.ceil(shingles / _room(texts)))
+    shards = max(task_count(texts.sparkSession), math.ceil(shingles / _room(texts) / _TILES_PER_SHARD))
     bands = SizeBands(similarity.ratio)
     columns = {"key": "long", "doc_id": "long", "band": "short", "spare": "int"}
 
@@ -186,7 +200,8 @@ def _shared_keys(texts: DataFrame, shingles: int, similarity: Similarity) -> Dat
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
     return settle(
-        texts.mapInArrow(pack, f"shard int, {arrays}, known array<boolean>")
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(pack, f"shard int, {arrays}, known array<boolean>")
         .repartitionById(shards, "shard")
         .mapInArrow(keep_shared, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
     )
@@ -206,7 +221,9 @@ def _cells(batch: pa.RecordBatch, bands: SizeBands, width: int) -> pd.DataFrame:
 def _tiles_around_pivots(members: DataFrame) -> DataFrame:
     """Each member in one tile of its neighbourhood, and the pivot, which ties them together, in all."""
     return (
-        members.select("pivot", _tile("tiles").alias("tile"), F.explode(F.array("doc_id", "pivot")).alias("doc_id"))
+        members.select(
+            "pivot", _tile("tiles").alias("tile"), F.explode(F.array("doc_id", "pivot")).alias("doc_id")
+        )
         .distinct()
         .withColumns({"loose_tile": F.lit(0), "group": F.col("doc_id")})
     )
@@ -232,7 +249,9 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         )
         .where("loose_tiles > 0")
     )
-    return settle(salted_join(grouped, loose_parts, ["pivot"]).withColumn("loose", F.expr("group != largest")))
+    return settle(
+        salted_join(grouped, loose_parts, ["pivot"]).withColumn("loose", F.expr("group != largest"))
+    )
 
 
 def _tile_pairs(members: DataFrame) -> DataFrame:
@@ -271,7 +290,7 @@ def _comparer(tile: pa.Table, similarity: Similarity) -> Comparer:
 
 
 def _room(rows: DataFrame) -> int:
-    """The number of shingles whose sets or keys one task holds at a time."""
+    """The number of shingles whose sets one tile holds."""
     return max(10 * block_rows(rows.sparkSession), 4 * _LEAST_LOAD)
 
 
