@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from modelwatch.scaling.scratch import materialize
 from modelwatch.session import max_broadcast_bytes, min_slice_rows, task_count
 
+# What a broadcast row takes beyond its content, which for a narrow table is most of its size.
+_HASH_ENTRY_BYTES = 80
+
 
 class LookupTable:
     """The narrow side of a many-to-few join, computed and measured once.
@@ -22,7 +25,7 @@ class LookupTable:
 
     def __init__(self, table: DataFrame) -> None:
         self.rows = materialize(table)
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
         self.count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
         self.fits_broadcast = (size or 0) <= max_broadcast_bytes(table.sparkSession)
 
