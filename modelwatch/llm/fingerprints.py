@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelwatch.functions.values import computed_once
 from modelwatch.llm.corpus import WORD, whole_text
 
 SAMPLE_DIGITS = 8
@@ -35,19 +36,24 @@ def fingerprints(documents: DataFrame, *, by: Sequence[str] = ("doc_id",), sampl
     """
     keys = [f"key_{place}" for place in range(len(by))]
     terms = _weighted_terms(documents.select(*by, whole_text()).toDF(*keys, "text"), keys)
-    weight = F.col("weight")
 
     # Minus the logarithm of a product of two uniform numbers follows Gamma(2, 1).
     draw = F.xxhash64("term", "sample")
     for_width, for_time = _uniform(draw, 0) * _uniform(draw, 1), _uniform(draw, 2) * _uniform(draw, 3)
-    earliest = (1 - for_time) * for_width
-    width, phase, step = F.col("width"), F.col("phase"), F.col("step")
+    width, phase, step, scale = map(F.col, ("width", "phase", "step", "scale"))
+
+    def may_be_first(least_scale: Column) -> Column:
+        """Uses that -ln(x) is at least 2 (1 - x) / (1 + x)."""
+        return 2 * (1 - for_time) * least_scale * F.col("total") <= _LONGEST_WAIT * (1 + for_time)
+
     arrivals = (
         terms.withColumn("sample", F.explode(F.lit(list(range(samples)))))
-        .where(earliest * F.col("total") <= weight * _LONGEST_WAIT)
+        .where(may_be_first(for_width * F.col("per_weight")))
         .withColumns({"width": -F.log(for_width), "phase": _uniform(F.xxhash64(draw), 0)})
         .withColumn("step", F.floor(F.col("log_weight") / width + phase))
-        .withColumn("time", -F.log(for_time) * F.exp(-width * (step - phase + 1)))
+        .withColumn("scale", computed_once(F.exp(-width * (step - phase + 1))))
+        .where(may_be_first(scale))
+        .withColumn("time", -F.log(for_time) * scale)
     )
     first = F.min_by(F.xxhash64("term", "step", "sample"), "time")
     digits = F.lpad(F.hex(F.shiftrightunsigned(first, 64 - 4 * SAMPLE_DIGITS)), SAMPLE_DIGITS, "0")
@@ -89,7 +95,7 @@ def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         .select(
             *keys,
             F.get(hashes, F.col("end") - 1).alias("term"),
-            weight.alias("weight"),
+            (1 / weight).alias("per_weight"),
             F.log(weight).alias("log_weight"),
             F.size(hashes).cast("double").alias("total"),
         )
