@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 BATCH_BYTES = 2 * 1024**2
@@ -14,11 +15,39 @@ NOT_SPACE = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
 LETTERS = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds ``BATCH_BYTES`` of text plus one text at most."""
+class KeyIndex:
+    """Finds the places of 64-bit keys among some distinct ones.
+
+    Most keys are found by one look into a table without collision handling, which is several times
+    faster than a general hash table. Earlier keys win a slot, so list the frequent ones first.
+    """
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._general = pd.Index(keys)
+        self._keys, self._bits = keys, len(keys).bit_length() + 1
+        self._slots = np.zeros(2**self._bits, np.int32)
+        self._slots[self._slot_of(keys)[::-1]] = np.arange(len(keys))[::-1]
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        if len(self._keys) == 0:
+            return np.full(len(keys), -1)
+        found = self._slots.take(self._slot_of(keys)).astype(np.intp)
+        unsure = np.flatnonzero(self._keys.take(found) != keys)
+        found[unsure] = self._general.get_indexer(keys[unsure])
+        return found
+
+    def _slot_of(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        slots >>= 64 - self._bits
+        return slots.view(np.intp)
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each holds ``size`` bytes of text plus one text at most."""
     for batch in batches:
         _, offsets = byte_view(batch["text"])
-        firsts = np.flatnonzero(run_starts(offsets[:-1] // BATCH_BYTES))
+        firsts = np.flatnonzero(run_starts(offsets[:-1] // size))
         for first, count in zip(firsts, np.diff(firsts, append=len(batch)), strict=True):
             yield batch.slice(first, count)
 

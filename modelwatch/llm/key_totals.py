@@ -10,13 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwatch.llm.arrays import as_lists, group_sums, small_batches
+from modelwatch.llm.arrays import KeyIndex, as_lists, group_sums, run_starts, small_batches
 from modelwatch.llm.corpus import settle
 from modelwatch.session import max_broadcast_bytes
 
@@ -25,17 +24,24 @@ KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 # What a broadcast key takes in a task: its values, its slot in the hash index, and copies in transit.
 _BYTES_PER_KEY = 96
+_WAITING_KEYS = 1_000_000
 
 
 def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
     """Per ``key``, its ``uses`` in all texts and its ``count`` in those that are not ``held_out``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        waiting: list[np.ndarray] = []
+        for batch in small_batches(batches):
             for held_out in (False, True):
-                for part in small_batches([batch.filter(pc.equal(batch["held_out"], held_out))]):
-                    keys, uses = np.unique(keys_of(part["text"])[0], return_counts=True)
-                    yield pa.record_batch({"key": keys, "uses": uses, "count": uses * (not held_out)})
+                chosen = batch["text"].filter(pc.equal(batch["held_out"], held_out))
+                keys, uses = np.unique(keys_of(chosen)[0], return_counts=True)
+                waiting.append(np.stack([keys, uses, uses * (not held_out)]))
+            if sum(part.shape[1] for part in waiting) > _WAITING_KEYS:
+                yield from _added_up(waiting)
+                waiting = []
+        if waiting:
+            yield from _added_up(waiting)
 
     tallies = texts.select("text", "held_out").mapInArrow(tally, "key long, uses long, count long")
     return settle(tallies.groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count")))
@@ -47,16 +53,16 @@ def sum_over_keys(texts: DataFrame, keys_of: KeysOf, table: DataFrame, values: S
     ``table`` has ``key``, ``uses`` and the values as doubles. A key that it lacks adds nothing.
     """
     is_common = _most_used(table)
-    common = table.where(is_common).select("key", *values).toArrow()
-    shipped = texts.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.columns])
+    common = table.where(is_common).select("uses", "key", *values).toArrow().sort_by([("uses", "descending")])
+    shipped = texts.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.columns[1:]])
 
     def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(shipped.value[0])
+        index = KeyIndex(shipped.value[0])
         # A key that is not found has the place -1, and so reads the added zero.
         columns = [np.append(column, 0.0) for column in shipped.value[1:]]
         for batch in small_batches(batches):
             keys, counts = keys_of(batch["text"])
-            found = index.get_indexer(keys)
+            found = index.find(keys)
             sums = batch.drop_columns("text").append_column("n_keys", pa.array(counts))
             for name, column in zip(values, columns, strict=True):
                 sums = sums.append_column(name, pa.array(group_sums(column[found], counts)))
@@ -80,6 +86,15 @@ def sum_over_keys(texts: DataFrame, keys_of: KeysOf, table: DataFrame, values: S
     return partial.drop("rare").join(rest, "row", "left").withColumns(totals).drop("row", "rest")
 
 
+def _added_up(tallies: list[np.ndarray]) -> list[pa.RecordBatch]:
+    """Merge sorted tallies, which costs far less here than a row each would in an aggregation."""
+    keys, *amounts = np.concatenate(tallies, axis=1)
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    sums = [np.add.reduceat(amount[order], firsts) for amount in amounts]
+    return pa.table([keys[order[firsts]], *sums], names=["key", "uses", "count"]).to_batches(2**16)
+
+
 def _most_used(table: DataFrame) -> Column:
     """Selects as many of the most used keys as fit a broadcast, going by a histogram of their uses."""
     grade = F.floor(8 * F.log2("uses"))
