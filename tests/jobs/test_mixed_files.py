@@ -62,7 +62,7 @@ def test_parquet_files_may_differ_in_the_width_of_a_type(spark, tmp_path):
 
 
 def test_preparing_pads_short_lines_and_quarantines_long_ones(spark, tmp_path, output):
-    write(tmp_path / "in" / "a.csv", LABELLED, learnable(12))
+    write(tmp_path / "in" / "a.csv", LABELLED, learnable(12, prediction=0))
     header = ",".join(["Class", *(UPLOAD_HEADERS[name] for name in FEATURES)])
     land(tmp_path / "in" / "b.csv", header, "1" + ",0" * 28, "", "0" + ",0" * 29, "1" + ",0" * 30)
     sizes = run_prepare(spark, str(tmp_path / "in"), output)

@@ -49,7 +49,7 @@ def test_each_layout_is_fitted_on_its_numeric_columns_and_can_be_served(spark, t
 def test_a_degraded_model_is_promoted_from_its_uploads_and_a_healthy_one_left_alone(spark, tmp_path, output):
     names = ["cards", "healthy"]
     for name in names:
-        upload = land_csv(tmp_path / "in" / f"model_name={name}" / "a.csv", OWN, learnable(60))
+        land_csv(tmp_path / "in" / f"model_name={name}" / "a.csv", OWN, learnable(60))
     traffic = [txn(is_fraud=1, prediction=0), txn(model_name="healthy", is_fraud=1, prediction=1)]
     records = [record(number, name, metrics(0.8)) for number, name in enumerate(names * 5)]
     inputs = {
@@ -77,8 +77,10 @@ def test_a_degraded_model_is_promoted_from_its_uploads_and_a_healthy_one_left_al
     ]
     assert read_table(spark, f"{output}/history", HISTORY).count() == len(records) + 1
     stored = f"{output}/registry", f"{output}/forests"
-    served = run_inference(spark, upload, *stored, str(tmp_path / "scores"), "cards", features=features)
-    assert rows_of(served, "model_version", "fraud_predictions") == [("2", 15)]
+    typical = [txn(v1=-2.0, is_fraud=0), txn(v1=-2.0, is_fraud=0), txn(v1=2.0, amount=20.0, is_fraud=1)]
+    batch = land_csv(tmp_path / "new.csv", {**OWN, "Class": "is_fraud"}, typical)
+    served = run_inference(spark, batch, *stored, str(tmp_path / "scores"), "cards", features=features)
+    assert rows_of(served, "model_version", "fraud_predictions", "accuracy") == [("2", 1, 1.0)]
 
 
 def test_sets_keep_their_own_columns_and_unlabelled_records_their_file_name(spark, tmp_path, output):
