@@ -10,25 +10,30 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
-from functools import cache, lru_cache
-from itertools import chain, pairwise
+import sys
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from modelwatch.llm.arrays import as_lists, byte_view, small_batches
+from modelwatch.llm.arrays import as_lists, byte_view, group_sums, small_batches
 from modelwatch.llm.corpus import texts_of
 from modelwatch.llm.piece_model import SPACE_MARK, PieceModel
 
-# No piece reaches from one word into the marks before the next, so words are encoded apart.
-_MARKED_WORD = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _NO_MERGE = -math.inf
-_CACHE_ENTRIES = 2**18
+_CACHE_ENTRIES = 400_000
+_CHARACTERS = sys.maxunicode + 1
+_LONG_WORD = 200
+# The larger a batch, the more of its words repeat.
+_BATCH_BYTES = 6 * 1024**2
 
 
 class _Stage(NamedTuple):
@@ -39,41 +44,120 @@ class _Stage(NamedTuple):
     next_score: float
 
 
+class _Memo(dict):
+    """Remembers the results of a function of integers, up to a fixed number of them."""
+
+    def __init__(self, compute: Callable[[int], int]) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: int) -> int:
+        if len(self) >= _CACHE_ENTRIES:
+            self.clear()
+        result = self[key] = self._compute(key)
+        return result
+
+    def of_each(self, keys: np.ndarray) -> np.ndarray:
+        numbers, distinct = pd.factorize(keys)
+        return np.fromiter(map(self.__getitem__, distinct.tolist()), np.int64, len(distinct))[numbers]
+
+
 class PieceEncoder:
-    """Encodes texts one by one. It remembers a bounded number of words and of pairs of pieces."""
+    """Encodes batches of texts. Each distinct word of a batch is encoded once.
+
+    Matches come from an Aho-Corasick automaton whose transitions are worked out as they are used.
+    Its state is the longest end of what was read that could still begin a piece.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._automaton = ahocorasick.Automaton()
-        for piece in model.ids:
-            self._automaton.add_word(piece, piece)
-        self._automaton.make_automaton()
+        # One id more than the vocabulary has stands for the start of a word, or an unknown character.
+        self._none = len(model.surfaces)
+        by_id = {number: piece for piece, number in model.ids.items()}
+        pieces = [by_id.get(number, "") for number in range(self._none + 1)]
+        self._lengths = np.array([len(piece) or 1 for piece in pieces])
+        self._next_shorter = np.array([self._longest_match(piece[1:]) for piece in pieces])
+
+        self._states = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)})
+        self._transitions = _Memo(self._advance)
+        self._longest = _Memo(lambda state: self._longest_match(self._states[state]))
         self._stages = cache(self._merge_alone)
-        self._compatible = lru_cache(_CACHE_ENTRIES)(self._stay_apart)
-        self._word_ids = lru_cache(_CACHE_ENTRIES)(self._encode_word)
-
-    def ids(self, text: str) -> Iterator[int]:
-        words = _MARKED_WORD.findall(f" {text}".replace(" ", SPACE_MARK)) if text else []
-        return chain.from_iterable(map(self._word_ids, words))
-
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        # The last piece of the prefix that ends at each place. It stays empty at a character
-        # outside the vocabulary, and in the extra slot that stands for the empty prefix.
-        last_piece = [""] * (len(word) + 1)
-        compatible = self._compatible
-        for place, piece in self._automaton.iter(word):
-            if not last_piece[place] and compatible(last_piece[place - len(piece)], piece):
-                last_piece[place] = piece
-
-        backwards, place, ids = [], len(word) - 1, self._model.ids
-        while place >= 0:
-            if piece := last_piece[place]:
-                backwards.append(ids[piece])
-                place -= len(piece)
-            else:
-                backwards += [self._model.byte_ids[byte] for byte in reversed(word[place].encode())]
-                place -= 1
-        return tuple(reversed(backwards))
+        self._compatible = _Memo(
+            lambda pair: self._stay_apart(pieces[pair // self._none], pieces[pair % self._none])
+        )
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each text has."""
+        words, words_per_text = _split_words(texts)
+        coded = words.dictionary_encode()
+        in_order = self._encode_words(coded.dictionary.to_pylist()).take(coded.indices)
+        counts = group_sums(in_order.value_lengths().to_numpy(), words_per_text)
+        return in_order.flatten().to_numpy(), counts
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word. Arrays here have a slot per prefix of a word, the empty one first."""
+        slots = np.fromiter(map(len, words), np.int64) + 1
+        starts, ends = np.cumsum(slots) - slots, np.cumsum(slots)
+        characters = np.frombuffer(" ".join(["", *words]).encode("utf-32-le"), np.uint32)
+        tables, is_long = np.full(len(characters), self._none, np.int32), slots > _LONG_WORD
+        self._fill_in_step(tables, characters, starts[~is_long], ends[~is_long])
+        for start, end in zip(starts[is_long], ends[is_long], strict=True):
+            tables[start:end] = self._table_alone(characters[start + 1 : end].tolist())
+
+        is_used = np.zeros(len(tables), bool)
+        start, place = starts, ends - 1
+        while len(place):
+            is_used[place] = True
+            place = place - self._lengths[tables[place]]
+            start, place = start[place > start], place[place > start]
+
+        unknown = np.flatnonzero(is_used & (tables == self._none))
+        spelt_out = [chr(character).encode() for character in characters[unknown].tolist()]
+        widths = is_used.astype(np.int32)
+        widths[unknown] = [len(spelling) for spelling in spelt_out]
+        ids = tables.repeat(widths)
+        ids[ids == self._none] = [self._model.byte_ids[byte] for byte in b"".join(spelt_out)]
+        return as_lists(ids, group_sums(widths, slots))
+
+    def _fill_in_step(
+        self, tables: np.ndarray, characters: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> None:
+        """Enter the last piece of every prefix, for many words at once, one character after another."""
+        places, states = starts + 1, np.zeros_like(starts)
+        while len(places):
+            states = self._transitions.of_each(states * _CHARACTERS + characters[places])
+            open_places, pieces = places, self._longest.of_each(states)
+            while (matched := pieces != self._none).any():
+                open_places, pieces = open_places[matched], pieces[matched]
+                before = tables[open_places - self._lengths[pieces]].astype(np.int64)
+                fits = self._compatible.of_each(before * self._none + pieces) > 0
+                tables[open_places[fits]] = pieces[fits]
+                open_places, pieces = open_places[~fits], self._next_shorter[pieces[~fits]]
+            going_on = places + 1 < ends
+            places, states, ends = places[going_on] + 1, states[going_on], ends[going_on]
+
+    def _table_alone(self, characters: list[int]) -> list[int]:
+        """The same table for one long word, for which a step on arrays would be mostly overhead."""
+        table, state = [self._none], 0
+        for character in characters:
+            state = self._transitions[state * _CHARACTERS + character]
+            piece = self._longest[state]
+            while piece != self._none:
+                if self._compatible[table[-self._lengths[piece]] * self._none + piece]:
+                    break
+                piece = int(self._next_shorter[piece])
+            table.append(piece)
+        return table
+
+    def _advance(self, step: int) -> int:
+        read = self._states[step // _CHARACTERS] + chr(step % _CHARACTERS)
+        while self._states[state := bisect_right(self._states, read) - 1] != read:
+            read = read[1:]
+        return state
+
+    def _longest_match(self, read: str) -> int:
+        while read and read not in self._model.ids:
+            read = read[1:]
+        return self._model.ids.get(read, self._none)
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Replay the merges of both pieces, best first and leftmost on a tie, watching their seam."""
@@ -148,14 +232,18 @@ def encode_pieces(
     spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in model.ids)
     if spans_words or not model.keeps_text_verbatim or len(model.byte_ids) < 256:
         raise ValueError("the model normalises text, lacks byte fallback or has pieces that span words")
-    opening, closing = [model.begin_id] * begin, [model.end_id] * end
+    opening, closing = np.full(
+        int(begin), model.begin_id, np.int32
+    ), np.full(int(end), model.end_id, np.int32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = PieceEncoder(model), PieceDecoder(model)
-        for batch in small_batches(batches):
-            texts = batch["text"].to_pylist()
-            rows = [np.fromiter(chain(opening, encoder.ids(text), closing), np.int32) for text in texts]
-            ids = as_lists(np.concatenate(rows), np.array([len(row) for row in rows]))
+        for batch in small_batches(batches, _BATCH_BYTES):
+            flat, counts = encoder.ids(batch["text"])
+            rows = (
+                part for row in np.split(flat, np.cumsum(counts)[:-1]) for part in (opening, row, closing)
+            )
+            ids = as_lists(np.concatenate(list(rows)), counts + begin + end)
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
             yield encoded.append_column("decoded", decoder.texts(ids)) if decoded else encoded
 
@@ -178,3 +266,24 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     rows = encoded.selectExpr("CAST(doc_id AS long)", "CAST(ids AS array<int>)")
     return rows.mapInArrow(decode, "doc_id long, text string")
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words, each with the space marks before it, and how many each text has.
+
+    No piece reaches from one word into the marks before the next, so words are encoded apart.
+    """
+    opened = pc.if_else(
+        pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts.cast(pa.string()), " ")
+    )
+    data, offsets = byte_view(pc.replace_substring(opened, " ", SPACE_MARK))
+    first, second, third = SPACE_MARK.encode()
+    marks = np.flatnonzero(data == first)
+    marks = marks[(data[marks + 1] == second) & (data[marks + 2] == third)]
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[marks] = True
+    is_bound[marks + 3] = False
+    is_bound[offsets] = True
+    bounds = np.flatnonzero(is_bound)
+    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return words, np.diff(np.searchsorted(bounds, offsets))

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import WordPiece
 
+from modelwatch.llm.arrays import as_lists
 from modelwatch.llm.corpus import tokenizer_file
 from modelwatch.llm.piece_model import SPACE_MARK, read_piece_model
 from modelwatch.llm.queries import PIECE_MODEL
@@ -30,21 +31,22 @@ def library():
 
 
 @pytest.fixture(scope="module")
-def encoder(model):
-    return PieceEncoder(model)
+def encode(model):
+    encoder = PieceEncoder(model)
+    return lambda texts: as_lists(*encoder.ids(pa.array(texts))).to_pylist()
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.text() | st.text(" ▁aeint.\r\n-=*🙂\x00", max_size=80))
-def test_any_text_is_encoded_as_by_the_library(encoder, library, text):
-    assert list(encoder.ids(text)) == library.encode(text)
+@given(st.lists(st.text() | st.text(" ▁aeint.\r\n-=*🙂\x00", max_size=80), min_size=1, max_size=4))
+def test_any_text_is_encoded_as_by_the_library(encode, library, texts):
+    assert encode(texts) == [library.encode(text) for text in texts]
 
 
-def test_every_piece_and_every_run_of_spaces_is_encoded_as_by_the_library(encoder, library, model):
+def test_every_piece_and_every_run_of_spaces_is_encoded_as_by_the_library(encode, library, model):
     pieces = random.Random(0).sample(list(model.ids), len(model.ids))
     texts = ["".join(pieces[at : at + 4]) for at in range(0, len(pieces), 4)]
     texts += [" " * count + ending for count in range(70) for ending in ("", "the", "🙂", "\n")]
-    assert [list(encoder.ids(text)) for text in texts] == library.encode(texts)
+    assert encode(texts) == library.encode(texts)
 
 
 def test_any_ids_are_decoded_as_by_the_library(library, model):
