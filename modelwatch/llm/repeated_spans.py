@@ -82,12 +82,11 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
         pieces = F.transform(ranges, lambda part: _between(text, part.start, part.end).cast("string"))
         return F.array_join(pieces, "")
 
+    removed = F.aggregate(cuts, F.lit(0), lambda total, cut: total + (cut.end - cut.start))
     return join_groups(texts, by_text, _TEXT, "left").select(
         "doc_id",
         F.length(text).cast("long").alias("n_bytes"),
-        F.aggregate(
-            cuts, F.lit(0), lambda total, cut: total + (cut.end - cut.start)
-        ).cast("long").alias("n_removed"),
+        removed.cast("long").alias("n_removed"),
         F.size(cuts).cast("long").alias("n_spans"),
         joined(gaps).cast("binary").alias("kept_bytes"),
         joined(whole_characters).alias("kept_text"),
