@@ -124,9 +124,8 @@ def gradients(
     at_mean, at_max = np.split(at_hidden @ network.hidden.T, 2, axis=1)
     is_max = peaks == pooled[:, FILTERS:].repeat(counts, axis=0)
     ties = np.add.reduceat(is_max, np.cumsum(counts) - counts, dtype=int)
-    at_peaks = (
-        at_mean / counts[:, None]
-    ).repeat(counts, axis=0) + is_max * (at_max / ties).repeat(counts, axis=0)
+    at_peaks = (at_mean / counts[:, None]).repeat(counts, axis=0)
+    at_peaks += is_max * (at_max / ties).repeat(counts, axis=0)
 
     # Only the bytes under a filter's strongest response in a chunk have any effect.
     cells = np.concatenate(peak_bytes, axis=1).astype(np.intp) * FILTERS + np.arange(FILTERS)

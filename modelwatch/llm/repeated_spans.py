@@ -228,9 +228,9 @@ def _index_in_shards(stretches: DataFrame, shards: int, window: int, gram: int)
         copied = shard["copies"].to_numpy() > 1
         starts = np.where(copied, 0, anchors - levels.back).astype(np.int32)
         ends = np.where(copied, list(map(len, contents)), anchors + levels.ahead).astype(np.int32)
-        found = shard.select(_STRETCH).append_column(
-            "match_start", [starts]
-        ).append_column("match_end", [ends])
+        found = pa.table(
+            {name: shard[name] for name in _STRETCH} | {"match_start": starts, "match_end": ends}
+        )
         yield from found.filter(ends > starts).to_batches()
 
     schema = "key long, digest long, match_start int, match_end int"

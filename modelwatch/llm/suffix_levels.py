@@ -27,9 +27,8 @@ def stretches_of(text: bytes, window: int) -> Iterator[tuple[int, int, int]]:
     """The ``start``, ``anchor`` and ``end`` of stretches that together hold each window of a text once."""
     gram = gram_length(window)
     for offset in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
-        hashes = np.frombuffer(
-            text[offset : offset + _WINDOWS_AT_ONCE + window - 1], np.uint8
-        ).astype(np.uint32)
+        part = text[offset : offset + _WINDOWS_AT_ONCE + window - 1]
+        hashes = np.frombuffer(part, np.uint8).astype(np.uint32)
         for shift in _doubling_shifts(gram):
             mixed = hashes * np.uint32(0x9E3779B1)
             hashes = (mixed ^ (mixed >> 15))[:-shift] + hashes[shift:]

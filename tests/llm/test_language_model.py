@@ -72,6 +72,5 @@ def test_without_training_every_symbol_takes_eight_bits(spark):
 
 
 def test_empty_table(spark):
-    assert ppm_scores(
-        documents(spark, []), order=1
-    ).count() == unigram_scores(documents(spark, [])).count() == 0
+    assert ppm_scores(documents(spark, []), order=1).count() == 0
+    assert unigram_scores(documents(spark, [])).count() == 0
