@@ -81,9 +81,8 @@ def run_saved_model_inference(
     """
     model, _ = load_model(spark, *models)
     features = [column_of_header(name) for name in training.model_features(model)]
-    rows = _read_batches(
-        spark, batches, model_name, batch_id, features
-    ).withColumn(VERSION, F.lit(LOCAL_VERSION))
+    rows = _read_batches(spark, batches, model_name, batch_id, features)
+    rows = rows.withColumn(VERSION, F.lit(LOCAL_VERSION))
     scored = training.score(rows, training.with_feature_names(model, features))
     return _headline(publish_predictions(scored, output, features))
 

@@ -79,10 +79,9 @@ def run_source_preparation(
         *(F.count_if(member).alias(f"{name}_size") for name, member in members.items()),
         *(F.count_if(member & (label == 1)).alias(f"{name}_frauds") for name, member in members.items()),
     )
-    findings = checked.select(
-        "file_id", "outcome", "missing_cells", "feature_count"
-    ).join(sizes, "file_id", "left")
-    result = sources.join(findings.withColumnRenamed("file_id", "data_set_id"), "data_set_id", "left")
+    findings = checked.select("file_id", "outcome", "missing_cells", "feature_count")
+    findings = findings.join(sizes, "file_id", "left").withColumnRenamed("file_id", "data_set_id")
+    result = sources.join(findings, "data_set_id", "left")
     result = result.withColumn("status", F.coalesce("outcome", "status")).drop("outcome", "copies")
     return write_json(result, output, "result").drop("data_set_id", "store", "location")
 
@@ -221,9 +220,11 @@ def _verdict(policy: GatePolicy) -> dict[str, Column]:
         "metric_checks": gates.metric_checks(metrics, policy),
         "gates": struct_of(verdicts),
     }
-    status = F.when(metrics.isNull(), "failed").when(
-        verdicts["status"] == "passed", "passed"
-    ).otherwise("gate_failed")
+    status = (
+        F.when(metrics.isNull(), "failed")
+        .when(verdicts["status"] == "passed", "passed")
+        .otherwise("gate_failed")
+    )
     return {
         "status": status, **{name: F.when(metrics.isNotNull(), value) for name, value in findings.items()}
     }

@@ -59,9 +59,9 @@ def run_retraining(
     gated and voted as in ``refit-promotion``. Returns each model's status: 'no_action', 'success'
     or 'failed'.
     """
-    promotion = _Promotion.starting_from(
-        spark, registry, forests, output, policy, model
-    ) if auto_promote else None
+    promotion = None
+    if auto_promote:
+        promotion = _Promotion.starting_from(spark, registry, forests, output, policy, model)
     scored = read_table(spark, recent, SCORED.with_features(features).requiring(LABEL))
     health = _Health(scored, read_table(spark, history, HISTORY), degradation)
     refits = refit_each_model(health.of_degraded_models(scored), output, model, split, features)
@@ -101,9 +101,9 @@ def run_upload_retraining(
     names, which each file may have in any order. Besides the outputs of ``retrain``, writes
     ``quarantine``, those models' lines that cannot be learnt from. Returns one row per model.
     """
-    promotion = _Promotion.starting_from(
-        spark, registry, forests, output, policy, model
-    ) if auto_promote else None
+    promotion = None
+    if auto_promote:
+        promotion = _Promotion.starting_from(spark, registry, forests, output, policy, model)
     scored = read_table(spark, recent, SCORED.relaxed(*FEATURES).requiring(LABEL))
     lines = read_uploads(spark, uploads, model_name, lines_table=lines_table)
     health = _Health(scored, read_table(spark, history, HISTORY), degradation)
@@ -225,9 +225,11 @@ class _Health:
             decisions = promotion.decide(refits).select("run_id", F.col("status").alias("promotion"))
             attempts = refits.attempts.join(decisions, "run_id", "left")
 
-        status = F.when(~F.col("degraded"), "no_action").when(
-            F.col("metrics").isNull(), "failed"
-        ).otherwise("success")
+        status = (
+            F.when(~F.col("degraded"), "no_action")
+            .when(F.col("metrics").isNull(), "failed")
+            .otherwise("success")
+        )
         too_few = F.when(status == "failed", "fewer than two usable rows of a class")
         results = self._verdicts.join(attempts, MODEL, "left")
         return write_json(

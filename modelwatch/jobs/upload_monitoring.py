@@ -57,9 +57,8 @@ def run_upload_monitoring(
         )
 
     labels = scored.groupBy(MODEL).agg(F.count(LABEL).alias("labelled_rows"))
-    models = files.groupBy(MODEL).agg(
-        F.sum("scored_rows").alias("scored_rows")
-    ).join(labels, MODEL, "left").fillna(0)
+    volumes = files.groupBy(MODEL).agg(F.sum("scored_rows").alias("scored_rows"))
+    models = volumes.join(labels, MODEL, "left").fillna(0)
     folder = child(output, "monitoring")
     summaries = monitor(scored, expected, past, folder, FEATURES, drift_rules, degradation, models)
     metrics = entries_as_columns("metrics", CORE_METRICS)

@@ -48,9 +48,7 @@ def under_each_policy(rows: DataFrame, policies: DataFrame) -> DataFrame:
 def metric_checks(metrics: Metrics, minimums: Minimums) -> Column:
     """An array with the value, threshold, delta and verdict of each metric that has a minimum."""
     if isinstance(minimums, GatePolicy):
-        minimums = map_of(
-            {name: float(least) for name, least in minimums.minimums.items()}
-        ).cast(METRICS_TYPE)
+        minimums = map_of(minimums.minimums).cast(METRICS_TYPE)
     values = metrics if isinstance(metrics, Column) else map_of(metrics)
     return F.transform(
         F.map_entries(minimums),

@@ -113,9 +113,8 @@ def compare_versions(
         .when(Plurality(metrics).promotes(challenger, champion), "PROMOTE")
         .otherwise("REJECT")
     )
-    return pairs.withColumns(
-        {"comparison": compared, "recommendation": recommendation}
-    ).drop(challenger, champion)
+    findings = {"comparison": compared, "recommendation": recommendation}
+    return pairs.withColumns(findings).drop(challenger, champion)
 
 
 def vote_on_challengers(registry: DataFrame, metrics: Sequence[str] = CORE_METRICS) -> DataFrame:

@@ -80,6 +80,6 @@ class KeyedTable:
         return kept.select(*names).union(changes.select(*names))
 
     def _filter(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return salted_join(
-            rows, keys, keys.columns, how
-        ) if self.hot_keys else rows.join(keys, keys.columns, how)
+        if self.hot_keys:
+            return salted_join(rows, keys, keys.columns, how)
+        return rows.join(keys, keys.columns, how)

@@ -68,9 +68,8 @@ def test_a_degraded_model_is_promoted_from_its_uploads_and_a_healthy_one_left_al
         ("cards", "success", 48, "promoted"),
         ("healthy", "no_action", None, None),
     ]
-    assert rows_of(
-        read_table(spark, f"{output}/registry", REGISTRY), "model_name", "version_no", "tags.role"
-    ) == [
+    registry = read_table(spark, f"{output}/registry", REGISTRY)
+    assert rows_of(registry, "model_name", "version_no", "tags.role") == [
         ("cards", 1, "archived"),
         ("cards", 2, "champion"),
         ("healthy", 1, "champion"),

@@ -87,9 +87,8 @@ def test_every_file_counts_whatever_its_name(spark, tmp_path, output):
     names = ["a.parquet", "_b.csv", "model_name=other/.c d+.csv"]
     for number, name in enumerate([*names, "_SUCCESS", "_temporary/e.csv"]):
         land(tmp_path / "in" / name, "ID", str(number), "too,long")
-    assert rows_of(
-        jobs.run_upload_import(spark, str(tmp_path / "in"), output), "txn_id"
-    ) == [(0,), (1,), (2,)]
+    typed = jobs.run_upload_import(spark, str(tmp_path / "in"), output)
+    assert rows_of(typed, "txn_id") == [(0,), (1,), (2,)]
     quarantined = rows_of(spark.read.parquet(f"{output}/quarantine"), "file_name")
     assert quarantined == [(".c d+.csv",), ("_b.csv",), ("a.parquet",)]
 

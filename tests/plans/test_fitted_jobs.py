@@ -41,9 +41,8 @@ def test_life_cycle(spark, medium_data, fitted):
 
 
 def test_retraining(spark, medium_data, fitted):
-    refitted = jobs.retrain_job(spark, medium_data).where(
-        "status = 'success'"
-    ).orderBy("train_size").collect()
+    results = jobs.retrain_job(spark, medium_data)
+    refitted = results.where("status = 'success'").orderBy("train_size").collect()
     assert fitted == {USUAL}
     assert all(map(holds_out_a_fifth, refitted)) and refitted[-1].new_roc_auc >= 0.85
 
