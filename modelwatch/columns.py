@@ -12,6 +12,8 @@ DEFAULT_MODEL = "card-fraud"
 VERSION = "model_version"
 LOCAL_VERSION = "local"
 
+# The number that decided a row's split, and by which a fit lays the rows out.
+DRAW = "random_draw"
 # The text of a CSV line that has more fields than its header.
 BROKEN_LINE = "broken_line"
 

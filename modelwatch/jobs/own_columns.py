@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.columns import ALL_METRICS, LABEL
+from modelwatch.columns import ALL_METRICS, DRAW, LABEL
 from modelwatch.filesystem import child
 from modelwatch.functions.csv_text import join_fields
 from modelwatch.functions.maps import entries_as_columns, struct_of
@@ -14,7 +14,7 @@ from modelwatch.jobs.refitting import Fits
 from modelwatch.jobs.uploads import STORES, publish_data_sets, resolve_sources
 from modelwatch.operators import gates
 from modelwatch.operators import uploads as files
-from modelwatch.operators.splits import DRAW, holdout_size, split_rows
+from modelwatch.operators.splits import holdout_size, split_rows
 from modelwatch.operators.uploads import ID_HEADERS, LABEL_HEADER, LINE_COLUMNS, Uploads
 from modelwatch.scaling.joins import lookup
 from modelwatch.scaling.scratch import frees_scratch, materialize, scratch_path

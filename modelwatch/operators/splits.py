@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelwatch.columns import MODEL
+from modelwatch.columns import DRAW, MODEL
 from modelwatch.functions.values import quoted
 from modelwatch.scaling.joins import LookupTable, join_groups, lookup
 from modelwatch.scaling.ordered import numbered
@@ -20,8 +20,6 @@ from modelwatch.scaling.scratch import materialize
 from modelwatch.session import block_rows, task_count
 from modelwatch.settings import SplitSettings
 
-DRAW = "random_draw"
-
 
 def with_random_draw(rows: DataFrame, seed: int, unique_key: Sequence[str] = ()) -> DataFrame:
     """Add ``DRAW``, a random number that depends on neither row order nor partitioning.

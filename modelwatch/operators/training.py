@@ -12,12 +12,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwatch.columns import FEATURES, LABEL, PREDICTION, PROBABILITY
+from modelwatch.columns import DRAW, FEATURES, LABEL, PREDICTION, PROBABILITY
 from modelwatch.functions.maps import struct_of
 from modelwatch.functions.scores import predicted_class, settled
 from modelwatch.functions.values import all_finite
 from modelwatch.operators.quality import usable_rows
-from modelwatch.operators.splits import DRAW, with_random_draw
+from modelwatch.operators.splits import with_random_draw
 from modelwatch.scaling.features import feature_array
 from modelwatch.settings import ModelSettings
 
@@ -56,7 +56,7 @@ def fit(
     sample_rows = 0
     if isinstance(classifier, ModelSettings):
         classifier, sample_rows = classifier_for(classifier), classifier.sample_rows
-    draw = [F.col(DRAW).cast("long")] if DRAW in rows.columns else []
+    draw = [DRAW] if DRAW in rows.columns else []
     examples = usable_rows(rows, features).select(feature_array(features).alias(_VECTOR), LABEL, *draw)
     count = examples.count()
     if count == 0:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modelwatch.columns import DRAW
 from modelwatch.filesystem import child, exists
 from modelwatch.sources.schemas import TRAIN
 from modelwatch.sources.sinks import write_csv, write_parquet
@@ -33,4 +34,5 @@ def load_set(
     complete = all(exists(spark, child(folder, copy, "_SUCCESS")) for copy in copies)
     if complete and not any(exists(spark, path) for path in paths):
         return empty_table(spark, TRAIN.columns)
-    return read_first_usable(spark, paths, TRAIN)
+    rows = read_first_usable(spark, paths, TRAIN)
+    return rows.withColumn(DRAW, rows[DRAW].cast("long")) if DRAW in rows.columns else rows
