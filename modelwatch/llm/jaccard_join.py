@@ -21,11 +21,12 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from modelwatch.llm.arrays import as_lists, scramble, small_batches
+from modelwatch.llm.arrays import as_lists, run_starts, scramble, small_batches
 from modelwatch.llm.components import connected_components
 from modelwatch.llm.corpus import settle, texts_of
 from modelwatch.llm.parity_sketches import Comparer, SizeBands, shingle_sets
@@ -195,7 +196,8 @@ def _shared_keys(texts: DataFrame, shingles: int, similarity: Similarity) -> Dat
         parts = [pa.table({name: batch[name].flatten() for name in (*columns, "known")}) for batch in batches]
         if parts:
             cells = pa.concat_tables(parts)
-            shared = cells["known"].to_numpy() | cells["key"].to_pandas().duplicated(keep=False).to_numpy()
+            keys = np.sort(cells["key"].to_numpy())
+            shared = pc.or_(cells["known"], pc.is_in(cells["key"], pa.array(keys[~run_starts(keys)])))
             yield from cells.drop_columns("known").filter(shared).to_batches()
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())

@@ -17,6 +17,8 @@ CLASSES = (0, 1)
 
 Probabilities = Callable[[pa.Array], np.ndarray]
 
+_DRAWN = pa.struct({"text_hash": pa.int64(), "label": pa.int32(), "weight": pa.float64()})
+
 
 def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Whole labelled texts, as ``text_hash``, ``label``, ``weight`` and ``text``, within both bounds.
@@ -38,7 +40,8 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
         first = pool.where(F.col("label") == label).orderBy("text_hash").take(max_rows // 2)
         fitting = sum(total <= max_bytes // 2 for total in accumulate(row.bytes for row in first))
         drawn += [(row.text_hash, label, available / fitting) for row in first[:fitting]]
-    chosen = documents.sparkSession.createDataFrame(drawn, "text_hash long, label int, weight double")
+    # From Arrow, because a Python list would be read by a further pool of workers on every executor.
+    chosen = documents.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(drawn, _DRAWN)))
     sample = texts.join(F.broadcast(chosen), "text_hash").select(*chosen.columns, "text")
     return settle(sample.distinct(), long_rows=True)
 
