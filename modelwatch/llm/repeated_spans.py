@@ -39,11 +39,14 @@ def repeated_spans(documents: DataFrame, *, min_bytes: int = 400) -> DataFrame:
     string crosses from one text to the next. Offsets start at 0, and ``end`` is exclusive.
     A repeated row is a second occurrence of its text. A null id is an id like any other.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be at least 1")
-    texts = _as_bytes(texts_of(documents))
-    places = settle(_stretch_places(texts, min_bytes))
-    matches = _matches(_distinct_stretches(texts, places), min_bytes, gram_length(min_bytes))
+    texts = as_bytes(texts_of(documents))
+    places = settle(stretch_places(texts, min_bytes))
+    return spans_at(places, places, texts, min_bytes)
+
+
+def spans_at(places: DataFrame, indexed: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """The runs at ``places`` that repeat among the ``indexed`` stretches of ``texts``, which include them."""
+    matches = _matches(_distinct_stretches(texts, indexed), window, gram_length(window))
     covered = salted_join(places, matches, _STRETCH).select(
         *_TEXT, F.expr("start + match_start").alias("start"), F.expr("last_start + match_end").alias("end")
     )
@@ -66,7 +69,7 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     remains. ``kept_text`` also drops what remains of any character that a span cuts through.
     """
     by_text = spans.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    texts = _as_bytes(texts_of(documents, F.struct("*").alias("original")))
+    texts = as_bytes(texts_of(documents, F.struct("*").alias("original")))
     text, cuts = F.col("text"), F.coalesce("spans", F.array())
     gaps = F.zip_with(
         F.array_prepend(cuts["end"], 0),
@@ -94,7 +97,8 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _as_bytes(texts: DataFrame) -> DataFrame:
+def as_bytes(texts: DataFrame) -> DataFrame:
+    """Add ``text_hash``, and turn ``text`` into its UTF-8 bytes."""
     return with_text_hash(texts).withColumn("text", F.col("text").cast("binary"))
 
 
@@ -112,8 +116,10 @@ def _boundary(offset: Column, direction: int) -> Column:
     return F.coalesce(*(F.when(~inside(at), at) for at in tried))
 
 
-def _stretch_places(texts: DataFrame, window: int) -> DataFrame:
+def stretch_places(texts: DataFrame, window: int) -> DataFrame:
     """Where each stretch lies. Periodic text has equal stretches in a row, which share one row."""
+    if window < 1:
+        raise ValueError("min_bytes must be at least 1")
     fields = [("row", int), ("key", np.uint64), ("digest", np.uint64)]
     fields += [(name, np.int32) for name in ("start", "anchor", "length")]
     gram = gram_length(window)
@@ -141,15 +147,22 @@ def _stretch_places(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(locate, f"{ids}, start int, anchor int, length int, last_start int, copies long")
 
 
+def first_places(places: DataFrame) -> DataFrame:
+    """One place for each distinct stretch, with the number of all its ``copies``."""
+    return (
+        places.groupBy(*_STRETCH, "anchor", "length")
+        .agg(F.sum("copies").alias("copies"), F.min(F.struct(*_TEXT, "start")).alias("first"))
+        .select(*_STRETCH, "anchor", "length", "copies", "first.*")
+    )
+
+
 def _distinct_stretches(texts: DataFrame, places: DataFrame) -> DataFrame:
     """``key``, ``digest``, ``anchor``, ``copies`` and ``content`` of the stretches that could match."""
     repeated = places.groupBy("key").agg(F.sum("copies").alias("uses")).where("uses > 1").select("key")
     wanted = settle(
-        salted_join(places, repeated, ["key"])
-        .groupBy(*_STRETCH, "anchor", "length")
-        .agg(F.sum("copies").alias("copies"), F.min(F.struct(*_TEXT, "start")).alias("first"))
-        .groupBy(*(F.col("first")[name].alias(name) for name in _TEXT))
-        .agg(F.collect_list(F.struct(*_STRETCH, "anchor", "copies", "first.start", "length")).alias("wanted"))
+        first_places(salted_join(places, repeated, ["key"]))
+        .groupBy(*_TEXT)
+        .agg(F.collect_list(F.struct(*_STRETCH, "anchor", "copies", "start", "length")).alias("wanted"))
     )
     content = F.substring("text", F.col("start") + 1, F.col("length"))
     return settle(
