@@ -91,6 +91,27 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     )
 
 
+def without_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row, with all its columns, of each of the ``near_duplicate_groups``: that with the smallest id.
+
+    Of several rows with that id the one with the longest text stays, and a hash of the row settles
+    ties. Rows without an id all stay. No other text moves while the ids to drop fit a broadcast.
+    """
+    exceptions = settle(
+        groups.where("doc_id IS NOT NULL")
+        .groupBy("doc_id", F.expr("doc_id = component_id").alias("stays"))
+        .count()
+        .where("NOT stays OR count > 1")
+    )
+    rows = texts_of(documents, F.struct("*").alias("row"))
+    kept = lookup(rows, exceptions.select("doc_id"), ["doc_id"], "left_anti").select("row")
+    repeated_ids = exceptions.where("stays").select("doc_id")
+    if not repeated_ids.isEmpty():
+        best = F.max_by("row", F.struct(F.length("text"), F.xxhash64(F.to_json("row")))).alias("row")
+        kept = kept.union(_chosen_texts(repeated_ids, rows).groupBy("doc_id").agg(best).select("row"))
+    return kept.select("row.*")
+
+
 @frees_scratch
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between two representatives, as ``doc_id``, a larger ``other_id`` and ``jaccard``.
