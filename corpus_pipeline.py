@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.llm.corpus import read_corpus_table, settle, tokenizer_file
-from modelwatch.llm.jaccard_join import near_duplicate_groups
-from modelwatch.llm.mixing import arrange
+from modelwatch.llm.jaccard_join import near_duplicate_groups, without_near_duplicates
+from modelwatch.llm.mixing import arrange, with_sequence_numbers
 from modelwatch.llm.piece_model import read_piece_model
 from modelwatch.llm.queries import PIECE_MODEL, curriculum, read_labels
 from modelwatch.llm.repeated_spans import remove_spans, repeated_spans
@@ -30,9 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the smallest id. Rows without an id stay."""
-    firsts = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.where("doc_id IS NULL").unionByName(kept)
+    return without_near_duplicates(docs, near_duplicate_groups(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +50,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, the SentencePiece ``ids`` with an end id, and ``n_tokens``, for every row."""
-    encoded = encode_pieces(docs, read_piece_model(tokenizer_file(PIECE_MODEL)))
+    """Every row's ``doc_id``, ``sequence_no`` in training, ``ids`` with an end id, and ``n_tokens``."""
+    model = read_piece_model(tokenizer_file(PIECE_MODEL))
+    encoded = encode_pieces(with_sequence_numbers(docs), model, keep=["sequence_no"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

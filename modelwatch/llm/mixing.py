@@ -8,6 +8,7 @@ seeded order, once per epoch, and each goes to the position at which its middle
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +72,32 @@ def arrange(documents: DataFrame, plan: DataFrame) -> DataFrame:
     return join_groups(distinct, placed, _IDENTITY, "inner").orderBy("position", *_IDENTITY).select("row.*")
 
 
+def with_sequence_numbers(arranged: DataFrame) -> DataFrame:
+    """Set ``sequence_no``, each row's place from 0 in a result of ``arrange`` that was read from Parquet.
+
+    A scan deals files to tasks by size, which loses the order they were written in. File names and
+    the places of rows in their files restore it. Rows that do not come straight from Parquet are
+    first written in the order they have. Every row is returned, and repeated rows differ in number.
+    """
+    try:
+        rows = _with_origin(arranged)
+    except AnalysisException:
+        rows = _with_origin(settle(arranged, long_rows=True))
+    files = rows.groupBy("file").agg((F.max("index") + 1).alias("rows"))
+    # Part numbers outgrow their five digits, so a longer name comes later.
+    totals = running_totals(files.withColumn("length", F.length("file")), [], ["length", "file"], ["rows"])
+    offsets = totals.selectExpr("file", "rows_upto - rows AS offset")
+    numbered = F.col("row").withField("sequence_no", F.col("offset") + F.col("index"))
+    return lookup(rows, offsets, ["file"]).select(numbered.alias("row")).select("row.*")
+
+
+def _with_origin(scanned: DataFrame) -> DataFrame:
+    origin = scanned.metadataColumn("_metadata")
+    return scanned.select(
+        origin["file_path"].alias("file"), origin["row_index"].alias("index"), F.struct("*").alias("row")
+    )
+
+
 def _identity() -> list[Column]:
     return [F.col("doc_id"), F.col("source"), F.xxhash64(whole_text()).alias("text_hash")]
 

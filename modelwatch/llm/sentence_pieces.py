@@ -12,7 +12,7 @@ import math
 import re
 import sys
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -221,20 +221,27 @@ class PieceDecoder:
 
 
 def encode_pieces(
-    documents: DataFrame, model: PieceModel, *, begin: bool = False, end: bool = True, decoded: bool = False
+    documents: DataFrame,
+    model: PieceModel,
+    *,
+    begin: bool = False,
+    end: bool = True,
+    decoded: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``doc_id`` and ``ids`` for every row, as the SentencePiece library gives them, without a shuffle.
 
     ``begin`` and ``end`` add those ids, which are all that an empty text has. ``decoded`` adds a
-    column of that name with the ids decoded again. Rows that repeat or have no id are returned.
+    column of that name with the ids decoded again, and ``keep`` names further columns to hand on.
+    Rows that repeat or have no id are returned.
+
     The model must keep text verbatim, fall back on bytes, and have no piece that spans words.
     """
     spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in model.ids)
     if spans_words or not model.keeps_text_verbatim or len(model.byte_ids) < 256:
         raise ValueError("the model normalises text, lacks byte fallback or has pieces that span words")
-    opening, closing = np.full(
-        int(begin), model.begin_id, np.int32
-    ), np.full(int(end), model.end_id, np.int32)
+    opening = np.full(int(begin), model.begin_id, np.int32)
+    closing = np.full(int(end), model.end_id, np.int32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = PieceEncoder(model), PieceDecoder(model)
@@ -244,12 +251,12 @@ def encode_pieces(
                 part for row in np.split(flat, np.cumsum(counts)[:-1]) for part in (opening, row, closing)
             )
             ids = as_lists(np.concatenate(list(rows)), counts + begin + end)
-            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            encoded = batch.drop_columns("text").append_column("ids", ids)
             yield encoded.append_column("decoded", decoder.texts(ids)) if decoded else encoded
 
-    return texts_of(documents).mapInArrow(
-        encode, "doc_id long, ids array<int>" + ", decoded string" * decoded
-    )
+    texts = texts_of(documents, *(documents[name] for name in keep))
+    carried = texts.drop("text").schema.toDDL()
+    return texts.mapInArrow(encode, f"{carried}, ids array<int>" + ", decoded string" * decoded)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from modelwatch.scaling.scratch import materialize
 from tests.building import frame
+from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, insulting, prose, with_words_replaced
 
 PASSAGE = prose(999, 80)
@@ -44,6 +45,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert words_after == pytest.approx(1.5 * words_before, abs=4 * 60)
     assert sorted(str(row.doc_id) for row in encoded) == sorted(str(row.doc_id) for row in mixed)
     assert all(row.n_tokens == len(row.ids) > 1 for row in encoded)
+    assert sorted(row.sequence_no for row in encoded) == list(range(len(mixed)))
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_token_ids_keep_the_order_of_the_mix(spark, folder, stored):
+    # Later files are larger, so a scan reads them first.
+    rows = [(number, prose(number, 40 * number)) for number in range(24)]
+    mixed = corpus(spark, rows).withColumns({"sequence_no": F.lit("extra"), "_metadata": F.lit("extra")})
+    mixed = mixed.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id")
+    encoded = corpus_pipeline.encode(spark, materialize(mixed) if stored else mixed, folder)
+    assert rows_of(encoded, "doc_id", "sequence_no") == [(number, number) for number in range(24)]
+
+
+def test_the_longest_row_of_a_repeated_id_stays(spark, folder):
+    rows = [(1, "short"), (1, CLEAN[1]), (2, CLEAN[1]), (3, CLEAN[3]), (3, CLEAN[3]), (None, "a"), (None, "a")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, corpus(spark, rows), folder)
+    assert_rows(kept.select("doc_id", "text"), [(1, CLEAN[1]), (3, CLEAN[3]), (None, "a"), (None, "a")])
 
 
 def test_an_empty_corpus_passes_through(spark, folder):
