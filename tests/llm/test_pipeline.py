@@ -59,7 +59,7 @@ def test_token_ids_keep_the_order_of_the_mix(spark, folder, stored):
 
 
 def test_the_longest_row_of_a_repeated_id_stays(spark, folder):
-    rows = [(1, "short"), (1, CLEAN[1]), (2, CLEAN[1]), (3, CLEAN[3]), (3, CLEAN[3]), (None, "a"), (None, "a")]
+    rows = [(1, "short"), (1, CLEAN[1]), (2, CLEAN[1]), *[(3, CLEAN[3]), (None, "a")] * 2]
     kept = corpus_pipeline.drop_near_duplicates(spark, corpus(spark, rows), folder)
     assert_rows(kept.select("doc_id", "text"), [(1, CLEAN[1]), (3, CLEAN[3]), (None, "a"), (None, "a")])
 
