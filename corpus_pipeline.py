@@ -15,12 +15,14 @@ from modelwatch.llm.jaccard_join import near_duplicate_groups, without_near_dupl
 from modelwatch.llm.mixing import arrange, with_sequence_numbers
 from modelwatch.llm.piece_model import read_piece_model
 from modelwatch.llm.queries import PIECE_MODEL, curriculum, read_labels
-from modelwatch.llm.repeated_spans import remove_spans, repeated_spans
+from modelwatch.llm.repeated_passages import repeated_passage_spans
+from modelwatch.llm.repeated_spans import remove_spans
 from modelwatch.llm.sentence_pieces import encode_pieces
 from modelwatch.llm.toxicity import fit_toxicity, without_toxic
 
-# The shortest repeat that is cut: about fifty short words.
+# A repeat is cut if it reaches either length. Over fifty words can be as few as 101 bytes.
 PASSAGE_BYTES = 256
+PASSAGE_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur twice, and drop the rows of which that leaves nothing."""
-    cut = remove_spans(docs, repeated_spans(docs, min_bytes=PASSAGE_BYTES))
+    cut = remove_spans(docs, repeated_passage_spans(docs, min_bytes=PASSAGE_BYTES, min_words=PASSAGE_WORDS))
     untouched, rest = F.col("n_removed") == 0, F.col("kept_text")
     shortened = F.col("original").withField("text", rest)
     if "n_chars" in docs.columns:

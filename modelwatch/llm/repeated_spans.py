@@ -50,6 +50,11 @@ def spans_at(places: DataFrame, indexed: DataFrame, texts: DataFrame, window: in
     covered = salted_join(places, matches, _STRETCH).select(
         *_TEXT, F.expr("start + match_start").alias("start"), F.expr("last_start + match_end").alias("end")
     )
+    return merge_spans(covered)
+
+
+def merge_spans(covered: DataFrame) -> DataFrame:
+    """Join the spans of each text that overlap or touch."""
     in_order = Window.partitionBy(*_TEXT).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -1,3 +1,5 @@
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,14 @@ def test_the_longest_row_of_a_repeated_id_stays(spark, folder):
     assert_rows(kept.select("doc_id", "text"), [(1, CLEAN[1]), (3, CLEAN[3]), (None, "a"), (None, "a")])
 
 
+def test_a_repeat_of_over_fifty_words_is_cut_however_short_they_are(spark, folder):
+    shortest, fifty = " ".join(string.ascii_letters[:51]), " ".join(map(str, range(100, 150)))
+    spared = [(4, f"<{fifty}>"), (5, f"[{fifty}]")]
+    rows = [(1, f"{CLEAN[1]}<{shortest}>"), (2, f"[{shortest}]{CLEAN[2]}"), (3, shortest), *spared]
+    cut = corpus_pipeline.cut_repeated_passages(spark, corpus(spark, rows), folder)
+    assert_rows(cut.select("doc_id", "text"), [(1, f"{CLEAN[1]}<>"), (2, f"[]{CLEAN[2]}"), *spared])
+
+
 def test_an_empty_corpus_passes_through(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
