@@ -5,6 +5,9 @@ The method is that of Ioffe, "Improved Consistent Sampling, Weighted Minhash and
 With its weight they give a step and an arrival time, and the sample is the term and step that
 arrive first. Two texts agree in a sample with a probability of their generalised Jaccard
 similarity: the sum of the smaller weights over the sum of the larger ones.
+
+The first arrival is never later than that of the text's heaviest term. Terms sure to be later than
+that one need no logarithms, and skipping them changes no sample.
 """
 
 from __future__ import annotations
@@ -19,10 +22,6 @@ from modelwatch.llm.corpus import WORD, whole_text
 
 SAMPLE_DIGITS = 8
 
-# The first arrival is exponential with the text's total weight as its rate. It comes later than
-# this many mean waits in under one case in ten billion, so terms sure to be later need no logarithms.
-_LONGEST_WAIT = 24
-
 
 def fingerprints(documents: DataFrame, *, by: Sequence[str] = ("doc_id",), samples: int = 64) -> DataFrame:
     """The ``by`` columns and ``fingerprint``, a string with eight hexadecimal digits per sample.
@@ -35,23 +34,24 @@ def fingerprints(documents: DataFrame, *, by: Sequence[str] = ("doc_id",), sampl
     if the rows are already partitioned by some of the ``by`` columns.
     """
     keys = [f"key_{place}" for place in range(len(by))]
-    terms = _weighted_terms(documents.select(*by, whole_text()).toDF(*keys, "text"), keys)
-
-    # Minus the logarithm of a product of two uniform numbers follows Gamma(2, 1).
-    draw = F.xxhash64("term", "sample")
-    for_width, for_time = _uniform(draw, 0) * _uniform(draw, 1), _uniform(draw, 2) * _uniform(draw, 3)
-    width, phase, step, scale = map(F.col, ("width", "phase", "step", "scale"))
+    texts = _weighted_terms(documents.select(*by, whole_text()).toDF(*keys, "text"), keys)
+    for_width, for_time, phase = _draws(F.col("term"))
+    place, width, scale = map(F.col, ("place", "width", "scale"))
+    # Without a default, Spark infers a null check below the word counting, and counts again for each word.
+    per_weight = F.coalesce(F.get("per_weights", place), F.lit(0.0))
 
     def may_be_first(least_scale: Column) -> Column:
-        """Uses that -ln(x) is at least 2 (1 - x) / (1 + x)."""
-        return 2 * (1 - for_time) * least_scale * F.col("total") <= _LONGEST_WAIT * (1 + for_time)
+        """Uses that -ln(x) exceeds 2 (1 - x) / (1 + x), for these draws by far more than any rounding."""
+        return 2 * (1 - for_time) * least_scale <= F.col("latest") * (1 + for_time)
 
     arrivals = (
-        terms.withColumn("sample", F.explode(F.lit(list(range(samples)))))
-        .where(may_be_first(for_width * F.col("per_weight")))
-        .withColumns({"width": -F.log(for_width), "phase": _uniform(F.xxhash64(draw), 0)})
-        .withColumn("step", F.floor(F.col("log_weight") / width + phase))
-        .withColumn("scale", computed_once(F.exp(-width * (step - phase + 1))))
+        texts.withColumn("sample", F.explode(F.lit(list(range(samples)))))
+        .withColumn("latest", computed_once(_arrival(F.col("heaviest"), F.col("heaviest_log_weight"))))
+        .select("*", F.posexplode_outer("terms").alias("place", "term"))
+        .where(may_be_first(for_width * per_weight))
+        .withColumns({"width": -F.log(for_width), "phase": phase})
+        .withColumn("step", _step(F.get("log_weights", place), width, F.col("phase")))
+        .withColumn("scale", computed_once(_scale(F.col("step"), width, F.col("phase"))))
         .where(may_be_first(scale))
         .withColumn("time", -F.log(for_time) * scale)
     )
@@ -79,7 +79,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A row per text and distinct word. Words are counted by sorting them inside the text's own row."""
+    """Each text's distinct words, their weights and the heaviest. Words are counted by sorting them."""
     found = F.regexp_extract_all("text", F.lit(WORD), 0)
     words = F.when(F.col("text").rlike(WORD), found).otherwise(F.array(F.lit("")))
     hashes, ends = F.col("hashes"), F.col("ends")
@@ -87,21 +87,47 @@ def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sequence(F.lit(1), F.size(hashes)),
         lambda end: ~F.get(hashes, end - 1).eqNullSafe(F.get(hashes, end)),
     )
-    weight = (F.col("end") - F.coalesce(F.get(ends, F.col("run") - 1), F.lit(0))).cast("double")
+    terms, weights = F.col("terms"), F.col("weights")
+    run_lengths = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(0)))
     return (
         texts.select(*keys, F.sort_array(F.transform(words, lambda word: F.xxhash64(word))).alias("hashes"))
         .withColumn("ends", run_ends)
-        .select("*", F.posexplode_outer(ends).alias("run", "end"))
+        .withColumns({"terms": F.transform(ends, lambda end: F.get(hashes, end - 1)), "weights": run_lengths})
         .select(
             *keys,
-            F.get(hashes, F.col("end") - 1).alias("term"),
-            (1 / weight).alias("per_weight"),
-            F.log(weight).alias("log_weight"),
-            F.size(hashes).cast("double").alias("total"),
+            terms,
+            F.transform(weights, lambda weight: 1 / weight).alias("per_weights"),
+            F.transform(weights, lambda weight: F.log(weight)).alias("log_weights"),
+            F.get(terms, F.array_position(weights, F.array_max(weights)).cast("int") - 1).alias("heaviest"),
+            F.log(F.array_max(weights)).alias("heaviest_log_weight"),
         )
     )
 
 
+def _draws(term: Column) -> tuple[Column, Column, Column]:
+    """What a term draws for the row's ``sample``: a product for its width, one for its time, and its phase.
+
+    Minus the logarithm of a product of two uniform numbers follows Gamma(2, 1).
+    """
+    draw = F.xxhash64(term, "sample")
+    for_width, for_time = _uniform(draw, 0) * _uniform(draw, 1), _uniform(draw, 2) * _uniform(draw, 3)
+    return for_width, for_time, _uniform(F.xxhash64(draw), 0)
+
+
+def _arrival(term: Column, log_weight: Column) -> Column:
+    for_width, for_time, phase = _draws(term)
+    width = -F.log(for_width)
+    return -F.log(for_time) * _scale(_step(log_weight, width, phase), width, phase)
+
+
+def _step(log_weight: Column, width: Column, phase: Column) -> Column:
+    return F.floor(log_weight / width + phase)
+
+
+def _scale(step: Column, width: Column, phase: Column) -> Column:
+    return F.exp(-width * (step - phase + 1))
+
+
 def _uniform(bits: Column, part: int) -> Column:
     """A number between 0 and 1 from one of the four 16-bit parts of a hash."""
     return (F.shiftright(bits, 16 * part).bitwiseAND(0xFFFF).cast("double") + 0.5) * 2.0**-16

@@ -1,7 +1,9 @@
+import math
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from modelwatch.llm.fingerprints import fingerprints, likeness
 from tests.llm.corpora import ODD_ROWS, documents, plan_of, prose, with_words_replaced, words_of
@@ -21,6 +23,35 @@ def generalised_jaccard(one, other):
     return (one & other).total() / (one | other).total()
 
 
+def arrival(word, weight, sample):
+    """When a word arrives in a sample, and the digits it gives if it is first."""
+
+    def hashed(*numbers, state=42):
+        for number, size in numbers:
+            state = xxh64_intdigest(number.to_bytes(size, "little"), state)
+        return state
+
+    term = xxh64_intdigest(word.encode(), 42)
+    draw = hashed((term, 8), (sample, 4))
+    parts = [draw, draw >> 16, draw >> 32, draw >> 48, hashed((draw, 8))]
+    a, b, c, d, phase = (((part & 0xFFFF) + 0.5) / 2**16 for part in parts)
+    width = -math.log(a * b)
+    step = math.floor(math.log(weight) / width + phase)
+    time = -math.log(c * d) * math.exp(-width * (step - phase + 1))
+    return time, f"{hashed((term, 8), (step, 8), (sample, 4)) >> 32:08x}"
+
+
+def test_every_sample_is_the_first_arrival_however_late_that_is(spark):
+    # Made-up words, picked because all of them arrive late in the first sample.
+    late = [word for word in map("w{}".format, range(1000)) if arrival(word, 1, 0)[0] > 1]
+    texts = [" ".join(late), "alone", *(text for pair in PAIRS for text in pair)]
+    expected = {
+        number: "".join(min(arrival(*term, sample) for term in weights.items())[1] for sample in range(64))
+        for number, weights in enumerate(Counter(words_of(text)) for text in texts)
+    }
+    assert dict(fingerprints(documents(spark, list(enumerate(texts)))).collect()) == expected
+
+
 def test_samples_agree_at_the_rate_of_the_generalised_jaccard_similarity(spark):
     rows = [(number, side, text) for number, pair in enumerate(PAIRS) for side, text in enumerate(pair)]
     texts = documents(spark, rows, "pair int, sample int, text string")
