@@ -116,3 +116,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 def as_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """One list for each of the consecutive groups that have these sizes."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values)
+
+
+def pack(records: np.ndarray) -> bytes:
+    """An array as compressed bytes. The like bytes of all records go together, so small numbers cost little."""
+    planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: np.dtype | type) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True)
+    by_record = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T
+    return np.ascontiguousarray(by_record).ravel().view(kind)

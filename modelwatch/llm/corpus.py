@@ -17,7 +17,7 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels`` or ``embeddings``, spread over the cores if it is one small file."""
+    """A table such as ``documents`` or ``labels``, spread over the cores if it is one small file."""
     path = child(data_dir, f"{name}.parquet")
     return spread_small_input(spark.read.parquet(path), path)
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelwatch.llm.collocations import mine_collocations
 from modelwatch.llm.corpus import read_corpus_table, tokenizer_file
 from modelwatch.llm.embedding_duplicates import embedding_groups
+from modelwatch.llm.importance import HashedNgrams, importance_weights, resample
 from modelwatch.llm.jaccard_join import near_duplicate_groups
 from modelwatch.llm.language_model import ppm_scores, unigram_scores
 from modelwatch.llm.mixing import document_sizes, plan_mix
 from modelwatch.llm.piece_model import read_piece_model
 from modelwatch.llm.quality import fit_quality, score_quality
 from modelwatch.llm.repeated_spans import remove_spans, repeated_spans
+from modelwatch.llm.secret_scan import RULES, find_secrets
 from modelwatch.llm.sentence_pieces import encode_pieces
 from modelwatch.llm.token_counts import PieceAutomaton, count_tokens
 from modelwatch.llm.toxicity import fit_toxicity, score_toxicity
@@ -98,6 +101,40 @@ def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those that stand in plain text."""
+    secrets = F.col("secrets")
+    plain = F.filter(secrets, lambda secret: F.size(secret.encodings) == 0)
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda secret: secret.kind == kind)).cast("long")
+
+    def listed(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count_of(rule.kind).alias(f"n_{rule.kind}") for rule in RULES),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(secrets).alias("spans"),
+    )
+
+
+def benchmark_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by how much their words resemble the benchmark's."""
+    documents, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    weights = importance_weights(documents, target, HashedNgrams(longest=1, buckets=10_000))
+    return resample(weights, share=0.1, min_words=20, seed=2024).drop("n_words")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to five words, among those that occur 100 times."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return mine_collocations(documents, longest=5, min_count=100, absorbed_percent=100, top=2000).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "n_words AS n", "score"
+    )
+
+
 @frees_scratch
 def curriculum(documents: DataFrame) -> DataFrame:
     """Plan one and a half times the corpus. Sources take the ``SCHEDULES`` in code-point order, null last."""
