@@ -1,5 +1,9 @@
 """Names of the columns and metrics that every part of the library agrees on."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+
 FEATURES = (*(f"v{number}" for number in range(1, 29)), "amount")
 LABEL = "is_fraud"
 PREDICTION = "prediction"
@@ -14,7 +18,7 @@ LOCAL_VERSION = "local"
 
 # The number that decided a row's split, and by which a fit lays the rows out.
 DRAW = "random_draw"
-# The text of a CSV line that has more fields than its header.
+# The text of a CSV line that is no record: it has more fields than its header, or repeats it.
 BROKEN_LINE = "broken_line"
 
 # The metrics that gates and votes look at, in the order in which they are checked.
@@ -33,3 +37,29 @@ UPLOAD_HEADERS = {
 def column_of_header(header: str) -> str:
     """The transaction column that a header name stands for. Any other name stands for itself."""
     return next((name for name, known in UPLOAD_HEADERS.items() if known == header), header)
+
+
+def bind_names(names: Sequence[str], declared: Sequence[str]) -> list[str]:
+    """The column that each of one file's names stands for. No two differ only in case.
+
+    A declared column goes to its exact name, else to its upload header, else to its name in another
+    case. A name that loses its column to another is kept, with underscores added until it is free.
+    """
+    spellings = {column.lower(): column for column in declared}
+
+    def claim(place: int) -> tuple[int, int, str]:
+        name = names[place]
+        if name in declared:
+            return 0, place, name
+        column = column_of_header(name)
+        return 1 if column != name else 2, place, spellings.get(column.lower(), column)
+
+    bound, taken = list(names), set()
+    for _, place, column in sorted(map(claim, range(len(names)))):
+        if column.lower() in taken:
+            column = names[place]
+        while column and column.lower() in taken:
+            column += "_"
+        bound[place] = column
+        taken.add(column.lower())
+    return bound

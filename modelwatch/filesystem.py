@@ -30,6 +30,18 @@ def is_folder(spark: SparkSession, pattern: str) -> bool:
     return any(status.isDirectory() for status in _statuses(spark, pattern))
 
 
+def is_plain_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a path is a folder as it stands, and not as a pattern."""
+    system, path = _locate(spark, location)
+    return system.isDirectory(path)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path made absolute, with the scheme of its file system."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     system, _ = _locate(spark, pattern)
     found = _statuses(spark, pattern)
@@ -44,13 +56,12 @@ def first_data_file(spark: SparkSession, pattern: str) -> str | None:
         for status in statuses:
             if status.isFile():
                 return status.getPath().getName()
-            inside = system.listStatus(status.getPath())
-            name = search(s for s in inside if not s.getPath().getName().startswith(("_", ".")))
+            name = search(s for s in system.listStatus(status.getPath()) if not _is_hidden(s))
             if name:
                 return name
         return None
 
-    return search(_statuses(spark, pattern))
+    return search(s for s in _statuses(spark, pattern) if s.isDirectory() or not _is_hidden(s))
 
 
 def hidden_files(spark: SparkSession, pattern: str) -> list[str]:
@@ -94,6 +105,10 @@ def folder_for_now(spark: SparkSession, parent: str, name: str) -> Iterator[str]
         system.cancelDeleteOnExit(path)
 
 
+def _is_hidden(status) -> bool:
+    return status.getPath().getName().startswith(("_", "."))
+
+
 def _statuses(spark: SparkSession, pattern: str):
     system, path = _locate(spark, pattern)
     return system.globStatus(path) or []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DataType, FloatType, NullType
 
 # The cell contents that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
@@ -34,6 +35,15 @@ def join_fields(fields: Column) -> Column:
     return F.array_join(F.transform(fields, quote), ",")
 
 
+def as_text(value: Column, data_type: DataType) -> Column:
+    """A value of any type as a cell: bytes in hexadecimal, nested values as JSON, and floats exactly."""
+    if isinstance(data_type, BinaryType):
+        return F.hex(value)
+    if isinstance(data_type, FloatType):
+        value = value.cast("double")
+    return value.cast("string") if isinstance(data_type, AtomicType | NullType) else F.to_json(value)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     unquoted = F.replace(inner, F.lit('""'), F.lit('"'))

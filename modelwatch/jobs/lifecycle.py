@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import ALL_METRICS, DEFAULT_MODEL, MODEL, PREDICTION, VERSION
-from modelwatch.filesystem import child, exists, first_data_file
+from modelwatch.filesystem import child, exists
 from modelwatch.jobs.evaluate import run_evaluate
 from modelwatch.jobs.inference import publish_predictions
 from modelwatch.jobs.monitoring import monitor
@@ -22,7 +22,7 @@ from modelwatch.scaling.scratch import frees_scratch
 from modelwatch.settings import DriftRules, GatePolicy, ModelSettings, SplitSettings
 from modelwatch.sources.schemas import BATCHES, FORESTS, HISTORY, HOLDOUT, REGISTRY, SCORED
 from modelwatch.sources.sinks import write_parquet
-from modelwatch.sources.tables import empty_table, literal_rows, read_table
+from modelwatch.sources.tables import empty_table, has_data, literal_rows, read_table
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ def run_lifecycle(
     figures |= life.once(life.train, model)
     figures |= life.once(life.evaluate, policy)
     figures |= life.once(life.select, policy)
-    if batches is None or first_data_file(spark, batches) is None:
+    if batches is None or not has_data(spark, batches):
         log.warning("No batch input; skipping scoring and monitoring")
     else:
         figures |= {**life.once(life.score, batches, figures[VERSION]), "drifted_features": 0}

@@ -6,64 +6,108 @@ lines then look up where their file keeps each column. The plan is the same for
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.columns import BROKEN_LINE, UPLOAD_HEADERS
+from modelwatch import columns
+from modelwatch.columns import BROKEN_LINE, bind_names
 from modelwatch.functions.csv_text import field_count, split_fields
-from modelwatch.functions.maps import map_of
 from modelwatch.functions.values import computed_once, quoted
 from modelwatch.scaling.joins import lookup
 from modelwatch.scaling.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+# Tasks receive this module's code with their closure, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(columns)
 
-def scan_csv(spark: SparkSession, path: str, *, keep_broken: bool = False) -> DataFrame:
-    """A text column for every name in any header. A cell is null if it is empty or its line lacks it.
 
-    A line with more fields than its header is an error. With ``keep_broken`` it is instead a row
-    of nulls, with its text in the column ``BROKEN_LINE``, which exists only if there is such a line.
+def scan_csv(
+    spark: SparkSession, path: str, declared: Sequence[str], *, keep_broken: bool = False
+) -> DataFrame:
+    """A text column for every name in any header, as ``bind_names`` binds it for that file alone.
+
+    A cell is null if it is empty or its line lacks it. A line with more fields than its header is
+    an error, and one that repeats the header is skipped with a warning. With ``keep_broken`` either
+    is instead a row of nulls, with its text in ``BROKEN_LINE``, a column that exists only then.
     """
     text = spark.read.text(path)
     from_folders = text.columns[1:]
     line = F.col("value")
     lines = text.select("*", F.col("_metadata.file_path").alias("_path"), "_metadata.file_block_start")
     lines = lines.where(F.trim(line) != "")
-    files = materialize(_headers(lines))
-
-    names: dict[str, str] = {}
-    broken_file = None
-    for header, broken in files.groupBy("_header").agg(F.min("_broken")).orderBy("_header").collect():
-        names = {name.lower(): name for name in header if name and name not in from_folders} | names
-        broken_file = broken_file or broken
+    files = materialize(_headers(lines, declared))
+    broken_file, may_repeat = files.agg(F.min("_broken"), F.bool_or("_may_repeat")).first()
     if broken_file and not keep_broken:
         raise ValueError(f"{broken_file} has a line with more fields than its header")
 
-    wanted = F.lit(list(names.values())).cast("array<string>")
-    places = F.transform(wanted, lambda name: F.array_position("_header", name).cast("int") - 1)
+    names = [name for name in _all_names(files) if name.lower() not in map(str.lower, from_folders)]
+    own = F.transform("_columns", lambda name: F.lower(name))
+    wanted = F.lit(names).cast("array<string>")
+    places = F.transform(wanted, lambda name: F.array_position(own, F.lower(name)).cast("int") - 1)
     layouts = files.select(
-        "_path", "_header_text", F.size("_header").alias("_width"), places.alias("_places")
+        "_path", "_header_text", F.size("_columns").alias("_width"), places.alias("_places")
     )
-    records = lookup(lines, layouts, ["_path"]).where(line != F.col("_header_text"))
+    placed, is_header = lookup(lines, layouts, ["_path"]), line == F.col("_header_text")
     cells = [
         f"IF(size(_fields) <= _width, nullif(get(_fields, _places[{place}]), ''), NULL) AS {quoted(name)}"
-        for place, name in enumerate(names.values())
+        for place, name in enumerate(names)
     ]
     if broken_file:
         cells.append(f"IF(size(_fields) > _width, value, NULL) AS {BROKEN_LINE}")
-    split = records.withColumn("_fields", computed_once(split_fields(line)))
-    return split.selectExpr(*cells, *map(quoted, from_folders))
+    split = placed.where(~is_header).withColumn("_fields", computed_once(split_fields(line)))
+    records = split.selectExpr(*cells, *map(quoted, from_folders))
 
+    if may_repeat:
+        repeats = materialize(_all_but_one_per_file(placed.where(is_header), from_folders))
+        if count := repeats.count():
+            log.warning("%d lines in %s repeat the header of their file", count, path)
+            if keep_broken:
+                return records.unionByName(repeats, allowMissingColumns=True)
+    return records
+
+
+def _headers(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
+    """Each file's first line, the ``_columns`` that it stands for, and whether any line is wider.
+
+    Lines are counted by how they begin, so that only a header that ``_may_repeat`` is looked for again.
+    """
+
+    @F.arrow_udf("array<string>")
+    def bound(headers: pa.Array) -> pa.Array:
+        return pa.array([bind_names(names, declared) for names in headers.to_pylist()], pa.list_(pa.string()))
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line, the column names that it stands for, and whether any line is wider."""
-    columns = map_of({header: name for name, header in UPLOAD_HEADERS.items()})
-    header = F.transform(split_fields(F.col("_header_text")), lambda name: F.coalesce(columns[name], name))
     # An aggregate that holds text would sort the lines first, unless it is of the collecting kind.
     widths = F.collect_set(field_count(F.col("value")))
+    first = F.min_by(F.struct("_order", "value"), "_order")
     return (
         lines.withColumn("_order", F.struct("file_block_start", F.monotonically_increasing_id()))
+        .groupBy("_path", F.regexp_extract("value", "^[^0-9+-]{0,2}", 0))
+        .agg(first.alias("first"), F.count("*").alias("alike"), F.array_max(widths).alias("widest"))
         .groupBy("_path")
-        .agg(F.min_by("value", "_order").alias("_header_text"), F.array_max(widths).alias("_widest"))
-        .withColumn("_header", header)
-        .withColumn("_broken", F.when(F.col("_widest") > F.size("_header"), F.col("_path")))
+        .agg(
+            F.min("first")["value"].alias("_header_text"),
+            (F.min_by("alike", "first") > 1).alias("_may_repeat"),
+            F.max("widest").alias("_widest"),
+        )
+        .withColumn("_columns", bound(split_fields(F.col("_header_text"))))
+        .withColumn("_broken", F.when(F.col("_widest") > F.size("_columns"), F.col("_path")))
     )
+
+
+def _all_names(files: DataFrame) -> list[str]:
+    """One spelling of each column that any file has, by its earliest place in a header."""
+    listed = files.select(F.posexplode("_columns").alias("place", "name")).where(F.col("name") != "")
+    earliest = listed.groupBy(F.lower("name")).agg(F.min(F.struct("place", "name")).alias("earliest"))
+    return [name for _, name in sorted(earliest.select("earliest.*").collect())]
+
+
+def _all_but_one_per_file(headers: DataFrame, from_folders: Sequence[str]) -> DataFrame:
+    kept = [quoted(name) for name in from_folders]
+    counted = headers.groupBy("_path", "value", *kept).agg(F.count("*").cast("int").alias("_lines"))
+    return counted.select(*kept, F.explode(F.array_repeat("value", F.col("_lines") - 1)).alias(BROKEN_LINE))

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, DoubleType, MapType, StructType
 
 from modelwatch.filesystem import child, require_path
+from modelwatch.functions.csv_text import as_text
 from modelwatch.functions.values import finite_or_null, quoted
 from modelwatch.scaling.joins import gather_by
 from modelwatch.session import min_slice_rows, task_count
@@ -54,7 +55,12 @@ def write_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def publish_csv(rows: DataFrame, folder: str, name: str, unit: str) -> str:
     """Write CSV per value of the column ``unit``, replacing only the units in ``rows``."""
     path = child(folder, name)
-    placed = gather_by(rows, [unit]).withColumn(unit_folder(unit), F.col(unit))
+    beyond_csv = {
+        column.name: as_text(F.col(quoted(column.name)), column.dataType)
+        for column in rows.schema
+        if isinstance(column.dataType, BinaryType) or not isinstance(column.dataType, AtomicType)
+    }
+    placed = gather_by(rows, [unit]).withColumns({**beyond_csv, unit_folder(unit): F.col(unit)})
     _unit_writer(placed, unit).options(**_LOSSLESS_CSV).csv(path)
     return path
 
@@ -63,17 +69,19 @@ def publish_csv_lines(lines: DataFrame, headers: DataFrame, folder: str, name: s
     """Like ``publish_csv``, for ready-made lines of units that each have a header of their own.
 
     ``lines`` has a unit, a positive line number and the text; ``headers`` has a unit and the text.
-    A long unit is dealt out to several tasks, and each of its files starts with the header.
+    Any columns before the unit, such as its model, become outer folder levels. A long unit is dealt
+    out to several tasks, and each of its files starts with the header.
     """
-    spark, path, unit = lines.sparkSession, child(folder, name), unit_folder(headers.columns[0])
-    tasks = task_count(spark)
+    spark, path = lines.sparkSession, child(folder, name)
+    *within, unit = map(unit_folder, headers.columns[:-1])
+    layout, tasks = [*within, unit], task_count(spark)
     lane = F.floor(F.col("line_no") / min_slice_rows(spark)) % tasks
-    body = lines.toDF(unit, "line_no", "value").withColumn("lane", lane)
-    titles = headers.toDF(unit, "value").withColumn("line_no", F.lit(0))
+    body = lines.toDF(*layout, "line_no", "value").withColumn("lane", lane)
+    titles = headers.toDF(*layout, "value").withColumn("line_no", F.lit(0))
     lanes = body.select(unit, "lane").union(titles.select(unit, F.lit(0))).distinct()
     task = (F.pmod(F.hash(unit), F.lit(tasks)) + F.col("lane")).cast("int")
     dealt = body.unionByName(titles.join(lanes, unit)).repartitionById(tasks, task)
-    _unit_writer(dealt.sortWithinPartitions(unit, "line_no").select(unit, "value"), unit).text(path)
+    _unit_writer(dealt.sortWithinPartitions(*layout, "line_no").select(*layout, "value"), *layout).text(path)
     return path
 
 
@@ -137,6 +145,6 @@ def _strict(value: Column, data_type: DataType) -> Column:
     return F.when(value.isNotNull(), F.struct(*fields))
 
 
-def _unit_writer(rows: DataFrame, unit: str) -> DataFrameWriter:
-    writer = rows.write.partitionBy(unit_folder(unit))
+def _unit_writer(rows: DataFrame, *units: str) -> DataFrameWriter:
+    writer = rows.write.partitionBy(*map(unit_folder, units))
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,6 +19,8 @@ from modelwatch.filesystem import child
 from modelwatch.functions.values import as_ddl, quoted
 from modelwatch.sources.csv_files import scan_csv
 from modelwatch.sources.keyed import KeyedTable
+from modelwatch.sources.listing import hidden_data_files, visible_copies
+from modelwatch.sources.parquet_files import scan_parquet
 from modelwatch.sources.schemas import Table
 
 log = logging.getLogger(__name__)
@@ -25,6 +29,8 @@ log = logging.getLogger(__name__)
 JOB_ERRORS = (OSError, ValueError, PySparkException, Py4JJavaError)
 
 _EXTENSION = re.compile(r"\.(parquet|csv|json)(\.(gz|bz2))?/?$")
+_INTEGER = re.compile(r"(tiny|small|big)?int")
+_FRACTION = re.compile(r"float|double|decimal\(.*\)")
 _MIN_BYTES_PER_TASK = 128 * 1024
 # The range in which Spark sizes the splits of a file by default.
 _SMALLEST_SPLIT, _LARGEST_SPLIT = 4 * 1024**2, 128 * 1024**2
@@ -78,10 +84,11 @@ def read_table(
 ) -> DataFrame:
     """Read a file, a folder of files or a keyed table, binding columns by name.
 
-    The format follows from the extension, and each file may have columns of its own. A missing
-    path is an error, and so is a required column that no file has, unless ``defaults`` has a
-    value for its gaps. Optional columns that no file has are null, or stay absent without
-    ``fill``. Undeclared columns follow the declared ones. See ``scan_csv`` for ``keep_broken``.
+    The format follows from the extension. Each file is read by its own names and types, also one
+    whose name begins with ``_`` or ``.``. A missing path is an error, and so is a required column
+    that no file has, unless ``defaults`` has a value for its gaps. Optional columns that no file has
+    are null, or stay absent without ``fill``. Undeclared columns follow the declared ones, in a type
+    that suits all files. See ``scan_csv`` for ``keep_broken``.
     """
     filesystem.require_path(spark, path)
     rows = _scan(spark, path, table, keep_broken)
@@ -169,33 +176,61 @@ def file_format(spark: SparkSession, path: str) -> str | None:
     return extension[1]
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``read_table`` would find any file at a path."""
+    return bool(filesystem.first_data_file(spark, path) or _hidden_files(spark, path))
+
+
 def _scan(spark: SparkSession, path: str, table: Table, keep_broken: bool) -> DataFrame:
     if table.key and filesystem.exists(spark, child(path, "revision=*")):
         return KeyedTable(path, table.key, empty_table(spark, table.columns), table.hot_keys).read()
-    match file_format(spark, path):
-        case "parquet":
-            return _scan_parquet(spark, path, table)
-        case "json":
-            return spark.read.schema(table.ddl).json(path, mode="FAILFAST")
-        case "csv":
-            return scan_csv(spark, path, keep_broken=keep_broken)
+    declared = list(table.columns)
+    match _format_and_roots(spark, path):
+        case "parquet", roots:
+            parts = [part for root in roots for part in scan_parquet(spark, root, declared)]
+        case "json", roots:
+            parts = [spark.read.schema(table.ddl).json(root, mode="FAILFAST") for root in roots]
+        case "csv", roots:
+            parts = [scan_csv(spark, root, declared, keep_broken=keep_broken) for root in roots]
         case _:
             raise FileNotFoundError(f"no data files in {path}")
+    return parts[0] if len(parts) == 1 else _united([conform(part, table, fill=False) for part in parts])
 
 
-def _scan_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The columns of all files. Left alone, Spark would take those of one file and drop the others."""
-    rows = spark.read.parquet(path)
-    if len(rows.inputFiles()) < 2:
-        return rows
-    try:
-        return spark.read.parquet(path, mergeSchema=True)
-    except (PySparkException, Py4JJavaError) as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
-    # The files disagree on a type. Spark widens each to the declared one, or fails where it cannot.
-    present = {name: kind for name, kind in table.columns.items() if name in (*rows.columns, *table.optional)}
-    return spark.read.schema(as_ddl(present)).parquet(path)
+def _format_and_roots(spark: SparkSession, path: str) -> tuple[str | None, list[str]]:
+    """The format at a path, and where Spark finds its files: there, and among copies of hidden ones."""
+    visible, hidden = file_format(spark, path), _hidden_files(spark, path)
+    if not hidden:
+        return visible, [path]
+    wanted, depth = visible or min(hidden.values()), filesystem.qualified(spark, path).count("/")
+    folders = {file: file.split("/")[depth + 1 : -1] for file, kind in hidden.items() if kind == wanted}
+    return wanted, [path] * bool(visible) + visible_copies(spark, folders)
+
+
+def _hidden_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The format of each hidden file that has the extension of one."""
+    return {file: found[1] for file in hidden_data_files(spark, path) if (found := _EXTENSION.search(file))}
+
+
+def _united(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all parts by column name, each column in a type that holds the values of all."""
+    found = defaultdict(set)
+    for name, data_type in (column for part in parts for column in part.dtypes):
+        found[name.lower()].add(data_type)
+
+    def widened(part: DataFrame) -> DataFrame:
+        return part.select(*(F.col(quoted(n)).cast(_common_type(found[n.lower()])) for n in part.columns))
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(widened, parts))
+
+
+def _common_type(found: set[str]) -> str:
+    found = found - {"void"} or {"string"}
+    if len(found) == 1:
+        return min(found)
+    if all(map(_INTEGER.fullmatch, found)):
+        return "bigint"
+    return "double" if all(_INTEGER.fullmatch(t) or _FRACTION.fullmatch(t) for t in found) else "string"
 
 
 def _conversion(name: str, found: str | None, declared: str) -> str:
@@ -204,7 +239,9 @@ def _conversion(name: str, found: str | None, declared: str) -> str:
         return f"CAST(NULL AS {declared})"
     if found == declared:
         return name
-    if found == "string" and declared in ("int", "bigint"):
-        # Tools that keep integers with gaps as floats export 1 as "1.0".
+    # Tools that keep integers with gaps as floats export 1 as 1.0. A half is no integer.
+    if _INTEGER.fullmatch(declared) and found == "string":
         return f"try_cast(regexp_replace({name}, '[.]0*$', '') AS {declared})"
+    if _INTEGER.fullmatch(declared) and _FRACTION.fullmatch(found):
+        return f"IF({name} % 1 = 0, try_cast({name} AS {declared}), NULL)"
     return f"try_cast({name} AS {declared})"

@@ -12,26 +12,24 @@ a hash of its path.
 from __future__ import annotations
 
 import hashlib
-import re
+from collections.abc import Sequence
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from modelwatch import filesystem
 from modelwatch.columns import DEFAULT_MODEL, MODEL
 from modelwatch.functions.values import stable_id
 from modelwatch.scaling.joins import LookupTable
-from modelwatch.scaling.scratch import materialize, scratch_path
+from modelwatch.scaling.scratch import materialize
 from modelwatch.session import min_slice_rows
+from modelwatch.sources.listing import hidden_data_files, visible_copies
 from modelwatch.sources.schemas import UPLOAD_LINES
-from modelwatch.sources.tables import read_table
+from modelwatch.sources.tables import empty_table, read_table
 
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
-# Completion markers, checksums and unfinished copies.
-_MARKER = re.compile(r"(/_SUCCESS|/_(common_)?metadata|/\.DS_Store|\.crc|\.tmp|\._COPYING_)$")
 
 
 def read_uploads(
@@ -41,28 +39,42 @@ def read_uploads(
 
     ``model_name`` applies to files whose folders name no model. A missing path is an error.
     """
-    filesystem.require_path(spark, path)
     if lines_table:
         return read_table(spark, path, UPLOAD_LINES, spread=True)
-    return number_lines(scan_text(spark.read, [path, *_visible_copies(spark, path)]), model_name)
+    return read_lines(spark, upload_roots(spark, path), model_name)
+
+
+def upload_roots(spark: SparkSession, path: str) -> list[str]:
+    """The paths at which Spark's readers find every upload at ``path``, the hidden ones included."""
+    filesystem.require_path(spark, path)
+    return [path, *visible_uploads(spark, hidden_data_files(spark, path))]
 
 
-def hidden_uploads(spark: SparkSession, path: str) -> list[str]:
-    """The files that Spark would skip for their names, other than the markers that writers leave."""
-    return [file for file in filesystem.hidden_files(spark, path) if not _MARKER.search(file)]
+def visible_uploads(spark: SparkSession, hidden: Sequence[str]) -> list[str]:
+    """``visible_copies`` of hidden uploads, below folders that keep their attributes."""
 
+    def attributes(file: str) -> list[str]:
+        *parents, name = file.split("/")
+        own_id = int.from_bytes(hashlib.sha256(file.encode()).digest()[:7])
+        return [f"file_id={own_id}", f"file_name={quote(name)}", *(part for part in parents if "=" in part)]
 
-def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """Every line below some paths, with the file and the split that it comes from."""
-    return reader.text(paths, recursiveFileLookup=True).select(
+    return visible_copies(spark, {file: attributes(file) for file in hidden})
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str], model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """Every line at or below some paths, in the columns of the upload table."""
+    if not paths:
+        return empty_table(spark, UPLOAD_LINES.columns)
+    text = spark.read.text(list(paths), recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
+    return _numbered(text, model_name)
 
 
-def number_lines(text: DataFrame, model_name: str = DEFAULT_MODEL) -> DataFrame:
-    """Turn the output of ``scan_text`` into the columns of the upload table.
+def _numbered(text: DataFrame, model_name: str) -> DataFrame:
+    """Number lines, given with the file and the split that they come from, within their upload.
 
     A task reads a split's lines in order, so they get consecutive ids. A line's number is its
     distance from the last id of its split, plus the upload's lines up to the end of that split.
@@ -76,7 +88,7 @@ def number_lines(text: DataFrame, model_name: str = DEFAULT_MODEL) -> DataFrame:
     splits = LookupTable(
         lines.groupBy(*split)
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.max("scan_task").alias("task"))
-        .withColumns(_file_attributes(model_name))
+        .withColumns(file_attributes(model_name))
         .withColumn("first_id", F.col("first_id") + repeats_header.cast("int"))
         .withColumn("offset", F.sum(kept).over(in_order) - F.col("last_id"))
     )
@@ -94,21 +106,9 @@ def number_lines(text: DataFrame, model_name: str = DEFAULT_MODEL) -> DataFrame:
     )
 
 
-def _visible_copies(spark: SparkSession, path: str) -> list[str]:
-    """A scratch folder with any hidden uploads, below folders that keep their attributes."""
-    hidden = hidden_uploads(spark, path)
-    folder = scratch_path(spark, "hidden")
-    for file in hidden:
-        *parents, name = file.split("/")
-        own_id = int.from_bytes(hashlib.sha256(file.encode()).digest()[:7])
-        attributes = [
-            f"file_id={own_id}", f"file_name={quote(name)}", *(part for part in parents if "=" in part)
-        ]
-        filesystem.copy_file(spark, file, filesystem.child(folder, *attributes, f"upload{name}"))
-    return [folder] if hidden else []
-
+def file_attributes(model_name: str = DEFAULT_MODEL) -> dict[str, Column]:
+    """What a file's ``path``, as a scan reports it, says about its upload."""
 
-def _file_attributes(model_name: str) -> dict[str, Column]:
     def from_folder(name: str) -> Column:
         # Spark escapes a value to name a folder, and reports the resulting path as a URI.
         value = F.regexp_extract("path", f".*/{name}=([^/]+)/", 1)

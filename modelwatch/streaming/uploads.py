@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +11,10 @@ from modelwatch.operators.uploads import FEATURE_HEADERS, Uploads, absent_header
 from modelwatch.scaling.scratch import materialize
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import TRAIN
-from modelwatch.sources.sinks import write_json
-from modelwatch.sources.tables import empty_table, literal_rows
-from modelwatch.sources.uploads import hidden_uploads, number_lines, scan_text
-from modelwatch.streaming.runtime import DeliveryLog, drain, file_reader, watched_path
-
-log = logging.getLogger(__name__)
+from modelwatch.sources.tables import empty_table
+from modelwatch.sources.uploads import read_lines
+from modelwatch.streaming.landing import drain_landing_folder
+from modelwatch.streaming.runtime import DeliveryLog
 
 _CLEAN = {"batch_id": "bigint", MODEL: "string", **TRAIN.columns}
 _REJECTED = {
@@ -51,8 +47,8 @@ def run_upload_stream(
     A file whose header lacks a feature is refused whole. Records whose features are all numbers
     are appended to ``clean``, one batch per file, where the scoring jobs can read them. All else
     goes to ``quarantine``. An upload in several parts counts once, however far apart they land.
-    A stream cannot watch files whose names begin with ``_`` or ``.``, so ``hidden_files`` lists
-    those for renaming. Returns the table ``totals``, one row per model.
+    Every file is taken once, whatever its name, and is listed in ``arrivals``. Returns the table
+    ``totals``, one row per model.
     """
     clean = DeliveryLog(spark, child(output, "clean"), _CLEAN)
     quarantine = DeliveryLog(spark, child(output, "quarantine"), _REJECTED)
@@ -60,8 +56,8 @@ def run_upload_stream(
     totals = KeyedTable(child(output, "totals"), [MODEL], nothing)
     counted = KeyedTable(child(output, "files"), ["file_id"], empty_table(spark, {"file_id": "bigint"}))
 
-    def take_in(text: DataFrame, delivery: int) -> None:
-        received = Uploads(number_lines(text, model_name))
+    def take_in(paths: list[str], delivery: int) -> None:
+        received = Uploads(read_lines(spark, paths, model_name))
         lines = materialize(check_lines(received).select(*_REJECTED, *TRAIN.columns))
         refusal = F.when(F.size(absent_headers(FEATURE_HEADERS)) > 0, "missing_columns")
         new_files = materialize(received.files.join(counted.read(before=delivery), "file_id", "left_anti"))
@@ -77,12 +73,7 @@ def run_upload_stream(
         combined = _intake(judged).unionByName(totals.read(before=delivery)).groupBy(MODEL)
         totals.upsert(combined.agg(*(F.sum(name).alias(name) for name in _TOTALS)), delivery)
 
-    arrivals = scan_text(file_reader(spark, max_files), watched_path(spark, uploads))
-    drain(arrivals, take_in, output, "uploads")
-    hidden = [{"path": path} for path in hidden_uploads(spark, uploads)]
-    if hidden:
-        log.warning("Not taken in because of their names: %s", ", ".join(entry["path"] for entry in hidden))
-    write_json(literal_rows(spark, hidden, {"path": "string"}), output, "hidden_files")
+    drain_landing_folder(spark, uploads, take_in, output, "uploads", max_files)
     return totals.read()
 
 

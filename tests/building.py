@@ -48,6 +48,14 @@ def land(file: Path, *lines: str) -> str:
     return str(file)
 
 
+def land_parquet(file: Path, columns: Mapping[str, list | pa.Array]) -> str:
+    """Write a Parquet file with the types that its values happen to have."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    with file.open("wb") as written:
+        pq.write_table(pa.table(dict(columns)), written)
+    return str(file)
+
+
 def land_csv(file: Path, columns: Mapping[str, str], rows: Iterable[Mapping]) -> str:
     """Write rows as CSV. ``columns`` maps each header name to the key that it is filled from."""
     return land(

@@ -12,7 +12,18 @@ from modelwatch.jobs.prepare import run_prepare
 from modelwatch.jobs.upload_monitoring import run_upload_monitoring
 from modelwatch.sources.schemas import FORESTS, HISTORY, HOLDOUT, REGISTRY, TRAIN
 from modelwatch.sources.tables import read_table
-from tests.building import deliver, land, land_csv, learnable, metrics, record, stump, txn, version
+from tests.building import (
+    deliver,
+    land,
+    land_csv,
+    land_parquet,
+    learnable,
+    metrics,
+    record,
+    stump,
+    txn,
+    version,
+)
 from tests.comparing import json_documents, rows_of
 
 UNLABELLED = ["model_name", *FEATURES, "prediction"]
@@ -61,6 +72,23 @@ def test_parquet_files_may_differ_in_the_width_of_a_type(spark, tmp_path):
     assert rows_of(read_table(spark, folder, TRAIN), "txn_id", "is_fraud") == [(7, None), (2**40, 1)]
 
 
+def test_every_column_of_unlike_binary_batches_reaches_the_predictions(spark, tmp_path, models, output):
+    features = dict.fromkeys(FEATURES, [1.0])
+    extras = {
+        "a": {"is_fraud": pa.array([1], pa.int32()), "note": ["x"]},
+        "b": {"is_fraud": [0], "amount": pa.array([2.5], pa.float32()), "items": [["a", "b"]]},
+        "_c": {"is_fraud": [1.0], "note": [3]},
+    }
+    for name, columns in extras.items():
+        land_parquet(tmp_path / "in" / f"{name}.parquet", features | columns)
+    summary = run_inference(spark, str(tmp_path / "in"), *models, output, "cards")
+    assert rows_of(summary, "scored_rows", "accuracy") == [(3, 2 / 3)]
+    written = spark.read.csv(f"{output}/predictions", header=True, escape='"')
+    assert rows_of(written, "amount", "note", "items") == [
+        ("1.0", "3", None), ("1.0", "x", None), ("2.5", None, '["a","b"]')
+    ]
+
+
 def test_preparing_pads_short_lines_and_quarantines_long_ones(spark, tmp_path, output):
     write(tmp_path / "in" / "a.csv", LABELLED, learnable(12, prediction=0))
     header = ",".join(["Class", *(UPLOAD_HEADERS[name] for name in FEATURES)])

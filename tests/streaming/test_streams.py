@@ -26,7 +26,7 @@ from modelwatch.streaming.scoring import run_champion_swap_stream, run_scoring_s
 from modelwatch.streaming.uploads import run_upload_stream
 from tests import building
 from tests.building import NAN, at, decision, deliver, learnable, metrics, record, stump, txn
-from tests.comparing import json_documents, rows_of
+from tests.comparing import rows_of
 from tests.conftest import stopping_before
 
 
@@ -138,12 +138,17 @@ def test_late_records_give_the_triggers_of_the_whole_history(spark, tmp_path, ou
     assert rows_of(triggers, "record_id") == [(4,), (5,), (6,), (8,)]
 
 
-def test_an_upload_in_two_parts_counts_once_and_hidden_files_are_listed(spark, tmp_path, output):
-    for name in ("file_id=5/1.csv", "file_id=5/2.csv", "_b.csv", "_SUCCESS"):
-        building.land(tmp_path / "landing" / name, ",".join(FEATURE_HEADERS), "0," * 28 + "1")
-    totals = run_upload_stream(spark, str(tmp_path / "landing"), output, "cards", max_files=1)
-    assert rows_of(totals) == [("cards", 1, 0, 2, 0, 0, 2.0)]
-    assert [Path(entry["path"]).name for entry in json_documents(output, "hidden_files")] == ["_b.csv"]
+def test_an_upload_in_two_parts_and_a_hidden_one_count_once_across_a_restart(spark, tmp_path, output):
+    def arrive(*names):
+        for name in names:
+            building.land(tmp_path / "landing" / name, ",".join(FEATURE_HEADERS), "0," * 28 + "1")
+        return rows_of(run_upload_stream(spark, str(tmp_path / "landing"), output, "cards", max_files=1))
+
+    assert arrive("_SUCCESS") == []
+    assert arrive("file_id=5/1.csv", "_b.csv") == [("cards", 2, 0, 2, 0, 0, 2.0)]
+    forget_last_commit(output, "uploads")
+    assert arrive("file_id=5/[2].csv") == [("cards", 2, 0, 3, 0, 0, 3.0)]
+    assert rows_of(spark.read.parquet(f"{output}/clean"), "delivery") == [(0,), (1,), (2,)]
 
 
 def test_decisions_wait_for_their_request_and_count_once(spark, tmp_path, output):
