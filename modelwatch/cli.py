@@ -24,9 +24,13 @@ from modelwatch.jobs import (
     evaluate,
     inference,
     lifecycle,
+    mixed_batches,
     monitoring,
     own_columns,
+    own_drift,
+    own_evaluation,
     prepare,
+    prepared_refits,
     registration,
     retraining,
     selection,
@@ -71,12 +75,16 @@ COMMANDS: dict[str, Job] = {
     "import-uploads": uploads.run_upload_import,
     "validate-uploads": uploads.run_upload_validation,
     "resolve-sources": uploads.run_source_resolution,
-    "split-uploads": uploads.run_upload_split,
+    "split-uploads": prepared_refits.run_upload_split,
+    "prepared-refit": prepared_refits.run_prepared_refit,
     "upload-inference": uploads.run_upload_inference,
     "upload-monitoring": upload_monitoring.run_upload_monitoring,
     "upload-retrain": retraining.run_upload_retraining,
     "prepare-sources": own_columns.run_source_preparation,
     "own-columns-train": own_columns.run_own_columns_training,
+    "own-features-evaluate": own_evaluation.run_own_features_evaluation,
+    "mixed-inference": mixed_batches.run_mixed_inference,
+    "own-columns-drift": own_drift.run_own_columns_drift,
     "stream-scoring": run_scoring_stream,
     "stream-champion-swap": run_champion_swap_stream,
     "stream-statistics": run_statistics_stream,

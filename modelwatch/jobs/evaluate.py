@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.columns import ALL_METRICS, MODEL, VERSION
+from modelwatch.columns import ALL_METRICS, FEATURES, LABEL, MODEL, VERSION
 from modelwatch.functions.maps import columns_as_map, entries_as_columns, struct_of
+from modelwatch.functions.values import quoted
 from modelwatch.operators import gates, quality
 from modelwatch.operators.forests import (
     StoredForests,
@@ -26,7 +27,12 @@ _FOREST = [MODEL, VERSION]
 
 @frees_scratch
 def run_evaluate(
-    spark: SparkSession, forests: str, holdout: str, output: str, policy: GatePolicy = GatePolicy()
+    spark: SparkSession,
+    forests: str,
+    holdout: str,
+    output: str,
+    policy: GatePolicy = GatePolicy(),
+    features: tuple[str, ...] = FEATURES,
 ) -> DataFrame:
     """Measure every stored forest on its model's test set and check it against the gates.
 
@@ -35,16 +41,17 @@ def run_evaluate(
     Both kinds of document name any ``damage`` that keeps some of a forest's trees from voting.
     Failing a gate is a result, not an error. Returns one row per evaluated forest.
     """
-    stored = StoredForests(read_table(spark, forests, FORESTS))
-    tests = read_table(spark, holdout, HOLDOUT, spread=True).select(*HOLDOUT.columns)
-    problem = quality.training_problem()
+    stored = StoredForests(read_table(spark, forests, FORESTS), features)
+    table = HOLDOUT.with_features(features)
+    tests = read_table(spark, holdout, table, spread=True).select(*map(quoted, table.columns))
+    problem = quality.training_problem(features)
     write_parquet(tests.withColumn("reason", problem).where(problem.isNotNull()), output, "quarantine")
 
-    measured = all_metrics(score_with_every_forest(quality.usable_rows(tests), stored), _FOREST)
-    tracked = max(policy.min_tracked_features, GatePolicy.min_tracked_features)
-    explained = measured.join(top_importances(stored.nodes, tracked), _FOREST)
-    damaged = materialize(damaged_forests(stored))
-    reports = write_json(_reports(explained.join(damaged, _FOREST, "left"), policy), output, "reports")
+    scored = score_with_every_forest(quality.usable_rows(tests, features), stored, [*_FOREST, LABEL])
+    importances = top_importances(stored.nodes, tracked_features(policy), features)
+    damaged = materialize(damaged_forests(stored.nodes, features))
+    evaluated = all_metrics(scored, _FOREST).join(importances, _FOREST).join(damaged, _FOREST, "left")
+    reports = write_json(evaluation_reports(evaluated, policy), output, "reports")
 
     untested = stored.catalog.join(reports, _FOREST, "left_anti").join(damaged, _FOREST, "left")
     reason = F.when(F.col("damage").isNull(), "no_usable_test_rows").otherwise("damaged_forest")
@@ -58,7 +65,13 @@ def run_evaluate(
     return reports.select(*_FOREST, "test_rows", *metrics, "status", "promotion_eligible")
 
 
-def _reports(evaluated: DataFrame, policy: GatePolicy) -> DataFrame:
+def tracked_features(policy: GatePolicy) -> int:
+    """How many importances a report lists: the usual ten, or more if the policy asks for more."""
+    return max(policy.min_tracked_features, GatePolicy.min_tracked_features)
+
+
+def evaluation_reports(evaluated: DataFrame, policy: GatePolicy) -> DataFrame:
+    """The nested report of each forest, from its ``all_metrics``, importances and damage."""
     metrics, importances = columns_as_map(ALL_METRICS), F.col("importances")
     verdicts = gates.gate_verdicts(metrics, importances, policy)
     return evaluated.select(

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
-from modelwatch.columns import ALL_METRICS, FEATURES, LABEL, MODEL, VERSION
+from modelwatch.columns import ALL_METRICS, DRAW, FEATURES, LABEL, MODEL, VERSION
 from modelwatch.filesystem import exists
 from modelwatch.functions.maps import struct_of
-from modelwatch.functions.values import nan_to_null
+from modelwatch.functions.values import as_number, nan_to_null, quoted
 from modelwatch.operators import drift, quality
 from modelwatch.operators import history as records
 from modelwatch.operators.distributions import compare_features
@@ -19,11 +20,15 @@ from modelwatch.operators.splits import select_baseline
 from modelwatch.scaling.ordered import numbered
 from modelwatch.scaling.scratch import frees_scratch, materialize
 from modelwatch.settings import MONITORING_DEGRADATION, DegradationRules, DriftRules
-from modelwatch.sources.schemas import HISTORY, HOLDOUT, SCORED
+from modelwatch.sources.schemas import BATCHES, HISTORY, HOLDOUT, SCORED, TRAIN
 from modelwatch.sources.sinks import read_json_output, write_json
 from modelwatch.sources.tables import conform, read_or_empty, read_table, stored_copy
 
 _TEST_RESULT = ["n_base", "n_cur", "test_name", "statistic", "p_value", "drifted"]
+# What describes a row and is no input of a model: the declared columns, and the folders of outputs.
+_BOOKKEEPING = {*SCORED.columns, *BATCHES.columns, *TRAIN.columns, DRAW} | {
+    "split", "batch", "file", "layout", "data_set", "delivery"
+}
 # Stands in where a preparation report names no test size.
 _USUAL_TEST_SIZE = 30_000
 
@@ -39,15 +44,19 @@ def run_monitoring(
     degradation: DegradationRules = MONITORING_DEGRADATION,
     fallback_baseline: bool = False,
     preparation: str | None = None,
+    ignored: tuple[str, ...] = (),
 ) -> DataFrame:
     """Report each model's statistics and feature drift, and whether it needs retraining.
 
+    Features are all numeric columns that both sides have, whatever their names, other than ids,
+    times, labels, scores and the ``ignored`` ones.
+
     Drift is skipped for a model without a baseline, unless ``fallback_baseline`` lets its first
     scored rows stand in: as many as the ``preparation`` report held out, or else the first half.
     Retraining is 'unchecked' for a model without labelled rows. Writes ``drift``, one document
     per model and feature, and ``summaries``. Returns one row per model.
     """
-    current, expected, features = _read_sides(spark, scored, baseline)
+    current, expected, features = _read_sides(spark, scored, baseline, ignored)
     if fallback_baseline:
         expected = select_baseline(current, expected, fallback_rows=reported_test_size(spark, preparation))
     past = read_or_empty(spark, history, HISTORY)
@@ -111,14 +120,17 @@ def run_drift_report(
     output: str,
     drift_rules: DriftRules = DriftRules(),
     histograms: bool = False,
+    ignored: tuple[str, ...] = (),
 ) -> DataFrame:
     """Pick a drift test for each feature, and report feature and data set drift for every model.
 
+    Features are those of ``monitoring``.
+
     Both inputs must exist, and the scored one must have predictions. Writes ``drift``;
     ``summaries``, with both sides' shapes and whether there are labels; and on request
     ``histograms`` for charts. Returns one row per model and compared feature.
     """
-    current, expected, features = _read_sides(spark, scored, baseline)
+    current, expected, features = _read_sides(spark, scored, baseline, ignored)
     baseline_sizes = expected.groupBy(MODEL).agg(F.count("*").alias("baseline_rows"))
     models = materialize(
         quality.batch_summary(current, [MODEL])
@@ -167,15 +179,33 @@ def run_metric_recording(
 
 
 def _read_sides(
-    spark: SparkSession, scored: str, baseline: str | None
+    spark: SparkSession, scored: str, baseline: str | None, ignored: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both inputs, and the features that both have. Labels and scores are never features."""
     current = read_table(spark, scored, SCORED.relaxed(*FEATURES), fill=False, spread=True)
     expected = read_or_empty(
         spark, baseline, HOLDOUT.relaxed(*FEATURES, LABEL), fill=False, spread=True
     )
-    features = [name for name in FEATURES if name in current.columns and name in expected.columns]
-    return conform(current, SCORED), conform(expected, HOLDOUT), features
+    usual = [name for name in FEATURES if name in current.columns and name in expected.columns]
+    own = _own_features(current, expected if baseline else current)
+    unwanted = {name.lower() for name in ignored}
+    features = [name for name in (*usual, *own) if name.lower() not in unwanted]
+    scored_table, baseline_table = (table.with_features([*FEATURES, *own]) for table in (SCORED, HOLDOUT))
+    return conform(current, scored_table), conform(expected, baseline_table), features
+
+
+def _own_features(current: DataFrame, baseline: DataFrame) -> list[str]:
+    """The baseline's undeclared columns that the current rows have too. Text counts if it holds a number."""
+
+    def candidates(rows: DataFrame) -> dict[str, str]:
+        fitting = (column.name for column in rows.schema if isinstance(column.dataType, NumericType | StringType))
+        return {name.lower(): name for name in fitting if name.lower() not in _BOOKKEEPING}
+
+    offered, types = candidates(current), dict(baseline.dtypes)
+    shared = [name for key, name in candidates(baseline).items() if key in offered]
+    texts = [name for name in shared if types[name] == "string"]
+    counts = baseline.agg(*(F.count(as_number(F.col(quoted(name)))) for name in texts)).first() if texts else ()
+    return [name for name in shared if dict(zip(texts, counts)).get(name) != 0]
 
 
 def _write_drift_report(
@@ -196,7 +226,7 @@ def _write_drift_report(
     )
     report = (
         models.select(MODEL, "baseline_rows", "baseline_source")
-        .withColumn("feature", F.explode(F.lit(list(FEATURES))))
+        .withColumn("feature", F.explode(F.lit(list(dict.fromkeys([*FEATURES, *features])))))
         .join(drift.judge_features(compared, rules), [MODEL, "feature"], "left")
         .select(MODEL, "feature", *_TEST_RESULT, skipped.alias("skipped"), "baseline_source")
     )

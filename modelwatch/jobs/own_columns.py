@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.columns import ALL_METRICS, DRAW, LABEL
-from modelwatch.filesystem import child
+from modelwatch.columns import ALL_METRICS, DRAW, LABEL, LOCAL_VERSION, MODEL, VERSION
 from modelwatch.functions.csv_text import join_fields
 from modelwatch.functions.maps import entries_as_columns, struct_of
 from modelwatch.functions.values import as_number, is_finite, stable_id
-from modelwatch.jobs.refitting import Fits
+from modelwatch.jobs.fitting import fit_each
 from modelwatch.jobs.uploads import STORES, publish_data_sets, resolve_sources
 from modelwatch.operators import gates
 from modelwatch.operators import uploads as files
 from modelwatch.operators.splits import holdout_size, split_rows
 from modelwatch.operators.uploads import ID_HEADERS, LABEL_HEADER, LINE_COLUMNS, Uploads
-from modelwatch.scaling.joins import lookup
-from modelwatch.scaling.scratch import frees_scratch, materialize, scratch_path
-from modelwatch.session import run_concurrently
+from modelwatch.scaling.joins import LookupTable, lookup
+from modelwatch.scaling.scratch import frees_scratch, materialize
 from modelwatch.settings import GatePolicy, ModelSettings, SplitSettings
 from modelwatch.sources.sinks import publish_csv_lines, write_json, write_parquet
 from modelwatch.sources.uploads import read_uploads
@@ -107,6 +105,8 @@ def run_own_columns_training(
 
     Writes, per layout, ``train`` and ``test`` as CSV and the model in ``models``; ``quarantine``;
     and ``results``, with the columns left out, metrics, gates and importances. Returns one row per layout.
+    A layout's forest is the local version of the model ``layout-<id>``, and its sets lie under that name,
+    so the jobs that evaluate, score and monitor on own columns take these folders as they are.
     """
     received = Uploads(read_uploads(spark, uploads, lines_table=lines_table))
     headers = materialize(_with_layout(received.files, target, features))
@@ -128,19 +128,14 @@ def run_own_columns_training(
     divided = split_rows(
         examples, split, by=["layout_id"], stratify=LABEL, unique_key=_RECORD, keep_draw=True
     )
-    sets = write_parquet(divided, scratch_path(spark, "layouts"), "sets", ["layout_id"])
-    _publish_sets(sets, learnable, output)
-
-    fits = Fits(spark, child(output, "models"), model)
-
-    def fit(layout: Row) -> None:
-        # Numbered columns, since the user's names may clash with any other, or differ only in case.
-        columns = {f"input_{place}": F.col("values")[place] for place in range(len(layout.features))}
-        own = sets.where(F.col("layout_id") == layout.layout_id).withColumns(columns)
-        fits.run(layout.layout_id, f"layout={layout.layout_id}", own, list(columns), layout.features)
-
-    run_concurrently(spark, fit, learnable.toLocalIterator())
-    measured = layouts.join(fits.results().withColumnRenamed("run_id", "layout_id"), "layout_id", "left")
+    name = F.format_string("layout-%d", "layout_id")
+    sets = materialize(divided).withColumns({"model": name, MODEL: name})
+    named = learnable.withColumns({"model": name, MODEL: name, VERSION: F.lit(LOCAL_VERSION)})
+    _publish_sets(sets, named, output)
+
+    fitted = fit_each(sets, LookupTable(named.select("model", MODEL, VERSION, "features")), output, model)
+    results = fitted.results.withColumnRenamed("model", MODEL)
+    measured = layouts.withColumn(MODEL, name).join(results, MODEL, "left")
     return write_json(measured.withColumns(_verdict(policy)).drop("two_classes"), output, "results").select(
         "target_column",
         F.array_join("inputs", ",").alias("input_columns"),
@@ -186,7 +181,7 @@ def _numeric_inputs(received: Uploads, headers: DataFrame) -> DataFrame:
 
 def _as_examples(received: Uploads, headers: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every line with its layout's feature ``values`` and ``target_value``, or a ``reason`` against it."""
-    places = F.transform("features", lambda name: F.array_position("header", name).cast("int") - 1)
+    places = files.places_of(F.col("features"))
     by_file = lookup(headers, layouts.select("layout_id", "features"), ["layout_id"]).select(
         "file_id", "layout_id", "target_column", places.alias("feature_places")
     )
@@ -195,7 +190,7 @@ def _as_examples(received: Uploads, headers: DataFrame, layouts: DataFrame) -> D
         .when(F.col("target_value").isNull(), "invalid_label")
         .when(~F.forall("values", lambda value: is_finite(value)).eqNullSafe(True), "unusable_features")
     )
-    values = F.transform("feature_places", lambda place: as_number(F.get("fields", place)))
+    values = files.numbers_at("feature_places")
     return (
         lookup(received.body, by_file, ["file_id"])
         .withColumns({"values": values, "target_value": files.number_under(F.col("target_column"))})
@@ -204,11 +199,12 @@ def _as_examples(received: Uploads, headers: DataFrame, layouts: DataFrame) -> D
 
 
 def _publish_sets(sets: DataFrame, layouts: DataFrame, output: str) -> None:
-    titles = layouts.select("layout_id", join_fields(F.array_append("features", F.col("target_column"))))
+    header = join_fields(F.array_append("features", F.col("target_column")))
+    titles = layouts.select(MODEL, "layout_id", header)
     text = F.concat_ws(",", F.col("values").cast("array<string>"), LABEL)
     in_random_order = F.pmod(DRAW, F.col("usable_rows")) + 1
     for name in _SPLITS:
-        lines = sets.where(F.col("split") == name).select("layout_id", in_random_order, text)
+        lines = sets.where(F.col("split") == name).select(MODEL, "layout_id", in_random_order, text)
         publish_csv_lines(lines, titles, output, name)
 
 

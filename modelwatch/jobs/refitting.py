@@ -1,52 +1,33 @@
-"""Fitting many models: one per served model, or one per week of a backtest.
-
-MLlib fits one model at a time, so these loop over models or weeks. Every fit is a distributed job
-of its own that reads only its partition of the data, and a few of them run side by side.
-"""
+"""Refitting on labelled traffic: one model per served model, or one per week of a backtest."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwatch.columns import ALL_METRICS, FEATURES, LABEL, MODEL, PREDICTION, PROBABILITY, VERSION
+from modelwatch.columns import DRAW, FEATURES, LABEL, LOCAL_VERSION, MODEL, PREDICTION, VERSION
 from modelwatch.filesystem import child
-from modelwatch.functions.maps import columns_as_map
 from modelwatch.functions.periods import utc_now, week_start
 from modelwatch.functions.values import is_binary, quoted, stable_id
-from modelwatch.operators import training
-from modelwatch.operators.metrics import all_metrics, binary_metrics
+from modelwatch.jobs.fitting import fit_each
+from modelwatch.operators.metrics import binary_metrics
 from modelwatch.operators.quality import usable_rows
 from modelwatch.operators.splits import split_rows, with_random_draw
-from modelwatch.scaling.joins import LookupTable
-from modelwatch.scaling.scratch import Gathered, materialize, scratch_path
-from modelwatch.session import run_concurrently
+from modelwatch.scaling.features import feature_array
+from modelwatch.scaling.joins import LookupTable, lookup
+from modelwatch.scaling.ordered import running_totals
+from modelwatch.scaling.scratch import frees_scratch, materialize, scratch_path
 from modelwatch.settings import ModelSettings, SplitSettings
-from modelwatch.sources.models import save_model, saved_forest_nodes
 from modelwatch.sources.prepared import save_sets
-from modelwatch.sources.schemas import FORESTS, HOLDOUT, RUNS
-from modelwatch.sources.sinks import write_parquet
-from modelwatch.sources.tables import JOB_ERRORS, empty_table, first_line, literal_rows
-
-log = logging.getLogger(__name__)
-
-_SCORES = {LABEL: "int", PREDICTION: "int", PROBABILITY: "double"}
-_OUTCOME = {
-    "run_id": "bigint",
-    "model_path": "string",
-    "error": "string",
-    "importances": RUNS.columns["importances"],
-}
+from modelwatch.sources.schemas import HOLDOUT
 
 
 @dataclass(frozen=True)
 class Refits:
-    """What came of refitting some models, and the ``holdout`` rows they were measured on.
+    """What came of refitting some models, the ``holdout`` rows they were measured on, and their ``nodes``.
 
     ``attempts`` has one row per model: a ``run_id`` that identifies its data and settings, then
     either the sizes, ``metrics``, ``importances`` and ``model_path``, or an ``error``.
@@ -54,69 +35,34 @@ class Refits:
 
     attempts: DataFrame
     holdout: DataFrame
+    nodes: DataFrame
 
     def candidates(self) -> DataFrame:
         """The successes, as training runs that have just finished."""
         return self.attempts.where(F.col("metrics").isNotNull()).withColumn("finished_at", utc_now())
 
-    def staging_records(self) -> DataFrame:
-        """A history record, still without ``record_id``, for each success."""
-        return self.candidates().select(
-            F.col("finished_at").alias("recorded_at"),
-            MODEL,
-            F.lit("retrained").alias(VERSION),
-            F.lit("staging").alias("environment"),
-            "metrics",
-            F.concat_ws("/", F.lit("refit"), "run_id").alias("record_key"),
-        )
-
     def forests(self, decisions: DataFrame) -> DataFrame:
         """The nodes of each forest to which a decision gave a version, under that version."""
-        spark = self.attempts.sparkSession
-        versions = decisions.where(F.col("version_no").isNotNull()).select("run_id", "version_no")
-        saved = self.attempts.join(versions, "run_id").select("model_path", MODEL, "version_no")
-        nodes = Gathered(empty_table(spark, FORESTS.columns))
-        for path, name, version in saved.toLocalIterator():
-            nodes.add(saved_forest_nodes(spark, path, name, str(version)))
-        return nodes.read()
-
-
-class Fits:
-    """Fits that run side by side, each under a ``run_id``. What they find is gathered in tables."""
-
-    def __init__(self, spark: SparkSession, folder: str, settings: ModelSettings) -> None:
-        self._spark, self._folder, self._settings = spark, folder, settings
-        self._scores = Gathered(empty_table(spark, {"run_id": "bigint", **_SCORES}))
-        self._outcomes = Gathered(empty_table(spark, _OUTCOME))
-
-    def run(
-        self, run_id: int, name: str, sets: DataFrame, columns: Sequence[str], features: Sequence[str] = ()
-    ) -> None:
-        """Fit on ``columns`` of the train set, save the model as ``name``, and score the test set.
-
-        The saved model calls its columns ``features``, if given. A failure is noted and not raised.
-        """
-        try:
-            model = training.fit(sets.where(F.col("split") == "train"), self._settings, columns)
-            outcome = self._save(training.with_feature_names(model, features or columns), name)
-            tested = training.score(sets.where(F.col("split") == "test"), model)
-            self._scores.add(tested.withColumn("run_id", F.lit(run_id).cast("long")))
-        except JOB_ERRORS as error:
-            log.exception("Fitting %s failed", name)
-            outcome = {"error": first_line(error)}
-        self._outcomes.add(literal_rows(self._spark, [{"run_id": run_id, **outcome}], _OUTCOME))
-
-    def results(self) -> DataFrame:
-        """Per ``run_id``: ``model_path``, ``importances``, ``test_size`` and ``metrics``, or ``error``."""
-        measured = all_metrics(self._scores.read(), ["run_id"]).select(
-            "run_id", F.col("row_count").alias("test_size"), columns_as_map(ALL_METRICS).alias("metrics")
-        )
-        return self._outcomes.read().join(measured, "run_id", "left")
+        versions = decisions.select("run_id", F.col("version_no").cast("string").alias(VERSION)).dropna()
+        named = self.attempts.join(versions, "run_id").select(MODEL, VERSION)
+        return lookup(self.nodes.drop(VERSION), named, [MODEL])
+
+
+def staging_records(attempts: DataFrame) -> DataFrame:
+    """A history record, still without ``record_id``, for each ``run_id`` of a model that has ``metrics``."""
+    return attempts.where(F.col("metrics").isNotNull()).select(
+        utc_now().alias("recorded_at"),
+        MODEL,
+        F.lit("retrained").alias(VERSION),
+        F.lit("staging").alias("environment"),
+        "metrics",
+        F.concat_ws("/", F.lit("refit"), "run_id").alias("record_key"),
+    )
 
-    def _save(self, model: PipelineModel, name: str) -> dict:
-        weights = training.leading_importances(model).items()
-        importances = [{"feature": feature, "importance": weight} for feature, weight in weights]
-        return {"model_path": save_model(model, self._folder, name), "importances": importances}
+
+def content_digest(*columns: str) -> Column:
+    """An aggregate that the same rows give again in any order."""
+    return F.sum(F.hash(*columns).cast("decimal(20)")).alias("content")
 
 
 def refit_each_model(
@@ -131,74 +77,72 @@ def refit_each_model(
     Writes each model's sets under ``<output>/sets`` and the model under ``<output>/models``.
     One model's failure does not stop the others.
     """
-    spark = recent.sparkSession
     columns = [quoted(name) for name in HOLDOUT.with_features(features).columns]
     usable = usable_rows(recent, features).select(*columns)
     smaller_class = F.least(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1))
-    content = F.sum(F.hash(*columns).cast("decimal(20)"))
     models = LookupTable(
         usable.groupBy(MODEL)
-        .agg(smaller_class.alias("smaller_class"), content.alias("content"))
+        .agg(smaller_class.alias("smaller_class"), content_digest(*columns), F.count("*").alias("_rows"))
         .where(F.col("smaller_class") >= 2)
         .select(
             MODEL,
             stable_id(MODEL, "content", F.lit(f"{settings}{split}")).alias("run_id"),
             _folder_name().alias("model"),
+            F.lit(LOCAL_VERSION).alias(VERSION),
+            F.lit(list(features)).alias("features"),
+            "_rows",
         )
     )
-    rows = models.attach(usable, [MODEL]).drop("run_id")
+    rows = models.attach(usable, [MODEL]).select(*columns, "model")
     divided = split_rows(rows, split, by=["model"], stratify=LABEL, keep_draw=True)
     sets = save_sets(divided, child(output, "sets"), within=["model"])
-    fits = Fits(spark, child(output, "models"), settings)
-
-    def refit(target: Row) -> None:
-        fits.run(target.run_id, target.model, sets.where(F.col("model") == target.model), features)
+    examples = sets.select("model", MODEL, "split", feature_array(features).alias("values"), LABEL, DRAW)
+    fitted = fit_each(examples, models, output, settings)
 
-    run_concurrently(spark, refit, models.rows.toLocalIterator())
-    sizes = sets.groupBy("model").agg(F.count_if(F.col("split") == "train").alias("train_size"))
-    attempts = models.rows.join(sizes, "model").join(fits.results(), "run_id").drop("model")
-    attempts = attempts.withColumn("train_size", F.when(F.col("metrics").isNotNull(), F.col("train_size")))
-    return Refits(materialize(attempts), sets.where(F.col("split") == "test").select(*columns))
+    attempts = models.rows.join(fitted.results, "model").withColumn("train_size", F.expr("_rows - test_size"))
+    holdout = sets.where(F.col("split") == "test").select(*columns)
+    return Refits(materialize(attempts.drop("model", VERSION, "features", "_rows")), holdout, fitted.nodes)
 
 
-def backtest_weekly_refits(
-    scored: DataFrame, settings: ModelSettings = ModelSettings()
-) -> DataFrame:
+@frees_scratch
+def backtest_weekly_refits(scored: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """For each week, a model fitted on all earlier weeks against what was really served.
 
     Weeks follow ``scored_at``, so a late row is learnt from only once it was known.
     """
-    spark, week = scored.sparkSession, F.col("week_start")
+    week, tested = F.col("week_start"), F.col("tested_week")
     usable = usable_rows(scored).where(is_binary(PREDICTION))
     weekly = usable.select(*FEATURES, LABEL, PREDICTION, week_start("scored_at").alias("week_start"))
-    rows = write_parquet(
-        with_random_draw(weekly, settings.seed), scratch_path(spark, "backtest"), "weeks", ["week_start"]
-    )
-    served = materialize(binary_metrics(rows, ["week_start"], F.count("*").alias("test_size")))
-    sizes = dict(served.select(week, "test_size").toLocalIterator())
-    scores = Gathered(empty_table(spark, {"week_start": "date", "train_size": "bigint", **_SCORES}))
-
-    def refit(start) -> None:
-        model = training.fit(rows.where(week < start), settings)
-        train_size = F.lit(sum(size for other, size in sizes.items() if other < start))
-        scores.add(
-            training.score(rows.where(week == start), model).withColumn("train_size", train_size.cast("long"))
+    rows = materialize(with_random_draw(weekly, settings.seed))
+    served = binary_metrics(rows, ["week_start"], F.count("*").alias("rows"))
+    weeks = LookupTable(
+        running_totals(served, [], ["week_start"], ["rows"])
+        .where("rows_upto > rows")
+        .select(
+            week,
+            F.expr("rows_upto - rows AS train_size"),
+            F.col("f1_score").alias("served_f1"),
+            *(week.cast("string").alias(name) for name in ("model", MODEL, VERSION)),
+            F.lit(list(FEATURES)).alias("features"),
         )
-
-    run_concurrently(spark, refit, sorted(sizes)[:0:-1])
-    refitted = all_metrics(scores.read(), ["week_start", "train_size"]).select(
-        week,
-        "train_size",
-        F.col("f1_score").alias("refit_f1"),
-        F.col("roc_auc").alias("refit_roc_auc"),
     )
-    return refitted.join(served, "week_start").select(
+    last_week = F.lit(weeks.rows.agg(F.max(week)).first()[0]).cast("date")
+    from_then_on = F.sequence(week, last_week, F.expr("INTERVAL 7 DAYS"))
+    examples = rows.withColumn("tested_week", F.explode(from_then_on)).select(
+        tested.cast("string").alias("model"),
+        F.when(week < tested, "train").otherwise("test").alias("split"),
+        feature_array(FEATURES).alias("values"),
+        LABEL,
+        DRAW,
+    )
+    fitted = fit_each(examples, weeks, scratch_path(scored.sparkSession, "backtest"), settings)
+    return weeks.rows.join(fitted.results, "model").select(
         week,
         "train_size",
         "test_size",
-        F.col("f1_score").alias("served_f1"),
-        "refit_f1",
-        "refit_roc_auc",
+        "served_f1",
+        F.col("metrics.f1_score").alias("refit_f1"),
+        F.col("metrics.roc_auc").alias("refit_roc_auc"),
     )
 
 

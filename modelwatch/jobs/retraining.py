@@ -17,7 +17,7 @@ from modelwatch.columns import (
     column_of_header,
 )
 from modelwatch.functions.maps import entries_as_columns
-from modelwatch.jobs.refitting import Refits, refit_each_model
+from modelwatch.jobs.refitting import Refits, refit_each_model, staging_records
 from modelwatch.jobs.registration import forest_copy, registry_copy
 from modelwatch.jobs.selection import select_champions
 from modelwatch.operators import history as records
@@ -219,7 +219,7 @@ class _Health:
     def conclude(self, refits: Refits, promotion: _Promotion | None, output: str) -> DataFrame:
         """Record the refits in the history, put them forward if asked to, and write the ``results``."""
         copy = stored_copy(output, "history", HISTORY, self._history)
-        copy.upsert(records.with_record_ids(refits.staging_records(), copy.read()))
+        copy.upsert(records.with_record_ids(staging_records(refits.attempts), copy.read()))
         attempts = refits.attempts.withColumn("promotion", F.lit(None).cast("string"))
         if promotion:
             decisions = promotion.decide(refits).select("run_id", F.col("status").alias("promotion"))

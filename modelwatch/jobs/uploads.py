@@ -19,7 +19,6 @@ from modelwatch.operators.quality import feature_problem
 from modelwatch.operators.uploads import FEATURE_HEADERS, LABEL_HEADER, LINE_COLUMNS, Uploads
 from modelwatch.scaling.joins import LookupTable
 from modelwatch.scaling.scratch import frees_scratch, materialize
-from modelwatch.settings import SplitSettings
 from modelwatch.sources.schemas import FORESTS, REGISTRY
 from modelwatch.sources.sinks import (
     publish_csv_lines,
@@ -100,30 +99,6 @@ def publish_data_sets(records: DataFrame, headers: DataFrame, output: str, name:
     publish_csv_lines(records.select("file_id", "line_no", "line_text"), titles, output, name)
 
 
-@frees_scratch
-def run_upload_split(
-    spark: SparkSession,
-    uploads: str,
-    output: str,
-    split: SplitSettings = SplitSettings(),
-    lines_table: bool = False,
-) -> DataFrame:
-    """Prepare each upload for retraining: by class if its target has few values, else at random.
-
-    Writes ``sets``, the examples of all files by split, and ``result``. Returns one row per file,
-    with the sizes of what was written for it.
-    """
-    received = Uploads(read_uploads(spark, uploads, lines_table=lines_table))
-    targeted = files.features_and_target(received).where(F.col("target_value").isNotNull())
-    examples = materialize(targeted.drop("target_column"))
-    plans = materialize(files.plan_splits(received, examples, split))
-    sets = write_parquet(files.split_as_planned(examples, plans, split), output, "sets", ["split"])
-    sizes = sets.groupBy("file_id").agg(
-        *(F.count_if(F.col("split") == name).alias(f"{name}_size") for name in ("train", "test"))
-    )
-    return write_json(plans.join(sizes, "file_id", "left"), output, "result")
-
-
 @frees_scratch
 def run_upload_inference(
     spark: SparkSession,

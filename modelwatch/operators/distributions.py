@@ -67,9 +67,19 @@ def compare_features(
     All are exact, unless ``points`` thins the values as described at ``packed_runs``.
     """
     sides = both_sides(baseline, current, [*by, *features], periods)
-    return _compare_runs(
-        packed_runs(sides, [*by, *periods, "is_base"], features, points), by, periods, features
-    )
+    return compare_sides(sides, by, features, periods, points)
+
+
+def compare_sides(
+    sides: DataFrame,
+    by: Sequence[str],
+    features: Sequence[str],
+    periods: Sequence[str] = (),
+    points: int | None = None,
+) -> DataFrame:
+    """``compare_features`` for the rows of both samples in one table, told apart by ``is_base``."""
+    runs = packed_runs(sides, [*by, *periods, "is_base"], features, points)
+    return _compare_runs(runs, by, periods, features)
 
 
 def compare_with_packed(

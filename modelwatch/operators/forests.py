@@ -7,37 +7,27 @@ walks the trees for one Arrow batch at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelwatch.columns import FEATURES, LOCAL_VERSION, MODEL, PREDICTION, PROBABILITY, VERSION
-from modelwatch.functions.scores import predicted_class, settled
+from modelwatch.functions.scores import predicted_class
 from modelwatch.functions.values import all_finite, quoted
-from modelwatch.operators import tree_walk
+from modelwatch.operators.forest_scoring import ForestScorer
 from modelwatch.operators.registry import CHALLENGER, CHAMPION, has_tags
-from modelwatch.operators.tree_walk import as_matrix, index_forest, mean_leaf_share
 from modelwatch.scaling.features import feature_array
 from modelwatch.scaling.joins import LookupTable, lookup
-from modelwatch.scaling.scratch import materialize
-from modelwatch.session import block_rows, max_broadcast_bytes
-
-# Tasks receive this module's code with their closure, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(tree_walk)
 
 _FOREST = [MODEL, VERSION]
-_BYTES_PER_NODE = 128
 
 
 class StoredForests:
-    """A table of forests. While they are few enough they are broadcast and no row is shuffled.
+    """A table of forests that all read the same feature columns.
 
-    Narrow the table with ``only`` before scoring, so that retired forests do not count.
+    Narrow the table with ``only`` before scoring, so that retired forests are not loaded.
     """
 
     def __init__(self, nodes: DataFrame, features: Sequence[str] = FEATURES) -> None:
@@ -57,69 +47,29 @@ class StoredForests:
             self._subsets[versions] = StoredForests(used, self.features)
         return self._subsets[versions]
 
-    def score(self, rows: DataFrame, version: str = VERSION, output: str = PROBABILITY) -> DataFrame:
+    def score(
+        self,
+        rows: DataFrame,
+        version: str = VERSION,
+        output: str = PROBABILITY,
+        keep: Sequence[str] | None = None,
+    ) -> DataFrame:
         """Add the probability from the forest that a row's model and ``version`` column name.
 
         It is null if there is no such forest, or if any feature is not finite, even an unused one.
+        Name the columns to ``keep`` if only a few are needed, since many forests may write them out.
         """
-        forest = F.when(all_finite(self.features), _forest_key(version))
-        values = feature_array(self.features)
-        if self._broadcast_scorer is not None:
-            return rows.withColumn(output, settled(self._broadcast_scorer(forest, values)))
-        scored = self._score_in_blocks(rows.withColumns({"_forest": forest, "_values": values}))
-        return scored.select(*map(quoted, rows.columns), settled(F.col("_share")).alias(output))
-
-    @cached_property
-    def _keyed_nodes(self) -> DataFrame:
-        return self.nodes.withColumn("_forest", _forest_key(VERSION)).drop(*_FOREST)
+        forest = F.when(all_finite(self.features), forest_key(version))
+        return self._scorer.score(rows, forest, feature_array(self.features), output, keep)
 
     @cached_property
-    def _broadcast_scorer(self) -> Callable[[Column, Column], Column] | None:
-        """A function of forest key and feature array, or None if the forests are too large."""
-        spark, features = self.nodes.sparkSession, self.features
-        if self.nodes.count() * _BYTES_PER_NODE > max_broadcast_bytes(spark):
-            return None
-        by_key = self._keyed_nodes.toArrow().to_pandas().groupby("_forest")
-        forests = spark.sparkContext.broadcast({k: index_forest(n, features) for k, n in by_key})
-
-        @F.arrow_udf("double")
-        def forest_probability(keys: pa.Array, values: pa.Array) -> pa.Array:
-            matrix = as_matrix(values, len(features))
-            coded = keys.dictionary_encode()
-            codes = coded.indices.fill_null(-1).to_numpy()
-            shares = np.full(len(keys), np.nan)
-            for code, key in enumerate(coded.dictionary.to_pylist()):
-                if key in forests.value:
-                    shares[codes == code] = mean_leaf_share(forests.value[key], matrix[codes == code])
-            return pa.array(shares, from_pandas=True)
-
-        return forest_probability
-
-    def _score_in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Shuffle each forest to bounded blocks of its rows, so that a task holds just one forest."""
-        features, size = self.features, block_rows(rows.sparkSession)
-        rows = materialize(rows.withColumn("_block", F.xxhash64(F.monotonically_increasing_id())))
-        sizes = LookupTable(
-            rows.groupBy("_forest").agg(F.ceil(F.count("*") / size).alias("_blocks"))
-        )
-        own_block = F.pmod("_block", "_blocks")
-        every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-        blocks, copies = (
-            sizes.attach(side, ["_forest"]).withColumn("_block", block).drop("_blocks")
-            for side, block in ((rows, own_block), (self._keyed_nodes, every_block))
-        )
+    def _scorer(self) -> ForestScorer:
+        return ForestScorer(self.nodes, forest_key(), F.lit(list(self.features)))
 
-        def score_block(block: pa.Table, nodes: pa.Table) -> pa.Table:
-            shares = pa.nulls(block.num_rows, pa.float64())
-            if block.num_rows and nodes.num_rows:
-                matrix = as_matrix(block["_values"].combine_chunks(), len(features))
-                forest = index_forest(nodes.to_pandas(), features)
-                shares = pa.array(mean_leaf_share(forest, matrix), from_pandas=True)
-            return block.append_column("_share", shares)
 
-        schema = blocks.withColumn("_share", F.lit(None).cast("double")).schema
-        together = blocks.groupBy("_forest", "_block").cogroup(copies.groupBy("_forest", "_block"))
-        return together.applyInArrow(score_block, schema)
+def forest_key(version: str = VERSION) -> Column:
+    """Model and version as one string. The length keeps "a1", "2" apart from "a", "12"."""
+    return F.concat(F.length(MODEL).cast("string"), F.lit(":"), MODEL, F.col(version).cast("string"))
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:
@@ -167,10 +117,12 @@ def score_with_champions(rows: DataFrame, registry: DataFrame, forests: StoredFo
     return score_as_served(rows, LookupTable(serving_versions(registry, forests)), forests)
 
 
-def score_with_every_forest(rows: DataFrame, forests: StoredForests) -> DataFrame:
+def score_with_every_forest(
+    rows: DataFrame, forests: StoredForests, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Score each row that has finite features once with each stored forest of its model."""
     scorable = rows.where(all_finite(forests.features))
-    return with_prediction(forests.score(lookup(scorable, forests.catalog, [MODEL])))
+    return with_prediction(forests.score(lookup(scorable, forests.catalog, [MODEL]), keep=keep))
 
 
 def score_with_shadow(rows: DataFrame, registry: DataFrame, forests: StoredForests) -> DataFrame:
@@ -193,32 +145,37 @@ def score_with_shadow(rows: DataFrame, registry: DataFrame, forests: StoredFores
     )
 
 
-def damaged_forests(forests: StoredForests) -> DataFrame:
-    """The forests in which a row may fail to reach a leaf, with their ``damaged_trees`` and ``damage``."""
+def damaged_forests(nodes: DataFrame, features: Sequence[str] | None = FEATURES) -> DataFrame:
+    """The forests in which a row may fail to reach a leaf, with their ``damaged_trees`` and ``damage``.
+
+    Without ``features``, a split may be on any name.
+    """
     is_split = F.col("feature").isNotNull()
     # In a whole tree every node but the root is named by exactly one split, so these hashes cancel.
     own, left, right = (F.xxhash64(name) for name in ("node_no", "left_node", "right_node"))
     links = F.when(is_split, own.bitwiseXOR(left).bitwiseXOR(right)).otherwise(own)
     is_binary_tree = F.count("*") == 2 * F.count("feature") + 1
     faults = {
-        "unknown_feature": F.bool_or(~F.col("feature").isin(*forests.features)),
+        "unknown_feature": F.bool_or(~F.col("feature").isin(*features)) if features else F.lit(False),
         "missing_threshold": F.bool_or(is_split & F.col("threshold").isNull()),
         "missing_nodes": ~is_binary_tree | (F.bit_xor(links) != F.xxhash64(F.lit(0).cast("long"))),
     }
     found = F.array_compact(F.array(*(F.when(present, name) for name, present in faults.items())))
-    trees = forests.nodes.groupBy(*_FOREST, "tree_no").agg(found.alias("faults")).where(F.size("faults") > 0)
+    trees = nodes.groupBy(*_FOREST, "tree_no").agg(found.alias("faults")).where(F.size("faults") > 0)
     damage = F.sort_array(F.array_distinct(F.flatten(F.collect_set("faults"))))
     return trees.groupBy(*_FOREST).agg(F.count("*").alias("damaged_trees"), damage.alias("damage"))
 
 
 def top_importances(
-    nodes: DataFrame, count: int = 10, features: Sequence[str] = FEATURES
+    nodes: DataFrame, count: int = 10, features: Sequence[str] | DataFrame = FEATURES
 ) -> DataFrame:
     """Per forest, ``importances``: its leading features by mean decrease in Gini impurity.
 
     Every tree that gains anything has the same weight. Unused features compete with 0, and ties
-    at nine decimals keep the order of the columns.
+    at nine decimals keep the order of ``features``: one list for all, or a table of manifests.
     """
+    if not isinstance(features, DataFrame):
+        features = nodes.select(*_FOREST).distinct().withColumn("features", F.lit(list(features)))
     tree = [*_FOREST, "tree_no"]
     splits = nodes.where(F.col("feature").isNotNull())
     for side in ("left", "right"):
@@ -239,24 +196,17 @@ def top_importances(
         .withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy(*tree)))
         .select(*_FOREST, "feature", "share")
     )
-    every_feature = nodes.select(*_FOREST).distinct().select(
-        *_FOREST, F.explode(F.lit(list(features))), F.lit(0.0)
+    listed = features.select(*_FOREST, F.posexplode("features").alias("place", "feature"))
+    summed = (
+        shares.unionByName(listed, allowMissingColumns=True)
+        .groupBy(*_FOREST, "feature")
+        .agg(F.sum("share").alias("sum"), F.max("place").alias("place"))
     )
-    summed = shares.union(every_feature).groupBy(*_FOREST, "feature").agg(F.sum("share").alias("sum"))
     # A tree's shares add up to 1, so the sum of all shares counts the trees that gain anything.
     trees = F.rint(F.sum("sum").over(Window.partitionBy(*_FOREST)))
-    entry = F.struct(
-        -F.round("importance", 9),
-        F.array_position(F.lit(list(features)), F.col("feature")),
-        F.struct("feature", "importance").alias("entry"),
-    )
+    entry = F.struct(-F.round("importance", 9), "place", F.struct("feature", "importance").alias("entry"))
     return (
         summed.withColumn("importance", F.coalesce(F.try_divide("sum", trees), F.lit(0.0)))
         .groupBy(*_FOREST)
         .agg(F.slice(F.sort_array(F.collect_list(entry))["entry"], 1, count).alias("importances"))
     )
-
-
-def _forest_key(version: str) -> Column:
-    """Model and version as one string. The length keeps "a1", "2" apart from "a", "12"."""
-    return F.concat(F.length(MODEL).cast("string"), F.lit(":"), MODEL, F.col(version).cast("string"))

@@ -114,14 +114,14 @@ def select_baseline(
     stored = models.attach(holdout, [MODEL], "left_semi")
 
     shared = [name for name in holdout.columns if name in scored.columns]
-    needed = scored.select(*dict.fromkeys([*shared, *order]))
+    needed = scored.select(*map(quoted, dict.fromkeys([*shared, *order])))
     untested = models.attach(needed, [MODEL]).where(F.col("_tested").isNull())
     wanted = F.floor(F.col("_size") / 2) if fallback_rows is None else fallback_rows
     earliest = numbered(untested, [MODEL], order, "_place").where(F.col("_place") <= wanted)
     source = "first_half" if fallback_rows is None else "first_rows"
-    return stored.withColumn("baseline_source", F.lit("holdout")).unionByName(
-        earliest.select(*shared, F.lit(source).alias("baseline_source")), allowMissingColumns=True
-    )
+    stand_ins = earliest.select(*map(quoted, shared), F.lit(source).alias("baseline_source"))
+    tests = stored.withColumn("baseline_source", F.lit("holdout"))
+    return tests.unionByName(stand_ins, allowMissingColumns=True)
 
 
 def _test_quotas(

@@ -1,9 +1,14 @@
-"""Fitting tree ensembles with MLlib, and scoring with what was fitted."""
+"""Fitting one tree ensemble, and scoring with what was fitted.
+
+MLlib holds a model's trees on one machine. A forest whose settings let it outgrow that, such as one
+of unlimited depth, is therefore grown as a table by ``grouped_forests``, and scored in waves.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, ProbabilisticClassifier, RandomForestClassifier
@@ -12,15 +17,31 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwatch.columns import DRAW, FEATURES, LABEL, PREDICTION, PROBABILITY
+from modelwatch.columns import (
+    DEFAULT_MODEL,
+    DRAW,
+    FEATURES,
+    LABEL,
+    LOCAL_VERSION,
+    MODEL,
+    PREDICTION,
+    PROBABILITY,
+    VERSION,
+)
 from modelwatch.functions.maps import struct_of
 from modelwatch.functions.scores import predicted_class, settled
 from modelwatch.functions.values import all_finite
+from modelwatch.operators import grouped_forests
+from modelwatch.operators.forest_scoring import ForestScorer
+from modelwatch.operators.forests import top_importances
 from modelwatch.operators.quality import usable_rows
 from modelwatch.operators.splits import with_random_draw
 from modelwatch.scaling.features import feature_array
+from modelwatch.scaling.scratch import materialize
 from modelwatch.settings import ModelSettings
+from modelwatch.sources.models import Model, TabledForest
 
+_MAX_NODES_ON_ONE_MACHINE = 4_000_000
 _VECTOR = "_features"
 _CLASS_SHARES = "_class_shares"
 
@@ -45,7 +66,7 @@ def fit(
     rows: DataFrame,
     classifier: ModelSettings | ProbabilisticClassifier = ModelSettings(),
     features: Sequence[str] = FEATURES,
-) -> PipelineModel:
+) -> Model:
     """Fit on all rows with a valid label and finite features. The model holds its feature list.
 
     MLlib draws its samples per partition, so a seed alone does not fix the model. The rows are
@@ -53,9 +74,6 @@ def fit(
     count: the same rows give the same model on any cluster. That takes one shuffle if the rows
     have kept the random draw of their split, and otherwise one more to draw.
     """
-    sample_rows = 0
-    if isinstance(classifier, ModelSettings):
-        classifier, sample_rows = classifier_for(classifier), classifier.sample_rows
     draw = [DRAW] if DRAW in rows.columns else []
     examples = usable_rows(rows, features).select(feature_array(features).alias(_VECTOR), LABEL, *draw)
     count = examples.count()
@@ -63,6 +81,11 @@ def fit(
         raise ValueError("there are no usable rows to learn from")
     if not draw:
         examples = with_random_draw(examples, seed=0)
+    sample_rows = 0
+    if isinstance(classifier, ModelSettings):
+        if _can_outgrow_one_machine(classifier):
+            return _grow_as_table(examples if draw else materialize(examples), classifier, features)
+        classifier, sample_rows = classifier_for(classifier), classifier.sample_rows
     if 0 < sample_rows < count:
         examples, count = examples.where(F.pmod(DRAW, F.lit(count)) < sample_rows), sample_rows
 
@@ -88,43 +111,64 @@ def fit(
         arranged.unpersist()
 
 
-def model_features(model: PipelineModel) -> list[str]:
-    return model.stages[0].getInputCols()
+def model_features(model: Model) -> list[str]:
+    return list(model.columns) if isinstance(model, TabledForest) else model.stages[0].getInputCols()
 
 
-def with_feature_names(model: PipelineModel, names: Sequence[str]) -> PipelineModel:
+def with_feature_names(model: Model, names: Sequence[str]) -> Model:
     """The same model, reading its features from columns with other names."""
+    if isinstance(model, TabledForest):
+        return replace(model, columns=tuple(names))
     return PipelineModel([VectorAssembler(inputCols=list(names), outputCol=_VECTOR), model.stages[-1]])
 
 
-def with_probability(rows: DataFrame, model: PipelineModel, output: str = PROBABILITY) -> DataFrame:
+def with_probability(rows: DataFrame, model: Model, output: str = PROBABILITY) -> DataFrame:
     """Add the fraud probability. Every row stays; it is null where a feature is not finite."""
     features = model_features(model)
     scorable = all_finite(features)
+    if isinstance(model, TabledForest):
+        scorer = ForestScorer(model.nodes, F.lit("forest"), F.lit(list(model.features)))
+        return scorer.score(rows, F.when(scorable, "forest"), feature_array(features), output)
     values = F.when(scorable, feature_array(features)).otherwise(F.array_repeat(F.lit(0.0), len(features)))
     transformed = model.stages[-1].transform(rows.withColumn(_VECTOR, array_to_vector(values)))
     probability = F.when(scorable, settled(vector_to_array(F.col(_CLASS_SHARES))[1]))
     return transformed.withColumn(output, probability).drop(_VECTOR, _CLASS_SHARES, "_votes", "_class")
 
 
-def score(rows: DataFrame, model: PipelineModel) -> DataFrame:
+def score(rows: DataFrame, model: Model) -> DataFrame:
     """Set ``prediction`` and ``fraud_probability``, replacing any that the rows had."""
     scored = with_probability(rows, model)
     return scored.withColumn(PREDICTION, predicted_class(F.col(PROBABILITY)))
 
 
-def leading_importances(model: PipelineModel, count: int = 10) -> dict[str, float]:
+def leading_importances(model: Model, count: int = 10) -> dict[str, float]:
     """A tree ensemble's most important features, best first, ties in column order."""
+    if isinstance(model, TabledForest):
+        return dict(top_importances(model.nodes, count, model.features).first().importances)
     weights = zip(model_features(model), model.stages[-1].featureImportances.toArray().tolist())
     return dict(sorted(weights, key=lambda entry: -round(entry[1], 9))[:count])
 
 
-def importances_column(model: PipelineModel) -> Column:
+def importances_column(model: Model) -> Column:
     """``leading_importances`` as the list of features and weights that a training run holds."""
     entries = leading_importances(model).items()
     return F.array(*(struct_of({"feature": name, "importance": w}) for name, w in entries))
 
 
+def _can_outgrow_one_machine(settings: ModelSettings) -> bool:
+    most_nodes = settings.trees * 2 ** (settings.max_depth + 1)
+    return settings.algorithm == "forest" and most_nodes > _MAX_NODES_ON_ONE_MACHINE
+
+
+def _grow_as_table(examples: DataFrame, settings: ModelSettings, features: Sequence[str]) -> TabledForest:
+    described = {MODEL: DEFAULT_MODEL, VERSION: LOCAL_VERSION, "features": list(features)}
+    manifest = examples.sparkSession.range(1, numPartitions=1).select(
+        F.col("id").alias("fit_id"), *(F.lit(value).alias(name) for name, value in described.items())
+    )
+    rows = examples.withColumns({"fit_id": F.lit(0).cast("long"), "values": F.col(_VECTOR)})
+    return TabledForest(grouped_forests.grow_forests(rows, manifest, settings), *[tuple(features)] * 2)
+
+
 def _partitions_for(count: int) -> int:
     """Each partition adds a histogram per tree node to the shuffle, so partitions are kept large."""
     return max(min(8, math.ceil(count / 1500)), math.ceil(count / 500_000))

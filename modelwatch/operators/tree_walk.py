@@ -1,4 +1,4 @@
-"""Sending a batch of rows down the trees of one forest. This is the code that runs in a task.
+"""Sending a batch of rows down the trees of their forests. This is the code that runs in a task.
 
 A node without a feature is a leaf. At any other, a row goes left if its value is at most the
 threshold, and otherwise right. In a damaged table that child can be missing, or the feature unknown;
@@ -7,58 +7,72 @@ the row then reaches no leaf, and that tree has no say in its score.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 Forest = dict[str, np.ndarray]
 
+# Few rows walk several trees at once, in arrays that still fit the processor's cache.
+_WALKS_AT_ONCE = 16_384
+
+
+def index_forests(nodes: pa.Table) -> dict[str, Forest]:
+    """Nodes by their ``_forest``. ``place`` is where a row holds a node's feature, or -1 if nowhere."""
+    return {key: _index_forest(own) for key, own in nodes.to_pandas().groupby("_forest")}
+
 
-def index_forest(nodes: pd.DataFrame, features: Sequence[str]) -> Forest:
+def leaf_sums(forests: dict[str, Forest], keys: pa.Array, values: pa.Array) -> pa.StructArray:
+    """Per row, the ``total`` of the fraud shares at the leaves it reaches, and their number, ``votes``."""
+    coded = keys.dictionary_encode()
+    codes = coded.indices.fill_null(-1).to_numpy()
+    total, votes = np.zeros((2, len(keys)))
+    for code, key in enumerate(coded.dictionary.to_pylist()):
+        if key in forests:
+            rows = np.flatnonzero(codes == code)
+            total[rows], votes[rows] = _walk(forests[key], values.take(rows))
+    return pa.StructArray.from_arrays([total, votes], ["total", "votes"])
+
+
+def _index_forest(nodes: pd.DataFrame) -> Forest:
     """One forest's nodes as flat arrays, in which a leaf is its own child.
 
-    The arrays end with a leaf that has no fraud share, so place -1 stands for a missing child.
+    The arrays end with a leaf that has no fraud share, so index -1 stands for a missing child.
     """
     nodes = nodes.sort_values(["tree_no", "node_no"])
-    places = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
-    feature = pd.Index(features).get_indexer(nodes["feature"].fillna(features[0]))
+    index = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
+    feature = nodes["place"].fillna(0).to_numpy("int64")
 
-    def child_places(side: str) -> np.ndarray:
-        numbers = nodes[side].fillna(-1).astype("int64").mask(nodes["feature"].isna(), nodes["node_no"])
+    def children(side: str) -> np.ndarray:
+        numbers = nodes[side].fillna(-1).astype("int64").mask(nodes["place"].isna(), nodes["node_no"])
         numbers = numbers.mask(feature < 0, -1)
-        return np.append(places.get_indexer(pd.MultiIndex.from_arrays([nodes["tree_no"], numbers])), -1)
+        return np.append(index.get_indexer(pd.MultiIndex.from_arrays([nodes["tree_no"], numbers])), -1)
 
     return {
         "roots": np.flatnonzero(nodes["node_no"] == 0),
-        "children": np.column_stack([child_places("right_node"), child_places("left_node")]).ravel(),
+        "children": np.column_stack([children("right_node"), children("left_node")]).ravel(),
         "feature": np.append(feature.clip(0), 0),
         "threshold": np.append(nodes["threshold"].to_numpy(dtype="float64"), np.nan),
         "fraud_share": np.append(nodes["n_fraud"] / nodes["n_samples"], np.nan),
     }
 
 
-def as_matrix(rows: pa.Array, width: int) -> np.ndarray:
-    """Equally long lists of doubles as a matrix, with NaN for null."""
-    return rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-
-
-def mean_leaf_share(forest: Forest, values: np.ndarray) -> np.ndarray:
-    """For each row of ``values``, the mean fraud share of the leaves it reaches; NaN if none."""
-    children, feature, threshold = forest["children"], forest["feature"], forest["threshold"]
-    cells = np.ascontiguousarray(values).ravel()
-    row_starts = np.arange(0, cells.size, values.shape[1])
-    total, votes = np.zeros(len(values)), np.zeros(len(values))
-    for root in forest["roots"]:
-        at = np.full(len(values), root)
+def _walk(forest: Forest, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    roots, children, feature, threshold = (forest[n] for n in ("roots", "children", "feature", "threshold"))
+    # A leaf looks at a row's first cell too, so there is a spare one for rows without any.
+    cells = np.append(values.flatten().to_numpy(zero_copy_only=False), np.nan)
+    row_starts = np.arange(len(values)) * ((len(cells) - 1) // len(values))
+    together = max(1, _WALKS_AT_ONCE // len(values))
+    total, votes = np.zeros((2, len(values)))
+    for first in range(0, len(roots), together):
+        at = np.repeat(roots[first : first + together, None], len(values), axis=1)
         for _ in range(len(feature)):
             following = children[2 * at + (cells[row_starts + feature[at]] <= threshold[at])]
             if np.array_equal(following, at):
                 break
             at = following
-        share = forest["fraud_share"][at]
-        reached = ~np.isnan(share)
-        total += np.where(reached, share, 0)
-        votes += reached
-    return total / np.where(votes > 0, votes, np.nan)
+        shares = forest["fraud_share"][at]
+        reached = ~np.isnan(shares)
+        total += np.where(reached, shares, 0).sum(axis=0)
+        votes += reached.sum(axis=0)
+    return total, votes

@@ -90,6 +90,20 @@ def number_under(header: str | Column) -> Column:
     return as_number(F.get("fields", F.array_position("header", header).cast("int") - 1))
 
 
+def places_of(names: Column, header: Column | str = "header") -> Column:
+    """The index of the first field under each of some names, or -1 where the header lacks one."""
+    return F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1)
+
+
+def numbers_at(places: Column | str) -> Column:
+    """A record's cells at some ``places_of``, as numbers; null where absent, missing or junk."""
+    return F.transform(places, lambda place: as_number(F.get("fields", place)))
+
+
+def has_gaps(values: Column | str) -> Column:
+    return F.exists(values, lambda value: value.isNull())
+
+
 def label_under(header: str | Column) -> Column:
     """A record's cell under a header name as 0 or 1, however that number is written; else null."""
     number = number_under(header)
@@ -152,10 +166,11 @@ def validate_files(
     )
 
 
-def infer_column_types(uploads: Uploads) -> DataFrame:
+def infer_column_types(uploads: Uploads, **figures: Column) -> DataFrame:
     """Each header column's missing and non-numeric cells, and the type that all its cells fit.
 
-    Like a float array, 'double' can hold gaps and 'bigint' cannot.
+    Like a float array, 'double' can hold gaps and 'bigint' cannot. Further numeric ``figures``, as
+    aggregates over a column's ``cell``s, share the scan, and are 0 where they would be null.
     """
     cell = F.col("cell")
     cells = uploads.records.select("file_id", F.posexplode("fields").alias("place", "cell"))
@@ -164,6 +179,7 @@ def infer_column_types(uploads: Uploads) -> DataFrame:
         F.count_if(is_present(cell)).alias("present"),
         F.count(as_number(cell)).alias("numbers"),
         F.count(as_integer(cell)).alias("integers"),
+        *(figure.alias(name) for name, figure in figures.items()),
     )
     columns = uploads.files.select("file_id", F.posexplode("header").alias("place", "column_name"))
     # Every record has a first cell, so the fullest column tells the number of records.
@@ -184,6 +200,7 @@ def infer_column_types(uploads: Uploads) -> DataFrame:
             (records - F.col("present")).alias("missing_cells"),
             text_cells.alias("text_cells"),
             inferred.alias("inferred_type"),
+            *figures,
         )
     )
 
@@ -270,24 +287,22 @@ def target_column() -> Column:
     return F.when(has_label, LABEL_HEADER).otherwise(F.element_at("header", -1))
 
 
-def features_and_target(uploads: Uploads) -> DataFrame:
-    """Each record's target, and its other cells but id and time as ``features`` in header order."""
-    target = F.col("target_column")
-
-    def feature_place(name: Column, place: Column) -> Column:
-        ignored = name.isin(*ID_HEADERS) | (name == target)
-        return F.when(~ignored, place)
+def input_names() -> Column:
+    """The names in a ``header`` but id, time and the ``target_column``."""
+    return F.filter("header", _is_input)
 
-    def number_at(place: Column) -> Column:
-        return as_number(F.get("fields", place.cast("int")))
 
-    places = F.array_compact(F.transform("header", feature_place))
+def features_and_target(uploads: Uploads, *keep: str) -> DataFrame:
+    """Each record's target, its cells under the ``input_names`` as ``features``, and any columns to keep."""
+    target = F.col("target_column")
+    places = F.array_compact(F.transform("header", lambda name, place: F.when(_is_input(name), place)))
     return uploads.records.withColumn("target_column", target_column()).select(
         "file_id",
         "line_no",
         target,
-        number_at(F.array_position("header", target) - 1).alias("target_value"),
-        F.transform(places, number_at).alias("features"),
+        number_under(target).alias("target_value"),
+        numbers_at(places).alias("features"),
+        *keep,
     )
 
 
@@ -354,5 +369,9 @@ def _newest_copies(uploads: Uploads, stores: Sequence[str]) -> DataFrame:
     )
 
 
+def _is_input(name: Column) -> Column:
+    return ~name.isin(*ID_HEADERS) & (name != F.col("target_column"))
+
+
 def _is_csv() -> Column:
     return F.col("file_name").endswith(".csv")

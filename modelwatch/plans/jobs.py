@@ -9,9 +9,13 @@ from modelwatch.jobs.approvals import run_approval_decisions, run_version_compar
 from modelwatch.jobs.evaluate import run_evaluate
 from modelwatch.jobs.inference import run_inference, run_role_champion_inference
 from modelwatch.jobs.lifecycle import run_lifecycle
+from modelwatch.jobs.mixed_batches import run_mixed_inference
 from modelwatch.jobs.monitoring import run_drift_report, run_monitoring
 from modelwatch.jobs.own_columns import run_own_columns_training, run_source_preparation
+from modelwatch.jobs.own_drift import run_own_columns_drift
+from modelwatch.jobs.own_evaluation import run_own_features_evaluation
 from modelwatch.jobs.prepare import run_prepare
+from modelwatch.jobs.prepared_refits import run_prepared_refit, run_upload_split
 from modelwatch.jobs.registration import run_registration
 from modelwatch.jobs.retraining import run_refit_promotion, run_retraining, run_upload_retraining
 from modelwatch.jobs.selection import run_majority_selection, run_selection
@@ -149,6 +153,32 @@ def own_columns_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_own_columns_training(spark, lines, scratch_path(spark, "layouts"), lines_table=True)
 
 
+def own_features_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate and gate every stored forest on labelled uploads, asking only for its own features."""
+    inputs = table_paths(data_dir, FORESTS, UPLOAD_LINES)
+    return run_own_features_evaluation(spark, *inputs, scratch_path(spark, "evaluate"), lines_table=True)
+
+
+def own_columns_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift between each model's older and newer uploads, on whatever numeric columns they share."""
+    lines = table_path(data_dir, UPLOAD_LINES)
+    return run_own_columns_drift(spark, lines, scratch_path(spark, "drift"), lines_table=True)
+
+
+def mixed_batch_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score uploads that differ in their columns, and check every column of the written predictions."""
+    lines, forests, registry = table_paths(data_dir, UPLOAD_LINES, FORESTS, REGISTRY)
+    output = scratch_path(spark, "inference")
+    return run_mixed_inference(spark, lines, forests, output, registry, lines_table=True)
+
+
+def adaptive_refit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every uploaded data set, then fit and measure one forest for each from its written sets."""
+    prepared = scratch_path(spark, "split")
+    run_upload_split(spark, table_path(data_dir, UPLOAD_LINES), prepared, lines_table=True)
+    return run_prepared_refit(spark, prepared, scratch_path(spark, "refit"))
+
+
 def fallback_prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every named data set from its first usable source, and split it 80/20 by class."""
     locations = table_paths(data_dir, UPLOAD_LINES)

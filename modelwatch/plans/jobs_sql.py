@@ -4,16 +4,20 @@ from modelwatch.plans.shared_sql import (
     CHOSEN_SOURCES,
     CORE_METRICS,
     DECISION_OUTCOMES,
+    FEATURE_HEADERS,
     FLAG_STATISTICS,
     IS_CHAMPION,
     JUDGED,
     PASSES_GATE,
     REQUESTS,
     SERVED_BATCHES,
+    SERVING,
     STORED_FORESTS,
     TESTED,
     UPLOADS,
+    WALKED,
     all_metrics_by,
+    compared,
     compared_with_holdout,
     forest_scored,
     highest_version,
@@ -198,3 +202,84 @@ APPROVAL_REVIEW_JOB = f"""
             WHEN sum(sign(delta)) OVER (PARTITION BY approval_id) > 0 THEN 'PROMOTE'
             ELSE 'REJECT' END AS recommendation
     FROM asked LEFT JOIN known USING (approval_id, metric)"""
+
+OWN_COLUMNS_DRIFT_JOB = f"""
+    WITH {UPLOADS},
+    halves AS (
+        SELECT file_id, model_name,
+            row_number() OVER (PARTITION BY model_name ORDER BY file_id)
+                <= count(*) OVER (PARTITION BY model_name) // 2 AS is_base
+        FROM files),
+    numbers AS (
+        SELECT model_name, column_name, is_base, 0 AS period, x FROM cells JOIN halves USING (file_id)
+        WHERE isfinite(x) AND column_name NOT IN ('Class', 'prediction', 'fraud_probability')),
+    {compared("(FROM numbers WHERE is_base)", "(FROM numbers WHERE NOT is_base)", "model_name, column_name")},
+    {TESTED}
+    SELECT model_name, column_name, n_base, n_cur, test_name, statistic, drifted,
+        avg(drifted::INT) OVER (PARTITION BY model_name) >= 0.5 AS dataset_drift
+    FROM tested"""
+
+OWN_FEATURES_EVALUATE_JOB = f"""
+    WITH RECURSIVE {UPLOADS},
+    forests AS (
+        SELECT model_name, model_version, list_distinct(list(feature)) AS features
+        FROM forest_nodes GROUP BY ALL),
+    suitable AS (
+        SELECT file_id, model_name, model_version, features,
+            [list_position([lower(h) FOR h IN header], lower(f)) FOR f IN features] AS places
+        FROM files JOIN forests USING (model_name)
+        WHERE list_contains(header, 'Class')
+            AND list_has_all([lower(h) FOR h IN header], [lower(f) FOR f IN features])),
+    records AS (
+        SELECT file_id, list(x ORDER BY column_no) AS numbers,
+            max(x) FILTER (column_name = 'Class') AS is_fraud
+        FROM cells GROUP BY file_id, line_no),
+    unscored AS MATERIALIZED (
+        SELECT row_number() OVER () AS row_id, true AS scorable, *
+        FROM (SELECT *, [numbers[place] FOR place IN places] AS xs FROM records JOIN suitable USING (file_id))
+        WHERE is_fraud IN (0, 1) AND list_count(xs) = len(xs)),
+    forest_inputs AS MATERIALIZED (SELECT row_id, unnest(features) AS feature, unnest(xs) AS x FROM unscored),
+    {WALKED}
+    SELECT model_name, model_version, len(features) AS feature_count, coalesce(n, 0) AS test_files,
+        coalesce(positives + negatives, 0) AS test_rows, accuracy, "precision", recall, f1_score, roc_auc,
+        CASE WHEN test_rows = 0 THEN 'no_test_data'
+            WHEN {PASSES_GATE} AND feature_count >= 10 THEN 'passed' ELSE 'failed' END AS status
+    FROM forests
+    LEFT JOIN (SELECT model_name, model_version, count(*) AS n FROM suitable GROUP BY ALL)
+        USING (model_name, model_version)
+    LEFT JOIN {all_metrics_by("scored", "model_name, model_version")} USING (model_name, model_version)"""
+
+MIXED_BATCH_INFERENCE_JOB = f"""
+    WITH RECURSIVE {UPLOADS},
+    unscored AS MATERIALIZED (
+        SELECT row_number() OVER () AS row_id, *
+        FROM (
+            SELECT file_id, line_no,
+                count(x) FILTER (list_contains({FEATURE_HEADERS}, column_name)) = 29 AS scorable
+            FROM cells GROUP BY ALL)
+        JOIN (FROM files JOIN {SERVING} USING (model_name) WHERE has_features) USING (file_id)),
+    forest_inputs AS MATERIALIZED (
+        SELECT row_id, lower(column_name) AS feature, x FROM cells JOIN unscored USING (file_id, line_no)
+        WHERE list_contains({FEATURE_HEADERS}, column_name)),
+    {WALKED},
+    written AS (
+        SELECT file_id, column_name, cell, missing, x FROM cells SEMI JOIN unscored USING (file_id)
+        WHERE column_name NOT IN ('prediction', 'fraud_probability')
+        UNION ALL
+        SELECT file_id, unnest(['prediction', 'fraud_probability']), NULL, prediction IS NULL,
+            unnest([prediction, fraud_probability])
+        FROM scored)
+    SELECT file_id, column_name,
+        list_position(
+            header || [name FOR name IN ['prediction', 'fraud_probability'] IF NOT list_contains(header, name)],
+            column_name)::BIGINT AS column_no,
+        CASE WHEN column_name = 'prediction' THEN 'bigint'
+            WHEN bool_or(NOT missing AND x IS NULL) THEN 'string'
+            WHEN bool_and(coalesce(regexp_full_match(cell, ' *[+-]?[0-9]+ *')
+                AND try_cast(cell AS BIGINT) IS NOT NULL, false)) THEN 'bigint'
+            ELSE 'double' END AS column_type,
+        count(*) FILTER (NOT missing) AS filled_cells,
+        CASE WHEN column_type <> 'string' THEN coalesce(sum(abs(x)), 0) END AS abs_sum,
+        CASE WHEN column_type = 'string' THEN (sum(length(cell)) FILTER (NOT missing))::BIGINT END
+            AS text_length
+    FROM written JOIN files USING (file_id) GROUP BY file_id, column_name, header"""

@@ -49,7 +49,7 @@ def importance_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest fitted on the whole training file, as rows for the table of stored forests."""
     path = save_model(training.fit(load(spark, data_dir, TRAIN)), scratch_path(spark, "forest"))
-    return saved_forest_nodes(spark, path, DEFAULT_MODEL)
+    return saved_forest_nodes(spark, path, DEFAULT_MODEL).drop("features")
 
 
 def forest_fit_score(spark: SparkSession, data_dir: str) -> DataFrame:

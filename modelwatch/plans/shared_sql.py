@@ -179,15 +179,13 @@ SERVING = f"""(
     GROUP BY model_name)"""
 
 
-def forest_scored(rows: str) -> str:
-    """Recursive CTEs ending in ``scored``: rows with a model and version, and their scores."""
-    return f"""
-    unscored AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM {rows}),
-    forest_inputs AS MATERIALIZED {finite_values(f"unscored WHERE {ALL_FINITE}", "row_id")},
+# Recursive CTEs ending in ``scored``. They follow ``unscored``, numbered rows with a model, a version
+# and ``scorable``, and ``forest_inputs``, each row's ``x`` per ``feature``.
+WALKED = """
     walk AS (
         SELECT row_id, model_name, model_version, tree_no, node_no
         FROM unscored JOIN forest_nodes USING (model_name, model_version)
-        WHERE node_no = 0 AND {ALL_FINITE}
+        WHERE node_no = 0 AND scorable
         UNION ALL
         SELECT row_id, model_name, model_version, tree_no, if(x <= threshold, left_node, right_node)
         FROM walk
@@ -201,6 +199,13 @@ def forest_scored(rows: str) -> str:
             WHERE feature IS NULL GROUP BY row_id) USING (row_id))"""
 
 
+def forest_scored(rows: str) -> str:
+    """Recursive CTEs ending in ``scored``: rows with a model and version, and their scores."""
+    return f"""
+    unscored AS MATERIALIZED (SELECT row_number() OVER () AS row_id, {ALL_FINITE} AS scorable, * FROM {rows}),
+    forest_inputs AS MATERIALIZED {finite_values("unscored WHERE scorable", "row_id")}, {WALKED}"""
+
+
 SERVED_BATCHES = forest_scored(f"batch_txns LEFT JOIN {SERVING} USING (model_name)")
 
 # CTEs ``files``, ``body`` and ``cells``, the last with one row per record and header column.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelwatch.jobs.uploads import run_source_resolution, run_upload_split, run_upload_validation
+from modelwatch.jobs.prepared_refits import run_upload_split
+from modelwatch.jobs.uploads import run_source_resolution, run_upload_validation
 from modelwatch.operators import uploads
 from modelwatch.operators.drift import judged_distance
 from modelwatch.scaling.scratch import scratch_path

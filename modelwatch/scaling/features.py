@@ -18,6 +18,7 @@ def both_sides(
     baseline: DataFrame, current: DataFrame, columns: Sequence[str], periods: Sequence[str] = ()
 ) -> DataFrame:
     """The rows of both, told apart by ``is_base``. The baseline's ``periods`` are null."""
+    columns = [quoted(name) for name in columns]
     return baseline.select(*columns, F.lit(True).alias("is_base")).unionByName(
         current.select(*columns, *periods, F.lit(False).alias("is_base")), allowMissingColumns=True
     )

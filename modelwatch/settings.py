@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from modelwatch.columns import CORE_METRICS
 
-# MLlib grows no deeper trees, so this is what "unlimited depth" means.
+# Node numbers and MLlib allow no deeper trees, so this is what "unlimited depth" means.
 MAX_TREE_DEPTH = 30
 
 
@@ -26,8 +26,8 @@ class SplitSettings:
 class ModelSettings:
     """The tree ensemble to fit: a random ``forest`` or gradient-``boosted`` trees.
 
-    Deep trees grow with their data, and MLlib holds them on one machine. A positive ``sample_rows``
-    bounds them, by learning from a repeatable sample of about that many rows. 0 learns from all.
+    Deep trees grow with their data. A positive ``sample_rows`` bounds them, by learning from a
+    repeatable sample of about that many rows. 0 learns from all.
     """
 
     algorithm: str = "forest"
@@ -42,6 +42,8 @@ class ModelSettings:
             raise ValueError(f"algorithm must be 'forest' or 'boosted', not {self.algorithm!r}")
         if self.trees < 1:
             raise ValueError(f"trees must be positive, not {self.trees}")
+        if self.max_bins < 2:
+            raise ValueError(f"max_bins must be at least 2, not {self.max_bins}")
         if not 0 <= self.max_depth <= MAX_TREE_DEPTH:
             raise ValueError(f"max_depth must be 0 to {MAX_TREE_DEPTH}, not {self.max_depth}")
 

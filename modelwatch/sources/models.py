@@ -3,32 +3,58 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.columns import LOCAL_VERSION, MODEL, VERSION
-from modelwatch.filesystem import child, matches, require_path
-from modelwatch.sources.tables import JOB_ERRORS, first_line
+from modelwatch.columns import FEATURES, LOCAL_VERSION, MODEL, VERSION
+from modelwatch.filesystem import child, exists, matches, require_path
+from modelwatch.sources.schemas import FORESTS
+from modelwatch.sources.sinks import write_parquet
+from modelwatch.sources.tables import JOB_ERRORS, first_line, read_table
 
 log = logging.getLogger(__name__)
 
 
-def save_model(model: PipelineModel, folder: str, name: str = "model") -> str:
+@dataclass(frozen=True)
+class TabledForest:
+    """A model that is one forest's rows of the forest table, and is never held whole on any machine.
+
+    Its nodes call their inputs ``features``, and it reads them from the ``columns`` in the same places.
+    """
+
+    nodes: DataFrame
+    features: tuple[str, ...]
+    columns: tuple[str, ...]
+
+
+Model = PipelineModel | TabledForest
+
+
+def as_manifest(features: Column) -> Column:
+    """The ``features`` column of a forest's nodes, which only its first node fills."""
+    return F.when(_is_first_node(), features)
+
+
+def save_model(model: Model, folder: str, name: str = "model") -> str:
     """Save a model with its feature list, in place of an earlier one, and return its path."""
     path = child(folder, name)
-    model.write().overwrite().save(path)
+    if isinstance(model, TabledForest):
+        write_parquet(model.nodes, folder, name)
+    else:
+        model.write().overwrite().save(path)
     return path
 
 
-def load_model(spark: SparkSession, *paths: str) -> tuple[PipelineModel, str]:
+def load_model(spark: SparkSession, *paths: str) -> tuple[Model, str]:
     """Load from the first of the paths that holds a readable model, and say which that was."""
     problems = []
     for path in paths:
         try:
             require_path(spark, path)
-            return PipelineModel.load(path), path
+            return _tabled_forest(spark, path) or PipelineModel.load(path), path
         except JOB_ERRORS as error:
             problems.append(f"{path}: {first_line(error)}")
             log.warning("Cannot load a model from %s", problems[-1])
@@ -42,6 +68,8 @@ def saved_forest_nodes(
 
     The result scores exactly as the model does, and can be served beside other stored forests.
     """
+    if tabled := _tabled_forest(spark, path):
+        return tabled.nodes.withColumns({MODEL: F.lit(model_name), VERSION: F.lit(version)})
     trees = matches(spark, child(path, "stages", "*_RandomForestClassifier_*", "data"))
     if not trees:
         raise ValueError(f"{path} holds no random forest")
@@ -52,7 +80,7 @@ def saved_forest_nodes(
     node = F.col("nodeData")
     is_split = node["leftChild"] >= 0
     counts = node["impurityStats"]
-    return spark.read.parquet(*trees).select(
+    nodes = spark.read.parquet(*trees).select(
         F.lit(model_name).alias(MODEL),
         F.lit(version).alias(VERSION),
         F.col("treeID").cast("long").alias("tree_no"),
@@ -64,3 +92,19 @@ def saved_forest_nodes(
         (counts[0] + counts[1]).cast("long").alias("n_samples"),
         counts[1].cast("long").alias("n_fraud"),
     )
+    return nodes.withColumn("features", as_manifest(names))
+
+
+def _tabled_forest(spark: SparkSession, path: str) -> TabledForest | None:
+    if not exists(spark, child(path, "*.parquet")):
+        return None
+    nodes = read_table(spark, path, FORESTS).select(*FORESTS.columns)
+    manifests = nodes.where(_is_first_node()).select("features").take(2)
+    if len(manifests) != 1:
+        raise ValueError(f"{path} does not hold exactly one forest")
+    features = tuple(manifests[0].features or FEATURES)
+    return TabledForest(nodes, features, features)
+
+
+def _is_first_node() -> Column:
+    return (F.col("tree_no") == 0) & (F.col("node_no") == 0)

@@ -138,7 +138,8 @@ REGISTRY = Table(
     key=(MODEL, "version_no"),
 )
 
-# Stored random forests, one row per tree node. The split's columns are null at a leaf.
+# Stored random forests, one row per tree node. The split's columns are null at a leaf. The root of tree 0
+# may list the features that its forest was fitted on.
 FORESTS = Table(
     "forest_nodes",
     {
@@ -152,12 +153,16 @@ FORESTS = Table(
         "right_node": "bigint",
         "n_samples": "bigint",
         "n_fraud": "bigint",
+        "features": "array<string>",
     },
+    optional=("features",),
     key=(MODEL, VERSION),
 )
 
 # The forests of candidates, which have no version yet.
-TRAINED_FORESTS = Table("trained_forests", {**FORESTS.columns, "run_id": "bigint"}, optional=(VERSION,))
+TRAINED_FORESTS = Table(
+    "trained_forests", {**FORESTS.columns, "run_id": "bigint"}, optional=(VERSION, *FORESTS.optional)
+)
 
 # Finished candidate models that are not registered yet.
 RUNS = Table(

@@ -106,14 +106,14 @@ def read_table(
 
 def conform(rows: DataFrame, table: Table, *, fill: bool = True) -> DataFrame:
     """Give rows a table's column order and types. A cell that cannot be converted becomes null."""
-    found = dict(rows.dtypes)
+    found = {name.lower(): data_type for name, data_type in rows.dtypes}
     declared = [
-        f"{_conversion(name, found.get(name), data_type)} AS {quoted(name)}"
+        f"{_conversion(name, found.get(name.lower()), data_type)} AS {quoted(name)}"
         for name, data_type in table.columns.items()
-        if fill or name in found
+        if fill or name.lower() in found
     ]
     taken = {name.lower() for name in table.columns}
-    others = [quoted(name) for name in found if name.lower() not in taken]
+    others = [quoted(name) for name in rows.columns if name.lower() not in taken]
     return rows.selectExpr(*declared, *others)
 
 

@@ -61,11 +61,17 @@ def visible_uploads(spark: SparkSession, hidden: Sequence[str]) -> list[str]:
     return visible_copies(spark, {file: attributes(file) for file in hidden})
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], model_name: str = DEFAULT_MODEL) -> DataFrame:
-    """Every line at or below some paths, in the columns of the upload table."""
+def read_lines(
+    spark: SparkSession, paths: Sequence[str], model_name: str = DEFAULT_MODEL, *, skip_damaged: bool = False
+) -> DataFrame:
+    """Every line at or below some paths, in the columns of the upload table.
+
+    ``skip_damaged`` passes over what cannot be read, for a caller that checks the counts itself.
+    """
     if not paths:
         return empty_table(spark, UPLOAD_LINES.columns)
-    text = spark.read.text(list(paths), recursiveFileLookup=True).select(
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damaged)
+    text = reader.text(list(paths)).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from modelwatch.columns import CORE_METRICS, FEATURES, LABEL, MODEL, PREDICTION, VERSION
 from modelwatch.filesystem import child
 from modelwatch.functions.maps import columns_as_map, override
-from modelwatch.jobs.refitting import Refits, refit_each_model
+from modelwatch.jobs.refitting import Refits, refit_each_model, staging_records
 from modelwatch.operators import drift, selection
 from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.forests import StoredForests, score_as_served, serving_versions
@@ -157,7 +157,7 @@ class _Loop:
             refits = self._refit(due, step)
             rematch = materialize(score_as_served(refits.holdout, serving, stored).drop(*FEATURES))
             actions = self._promote(refits, binary_metrics(rematch, [MODEL]), step)
-            records = records.unionByName(refits.staging_records())
+            records = records.unionByName(staging_records(refits.attempts))
         self.history.upsert(with_record_ids(records, self.history.read(before=step)), step)
 
         otherwise = (

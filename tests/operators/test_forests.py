@@ -90,7 +90,7 @@ def test_archived_forests_beyond_the_broadcast_limit_cause_no_shuffle(spark, tmp
 def test_damage_is_named_per_forest(spark):
     nodes = stump("cards", "1") + stump("cards", "2") + stump("cards", "2", tree=1)[:2]
     nodes += on_unknown_feature(stump("cards", "3")) + stump("cards", "3", tree=1)[1:]
-    assert rows_of(damaged_forests(StoredForests(frame(spark, FORESTS, nodes)))) == [
+    assert rows_of(damaged_forests(frame(spark, FORESTS, nodes))) == [
         ("cards", "2", 1, ["missing_nodes"]),
         ("cards", "3", 2, ["missing_nodes", "unknown_feature"]),
     ]
