@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import BROKEN_LINE, FEATURES, LABEL
@@ -12,15 +12,17 @@ from modelwatch.functions.maps import struct_of
 from modelwatch.functions.values import is_binary
 from modelwatch.operators import quality
 from modelwatch.operators.splits import split_rows
-from modelwatch.scaling.scratch import frees_scratch
+from modelwatch.scaling.scratch import frees_scratch, materialize
 from modelwatch.settings import SplitSettings
-from modelwatch.sources.prepared import save_sets
+from modelwatch.sources.prepared import save_and_measure_sets
 from modelwatch.sources.schemas import TRAIN
 from modelwatch.sources.sinks import write_json, write_parquet
 from modelwatch.sources.tables import literal_rows, read_table
 
 log = logging.getLogger(__name__)
 
+_SIZES = "array<struct<split: string, row_count: bigint, fraud_count: bigint, feature_count: bigint>>"
+
 
 @frees_scratch
 def run_prepare(
@@ -33,49 +35,53 @@ def run_prepare(
 ) -> DataFrame:
     """Validate labelled transactions, split them into train and test sets, and save both.
 
-    Rows without a valid label, and overlong CSV lines, are quarantined. Missing features only warn,
-    unless ``usable_only`` sends those rows to the quarantine too. With ``stratify``, both classes
-    keep their shares, and a class with a single row is an error.
+    Rows without a valid label, and CSV lines that are no records, are quarantined. Missing features
+    only warn, unless ``usable_only`` sends those rows to the quarantine too. With ``stratify``, both
+    classes keep their shares, and a class with a single row is an error.
 
     Writes ``binary`` and ``csv`` (the sets), ``quarantine``, ``missing_values`` and ``result``.
-    Returns the size of each set and of the quarantine, counted from what was written.
+    Returns the size of each set and of the quarantine, counted from what was written. No figure takes
+    a scan of its own: each is observed on a pass that writes, where a retried task counts once.
     """
     rows = read_table(spark, transactions, TRAIN, fill=False, keep_broken=True)
     rows = rows.select(*(name for name in (*TRAIN.columns, BROKEN_LINE) if name in rows.columns))
     cells = rows.drop(BROKEN_LINE)
-    _check_cells(cells, output, stratify)
-
     problem = quality.unless_broken(
         rows, quality.training_problem() if usable_only else quality.label_problem()
     )
-    quarantine = write_parquet(
-        rows.withColumn("reason", problem).where(problem.isNotNull()), output, "quarantine"
-    )
+    is_rejected, scanned = F.col("reason").isNotNull(), Observation()
+    class_sizes = F.array(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).alias("class_sizes")
+    figures = [*quality.missing_value_counts(cells), class_sizes, _size("quarantine", is_rejected)]
+    rejected = materialize(rows.withColumn("reason", problem).observe(scanned, *figures).where(is_rejected))
+    found = scanned.get
+    if stratify and 1 in found["class_sizes"]:
+        raise ValueError(f"class {found['class_sizes'].index(1)} has only one row and cannot be split")
+    write_parquet(rejected, output, "quarantine")
+    _report_missing_values(spark, dict(zip(cells.columns, found["counts"])), found["row_count"], output)
+
     accepted = quality.usable_rows(cells) if usable_only else cells.where(is_binary(LABEL))
-    sets = save_sets(
-        split_rows(accepted, split, stratify=LABEL if stratify else None, keep_draw=True), output
+    divided = split_rows(accepted, split, stratify=LABEL if stratify else None, keep_draw=True)
+    sizes = save_and_measure_sets(
+        divided, output, *(_size(n, F.col("split") == n) for n in ("train", "test"))
     )
-
-    written = sets.select("split", LABEL).union(quarantine.select(F.lit("quarantine"), LABEL))
-    sizes = [
-        quality.split_size(name, F.col("split") == name) for name in ("train", "test", "quarantine")
+    splits = [
+        {"split": name, "row_count": row_count, "fraud_count": fraud_count, "feature_count": len(FEATURES)}
+        for name, (row_count, fraud_count) in {**sizes, "quarantine": found["quarantine"]}.items()
     ]
-    result = written.agg(
-        F.array(*sizes).alias("splits"),
-        F.lit(list(FEATURES)).alias("features"),
-        struct_of({**vars(split), "stratified": stratify}).alias("settings"),
+    result = literal_rows(spark, [{"splits": splits}], {"splits": _SIZES}).withColumns(
+        {"features": F.lit(list(FEATURES)), "settings": struct_of({**vars(split), "stratified": stratify})}
     )
     return write_json(result, output, "result").select(F.inline("splits"))
 
 
-def _check_cells(rows: DataFrame, output: str, stratify: bool) -> None:
-    """From one scan, refuse a class that cannot be split and report the missing values."""
-    class_sizes = F.array(*(F.count_if(F.col(LABEL) == label) for label in (0, 1)))
-    counted = quality.missing_values(rows, class_sizes=class_sizes)
-    gaps = [gap.asDict() for gap in counted.collect()]
-    if stratify and 1 in gaps[0]["class_sizes"]:
-        raise ValueError(f"class {gaps[0]['class_sizes'].index(1)} has only one row and cannot be split")
-    report = literal_rows(rows.sparkSession, gaps, dict(counted.drop("class_sizes").dtypes))
-    write_json(report, output, "missing_values")
-    if warned := {gap["column_name"]: gap["missing_count"] for gap in gaps if gap["missing_count"]}:
+def _size(name: str, member: Column) -> Column:
+    """An aggregate: how many rows are members, and how many of those are frauds."""
+    return F.array(F.count_if(member), F.count_if(member & (F.col(LABEL) == 1))).alias(name)
+
+
+def _report_missing_values(spark: SparkSession, gaps: dict[str, int], row_count: int, output: str) -> None:
+    counted = {"row_count": row_count, "counts": list(gaps.values())}
+    row = literal_rows(spark, [counted], {"row_count": "bigint", "counts": "array<bigint>"})
+    write_json(quality.missing_value_report(row, list(gaps)), output, "missing_values")
+    if warned := {name: count for name, count in gaps.items() if count}:
         log.warning("Missing values: %s", warned)

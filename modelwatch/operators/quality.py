@@ -13,28 +13,32 @@ from modelwatch.functions.values import all_finite, finite_or_null, is_binary, m
 from modelwatch.scaling.joins import lookup
 
 ALL_COLUMNS = "*"
+STATISTICS = ("row_count", "fraud_predictions", "fraud_percentage", "avg_fraud_probability", "missing_cells")
 
 
-def missing_values(rows: DataFrame, **extra: Column) -> DataFrame:
-    """Count the null or NaN cells of every column, and of ``ALL_COLUMNS``, in one scan.
+def missing_values(rows: DataFrame) -> DataFrame:
+    """Count the null or NaN cells of every column, and of ``ALL_COLUMNS``, in one scan."""
+    return missing_value_report(rows.agg(*missing_value_counts(rows)), rows.columns)
 
-    Any ``extra`` aggregates share that scan, and are repeated in every row.
-    """
+
+def missing_value_counts(rows: DataFrame) -> list[Column]:
+    """Aggregates that can also be observed on another pass: ``row_count``, and each column's ``counts``."""
     counts = [
         f"count_if({quoted(name)} IS NULL OR isnan({quoted(name)}))"
         if data_type in ("double", "float")
-        else f"count(*) - count({quoted(name)})"
+        else f"count_if({quoted(name)} IS NULL)"
         for name, data_type in rows.dtypes
     ]
-    aggregates = {"row_count": F.count("*"), "counts": F.expr(f"array({', '.join(counts)})"), **extra}
-    counted = rows.agg(*(value.alias(name) for name, value in aggregates.items()))
+    return [F.count("*").alias("row_count"), F.expr(f"array({', '.join(counts)})").alias("counts")]
+
+
+def missing_value_report(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The one row of ``missing_value_counts`` as a row per column, and one for ``ALL_COLUMNS``."""
     overall = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
-    per_column = F.map_from_arrays(
-        F.lit([*rows.columns, ALL_COLUMNS]), F.array_append("counts", overall)
-    )
-    listed = counted.select(F.explode(per_column).alias("column_name", "missing_count"), "row_count", *extra)
+    per_column = F.map_from_arrays(F.lit([*columns, ALL_COLUMNS]), F.array_append("counts", overall))
+    listed = counted.select(F.explode(per_column).alias("column_name", "missing_count"), "row_count")
     status = F.when(F.col("missing_count") > 0, "warning").otherwise("passed")
-    return listed.select("column_name", "row_count", "missing_count", status.alias("status"), *extra)
+    return listed.select("column_name", "row_count", "missing_count", status.alias("status"))
 
 
 def checksums(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -119,16 +123,29 @@ def batch_summary(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def scoring_statistics(scored: DataFrame, by: Sequence[str], cells: Sequence[str]) -> DataFrame:
-    """Row, flag and probability statistics, and the missing values among the columns ``cells``.
+    """Row, flag and probability statistics, and the missing values among the columns ``cells``."""
+    return scored.groupBy(*by).agg(*scoring_sums(cells)).withColumns(scoring_rates()).select(*by, *STATISTICS)
 
-    This is a plain aggregation, so it runs on a stream as well.
-    """
-    return scored.groupBy(*by).agg(
+
+def scoring_sums(cells: Sequence[str]) -> list[Column]:
+    """The aggregates behind ``scoring_statistics``. Those of two sets of rows add up to those of both."""
+    probability = finite_or_null(F.col(PROBABILITY))
+    return [
         F.count("*").alias("row_count"),
-        *flagging_statistics(),
-        F.avg(finite_or_null(F.col(PROBABILITY))).alias("avg_fraud_probability"),
+        F.count_if(is_binary(PREDICTION)).alias("scored_rows"),
+        F.count_if(F.col(PREDICTION) == 1).alias("fraud_predictions"),
+        F.count(probability).alias("probability_count"),
+        F.sum(probability).alias("probability_sum"),
         F.sum(missing_cells(cells)).alias("missing_cells"),
-    ).drop("scored_rows")
+    ]
+
+
+def scoring_rates() -> dict[str, Column]:
+    """The statistics that are ratios of the ``scoring_sums``."""
+    return {
+        "fraud_percentage": F.try_divide(100 * F.col("fraud_predictions"), "scored_rows"),
+        "avg_fraud_probability": F.try_divide("probability_sum", "probability_count"),
+    }
 
 
 def monitoring_summary(

@@ -16,7 +16,7 @@ from modelwatch.columns import DRAW, MODEL
 from modelwatch.functions.values import quoted
 from modelwatch.scaling.joins import LookupTable, join_groups, lookup
 from modelwatch.scaling.ordered import numbered
-from modelwatch.scaling.scratch import materialize
+from modelwatch.scaling.scratch import materialize_and_measure
 from modelwatch.session import block_rows, task_count
 from modelwatch.settings import SplitSettings
 
@@ -71,10 +71,11 @@ def split_rows(
     of draws, so their number affects only the balance, and no group's split depends on another's.
     """
     names = [quoted(name) for name in rows.drop(DRAW).columns] + [DRAW] * keep_draw
-    drawn = materialize(with_random_draw(rows, settings.seed, unique_key).withColumn("_all", F.lit(0)))
+    with_draws = with_random_draw(rows, settings.seed, unique_key).withColumn("_all", F.lit(0))
+    drawn, (count,) = materialize_and_measure(with_draws, F.count("*"))
     by = list(by) or ["_all"]
     strata = [*by, stratify] if stratify else by
-    bucket_bits = drawn.count().bit_length() // 2 + 1
+    bucket_bits = count.bit_length() // 2 + 1
     drawn = drawn.withColumn("_bucket", F.shiftright(DRAW, 64 - bucket_bits))
 
     histogram = drawn.groupBy(*strata, "_bucket").agg(F.count("*").alias("_rows"))

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwatch.scaling.scratch import materialize
+from modelwatch.functions.values import quoted
+from modelwatch.scaling.scratch import materialize_and_measure
 from modelwatch.session import max_broadcast_bytes, min_slice_rows, task_count
 
 # What a broadcast row takes beyond its content, which for a narrow table is most of its size.
@@ -24,9 +25,8 @@ class LookupTable:
     """
 
     def __init__(self, table: DataFrame) -> None:
-        self.rows = materialize(table)
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
-        self.count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
+        row_bytes = F.octet_length(F.to_json(F.struct(*map(quoted, table.columns)))) + _HASH_ENTRY_BYTES
+        self.rows, (self.count, size) = materialize_and_measure(table, F.count("*"), F.sum(row_bytes))
         self.fits_broadcast = (size or 0) <= max_broadcast_bytes(table.sparkSession)
 
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -30,6 +30,9 @@ def running_totals(
 
     Rows that tie in ``order`` share a slice, so count repeated values before ordering them.
     """
+    if not by:
+        # A stored constant lets the slices join by hash. Without any key that would be a nested loop.
+        return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, weights).drop("_all")
     spark = rows.sparkSession
     rows = materialize(rows)
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from modelwatch.filesystem import child, exists, folder_for_now, make_temporary_folder
 
@@ -73,6 +73,13 @@ def materialize(rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of some aggregates, which are observed while the rows are written."""
+    written = Observation()
+    table = materialize(rows.observe(written, *(figure.alias(f"_{n}") for n, figure in enumerate(figures))))
+    return table, list(written.get.values())
+
+
 class Gathered:
     """A scratch table that concurrent jobs add parts to, so that one scan reads them all."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from modelwatch.columns import DRAW
 from modelwatch.filesystem import child, exists
@@ -26,6 +26,13 @@ def save_sets(rows: DataFrame, folder: str, within: Sequence[str] = ()) -> DataF
     return saved
 
 
+def save_and_measure_sets(rows: DataFrame, folder: str, *figures: Column) -> dict[str, object]:
+    """``save_sets``, returning aggregates over the saved rows. They are observed while those are copied."""
+    saved, copied = write_parquet(rows, folder, "binary", ["split"]), Observation()
+    write_csv(saved.observe(copied, *figures), folder, "csv", ["split"])
+    return copied.get
+
+
 def load_set(
     spark: SparkSession, folder: str, split: str, copies: Sequence[str] = COPIES
 ) -> DataFrame:

@@ -11,7 +11,12 @@ from modelwatch.operators import approvals
 from modelwatch.settings import GatePolicy
 from modelwatch.sources.schemas import DECISIONS, REQUESTS
 from modelwatch.sources.sinks import write_parquet
-from modelwatch.streaming.runtime import DeliveryLog, drain, keep_current, read_arrivals
+from modelwatch.streaming.runtime import DeliveryLog, RunningTable, drain, read_arrivals
+
+_MERGES = {
+    **dict.fromkeys((MODEL, "created_at", "last_decision", "last_comment"), F.max),
+    "first_decided_at": F.min,
+}
 
 
 def run_approvals_stream(
@@ -27,24 +32,26 @@ def run_approvals_stream(
     The two streams are not joined but aggregated together by ``approval_id``. Only maxima, minima
     and counts are kept, so order does not matter: a decision that precedes its request waits in
     a record without a model. ``set_aside`` lists those decisions and the invalid ones as of the
-    end of the run. Returns the records that have their request.
+    end of the run. A decision that ``decision_log`` already has is a repeated delivery, so the
+    stream keeps no state. Returns the records that have their request.
     """
     asked = approvals.submitted(read_arrivals(spark, requests, REQUESTS, max_files))
     delivered = read_arrivals(spark, decisions, DECISIONS, max_files)
+    received = DeliveryLog(spark, child(output, "decision_log"), DECISIONS.columns)
     events = asked.select("approval_id", MODEL, "created_at").unionByName(
-        approvals.valid_decisions(delivered), allowMissingColumns=True
-    )
-    folded = events.groupBy("approval_id").agg(
-        F.max(MODEL).alias(MODEL),
-        F.max("created_at").alias("created_at"),
-        *approvals.decision_aggregates(),
+        delivered.withColumn("verdict", approvals.verdict()), allowMissingColumns=True
     )
-    state = [value.alias(name) for name, value in approvals.record_columns(timeout_hours).items()]
-    records = folded.select("approval_id", MODEL, *state)
-    stored = keep_current(records, ["approval_id"], output, "approval_records")
-    requested = stored.where(F.col(MODEL).isNotNull())
+    parts = [F.max(name).alias(name) for name in (MODEL, "created_at")] + approvals.decision_aggregates()
+    state = approvals.record_columns(timeout_hours)
+    records = RunningTable(child(output, "approval_records"), events, ["approval_id"], parts, state, _MERGES)
 
-    received = DeliveryLog(spark, child(output, "decision_log"), DECISIONS.columns)
-    drain(delivered, received.append, output, "decision_log")
+    def take_in(arrived: DataFrame, delivery: int) -> None:
+        is_decision = F.col("decision_id").isNotNull()
+        valid = approvals.valid_decisions(received.append(arrived.where(is_decision), delivery))
+        unseen = valid.join(received.read(before=delivery), "decision_id", "left_anti")
+        records.fold(arrived.where(~is_decision).unionByName(unseen, allowMissingColumns=True), delivery)
+
+    drain(events, take_in, output, "approval_records")
+    requested = records.read().where(F.col(MODEL).isNotNull()).select("approval_id", MODEL, *state)
     write_parquet(approvals.unusable_decisions(received.read(), requested), output, "set_aside")
     return requested

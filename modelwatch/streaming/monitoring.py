@@ -1,7 +1,7 @@
 """Keeping statistics, metrics and drift reports current as scored rows arrive.
 
-Rows can come weeks late and must still count in their own window, so there is no watermark. The
-state is one small row per model and window or version: it grows with time, not with traffic.
+Rows can come weeks late and must still count in their own window, so there is no watermark. Nor is
+there any stream state: each micro-batch revises the stored rows of the groups that it touches.
 """
 
 from __future__ import annotations
@@ -9,21 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.columns import FEATURES, MODEL, VERSION
+from modelwatch.columns import CORE_METRICS, FEATURES, LABEL, MODEL, PREDICTION, VERSION
 from modelwatch.filesystem import child
 from modelwatch.functions.periods import window_start
+from modelwatch.functions.scores import OUTCOMES, core_metrics, outcome_counts
+from modelwatch.functions.values import is_binary
 from modelwatch.operators import drift
 from modelwatch.operators.distributions import compare_with_packed
-from modelwatch.operators.gates import passes_gate
-from modelwatch.operators.metrics import binary_metrics
-from modelwatch.operators.quality import scoring_statistics
+from modelwatch.operators.gates import meets_minimums
+from modelwatch.operators.quality import STATISTICS, scoring_rates, scoring_sums
 from modelwatch.scaling.joins import LookupTable
 from modelwatch.scaling.sorted_values import packed_runs
 from modelwatch.settings import DriftRules, GatePolicy
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import HOLDOUT, SCORED
 from modelwatch.sources.tables import empty_table, read_table
-from modelwatch.streaming.runtime import DeliveryLog, drain, keep_current, read_arrivals
+from modelwatch.streaming.runtime import DeliveryLog, RunningTable, drain, read_arrivals
 
 _WINDOW = {MODEL: "string", "window_start": "timestamp_ntz"}
 _DRIFT_REPORT = {
@@ -39,8 +40,11 @@ def run_statistics_stream(
 ) -> DataFrame:
     """Keep prediction and data quality statistics per model and window in ``windows``."""
     rows = _windowed(read_arrivals(spark, scored, SCORED, max_files), window_hours)
-    statistics = scoring_statistics(rows, list(_WINDOW), FEATURES)
-    return keep_current(statistics, list(_WINDOW), output, "windows")
+    windows = RunningTable(
+        child(output, "windows"), rows, [*_WINDOW], scoring_sums(FEATURES), scoring_rates()
+    )
+    drain(rows, windows.fold, output, "windows")
+    return windows.read().select(*_WINDOW, *STATISTICS)
 
 
 def run_metrics_stream(
@@ -51,10 +55,13 @@ def run_metrics_stream(
     max_files: int | None = None,
 ) -> DataFrame:
     """Keep each served version's metrics over all its rows, and its verdict, in ``metrics``."""
-    rows = read_arrivals(spark, scored, SCORED, max_files)
-    running = binary_metrics(rows, [MODEL, VERSION], F.max("scored_at").alias("latest"))
-    verdict = {"passed": passes_gate(policy), "last_scored_at": F.col("latest")}
-    return keep_current(running.withColumns(verdict).drop("latest"), [MODEL, VERSION], output, "metrics")
+    key, metrics = [MODEL, VERSION], core_metrics()
+    rows = read_arrivals(spark, scored, SCORED, max_files).where(is_binary(LABEL, PREDICTION))
+    parts = [*outcome_counts(), F.max("scored_at").alias("last_scored_at")]
+    derived = {**metrics, "passed": meets_minimums(metrics, policy)}
+    running = RunningTable(child(output, "metrics"), rows, key, parts, derived, {"last_scored_at": F.max})
+    drain(rows.select(*key, LABEL, PREDICTION, "scored_at"), running.fold, output, "metrics")
+    return running.read().select(*key, *OUTCOMES, *CORE_METRICS, "passed", "last_scored_at")
 
 
 def run_drift_stream(

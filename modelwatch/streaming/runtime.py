@@ -1,11 +1,12 @@
-"""What all streams share: a file source, a run to the end of the input, and an append-only sink."""
+"""What all streams share: a file source, a run to the end of the input, and two kinds of sink."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from modelwatch import filesystem
@@ -41,35 +42,53 @@ def read_arrivals(
     return reader.load(watched_path(spark, path), file_format(spark, path) or "parquet")
 
 
-def drain(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    output: str,
-    name: str,
-    mode: str = "append",
-) -> None:
+def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, name: str) -> None:
     """Pass each new micro-batch and its number to ``handle``, and return when none is left."""
 
     def handle_and_tidy(rows: DataFrame, delivery: int) -> None:
         with scratch_scope(rows.sparkSession):
             handle(rows, delivery)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(handle_and_tidy).trigger(availableNow=True)
     writer.start(checkpointLocation=child(output, "checkpoints", name)).awaitTermination()
 
 
-def keep_current(aggregate: DataFrame, key: Sequence[str], output: str, name: str) -> DataFrame:
-    """Upsert the groups of a streaming aggregate into a table as they change, and return it."""
-    nothing = empty_table(aggregate.sparkSession, dict(aggregate.dtypes))
-    table = KeyedTable(child(output, name), key, nothing)
+class RunningTable:
+    """A stored aggregate of a stream, into which each micro-batch's groups are folded.
+
+    A streaming aggregation would have to keep every group in its state for ever, or drop late rows.
+    Here the table is the only state: a group that no row touches costs no memory, and a row counts
+    however late it comes. A replayed micro-batch finds its revision written and adds nothing.
+
+    ``parts`` are aggregates over the rows of ``stream``. Two values of one are added, unless ``merges``
+    names another aggregate for it. The ``derived`` columns are computed from the merged parts.
+    """
+
+    def __init__(
+        self,
+        path: str,
+        stream: DataFrame,
+        key: Sequence[str],
+        parts: Sequence[Column],
+        derived: Mapping[str, Column],
+        merges: Mapping[str, Callable[[str], Column]] | None = None,
+    ) -> None:
+        self._key, self._parts, self._derived = list(key), parts, dict(derived)
+        grouped = stream.groupBy(*key).agg(*parts)
+        self._merged = [
+            (merges or {}).get(name, F.sum)(name).alias(name) for name in grouped.columns[len(key) :]
+        ]
+        nothing = empty_table(stream.sparkSession, dict(grouped.withColumns(self._derived).dtypes))
+        self._table = KeyedTable(path, key, nothing)
+
+    def fold(self, rows: DataFrame, delivery: int) -> None:
+        arrived = materialize(rows.groupBy(*self._key).agg(*self._parts))
+        earlier = self._table.read(before=delivery).join(arrived, self._key, "left_semi")
+        merged = arrived.union(earlier.select(*arrived.columns)).groupBy(*self._key).agg(*self._merged)
+        self._table.upsert(merged.withColumns(self._derived), delivery)
 
-    def store(changed: DataFrame, delivery: int) -> None:
-        # Spark saves the new state only as the micro-batch is computed. So that must happen in
-        # full and exactly once, even in a replay that finds its revision already written.
-        table.upsert(materialize(changed), delivery)
-
-    drain(aggregate, store, output, name, mode="update")
-    return table.read()
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 @dataclass(frozen=True)
@@ -86,8 +105,10 @@ class DeliveryLog:
         selected = rows.select(*self.columns)
         return write_parquet(selected, self.path, f"delivery={delivery}", self.partition_by)
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the micro-batches before one."""
         nothing = empty_table(self.spark, self.columns)
         if not filesystem.exists(self.spark, self.path):
             return nothing
-        return self.spark.read.schema(nothing.schema).parquet(self.path).select(*self.columns)
+        rows = self.spark.read.schema(nothing.schema).parquet(self.path)
+        return (rows if before is None else rows.where(F.col("delivery") < before)).select(*self.columns)

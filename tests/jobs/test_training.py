@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from modelwatch.jobs import train
+from modelwatch.jobs import prepare, train
 from modelwatch.jobs.inference import run_saved_model_inference
 from modelwatch.jobs.lifecycle import run_lifecycle
 from modelwatch.jobs.prepare import run_prepare
@@ -38,6 +38,25 @@ def test_prepare_quarantines_bad_labels_and_replaces_earlier_sets(spark, transac
     assert (gaps["v2"], gaps["is_fraud"], gaps["*"]) == (2, 1, 208)
 
 
+def test_prepare_reads_no_transactions_just_for_figures(spark, transactions, output, monkeypatch):
+    read, frames = [], type(spark.range(0))
+
+    def noting_inputs(action):
+        return lambda rows, *arguments: read.extend(rows.inputFiles()) or action(rows, *arguments)
+
+    monkeypatch.setattr(frames, "collect", noting_inputs(frames.collect))
+    monkeypatch.setattr(prepare, "write_json", noting_inputs(prepare.write_json))
+    sizes = run_prepare(spark, transactions, output, usable_only=True)
+    assert [file for file in read if transactions in file or output in file] == []
+    assert rows_of(sizes) == [("quarantine", 5, 1, 29), ("test", 40, 10, 29), ("train", 160, 40, 29)]
+    assert {gap["row_count"] for gap in json_documents(output, "missing_values")} == {205}
+
+
+def test_prepare_takes_an_input_without_rows(spark, tmp_path, output):
+    sizes = run_prepare(spark, deliver(tmp_path / "empty", TRAIN, []), output)
+    assert rows_of(sizes, "split", "row_count") == [("quarantine", 0), ("test", 0), ("train", 0)]
+
+
 def test_prepare_refuses_bad_input_before_writing(spark, tmp_path, output):
     lonely = deliver(tmp_path / "lonely", TRAIN, learnable(4))
     with pytest.raises(ValueError, match="class 1 has only one row"):

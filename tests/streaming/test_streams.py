@@ -97,6 +97,15 @@ def test_late_rows_revise_their_own_window_exactly_once(spark, tmp_path, output)
     assert rows_of(running, "tp", "fn", "tn", "passed", "last_scored_at") == [(1, 1, 1, False, at(days=40))]
 
 
+def test_windows_pile_up_in_the_table_and_not_in_the_stream(spark, tmp_path, output):
+    deliver(tmp_path / "scored", SCORED, [txn(prediction=1, txn_ts=at(days=day)) for day in range(400)])
+    scored = deliver(tmp_path / "scored", SCORED, [txn(prediction=0, txn_ts=at(1))])
+    windows = run_statistics_stream(spark, scored, output, max_files=1)
+    assert rows_of(windows, "row_count", "fraud_percentage") == [*[(1, 100.0)] * 399, (2, 50.0)]
+    assert not Path(output, "checkpoints", "windows", "state").exists()
+    assert spark.read.parquet(f"{output}/windows/revision=1").count() == 1
+
+
 def test_late_rows_can_turn_a_window_into_drift(spark, tmp_path, output):
     usual = learnable(40)
     baseline = deliver(tmp_path / "baseline", HOLDOUT, usual)
