@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.columns import DEFAULT_MODEL, MODEL, PREDICTION, PROBABILITY, UPLOAD_HEADERS, VERSION
-from modelwatch.functions.csv_text import is_present, join_fields, split_fields
+from modelwatch.functions.csv_text import is_present, join_fields
 from modelwatch.functions.maps import map_of
 from modelwatch.functions.values import as_number, computed_once
 from modelwatch.operators import uploads as files
@@ -121,7 +121,9 @@ def _summaries(bound: DataFrame, lines: DataFrame, unreadable: DataFrame) -> Dat
         .fillna(0, counts.columns)
         .select(*counts.columns, "file_name", MODEL, VERSION, status.alias("status"), "absent_columns")
     )
-    return readable.unionByName(unreadable.withColumn("status", F.lit("unreadable")), allowMissingColumns=True)
+    return readable.unionByName(
+        unreadable.withColumn("status", F.lit("unreadable")), allowMissingColumns=True
+    )
 
 
 def _publish_predictions(lines: DataFrame, bound: DataFrame, summaries: DataFrame, output: str) -> DataFrame:
@@ -134,7 +136,9 @@ def _publish_predictions(lines: DataFrame, bound: DataFrame, summaries: DataFram
     present = materialize(list_files(lines.sparkSession, [path]).withColumns(file_attributes()))
     outdated = present.join(summaries, unit, "left_semi").join(accepted, unit, "left_anti")
     if not outdated.isEmpty():
-        publish_csv_lines(records.limit(0), outdated.select(*unit, F.lit("")).distinct(), output, "predictions")
+        publish_csv_lines(
+            records.limit(0), outdated.select(*unit, F.lit("")).distinct(), output, "predictions"
+        )
     return present.join(accepted, unit, "left_semi")
 
 

@@ -198,14 +198,17 @@ def _own_features(current: DataFrame, baseline: DataFrame) -> list[str]:
     """The baseline's undeclared columns that the current rows have too. Text counts if it holds a number."""
 
     def candidates(rows: DataFrame) -> dict[str, str]:
-        fitting = (column.name for column in rows.schema if isinstance(column.dataType, NumericType | StringType))
+        fitting = (
+            column.name for column in rows.schema if isinstance(column.dataType, NumericType | StringType)
+        )
         return {name.lower(): name for name in fitting if name.lower() not in _BOOKKEEPING}
 
     offered, types = candidates(current), dict(baseline.dtypes)
     shared = [name for key, name in candidates(baseline).items() if key in offered]
     texts = [name for name in shared if types[name] == "string"]
-    counts = baseline.agg(*(F.count(as_number(F.col(quoted(name)))) for name in texts)).first() if texts else ()
-    return [name for name in shared if dict(zip(texts, counts)).get(name) != 0]
+    counts = [F.count(as_number(F.col(quoted(name)))) for name in texts]
+    numbers = dict(zip(texts, baseline.agg(*counts).first())) if texts else {}
+    return [name for name in shared if numbers.get(name) != 0]
 
 
 def _write_drift_report(

@@ -54,7 +54,9 @@ def run_own_columns_drift(
     files, body = _side_by_side(*sides) if baseline else _older_and_newer(*sides)
     write_json(reduce(DataFrame.union, (one.unreadable for one in deliveries)), output, "unreadable_files")
 
-    parsed = {"numbers": F.transform("fields", as_number), "line_text": F.when(body.is_broken, body.line_text)}
+    parsed = {
+        "numbers": F.transform("fields", as_number), "line_text": F.when(body.is_broken, body.line_text)
+    }
     lines = materialize(body.withColumns(parsed).drop("fields", "places"))
     write_parquet(lines.where("is_broken").select(*LINE_COLUMNS, MODEL, "is_base"), output, "quarantine")
     records, unwanted = lines.where("NOT is_broken"), [target, PREDICTION, PROBABILITY, *ignored]
@@ -98,15 +100,20 @@ def _left_out(files: DataFrame, report: DataFrame, unwanted: Sequence[str]) -> D
         .when(F.col("in_baseline") & F.col("in_current"), "no_numbers")
         .otherwise("one_sided")
     )
-    return columns.groupBy(*_COLUMN).agg(*found).join(report, _COLUMN, "left_anti").withColumn("reason", reason)
+    not_compared = columns.groupBy(*_COLUMN).agg(*found).join(report, _COLUMN, "left_anti")
+    return not_compared.withColumn("reason", reason)
 
 
 def _summaries(files: DataFrame, records: DataFrame, report: DataFrame, rules: DriftRules) -> DataFrame:
     def sizes(rows: DataFrame, unit: str) -> DataFrame:
-        counts = (F.count_if(F.col("is_base") == base).alias(f"{side}_{unit}") for side, base in _SIDES.items())
+        counts = (
+            F.count_if(F.col("is_base") == base).alias(f"{side}_{unit}") for side, base in _SIDES.items()
+        )
         return rows.groupBy(MODEL).agg(*counts)
 
-    analyzed = report.groupBy(MODEL).agg(F.sort_array(F.collect_list("column_name")).alias("columns_analyzed"))
+    analyzed = report.groupBy(MODEL).agg(
+        F.sort_array(F.collect_list("column_name")).alias("columns_analyzed")
+    )
     skipped = (
         F.when(F.col("baseline_rows") == 0, "no_baseline")
         .when(F.col("current_rows") == 0, "no_current_rows")

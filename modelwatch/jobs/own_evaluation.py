@@ -13,6 +13,7 @@ from modelwatch.operators import uploads as files
 from modelwatch.operators.forests import damaged_forests, top_importances
 from modelwatch.operators.manifests import OwnFeatureForests, split_features
 from modelwatch.operators.metrics import all_metrics
+from modelwatch.operators.quality import label_problem
 from modelwatch.operators.uploads import LABEL_HEADER, LINE_COLUMNS, Uploads
 from modelwatch.scaling.joins import LookupTable, lookup
 from modelwatch.scaling.scratch import frees_scratch, materialize
@@ -103,9 +104,11 @@ def _usable_records(received: Uploads, suitable: DataFrame, target: str, output:
     """
     parsed = {"numbers": F.transform("fields", as_number), LABEL: files.label_under(target)}
     lines = materialize(received.body.withColumns(parsed).select(*LINE_COLUMNS, MODEL, "is_broken", *parsed))
-    paired = lookup(lines.where("NOT is_broken"), suitable.select("file_id", VERSION, "feature_places"), ["file_id"])
+    paired = lookup(
+        lines.where("NOT is_broken"), suitable.select("file_id", VERSION, "feature_places"), ["file_id"]
+    )
     values = F.transform("feature_places", lambda place: F.get("numbers", place))
-    reason = F.when(F.col(LABEL).isNull(), "invalid_label").when(files.has_gaps("values"), "unusable_features")
+    reason = F.coalesce(label_problem(), F.when(files.has_gaps("values"), "unusable_features"))
     records = paired.withColumn("values", computed_once(values)).withColumn("reason", reason)
 
     unusable = records.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, *_FOREST, "reason")

@@ -13,7 +13,6 @@ from modelwatch.functions.maps import entries_as_columns
 from modelwatch.functions.values import as_ddl, computed_once, stable_id
 from modelwatch.jobs.fitting import fit_each
 from modelwatch.jobs.refitting import content_digest, staging_records
-from modelwatch.jobs.uploads import publish_data_sets
 from modelwatch.operators import uploads as files
 from modelwatch.operators.history import with_record_ids
 from modelwatch.operators.splits import with_random_draw
@@ -22,7 +21,7 @@ from modelwatch.scaling.joins import LookupTable
 from modelwatch.scaling.scratch import frees_scratch, materialize
 from modelwatch.settings import ModelSettings, SplitSettings
 from modelwatch.sources.schemas import HISTORY
-from modelwatch.sources.sinks import read_json_output, write_json, write_parquet
+from modelwatch.sources.sinks import publish_csv_lines, read_json_output, write_json, write_parquet
 from modelwatch.sources.tables import empty_table, read_or_empty, stored_copy
 from modelwatch.sources.uploads import read_lines, read_uploads
 
@@ -74,9 +73,10 @@ def run_upload_split(
     plans = materialize(files.plan_splits(received, examples, split).join(received.files, "file_id"))
     divided = materialize(files.split_as_planned(examples, plans, split))
     sets = write_parquet(divided.select(*_EXAMPLE), output, "sets", ["split"])
+    titles = plans.where(F.col("status") == "prepared").select("file_id", "header_text")
     for name in _SPLITS:
-        members = divided.where(F.col("split") == name)
-        publish_data_sets(members, plans.where(F.col("status") == "prepared"), child(output, "csv"), name)
+        members = divided.where(F.col("split") == name).select("file_id", "line_no", "line_text")
+        publish_csv_lines(members, titles, child(output, "csv"), name)
 
     described = plans.withColumn("input_columns", files.input_names()).join(_sizes(sets), "file_id", "left")
     result = write_json(described.select(*_DATA_SET, "row_count", "split_method"), output, "result")
@@ -115,7 +115,9 @@ def run_prepared_refit(
     assessed = materialize(_assessed(data_sets, numeric.rows, usable).withColumn("model", name))
     learnable = assessed.where(F.col("problem").isNull())
     chosen = LookupTable(learnable.select("model", MODEL, name.alias(VERSION), "features"))
-    labelled = usable.select(name.alias("model"), "split", "values", F.expr(f"int(target_value = 1) AS {LABEL}"))
+    labelled = usable.select(
+        name.alias("model"), "split", "values", F.expr(f"int(target_value = 1) AS {LABEL}")
+    )
     # Draws follow from the content, so the CSV copies, whose lines have other numbers, give the same fit.
     drawn = materialize(with_random_draw(chosen.attach(labelled, ["model"], "left_semi"), model.seed))
     fitted = fit_each(drawn, chosen, output, model).results.drop("test_size")

@@ -47,7 +47,9 @@ class _Wave:
     nodes: int = 0
 
     def holds_node(self) -> Column:
-        first, last = (F.struct(F.lit(key), F.lit(tree).cast("long")) for key, tree in (self.first, self.last))
+        first, last = (
+            F.struct(F.lit(key), F.lit(tree).cast("long")) for key, tree in (self.first, self.last)
+        )
         return F.struct("_forest", "tree_no").between(first, last)
 
 

@@ -42,10 +42,12 @@ cloudpickle.register_pickle_by_value(node_counts)
 BINNING_ROWS = 10_000
 
 _MIN_BLOCK_ROWS = 64
+# More than any node's candidate features have bins.
+_MAX_CUTS = 2**22
 _NODE = [*FIT, "tree_no", "node_no"]
 _FIT_TYPES = dict.fromkeys(FIT, "bigint")
 _CANDIDATE = {**dict.fromkeys(_NODE, "bigint"), "feature_no": "int"}
-_HISTOGRAMS = dict.fromkeys(("rows_upto", "frauds_upto"), "array<int>")
+_UPTO = dict.fromkeys(("rows_upto", "frauds_upto"), "array<int>")
 _COUNTS = dict.fromkeys(("n_samples", "n_fraud", "left_samples", "left_fraud"), "bigint")
 _SPLIT = {**_CANDIDATE, "cut_no": "int", "left_open": "boolean", "right_open": "boolean"}
 
@@ -66,8 +68,9 @@ def grow_forests(examples: DataFrame, manifests: DataFrame, settings: ModelSetti
     if fits.count == 0:
         return empty_table(spark, FORESTS.columns)
 
+    blocks_per_fit, lanes, any_is_cut = _shares_of_the_work(fits, settings)
     rows = fits.attach(examples.select("fit_id", "values", LABEL, DRAW), ["fit_id"])
-    rows = rows.withColumns(_shares_of_the_work(fits, settings))
+    rows = rows.withColumns({"blocks": blocks_per_fit, "lanes": lanes})
     cuts = materialize(_cuts(rows.where(_among(BINNING_ROWS)), settings.max_bins))
     learnt_from = rows.where(_among(settings.sample_rows)) if settings.sample_rows else rows
     blocks = materialize(_packed(learnt_from, cuts, counter), long_rows=True)
@@ -75,6 +78,8 @@ def grow_forests(examples: DataFrame, manifests: DataFrame, settings: ModelSetti
     splits = Gathered(empty_table(spark, _SPLIT | _COUNTS))
     for depth in range(max(1, settings.max_depth)):
         histograms = _histograms(blocks, splits.read(), counter, depth)
+        if any_is_cut:
+            histograms = _added_up(histograms, settings.max_bins)
         best, level = _best_splits(histograms, settings), Observation()
         splits.add(best.observe(level, F.expr("count_if(left_open OR right_open) AS open")))
         if level.get["open"] == 0:
@@ -82,8 +87,8 @@ def grow_forests(examples: DataFrame, manifests: DataFrame, settings: ModelSetti
     return _as_nodes(splits.read(), cuts, fits)
 
 
-def _shares_of_the_work(fits: LookupTable, settings: ModelSettings) -> dict[str, Column]:
-    """Into how many ``blocks`` a model's rows are cut, and into how many ``lanes`` its trees.
+def _shares_of_the_work(fits: LookupTable, settings: ModelSettings) -> tuple[Column, Column, bool]:
+    """A model's number of blocks, its number of lanes, and whether any model has several blocks.
 
     There are enough lanes to keep all tasks busy, and for a lane's splits to be no more than a few blocks.
     """
@@ -91,10 +96,11 @@ def _shares_of_the_work(fits: LookupTable, settings: ModelSettings) -> dict[str,
     per_block = max(_MIN_BLOCK_ROWS, 5 * block_rows(spark))
     if settings.sample_rows:
         size = F.least(size, F.lit(settings.sample_rows))
+    total, largest = fits.rows.agg(F.sum(size), F.max(size)).first()
     blocks = F.ceil(size / per_block)
-    busy = size / fits.rows.agg(F.sum(size)).first()[0] * 2 * task_count(spark) / blocks
+    busy = size / total * 2 * task_count(spark) / blocks
     bounded = F.least(size, F.lit(2**settings.max_depth)) * settings.trees / (4 * per_block)
-    return {"blocks": blocks, "lanes": F.least(F.ceil(F.greatest(busy, bounded)), F.lit(settings.trees))}
+    return blocks, F.least(F.ceil(F.greatest(busy, bounded)), F.lit(settings.trees)), largest > per_block
 
 
 def _among(wanted: int) -> Column:
@@ -104,14 +110,17 @@ def _among(wanted: int) -> Column:
 
 def _cuts(sample: DataFrame, max_bins: int) -> DataFrame:
     """Per feature, ascending ``cuts`` halfway between neighbouring values: after all, or after quantiles."""
-    cells = sample.select(*FIT, F.posexplode("values").alias("feature_no", "value"))
-    ordered, levels = F.col("ordered"), F.col("levels")
+    rows, ordered, levels = F.col("rows"), F.col("ordered"), F.col("levels")
     ranks = F.sequence(F.lit(1), F.lit(max_bins - 1))
     quantiles = F.transform(ranks, lambda rank: ordered[(rank * F.size(ordered) / max_bins).cast("int")])
     marks = F.when(F.size(levels) <= max_bins, levels).otherwise(quantiles)
     # Nothing lies above the highest value, so a mark there moves to the one below.
     lower = F.array_distinct(F.transform(marks, lambda mark: F.least(mark, F.element_at(levels, -2))))
 
+    def sorted_feature(_: Column, number: Column) -> Column:
+        # Adding zero turns a negative zero into the ordinary one.
+        return F.sort_array(F.transform(rows, lambda values: values[number] + 0.0))
+
     def halfway_up(value: Column) -> Column:
         following = levels[F.array_position(levels, value)]
         middle = value / 2 + following / 2
@@ -119,9 +128,9 @@ def _cuts(sample: DataFrame, max_bins: int) -> DataFrame:
 
     cuts = F.when(F.size(levels) > 1, F.transform(lower, halfway_up)).otherwise(F.array())
     return (
-        cells.groupBy(*FIT, "feature_no")
-        # Adding zero turns a negative zero into the ordinary one.
-        .agg(F.sort_array(F.collect_list(F.col("value") + 0.0)).alias("ordered"))
+        sample.groupBy(*FIT)
+        .agg(F.collect_list("values").alias("rows"))
+        .select(*FIT, F.posexplode(F.transform(rows[0], sorted_feature)).alias("feature_no", "ordered"))
         .withColumn("levels", F.array_distinct(ordered))
         .select(*FIT, "feature_no", cuts.alias("cuts"))
     )
@@ -129,7 +138,9 @@ def _cuts(sample: DataFrame, max_bins: int) -> DataFrame:
 
 def _packed(rows: DataFrame, cuts: DataFrame, counter: Counter) -> DataFrame:
     tasks, label = task_count(rows.sparkSession), F.col(LABEL).alias("label")
-    placed = rows.select(*FIT, F.pmod(DRAW, "blocks").alias("block"), F.col(DRAW).alias("draw"), label, "values")
+    placed = rows.select(
+        *FIT, F.pmod(DRAW, "blocks").alias("block"), F.col(DRAW).alias("draw"), label, "values"
+    )
     examples, edges = (
         side.repartition(tasks, "fit_id", "block").groupBy("fit_id", "block")
         for side in (placed, cuts.withColumn("block", _each_of("blocks")))
@@ -152,51 +163,55 @@ def _histograms(blocks: DataFrame, splits: DataFrame, counter: Counter, depth: i
         .withColumn("task", F.expr(f"int(pmod(hash(fit_id) + block * lanes + lane, {tasks}))"))
         .repartitionById(tasks, "task")
         .groupBy("task", "fit_id", "block", "lane")
-        .applyInArrow(count_tile, as_ddl(_CANDIDATE | _HISTOGRAMS))
+        .applyInArrow(count_tile, as_ddl({**_CANDIDATE, "turn": "int", **_UPTO}))
     )
 
 
+def _added_up(histograms: DataFrame, max_bins: int) -> DataFrame:
+    """The histograms of all blocks together. However large a model is, its keys are many and small."""
+    sums = (f"array({', '.join(f'sum({name}[{b}])' for b in range(max_bins))}) AS {name}" for name in _UPTO)
+    return histograms.groupBy(*_CANDIDATE, "turn").agg(*map(F.expr, sums))
+
+
 def _best_splits(histograms: DataFrame, settings: ModelSettings) -> DataFrame:
     """Each node's split with the highest gain, or no ``feature_no`` if none gains anything.
 
-    Of the cuts that divide the node's rows alike, the middle one is taken. Ties between features
-    fall at random. A child is open, and so counted at the next level, if it holds both classes.
+    Of the cuts that divide a node's rows alike, the middle one is tried. Ties between features fall
+    at random. A child is open, and so counted at the next level, if it holds both classes.
     """
-    bins = range(settings.max_bins)
-    sums = (f"array({', '.join(f'sum({name}[{b}])' for b in bins)}) AS {name}" for name in _HISTOGRAMS)
-    # In proportion to the decrease in impurity, for n rows with f frauds on the left. 0 if it is useless.
-    gain = "pow(double(f) * n_samples - double(n) * n_fraud, 2) / greatest(1, double(n) * (n_samples - n))"
-    candidates = (
-        histograms.groupBy(*_CANDIDATE)
-        .agg(*map(F.expr, sums))
-        .selectExpr("*", "element_at(rows_upto, -1) AS n_samples", "element_at(frauds_upto, -1) AS n_fraud")
-        .selectExpr("*", f"zip_with(rows_upto, frauds_upto, (n, f) -> {gain}) AS gains")
-        .selectExpr("*", "int(array_position(gains, array_max(gains))) - 1 AS bin")
+    bins = settings.max_bins
+    # The share of its Gini impurity that a cut takes from the node.
+    gain = """pow(double(left_fraud) * n_samples - double(left_samples) * n_fraud, 2)
+        / greatest(1, double(left_samples) * (n_samples - left_samples) * n_fraud * (n_samples - n_fraud))"""
+    cuts = (
+        histograms.selectExpr("*", "posexplode(rows_upto) AS (bin, upto)")
+        .where("upto > 0 AND NOT upto <=> get(rows_upto, bin + 1)")
         .selectExpr(
-            "*",
-            "gains[bin] AS gain",
-            "hash(tree_no, node_no, feature_no) AS luck",
-            f"int(bin + ({len(bins) - 1} - size(array_remove(rows_upto, rows_upto[bin]))) DIV 2) AS cut_no",
-            "rows_upto[bin] AS left_samples",
-            "frauds_upto[bin] AS left_fraud",
+            *_CANDIDATE,
+            f"turn * {bins} + bin AS cut_order",
+            "int((array_position(rows_upto, upto) - 1 + bin) DIV 2) AS cut_no",
+            f"bigint(rows_upto[{bins - 1}]) AS n_samples",
+            f"bigint(frauds_upto[{bins - 1}]) AS n_fraud",
+            "bigint(upto) AS left_samples",
+            "bigint(frauds_upto[bin]) AS left_fraud",
         )
+        # One number that ranks all cuts of a node lets Spark aggregate by hashing instead of sorting.
+        .selectExpr("*", f"ceil({gain} * {2**62 // _MAX_CUTS}) * {_MAX_CUTS} + cut_order AS merit")
     )
-    best = candidates.groupBy(*_NODE).agg(
-        F.max(F.struct("gain", "luck", "feature_no", "cut_no", *_COUNTS)).alias("best")
-    )
-    splits = f"gain > 0 AND {settings.max_depth > 0}"
-    return best.select(*_NODE, "best.*").selectExpr(
+    of_the_best = (f"max_by({name}, merit) AS {name}" for name in ("feature_no", "cut_no", *_COUNTS))
+    gains = f"max(merit) >= {_MAX_CUTS} AND {settings.max_depth > 0} AS gains"
+    return cuts.groupBy(*_NODE).agg(*map(F.expr, (gains, *of_the_best))).selectExpr(
         *_NODE,
-        f"IF({splits}, feature_no, NULL) AS feature_no",
+        "IF(gains, feature_no, NULL) AS feature_no",
         "cut_no",
-        f"{splits} AND left_fraud NOT IN (0, left_samples) AS left_open",
-        f"{splits} AND n_fraud - left_fraud NOT IN (0, n_samples - left_samples) AS right_open",
+        "gains AND left_fraud NOT IN (0, left_samples) AS left_open",
+        "gains AND n_fraud - left_fraud NOT IN (0, n_samples - left_samples) AS right_open",
         *_COUNTS,
     )
 
 
 def _as_nodes(splits: DataFrame, cuts: DataFrame, fits: LookupTable) -> DataFrame:
-    """Every counted node, and every child of a split. Node ``i`` has the children ``2i + 1`` and ``2i + 2``."""
+    """Every counted node, and every child of a split. Those of node i are 2i + 1 and 2i + 2."""
     node, is_split = F.col("node_no"), F.col("feature_no").isNotNull()
     samples, frauds, left_samples, left_fraud = map(F.col, _COUNTS)
     known = ["n_samples", "n_fraud", "feature_no", "threshold"]

@@ -48,7 +48,8 @@ class Counter:
         """Histograms of one block, for the open nodes at ``depth`` of the trees in one lane.
 
         ``tile`` has the block's row and those trees' splits so far. Per node and candidate feature,
-        ``rows_upto`` and ``frauds_upto`` hold the drawn rows and frauds up to each bin.
+        ``rows_upto`` and ``frauds_upto`` hold the drawn rows and frauds up to each bin, and ``turn``
+        is the feature's place in the node's random order.
         """
         for block in tile.filter(tile["packed"].is_valid()).to_pylist():
             rows = np.frombuffer(block["packed"], self._row_type(block["width"]))
@@ -58,23 +59,27 @@ class Counter:
             growing, together = np.unique(frontier.open_keys >> 32), max(1, _VISITS_AT_ONCE // len(rows))
             for first in range(0, len(growing), together):
                 trees = growing[first : first + together]
-                weights = self._bootstrap(rows["draw"], trees, whole=block["blocks"] == 1)
+                weights = self.bootstrap(rows["draw"], trees, whole=block["blocks"] == 1)
                 visits = frontier.reach(bins, trees, weights)
                 counted = self._histograms(frontier.open_keys, bins, rows["label"], *visits)
                 size = len(counted["tree_no"])
                 yield pa.record_batch({name: np.full(size, block[name], np.int64) for name in FIT} | counted)
 
-    def _row_type(self, width: int) -> np.dtype:
-        bin_type = np.min_scalar_type(self.max_bins - 1)
-        return np.dtype([("draw", np.int64), ("label", np.uint8), ("bins", bin_type, (width,))])
-
-    def _bootstrap(self, draws: np.ndarray, trees: np.ndarray, whole: bool) -> np.ndarray:
+    def bootstrap(self, draws: np.ndarray, trees: np.ndarray, whole: bool) -> np.ndarray:
         """How often each tree draws each row. One that draws nothing from a ``whole`` data set takes all."""
         weights = _TIMES_DRAWN[self._hashed(trees, draws).view(np.uint16)[:, ::4]]
         if whole:
             weights[~weights.any(axis=1)] = 1
         return weights
 
+    def candidates(self, keys: np.ndarray, width: int) -> np.ndarray:
+        """The features on which each node may be split: the root of their number, rounded up."""
+        return np.argsort(self._hashed(~keys, np.arange(width)))[:, : math.ceil(math.sqrt(width))]
+
+    def _row_type(self, width: int) -> np.dtype:
+        bin_type = np.min_scalar_type(self.max_bins - 1)
+        return np.dtype([("draw", np.int64), ("label", np.uint8), ("bins", bin_type, (width,))])
+
     def _histograms(
         self,
         keys: np.ndarray,
@@ -88,7 +93,7 @@ class Counter:
         is_visited = np.bincount(nodes, minlength=len(keys)) > 0
         keys, nodes = keys[is_visited], (np.cumsum(is_visited) - 1)[nodes]
         width, shape = bins.shape[1], (len(keys), 2, self.max_bins)
-        candidates = np.argsort(self._hashed(~keys, np.arange(width)))[:, : math.ceil(math.sqrt(width))]
+        candidates = self.candidates(keys, width)
         cells, row_starts = (2 * nodes + labels[rows]) * self.max_bins, rows * width
         counts = [
             np.bincount(cells + bins.ravel()[row_starts + feature[nodes]], weights, math.prod(shape))
@@ -101,6 +106,7 @@ class Counter:
             "tree_no": keys >> 32,
             "node_no": keys & 0xFFFFFFFF,
             "feature_no": candidates.ravel().astype(np.int32),
+            "turn": np.arange(len(keys), dtype=np.int32) % candidates.shape[1],
             "rows_upto": pa.ListArray.from_arrays(offsets, (upto[:, :, 0] + upto[:, :, 1]).ravel()),
             "frauds_upto": pa.ListArray.from_arrays(offsets, upto[:, :, 1].ravel()),
         }

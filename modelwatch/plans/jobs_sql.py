@@ -271,7 +271,7 @@ MIXED_BATCH_INFERENCE_JOB = f"""
         FROM scored)
     SELECT file_id, column_name,
         list_position(
-            header || [name FOR name IN ['prediction', 'fraud_probability'] IF NOT list_contains(header, name)],
+            header || [s FOR s IN ['prediction', 'fraud_probability'] IF NOT list_contains(header, s)],
             column_name)::BIGINT AS column_no,
         CASE WHEN column_name = 'prediction' THEN 'bigint'
             WHEN bool_or(NOT missing AND x IS NULL) THEN 'string'

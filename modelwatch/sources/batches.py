@@ -73,7 +73,9 @@ def _as_lines(footers: DataFrame) -> DataFrame:
 def _records(group: FileGroup, parts: DataFrame) -> DataFrame:
     rows = group.scan(parts.sparkSession.read.option("recursiveFileLookup", True))
     cells = F.array(*(as_text(F.col(quoted(column.name)), column.dataType) for column in rows.schema))
-    texts = rows.select(F.col("_metadata.file_path").alias("path"), "_metadata.row_index", cells.alias("cells"))
+    texts = rows.select(
+        F.col("_metadata.file_path").alias("path"), "_metadata.row_index", cells.alias("cells")
+    )
     scanned = F.lit(rows.columns)
     places = F.transform("header", lambda name: F.array_position(scanned, F.lower(name)).cast("int") - 1)
     layouts = parts.select("path", *file_attributes(), "first_line", places.alias("places"))

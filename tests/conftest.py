@@ -24,6 +24,8 @@ def spark() -> Iterator[SparkSession]:
         # Hundreds of distinct plans would overflow the default caches of generated code.
         # Each runs once on a few rows, which never repays the optimising compiler.
         .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=1g -XX:TieredStopAtLevel=1")
+        # Every sort and aggregation clears a page of memory, which by default is far larger than its rows.
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
@@ -56,6 +58,12 @@ def medium_data() -> str:
     return data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    """Enough uploaded records for a forest to learn something from them."""
+    return data_folder("sf0.1")
+
+
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")

@@ -16,7 +16,10 @@ from tests.conftest import stopping_before
 SMALL_FOREST = ModelSettings(trees=12, max_depth=4)
 
 
-def test_degraded_models_are_refitted_even_if_one_of_them_fails(spark, tmp_path, output, monkeypatch):
+@pytest.mark.parametrize("model", [SMALL_FOREST, ModelSettings("boosted", trees=2, max_depth=2)])
+def test_degraded_models_are_refitted_even_if_one_of_them_fails(spark, tmp_path, output, monkeypatch, model):
+    """Only boosted trees have a fit per model that could fail. Either kind can have too few rows."""
+    is_boosted = model.algorithm == "boosted"
     sizes = {"degraded": 200, "cursed": 20, "too_few": 4, "young": 8}
     rows = [row for name, n in sizes.items() for row in learnable(n, model_name=name, prediction=0)]
     rows += [txn(model_name="healthy", is_fraud=1, prediction=1), txn(model_name="unlabelled")]
@@ -32,9 +35,9 @@ def test_degraded_models_are_refitted_even_if_one_of_them_fails(spark, tmp_path,
 
     monkeypatch.setattr(training, "fit", fit_unless_cursed)
     for _ in range(2):
-        result = run_retraining(spark, recent, history, output, model=SMALL_FOREST)
+        result = run_retraining(spark, recent, history, output, model=model)
     assert rows_of(result, "model_name", "status", "train_size", "test_size") == [
-        ("cursed", "failed", None, None),
+        ("cursed", "failed", None, None) if is_boosted else ("cursed", "success", 16, 4),
         ("degraded", "success", 160, 40),
         ("healthy", "no_action", None, None),
         ("too_few", "failed", None, None),
@@ -44,7 +47,8 @@ def test_degraded_models_are_refitted_even_if_one_of_them_fails(spark, tmp_path,
     assert result.where("new_roc_auc > 0.95").count() == 1
     appended = read_table(spark, f"{output}/history", HISTORY).where("environment = 'staging'")
     assert rows_of(appended, "record_id", "model_name", "model_version") == [(29, "degraded", "retrained")]
-    assert "made up for the test" in {entry["error"] for entry in json_documents(output, "results")}
+    errors = {entry["error"] for entry in json_documents(output, "results")}
+    assert ("made up for the test" in errors) == is_boosted
 
 
 def test_nothing_is_refitted_when_no_model_has_degraded(spark, tmp_path, output):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from modelwatch.operators import training
+from modelwatch.operators import forest_scoring, training
 from modelwatch.operators.forests import StoredForests, damaged_forests, score_with_champions, top_importances
 from modelwatch.operators.metrics import all_metrics
 from modelwatch.operators.splits import split_rows
@@ -12,7 +12,7 @@ from modelwatch.scaling.scratch import materialize
 from modelwatch.session import MAX_BROADCAST_BYTES
 from modelwatch.settings import ModelSettings
 from modelwatch.sources.models import load_model, save_model, saved_forest_nodes
-from modelwatch.sources.schemas import BATCHES, FORESTS, REGISTRY
+from modelwatch.sources.schemas import BATCHES, FORESTS, REGISTRY, SCORED
 from tests.building import INF, NAN, deliver, frame, learnable, stump, txn, version
 from tests.comparing import assert_rows, rows_of
 from tests.conftest import session_settings
@@ -87,6 +87,35 @@ def test_archived_forests_beyond_the_broadcast_limit_cause_no_shuffle(spark, tmp
     assert rows_of(scored, "model_version", "prediction") == [("7", 1)]
 
 
+def test_forests_beyond_one_broadcast_are_scored_in_waves_without_a_shuffle(spark, tmp_path, monkeypatch):
+    trees = {"1": 1, "2": 7, "3": 2, "4": 1}
+    nodes = [
+        node
+        for name, count in trees.items()
+        for tree in range(count)
+        for node in stump("cards", name, tree, 10 - int(name), tree)
+    ]
+    batch = [txn(model_version=name, v1=v1) for name in ("0", *trees, "9") for v1 in (-1.0, 1.0, NAN)]
+    rows = spark.read.parquet(deliver(tmp_path / "rows", SCORED, batch))
+    expected = rows_of(StoredForests(frame(spark, FORESTS, nodes)).score(rows, keep=["model_version"]))
+
+    plans, broadcast_nodes, index = [], [], forest_scoring.index_forests
+
+    def explained(step):
+        plans.append(step._jdf.queryExecution().executedPlan().toString())
+        return materialize(step)
+
+    monkeypatch.setattr(forest_scoring, "materialize", explained)
+    monkeypatch.setattr(forest_scoring, "index_forests", lambda n: broadcast_nodes.append(len(n)) or index(n))
+    with session_settings(spark, {MAX_BROADCAST_BYTES: 10 * forest_scoring.BYTES_PER_NODE}):
+        scored = StoredForests(frame(spark, FORESTS, nodes)).score(rows, keep=["model_version"])
+    assert rows_of(scored) == expected and ("2", 0.3) in expected
+    assert broadcast_nodes == [9, 9, 9, 6]
+    waves = [plan for plan in plans if "ArrowEvalPython" in plan]
+    assert not any("Exchange" in plan for plan in waves)
+    assert ["v28" in plan for plan in waves] == [True, False, True, True]
+
+
 def test_damage_is_named_per_forest(spark):
     nodes = stump("cards", "1") + stump("cards", "2") + stump("cards", "2", tree=1)[:2]
     nodes += on_unknown_feature(stump("cards", "3")) + stump("cards", "3", tree=1)[1:]
@@ -173,6 +202,23 @@ def test_a_saved_forest_scores_alike_when_loaded_and_as_a_node_table(spark, outp
     assert importances == pytest.approx(training.leading_importances(forest))
 
 
+def test_a_fully_grown_forest_stays_a_table_from_fitting_to_scoring(
+    spark, output, examples, unseen, monkeypatch
+):
+    monkeypatch.delattr(training, "classifier_for")
+    grown = training.fit(examples, ModelSettings(trees=6, max_depth=30), ["v1", "v2", "amount"])
+    loaded, path = load_model(spark, save_model(grown, output))
+    assert training.model_features(loaded) == ["v1", "v2", "amount"]
+    assert list(training.leading_importances(loaded))[-1] == "v2"
+    assert saved_forest_nodes(spark, path, "cards", "7").where("model_version = '7'").count() >= 18
+
+    two_thirds = 2 * grown.nodes.count() * forest_scoring.BYTES_PER_NODE // 3
+    with session_settings(spark, {MAX_BROADCAST_BYTES: two_thirds}):
+        in_parts = training.score(unseen, loaded)
+    assert probabilities(in_parts) == probabilities(training.score(unseen, grown))
+    assert all_metrics(in_parts).first().roc_auc > 0.95
+
+
 def test_failing_to_load_names_every_path(spark, output):
     with pytest.raises(FileNotFoundError, match="primary.*fallback"):
         load_model(spark, f"{output}/primary", f"{output}/fallback")

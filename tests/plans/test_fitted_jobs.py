@@ -3,7 +3,7 @@
 import pytest
 
 from modelwatch.columns import CORE_METRICS
-from modelwatch.operators import training
+from modelwatch.operators import grouped_forests, training
 from modelwatch.plans import jobs, scoring, streams
 from modelwatch.settings import ModelSettings
 
@@ -17,6 +17,8 @@ def fitted(monkeypatch):
     monkeypatch.setattr(
         training, "classifier_for", lambda settings: seen.add(settings) or classifier_for(settings)
     )
+    grow = grouped_forests.grow_forests
+    monkeypatch.setattr(grouped_forests, "grow_forests", lambda *given: seen.add(given[-1]) or grow(*given))
     return seen
 
 
@@ -56,6 +58,27 @@ def test_refit_promotion(spark, medium_data, fitted):
     )
 
 
+def test_retraining_from_uploads(spark, large_data, fitted):
+    results = jobs.upload_retrain_job(spark, large_data)
+    refitted = results.where("status = 'success'").orderBy("train_size").collect()
+    assert fitted == {USUAL}
+    assert all(map(holds_out_a_fifth, refitted)) and refitted[-1].f1_score >= 0.5
+
+
+def test_training_on_own_columns(spark, large_data, fitted):
+    results = jobs.own_columns_train_job(spark, large_data)
+    layouts = results.where("status != 'failed'").orderBy("train_size").collect()
+    assert fitted == {USUAL}
+    assert all(map(holds_out_a_fifth, layouts)) and layouts[-1].roc_auc >= 0.85
+
+
+def test_refitting_every_upload(spark, large_data, fitted):
+    refitted = jobs.adaptive_refit_job(spark, large_data).where("status = 'success'").collect()
+    areas = [row.roc_auc for row in refitted if row.roc_auc is not None and row.usable_rows >= 100]
+    assert fitted == {USUAL}
+    assert all(map(holds_out_a_fifth, refitted)) and len(areas) >= 10 and sum(areas) / len(areas) >= 0.7
+
+
 def test_weekly_backtest(spark, medium_data, fitted):
     weeks = scoring.weekly_refit_backtest(spark, medium_data).orderBy("week_start").collect()
     assert fitted == {USUAL}
