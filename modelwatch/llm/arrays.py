@@ -119,7 +119,7 @@ def as_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
 
 
 def pack(records: np.ndarray) -> bytes:
-    """An array as compressed bytes. The like bytes of all records go together, so small numbers cost little."""
+    """An array as compressed bytes. Like bytes of all records go together, so small numbers cost little."""
     planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
     return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
 

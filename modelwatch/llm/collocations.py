@@ -62,7 +62,9 @@ def score_phrases(phrases: DataFrame, sizes: DataFrame, absorbed_percent: int =
     counts = phrases.select("lang", F.col("phrase").alias("half"), F.col("count").alias("half_count"))
     sides = {"left_count": 0, "right_count": 1}
     cuts = lookup(halves, counts, ["lang", "half"]).groupBy(*_PHRASE, "count", "cut").agg(
-        *(F.max(F.when(F.col("side") == side, F.col("half_count"))).alias(name) for name, side in sides.items())
+        *(F.max(
+            F.when(F.col("side") == side, F.col("half_count"))
+        ).alias(name) for name, side in sides.items())
     )
     score = F.expr(
         "(1000 * CAST(count AS DECIMAL(19)) * n_words) DIV (CAST(left_count AS DECIMAL(19)) * right_count)"
@@ -81,7 +83,9 @@ def score_phrases(phrases: DataFrame, sizes: DataFrame, absorbed_percent: int =
     )
     return (
         weakest.join(extended, _PHRASE, "left")
-        .where(F.coalesce(100 * F.col("commonest_extension") < absorbed_percent * F.col("count"), F.lit(True)))
+        .where(
+            F.coalesce(100 * F.col("commonest_extension") < absorbed_percent * F.col("count"), F.lit(True))
+        )
         .select(
             *_PHRASE,
             "count",

@@ -54,9 +54,13 @@ class Layer:
         """The code points behind some of the bytes, by default behind all."""
         return int(self.starts[start]), int(self.ends[end - 1])
 
-    def inner(self, encoding: str, content: bytes, firsts: np.ndarray | int, lasts: np.ndarray | int) -> Layer:
+    def inner(
+        self, encoding: str, content: bytes, firsts: np.ndarray | int, lasts: np.ndarray | int
+    ) -> Layer:
         """A layer whose bytes stem from this one's, each from ``firsts`` to ``lasts``."""
-        starts, ends = (np.broadcast_to(side, len(content)) for side in (self.starts[firsts], self.ends[lasts]))
+        starts, ends = (
+            np.broadcast_to(side, len(content)) for side in (self.starts[firsts], self.ends[lasts])
+        )
         return Layer(content, starts, ends, (*self.encodings, encoding))
 
     def matches(self, pattern: str) -> Iterator[re.Match]:
@@ -141,7 +145,7 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
 
 
 def _decompressed(layer: Layer, limit: int) -> Iterator[Layer]:
-    """Up to ``limit`` bytes of each stream, even if it breaks off. All of them stem from all of the stream."""
+    """Up to ``limit`` bytes of each stream, even if it breaks off. Each stems from all of the stream."""
     for encoding, magic in _MAGIC.items():
         for opening in layer.matches(magic):
             opener = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor}.get(encoding)

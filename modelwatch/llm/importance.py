@@ -69,7 +69,9 @@ def importance_weights(
     ratios = ((in_target + 1) * all_seen / ((here + 1) * all_wanted) for here, in_target in zip(seen, wanted))
     gains = [math.floor(_THOUSANDTHS * math.log(ratio)) for ratio in ratios]
     table = F.from_json(F.lit(json.dumps(gains)), "array<bigint>")
-    weight = F.aggregate("ngrams", F.lit(0).cast("long"), lambda total, one: total + table[features.bucket(one)])
+    weight = F.aggregate(
+        "ngrams", F.lit(0).cast("long"), lambda total, one: total + table[features.bucket(one)]
+    )
     return (
         documents.select(F.col("doc_id").cast("long"), _words())
         .withColumn("ngrams", features.of(F.col("words")))
@@ -99,12 +101,16 @@ def resample(weights: DataFrame, *, share: float, min_words: int = 0, seed: int
         "id": F.coalesce("doc_id", F.lit(0)),
         "copy": F.monotonically_increasing_id(),
     }
-    scored = settle(weights.withColumn("score", F.col("weight") + _gumbel_noise(seed)).withColumns(precedence))
+    scored = settle(
+        weights.withColumn("score", F.col("weight") + _gumbel_noise(seed)).withColumns(precedence)
+    )
     order, eligible = list(precedence), F.col("n_words") >= min_words
     places = math.floor(Fraction(str(share)) * scored.where(eligible).count())
     drawn = F.lit(False)
     if places:
-        drawn = eligible & (F.struct(*order) <= kth_smallest(scored.where(eligible), order, places, seed=seed))
+        drawn = eligible & (
+            F.struct(*order) <= kth_smallest(scored.where(eligible), order, places, seed=seed)
+        )
     ranked = numbered(scored.where(drawn), [], order, "rank")
     return ranked.unionByName(scored.where(~drawn), allowMissingColumns=True).drop(*order)
 

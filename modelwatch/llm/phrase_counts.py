@@ -35,7 +35,9 @@ _ENDS_PIECE = np.array([byte in b".,;:!?\n\v\f\r" for byte in range(256)])
 _IN_WORD = ~_ENDS_PIECE & np.array([byte not in b" \t" for byte in range(256)])
 
 # A phrase in a shard. One of the shards that hold a frequent phrase is told its ``total``, to spell it.
-_ENTRY = np.dtype([("key", np.uint64), *((name, np.int32) for name in Intervals._fields), ("total", np.int64)])
+_ENTRY = np.dtype(
+    [("key", np.uint64), *((name, np.int32) for name in Intervals._fields), ("total", np.int64)]
+)
 _PARCELS = "shard long, bucket long, occurrences long, entries binary"
 _OCCURRENCES_PER_BUCKET = 2_000_000
 _WORDS_PER_TASK = 8_000_000
@@ -65,7 +67,9 @@ def index_shards(documents: DataFrame, longest: int, shard_bytes: int = SHARD_BY
     schema = "lang string, n_words long, vocabulary binary, transforms binary"
     shards = documents.select(lang, whole_text()).mapInArrow(build, schema)
     return settle(
-        shards.withColumns({"shard": F.monotonically_increasing_id(), "longest": F.lit(longest)}), long_rows=True
+        shards.withColumns(
+            {"shard": F.monotonically_increasing_id(), "longest": F.lit(longest)}
+        ), long_rows=True
     )
 
 
@@ -122,7 +126,9 @@ def _word_ids(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
     piece_ends = np.zeros(len(starts) + 1, bool)
     piece_ends[np.searchsorted(starts, np.append(np.flatnonzero(_ENDS_PIECE[data]), offsets))] = True
-    return words.dictionary.to_pylist(), np.insert(words.indices.to_numpy() + 1, np.flatnonzero(piece_ends), 0)
+    return words.dictionary.to_pylist(), np.insert(
+        words.indices.to_numpy() + 1, np.flatnonzero(piece_ends), 0
+    )
 
 
 class _Shard:
@@ -178,7 +184,9 @@ def _frequent(parcels: pa.Table, min_count: int) -> pa.Table:
 
 def _spelled(row: pa.Table, parcels: pa.Table) -> pa.Table:
     """The phrases whose totals this shard was told."""
-    schema = pa.schema({"lang": pa.string(), "phrase": pa.string(), "length": pa.int32(), "count": pa.int64()})
+    schema = pa.schema(
+        {"lang": pa.string(), "phrase": pa.string(), "length": pa.int32(), "count": pa.int64()}
+    )
     (entries, sizes), tables = _opened(parcels), [schema.empty_table()]
     told = np.flatnonzero(entries["total"])
     if len(told):

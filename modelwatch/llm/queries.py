@@ -110,7 +110,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(plain, lambda secret: secret.kind == kind)).cast("long")
 
     def listed(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+        return F.array_join(
+            F.transform(found, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ","
+        )
 
     return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -121,7 +123,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A tenth of the documents of 20 words or more, drawn by how much their words resemble the benchmark's."""
+    """A tenth of the documents of 20 words or more, drawn by their likeness to the benchmark's words."""
     documents, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     weights = importance_weights(documents, target, HashedNgrams(longest=1, buckets=10_000))
     return resample(weights, share=0.1, min_words=20, seed=2024).drop("n_words")

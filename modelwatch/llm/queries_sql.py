@@ -47,7 +47,9 @@ BENCHMARK_RESAMPLE = rf"""
 WITH words AS (
     SELECT doc_id, in_target,
         unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
-    FROM (SELECT doc_id, false AS in_target, text FROM documents UNION ALL SELECT NULL, true, text FROM benchmark)
+    FROM (
+        SELECT doc_id, false AS in_target, text FROM documents
+        UNION ALL SELECT NULL, true, text FROM benchmark)
 ), hashed AS (
     FROM words JOIN (SELECT word, {_CRC32_OF_WORD} % 10000 AS bucket FROM (SELECT DISTINCT word FROM words))
         USING (word)
@@ -80,7 +82,8 @@ WITH pieces AS (
     SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS a
     FROM (
         SELECT lang, unnest(flatten([
-            [array_to_string(words[place : place + size - 1], ' ') FOR place IN range(1, len(words) - size + 2)]
+            [array_to_string(words[place : place + size - 1], ' ')
+                FOR place IN range(1, len(words) - size + 2)]
             FOR size IN range(1, 6)])) AS phrase
         FROM pieces)
     GROUP BY lang, phrase HAVING a >= 100

@@ -40,7 +40,9 @@ class Rule:
 
 
 RULES = (
-    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+    Rule(
+        "assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -112,6 +114,8 @@ def redact_secrets(documents: DataFrame, scanner: Scanner = Scanner(), mask: str
     redacted = F.aggregate(
         secrets, nothing, masked_through, lambda done: F.concat(done.text, F.substr(text, done.end + 1))
     )
-    scanned = texts_of(documents, F.struct("*").alias("original")).withColumn("secrets", scanner.findings(text))
+    scanned = texts_of(
+        documents, F.struct("*").alias("original")
+    ).withColumn("secrets", scanner.findings(text))
     row = F.when(F.size(secrets) > 0, original.withField("text", redacted)).otherwise(original)
     return scanned.select(row.alias("row")).select("row.*")

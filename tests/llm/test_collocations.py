@@ -57,7 +57,9 @@ def test_the_index_lists_every_phrase_alike_from_either_side(symbols, longest):
 
 @pytest.mark.parametrize(("longest", "min_count", "percent", "top"), [(5, 2, 100, None), (3, 6, 60, 15)])
 def test_collocations_equal_plain_counting(spark, either_plan, longest, min_count, percent, top):
-    parts = ["New York", "new", "of the", "É", "é", "z", "🙂", "ﬁ", "ha ha ha", "a\x00b", ",", ".\n", "\t", "x\vy"]
+    parts = [
+        "New York", "new", "of the", "É", "é", "z", "🙂", "ﬁ", "ha ha ha", "a\x00b", ",", ".\n", "\t", "x\vy"
+    ]
     chance = random.Random(longest)
     rows = [
         (number, " ".join(chance.choices(parts, k=25)), chance.choice(["en", "en", "und", None, ""]))
@@ -66,7 +68,9 @@ def test_collocations_equal_plain_counting(spark, either_plan, longest, min_coun
     rows += [(doc_id, text, "odd") for doc_id, text in ODD_ROWS]
     options = {"longest": longest, "min_count": min_count, "absorbed_percent": percent, "top": top}
     mined = mine_collocations(documents(spark, rows, WITH_LANGUAGE), shard_bytes=300, **options)
-    assert_rows(mined.drop("left_extensions", "right_extensions"), plain_collocations(rows, *options.values()))
+    assert_rows(
+        mined.drop("left_extensions", "right_extensions"), plain_collocations(rows, *options.values())
+    )
 
 
 def test_a_phrase_that_is_rare_in_every_shard_is_still_counted(spark):

@@ -40,8 +40,12 @@ def plain_resample(rows, target, features, percent, min_words, seed):
     scored = []
     for doc_id, text in rows:
         gains = [math.floor(1000 * math.log((wanted[b] + 1) / (seen[b] + 1) * scale)) for b in buckets(text)]
-        scored.append([doc_id, len(words_in(text)), len(gains), sum(gains), sum(gains) + noise(seed, doc_id), None])
-    eligible = sorted((row for row in scored if row[1] >= min_words), key=lambda r: (-r[4], r[0] is None, r[0] or 0))
+        scored.append(
+            [doc_id, len(words_in(text)), len(gains), sum(gains), sum(gains) + noise(seed, doc_id), None]
+        )
+    eligible = sorted(
+        (row for row in scored if row[1] >= min_words), key=lambda r: (-r[4], r[0] is None, r[0] or 0)
+    )
     for rank, row in enumerate(eligible[: percent * len(eligible) // 100], start=1):
         row[-1] = rank
     return list(map(tuple, scored))
