@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +24,24 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
 
     ``labels`` has ``doc_id`` and ``label``. Rows without an id, or with a label other than 0 or 1,
     are passed over. Each class may fill half of the sample, in the order of its texts' hashes, so a
-    rare class is kept whole and a rerun draws the same. ``weight`` is the number of texts that a
-    drawn one stands for. Equal texts count once per label.
+    rare class is kept whole and a rerun draws the same. A text that would take more than a
+    sixteenth of its class's bytes is never drawn, so that it cannot crowd out the others, and one
+    that no longer fits is passed over for later ones. ``weight`` is the number of texts that a drawn
+    one stands for. Equal texts count once per label.
     """
     texts = with_text_hash(texts_of(documents))
     known = labels.where(F.col("label").isin(*CLASSES)).select("doc_id", F.col("label").cast("int"))
     sizes = texts.select("doc_id", "text_hash", F.octet_length("text").alias("bytes"))
-    pool = settle(
-        sizes.where(F.col("bytes") <= max_bytes // 2).join(known, "doc_id").drop("doc_id").distinct()
-    )
+    pool, room = settle(sizes.join(known, "doc_id").drop("doc_id").distinct()), max_bytes // len(CLASSES)
 
     drawn = []
     for label, available in pool.groupBy("label").count().collect():
-        first = pool.where(F.col("label") == label).orderBy("text_hash").take(max_rows // 2)
-        fitting = sum(total <= max_bytes // 2 for total in accumulate(row.bytes for row in first))
-        drawn += [(row.text_hash, label, available / fitting) for row in first[:fitting]]
+        eligible, fitting, left = (F.col("label") == label) & (F.col("bytes") <= room // 16), [], room
+        for row in pool.where(eligible).orderBy("text_hash").take(max_rows // len(CLASSES)):
+            if row.bytes <= left:
+                fitting.append(row.text_hash)
+                left -= row.bytes
+        drawn += [(text_hash, label, available / len(fitting)) for text_hash in fitting]
     # From Arrow, because a Python list would be read by a further pool of workers on every executor.
     chosen = documents.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(drawn, _DRAWN)))
     sample = texts.join(F.broadcast(chosen), "text_hash").select(*chosen.columns, "text")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.llm import byte_network
 from modelwatch.llm.arrays import word_hashes
-from modelwatch.llm.labelled import training_sample
+from modelwatch.llm.labelled import classify, training_sample
 from modelwatch.llm.quality import fit_quality, score_quality
 from modelwatch.llm.toxicity import VOCABULARY_SIZE, fit_toxicity, score_toxicity, without_toxic
 from tests.building import frame
@@ -82,6 +82,38 @@ def test_the_sample_keeps_its_bounds_and_the_class_shares(spark):
     ]
 
 
+def test_huge_texts_cost_the_sample_no_other_rows(spark):
+    rows = [(number, prose(number, 20)) for number in range(100)]
+    rows += [(100 + number, prose(number, 4_000)) for number in range(8)]
+    labels = frame(spark, LABELS, [(number, 0) for number, _ in rows])
+    sample = training_sample(documents(spark, rows), labels, max_rows=1000, max_bytes=80_000)
+    assert rows_of(sample, "text") == sorted((text,) for _, text in rows[:100])
+
+
+def test_a_score_at_the_cutoff_is_predicted(spark):
+    scored = classify(documents(spark, [(1, "text")]), lambda texts: np.full(len(texts), 0.7), cutoff=0.7)
+    assert rows_of(scored) == [(1, 0.7, 1)]
+
+
+@pytest.mark.parametrize("words", [0, 3, 500, 300_000])
+def test_the_network_equals_one_plain_convolution_of_the_whole_text(words):
+    random = np.random.default_rng(0)
+    shapes = [part.shape for part in byte_network.initial_network(random)]
+    network = byte_network.ByteNetwork(*(random.normal(0, 0.2, shape) for shape in shapes))
+    text, stride = prose(1, words), byte_network.CHUNK_STRIDE
+
+    data = np.frombuffer(text.encode().ljust(byte_network.CHUNK_BYTES, b"\xff"), np.uint8)
+    places = len(data) - byte_network.FILTER_WIDTH + 1
+    starts = [*range(0, places - stride, stride), places - stride]
+    peaks = []
+    for weights in network.filters.transpose(2, 0, 1):
+        response = sum(by_byte[data[shift : shift + places]] for shift, by_byte in enumerate(weights))
+        peaks.append([response[start : start + stride].max() for start in starts])
+    pooled = np.concatenate([np.mean(peaks, axis=1), np.max(peaks, axis=1)])
+    log_odds = np.tanh(pooled @ network.hidden + network.hidden_bias) @ network.output + network.output_bias
+    assert network.probabilities(pa.array([text])) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 @pytest.mark.parametrize("length", [0, 191, 192, 193, 380, 381, 5000])
 def test_chunks_hold_every_place_of_a_filter(length):
     text, width = np.random.default_rng(length).bytes(length), byte_network.FILTER_WIDTH
