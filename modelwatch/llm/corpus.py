@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from modelwatch.sources.tables import spread_small_input
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,10 +51,19 @@ def with_text_hash(texts: DataFrame) -> DataFrame:
 
 def settle(rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
     """``materialize``, and release the shuffle files of that step, which the table makes needless."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, long_rows=long_rows)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the session's, so among threads only the one that switched it on switches it off."""
+    with _SETTING_LOCK:
+        was_off = spark.conf.get(_FREE_SHUFFLES).lower() != "true"
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        if was_off:
+            with _SETTING_LOCK:
+                spark.conf.set(_FREE_SHUFFLES, "false")
