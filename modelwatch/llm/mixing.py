@@ -12,18 +12,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelwatch.functions.values import quoted
 from modelwatch.llm.corpus import WORD, settle, whole_text
 from modelwatch.scaling.joins import join_groups, lookup
 from modelwatch.scaling.ordered import running_totals
 from modelwatch.scaling.scratch import frees_scratch
 
-_IDENTITY = ("doc_id", "source", "text_hash")
+_IDENTITY = ("doc_id", "source", "text_hash", "rest_hash")
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``source``, ``text_hash`` and ``size`` in words: all that planning needs of a row."""
+    """``doc_id``, ``source``, two hashes and ``size`` in words: all that planning needs of a row."""
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    return settle(documents.select(*_identity(), size.alias("size")))
+    return settle(documents.select(*_identity(documents), size.alias("size")))
 
 
 @frees_scratch
@@ -46,7 +47,8 @@ def plan_mix(
     """
     targets = _targets(sizes, schedules, budget, max_epochs)
     draw = {"draw": F.xxhash64(F.lit(seed), "doc_id", "text_hash"), "tie": F.monotonically_increasing_id()}
-    laid_out = running_totals(sizes.withColumns(draw), ["source"], ["draw", "doc_id", "tie"], ["size"])
+    order = ["draw", "doc_id", "rest_hash", "tie"]
+    laid_out = running_totals(sizes.withColumns(draw), ["source"], order, ["size"])
 
     size, target = F.col("size"), F.col("target")
     middles = F.transform(
@@ -64,8 +66,12 @@ def plan_mix(
 
 
 def arrange(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``documents``, each as often as ``plan`` takes it, range-sorted by position."""
-    rows = documents.select(*_identity(), F.struct("*").alias("row"))
+    """The rows of ``documents``, each as often as ``plan`` takes it, range-sorted by position.
+
+    A row keeps all its own columns, also beside one with the same id, source and text. Copies of a
+    row are taken as often as the plan takes them all together, and nulls are values like any other.
+    """
+    rows = documents.select(*_identity(documents), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy(*_IDENTITY).orderBy("text_hash"))
     distinct = rows.withColumn("copy", copy).where("copy = 1")
     placed = plan.select(*_IDENTITY, F.explode("positions").alias("position"))
@@ -98,8 +104,11 @@ def _with_origin(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _identity() -> list[Column]:
-    return [F.col("doc_id"), F.col("source"), F.xxhash64(whole_text()).alias("text_hash")]
+def _identity(documents: DataFrame) -> list[Column]:
+    """What tells a row from all but its copies. The rest goes through JSON, since maps have no hash."""
+    rest = F.to_json(F.struct(*map(quoted, documents.drop("text").columns)))
+    hashes = F.xxhash64(whole_text()).alias("text_hash"), F.xxhash64(rest).alias("rest_hash")
+    return [F.col("doc_id"), F.col("source"), *hashes]
 
 
 def _targets(sizes: DataFrame, schedules: DataFrame, budget: float, max_epochs: int) -> DataFrame:

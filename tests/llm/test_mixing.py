@@ -87,6 +87,13 @@ def test_rows_are_arranged_by_position_with_all_their_columns(spark):
     assert positions == sorted(positions) and not any(position_of.values())
 
 
+def test_rows_that_differ_only_in_a_further_column_keep_it(spark):
+    rows = [(1, prose(0, 200_000), "web", lang) for lang in ("en", "de")]
+    docs = documents(spark, rows, f"{SCHEMA}, lang string")
+    taken = [lang for (lang,) in rows_of(arrange(docs, curriculum(docs)), "lang")]
+    assert len(taken) == 3 and set(taken) == {"en", "de"}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_a_corpus_without_words_gives_nothing(spark, rows):
     assert rows_of(curriculum(documents(spark, rows, SCHEMA)), "target", "taken") == [(0.0, 0)] * len(rows)
