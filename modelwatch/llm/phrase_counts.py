@@ -141,7 +141,8 @@ class _Shard:
 
     def entries(self, longer: Extensions, parent_keys: np.ndarray) -> np.ndarray:
         entries = np.zeros(len(longer.word), _ENTRY)
-        entries["key"] = scramble(parent_keys)[longer.parent] + word_hashes(self.vocabulary)[0][longer.word - 1]
+        word_keys = word_hashes(self.vocabulary)[0]
+        entries["key"] = scramble(parent_keys)[longer.parent] + word_keys[longer.word - 1]
         for name, values in longer.intervals._asdict().items():
             entries[name] = values
         return entries
