@@ -14,6 +14,7 @@ from modelwatch.llm.language_model import ppm_scores, unigram_scores
 from modelwatch.llm.mixing import document_sizes, plan_mix
 from modelwatch.llm.piece_model import read_piece_model
 from modelwatch.llm.quality import fit_quality, score_quality
+from modelwatch.llm.repeated_passages import repeated_passage_spans
 from modelwatch.llm.repeated_spans import remove_spans, repeated_spans
 from modelwatch.llm.secret_scan import RULES, find_secrets
 from modelwatch.llm.sentence_pieces import encode_pieces
@@ -25,6 +26,10 @@ from modelwatch.scaling.scratch import frees_scratch
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# A repeat is a passage if it reaches either length. Over fifty words can be as few as 101 bytes.
+PASSAGE_BYTES = 256
+PASSAGE_WORDS = 51
+
 # Weights at the start, middle and end of training, which sources take in turn. Their means are
 # 5, 2 and 1: the heavy sources lead at first and give way to the light ones.
 SCHEDULES = ([6.0, 5.0, 4.0], [2.0, 2.0, 2.0], [0.5, 1.0, 1.5])
@@ -80,11 +85,18 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
-    documents = read_corpus_table(spark, data_dir, "documents")
-    return remove_spans(documents, repeated_spans(documents)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
-    )
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest.
+
+    Many passages of over fifty words are shorter than that. ``n_passage_bytes`` and ``cleaned_text``
+    give what is cut and what stays if repeats of ``PASSAGE_BYTES`` or ``PASSAGE_WORDS`` go too.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    passages = repeated_passage_spans(documents, min_bytes=PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+    figures = ["n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")]
+    by_bytes = remove_spans(documents, repeated_spans(documents, min_bytes=400))
+    by_both = remove_spans(by_bytes.select("original.*", *figures), passages)
+    further = ["n_removed AS n_passage_bytes", "kept_text AS cleaned_text"]
+    return by_both.selectExpr("original.*", *further).drop("text")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,35 @@ from sentencepiece import SentencePieceProcessor
 
 from modelwatch.llm import queries, queries_sql
 from modelwatch.llm.corpus import tokenizer_file
+from tests.building import land_parquet
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.llm.corpora import prose
 
 
 def table(data_dir, name):
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pandas()
 
 
+def digest(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_repeats_are_reported_by_bytes_and_cleaned_by_words_too(spark, tmp_path):
+    long, short, own = prose(1, 90), " ".join(f"w{number}" for number in range(51)), prose(2, 90)
+    texts = [f"({long})", f"[{long}]", f"({short})", f"[{short}]", own, None]
+    land_parquet(tmp_path / "documents.parquet", {"doc_id": list(range(6)), "text": texts})
+    cut, size = len(long.encode()), len(short)
+    expected = [
+        (0, cut + 2, cut, 1, digest("()"), cut, "()"),
+        (1, cut + 2, cut, 1, digest("[]"), cut, "[]"),
+        (2, size + 2, 0, 0, digest(texts[2]), size, "()"),
+        (3, size + 2, 0, 0, digest(texts[3]), size, "[]"),
+        (4, len(own.encode()), 0, 0, digest(own), 0, own),
+        (5, 0, 0, 0, digest(""), 0, ""),
+    ]
+    assert_rows(queries.repeated_passages(spark, str(tmp_path)), expected)
+
+
 def test_shingle_duplicates_match_their_sql(spark, medium_data):
     assert_matches_sql(
         queries.shingle_duplicates(spark, medium_data), queries_sql.SHINGLE_DUPLICATES, medium_data
@@ -24,9 +46,6 @@ def test_shingle_duplicates_match_their_sql(spark, medium_data):
 
 
 def test_piece_digests_match_the_library(spark, medium_data):
-    def digest(text):
-        return hashlib.sha256(text.encode()).hexdigest()
-
     library, docs = SentencePieceProcessor(
         model_file=tokenizer_file(queries.PIECE_MODEL)
     ), table(medium_data, "documents")
