@@ -14,16 +14,12 @@ from modelwatch.llm.corpus import read_corpus_table, settle, tokenizer_file
 from modelwatch.llm.jaccard_join import near_duplicate_groups, without_near_duplicates
 from modelwatch.llm.mixing import arrange, with_sequence_numbers
 from modelwatch.llm.piece_model import read_piece_model
-from modelwatch.llm.queries import PIECE_MODEL, curriculum, read_labels
+from modelwatch.llm.queries import PASSAGE_BYTES, PASSAGE_WORDS, PIECE_MODEL, curriculum, read_labels
 from modelwatch.llm.repeated_passages import repeated_passage_spans
 from modelwatch.llm.repeated_spans import remove_spans
 from modelwatch.llm.sentence_pieces import encode_pieces
 from modelwatch.llm.toxicity import fit_toxicity, without_toxic
 
-# A repeat is cut if it reaches either length. Over fifty words can be as few as 101 bytes.
-PASSAGE_BYTES = 256
-PASSAGE_WORDS = 51
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows whose text a model, learnt from the labelled ones, does not find toxic."""

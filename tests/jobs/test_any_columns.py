@@ -85,7 +85,8 @@ def test_each_forest_asks_a_file_only_for_its_own_features(spark, tmp_path, outp
     }
     nodes = [*on_feature("Risk", stump("cards", "1")), *on_feature("age", stump("cards", "2")), leaf]
     forests = deliver(tmp_path / "forests", FORESTS, nodes + stump("untested", "1"))
-    land(tmp_path / "in" / "a.csv", "RISK,risk,age,Class", "1,-1,?,1", "-1,1,,0.0", "?,1,1,0", "1,1,1,2", ",,,,")
+    records = ["1,-1,?,1", "-1,1,,0.0", "?,1,1,0", "1,1,1,2", ",,,,"]
+    land(tmp_path / "in" / "a.csv", "RISK,risk,age,Class", *records)
     land_parquet(tmp_path / "in" / "b.parquet", {"Class": [1], "risk": [2.5]})
     land(tmp_path / "in" / "c.csv", "risk,age,class", "1,1,1")
 
