@@ -2,7 +2,7 @@
 
 MLlib cannot load trees from a table, and joining rows to nodes level by level would shuffle every
 row once per tree and level. So Spark picks each row's forest and distributes the rows, and NumPy
-walks the trees for one Arrow batch at a time.
+walks the trees for one Arrow batch at a time. See ``forest_scoring`` for how the two meet.
 """
 
 from __future__ import annotations

@@ -82,7 +82,8 @@ def finite_values(rows: str, keys: str) -> str:
 def compared(baseline: str, current: str, keys: str) -> str:
     """CTEs ending in ``compared``: every statistic per key and ``period`` of the current values.
 
-    Each period simply gets its own copy of the baseline.
+    Each period simply gets its own copy of the baseline. Deviations are taken from the lowest value,
+    since large values that lie close together, such as ids, would cost them digits.
     """
     return f"""
     base_values AS {baseline},
@@ -117,8 +118,10 @@ def compared(baseline: str, current: str, keys: str) -> str:
             CASE WHEN levels = 1 THEN 0 ELSE abs(share_cur - share_base)
                 / sqrt(pooled * (1 - pooled) * (1 / n_base + 1 / n_cur)) END AS z
         FROM steps
-        JOIN (SELECT {keys}, greatest(stddev_pop(x), 0.001) AS scale FROM base_values GROUP BY ALL)
-            USING ({keys})
+        JOIN (
+            SELECT {keys}, greatest(stddev_pop(x - lowest), 0.001) AS scale
+            FROM (SELECT *, min(x) OVER (PARTITION BY {keys}) AS lowest FROM base_values)
+            GROUP BY ALL) USING ({keys})
         GROUP BY {keys}, period, n_base, n_cur)"""
 
 
