@@ -44,7 +44,7 @@ def test_degraded_models_are_refitted_even_if_one_of_them_fails(spark, tmp_path,
         ("unlabelled", "no_action", None, None),
         ("young", "no_action", None, None),
     ]
-    assert result.where("new_roc_auc > 0.95").count() == 1
+    assert result.where("new_roc_auc > 0.95").count() == (1 if is_boosted else 2)
     appended = read_table(spark, f"{output}/history", HISTORY).where("environment = 'staging'")
     assert rows_of(appended, "record_id", "model_name", "model_version") == [(29, "degraded", "retrained")]
     errors = {entry["error"] for entry in json_documents(output, "results")}
