@@ -106,9 +106,13 @@ def fit(
         .setPredictionCol("_class")
     )
     try:
-        return PipelineModel([assembler, classifier.fit(arranged)])
+        fitted = classifier.fit(arranged)
     finally:
         arranged.unpersist()
+    if getattr(fitted, "hasSummary", False):
+        # A summary holds the session, which Spark 4.1 cannot send to tasks once it has observed metrics.
+        fitted._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([assembler, fitted])
 
 
 def model_features(model: Model) -> list[str]:

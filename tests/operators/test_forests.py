@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from modelwatch.operators import forest_scoring, training
@@ -172,6 +173,11 @@ def test_models_learn_and_keep_unscorable_rows(examples, unseen, kind):
     assert all_metrics(scored).first().roc_auc > 0.95
 
 
+def test_a_fresh_model_scores_in_a_session_that_has_observed_metrics(spark, unseen, forest):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert training.score(unseen, forest).where("prediction IS NOT NULL").count() == 200
+
+
 def test_rows_that_kept_their_draw_are_shuffled_once_and_can_be_sampled(examples, monkeypatch):
     seen = []
     monkeypatch.setattr(RandomForestClassifier, "fit", lambda _, rows: seen.append(rows))
