@@ -46,7 +46,10 @@ def test_degraded_models_are_refitted_even_if_one_of_them_fails(spark, tmp_path,
     ]
     assert result.where("new_roc_auc > 0.95").count() == (1 if is_boosted else 2)
     appended = read_table(spark, f"{output}/history", HISTORY).where("environment = 'staging'")
-    assert rows_of(appended, "record_id", "model_name", "model_version") == [(29, "degraded", "retrained")]
+    successes = ["degraded"] if is_boosted else ["cursed", "degraded"]
+    assert rows_of(appended, "record_id", "model_name", "model_version") == [
+        (number, name, "retrained") for number, name in enumerate(successes, start=29)
+    ]
     errors = {entry["error"] for entry in json_documents(output, "results")}
     assert ("made up for the test" in errors) == is_boosted
 
