@@ -6,23 +6,28 @@ out of a single task, its candidates are cut into blocks that are all played at
 guess of the champion it inherits. The guesses are then corrected from the blocks before them, and
 the blocks whose guess was wrong are played again.
 
-A pass settles at least one more block, so the loop ends with the exact sequential result. In
-practice a block's winner hardly depends on whom it inherited, and a few passes suffice.
+Usually a block's winner hardly depends on whom it inherited, and a few passes suffice. But votes
+that go round in a circle would settle only one block per pass. A model that is still open after
+``_GUESSES`` passes is therefore finished by doubling, in logarithmically many. Either way the result
+is exactly the sequential one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelwatch.columns import MODEL
-from modelwatch.scaling.joins import lookup
+from modelwatch.scaling.chains import follow
+from modelwatch.scaling.joins import LookupTable, lookup
 from modelwatch.scaling.scratch import materialize
 from modelwatch.session import min_slice_rows
 
 _BLOCK = [MODEL, "block"]
+_GUESSES = 5
 
 Rule = Callable[[Column, Column], Column]
 
@@ -95,22 +100,120 @@ def _with_inherited(blocks: DataFrame, takes_over: Rule) -> DataFrame:
     if blocks.groupBy(MODEL).count().where(F.col("count") > 1).isEmpty():
         return blocks.withColumn("inherited", F.col("incumbent"))
 
-    stale, previous = F.col("stale"), F.col("inherited.version_no")
-    last_winner = F.try_element_at(_winners(takes_over), F.lit(-1))
-    before = Window.partitionBy(MODEL).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    handed_down = F.coalesce(F.last("last_winner", ignorenulls=True).over(before), "incumbent")
+    stale, previous, handed_down = F.col("stale"), F.col("inherited.version_no"), _handed_down()
+    entries = blocks.select(*_BLOCK, "entries")
     guesses = blocks.select(*_BLOCK, "incumbent").withColumns(
         {"inherited": F.col("incumbent"), "last_winner": F.lit(None), "stale": F.lit(True)}
     )
-    while not guesses.where(stale).isEmpty():
-        replayed = (
-            guesses.where(stale)
-            .join(blocks.select(*_BLOCK, "entries"), _BLOCK)
-            .withColumn("last_winner", last_winner)
-            .drop("entries")
-        )
+    for _ in range(_GUESSES):
+        replayed = _played(guesses.where(stale), entries, takes_over)
         corrected = replayed.unionByName(guesses.where(~stale)).withColumns(
             {"inherited": handed_down, "stale": ~handed_down.version_no.eqNullSafe(previous)}
         )
         guesses = materialize(corrected)
+        if guesses.where(stale).isEmpty():
+            break
+    else:
+        guesses = _settled_by_doubling(guesses, entries, takes_over)
     return blocks.join(guesses.select(*_BLOCK, "inherited"), _BLOCK)
+
+
+def _played(inheritances: DataFrame, entries: DataFrame, takes_over: Rule) -> DataFrame:
+    """Set ``last_winner`` for each block and ``inherited`` champion. It is null if that one stays."""
+    played = inheritances.join(entries, _BLOCK).withColumn("last_winner", _last_winner(takes_over))
+    return played.drop("entries")
+
+
+def _last_winner(takes_over: Rule) -> Column:
+    return F.try_element_at(_winners(takes_over), F.lit(-1))
+
+
+def _handed_down() -> Column:
+    """The latest ``last_winner`` before a block, or else the incumbent. The window sees a row per block."""
+    before = Window.partitionBy(MODEL).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.last("last_winner", ignorenulls=True).over(before), "incumbent")
+
+
+def _settled_by_doubling(guesses: DataFrame, entries: DataFrame, takes_over: Rule) -> DataFrame:
+    """The true ``inherited`` of every block. It is known already up to a model's first stale block."""
+    fronts = LookupTable(
+        guesses.where("stale")
+        .groupBy(MODEL)
+        .agg(F.min_by("inherited", "block").alias("holder"), (F.min("block") - 1).alias("through"))
+    )
+    settled = fronts.attach(guesses, [MODEL], "left").where("through IS NULL OR block <= through")
+    winners = settled.select(*_BLOCK, "last_winner").union(_hand_overs(fronts.rows, entries, takes_over))
+    blocks = guesses.select(*_BLOCK, "incumbent")
+    return blocks.join(winners, _BLOCK, "left").withColumn("inherited", _handed_down())
+
+
+def _hand_overs(fronts: DataFrame, entries: DataFrame, takes_over: Rule) -> DataFrame:
+    """The true ``last_winner`` of each block after the ``fronts`` in which the title changes hands.
+
+    A *reign* says what becomes of a ``holder`` of the title, whoever came before: it has been played
+    ``through`` some block, and if it lost there, ``heir`` left that block as champion. A model's
+    front is its last reign that is known to take place.
+
+    Every pass doubles both the entries per block that are tried as champions and the blocks that an
+    unbeaten holder goes on to play, and then follows the heirs from the front. All possible reigns are
+    complete once that reach covers a whole block and all blocks, which bounds the passes.
+    """
+    reigns, lines, reach = fronts, [], 1
+    node, heir = F.col("holder.version_no").alias("node"), F.col("heir")
+    while True:
+        known = LookupTable(fronts.select(MODEL, F.col("through").alias("settled")))
+        ahead = known.attach(entries, [MODEL]).where("block > settled").drop("settled")
+        if ahead.isEmpty():
+            break
+        possible = known.attach(reigns, [MODEL]).where("through >= settled").drop("settled")
+        reigns = materialize(_furthest(possible, _trial_reigns(ahead, reach, takes_over)))
+        defended = materialize(_defended(reigns.where(heir.isNull()), ahead, reach, takes_over))
+        heirs = defended.where(heir.isNotNull()).select(MODEL, heir.alias("holder"), "through")
+        reigns = materialize(_furthest(reigns, defended, heirs))
+
+        links = reigns.where(heir.isNotNull()).select(MODEL, node, heir.version_no.alias("next"))
+        holders = follow(fronts.select(MODEL, node), links, [MODEL])
+        line = materialize(reigns.select("*", node).join(holders, [MODEL, "node"], "left_semi"))
+        lines.append(line.where(heir.isNotNull()).select(MODEL, "through", heir))
+        fronts, reach = line.where(heir.isNull()), 2 * reach
+    return reduce(DataFrame.union, lines).toDF(*_BLOCK, "last_winner")
+
+
+def _trial_reigns(entries: DataFrame, reach: int, takes_over: Rule) -> DataFrame:
+    """Who leaves each block as champion if one of its first ``reach`` entries takes the title.
+
+    The first half of those were tried by the passes before.
+    """
+    tried = F.slice("entries", reach // 2 + 1, reach - reach // 2)
+    later = F.filter("entries", lambda entry: entry.version_no > F.col("inherited.version_no"))
+    trials = entries.withColumn("inherited", F.explode(tried)).withColumn("entries", later)
+    return trials.select(
+        MODEL,
+        F.coalesce(_last_winner(takes_over), "inherited").alias("holder"),
+        F.col("block").alias("through"),
+        F.lit(None).cast(trials.schema["inherited"].dataType).alias("heir"),
+    )
+
+
+def _defended(reigns: DataFrame, entries: DataFrame, reach: int, takes_over: Rule) -> DataFrame:
+    """Carry reigns on to their first defeat in the next ``reach`` blocks, which are played side by side."""
+    through, holder = F.col("through"), F.col("holder")
+    upcoming = F.explode(F.sequence(through + 1, through + reach)).alias("block")
+    lost_in = F.when(F.col("last_winner").isNotNull(), F.col("block"))
+    return (
+        _played(reigns.select(MODEL, holder.alias("inherited"), upcoming), entries, takes_over)
+        .groupBy(MODEL, "inherited.version_no")
+        .agg(
+            F.any_value("inherited").alias("holder"),
+            F.coalesce(F.min(lost_in), F.max("block")).alias("through"),
+            F.min_by("last_winner", lost_in).alias("heir"),
+        )
+        .drop("version_no")
+    )
+
+
+def _furthest(*reigns: DataFrame) -> DataFrame:
+    """One reign per holder, the one that has been played furthest."""
+    together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), reigns)
+    furthest = F.max_by(F.struct("holder", "through", "heir"), "through").alias("reign")
+    return together.groupBy(MODEL, "holder.version_no").agg(furthest).select(MODEL, "reign.*")
