@@ -20,6 +20,7 @@ from modelwatch.functions.csv_text import field_count, split_fields
 from modelwatch.functions.values import computed_once, quoted
 from modelwatch.scaling.joins import lookup
 from modelwatch.scaling.scratch import materialize
+from modelwatch.sources.listing import reader_below
 
 log = logging.getLogger(__name__)
 
@@ -28,15 +29,21 @@ cloudpickle.register_pickle_by_value(columns)
 
 
 def scan_csv(
-    spark: SparkSession, path: str, declared: Sequence[str], *, keep_broken: bool = False
+    spark: SparkSession,
+    path: str,
+    declared: Sequence[str],
+    *,
+    keep_broken: bool = False,
+    only: Sequence[str] = (),
 ) -> DataFrame:
     """A text column for every name in any header, as ``bind_names`` binds it for that file alone.
 
     A cell is null if it is empty or its line lacks it. A line with more fields than its header is
     an error, and one that repeats the header is skipped with a warning. With ``keep_broken`` either
     is instead a row of nulls, with its text in ``BROKEN_LINE``, a column that exists only then.
+    ``only`` names the files to read, if not all.
     """
-    text = spark.read.text(path)
+    text = reader_below(spark, path).text(list(only)) if only else spark.read.text(path)
     from_folders = text.columns[1:]
     line = F.col("value")
     lines = text.select("*", F.col("_metadata.file_path").alias("_path"), "_metadata.file_block_start")

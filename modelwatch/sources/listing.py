@@ -8,7 +8,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch import filesystem
@@ -42,6 +42,11 @@ def patterns_of(files: DataFrame) -> list[str]:
     return sorted(files.select("pattern").toArrow()["pattern"].to_pylist())
 
 
+def reader_below(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader for single files below a path, which still get the columns that their folders name."""
+    return spark.read.options(**({"basePath": path} if filesystem.is_plain_folder(spark, path) else {}))
+
+
 def hidden_data_files(spark: SparkSession, path: str) -> list[str]:
     """The files that Spark would skip for their names, other than the markers that writers leave."""
     return [file for file in filesystem.hidden_files(spark, path) if not _MARKER.search(file)]

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, NullType, StructType
 
-from modelwatch import filesystem
 from modelwatch.columns import bind_names
 from modelwatch.functions.values import quoted
 from modelwatch.scaling.scratch import materialize
@@ -34,7 +33,7 @@ from modelwatch.sources.file_tasks import (
     UNREADABLE,
     read_footer,
 )
-from modelwatch.sources.listing import list_files
+from modelwatch.sources.listing import list_files, reader_below
 
 _ALL_NULL = NullType().json()
 
@@ -60,19 +59,21 @@ class FileGroup:
         return rows.withColumns(times | blanks)
 
 
-def scan_parquet(spark: SparkSession, path: str, declared: Sequence[str]) -> list[DataFrame]:
+def scan_parquet(
+    spark: SparkSession, path: str, declared: Sequence[str], *, only: Sequence[str] = ()
+) -> list[DataFrame]:
     """The rows at a path, in as few parts as their types allow, with names bound by ``bind_names``.
 
-    A file that is no readable Parquet is an error.
+    ``only`` names the files to read, if not all. A file that is no readable Parquet is an error.
     """
-    if (alike := _scan_if_alike(spark, path, declared)) is not None:
+    reader, paths = (reader_below(spark, path), only) if only else (spark.read, [path])
+    if (alike := _scan_if_alike(reader, paths, declared)) is not None:
         return [alike]
-    footers = read_footers(list_files(spark, [path], recursive=False))
+    footers = read_footers(list_files(spark, paths, recursive=False))
     if other := footers.where(F.col("kind") != PARQUET).first():
         raise ValueError(f"cannot read {other.path}: {other.problem or 'it is no Parquet file'}")
-    options = {"basePath": path} if filesystem.is_plain_folder(spark, path) else {}
     groups = compatible_groups(footers, declared)
-    return [_bound(group.scan(spark.read.options(**options)), group) for group in groups]
+    return [_bound(group.scan(reader_below(spark, path)), group) for group in groups]
 
 
 def read_footers(files: DataFrame) -> DataFrame:
@@ -111,10 +112,12 @@ def compatible_groups(footers: DataFrame, declared: Sequence[str] = ()) -> list[
     return groups
 
 
-def _scan_if_alike(spark: SparkSession, path: str, declared: Sequence[str]) -> DataFrame | None:
+def _scan_if_alike(
+    reader: DataFrameReader, paths: Sequence[str], declared: Sequence[str]
+) -> DataFrame | None:
     """One plain scan, unless the files disagree on a type or two names compete for a column."""
     try:
-        rows = spark.read.parquet(path, mergeSchema=True)
+        rows = reader.parquet(*paths, mergeSchema=True)
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE" in str(error) or "PARQUET_TYPE_ILLEGAL" in str(error):
             return None

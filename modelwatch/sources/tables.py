@@ -19,7 +19,7 @@ from modelwatch.filesystem import child
 from modelwatch.functions.values import as_ddl, quoted
 from modelwatch.sources.csv_files import scan_csv
 from modelwatch.sources.keyed import KeyedTable
-from modelwatch.sources.listing import hidden_data_files, visible_copies
+from modelwatch.sources.listing import hidden_data_files, reader_below, visible_copies
 from modelwatch.sources.parquet_files import scan_parquet
 from modelwatch.sources.schemas import Table
 
@@ -104,6 +104,25 @@ def read_table(
     return conform(rows, table, fill=fill)
 
 
+def read_files(
+    spark: SparkSession, path: str, table: Table, patterns: Sequence[str], hidden: Sequence[str] = ()
+) -> DataFrame:
+    """Exactly the declared columns of some listed files at a path, each read by its own names and types.
+
+    Formats may mix. A file whose extension names none has that of the folder, unless it is
+    ``hidden``: then it is no data, as in ``read_table``. A column that a file lacks is null.
+    """
+    parts = []
+    for kind, files in _by_format(patterns).items():
+        parts += _parts(spark, path, kind or file_format(spark, path), table, keep_broken=False, only=files)
+    for kind, files in _by_format(hidden).items():
+        for root in _copies_below(spark, path, files) if kind else ():
+            parts += _parts(spark, root, kind, table, keep_broken=False)
+    if not parts:
+        return empty_table(spark, table.columns)
+    return conform(_as_one(parts, table), table).select(*table.columns)
+
+
 def conform(rows: DataFrame, table: Table, *, fill: bool = True) -> DataFrame:
     """Give rows a table's column order and types. A cell that cannot be converted becomes null."""
     found = {name.lower(): data_type for name, data_type in rows.dtypes}
@@ -184,16 +203,25 @@ def has_data(spark: SparkSession, path: str) -> bool:
 def _scan(spark: SparkSession, path: str, table: Table, keep_broken: bool) -> DataFrame:
     if table.key and filesystem.exists(spark, child(path, "revision=*")):
         return KeyedTable(path, table.key, empty_table(spark, table.columns), table.hot_keys).read()
-    declared = list(table.columns)
-    match _format_and_roots(spark, path):
-        case "parquet", roots:
-            parts = [part for root in roots for part in scan_parquet(spark, root, declared)]
-        case "json", roots:
-            parts = [spark.read.schema(table.ddl).json(root, mode="FAILFAST") for root in roots]
-        case "csv", roots:
-            parts = [scan_csv(spark, root, declared, keep_broken=keep_broken) for root in roots]
-        case _:
-            raise FileNotFoundError(f"no data files in {path}")
+    kind, roots = _format_and_roots(spark, path)
+    if kind is None:
+        raise FileNotFoundError(f"no data files in {path}")
+    return _as_one([part for root in roots for part in _parts(spark, root, kind, table, keep_broken)], table)
+
+
+def _parts(
+    spark: SparkSession, root: str, kind: str, table: Table, keep_broken: bool, only: Sequence[str] = ()
+) -> list[DataFrame]:
+    """Scans of the files of one format below ``root``, or of ``only`` some of them."""
+    if kind == "parquet":
+        return scan_parquet(spark, root, list(table.columns), only=only)
+    if kind == "csv":
+        return [scan_csv(spark, root, list(table.columns), keep_broken=keep_broken, only=only)]
+    reader = reader_below(spark, root) if only else spark.read
+    return [reader.schema(table.ddl).json(list(only) or root, mode="FAILFAST")]
+
+
+def _as_one(parts: Sequence[DataFrame], table: Table) -> DataFrame:
     return parts[0] if len(parts) == 1 else _united([conform(part, table, fill=False) for part in parts])
 
 
@@ -202,9 +230,24 @@ def _format_and_roots(spark: SparkSession, path: str) -> tuple[str | None, list[
     visible, hidden = file_format(spark, path), _hidden_files(spark, path)
     if not hidden:
         return visible, [path]
-    wanted, depth = visible or min(hidden.values()), filesystem.qualified(spark, path).count("/")
-    folders = {file: file.split("/")[depth + 1 : -1] for file, kind in hidden.items() if kind == wanted}
-    return wanted, [path] * bool(visible) + visible_copies(spark, folders)
+    wanted = visible or min(hidden.values())
+    copies = _copies_below(spark, path, [file for file, kind in hidden.items() if kind == wanted])
+    return wanted, [path] * bool(visible) + copies
+
+
+def _copies_below(spark: SparkSession, path: str, hidden: Sequence[str]) -> list[str]:
+    """``visible_copies`` that lie in the same subfolders as the files do below ``path``."""
+    depth = filesystem.qualified(spark, path).count("/")
+    return visible_copies(spark, {file: file.split("/")[depth + 1 : -1] for file in hidden})
+
+
+def _by_format(files: Sequence[str]) -> dict[str | None, list[str]]:
+    """Files by the format that their extension names, if it names one."""
+    groups = defaultdict(list)
+    for file in files:
+        extension = _EXTENSION.search(file)
+        groups[extension and extension[1]].append(file)
+    return groups
 
 
 def _hidden_files(spark: SparkSession, path: str) -> dict[str, str]:

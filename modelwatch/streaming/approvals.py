@@ -11,7 +11,8 @@ from modelwatch.operators import approvals
 from modelwatch.settings import GatePolicy
 from modelwatch.sources.schemas import DECISIONS, REQUESTS
 from modelwatch.sources.sinks import write_parquet
-from modelwatch.streaming.runtime import DeliveryLog, RunningTable, drain, read_arrivals
+from modelwatch.streaming.landing import Arrivals
+from modelwatch.streaming.runtime import DeliveryLog, RunningTable
 
 _MERGES = {
     **dict.fromkeys((MODEL, "created_at", "last_decision", "last_comment"), F.max),
@@ -35,15 +36,13 @@ def run_approvals_stream(
     end of the run. A decision that ``decision_log`` already has is a repeated delivery, so the
     stream keeps no state. Returns the records that have their request.
     """
-    asked = approvals.submitted(read_arrivals(spark, requests, REQUESTS, max_files))
-    delivered = read_arrivals(spark, decisions, DECISIONS, max_files)
+    events = Arrivals(spark, [(requests, REQUESTS), (decisions, DECISIONS)], max_files, _as_events)
     received = DeliveryLog(spark, child(output, "decision_log"), DECISIONS.columns)
-    events = asked.select("approval_id", MODEL, "created_at").unionByName(
-        delivered.withColumn("verdict", approvals.verdict()), allowMissingColumns=True
-    )
     parts = [F.max(name).alias(name) for name in (MODEL, "created_at")] + approvals.decision_aggregates()
     state = approvals.record_columns(timeout_hours)
-    records = RunningTable(child(output, "approval_records"), events, ["approval_id"], parts, state, _MERGES)
+    records = RunningTable(
+        child(output, "approval_records"), events.nothing(), ["approval_id"], parts, state, _MERGES
+    )
 
     def take_in(arrived: DataFrame, delivery: int) -> None:
         is_decision = F.col("decision_id").isNotNull()
@@ -51,7 +50,12 @@ def run_approvals_stream(
         unseen = valid.join(received.read(before=delivery), "decision_id", "left_anti")
         records.fold(arrived.where(~is_decision).unionByName(unseen, allowMissingColumns=True), delivery)
 
-    drain(events, take_in, output, "approval_records")
+    events.drain(take_in, output, "approval_records")
     requested = records.read().where(F.col(MODEL).isNotNull()).select("approval_id", MODEL, *state)
     write_parquet(approvals.unusable_decisions(received.read(), requested), output, "set_aside")
     return requested
+
+
+def _as_events(requests: DataFrame, decisions: DataFrame) -> DataFrame:
+    asked = approvals.submitted(requests).select("approval_id", MODEL, "created_at")
+    return asked.unionByName(decisions.withColumn("verdict", approvals.verdict()), allowMissingColumns=True)

@@ -13,7 +13,8 @@ from modelwatch.settings import MONITORING_DEGRADATION, DegradationRules
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import HISTORY, METRICS_TYPE
 from modelwatch.sources.tables import empty_table
-from modelwatch.streaming.runtime import DeliveryLog, drain, read_arrivals
+from modelwatch.streaming.landing import Arrivals
+from modelwatch.streaming.runtime import DeliveryLog
 
 _RECORD = {"record_id": "bigint", MODEL: "string", "metrics": METRICS_TYPE}
 _TRIGGER = {
@@ -70,6 +71,5 @@ def run_degradation_stream(
         triggers.upsert(judged.where(stands).unionByName(withdrawn), delivery)
         recent.upsert(latest_records(records, degradation.lookback), delivery)
 
-    arrivals = read_arrivals(spark, history, HISTORY, max_files).select(*_RECORD)
-    drain(arrivals, judge, output, "degradation")
+    Arrivals(spark, [(history, HISTORY)], max_files).drain(judge, output, "degradation")
     return triggers.read().where(stands).drop("status")

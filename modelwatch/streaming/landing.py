@@ -1,30 +1,67 @@
-"""A stream of the files that land in a folder, whatever their names.
+"""Streams of the files that land in a folder, whatever their names, columns and types.
 
-Spark's file source never sees a file whose name begins with ``_`` or ``.``. So this source lists the
-folder itself, and appends what is new to a ledger, in pages of bounded length. The stream reads the
-ledger a page at a time, which makes its checkpoint an offset into that listing: a file is entered
-once, and its page is handled once, wherever a run is stopped.
+Spark's file source never sees a file whose name begins with ``_`` or ``.``, and reads all others by one
+schema. So this source lists the folder itself, and appends what is new to a ledger, oldest first, in
+pages of bounded length. The stream reads the ledger a page at a time, which makes its checkpoint an
+offset into that listing: a file is entered once, and its page is handled once, wherever a run is stopped.
+
+A stream's ledger is the output ``arrivals/<name>``. A file is known by its path, so it must be complete
+when it lands, and is not taken again if it is overwritten.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.filesystem import child, exists, require_path
+from modelwatch.scaling.scratch import scratch_scope
 from modelwatch.sources.listing import hidden_data_files, list_files
-from modelwatch.sources.tables import literal_rows
+from modelwatch.sources.schemas import Table
+from modelwatch.sources.tables import empty_table, literal_rows, read_files
 from modelwatch.sources.uploads import visible_uploads
-from modelwatch.streaming.runtime import drain, file_reader
 
-# A hidden file has no pattern, since no reader would accept one.
-_LEDGER = "path string, pattern string"
+# ``source`` is the place of a file's folder among those of its stream. A hidden file has no pattern,
+# since no reader would accept one.
+_LEDGER = "source int, path string, pattern string"
 _FILES_PER_PAGE = 10_000
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """The rows of the files that land at the paths of some tables, ``max_files`` files at a time.
+
+    Parquet, CSV and JSON may mix, and each file is read by its own names and types. ``shape`` makes
+    one micro-batch out of the new rows of each source, which have exactly their declared columns.
+    """
+
+    spark: SparkSession
+    sources: Sequence[tuple[str, Table]]
+    max_files: int | None = None
+    shape: Callable[..., DataFrame] = lambda rows: rows
+
+    def nothing(self) -> DataFrame:
+        """A micro-batch without rows."""
+        return self.shape(*(empty_table(self.spark, table.columns) for _, table in self.sources))
+
+    def drain(self, handle: Callable[[DataFrame, int], None], output: str, name: str) -> None:
+        """Pass each new micro-batch and its number to ``handle``, and return when none is left."""
+
+        def handle_rows(landed: list[_Landed], delivery: int) -> None:
+            tables = [
+                read_files(self.spark, path, table, files.patterns, files.hidden)
+                for (path, table), files in zip(self.sources, landed, strict=True)
+            ]
+            handle(self.shape(*tables), delivery)
+
+        _drain(self.spark, [path for path, _ in self.sources], handle_rows, output, name, self.max_files)
+
+
 def drain_landing_folder(
     spark: SparkSession,
     folder: str,
@@ -33,32 +70,67 @@ def drain_landing_folder(
     name: str,
     max_files: int | None = None,
 ) -> None:
-    """Pass the new files to ``handle`` as paths that readers accept, at most ``max_files`` at a time.
+    """Pass new uploads to ``handle`` as paths that readers accept, at most ``max_files`` at a time."""
+
+    def handle_paths(landed: list[_Landed], delivery: int) -> None:
+        (files,) = landed
+        handle([*files.patterns, *visible_uploads(spark, files.hidden)], delivery)
+
+    _drain(spark, [folder], handle_paths, output, name, max_files)
 
-    The ledger is the output ``arrivals``. A file is known by its path, so it must be complete when it
-    lands, and is not taken again if it is overwritten.
-    """
-    require_path(spark, folder)
-    ledger = child(output, "arrivals")
-    _enter_new_files(spark, folder, ledger, max_files or _FILES_PER_PAGE)
+
+@dataclass(frozen=True)
+class _Landed:
+    """The files of one folder on one page of the ledger."""
+
+    patterns: list[str] = field(default_factory=list)
+    hidden: list[str] = field(default_factory=list)
+
+
+def _drain(
+    spark: SparkSession,
+    folders: Sequence[str],
+    handle: Callable[[list[_Landed], int], None],
+    output: str,
+    name: str,
+    max_files: int | None,
+) -> None:
+    ledger, checkpoint = child(output, "arrivals", name), child(output, "checkpoints", name)
+    if exists(spark, child(checkpoint, "offsets", "[0-9]*")) and not exists(spark, ledger):
+        raise FileNotFoundError(f"{checkpoint} has no ledger at {ledger}, so files would count twice")
+    _enter_new_files(spark, folders, ledger, max_files or _FILES_PER_PAGE)
+    if not exists(spark, ledger):
+        return
 
     def handle_page(page: DataFrame, delivery: int) -> None:
-        files = page.collect()
-        copies = visible_uploads(spark, [file.path for file in files if file.pattern is None])
-        handle([*(file.pattern for file in files if file.pattern), *copies], delivery)
+        landed = [_Landed() for _ in folders]
+        for source, path, pattern in page.collect():
+            (landed[source].patterns if pattern else landed[source].hidden).append(pattern or path)
+        with scratch_scope(spark):
+            handle(landed, delivery)
 
-    if exists(spark, ledger):
-        pages = file_reader(spark, max_files=1).schema(_LEDGER).parquet(ledger, recursiveFileLookup=True)
-        drain(pages, handle_page, output, name)
+    # By default Spark ignores a new file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=1)
+    pages = reader.schema(_LEDGER).parquet(ledger, recursiveFileLookup=True)
+    writer = pages.writeStream.foreachBatch(handle_page).trigger(availableNow=True)
+    writer.start(checkpointLocation=checkpoint).awaitTermination()
 
 
-def _enter_new_files(spark: SparkSession, folder: str, ledger: str, per_page: int) -> None:
-    hidden = literal_rows(spark, [{"path": f} for f in hidden_data_files(spark, folder)], {"path": "string"})
-    new = list_files(spark, [folder]).unionByName(hidden, allowMissingColumns=True)
+def _enter_new_files(spark: SparkSession, folders: Sequence[str], ledger: str, per_page: int) -> None:
+    listings = [_listing(spark, path).withColumn("source", F.lit(at)) for at, path in enumerate(folders)]
+    new = reduce(DataFrame.union, listings)
     if exists(spark, ledger):
         known = spark.read.schema(_LEDGER).parquet(ledger, recursiveFileLookup=True)
-        new = new.join(known, "path", "left_anti")
+        new = new.join(known, ["source", "path"], "left_anti")
     if not new.isEmpty():
+        # Pages are handled in the order in which they were written, so one task writes them.
+        oldest_first = new.repartition(1).sortWithinPartitions(F.asc_nulls_last("modified"), "path")
+        writer = oldest_first.select("source", "path", "pattern").write.option("maxRecordsPerFile", per_page)
         # A folder of its own, so that what a stopped listing left unfinished is never committed with it.
-        oldest_first = new.orderBy(F.asc_nulls_last("modified"), "path").select("path", "pattern")
-        oldest_first.write.option("maxRecordsPerFile", per_page).parquet(child(ledger, uuid.uuid4().hex))
+        writer.parquet(child(ledger, uuid.uuid4().hex))
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    require_path(spark, folder)
+    hidden = literal_rows(spark, [{"path": f} for f in hidden_data_files(spark, folder)], {"path": "string"})
+    return list_files(spark, [folder]).unionByName(hidden, allowMissingColumns=True)

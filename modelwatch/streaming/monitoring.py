@@ -24,7 +24,8 @@ from modelwatch.settings import DriftRules, GatePolicy
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import HOLDOUT, SCORED
 from modelwatch.sources.tables import empty_table, read_table
-from modelwatch.streaming.runtime import DeliveryLog, RunningTable, drain, read_arrivals
+from modelwatch.streaming.landing import Arrivals
+from modelwatch.streaming.runtime import DeliveryLog, RunningTable
 
 _WINDOW = {MODEL: "string", "window_start": "timestamp_ntz"}
 _DRIFT_REPORT = {
@@ -39,11 +40,11 @@ def run_statistics_stream(
     spark: SparkSession, scored: str, output: str, window_hours: int = 6, max_files: int | None = None
 ) -> DataFrame:
     """Keep prediction and data quality statistics per model and window in ``windows``."""
-    rows = _windowed(read_arrivals(spark, scored, SCORED, max_files), window_hours)
+    arrivals = Arrivals(spark, [(scored, SCORED)], max_files, lambda rows: _windowed(rows, window_hours))
     windows = RunningTable(
-        child(output, "windows"), rows, [*_WINDOW], scoring_sums(FEATURES), scoring_rates()
+        child(output, "windows"), arrivals.nothing(), [*_WINDOW], scoring_sums(FEATURES), scoring_rates()
     )
-    drain(rows, windows.fold, output, "windows")
+    arrivals.drain(windows.fold, output, "windows")
     return windows.read().select(*_WINDOW, *STATISTICS)
 
 
@@ -56,11 +57,14 @@ def run_metrics_stream(
 ) -> DataFrame:
     """Keep each served version's metrics over all its rows, and its verdict, in ``metrics``."""
     key, metrics = [MODEL, VERSION], core_metrics()
-    rows = read_arrivals(spark, scored, SCORED, max_files).where(is_binary(LABEL, PREDICTION))
+    labelled = is_binary(LABEL, PREDICTION)
+    arrivals = Arrivals(spark, [(scored, SCORED)], max_files, lambda rows: rows.where(labelled))
     parts = [*outcome_counts(), F.max("scored_at").alias("last_scored_at")]
     derived = {**metrics, "passed": meets_minimums(metrics, policy)}
-    running = RunningTable(child(output, "metrics"), rows, key, parts, derived, {"last_scored_at": F.max})
-    drain(rows.select(*key, LABEL, PREDICTION, "scored_at"), running.fold, output, "metrics")
+    running = RunningTable(
+        child(output, "metrics"), arrivals.nothing(), key, parts, derived, {"last_scored_at": F.max}
+    )
+    arrivals.drain(running.fold, output, "metrics")
     return running.read().select(*key, *OUTCOMES, *CORE_METRICS, "passed", "last_scored_at")
 
 
@@ -85,7 +89,8 @@ def run_drift_stream(
     reports = KeyedTable(child(output, "drift"), list(_WINDOW), empty_table(spark, _DRIFT_REPORT))
 
     def revise(rows: DataFrame, delivery: int) -> None:
-        arrived = archive.append(rows.hint("rebalance", "day"), delivery)
+        dated = rows.withColumn("day", F.col("window_start").cast("date")).select(*columns)
+        arrived = archive.append(dated.hint("rebalance", "day"), delivery)
         touched = LookupTable(arrived.select(*_WINDOW).distinct())
         days = touched.rows.select(F.col("window_start").cast("date")).distinct()
         on_those_days = archive.read().where(F.col("day").isin([day for (day,) in days.collect()]))
@@ -98,9 +103,8 @@ def run_drift_stream(
         judged = drift.judge_features(compared, drift_rules)
         reports.upsert(drift.dataset_drift(judged, list(_WINDOW), drift_rules), delivery)
 
-    rows = _windowed(read_arrivals(spark, scored, SCORED, max_files), window_hours)
-    dated = rows.withColumn("day", F.col("window_start").cast("date")).select(*columns)
-    drain(dated, revise, output, "drift")
+    arrivals = Arrivals(spark, [(scored, SCORED)], max_files, lambda rows: _windowed(rows, window_hours))
+    arrivals.drain(revise, output, "drift")
     return reports.read()
 
 

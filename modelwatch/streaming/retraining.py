@@ -30,7 +30,8 @@ from modelwatch.settings import (
 from modelwatch.sources.keyed import KeyedTable
 from modelwatch.sources.schemas import BATCHES, FORESTS, HISTORY, HOLDOUT, REGISTRY, SCORED, TAGS_TYPE
 from modelwatch.sources.tables import empty_table, read_table, stored_copy
-from modelwatch.streaming.runtime import DeliveryLog, drain, read_arrivals
+from modelwatch.streaming.landing import Arrivals
+from modelwatch.streaming.runtime import DeliveryLog
 from modelwatch.streaming.scoring import scored_log
 
 _JOURNAL = {
@@ -100,8 +101,10 @@ def run_retraining_stream(
     )
     day = F.col("received_at").cast("date")
     period_start = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(period_days)))
-    arrivals = read_arrivals(spark, batches, BATCHES, max_files)
-    drain(arrivals.withColumn("period_start", period_start), loop.work_off, output, "retraining")
+    arrivals = Arrivals(
+        spark, [(batches, BATCHES)], max_files, lambda rows: rows.withColumn("period_start", period_start)
+    )
+    arrivals.drain(loop.work_off, output, "retraining")
     return loop.journal.read().drop("delivery")
 
 

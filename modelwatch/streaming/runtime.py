@@ -1,4 +1,4 @@
-"""What all streams share: a file source, a run to the end of the input, and two kinds of sink."""
+"""The two kinds of sink that streams share. In either, a replayed micro-batch counts once."""
 
 from __future__ import annotations
 
@@ -7,50 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from modelwatch import filesystem
 from modelwatch.filesystem import child
-from modelwatch.scaling.scratch import materialize, scratch_scope
+from modelwatch.scaling.scratch import materialize
 from modelwatch.sources.keyed import KeyedTable
-from modelwatch.sources.schemas import Table
 from modelwatch.sources.sinks import write_parquet
-from modelwatch.sources.tables import empty_table, file_format
-
-
-def file_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    # By default Spark ignores a new file that is dated a week before the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
-
-
-def watched_path(spark: SparkSession, path: str) -> str:
-    """A file source wants a folder or a pattern, so a single file is named by a pattern."""
-    filesystem.require_path(spark, path)
-    if filesystem.is_folder(spark, path):
-        return str(path)
-    folder, slash, name = str(path).rpartition("/")
-    return f"{folder}{slash}{{{name}}}"
-
-
-def read_arrivals(
-    spark: SparkSession, path: str, table: Table, max_files: int | None = None
-) -> DataFrame:
-    """A stream of a table's files in its declared schema. CSV must have exactly those columns."""
-    reader = file_reader(spark, max_files).schema(table.ddl)
-    reader.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    return reader.load(watched_path(spark, path), file_format(spark, path) or "parquet")
-
-
-def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, name: str) -> None:
-    """Pass each new micro-batch and its number to ``handle``, and return when none is left."""
-
-    def handle_and_tidy(rows: DataFrame, delivery: int) -> None:
-        with scratch_scope(rows.sparkSession):
-            handle(rows, delivery)
-
-    writer = stream.writeStream.foreachBatch(handle_and_tidy).trigger(availableNow=True)
-    writer.start(checkpointLocation=child(output, "checkpoints", name)).awaitTermination()
+from modelwatch.sources.tables import empty_table
 
 
 class RunningTable:
@@ -60,7 +23,7 @@ class RunningTable:
     Here the table is the only state: a group that no row touches costs no memory, and a row counts
     however late it comes. A replayed micro-batch finds its revision written and adds nothing.
 
-    ``parts`` are aggregates over the rows of ``stream``. Two values of one are added, unless ``merges``
+    ``parts`` are aggregates over rows like ``stream``'s. Two values of one are added, unless ``merges``
     names another aggregate for it. The ``derived`` columns are computed from the merged parts.
     """
 

@@ -12,7 +12,8 @@ from modelwatch.operators.timeline import serving_versions_at
 from modelwatch.scaling.joins import LookupTable
 from modelwatch.sources.schemas import BATCHES, DECISIONS, FORESTS, REGISTRY, REQUESTS
 from modelwatch.sources.tables import read_table
-from modelwatch.streaming.runtime import DeliveryLog, drain, read_arrivals
+from modelwatch.streaming.landing import Arrivals
+from modelwatch.streaming.runtime import DeliveryLog
 
 
 def scored_log(spark: SparkSession, output: str) -> DeliveryLog:
@@ -40,7 +41,7 @@ def run_scoring_stream(
     def score(rows: DataFrame, delivery: int) -> None:
         scored.append(score_as_served(rows, serving, stored), delivery)
 
-    drain(read_arrivals(spark, batches, BATCHES, max_files), score, output, "scoring")
+    Arrivals(spark, [(batches, BATCHES)], max_files).drain(score, output, "scoring")
     return scored.read()
 
 
@@ -74,5 +75,5 @@ def run_champion_swap_stream(
         serving = LookupTable(serving_versions_at(rows, "received_at", versions, outcomes, stored))
         scored.append(score_as_served(rows, serving, stored, [MODEL, "received_at"]), delivery)
 
-    drain(read_arrivals(spark, batches, BATCHES, max_files), score, output, "champion_swap")
+    Arrivals(spark, [(batches, BATCHES)], max_files).drain(score, output, "champion_swap")
     return scored.read()
