@@ -11,8 +11,10 @@ Copied texts and boilerplate therefore count once, however often they occur.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,15 +28,26 @@ from modelwatch.llm.corpus import settle
 from modelwatch.llm.labelled import classify, logistic, text_score, training_sample
 from modelwatch.scaling.scratch import scratch_scope
 
-DISCOUNT = 2.0
-# A class keeps what it has beyond this many times the rate of the other class.
-CONTRAST = 3.0
 # Unseen words share their probability as if the language had this many.
 VOCABULARY_SIZE = 1_000_000
 
 _START = 0
-# Added to a text's length, so that one word in a very short text does not decide alone.
-_NEUTRAL_WORDS = 20
+
+
+class Smoothing(NamedTuple):
+    """How counts become evidence.
+
+    Every count loses ``discount``. A class keeps what it has beyond ``contrast`` times the rate of the
+    other class. ``neutral_words`` are added to a text's length, so that one word in a very short
+    text does not decide alone.
+    """
+
+    discount: float
+    contrast: float
+    neutral_words: int
+
+
+SMOOTHINGS = tuple(starmap(Smoothing, product((2.0, 4.0), (1.0, 2.0, 4.0, 8.0), (4, 16, 64))))
 
 
 @dataclass(frozen=True)
@@ -57,16 +70,21 @@ class ClassModels:
 
     words: Order
     pairs: Order
+    smoothing: Smoothing
 
     def word_probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
         alone = self.words.interpolate(np.full_like(words, _START), words, 1 / VOCABULARY_SIZE)
         return self.pairs.interpolate(previous, words, alone)
 
+    def log_ratios(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The toxic log-likelihood less the ordinary one, for texts that have ``counts`` of the words."""
+        ordinary, toxic = self.word_probabilities(_previous(words, counts), words).T
+        return group_sums(np.log(toxic / ordinary), counts)
+
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Each text's toxic log-likelihood less its ordinary one, per word."""
+        """Each text's log ratio per word."""
         words, counts = _words(texts)
-        ordinary, toxic = self.word_probabilities(_previous(words, counts), words).T
-        return group_sums(np.log(toxic / ordinary), counts) / (counts + _NEUTRAL_WORDS)
+        return self.log_ratios(words, counts) / (counts + self.smoothing.neutral_words)
 
 
 @dataclass(frozen=True)
@@ -82,26 +100,28 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, *, max_rows: int = 20_000, max_bytes: int = 32 * 1024**2
+    documents: DataFrame,
+    labels: DataFrame,
+    *,
+    max_rows: int = 20_000,
+    max_bytes: int = 32 * 1024**2,
+    smoothings: Sequence[Smoothing] = SMOOTHINGS,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for toxic), on a bounded ``training_sample``.
 
-    ``max_bytes`` also bounds the model, which has at most one entry for every three sampled words
-    at each length. Probabilities are calibrated on a third of the sample, with models fitted to
-    the rest. With one class or no labels at all, every text gets the same score.
+    ``max_bytes`` also bounds the model, which has an entry only for what is counted more often than
+    the discount. A third of the sample is set aside from trial models, to choose among ``smoothings``
+    and to calibrate the probabilities. With one class or no labels at all, every text gets the same score.
     """
+    least = min(smoothing.discount for smoothing in smoothings)
     with scratch_scope(documents.sparkSession):
         sample = training_sample(documents, labels, max_rows, max_bytes)
         set_aside = F.pmod("text_hash", F.lit(3)) == 0
-        trial = _fit_classes(sample.where(~set_aside))
         unseen = sample.where(set_aside).toArrow().sort_by(
             [("text_hash", "ascending"), ("label", "ascending")]
         )
-        evidence = [trial.evidence(batch["text"]) for batch in small_batches(unseen.to_batches())]
-        line = _calibrate(
-            np.concatenate([[], *evidence]), unseen["label"].to_numpy(), unseen["weight"].to_numpy()
-        )
-        return ToxicityModel(_fit_classes(sample), *line)
+        _, smoothing, line = min(_trials(_count(sample.where(~set_aside), least), unseen, smoothings))
+        return ToxicityModel(_class_models(_count(sample, least), smoothing), *line)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *, cutoff: float = 0.5) -> DataFrame:
@@ -117,7 +137,26 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, *, cutoff: float =
     return documents.where(text_score(model.probabilities) < cutoff)
 
 
-def _fit_classes(sample: DataFrame) -> ClassModels:
+def _trials(
+    counts: Sequence[pd.DataFrame], unseen: pa.Table, smoothings: Sequence[Smoothing]
+) -> Iterator[tuple[float, Smoothing, tuple[float, float]]]:
+    """Each smoothing's log loss on the ``unseen`` rows, the smoothing, and the line that calibrates it."""
+    batches = [_words(batch["text"]) for batch in small_batches(unseen.to_batches())]
+    lengths = np.concatenate([[], *(sizes for _, sizes in batches)])
+    labels, weights, ratios = unseen["label"].to_numpy(), unseen["weight"].to_numpy(), {}
+    for smoothing in smoothings:
+        estimate = smoothing.discount, smoothing.contrast
+        if estimate not in ratios:
+            models = _class_models(counts, smoothing)
+            ratios[estimate] = np.concatenate([[], *starmap(models.log_ratios, batches)])
+        evidence = ratios[estimate] / (lengths + smoothing.neutral_words)
+        slope, intercept = _calibrate(evidence, labels, weights)
+        losses = np.logaddexp(0, (1 - 2 * labels) * (slope * evidence + intercept))
+        yield float(weights @ losses), smoothing, (slope, intercept)
+
+
+def _count(sample: DataFrame, discount: float) -> list[pd.DataFrame]:
+    """The continuation counts of words and of pairs, by class."""
     triples = sample.select("label", "text").mapInArrow(
         _triples, "label int, before long, context long, word long"
     )
@@ -130,16 +169,27 @@ def _fit_classes(sample: DataFrame) -> ClassModels:
     words = pairs.groupBy(F.lit(_START).cast("long").alias("context"), "word").agg(
         *(F.count_if(F.col(name) > 0).alias(name) for name in ("ordinary", "toxic"))
     )
-    return ClassModels(_estimate(words), _estimate(pairs))
+    # Stored, the constant context of the words is joined by hash and not in a nested loop.
+    return [_surviving(settle(words), discount), _surviving(pairs, discount)]
 
 
-def _estimate(counts: DataFrame) -> Order:
-    """Discount the counts of one length. Entries that the discount wipes out never leave the cluster."""
+def _surviving(counts: DataFrame, discount: float) -> pd.DataFrame:
+    """Entries with the totals of their context. Those that the discount wipes out never leave the cluster."""
     by_context = counts.groupBy("context").agg(
         F.sum("ordinary").alias("all_ordinary"), F.sum("toxic").alias("all_toxic")
     )
-    surviving = counts.where(F.col("ordinary") + F.col("toxic") > DISCOUNT).join(by_context, "context")
-    entries = surviving.toArrow().to_pandas().sort_values(["context", "word"])
+    surviving = counts.where(F.col("ordinary") + F.col("toxic") > discount).join(by_context, "context")
+    return surviving.toArrow().to_pandas().sort_values(["context", "word"])
+
+
+def _class_models(counts: Sequence[pd.DataFrame], smoothing: Smoothing) -> ClassModels:
+    words, pairs = (_estimate(entries, smoothing.discount, smoothing.contrast) for entries in counts)
+    return ClassModels(words, pairs, smoothing)
+
+
+def _estimate(entries: pd.DataFrame, discount: float, contrast: float) -> Order:
+    """Discount the counts of one length."""
+    entries = entries[entries["ordinary"] + entries["toxic"] > discount]
     seen = entries[["ordinary", "toxic"]].to_numpy(float)
     totals = entries[["all_ordinary", "all_toxic"]].to_numpy(float)
     context_of, contexts = pd.factorize(entries["context"])
@@ -149,12 +199,12 @@ def _estimate(counts: DataFrame) -> Order:
 
     # One is added to the other class's count, since a small class misses most expressions by chance.
     expected = ((seen + 1) / np.maximum(totals, 1))[:, ::-1] * totals
-    kept = np.maximum(seen - DISCOUNT - CONTRAST * expected, 0)
+    kept = np.maximum(seen - discount - contrast * expected, 0)
     own = kept / np.maximum(totals, 1)
     past_own = 1 - context_sums(own)
 
     shared_totals = (totals - context_sums(kept)[context_of]).sum(axis=1, keepdims=True)
-    shared = np.maximum((seen - kept).sum(axis=1, keepdims=True) - DISCOUNT, 0) / shared_totals
+    shared = np.maximum((seen - kept).sum(axis=1, keepdims=True) - discount, 0) / shared_totals
     return Order(
         entries=pd.Index(_entry_keys(entries["context"].to_numpy(), entries["word"].to_numpy())),
         probabilities=np.vstack([own + past_own[context_of] * shared, [0, 0]]),
