@@ -12,19 +12,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from modelwatch.llm.arrays import NOT_SPACE, byte_view, small_batches
 from modelwatch.llm.corpus import settle, texts_of
 from modelwatch.llm.repeated_spans import as_bytes, merge_spans, repeated_spans
-from modelwatch.scaling.joins import salted_join
+from modelwatch.scaling.joins import LookupTable, salted_join
+from modelwatch.scaling.ordered import SAMPLES_PER_SLICE, numbered
 from modelwatch.scaling.scratch import frees_scratch
+from modelwatch.session import min_slice_rows
 
 _TEXT = ["doc_id", "text_hash"]
 # The hash of a core, and the bytes on either side of it, read outwards up to the next word.
-_CONTEXT = ["core", "before", "after"]
+_SIDES = ["before", "after"]
+_CONTEXT = ["core", *_SIDES]
 _CORES_AT_ONCE = 2**14
 
 
@@ -96,22 +99,47 @@ def _repeated_contexts(cores: DataFrame) -> DataFrame:
     """Each distinct context of a core that occurs twice, with the bytes it shares on either side.
 
     On each side, the occurrence that agrees longest is a neighbour in the order of that side's bytes.
+    The contexts of a crowded core are ordered in blocks. A sample says which cores those are, which
+    affects only the balance.
     """
-    contexts = (
-        cores.groupBy(*_CONTEXT)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("uses", F.sum("copies").over(Window.partitionBy("core")))
-        .where("uses > 1")
-    )
-    for side in ("before", "after"):
-        own, in_order = F.col(side), Window.partitionBy("core").orderBy(side)
-        neighbours = {"lower": F.lag(own).over(in_order), "higher": F.lead(own).over(in_order)}
-        nearest = F.greatest(*(_common_length(own, F.col(name)) for name in neighbours))
-        shared = F.when(F.col("copies") > 1, F.length(own)).otherwise(nearest)
-        contexts = contexts.withColumns(neighbours).withColumn(f"shared_{side}", shared)
+    room = min_slice_rows(cores.sparkSession)
+    step = min(room, SAMPLES_PER_SLICE)
+    sampled = cores.sample(step / room, seed=0).select(*_CONTEXT).distinct().groupBy("core").count()
+    crowded = LookupTable(sampled.where(F.col("count") > step).select("core"))
+    contexts = cores.groupBy(*_CONTEXT).agg(F.count("*").alias("copies"))
+    if crowded.count == 0:
+        return _compared_by_core(contexts)
+    contexts = settle(contexts)
+    usual, crowd = (crowded.attach(contexts, ["core"], how) for how in ("left_anti", "left_semi"))
+    return _compared_by_core(usual).union(_compared_in_blocks(crowd, room))
+
+
+def _compared_by_core(contexts: DataFrame) -> DataFrame:
+    contexts = contexts.withColumn("uses", F.sum("copies").over(Window.partitionBy("core"))).where("uses > 1")
+    for side in _SIDES:
+        contexts = _with_shared(contexts, side, Window.partitionBy("core").orderBy(side))
+    return contexts.select(*_CONTEXT, "shared_before", "shared_after")
+
+
+def _compared_in_blocks(contexts: DataFrame, size: int) -> DataFrame:
+    """A block of ``size`` consecutive contexts borrows one neighbour from the block on either side."""
+    lower, home, higher = (F.floor((F.col("place") + shift) / size) for shift in (-1, 0, 1))
+    blocks = F.explode(F.array_distinct(F.array(lower, home, higher)))
+    for side in _SIDES:
+        dealt = numbered(contexts, ["core"], [side], "place").withColumn("block", blocks)
+        compared = _with_shared(dealt, side, Window.partitionBy("core", "block").orderBy("place"))
+        contexts = compared.where(F.col("block") == home).drop("place", "block")
     return contexts.select(*_CONTEXT, "shared_before", "shared_after")
 
 
+def _with_shared(contexts: DataFrame, side: str, in_order: WindowSpec) -> DataFrame:
+    own = F.col(side)
+    neighbours = {"lower": F.lag(own).over(in_order), "higher": F.lead(own).over(in_order)}
+    nearest = F.greatest(*(_common_length(own, F.col(name)) for name in neighbours))
+    shared = F.when(F.col("copies") > 1, F.length(own)).otherwise(nearest)
+    return contexts.withColumns(neighbours).withColumn(f"shared_{side}", shared).drop(*neighbours)
+
+
 def _common_length(one: Column, other: Column) -> Column:
     """The length of the common prefix, or null if either is null."""
     sizes = F.sequence(F.lit(0), F.length(one))

@@ -5,7 +5,9 @@ import pytest
 
 from modelwatch.llm.repeated_passages import repeated_passage_spans
 from modelwatch.llm.repeated_spans import remove_spans
+from modelwatch.session import MIN_SLICE_ROWS
 from tests.comparing import assert_rows
+from tests.conftest import session_settings
 from tests.llm.corpora import ODD_ROWS, documents
 
 
@@ -38,6 +40,17 @@ def test_removal_equals_counting_all_strings(spark):
     assert_rows(cut.select("doc_id", "kept_bytes"), [(row[0], rest) for row, rest in zip(rows, kept)])
 
 
+def test_a_passage_in_very_many_contexts_is_compared_in_blocks(spark):
+    chance = random.Random(1)
+    edges = [["".join(chance.choices("xyz", k=5)) for _ in range(2)] for _ in range(150)]
+    texts = [f"{before}a b c d{after}" for before, after in edges] + ["p q r s", "(p q r s)"]
+    docs = documents(spark, enumerate(texts))
+    with session_settings(spark, {MIN_SLICE_ROWS: 8}):
+        cut = remove_spans(docs, repeated_passage_spans(docs, min_bytes=40, min_words=4))
+    kept = kept_bytes([text.encode() for text in texts], 40, 4)
+    assert_rows(cut.select("doc_id", "kept_bytes"), list(enumerate(kept)))
+
+
 def test_bad_word_count(spark):
     with pytest.raises(ValueError, match="at least 2"):
         repeated_passage_spans(documents(spark, []), min_bytes=20, min_words=1)
