@@ -15,14 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.llm.arrays import as_lists, places
 from modelwatch.llm.components import connected_components, smallest_reachable
 from modelwatch.llm.corpus import settle
-from modelwatch.llm.product_codes import SUBSPACE_WIDTH, Quantizer
-from modelwatch.scaling.joins import salted_join
+from modelwatch.llm.product_codes import SUBSPACE_WIDTH, Lists, Quantizer
+from modelwatch.scaling.joins import lookup, salted_join
 from modelwatch.scaling.scratch import frees_scratch
 from modelwatch.session import min_slice_rows, task_count
 
@@ -46,10 +46,11 @@ def embedding_groups(
     Vectors link if their cosine, in double precision, is at least ``threshold``. ``component_id``
     is the smallest id that links lead to, and that row is ``kept``. Enough lists are probed to find
     about ``recall`` of the pairs that lie exactly at the threshold, and more of the closer ones.
+    A recall of 1 probes every list, which is exact and takes quadratic time.
 
-    The index is fitted to at most ``sample_rows`` vectors and then holds all. It has as many lists
-    as the square root of their number, up to an eighth of the sample, so give a larger sample
-    beyond some millions of vectors.
+    The index is fitted to at most ``sample_rows`` vectors and then holds all. It has as many centres
+    as the square root of their number, up to an eighth of the sample. Where that would leave lists
+    longer than a tile, each is split up to as many times again, which serves billions of vectors.
 
     Equal vectors, repeated rows among them, always link. Vectors of different lengths never do.
     Nor does a vector that is null or zero, has a null or non-finite component, or has no id.
@@ -80,6 +81,17 @@ def embedding_groups(
     )
 
 
+def index_shape(vectors: int, sampled: int, tile_members: int) -> Lists:
+    """Enough lists for an average one to fill at most half a tile, as far as the sample supports them."""
+    most = max(1, sampled // 8)
+    centres = min(math.isqrt(vectors), most)
+    return Lists(centres, min(math.ceil(2 * vectors / centres / tile_members), most))
+
+
+def _tile_members(spark: SparkSession) -> int:
+    return max(min_slice_rows(spark) // 5, 16)
+
+
 def _can_link() -> Column:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     return F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
@@ -96,10 +108,10 @@ def _search(vectors: DataFrame, threshold: float, recall: float, sample_rows: in
     if total == 0:
         return spark.createDataFrame([], schema)
     sample, random = _sample(vectors, total, sample_rows), np.random.default_rng(seed)
-    quantizer = Quantizer.fit(sample, max(1, min(math.isqrt(total), len(sample) // 8)), random)
-    index = settle(
-        _indexed(vectors, quantizer, quantizer.sufficient_probes(sample, threshold, recall, random))
-    )
+    aside, shape = len(sample) // 5, index_shape(total, len(sample), _tile_members(spark))
+    quantizer = Quantizer.fit(sample[aside:], shape, random)
+    probes = quantizer.sufficient_probes(sample[: aside or None], threshold, recall, random)
+    index = settle(_indexed(vectors, quantizer, probes))
 
     def search(tile: pa.Table) -> pa.Table:
         is_member = tile["codes"].is_valid().to_numpy()
@@ -119,7 +131,7 @@ def _sample(vectors: DataFrame, total: int, rows: int) -> np.ndarray:
     return _unit_vectors(drawn, SUBSPACE_WIDTH * math.ceil(usual / SUBSPACE_WIDTH)).astype(np.float32)
 
 
-def _indexed(vectors: DataFrame, quantizer: Quantizer, probes: int) -> DataFrame:
+def _indexed(vectors: DataFrame, quantizer: Quantizer, probes: Lists) -> DataFrame:
     """Add each vector's ``lists`` to probe, its ``codes`` in the first of them, and their ``error``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +142,7 @@ def _indexed(vectors: DataFrame, quantizer: Quantizer, probes: int) -> DataFrame
                 codes, errors = quantizer.encode(units, lists[:, 0])
                 yield (
                     block.append_column(
-                        "lists", as_lists(lists.astype(np.int32).ravel(), np.full(len(block), probes))
+                        "lists", as_lists(lists.astype(np.int32).ravel(), np.full(len(block), lists.shape[1]))
                     )
                     .append_column("codes", pa.array([row.tobytes() for row in codes]))
                     .append_column("error", pa.array(errors))
@@ -146,12 +158,11 @@ def _tiles(index: DataFrame) -> DataFrame:
     """Every member of a list together with every query of it, once. Queries have no ``codes``."""
     room = min_slice_rows(index.sparkSession)
     probing = index.select("*", F.posexplode("lists").alias("rank", "list"))
-    # One row per list, and the lists are bounded by the sample.
     shapes = probing.groupBy("list").agg(
-        F.ceil(F.count_if(F.col("rank") == 0) / max(room // 5, 16)).alias("member_tiles"),
+        F.ceil(F.count_if(F.col("rank") == 0) / _tile_members(index.sparkSession)).alias("member_tiles"),
         F.ceil(F.count("*") / max(room, 64)).alias("query_tiles"),
     )
-    probing = probing.join(F.broadcast(shapes.where("member_tiles > 0")), "list")
+    probing = lookup(probing, shapes.where("member_tiles > 0"), ["list"])
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         rows = rows.withColumn(f"{own}_tile", F.pmod(F.xxhash64("vector_no"), F.col(f"{own}_tiles")))
@@ -169,14 +180,13 @@ def _tile_findings(
 ) -> Iterator[pa.RecordBatch]:
     codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(len(members), -1)
     reach = math.sqrt(2 - 2 * threshold) + members["error"].to_numpy() + _ROUNDING
-    probed = np.zeros((len(members), len(quantizer.centres)), bool)
-    np.put_along_axis(probed, np.stack(members["lists"].to_numpy()), True, axis=1)
+    probed = np.stack(members["lists"].to_numpy())
 
     for block in queries.combine_chunks().to_batches(_ROWS_AT_ONCE):
         units = _unit_vectors(block["embedding"], quantizer.centres.shape[1]).astype(np.float32)
         close = quantizer.distances(units, members["list"][0].as_py(), codes) <= reach[:, None]
         # Where both vectors probe each other's list, the pair counts for the one with the lower number.
-        mutual = probed[:, block["lists"].flatten().to_numpy()]
+        mutual = _holds(probed, block["lists"].flatten().to_numpy())
         close &= ~mutual | (block["vector_no"].to_numpy() < members["vector_no"].to_numpy()[:, None])
         rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
         if len(rows):
@@ -185,6 +195,14 @@ def _tile_findings(
             yield _summarise(ones, others, close[np.ix_(rows, columns)] & (cosines >= threshold))
 
 
+def _holds(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each row holds each of the values."""
+    distinct, columns = np.unique(values, return_inverse=True)
+    held, present = np.zeros((len(rows), len(distinct)), bool), np.isin(rows, distinct)
+    held[np.nonzero(present)[0], np.searchsorted(distinct, rows[present])] = True
+    return held[:, columns]
+
+
 def _summarise(ones: pa.Table, others: pa.Table, linked: np.ndarray) -> pa.RecordBatch:
     links = np.concatenate([linked @ others["copies"].to_numpy(), ones["copies"].to_numpy() @ linked])
     numbers, ids = (np.concatenate([ones[name], others[name]]) for name in ("vector_no", "first_id"))

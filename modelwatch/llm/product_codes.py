@@ -3,44 +3,70 @@
 The method is that of Jégou, Douze and Schmid, "Product Quantization for Nearest Neighbor Search"
 (2011). A vector belongs to the list of its nearest centre. What is left after subtracting that
 centre is cut into subspaces, and each part is stored as the number of its nearest codeword.
+
+A sample supports only so many centres. To keep lists short beyond that, each centre is split by a
+second quantiser of *offsets* that all centres share, so the number of lists is the product of the two.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 SUBSPACE_WIDTH = 4
 CODEWORDS = 256
+CODEBOOK_ROWS = 16 * CODEWORDS
 
 _ROUNDS = 8
 _ROWS_AT_ONCE = 1024
 
 
+class Lists(NamedTuple):
+    """A number of lists, as so many ``centres`` with so many ``offsets`` each."""
+
+    centres: int
+    offsets: int = 1
+
+
 @dataclass(frozen=True)
 class Quantizer:
-    """``centres`` by list and dimension, and ``codebooks`` by subspace, codeword and dimension."""
+    """``centres`` and ``offsets`` by number and dimension, ``codebooks`` by subspace, codeword and dimension.
+
+    Lists are numbered by centre, then by offset.
+    """
 
     centres: np.ndarray
+    offsets: np.ndarray
     codebooks: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, random: np.random.Generator) -> Quantizer:
-        """Fit to vectors whose dimension is a multiple of ``SUBSPACE_WIDTH``."""
-        centres = _k_means(sample, lists, random)
-        few = sample[: 16 * CODEWORDS]
-        residuals = few - centres[_nearest(few, centres)]
-        return cls(centres, np.stack([_k_means(part, CODEWORDS, random) for part in _subspaces(residuals)]))
+    def fit(cls, sample: np.ndarray, lists: Lists, random: np.random.Generator) -> Quantizer:
+        """Fit to vectors, in random order, whose dimension is a multiple of ``SUBSPACE_WIDTH``.
 
-    def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """Each vector's ``count`` nearest lists, its own first."""
-        return np.argsort(_squared_distances(vectors, self.centres), axis=1)[:, :count]
+        The codebooks learn from the first ``CODEBOOK_ROWS``. Poor codes cost time but never a link.
+        """
+        centres = _k_means(sample, lists.centres, random)
+        residuals = sample - centres[_nearest(sample, centres)]
+        offsets = _k_means(residuals, lists.offsets, random)
+        few = residuals[:CODEBOOK_ROWS]
+        parts = _subspaces(few - offsets[_nearest(few, offsets)])
+        return cls(centres, offsets, np.stack([_k_means(part, CODEWORDS, random) for part in parts]))
+
+    def nearest_lists(self, vectors: np.ndarray, probes: Lists) -> np.ndarray:
+        """The lists of the nearest offsets at each vector's nearest centres, its own list first."""
+        return np.hstack(
+            [
+                len(self.offsets) * centres[:, None] + self._by_offset(vectors, centres)[:, : probes.offsets]
+                for centres in _by_distance(vectors, self.centres)[:, : probes.centres].T
+            ]
+        )
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's codes within its list, and its distance from what those codes stand for."""
-        parts = _subspaces(vectors - self.centres[lists])
+        parts = _subspaces(vectors - self._origins(lists))
         codes = np.stack([_nearest(part, book) for part, book in zip(parts, self.codebooks, strict=True)])
         misses = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return codes.T.astype(np.uint8), np.sqrt((misses**2).sum(axis=(0, 2)))
@@ -48,28 +74,54 @@ class Quantizer:
     def distances(self, queries: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
         """From exact queries to coded members of one list, by member and query, through lookup tables."""
         total = np.zeros((len(codes), len(queries)), np.float32)
-        parts = _subspaces(queries - self.centres[list_number])
+        parts = _subspaces(queries - self._origins(list_number))
         for part, book, chosen in zip(parts, self.codebooks, codes.T, strict=True):
             total += _squared_distances(book, part)[chosen]
         return np.sqrt(np.maximum(total, 0))
 
     def sufficient_probes(
         self, sample: np.ndarray, cosine: float, recall: float, random: np.random.Generator
-    ) -> int:
+    ) -> Lists:
         """How many lists to probe so that, of pairs that only just link, ``recall`` find each other.
 
         Such pairs are made by turning sampled vectors, by exactly the linking angle, towards other ones.
+        The fit should not have seen them, since those it saw lie unusually close to their centres.
+        A recall of 1 probes every list.
         """
+        if recall >= 1:
+            return Lists(len(self.centres), len(self.offsets))
         ones = sample[random.integers(len(sample), size=2 * _ROWS_AT_ONCE)]
         towards = sample[random.integers(len(sample), size=len(ones))] + random.normal(0, 1e-3, ones.shape)
         towards -= ones * (towards * ones).sum(axis=1, keepdims=True)
         towards /= np.linalg.norm(towards, axis=1, keepdims=True)
         others = cosine * ones + math.sqrt(1 - cosine**2) * towards
-        of_one, of_other = (self.nearest_lists(side, len(self.centres)) for side in (ones, others))
-        ranks = np.minimum(
-            (of_one == of_other[:, :1]).argmax(axis=1), (of_other == of_one[:, :1]).argmax(axis=1)
+        centre_ranks, offset_ranks = np.stack([self._ranks(ones, others), self._ranks(others, ones)], axis=1)
+
+        choices, out_of_reach = [], len(self.offsets)
+        for last in np.unique(centre_ranks):
+            ranks = np.where(centre_ranks <= last, offset_ranks, out_of_reach).min(axis=0)
+            if (needed := np.quantile(ranks, recall, method="higher")) < out_of_reach:
+                choices.append(Lists(int(last) + 1, int(needed) + 1))
+        return min(choices, key=math.prod)
+
+    def _ranks(self, queries: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many centres, and how many offsets there, each query probes before those of its member."""
+        centres, offsets = np.divmod(self.nearest_lists(members, Lists(1)), len(self.offsets))
+        return (
+            (_by_distance(queries, self.centres) == centres).argmax(axis=1),
+            (self._by_offset(queries, centres[:, 0]) == offsets).argmax(axis=1),
         )
-        return int(np.quantile(ranks, recall, method="higher")) + 1
+
+    def _by_offset(self, vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        return _by_distance(vectors - self.centres[centres], self.offsets)
+
+    def _origins(self, lists: np.ndarray | int) -> np.ndarray:
+        centres, offsets = divmod(lists, len(self.offsets))
+        return self.centres[centres] + self.offsets[offsets]
+
+
+def _by_distance(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argsort(_squared_distances(points, centres), axis=1)
 
 
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:

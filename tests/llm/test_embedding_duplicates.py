@@ -1,7 +1,7 @@
 import numpy as np
 
-from modelwatch.llm.embedding_duplicates import embedding_groups
-from modelwatch.llm.product_codes import Quantizer
+from modelwatch.llm.embedding_duplicates import embedding_groups, index_shape
+from modelwatch.llm.product_codes import Lists, Quantizer
 from modelwatch.session import MIN_SLICE_ROWS
 from tests.building import INF, NAN
 from tests.comparing import assert_rows
@@ -70,9 +70,31 @@ def test_odd_rows(spark):
 def test_table_distances_err_by_no_more_than_a_members_own_error():
     random = np.random.default_rng(2)
     vectors = units(random.normal(size=(3000, 32))).astype("f4")
-    quantizer = Quantizer.fit(vectors[:1000], 8, random)
-    members = vectors[quantizer.nearest_lists(vectors, 1)[:, 0] == 3]
+    quantizer = Quantizer.fit(vectors[:1000], Lists(8), random)
+    members = vectors[quantizer.nearest_lists(vectors, Lists(1))[:, 0] == 3]
     codes, errors = quantizer.encode(members, np.full(len(members), 3))
     exact = np.linalg.norm(members[:, None] - vectors[None, :200], axis=2)
     assert (np.abs(quantizer.distances(vectors[:200], 3, codes) - exact) <= errors[:, None] + 1e-3).all()
     assert errors.mean() < 0.45
+
+
+def test_lists_stay_short_and_recall_high_under_a_fixed_sample():
+    random = np.random.default_rng(3)
+    for total in (4_000, 16_000, 64_000):
+        vectors = units(random.normal(size=(total, 32))).astype("f4")
+        sample, shape = vectors[:800], index_shape(total, 800, tile_members=50)
+        quantizer = Quantizer.fit(sample[160:], shape, random)
+        homes = quantizer.nearest_lists(vectors, Lists(1))[:, 0]
+        assert np.bincount(homes)[homes].mean() < 50
+
+        probes = quantizer.sufficient_probes(sample[:160], 0.95, 0.99, random)
+        pairs = vectors[-1000:], turned(vectors[-1000:], np.full(1000, 0.95), random)
+        one, other = (quantizer.nearest_lists(side, probes) for side in pairs)
+        assert ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).mean() >= 0.97
+        assert quantizer.sufficient_probes(sample, 0.95, 1.0, random) == shape
+
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [1.0, 1.0, 1.0, 1.0]), (3, [0.99, -1.0, -1.0, -1.0])]
+    result = embedding_groups(documents(spark, rows, SCHEMA), threshold=0.5, recall=1.0)
+    assert_rows(result, [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
