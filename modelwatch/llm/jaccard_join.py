@@ -9,6 +9,8 @@
    sets share many keys but few neighbourhoods, so a text is shipped a few times and not per key.
 5. Neighbourhoods are cut into tiles of bounded size, inside which pairs are sifted and verified.
    Members that are already connected are not compared, so many near copies take linear work.
+6. Where many members stay apart, as pages of one template do, all tiles would have to meet. First
+   those members leave that have too many shingles of their own to link with any other.
 """
 
 from __future__ import annotations
@@ -28,9 +30,10 @@ from pyspark.sql import functions as F
 
 from modelwatch.llm.arrays import as_lists, run_starts, scramble, small_batches
 from modelwatch.llm.components import connected_components
-from modelwatch.llm.corpus import settle, texts_of
+from modelwatch.llm.corpus import settle, texts_of, with_text_hash
+from modelwatch.llm.id_filters import with_ids, without_ids
 from modelwatch.llm.parity_sketches import Comparer, SizeBands, shingle_sets
-from modelwatch.scaling.joins import lookup, salted_join
+from modelwatch.scaling.joins import salted_join
 from modelwatch.scaling.scratch import frees_scratch
 from modelwatch.session import block_rows, task_count
 
@@ -38,6 +41,8 @@ from modelwatch.session import block_rows, task_count
 _LEAST_LOAD = 1000
 # A shard holds only keys, so it has room for those of several tiles.
 _TILES_PER_SHARD = 3
+# Shipping a text to this many tiles costs about as much as counting its shingles.
+_FEW_TILES = 2
 
 
 @dataclass(frozen=True)
@@ -81,7 +86,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
     copies = profiles.select("doc_id", "representative_id")
     roots = connected_components(links_in(_tiles_around_pivots(members)).union(copies))
-    unsettled = _unsettled(members, roots)
+    unsettled = _thinned(_unsettled(members, roots), member_texts, similarity)
     if not unsettled.isEmpty():
         further = settle(links_in(_tile_pairs(unsettled)))
         if not further.isEmpty():
@@ -95,7 +100,7 @@ def without_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFram
     """One row, with all its columns, of each of the ``near_duplicate_groups``: that with the smallest id.
 
     Of several rows with that id the one with the longest text stays, and a hash of the row settles
-    ties. Rows without an id all stay. No other text moves while the ids to drop fit a broadcast.
+    ties. Rows without an id all stay. Hardly any text that stays is shuffled; see ``without_ids``.
     """
     exceptions = settle(
         groups.where("doc_id IS NOT NULL")
@@ -104,11 +109,11 @@ def without_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFram
         .where("NOT stays OR count > 1")
     )
     rows = texts_of(documents, F.struct("*").alias("row"))
-    kept = lookup(rows, exceptions.select("doc_id"), ["doc_id"], "left_anti").select("row")
+    kept = without_ids(rows, exceptions).select("row")
     repeated_ids = exceptions.where("stays").select("doc_id")
     if not repeated_ids.isEmpty():
         best = F.max_by("row", F.struct(F.length("text"), F.xxhash64(F.to_json("row")))).alias("row")
-        kept = kept.union(_chosen_texts(repeated_ids, rows).groupBy("doc_id").agg(best).select("row"))
+        kept = kept.union(with_ids(rows, repeated_ids).groupBy("doc_id").agg(best).select("row"))
     return kept.select("row.*")
 
 
@@ -163,9 +168,11 @@ def _neighbourhoods(
 
     Any two representatives that link are members of some neighbourhood together.
     """
-    representatives = profiles.where("doc_id = representative_id AND n_shingles > 0")
+    represents = F.expr("doc_id = representative_id AND n_shingles > 0")
+    representatives = profiles.where(represents)
+    others = profiles.groupBy("doc_id").agg(F.count_if(represents).alias("sets")).where("sets = 0")
     shingles = representatives.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = _shared_keys(_chosen_texts(representatives, texts), shingles, similarity)
+    shared = _shared_keys(without_ids(texts, others), shingles, similarity)
 
     holders = shared.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("pivot"))
     commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "key")
@@ -183,12 +190,7 @@ def _neighbourhoods(
     sizes = candidates.groupBy("pivot").agg(F.count("*").alias("members"), _tile_count(texts).alias("tiles"))
     members = settle(salted_join(candidates, sizes.where("members > 1").drop("members"), ["pivot"]))
     needed = members.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
-    return members, settle(_chosen_texts(needed, texts).distinct(), long_rows=True)
-
-
-def _chosen_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
-    """The texts stay where they are as long as the chosen ids fit a broadcast."""
-    return lookup(texts, chosen.select("doc_id"), ["doc_id"], "left_semi")
+    return members, settle(with_ids(texts, needed).distinct(), long_rows=True)
 
 
 def _shared_keys(texts: DataFrame, shingles: int, similarity: Similarity) -> DataFrame:
@@ -253,21 +255,24 @@ def _tiles_around_pivots(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of the neighbourhoods in which links between tiles could still join two groups.
+    """The members of the neighbourhoods in which links between tiles could still join two groups."""
+    rooted = members.where("tiles > 1").join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    return _with_loose_ends(rooted.withColumn("group", F.coalesce("root", "doc_id")))
+
+
+def _with_loose_ends(members: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that have several groups, with ``tiles`` and ``loose_tiles``.
 
-    A member is ``loose`` if its ``group`` is not the largest there. Any such link has a loose end.
+    A member is ``loose`` if its ``group`` is not the largest there. Any new link has a loose end.
     """
-    grouped = settle(
-        members.where("tiles > 1")
-        .join(roots.toDF("doc_id", "root"), "doc_id", "left")
-        .select(*members.columns, F.coalesce("root", "doc_id").alias("group"))
-    )
+    grouped = settle(members.select("pivot", "doc_id", "load", "group"))
     loose_parts = (
         grouped.groupBy("pivot", "group")
         .agg(F.sum("load").alias("load"))
         .groupBy("pivot")
         .agg(
             F.max(F.struct("load", "group"))["group"].alias("largest"),
+            _tile_count(members).alias("tiles"),
             _tile_count(members, less=F.max("load")).alias("loose_tiles"),
         )
         .where("loose_tiles > 0")
@@ -277,6 +282,48 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
+def _thinned(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of crowded neighbourhoods the members that can have no partner there."""
+    is_crowded = F.col("loose_tiles") > _FEW_TILES
+    crowd = unsettled.where(is_crowded)
+    if crowd.isEmpty():
+        return unsettled
+    limited = settle(crowd.join(_partner_limits(with_ids(texts, crowd), similarity), "doc_id"))
+    extremes = limited.groupBy("pivot").agg(F.min("size").alias("smallest"), F.max("limit").alias("widest"))
+    hopeful = salted_join(limited, extremes, ["pivot"]).where("smallest <= limit AND size <= widest")
+    return unsettled.where(~is_crowded).unionByName(_with_loose_ends(hopeful))
+
+
+def _partner_limits(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's set ``size``, and the ``limit`` on that of any of these texts that it links with.
+
+    Two sets with c common shingles link only if their sizes add up to at most c + c / threshold.
+    A shingle that no other text has is never among the c.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets = shingle_sets(batch["text"], similarity.width)
+            shingles = as_lists(np.concatenate(sets).view(np.int64), np.array(list(map(len, sets))))
+            yield batch.drop_columns("text").append_column("shingles", shingles)
+
+    sets = with_text_hash(texts).mapInArrow(split, "doc_id long, text_hash long, shingles array<long>")
+    sets, text = settle(sets, long_rows=True), ["doc_id", "text_hash"]
+    unshared = (
+        sets.select(*text, F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in text))
+        .where("holders = 1")
+        .groupBy(*text)
+        .agg(F.count("*").alias("own"))
+    )
+    least, whole = similarity.ratio.as_integer_ratio()
+    limit = F.expr(f"(size - coalesce(own, 0)) * {least + whole} DIV {least} - size")
+    sized = sets.select(*text, F.size("shingles").alias("size")).join(unshared, text, "left")
+    by_document = sized.where("size > 0").groupBy("doc_id")
+    return by_document.agg(F.min("size").alias("size"), F.max(limit).alias("limit"))
+
+
 def _tile_pairs(members: DataFrame) -> DataFrame:
     """Bring each tile of a neighbourhood's loose members together with each tile of all its members."""
 

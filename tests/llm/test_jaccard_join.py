@@ -7,12 +7,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from modelwatch.llm import jaccard_join
 from modelwatch.llm.components import connected_components
 from modelwatch.llm.jaccard_join import Similarity, near_duplicate_groups, similar_pairs
 from modelwatch.llm.parity_sketches import Comparer, SizeBands
+from modelwatch.session import MIN_SLICE_ROWS
 from tests.building import frame
 from tests.comparing import assert_rows
-from tests.conftest import cluster_sized
+from tests.conftest import cluster_sized, session_settings
 from tests.llm.corpora import ODD_ROWS, documents, lower_words_of, prose, smallest_ids, with_words_replaced
 
 
@@ -52,6 +54,22 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert_rows(near_duplicate_groups(documents(spark, rows)).drop("representative_id"), expected)
 
 
+def test_pages_of_one_template_are_not_paired_tile_by_tile(spark, monkeypatch):
+    rows = [(number, f"{prose(0, 170)} {prose(number, 30)}") for number in range(1, 400)]
+    rows += [(1000 + number, f"{text} more") for number, text in rows[:5]]
+    paired, tile_pairs = set(), jaccard_join._tile_pairs
+
+    def noting(members):
+        paired.update(row.doc_id for row in members.collect())
+        return tile_pairs(members)
+
+    monkeypatch.setattr(jaccard_join, "_tile_pairs", noting)
+    with session_settings(spark, {MIN_SLICE_ROWS: 100}):
+        groups = near_duplicate_groups(documents(spark, rows))
+    assert_rows(groups.select("doc_id", "component_id"), [(number, number % 1000) for number, _ in rows])
+    assert len(paired) < len(rows) / 5
+
+
 def test_every_pair_of_representatives_is_listed_under_other_settings(spark):
     rows = corpus()[: -len(ODD_ROWS)]
     firsts = {shingles(text, 3): doc_id for doc_id, text in reversed(rows)}
