@@ -22,7 +22,10 @@ from modelwatch.llm.toxicity import fit_toxicity, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows whose text a model, learnt from the labelled ones, does not find toxic."""
+    """Keep the rows whose text a model, learnt from the labelled ones, does not find toxic.
+
+    The text alone decides, so repeated rows all stay or all go.
+    """
     return without_toxic(docs, fit_toxicity(docs, read_labels(spark, sf_dir, "toxic")))
 
 
@@ -32,7 +35,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur twice, and drop the rows of which that leaves nothing."""
+    """Cut out the passages that occur twice, and drop the rows of which that leaves nothing.
+
+    A repeated row is a second occurrence of its text.
+    """
     cut = remove_spans(docs, repeated_passage_spans(docs, min_bytes=PASSAGE_BYTES, min_words=PASSAGE_WORDS))
     untouched, rest = F.col("n_removed") == 0, F.col("kept_text")
     shortened = F.col("original").withField("text", rest)
@@ -43,12 +49,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the rows in training order, each as often as the curriculum takes it: never, once or twice."""
+    """Put the rows in training order, each as often as the curriculum takes it: never, once or twice.
+
+    Each copy of a repeated row is a document of its own, and a null source is a source.
+    """
     return arrange(docs, curriculum(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's ``doc_id``, ``sequence_no`` in training, ``ids`` with an end id, and ``n_tokens``."""
+    """Every row's ``doc_id``, ``sequence_no`` in training, ``ids`` with an end id, and ``n_tokens``.
+
+    Each copy of a repeated row is encoded, and has its own place.
+    """
     model = read_piece_model(tokenizer_file(PIECE_MODEL))
     encoded = encode_pieces(with_sequence_numbers(docs), model, keep=["sequence_no"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
