@@ -71,11 +71,14 @@ def arrange(documents: DataFrame, plan: DataFrame) -> DataFrame:
     A row keeps all its own columns, also beside one with the same id, source and text. Copies of a
     row are taken as often as the plan takes them all together, and nulls are values like any other.
     """
-    rows = documents.select(*_identity(documents), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy(*_IDENTITY).orderBy("text_hash"))
+    # As one struct, in which nulls match, the identity lets the window and the join share a shuffle.
+    identity = F.struct(*_IDENTITY).alias("identity")
+    rows = documents.select(*_identity(documents), F.struct("*").alias("row")).select(identity, "row")
+    placed = plan.select(identity, F.explode("positions").alias("position"))
+    rows = rows.withColumn("identity", F.col("identity").cast(placed.dtypes[0][1]))
+    copy = F.row_number().over(Window.partitionBy("identity").orderBy(F.lit(0)))
     distinct = rows.withColumn("copy", copy).where("copy = 1")
-    placed = plan.select(*_IDENTITY, F.explode("positions").alias("position"))
-    return join_groups(distinct, placed, _IDENTITY, "inner").orderBy("position", *_IDENTITY).select("row.*")
+    return distinct.join(placed, "identity").orderBy("position", "identity").select("row.*")
 
 
 def with_sequence_numbers(arranged: DataFrame) -> DataFrame:
