@@ -53,10 +53,10 @@ class PassageIndex:
         with scratch_scope(self.spark):
             texts = self._write(as_bytes(texts_of(documents)), "texts", folder)
             places = settle(stretch_places(texts, self.min_bytes))
-            level = settle(first_places(places))
-            indexed, sources = self._with_earlier(level, texts, batches) if batches else (level, texts)
+            indexed, sources = self._with_earlier(places, texts, batches) if batches else (places, texts)
             spans = self._write(spans_at(places, indexed, sources, self.min_bytes), "spans", folder)
 
+            level = settle(first_places(places))
             carried = [batches[last] for last in _level_ends(number) - _level_ends(number + 1)]
             if carried:
                 level = first_places(level.unionByName(self._read("level", carried)))
@@ -69,14 +69,15 @@ class PassageIndex:
         return [child(batches[last], "level") for last in sorted(_level_ends(len(batches)))]
 
     def _with_earlier(
-        self, level: DataFrame, texts: DataFrame, batches: list[str]
+        self, places: DataFrame, texts: DataFrame, batches: list[str]
     ) -> tuple[DataFrame, DataFrame]:
         """Add to a batch the earlier stretches that share an anchor with it, and the texts they lie in."""
         stored = self._read("level", [batches[last] for last in _level_ends(len(batches))])
-        partners = settle(lookup(stored, level.select("key").distinct(), ["key"], "left_semi"))
+        partners = settle(lookup(stored, places.select("key").distinct(), ["key"], "left_semi"))
         needed = partners.select("doc_id", "text_hash").distinct()
         earlier_texts = lookup(self._read("texts", batches), needed, needed.columns, "left_semi")
-        return level.unionByName(partners), texts.unionByName(earlier_texts)
+        earlier_places = partners.withColumn("last_start", partners["start"])
+        return places.unionByName(earlier_places), texts.unionByName(earlier_texts)
 
     def _batches(self) -> list[str]:
         """The folders of the complete batches, in order."""

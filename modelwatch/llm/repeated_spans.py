@@ -2,14 +2,17 @@
 
 Texts are cut into stretches around anchors (see ``suffix_levels``), and the suffix array is
 sharded by the anchor's gram, so all copies of a window meet in one shard. Only hashes travel at
-first. Bytes follow for one copy of each distinct stretch whose anchor occurs more than once. A
-shard indexes them batch by batch in a logarithmic family of suffix arrays.
+first. Bytes follow for the stretches whose anchor occurs more than once; of equal stretches, the
+first and the last stand for all. The documents arrive at every shard in batches. Each batch gets a
+suffix array, is scanned against the levels of the earlier ones, and is merged into them. A stretch
+is reported only where that scan has found its bytes a second time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,25 +31,31 @@ _TEXT = ["doc_id", "text_hash"]
 # The hash of an anchor's gram, and that of the whole stretch with the anchor's place in it.
 _STRETCH = ["key", "digest"]
 _SPLIT_WAYS = 4
+BATCHES = 8
 
 
 @frees_scratch
-def repeated_spans(documents: DataFrame, *, min_bytes: int = 400) -> DataFrame:
+def repeated_spans(documents: DataFrame, *, min_bytes: int = 400, batches: int = BATCHES) -> DataFrame:
     """``doc_id``, ``text_hash``, ``start`` and ``end`` of each maximal run of repeated UTF-8 bytes.
 
     A byte is repeated if it lies in a string of ``min_bytes`` that also starts anywhere else, in
     the same text or another, overlapping or not. Every occurrence counts, the first too, and no
     string crosses from one text to the next. Offsets start at 0, and ``end`` is exclusive.
     A repeated row is a second occurrence of its text. A null id is an id like any other.
+    The documents are indexed in ``batches``, whose number does not change the result.
     """
+    if batches < 1:
+        raise ValueError("batches must be at least 1")
     texts = as_bytes(texts_of(documents))
     places = settle(stretch_places(texts, min_bytes))
-    return spans_at(places, places, texts, min_bytes)
+    return spans_at(places, places, texts, min_bytes, batches)
 
 
-def spans_at(places: DataFrame, indexed: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+def spans_at(
+    places: DataFrame, indexed: DataFrame, texts: DataFrame, window: int, batches: int = BATCHES
+) -> DataFrame:
     """The runs at ``places`` that repeat among the ``indexed`` stretches of ``texts``, which include them."""
-    matches = _matches(_distinct_stretches(texts, indexed), window, gram_length(window))
+    matches = _matches(_stretches_to_index(texts, indexed, batches), window, gram_length(window))
     covered = salted_join(places, matches, _STRETCH).select(
         *_TEXT, F.expr("start + match_start").alias("start"), F.expr("last_start + match_end").alias("end")
     )
@@ -161,27 +170,43 @@ def first_places(places: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_stretches(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """``key``, ``digest``, ``anchor``, ``copies`` and ``content`` of the stretches that could match."""
+def _outer_places(places: DataFrame) -> DataFrame:
+    """The first place of each distinct stretch, and also its last if it has several."""
+    first, last = (F.struct(*_TEXT, F.col(start).alias("start")) for start in ("start", "last_start"))
+    outer = F.slice(F.array(F.min(first), F.max(last)), 1, _up_to_two(F.sum("copies")))
+    return (
+        places.groupBy(*_STRETCH, "anchor", "length")
+        .agg(outer.alias("outer"))
+        .select(*_STRETCH, "anchor", "length", F.inline("outer"))
+    )
+
+
+def _up_to_two(copies: Column) -> Column:
+    return F.least(copies, F.lit(2)).cast("int")
+
+
+def _stretches_to_index(texts: DataFrame, places: DataFrame, batches: int) -> DataFrame:
+    """``key``, ``digest``, ``anchor``, ``content`` and ``batch`` of the stretches that could match."""
     repeated = places.groupBy("key").agg(F.sum("copies").alias("uses")).where("uses > 1").select("key")
     wanted = settle(
-        first_places(salted_join(places, repeated, ["key"]))
+        _outer_places(salted_join(places, repeated, ["key"]))
         .groupBy(*_TEXT)
-        .agg(F.collect_list(F.struct(*_STRETCH, "anchor", "copies", "start", "length")).alias("wanted"))
+        .agg(F.collect_list(F.struct(*_STRETCH, "anchor", "start", "length")).alias("wanted"))
     )
     content = F.substring("text", F.col("start") + 1, F.col("length"))
+    batch = F.pmod(F.xxhash64(*_TEXT), F.lit(batches)).cast("int")
     return settle(
         join_groups(texts, wanted, _TEXT, "inner")
         .dropDuplicates(_TEXT)
-        .select("text", F.inline("wanted"))
-        .select(*_STRETCH, "anchor", "copies", content.alias("content"))
+        .select("text", batch.alias("batch"), F.inline("wanted"))
+        .select(*_STRETCH, "anchor", content.alias("content"), "batch")
     )
 
 
 def _matches(stretches: DataFrame, window: int, gram: int) -> DataFrame:
     """``match_start`` and ``match_end`` of the repeated part of each distinct stretch that has one.
 
-    An anchor with too many distinct stretches for a shard is replaced by several longer ones,
+    An anchor with too many stretches for a shard is replaced by several longer ones,
     again and again. That ends at the latest when an anchor is a whole window, and so has one stretch.
     """
     spark = stretches.sparkSession
@@ -195,9 +220,14 @@ def _matches(stretches: DataFrame, window: int, gram: int) -> DataFrame:
     sized = salted_join(stretches, sizes, ["key"])
     strip = math.ceil((window - gram + 1) / _SPLIT_WAYS)
     parts = settle(_split(sized.where(F.col("count") > room), window, strip))
-    distinct_parts = parts.groupBy(*_STRETCH, "anchor", "content").agg(F.sum("copies").alias("copies"))
+    outer_batches = F.slice(F.array(F.min("batch"), F.max("batch")), 1, _up_to_two(F.count("*")))
+    outer_parts = (
+        parts.groupBy(*_STRETCH, "anchor", "content")
+        .agg(outer_batches.alias("batch"))
+        .withColumn("batch", F.explode("batch"))
+    )
     in_parts = (
-        salted_join(parts, _matches(settle(distinct_parts), window, window - strip + 1), _STRETCH)
+        salted_join(parts, _matches(settle(outer_parts), window, window - strip + 1), _STRETCH)
         .groupBy(*(F.col("whole")[name].alias(name) for name in _STRETCH))
         .agg(F.expr("min(shift + match_start) AS match_start"), F.expr("max(shift + match_end) AS match_end"))
     )
@@ -223,7 +253,7 @@ def _split(stretches: DataFrame, window: int, strip: int) -> DataFrame:
             F.xxhash64(part, core - shift).alias("digest"),
             (core - shift).alias("anchor"),
             part.alias("content"),
-            "copies",
+            "batch",
             "shift",
             F.struct(*_STRETCH).alias("whole"),
         )
@@ -231,25 +261,32 @@ def _split(stretches: DataFrame, window: int, strip: int) -> DataFrame:
 
 
 def _index_in_shards(stretches: DataFrame, shards: int, window: int, gram: int) -> DataFrame:
-    batch_size = math.ceil(min_slice_rows(stretches.sparkSession) / 2)
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (received := list(batches)):
+    def index(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels, indexed = SuffixLevels(window, gram), []
+        for batch in _whole_batches(received):
+            levels.add(batch["content"].to_pylist(), batch["anchor"].to_pylist())
+            # Copies, since a view would keep the batch's content in memory too.
+            indexed.append(pa.table({name: batch[name].to_numpy().copy() for name in (*_STRETCH, "anchor")}))
+        if not indexed:
             return
-        shard = pa.Table.from_batches(received)
-        contents, anchors = shard["content"].to_pylist(), shard["anchor"].to_numpy()
-        levels = SuffixLevels(contents, anchors.tolist(), window, gram)
-        for first in range(0, len(shard), batch_size):
-            levels.add(np.arange(first, min(first + batch_size, len(shard))))
-
-        # One suffix stands for all copies of a stretch, and those match each other from end to end.
-        copied = shard["copies"].to_numpy() > 1
-        starts = np.where(copied, 0, anchors - levels.back).astype(np.int32)
-        ends = np.where(copied, list(map(len, contents)), anchors + levels.ahead).astype(np.int32)
+        shard = pa.concat_tables(indexed)
+        anchors = shard["anchor"].to_numpy()
+        starts, ends = (anchors - levels.back).astype(np.int32), (anchors + levels.ahead).astype(np.int32)
         found = pa.table(
             {name: shard[name] for name in _STRETCH} | {"match_start": starts, "match_end": ends}
-        )
-        yield from found.filter(ends > starts).to_batches()
+        ).filter(ends > starts)
+        yield from found.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()
 
     schema = "key long, digest long, match_start int, match_end int"
-    return stretches.repartition(shards, "key").mapInArrow(index, schema)
+    return stretches.repartition(shards, "key").sortWithinPartitions("batch").mapInArrow(index, schema)
+
+
+def _whole_batches(received: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that are sorted by ``batch``, as one table for each of its values."""
+    pieces = (
+        rows[first:end]
+        for rows in received
+        for first, end in pairwise([*np.flatnonzero(run_starts(rows["batch"].to_numpy())), len(rows)])
+    )
+    for _, of_one_batch in groupby(pieces, lambda piece: piece["batch"][0].as_py()):
+        yield pa.Table.from_batches(of_one_batch)

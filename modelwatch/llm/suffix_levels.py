@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
@@ -42,82 +43,115 @@ def stretches_of(text: bytes, window: int) -> Iterator[tuple[int, int, int]]:
             yield offset + first, offset + anchor, offset + following - 1 + window
 
 
+class Level(NamedTuple):
+    """The numbers of stretches in suffix order, and how many bytes each suffix shares with the one before."""
+
+    suffixes: np.ndarray
+    shared: np.ndarray
+
+
 class SuffixLevels:
-    """The suffix arrays of the stretches of one shard, and the repeats found among them so far.
+    """The suffix arrays of the batches that one shard has received, and the repeats found among them.
 
-    Level *n* holds 2ⁿ batches or nothing, like a digit of a binary counter. ``back`` and ``ahead``
-    say how far each stretch is known to repeat on either side of its anchor.
+    Level *n* holds 2ⁿ batches or nothing, like a digit of a binary counter. Stretches are numbered as
+    they arrive. ``back`` and ``ahead`` say how far each is known to repeat on either side of its anchor.
     """
 
-    def __init__(self, stretches: Sequence[bytes], anchors: Sequence[int], window: int, gram: int) -> None:
+    def __init__(self, window: int, gram: int) -> None:
         self._window, self._gram = window, gram
-        pairs = list(zip(stretches, anchors, strict=True))
-        self._suffixes = _Strings([stretch[anchor:] for stretch, anchor in pairs], window)
-        self._lead_ins = _Strings([stretch[:anchor][::-1] for stretch, anchor in pairs], window - gram)
-        self.levels: dict[int, np.ndarray] = {}
-        self.back, self.ahead = np.zeros((2, len(pairs)), np.int64)
-
-    def add(self, batch: np.ndarray) -> None:
-        """Index the stretches with these numbers, and record all their matches with those indexed."""
-        suffixes = batch[np.argsort(self._suffixes.keys[batch])]
-        self._scan(suffixes)
+        self._suffixes, self._lead_ins = _Strings(window), _Strings(window - gram)
+        self.levels: dict[int, Level] = {}
+        self.back, self.ahead = np.zeros((2, 0), np.int64)
+
+    def add(self, stretches: Sequence[bytes], anchors: Sequence[int]) -> None:
+        """Index a batch, and record its matches with itself and with every level."""
+        batch = self._sorted(self._store(stretches, anchors))
+        self._scan(batch, np.ones(len(stretches), bool))
         for level in self.levels.values():
-            self._scan(self._merge(level, suffixes), new=batch)
+            self._scan(*self._merge(level, batch))
         for height in count():
             if height not in self.levels:
-                self.levels[height] = suffixes
+                self.levels[height] = batch
                 return
-            suffixes = self._merge(self.levels.pop(height), suffixes)
+            batch, _ = self._merge(self.levels.pop(height), batch)
 
-    def _merge(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    def _store(self, stretches: Sequence[bytes], anchors: Sequence[int]) -> np.ndarray:
+        pairs = list(zip(stretches, anchors, strict=True))
+        numbers = len(self.back) + np.arange(len(pairs))
+        self._suffixes.extend([stretch[anchor:] for stretch, anchor in pairs])
+        self._lead_ins.extend([stretch[:anchor][::-1] for stretch, anchor in pairs])
+        self.back, self.ahead = np.pad([self.back, self.ahead], ((0, 0), (0, len(pairs))))
+        return numbers
+
+    def _sorted(self, numbers: np.ndarray) -> Level:
+        suffixes = numbers[np.argsort(self._suffixes.keys[numbers])]
+        shared = np.zeros(len(suffixes), np.int64)
+        shared[1:] = self._suffixes.common(suffixes[:-1], suffixes[1:])
+        return Level(suffixes, shared)
+
+    def _merge(self, one: Level, other: Level) -> tuple[Level, np.ndarray]:
+        """Both levels as one, and its seams: the suffixes that follow one from the other side.
+
+        Bytes are compared at the seams alone, since all other neighbours were neighbours before.
+        """
         keys = self._suffixes.keys
-        return np.insert(one, np.searchsorted(keys[one], keys[other]), other)
+        slots = np.searchsorted(keys[one.suffixes], keys[other.suffixes])
+        suffixes, shared = (np.insert(mine, slots, theirs) for mine, theirs in zip(one, other, strict=True))
+        side = np.insert(np.zeros(len(one.suffixes), bool), slots, True)
+        seams = np.diff(side, prepend=side[:1])
+        at = np.flatnonzero(seams)
+        shared[at] = self._suffixes.common(suffixes[at - 1], suffixes[at])
+        return Level(suffixes, shared), seams
 
-    def _scan(self, suffixes: np.ndarray, new: np.ndarray | None = None) -> None:
-        """Record the matches within a suffix array, or only where ``new`` suffixes lie among old ones.
+    def _scan(self, level: Level, seams: np.ndarray) -> None:
+        """Record the matches among the suffixes of each gram that has a seam.
 
         The suffixes that agree in some number of bytes form an interval of the array. Within it,
         the best partner of each is its neighbour in the order of the bytes before the anchor.
+        Every pass handles all intervals, and then cuts each where its suffixes agree least.
         """
-        with_previous = np.concatenate([[0], self._suffixes.common(suffixes[:-1], suffixes[1:])])
-        run = np.cumsum(with_previous < self._gram)
-        matched = with_previous >= self._gram
-        if new is not None:
-            is_new = np.isin(suffixes, new)
-            matched &= is_new != np.roll(is_new, 1)
-        involved = np.isin(run, run[matched])
-        suffixes, with_previous = suffixes[involved], with_previous[involved]
-        by_lead_in = np.argsort(self._lead_ins.keys[suffixes])
-
-        for ahead in np.unique(with_previous[with_previous >= self._gram]):
-            interval = np.cumsum(with_previous < ahead)
-            branches_here = np.zeros(interval[-1] + 1, bool)
-            branches_here[interval[with_previous == ahead]] = True
-            members = by_lead_in[branches_here[interval[by_lead_in]]]
-            members = members[np.argsort(interval[members], kind="stable")]
-            together = interval[members[:-1]] == interval[members[1:]]
-            self._record(suffixes[members[:-1][together]], suffixes[members[1:][together]], ahead)
-
-    def _record(self, ones: np.ndarray, others: np.ndarray, ahead: int) -> None:
+        opens = level.shared < self._gram
+        gram = np.cumsum(opens)
+        involved = np.isin(gram, gram[seams & ~opens])
+        suffixes, shared, opens = level.suffixes[involved], level.shared[involved], opens[involved]
+        lead_in_rank = np.argsort(np.argsort(self._lead_ins.keys[suffixes]))
+
+        while len(suffixes):
+            interval, inner = np.cumsum(opens) - 1, np.flatnonzero(~opens)
+            least = np.minimum.reduceat(np.where(opens, self._window, shared), np.flatnonzero(opens))
+            ahead = least[interval]
+            members = suffixes[np.lexsort((lead_in_rank, interval))]
+            self._record(members[inner - 1], members[inner], ahead[inner])
+
+            opens |= shared == ahead
+            stays = ~(opens & np.append(opens[1:], True))
+            suffixes, shared, opens = suffixes[stays], shared[stays], opens[stays]
+            lead_in_rank = lead_in_rank[stays]
+
+    def _record(self, ones: np.ndarray, others: np.ndarray, ahead: np.ndarray) -> None:
         back = self._lead_ins.common(ones, others)
         long_enough = back + ahead >= self._window
         for side in (ones[long_enough], others[long_enough]):
             self.back[side] = np.maximum(self.back[side], back[long_enough])
-            self.ahead[side] = np.maximum(self.ahead[side], ahead)
+            self.ahead[side] = np.maximum(self.ahead[side], ahead[long_enough])
 
 
 class _Strings:
     """Byte strings of bounded length in one block, so that NumPy can sort and compare them."""
 
-    def __init__(self, strings: Sequence[bytes], longest: int) -> None:
-        block = b"".join(string.ljust(longest + 1, _PADDING) for string in strings)
-        self.keys = np.frombuffer(block, f"S{longest + 1}")
-        self._bytes = np.frombuffer(block, np.uint8).reshape(len(strings), longest + 1)
-        self._lengths = np.array([len(string) for string in strings])
+    def __init__(self, longest: int) -> None:
+        self.keys = np.empty(0, f"S{longest + 1}")
+        self._lengths = np.empty(0, np.int64)
+
+    def extend(self, strings: Sequence[bytes]) -> None:
+        block = b"".join(string.ljust(self.keys.itemsize, _PADDING) for string in strings)
+        self.keys = np.concatenate([self.keys, np.frombuffer(block, self.keys.dtype)])
+        self._lengths = np.concatenate([self._lengths, np.fromiter(map(len, strings), np.int64)])
 
     def common(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The length of the common prefix of each pair."""
-        differs = self._bytes[ones] != self._bytes[others]
+        content = self.keys.view(np.uint8).reshape(-1, self.keys.itemsize)
+        differs = content[ones] != content[others]
         differs[:, -1] = True
         return np.minimum(differs.argmax(axis=1), self._lengths[ones])
 

@@ -1,14 +1,16 @@
+import hashlib
 import random
 from collections import Counter
 from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelwatch.llm.repeated_spans import remove_spans, repeated_spans
+from modelwatch.llm import queries
+from modelwatch.llm.repeated_spans import BATCHES, remove_spans, repeated_spans
 from modelwatch.llm.suffix_levels import SuffixLevels, gram_length, stretches_of
 from modelwatch.session import MIN_SLICE_ROWS
 from tests.comparing import assert_rows
@@ -39,7 +41,7 @@ def corpus(length: int) -> list[tuple]:
     return [*enumerate(texts), *ODD_ROWS, (None, prose(204, 90)), *[(800, prose(205, 90))] * 2]
 
 
-def assert_equals_counting_all_windows(spark, length):
+def assert_equals_counting_all_windows(spark, length, batches):
     rows = corpus(length)
     texts = [(text or "").encode() for _, text in rows]
     expected = []
@@ -51,16 +53,40 @@ def assert_equals_counting_all_windows(spark, length):
         readable = "".join(run.decode(errors="ignore") for run in kept)
         expected.append((doc_id, len(text), sum(mark), len(runs) - len(kept), b"".join(kept), readable))
     docs = documents(spark, rows)
-    assert_rows(remove_spans(docs, repeated_spans(docs, min_bytes=length)).drop("original"), expected)
+    spans = repeated_spans(docs, min_bytes=length, batches=batches)
+    assert_rows(remove_spans(docs, spans).drop("original"), expected)
 
 
-def test_removal_equals_counting_all_windows(spark):
-    assert_equals_counting_all_windows(spark, 400)
+@pytest.mark.parametrize("batches", [1, 13])
+def test_removal_equals_counting_all_windows(spark, batches):
+    assert_equals_counting_all_windows(spark, 400, batches)
+
+
+def test_the_corpus_query_matches_across_levels_that_merge(spark, small_data, monkeypatch):
+    full_levels, matched_later = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    class WatchedLevels(SuffixLevels):
+        def add(self, stretches, anchors):
+            before = self.ahead.copy()
+            super().add(stretches, anchors)
+            matched_later.add(int((self.ahead[: len(before)] > before).sum()))
+            full_levels.add(int([2**height for height in self.levels] == [BATCHES]))
+
+    monkeypatch.setattr("modelwatch.llm.repeated_spans.SuffixLevels", WatchedLevels)
+    docs = pq.read_table(f"{small_data}/documents.parquet").to_pydict()
+    texts = [(text or "").encode() for text in docs["text"]]
+    expected = []
+    for doc_id, text, mark in zip(docs["doc_id"], texts, covered(texts, 400)):
+        kept = bytes(byte for byte, gone in zip(text, mark) if not gone)
+        expected.append((doc_id, sum(mark), hashlib.sha256(kept).hexdigest()))
+    result = queries.repeated_passages(spark, small_data)
+    assert_rows(result.select("doc_id", "n_removed", "kept_sha256"), expected)
+    assert full_levels.value > 0 and matched_later.value > 0
 
 
 def test_crowded_anchors_are_split_without_loss(spark):
     with session_settings(spark, {MIN_SLICE_ROWS: 4}):
-        assert_equals_counting_all_windows(spark, 64)
+        assert_equals_counting_all_windows(spark, 64, BATCHES)
 
 
 @settings(max_examples=400, deadline=None)
@@ -73,12 +99,11 @@ def test_levels_find_every_repeat_in_any_batches(strings, window, batch):
         (number, *stretch) for number, text in enumerate(texts) for stretch in stretches_of(text, window)
     ]
     contents = [texts[number][start:end] for number, start, _, end in places]
-    levels = SuffixLevels(
-        contents, [anchor - start for _, start, anchor, _ in places], window, gram_length(window)
-    )
+    anchors = [anchor - start for _, start, anchor, _ in places]
+    levels = SuffixLevels(window, gram_length(window))
     firsts = range(0, len(places), batch)
     for first in firsts:
-        levels.add(np.arange(first, min(first + batch, len(places))))
+        levels.add(contents[first : first + batch], anchors[first : first + batch])
 
     marks = [[False] * len(text) for text in texts]
     for (number, _, anchor, _), back, ahead in zip(places, levels.back, levels.ahead):
@@ -87,8 +112,9 @@ def test_levels_find_every_repeat_in_any_batches(strings, window, batch):
     assert sum(2**height for height in levels.levels) == len(firsts)
 
 
-def test_empty_table_and_bad_length(spark):
+def test_empty_table_and_bad_settings(spark):
     docs = documents(spark, [])
     assert remove_spans(docs, repeated_spans(docs)).count() == 0
-    with pytest.raises(ValueError, match="at least 1"):
-        repeated_spans(docs, min_bytes=0)
+    for setting in ("min_bytes", "batches"):
+        with pytest.raises(ValueError, match=f"{setting} must be at least 1"):
+            repeated_spans(docs, **{setting: 0})
