@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Content(NamedTuple):
+    """What a Parquet file holds. ``values`` counts nulls and nested values, ``text_bytes`` decoded bytes."""
+
+    rows: int
+    values: int
+    text_bytes: int
+
+
 def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
@@ -48,6 +57,21 @@ def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
 
 
+def parquet_content(spark: SparkSession, uri: str) -> Content | None:
+    """Read from the footer, without a job. None if the file's writer did not record decoded sizes."""
+    path = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    rows = values = text_bytes = 0
+    for group in _items(reader.readFooter(spark._jsc.hadoopConfiguration(), path).getBlocks()):
+        rows += group.getRowCount()
+        for column in _items(group.getColumns()):
+            if (sizes := column.getSizeStatistics()) is None:
+                return None
+            values += column.getValueCount()
+            text_bytes += sizes.getUnencodedByteArrayDataBytes().orElse(0)
+    return Content(rows, values, text_bytes)
+
+
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     """The name of one file at or below a path, passing over what Spark treats as hidden."""
     system, _ = _locate(spark, pattern)
@@ -115,5 +139,15 @@ def _statuses(spark: SparkSession, pattern: str):
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = _java(spark, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java(spark: SparkSession, name: str):
+    """A class by its full name, in one call to the JVM instead of one per package."""
+    return getattr(spark._jvm, name)
+
+
+def _items(java_list) -> Iterator:
+    """By position, since Py4J ends an iteration with a costly exception in the JVM."""
+    return map(java_list.get, range(java_list.size()))

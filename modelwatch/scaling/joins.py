@@ -9,11 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelwatch.filesystem import parquet_content
 from modelwatch.scaling.scratch import materialize
 from modelwatch.session import max_broadcast_bytes, min_slice_rows, task_count
 
 # What a broadcast row takes beyond its content, which for a narrow table is most of its size.
 _HASH_ENTRY_BYTES = 80
+# The most that a value takes in JSON apart from its name and text, and that one byte of text takes.
+_VALUE_BYTES, _ESCAPED_BYTES = 64, 6
+# Beyond so many columns in all files together, a job is quicker than reading the footers one by one.
+_FEW_CHUNKS = 128
 
 
 class LookupTable:
@@ -21,13 +26,14 @@ class LookupTable:
 
     If it is small it is broadcast, and the other side is never shuffled. Otherwise both sides are
     shuffled, with hot keys salted across tasks. Null keys match, as they do in a grouping.
+    Measuring takes no job where the footers of the written table already prove it small.
     """
 
     def __init__(self, table: DataFrame) -> None:
         self.rows = materialize(table)
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
-        self.count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
-        self.fits_broadcast = (size or 0) <= max_broadcast_bytes(table.sparkSession)
+        limit = max_broadcast_bytes(table.sparkSession)
+        self.count, size = _size_if_proven_within(self.rows, limit) or _measured_size(self.rows)
+        self.fits_broadcast = size <= limit
 
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to this table. Without keys it may have one row at most."""
@@ -69,6 +75,30 @@ def gather_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartitionById(tasks, (home + _salt(rows, _salt_count(rows, keys))).cast("int"))
 
 
+def _measured_size(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and their bytes in a broadcast."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
+    count, size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count, size or 0
+
+
+def _size_if_proven_within(stored: DataFrame, limit: int) -> tuple[int, int] | None:
+    """The rows of a whole Parquet table and an upper bound on its ``_measured_size``, from its footers.
+
+    The length of the files would prove nothing, since repeated texts are stored only once.
+    """
+    files = stored.inputFiles()
+    if len(files) * len(stored.columns) > _FEW_CHUNKS:
+        return None
+    contents = [parquet_content(stored.sparkSession, file) for file in files]
+    if not contents or None in contents:
+        return None
+    count, values, text_bytes = map(sum, zip(*contents, strict=True))
+    name_bytes = max(len(column.json()) for column in stored.schema)
+    size = count * _HASH_ENTRY_BYTES + values * (name_bytes + _VALUE_BYTES) + text_bytes * _ESCAPED_BYTES
+    return (count, size) if size <= limit else None
+
+
 def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Over how many tasks a key is spread: one for each half of a task's fair share it holds.
 
