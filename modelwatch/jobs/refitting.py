@@ -21,7 +21,7 @@ from modelwatch.scaling.joins import LookupTable, lookup
 from modelwatch.scaling.ordered import running_totals
 from modelwatch.scaling.scratch import frees_scratch, materialize, scratch_path
 from modelwatch.settings import ModelSettings, SplitSettings
-from modelwatch.sources.prepared import save_sets
+from modelwatch.sources.prepared import GrowingSets, save_sets
 from modelwatch.sources.schemas import HOLDOUT
 
 
@@ -77,12 +77,50 @@ def refit_each_model(
     Writes each model's sets under ``<output>/sets`` and the model under ``<output>/models``.
     One model's failure does not stop the others.
     """
-    columns = [quoted(name) for name in HOLDOUT.with_features(features).columns]
-    usable = usable_rows(recent, features).select(*columns)
+    usable = usable_rows(recent, features).select(*_set_columns(features))
+    models = _learnable_models(usable, settings, split, features)
+    sets = save_sets(_divided(usable, models, split, features), child(output, "sets"), within=["model"])
+    return _fit_on_sets(sets, models, output, settings, features)
+
+
+def refit_on_growing_sets(
+    known: DataFrame, wanted: DataFrame, step: int, output: str, settings: ModelSettings, split: SplitSettings
+) -> Refits:
+    """Like ``refit_each_model``, for the ``wanted`` models, at one of the steps of a recurring job.
+
+    ``known`` holds all rows so far, each with the ``step`` in which it arrived, from 0. Only those that came
+    since a model's sets last grew are split, and added to ``<output>/sets``. A row therefore keeps its side,
+    and no earlier refit has learnt from this one's holdout. If a class has just one new row, all new rows
+    are for training. Models go to ``<output>/refits/step=<step>``. A step can be repeated.
+    """
+    columns = {**HOLDOUT.columns, DRAW: "bigint", "model": "string", "split": "string"}
+    sets = GrowingSets(known.sparkSession, child(output, "sets"), columns, within=["model"])
+    stored = sets.read(before=step)
+    progress = stored.groupBy(MODEL).agg((F.max("step") + 1).alias("first_new"))
+    due = LookupTable(wanted.select(MODEL).join(progress, MODEL, "left").fillna({"first_new": 0}))
+    # As a constant, the bound keeps the scan away from older steps altogether.
+    recent = known.where(F.col("step") >= (due.rows.agg(F.min("first_new")).first()[0] or 0))
+
+    arrived = usable_rows(due.attach(recent, [MODEL]).where("step >= first_new")).select(*HOLDOUT.columns)
+    kept = due.attach(stored, [MODEL], "left_semi").drop("step")
+    models = _learnable_models(arrived.union(kept.select(*HOLDOUT.columns)), settings, split, FEATURES)
+    divided = _divided(arrived, models, split, FEATURES).fillna({"split": "train"})
+    grown = sets.add(divided, step).unionByName(kept)
+    return _fit_on_sets(grown, models, child(output, "refits", f"step={step}"), settings, FEATURES)
+
+
+def _set_columns(features: Sequence[str]) -> list[str]:
+    return [quoted(name) for name in HOLDOUT.with_features(features).columns]
+
+
+def _learnable_models(
+    usable: DataFrame, settings: ModelSettings, split: SplitSettings, features: Sequence[str]
+) -> LookupTable:
     smaller_class = F.least(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1))
-    models = LookupTable(
+    content = content_digest(*_set_columns(features))
+    return LookupTable(
         usable.groupBy(MODEL)
-        .agg(smaller_class.alias("smaller_class"), content_digest(*columns), F.count("*").alias("_rows"))
+        .agg(smaller_class.alias("smaller_class"), content, F.count("*").alias("_rows"))
         .where(F.col("smaller_class") >= 2)
         .select(
             MODEL,
@@ -93,14 +131,23 @@ def refit_each_model(
             "_rows",
         )
     )
-    rows = models.attach(usable, [MODEL]).select(*columns, "model")
-    divided = split_rows(rows, split, by=["model"], stratify=LABEL, keep_draw=True)
-    sets = save_sets(divided, child(output, "sets"), within=["model"])
+
+
+def _divided(
+    usable: DataFrame, models: LookupTable, split: SplitSettings, features: Sequence[str]
+) -> DataFrame:
+    rows = models.attach(usable, [MODEL]).select(*_set_columns(features), "model")
+    return split_rows(rows, split, by=["model"], stratify=LABEL, keep_draw=True)
+
+
+def _fit_on_sets(
+    sets: DataFrame, models: LookupTable, output: str, settings: ModelSettings, features: Sequence[str]
+) -> Refits:
     examples = sets.select("model", MODEL, "split", feature_array(features).alias("values"), LABEL, DRAW)
     fitted = fit_each(examples, models, output, settings)
 
     attempts = models.rows.join(fitted.results, "model").withColumn("train_size", F.expr("_rows - test_size"))
-    holdout = sets.where(F.col("split") == "test").select(*columns)
+    holdout = sets.where(F.col("split") == "test").select(*_set_columns(features))
     return Refits(materialize(attempts.drop("model", VERSION, "features", "_rows")), holdout, fitted.nodes)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -26,6 +27,33 @@ def save_sets(rows: DataFrame, folder: str, within: Sequence[str] = ()) -> DataF
     return saved
 
 
+@dataclass(frozen=True)
+class GrowingSets:
+    """Sets like those of ``save_sets`` that gain one part per step. A repeated step replaces its own."""
+
+    spark: SparkSession
+    folder: str
+    columns: Mapping[str, str]
+    within: Sequence[str] = ()
+
+    def add(self, rows: DataFrame, step: int) -> DataFrame:
+        """Write one step's rows, and return a scan of just those."""
+        layout = [*self.within, "split"]
+        binary, csv = (child(copy, f"step={step}") for copy in COPIES)
+        saved = write_parquet(rows.select(*self.columns), self.folder, binary, layout)
+        write_csv(saved, self.folder, csv, layout)
+        return saved
+
+    def read(self, before: int) -> DataFrame:
+        """The rows of the steps before one, each with the ``step`` that added it."""
+        path = child(self.folder, "binary")
+        nothing = empty_table(self.spark, {**self.columns, "step": "bigint"})
+        if not exists(self.spark, path):
+            return nothing
+        rows = self.spark.read.schema(nothing.schema).parquet(path)
+        return rows.where(rows["step"] < before)
+
+
 def save_and_measure_sets(rows: DataFrame, folder: str, *figures: Column) -> dict[str, object]:
     """``save_sets``, returning aggregates over the saved rows. They are observed while those are copied."""
     saved, copied = write_parquet(rows, folder, "binary", ["split"]), Observation()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from modelwatch.columns import CORE_METRICS, FEATURES, LABEL, MODEL, PREDICTION, VERSION
 from modelwatch.filesystem import child
 from modelwatch.functions.maps import columns_as_map, override
-from modelwatch.jobs.refitting import Refits, refit_each_model, staging_records
+from modelwatch.jobs.refitting import Refits, refit_on_growing_sets, staging_records
 from modelwatch.operators import drift, selection
 from modelwatch.operators.distributions import compare_features
 from modelwatch.operators.forests import StoredForests, score_as_served, serving_versions
@@ -76,6 +76,7 @@ def run_retraining_stream(
     and refits each degraded model that was not refitted in the last ``cooldown_days``, on the
     ``recent`` log plus everything streamed so far. The refit must pass the gates and outvote the
     serving forest on the same holdout. That holdout then becomes the model's drift baseline.
+    A row is split once and added to ``sets``, so no later holdout has rows that a refit learnt from.
 
     The tables ``registry``, ``forests``, ``history`` and ``baseline`` start from the given ones.
     Rows are appended to ``scored``. Returns the ``journal``, one row per step and model.
@@ -197,11 +198,9 @@ class _Loop:
         )
 
     def _refit(self, models: DataFrame, step: int) -> Refits:
-        columns = list(HOLDOUT.columns)
-        known = self.earlier.select(*columns).union(self.scored.read().select(*columns))
-        folder = child(self.output, "refits", f"step={step}")
-        chosen = lookup(known, models, [MODEL], "left_semi")
-        return refit_each_model(chosen, folder, self.model, self.split)
+        streamed = self.scored.with_deliveries().select(*HOLDOUT.columns, F.col("delivery").alias("step"))
+        known = streamed.union(self.earlier.select(*HOLDOUT.columns, F.lit(0)))
+        return refit_on_growing_sets(known, models, step, self.output, self.model, self.split)
 
     def _promote(self, refits: Refits, served_metrics: DataFrame, step: int) -> DataFrame:
         """Vote against what the champions achieve now, not what they were registered with."""

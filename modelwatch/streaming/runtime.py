@@ -70,8 +70,12 @@ class DeliveryLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the micro-batches before one."""
-        nothing = empty_table(self.spark, self.columns)
+        rows = self.with_deliveries()
+        return (rows if before is None else rows.where(F.col("delivery") < before)).select(*self.columns)
+
+    def with_deliveries(self) -> DataFrame:
+        """All rows, each with the number of its micro-batch as ``delivery``."""
+        nothing = empty_table(self.spark, {**self.columns, "delivery": "bigint"})
         if not filesystem.exists(self.spark, self.path):
             return nothing
-        rows = self.spark.read.schema(nothing.schema).parquet(self.path)
-        return (rows if before is None else rows.where(F.col("delivery") < before)).select(*self.columns)
+        return self.spark.read.schema(nothing.schema).parquet(self.path)
