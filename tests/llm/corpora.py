@@ -6,11 +6,12 @@ import random
 import re
 import string
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.building import frame
+from tests.building import frame, land_parquet
 
 _SYLLABLES = ["ka", "lo", "mi", "ne", "su", "tra", "ver", "öd", "ça", "ing"]
 VOCABULARY = [a + b + c for a in ["", *_SYLLABLES] for b in _SYLLABLES for c in _SYLLABLES]
@@ -44,6 +45,13 @@ def documents(
     return frame(spark, schema, rows).withColumns(dict.fromkeys(CLASHING, F.lit("extra"))).coalesce(3)
 
 
+def corpus_folder(folder: Path, rows: Iterable[tuple], *further: str) -> str:
+    """Write rows of an id, a text and the ``further`` columns as a folder's documents."""
+    columns = zip(("doc_id", "text", *further), map(list, zip(*rows)), strict=True)
+    land_parquet(folder / "documents.parquet", dict(columns))
+    return str(folder)
+
+
 def prose(seed: int, words: int) -> str:
     return " ".join(random.Random(seed).choices(VOCABULARY, k=words))
 

@@ -2,8 +2,9 @@ import numpy as np
 
 from modelwatch.llm.embedding_duplicates import embedding_groups, index_shape
 from modelwatch.llm.product_codes import Lists, Quantizer
+from modelwatch.llm.queries import vector_duplicates
 from modelwatch.session import MIN_SLICE_ROWS
-from tests.building import INF, NAN
+from tests.building import INF, NAN, land_parquet
 from tests.comparing import assert_rows
 from tests.conftest import session_settings
 from tests.llm.corpora import documents, smallest_ids
@@ -54,6 +55,17 @@ def test_a_third_of_the_rows_in_one_group_is_counted_exactly_across_tiles(spark)
     assert_rows(result, [(node, links[node].sum(), root, node == root) for node, root in roots.items()])
 
 
+def test_the_corpus_query_equals_comparing_all_pairs(spark, tmp_path):
+    random = np.random.default_rng(4)
+    bases = units(random.normal(size=(100, 32)))
+    vectors = np.vstack([bases, turned(bases, np.tile([0.9, 0.999], 50), random), bases[:3]]).astype("f4")
+    land_parquet(tmp_path / "embeddings.parquet", {"vec_id": range(len(vectors)), "embedding": list(vectors)})
+    links = all_links(vectors)
+    roots = smallest_ids(range(len(vectors)), np.argwhere(links).tolist())
+    expected = [(node, links[node].sum(), root, node == root) for node, root in roots.items()]
+    assert_rows(vector_duplicates(spark, str(tmp_path)), expected)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0], [-INF, 1.0]] * 2
     rows = [

@@ -1,14 +1,16 @@
 import math
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from modelwatch.llm.language_model import ppm_scores, unigram_scores
+from modelwatch.llm.queries import language_model_scores
 from modelwatch.session import MAX_BROADCAST_BYTES
 from tests.comparing import assert_rows
 from tests.conftest import session_settings
-from tests.llm.corpora import ODD_ROWS, documents, lower_words_of, prose
+from tests.llm.corpora import ODD_ROWS, corpus_folder, documents, lower_words_of, prose
 
 ROWS = [(number, prose(number, 10 * number)) for number in range(20)] + ODD_ROWS
 HELD_OUT = "doc_id % 5 = 0"
@@ -66,6 +68,17 @@ def test_word_frequencies_equal_plain_counting(spark, few_keys_broadcast):
     assert_rows(result.select("doc_id", "n_tokens", "n_known", "train_tokens", "score"), expected)
 
 
+def test_the_corpus_query_scores_every_row_and_a_very_long_text_whole(spark, tmp_path):
+    rows = [*ROWS, (77, prose(77, 20_000))]
+    ids, texts = zip(*rows)
+    held_out = [doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in ids]
+    score = textbook_ppm([text for text, unseen in zip(texts, held_out) if not unseen], 5)
+    expected = list(zip(ids, held_out, (len(lower_words_of(text)) + 1 for text in texts), map(score, texts)))
+    result = language_model_scores(spark, corpus_folder(tmp_path, rows))
+    assert_rows(result.select("doc_id", "held_out", "n_tokens", "score"), expected)
+    assert any(held_out)
+
+
 def test_without_training_every_symbol_takes_eight_bits(spark):
     result = ppm_scores(documents(spark, [(1, "some text"), (2, None)]), F.lit(True), order=1)
     assert_rows(result.select("n_symbols", "bits_per_symbol"), [(10, 8.0), (1, 8.0)])

@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 
 from modelwatch.llm.mixing import arrange, document_sizes, plan_mix
-from modelwatch.llm.queries import curriculum
+from modelwatch.llm.queries import curriculum, source_mix
 from tests.building import INF, NAN, frame
 from tests.comparing import rows_of
 from tests.conftest import cluster_sized
-from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
+from tests.llm.corpora import ODD_ROWS, corpus_folder, documents, prose, words_of
 
 SCHEMA = "doc_id long, text string, source string"
 SOURCES = ["hot", "hot", "hot", "hot", "Zed", "alpha", "beta", "é", "𝒳", "ﬁ", None]
@@ -46,6 +46,15 @@ def test_targets_equal_resharing_until_none_is_over_its_limit(spark):
     assert all(abs(taken[row.source] - row.target) <= 17 / 2 for row in plan)
 
 
+def test_the_corpus_query_lists_every_row_in_training_order(spark, tmp_path):
+    mix = source_mix(spark, corpus_folder(tmp_path, ROWS, "source")).collect()
+    sizes = Counter((doc_id, len(words_of(text))) for doc_id, text, _ in ROWS)
+    assert Counter((row.doc_id, row.size) for row in mix) == sizes
+    assert sum(row.taken for row in mix) == pytest.approx(1.5 * sum(row.size for row in mix), rel=0.01)
+    positions = [INF if row.first_position is None else row.first_position for row in mix]
+    assert positions == sorted(positions)
+
+
 def test_words_arrive_as_the_schedules_say_under_either_plan(spark):
     given = {
         "hot": [0.0, 6.0], "alpha": [2.0, 0.0, 0.0, 1.0], None: [1.0], "beta": [NAN, -1.0, None, INF], "é": []

@@ -10,12 +10,12 @@ from tokenizers.models import WordPiece
 from modelwatch.llm.arrays import as_lists
 from modelwatch.llm.corpus import tokenizer_file
 from modelwatch.llm.piece_model import SPACE_MARK, read_piece_model
-from modelwatch.llm.queries import PIECE_MODEL
+from modelwatch.llm.queries import PIECE_MODEL, word_piece_counts
 from modelwatch.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from modelwatch.llm.token_counts import PieceAutomaton, count_tokens
 from tests.building import frame, land
 from tests.comparing import assert_rows
-from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
+from tests.llm.corpora import ODD_ROWS, corpus_folder, documents, prose, words_of
 
 ROWS = [*ODD_ROWS, (1, prose(1, 20_000)), (2, "  <s> two  spaces ▁ </s> <0x41> "), (3, "=" * 3000 + " " * 77)]
 
@@ -82,7 +82,7 @@ def test_counts_equal_word_piece_tokenising_for_any_vocabulary(first, later, wor
         assert automaton.count(word) == sum(token.id != 0 for token in tokenizer.tokenize(word))
 
 
-def test_counts_of_odd_rows_equal_greedy_matching(spark, model):
+def test_counts_of_odd_rows_equal_greedy_matching(spark, model, tmp_path):
     def pieces(word):
         rest, count = SPACE_MARK + word, 0
         while rest:
@@ -97,6 +97,7 @@ def test_counts_of_odd_rows_equal_greedy_matching(spark, model):
     automaton = PieceAutomaton.from_sentencepiece_file(tokenizer_file(PIECE_MODEL))
     assert_rows(count_tokens(documents(spark, ROWS), automaton), expected)
     assert count_tokens(documents(spark, []), automaton).count() == 0
+    assert_rows(word_piece_counts(spark, corpus_folder(tmp_path, ROWS)), expected)
 
 
 def test_a_vocabulary_file_with_one_piece_per_line(tmp_path):
