@@ -5,18 +5,20 @@ from __future__ import annotations
 import os
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.filesystem import child
+from modelwatch.llm.arrays import BATCH_BYTES
 from modelwatch.scaling.scratch import materialize
 from modelwatch.sources.tables import spread_small_input
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SETTING_LOCK = threading.Lock()
 
 
@@ -55,15 +57,27 @@ def settle(rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
         return materialize(rows, long_rows=long_rows)
 
 
+def short_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark hand texts to Python a few megabytes at a time.
+
+    Spark's own batches can be tens of megabytes, which every task holds several times outside the heap.
+    """
+    return _setting(spark, _ARROW_BATCH_BYTES, str(2 * BATCH_BYTES))
+
+
+def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    return _setting(spark, _FREE_SHUFFLES, "true")
+
+
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """The setting is the session's, so among threads only the one that switched it on switches it off."""
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A setting is the session's, so among threads only the one that changed it changes it back."""
     with _SETTING_LOCK:
-        was_off = spark.conf.get(_FREE_SHUFFLES).lower() != "true"
-        spark.conf.set(_FREE_SHUFFLES, "true")
+        earlier = spark.conf.get(name)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if was_off:
+        if earlier.lower() != value:
             with _SETTING_LOCK:
-                spark.conf.set(_FREE_SHUFFLES, "false")
+                spark.conf.set(name, earlier)
