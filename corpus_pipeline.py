@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.llm.corpus import read_corpus_table, settle, tokenizer_file
+from modelwatch.llm.corpus import read_corpus_table, settle, short_arrow_batches, tokenizer_file
 from modelwatch.llm.jaccard_join import near_duplicate_groups, without_near_duplicates
 from modelwatch.llm.mixing import arrange, with_sequence_numbers
 from modelwatch.llm.piece_model import read_piece_model
@@ -31,7 +31,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the smallest id. Rows without an id stay."""
-    return without_near_duplicates(docs, near_duplicate_groups(docs))
+    with short_arrow_batches(spark):
+        groups = near_duplicate_groups(docs)
+    return without_near_duplicates(docs, groups)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +41,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row is a second occurrence of its text.
     """
-    cut = remove_spans(docs, repeated_passage_spans(docs, min_bytes=PASSAGE_BYTES, min_words=PASSAGE_WORDS))
+    with short_arrow_batches(spark):
+        spans = repeated_passage_spans(docs, min_bytes=PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+    cut = remove_spans(docs, spans)
     untouched, rest = F.col("n_removed") == 0, F.col("kept_text")
     shortened = F.col("original").withField("text", rest)
     if "n_chars" in docs.columns:
