@@ -50,11 +50,15 @@ RULES = (
 
 @dataclass(frozen=True)
 class Scanner:
-    """The rules, and how much one text may decode to: ``spare_bytes``, plus ``max_growth`` times its size."""
+    """The rules, and how much one text may decode to: ``spare_bytes``, plus ``max_growth`` times its size.
+
+    A span covers just the secret, or with ``whole_matches`` all that its rule matched, such as ``token=``.
+    """
 
     rules: Sequence[Rule] = RULES
     max_growth: int = 32
     spare_bytes: int = 8 * 1024**2
+    whole_matches: bool = False
 
     def findings(self, text: Column) -> Column:
         """The secrets of a text that is not null, by ``start`` and then in the order of the rules."""
@@ -74,7 +78,7 @@ class Scanner:
         kinds, routes = [*(rule.kind for rule in self.rules), OPAQUE], {}
         for layer, unwrapped in layers_of(text, self.spare_bytes + self.max_growth * len(text)):
             spans = [
-                (number, layer.span(*match.span(match.re.groups)))
+                (number, layer.span(*match.span(0 if self.whole_matches else match.re.groups)))
                 for number, rule in enumerate(self.rules)
                 for match in layer.matches(rule.pattern)
                 if len(match[match.re.groups]) >= rule.min_length
