@@ -4,18 +4,21 @@ MLlib fits one model per chain of jobs and holds its trees on one machine. Here
 models grow together, as in PLANET (Panda et al., 2009), so the number of jobs follows the depth alone:
 
 1. Each model's features are cut into quantile bins, and its rows are packed into blocks of bounded size.
-2. At each level, tasks send a block's rows down the splits so far and count both classes per open node,
-   candidate feature and bin.
-3. An aggregation adds up those counts over the blocks, and another picks each node's best split by
-   the decrease in Gini impurity. The splits are appended to a table, and never collected.
-
-A large model is spread over tasks by its blocks. Where blocks alone would leave cores idle, its trees
-are also dealt out into *lanes*. Neither changes a result, and no model's forest depends on another's.
+2. At each level, the splits so far go to the blocks, which stay where they lie. Tasks count both classes
+   per open node, candidate feature and bin.
+3. Those counts are shuffled by node and added up, and give each node's best split by the decrease in
+   Gini impurity. The splits are appended to a table.
+4. Deep trees have more small nodes than are worth counting in every block. The rows of nodes no larger
+   than a block are therefore shuffled once, and a task finishes the branches below them.
+
+A model of a single block starts at the last step, and its trees are dealt out into *lanes* so that no core
+stays idle. None of this changes a result, and no model's forest depends on another's.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -25,31 +28,34 @@ from pyspark.sql import functions as F
 from modelwatch.columns import DRAW, LABEL, MODEL, VERSION
 from modelwatch.functions.maps import struct_of
 from modelwatch.functions.values import as_ddl
-from modelwatch.operators import node_counts
+from modelwatch.operators import node_counts, tree_steps
 from modelwatch.operators.node_counts import FIT, Counter
+from modelwatch.operators.tree_steps import COUNTS, Steps
+from modelwatch.scaling import packing
 from modelwatch.scaling.joins import LookupTable, lookup
 from modelwatch.scaling.scratch import Gathered, frees_scratch, materialize
-from modelwatch.session import block_rows, task_count
+from modelwatch.session import block_rows, max_broadcast_bytes, task_count
 from modelwatch.settings import ModelSettings
 from modelwatch.sources.models import as_manifest
 from modelwatch.sources.schemas import FORESTS
 from modelwatch.sources.tables import empty_table
 
-# Tasks receive this module's code with their closure, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(node_counts)
+# Tasks receive these modules' code with their closure, so executors need not have it installed.
+for _module in (node_counts, tree_steps, packing):
+    cloudpickle.register_pickle_by_value(_module)
 
 # Bin edges, and nothing else, come from a repeatable sample of about so many rows of each model.
 BINNING_ROWS = 10_000
 
 _MIN_BLOCK_ROWS = 64
-# More than any node's candidate features have bins.
-_MAX_CUTS = 2**22
-_NODE = [*FIT, "tree_no", "node_no"]
-_FIT_TYPES = dict.fromkeys(FIT, "bigint")
-_CANDIDATE = {**dict.fromkeys(_NODE, "bigint"), "feature_no": "int"}
-_UPTO = dict.fromkeys(("rows_upto", "frauds_upto"), "array<int>")
-_COUNTS = dict.fromkeys(("n_samples", "n_fraud", "left_samples", "left_fraud"), "bigint")
-_SPLIT = {**_CANDIDATE, "cut_no": "int", "left_open": "boolean", "right_open": "boolean"}
+# Up to this depth, a block's counts for all nodes of a tree are smaller than its rows.
+_SHALLOW_DEPTH = 12
+_BLOCKS_PER_TASK = 8
+_BYTES_PER_SPLIT = 88
+_BLOCK = {"fit_id": "bigint", "width": "bigint"}
+_SPLIT = {"tree_no": "bigint", "node_no": "bigint", "feature_no": "int", "cut_no": "int"}
+_SPLIT |= dict.fromkeys(COUNTS, "bigint")
+_SPLITS = {"fit_id": "bigint", **_SPLIT}
 
 
 @frees_scratch
@@ -58,8 +64,8 @@ def grow_forests(examples: DataFrame, manifests: DataFrame, settings: ModelSetti
 
     ``manifests`` has a unique ``fit_id``, the model and version to store the forest under, and at least
     one name in ``features``. ``examples`` has the ``fit_id``, the ``values`` of those features, none
-    missing, a label of 0 or 1, and a random draw. It is read three times. The same values, labels and
-    draws give the same forest on any cluster.
+    missing, a label of 0 or 1, and a random draw. It is read up to four times. The same values, labels
+    and draws give the same forest on any cluster.
     """
     settings.require_forest()
     spark, counter = examples.sparkSession, Counter(settings.trees, settings.max_bins, settings.seed)
@@ -68,39 +74,29 @@ def grow_forests(examples: DataFrame, manifests: DataFrame, settings: ModelSetti
     if fits.count == 0:
         return empty_table(spark, FORESTS.columns)
 
-    blocks_per_fit, lanes, any_is_cut = _shares_of_the_work(fits, settings)
-    rows = fits.attach(examples.select("fit_id", "values", LABEL, DRAW), ["fit_id"])
-    rows = rows.withColumns({"blocks": blocks_per_fit, "lanes": lanes})
-    cuts = materialize(_cuts(rows.where(_among(BINNING_ROWS)), settings.max_bins))
-    learnt_from = rows.where(_among(settings.sample_rows)) if settings.sample_rows else rows
-    blocks = materialize(_packed(learnt_from, cuts, counter), long_rows=True)
-
-    splits = Gathered(empty_table(spark, _SPLIT | _COUNTS))
-    for depth in range(max(1, settings.max_depth)):
-        histograms = _histograms(blocks, splits.read(), counter, depth)
-        if any_is_cut:
-            histograms = _added_up(histograms, settings.max_bins)
-        best, level = _best_splits(histograms, settings), Observation()
-        splits.add(best.observe(level, F.expr("count_if(left_open OR right_open) AS open")))
-        if level.get["open"] == 0:
-            break
-    return _as_nodes(splits.read(), cuts, fits)
-
-
-def _shares_of_the_work(fits: LookupTable, settings: ModelSettings) -> tuple[Column, Column, bool]:
-    """A model's number of blocks, its number of lanes, and whether any model has several blocks.
-
-    There are enough lanes to keep all tasks busy, and for a lane's splits to be no more than a few blocks.
-    """
-    spark, size = fits.rows.sparkSession, F.col("size")
-    per_block = max(_MIN_BLOCK_ROWS, 5 * block_rows(spark))
+    per_block, size = max(_MIN_BLOCK_ROWS, block_rows(spark)), F.col("size")
     if settings.sample_rows:
         size = F.least(size, F.lit(settings.sample_rows))
-    total, largest = fits.rows.agg(F.sum(size), F.max(size)).first()
     blocks = F.ceil(size / per_block)
-    busy = size / total * 2 * task_count(spark) / blocks
-    bounded = F.least(size, F.lit(2**settings.max_depth)) * settings.trees / (4 * per_block)
-    return blocks, F.least(F.ceil(F.greatest(busy, bounded)), F.lit(settings.trees)), largest > per_block
+    small_rows, large_blocks = fits.rows.agg(
+        F.sum(F.when(blocks == 1, size)), F.sum(F.when(blocks > 1, blocks))
+    ).first()
+    busy = F.ceil(size / (small_rows or 1) * 2 * spark.sparkContext.defaultParallelism)
+    rows = fits.attach(examples.select("fit_id", "values", LABEL, DRAW), ["fit_id"])
+    rows = rows.withColumns({"blocks": blocks, "lanes": F.least(busy, F.lit(settings.trees))})
+    cuts = materialize(_cuts(rows.where(_among(BINNING_ROWS)), settings.max_bins))
+    learnt_from = (rows.where(_among(settings.sample_rows)) if settings.sample_rows else rows).select(
+        *FIT, F.col(DRAW).alias("draw"), F.col(LABEL).alias("label"), "values"
+    )
+
+    steps = Steps(counter, settings.max_depth, per_block if settings.max_depth > _SHALLOW_DEPTH else 0)
+    splits = empty_table(spark, _SPLITS)
+    if small_rows:
+        splits = _grow_in_lanes(learnt_from.where("blocks = 1"), cuts.where("blocks = 1"), steps)
+    if large_blocks:
+        packed = _blocks(learnt_from.where("blocks > 1"), cuts.where("blocks > 1"), counter, large_blocks)
+        splits = splits.union(_grow_by_levels(packed, steps))
+    return _as_nodes(splits, cuts, fits)
 
 
 def _among(wanted: int) -> Column:
@@ -136,84 +132,102 @@ def _cuts(sample: DataFrame, max_bins: int) -> DataFrame:
     )
 
 
-def _packed(rows: DataFrame, cuts: DataFrame, counter: Counter) -> DataFrame:
-    tasks, label = task_count(rows.sparkSession), F.col(LABEL).alias("label")
-    placed = rows.select(
-        *FIT, F.pmod(DRAW, "blocks").alias("block"), F.col(DRAW).alias("draw"), label, "values"
-    )
-    examples, edges = (
-        side.repartition(tasks, "fit_id", "block").groupBy("fit_id", "block")
-        for side in (placed, cuts.withColumn("block", _each_of("blocks")))
+def _grow_in_lanes(rows: DataFrame, cuts: DataFrame, steps: Steps) -> DataFrame:
+    """The splits of the models that are a single block."""
+    tasks, counter = task_count(rows.sparkSession), steps.counter
+    examples, edges = (side.repartition(tasks, "fit_id").groupBy("fit_id") for side in (rows, cuts))
+    schema = as_ddl({**dict.fromkeys(FIT, "bigint"), **_BLOCK, "packed": "binary"})
+    return materialize(
+        examples.cogroup(edges)
+        .applyInArrow(lambda own, own_cuts: counter.pack(own, own_cuts), schema)
+        .withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+        .repartitionById(tasks, F.expr(f"int(pmod(hash(fit_id) + lane, {tasks}))"))
+        .mapInArrow(steps.finish_lanes, as_ddl(_SPLITS))
     )
-    schema = as_ddl({**_FIT_TYPES, "block": "bigint", "width": "int", "packed": "binary"})
-    return examples.cogroup(edges).applyInArrow(lambda own, own_cuts: counter.pack(own, own_cuts), schema)
-
 
-def _histograms(blocks: DataFrame, splits: DataFrame, counter: Counter, depth: int) -> DataFrame:
-    """Each block's counts for the open nodes at ``depth``. A block meets one lane of its model at a time."""
 
-    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from counter.count(pa.Table.from_batches(list(batches)), depth)
+def _blocks(rows: DataFrame, cuts: DataFrame, counter: Counter, count: int) -> DataFrame:
+    """The ``count`` blocks of the large models. Rows are binned first, so that a byte per value is shuffled.
 
-    tasks = task_count(blocks.sparkSession)
-    taken = splits.where("feature_no IS NOT NULL").selectExpr(*_SPLIT, "tree_no % lanes AS lane")
-    return (
-        blocks.withColumn("lane", _each_of("lanes"))
-        .unionByName(taken.withColumn("block", _each_of("blocks")), allowMissingColumns=True)
-        .withColumn("task", F.expr(f"int(pmod(hash(fit_id) + block * lanes + lane, {tasks}))"))
+    The cuts are broadcast. They take a few kilobytes for a model that has more than a block of rows.
+    """
+    spark, edges = rows.sparkSession, {}
+    for feature in cuts.toArrow().sort_by("feature_no").to_pylist():
+        edges.setdefault(feature["fit_id"], []).append(feature["cuts"])
+    shared = spark.sparkContext.broadcast(edges)
+
+    def joined(parts: pa.Table) -> pa.Table:
+        head = parts.select(["fit_id", "width", "block"]).slice(0, 1)
+        return head.append_column("packed", pa.array([b"".join(parts["packed"].to_pylist())]))
+
+    tasks = max(task_count(spark), count // _BLOCKS_PER_TASK)
+    schema = as_ddl({**_BLOCK, "block": "bigint", "packed": "binary"})
+    blocks = (
+        rows.mapInArrow(lambda batches: counter.pack_parts(batches, shared.value), schema)
+        .withColumn("task", F.expr(f"int(pmod(hash(fit_id) + block, {tasks}))"))
         .repartitionById(tasks, "task")
-        .groupBy("task", "fit_id", "block", "lane")
-        .applyInArrow(count_tile, as_ddl({**_CANDIDATE, "turn": "int", **_UPTO}))
+        .groupBy("task", "fit_id", "block")
+        .applyInArrow(joined, schema)
     )
+    return materialize(blocks, long_rows=True)
 
 
-def _added_up(histograms: DataFrame, max_bins: int) -> DataFrame:
-    """The histograms of all blocks together. However large a model is, its keys are many and small."""
-    sums = (f"array({', '.join(f'sum({name}[{b}])' for b in range(max_bins))}) AS {name}" for name in _UPTO)
-    return histograms.groupBy(*_CANDIDATE, "turn").agg(*map(F.expr, sums))
+def _grow_by_levels(blocks: DataFrame, steps: Steps) -> DataFrame:
+    """The splits of the models that have several blocks."""
 
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from steps.choose(batches)
 
-def _best_splits(histograms: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Each node's split with the highest gain, or no ``feature_no`` if none gains anything.
-
-    Of the cuts that divide a node's rows alike, the middle one is tried. Ties between features fall
-    at random. A child is open, and so counted at the next level, if it holds both classes.
-    """
-    bins = settings.max_bins
-    # The share of its Gini impurity that a cut takes from the node.
-    gain = """pow(double(left_fraud) * n_samples - double(left_samples) * n_fraud, 2)
-        / greatest(1, double(left_samples) * (n_samples - left_samples) * n_fraud * (n_samples - n_fraud))"""
-    cuts = (
-        histograms.selectExpr("*", "posexplode(rows_upto) AS (bin, upto)")
-        .where("upto > 0 AND NOT upto <=> get(rows_upto, bin + 1)")
-        .selectExpr(
-            *_CANDIDATE,
-            f"turn * {bins} + bin AS cut_order",
-            "int((array_position(rows_upto, upto) - 1 + bin) DIV 2) AS cut_no",
-            f"bigint(rows_upto[{bins - 1}]) AS n_samples",
-            f"bigint(frauds_upto[{bins - 1}]) AS n_fraud",
-            "bigint(upto) AS left_samples",
-            "bigint(frauds_upto[bin]) AS left_fraud",
+    spark, schema = blocks.sparkSession, as_ddl(_SPLITS)
+    splits, found, left_for_tasks = Gathered(empty_table(spark, _SPLITS)), 0, 0
+    for depth in range(max(1, steps.max_depth)):
+        histograms = _with_splits(blocks, splits.read(), found).mapInArrow(
+            partial(steps.count, depth=depth), as_ddl({**_BLOCK, "keys": "array<bigint>", "packed": "binary"})
         )
-        # One number that ranks all cuts of a node lets Spark aggregate by hashing instead of sorting.
-        .selectExpr("*", f"ceil({gain} * {2**62 // _MAX_CUTS}) * {_MAX_CUTS} + cut_order AS merit")
-    )
-    of_the_best = (f"max_by({name}, merit) AS {name}" for name in ("feature_no", "cut_no", *_COUNTS))
-    gains = f"max(merit) >= {_MAX_CUTS} AND {settings.max_depth > 0} AS gains"
-    return cuts.groupBy(*_NODE).agg(*map(F.expr, (gains, *of_the_best))).selectExpr(
-        *_NODE,
-        "IF(gains, feature_no, NULL) AS feature_no",
-        "cut_no",
-        "gains AND left_fraud NOT IN (0, left_samples) AS left_open",
-        "gains AND n_fraud - left_fraud NOT IN (0, n_samples - left_samples) AS right_open",
-        *_COUNTS,
-    )
+        by_nodes = histograms.withColumn("first_key", F.col("keys")[0]).groupBy("fit_id", "first_key")
+        level = Observation()
+        splits.add(by_nodes.applyInArrow(choose, schema).observe(level, *_progress(steps.small_node)))
+        found, left_for_tasks = found + level.get["splits"], left_for_tasks + (level.get["small"] or 0)
+        if not level.get["large"]:
+            break
+    if left_for_tasks:
+        tasks = max(task_count(spark), left_for_tasks // (_BLOCKS_PER_TASK * steps.small_node))
+        splits.add(
+            _with_splits(blocks, splits.read(), found)
+            .mapInArrow(steps.hand_over, as_ddl({**_BLOCK, "bundle": "bigint", "packed": "binary"}))
+            .repartition(tasks, "fit_id", "bundle")
+            .groupBy("fit_id", "bundle")
+            .applyInArrow(lambda parts: steps.finish_bundle(parts), schema)
+        )
+    return splits.read()
+
+
+def _progress(small_node: int) -> list[Column]:
+    """Aggregates of a level: its ``splits``, and the rows of its ``small`` and ``large`` open children."""
+    samples, frauds, left_samples, left_fraud = map(F.col, COUNTS)
+    sides = (left_samples, left_fraud), (samples - left_samples, frauds - left_fraud)
+    is_split = F.col("feature_no").isNotNull()
+    sizes = [F.when(is_split & fraud.between(1, size - 1), size) for size, fraud in sides]
+    return [
+        F.count("feature_no").alias("splits"),
+        F.sum(sum(F.when(size <= small_node, size).otherwise(0) for size in sizes)).alias("small"),
+        F.sum(sum(F.when(size > small_node, size).otherwise(0) for size in sizes)).alias("large"),
+    ]
+
+
+def _with_splits(blocks: DataFrame, splits: DataFrame, count: int) -> DataFrame:
+    """Each block with its model's ``splits``. Blocks are shuffled only if the ``count`` of all is too large."""
+    taken = splits.where("feature_no IS NOT NULL")
+    listed = taken.groupBy("fit_id").agg(F.collect_list(F.struct(*_SPLIT)).alias("splits"))
+    if count * _BYTES_PER_SPLIT <= max_broadcast_bytes(blocks.sparkSession):
+        return blocks.join(F.broadcast(listed), "fit_id", "left")
+    return blocks.join(blocks.select("fit_id", "block").join(listed, "fit_id"), ["fit_id", "block"], "left")
 
 
 def _as_nodes(splits: DataFrame, cuts: DataFrame, fits: LookupTable) -> DataFrame:
     """Every counted node, and every child of a split. Those of node i are 2i + 1 and 2i + 2."""
     node, is_split = F.col("node_no"), F.col("feature_no").isNotNull()
-    samples, frauds, left_samples, left_fraud = map(F.col, _COUNTS)
+    samples, frauds, left_samples, left_fraud = map(F.col, COUNTS)
     known = ["n_samples", "n_fraud", "feature_no", "threshold"]
     family = [
         (node, samples, frauds, F.col("feature_no"), F.get("cuts", "cut_no")),
@@ -234,7 +248,3 @@ def _as_nodes(splits: DataFrame, cuts: DataFrame, fits: LookupTable) -> DataFram
         "features": as_manifest(F.col("features")),
     }
     return fits.attach(nodes, ["fit_id"]).withColumns(named).select(*FORESTS.columns)
-
-
-def _each_of(count: str) -> Column:
-    return F.expr(f"explode(sequence(0, {count} - 1))")

@@ -7,17 +7,15 @@ and of a node's number, so every task agrees on them, and a lost task counts the
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-# What every block, count and split carries along: its fit, and how that fit's work is dealt out.
+# What rows and cuts carry along: their fit, and how that fit's work is dealt out.
 FIT = ("fit_id", "blocks", "lanes")
 
-_VISITS_AT_ONCE = 250_000
 # The cumulative Poisson distribution with mean 1, in units of 2**-16: how often a tree draws a row.
 _POISSON = np.cumsum([2**16 / math.e / math.factorial(times) for times in range(8)])
 _TIMES_DRAWN = np.searchsorted(_POISSON, np.arange(2**16)).astype(np.uint8)
@@ -32,42 +30,38 @@ class Counter:
     seed: int
 
     def pack(self, rows: pa.Table, cuts: pa.Table) -> pa.Table:
-        """One row for a block, whose values are ``packed`` as bins. Bin ``b`` ends at cut ``b``."""
-        width = len(cuts) if len(rows) else 0
-        values = rows["values"].combine_chunks().flatten().to_numpy().reshape(len(rows), width)
-        block = np.empty(len(rows), self._row_type(width))
-        block["draw"], block["label"] = rows["draw"].to_numpy(), rows["label"].to_numpy()
-        for feature in cuts.to_pylist()[:width]:
-            number = feature["feature_no"]
-            block["bins"][:, number] = np.searchsorted(feature["cuts"], values[:, number])
-        head = rows.select([*FIT, "block"]).slice(0, 1)
-        widths, packed = pa.array([width], pa.int32()), pa.array([block.tobytes()], pa.binary())
-        return head.append_column("width", widths[: len(head)]).append_column("packed", packed[: len(head)])
-
-    def count(self, tile: pa.Table, depth: int) -> Iterator[pa.RecordBatch]:
-        """Histograms of one block, for the open nodes at ``depth`` of the trees in one lane.
-
-        ``tile`` has the block's row and those trees' splits so far. Per node and candidate feature,
-        ``rows_upto`` and ``frauds_upto`` hold the drawn rows and frauds up to each bin, and ``turn``
-        is the feature's place in the node's random order.
-        """
-        for block in tile.filter(tile["packed"].is_valid()).to_pylist():
-            rows = np.frombuffer(block["packed"], self._row_type(block["width"]))
-            bins = np.ascontiguousarray(rows["bins"])
-            lane = np.arange(block["lane"], self.trees, block["lanes"])
-            frontier = _Frontier(tile.filter(tile["packed"].is_null()), lane, depth)
-            growing, together = np.unique(frontier.open_keys >> 32), max(1, _VISITS_AT_ONCE // len(rows))
-            for first in range(0, len(growing), together):
-                trees = growing[first : first + together]
-                weights = self.bootstrap(rows["draw"], trees, whole=block["blocks"] == 1)
-                visits = frontier.reach(bins, trees, weights)
-                counted = self._histograms(frontier.open_keys, bins, rows["label"], *visits)
-                size = len(counted["tree_no"])
-                yield pa.record_batch({name: np.full(size, block[name], np.int64) for name in FIT} | counted)
+        """One row for a model that is a single block, whose values are ``packed`` as bins."""
+        head = rows.select(FIT).slice(0, 1)
+        edges = cuts.sort_by("feature_no")["cuts"].to_pylist()
+        packed = [self._binned(rows, edges).tobytes()] if len(rows) else []
+        widths = pa.array([len(edges)] * len(head), pa.int64())
+        return head.append_column("width", widths).append_column("packed", pa.array(packed, pa.binary()))
+
+    def pack_parts(
+        self, batches: Iterable[pa.RecordBatch], cuts: Mapping[int, Sequence[Sequence[float]]]
+    ) -> Iterator[pa.RecordBatch]:
+        """What each batch adds to each ``block`` of the models with these ``cuts``."""
+        for batch in batches:
+            fits = batch["fit_id"].to_numpy()
+            for fit_id in np.unique(fits).tolist():
+                rows = pa.Table.from_batches([batch.filter(fits == fit_id)])
+                binned = self._binned(rows, cuts[fit_id])
+                homes = binned["draw"] % rows["blocks"][0].as_py()
+                blocks, sizes = np.unique(homes, return_counts=True)
+                offsets = (np.append(0, np.cumsum(sizes)) * binned.itemsize).astype(np.int32)
+                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(binned.take(homes.argsort()).tobytes())]
+                yield pa.record_batch(
+                    {
+                        "fit_id": np.full(len(blocks), fit_id),
+                        "width": np.full(len(blocks), len(cuts[fit_id])),
+                        "block": blocks,
+                        "packed": pa.Array.from_buffers(pa.binary(), len(blocks), buffers),
+                    }
+                )
 
     def bootstrap(self, draws: np.ndarray, trees: np.ndarray, whole: bool) -> np.ndarray:
         """How often each tree draws each row. One that draws nothing from a ``whole`` data set takes all."""
-        weights = _TIMES_DRAWN[self._hashed(trees, draws).view(np.uint16)[:, ::4]]
+        weights = picked(_TIMES_DRAWN, self._hashed(trees, draws).view(np.uint16)[:, ::4])
         if whole:
             weights[~weights.any(axis=1)] = 1
         return weights
@@ -76,40 +70,35 @@ class Counter:
         """The features on which each node may be split: the root of their number, rounded up."""
         return np.argsort(self._hashed(~keys, np.arange(width)))[:, : math.ceil(math.sqrt(width))]
 
-    def _row_type(self, width: int) -> np.dtype:
+    def row_type(self, width: int) -> np.dtype:
         bin_type = np.min_scalar_type(self.max_bins - 1)
         return np.dtype([("draw", np.int64), ("label", np.uint8), ("bins", bin_type, (width,))])
 
-    def _histograms(
+    def histograms(
         self,
-        keys: np.ndarray,
-        bins: np.ndarray,
-        labels: np.ndarray,
+        candidates: np.ndarray,
+        block: Mapping[str, np.ndarray],
         nodes: np.ndarray,
         rows: np.ndarray,
         weights: np.ndarray,
-    ) -> dict[str, np.ndarray | pa.Array]:
-        """Count visits of ``rows`` to ``nodes``, which are places in ``keys``."""
-        is_visited = np.bincount(nodes, minlength=len(keys)) > 0
-        keys, nodes = keys[is_visited], (np.cumsum(is_visited) - 1)[nodes]
-        width, shape = bins.shape[1], (len(keys), 2, self.max_bins)
-        candidates = self.candidates(keys, width)
-        cells, row_starts = (2 * nodes + labels[rows]) * self.max_bins, rows * width
-        counts = [
-            np.bincount(cells + bins.ravel()[row_starts + feature[nodes]], weights, math.prod(shape))
-            for feature in candidates.T
-        ]
-        upto = np.stack([one.reshape(shape) for one in counts], axis=1).astype(np.int32).cumsum(-1, np.int32)
-        keys = np.repeat(keys, candidates.shape[1])
-        offsets = np.arange(len(keys) + 1, dtype=np.int32) * self.max_bins
-        return {
-            "tree_no": keys >> 32,
-            "node_no": keys & 0xFFFFFFFF,
-            "feature_no": candidates.ravel().astype(np.int32),
-            "turn": np.arange(len(keys), dtype=np.int32) % candidates.shape[1],
-            "rows_upto": pa.ListArray.from_arrays(offsets, (upto[:, :, 0] + upto[:, :, 1]).ravel()),
-            "frauds_upto": pa.ListArray.from_arrays(offsets, upto[:, :, 1].ravel()),
-        }
+    ) -> np.ndarray:
+        """Visits of ``rows`` to ``nodes``, places in ``candidates``, by node, candidate, class and bin."""
+        bins, shape = block["bins"], (len(candidates), 2, self.max_bins)
+        cells, row_starts = (2 * nodes + picked(block["label"], rows)) * self.max_bins, rows * bins.shape[1]
+        counts, weights = np.empty((*candidates.shape, *shape[1:]), np.int32), weights.astype(np.float64)
+        for turn, feature in enumerate(candidates.T):
+            hit = cells + picked(bins, row_starts + picked(feature, nodes))
+            counts[:, turn] = np.bincount(hit, weights, math.prod(shape)).reshape(shape)
+        return counts
+
+    def _binned(self, rows: pa.Table, cuts: Sequence[Sequence[float]]) -> np.ndarray:
+        """Bin ``b`` of a feature ends at its cut ``b``."""
+        values = rows["values"].combine_chunks().flatten().to_numpy().reshape(len(rows), len(cuts))
+        binned = np.empty(len(rows), self.row_type(len(cuts)))
+        binned["draw"], binned["label"] = rows["draw"].to_numpy(), rows["label"].to_numpy()
+        for number, edges in enumerate(cuts):
+            binned["bins"][:, number] = np.searchsorted(edges, values[:, number])
+        return binned
 
     def _hashed(self, outer: np.ndarray, inner: np.ndarray) -> np.ndarray:
         """A matrix of random bits, each depending only on the seed and its two numbers."""
@@ -117,36 +106,9 @@ class Counter:
         return _scrambled(seeded[:, None] + inner.astype(np.uint64))
 
 
-class _Frontier:
-    """The ways from some roots to the nodes that are open at one depth. A key is a tree and a node number.
-
-    Splits and then open nodes are numbered in one sequence, and -1 stands for any finished leaf.
-    """
-
-    def __init__(self, splits: pa.Table, trees: np.ndarray, depth: int) -> None:
-        tree, node, feature, cut, *is_open = (
-            splits[name].to_numpy()
-            for name in ("tree_no", "node_no", "feature_no", "cut_no", "left_open", "right_open")
-        )
-        child_keys = (tree << 32 | 2 * node)[:, None] + [1, 2]
-        just_opened = np.column_stack(is_open).astype(bool) & (2 * node + 2 >= 2**depth)[:, None]
-        self.open_keys = child_keys[just_opened] if depth else trees << 32
-        self._index = pd.Index(np.concatenate([tree << 32 | node, self.open_keys]))
-        self._children = np.append(self._index.get_indexer(child_keys.ravel()), [-1, -1])
-        self._feature, self._cut = np.append(feature, 0), np.append(cut, 0)
-        self._splits, self._depth = len(splits), depth
-
-    def reach(self, bins: np.ndarray, trees: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The open node, the row and its weight, for every drawn row that reaches one in these trees."""
-        tree, row = np.nonzero(weights)
-        at, weight = self._index.get_indexer(trees << 32)[tree], weights[tree, row]
-        for _ in range(self._depth):
-            goes_right = bins.ravel()[row * bins.shape[1] + self._feature[at]] > self._cut[at]
-            at = self._children[2 * at + goes_right]
-            if 4 * np.count_nonzero(at < 0) > len(at):
-                at, row, weight = (column[at >= 0] for column in (at, row, weight))
-        arrived = at >= self._splits
-        return at[arrived] - self._splits, row[arrived], weight[arrived].astype(np.float64)
+def picked(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The flattened ``values`` at ``places`` that are known to exist, which spares a costly check."""
+    return values.take(places, mode="clip")
 
 
 def _scrambled(numbers: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ import pytest
 from modelwatch.operators.forests import damaged_forests
 from modelwatch.operators.grouped_forests import grow_forests
 from modelwatch.operators.node_counts import Counter
+from modelwatch.scaling.scratch import Gathered
 from modelwatch.session import MIN_SLICE_ROWS
 from modelwatch.settings import ModelSettings
 from tests.building import INF, frame
@@ -139,3 +140,31 @@ def test_trees_draw_rows_as_a_bootstrap_does_and_independently():
     assert weights.mean() == pytest.approx(1, abs=0.01) and weights.var() == pytest.approx(1, abs=0.02)
     assert (weights == 0).mean() == pytest.approx(1 / math.e, abs=0.01)
     assert abs(np.corrcoef(weights)[0, 1]) < 0.02
+
+
+@pytest.fixture
+def level_plans(monkeypatch):
+    """The physical plan of every job that adds splits to those of the large models."""
+    plans, add = [], Gathered.add
+
+    def explained(gathered, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        add(gathered, rows)
+
+    monkeypatch.setattr(Gathered, "add", explained)
+    return plans
+
+
+def test_small_nodes_of_deep_trees_take_no_job_per_level(spark, level_plans):
+    rows, deep = noisy_rows(200, width=5), ModelSettings(trees=3, max_depth=30)
+    with session_settings(spark, {MIN_SLICE_ROWS: 1}):
+        nodes = {(node.tree_no, node.node_no): node for node in grow(spark, [rows], deep).collect()}
+    depth = max(number + 1 for _, number in nodes).bit_length() - 1
+    assert 1 < len(level_plans) < depth - 2
+
+    counter = Counter(deep.trees, deep.max_bins, deep.seed)
+    for tree in range(deep.trees):
+        (weights,) = counter.bootstrap(np.array([row[2] for row in rows]), np.array([tree]), whole=True)
+        drawn = [(values, label, int(n)) for (values, label, _), n in zip(rows, weights) if n]
+        check_subtree(nodes, counter, tree, 0, drawn, deep.max_depth)
+    assert not nodes
