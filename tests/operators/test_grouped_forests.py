@@ -15,7 +15,7 @@ from modelwatch.session import MIN_SLICE_ROWS
 from modelwatch.settings import ModelSettings
 from tests.building import INF, frame
 from tests.comparing import rows_of
-from tests.conftest import session_settings
+from tests.conftest import cluster_sized, session_settings
 
 SHALLOW = ModelSettings(trees=5, max_depth=3)
 
@@ -168,3 +168,15 @@ def test_small_nodes_of_deep_trees_take_no_job_per_level(spark, level_plans):
         drawn = [(values, label, int(n)) for (values, label, _), n in zip(rows, weights) if n]
         check_subtree(nodes, counter, tree, 0, drawn, deep.max_depth)
     assert not nodes
+
+
+def test_blocks_stay_where_they_lie_from_level_to_level(spark, level_plans):
+    with session_settings(spark, {MIN_SLICE_ROWS: 1}):
+        grow(spark, DATA_SETS[:1], ModelSettings(trees=2, max_depth=2))
+    before_counting = level_plans[1].partition("MapInArrow")[2].partition("BroadcastExchange")[0]
+    assert "packed" in before_counting and "Exchange" not in before_counting
+
+
+def test_large_and_small_models_grow_alike_without_broadcasts(spark, grown):
+    with cluster_sized(spark):
+        assert rows_of(grow(spark, DATA_SETS)) == rows_of(grown)
