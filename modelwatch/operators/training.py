@@ -42,6 +42,7 @@ from modelwatch.settings import ModelSettings
 from modelwatch.sources.models import Model, TabledForest
 
 _MAX_NODES_ON_ONE_MACHINE = 4_000_000
+_PARTITION_ROWS = 125_000
 _VECTOR = "_features"
 _CLASS_SHARES = "_class_shares"
 
@@ -174,5 +175,9 @@ def _grow_as_table(examples: DataFrame, settings: ModelSettings, features: Seque
 
 
 def _partitions_for(count: int) -> int:
-    """Each partition adds a histogram per tree node to the shuffle, so partitions are kept large."""
-    return max(min(8, math.ceil(count / 1500)), math.ceil(count / 500_000))
+    """Each partition adds a histogram per tree node to the shuffle, so partitions are not made small.
+
+    MLlib caches a weight and a node per row and tree, and a task reads all of its partition's at each level,
+    so they are not made large either.
+    """
+    return max(min(8, math.ceil(count / 1500)), math.ceil(count / _PARTITION_ROWS))
