@@ -4,7 +4,8 @@
 - Otherwise the trees are packed into *waves* that each fit. A wave is broadcast, scores the rows of
   its forests where they lie, and is released. A forest may span several waves, and its rows then
   carry their partial leaf sums from one to the next. No row is shuffled.
-- Every wave scans the rows, so very many small forests are instead shuffled to blocks of their rows.
+- Every wave passes through the Spark driver and scans the rows. Beyond a few waves, tasks therefore compress
+  the trees into *groves* of bounded size, which are shuffled to blocks of their forest's rows.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +24,24 @@ from modelwatch.functions.maps import struct_of
 from modelwatch.functions.scores import settled
 from modelwatch.functions.values import all_of, quoted
 from modelwatch.operators import tree_walk
-from modelwatch.operators.tree_walk import index_forests, leaf_sums
+from modelwatch.operators.tree_walk import index_forests, leaf_sums, pack_trees, unpack_trees
+from modelwatch.scaling import packing
 from modelwatch.scaling.joins import LookupTable
 from modelwatch.scaling.scratch import materialize
-from modelwatch.session import block_rows, max_broadcast_bytes
+from modelwatch.session import block_rows, max_broadcast_bytes, task_count
 
-# Tasks receive this module's code with their closure, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(tree_walk)
+# Tasks receive these modules' code with their closure, so executors need not have it installed.
+for _module in (tree_walk, packing):
+    cloudpickle.register_pickle_by_value(_module)
 
 BYTES_PER_NODE = 128
 
 _NODE = ["tree_no", "node_no", "threshold", "left_node", "right_node", "n_samples", "n_fraud"]
 _SUMS = ("total", "votes")
-# Beyond so many scans of the rows, shuffling them once is cheaper.
-_MAX_SCANS = 16
+# No more nodes than fill so many broadcasts ever pass through the Spark driver.
+_MAX_BROADCASTS = 4
+_GROVE_NODES = 250_000
+_GROVES_AT_ONCE = 32
 
 
 @dataclass
@@ -96,11 +102,11 @@ class ForestScorer:
 
     @cached_property
     def _waves(self) -> list[_Wave]:
-        """The trees packed in order. None if a tree does not fit alone, or the scans would be too many."""
+        """The trees packed in order. None if a tree does not fit alone, or the waves would be too many."""
+        if self._size > _MAX_BROADCASTS * self._capacity:
+            return []
         trees = materialize(self._nodes.groupBy("_forest", "tree_no").count())
-        forests = trees.groupBy("_forest").agg(F.max("count").alias("tree"), F.sum("count").alias("forest"))
-        largest_tree, largest_forest = (n or 0 for n in forests.agg(F.max("tree"), F.max("forest")).first())
-        if largest_tree > self._capacity or self._size > _MAX_SCANS * max(self._capacity, largest_forest):
+        if trees.agg(F.max("count")).first()[0] > self._capacity:
             return []
         waves: list[_Wave] = []
         for key, tree, nodes in trees.orderBy("_forest", "tree_no").toLocalIterator():
@@ -135,24 +141,41 @@ class ForestScorer:
         return reduce(DataFrame.union, finished)
 
     def _sum_in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Shuffle each forest to bounded blocks of its rows, so that a task holds just one forest."""
+        """Shuffle groves to bounded blocks of their rows. A block meets a huge forest in several passes."""
         rows = materialize(rows.withColumn("_block", F.xxhash64(F.monotonically_increasing_id())))
         portions = F.ceil(F.count("*") / block_rows(self._spark))
-        sizes = LookupTable(rows.groupBy("_forest").agg(portions.alias("_blocks")))
-        own_block = F.pmod("_block", "_blocks")
-        every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-        blocks, copies = (
-            sizes.attach(side, ["_forest"]).withColumn("_block", block).drop("_blocks")
-            for side, block in ((rows, own_block), (self._nodes, every_block))
-        )
-
-        def sum_block(block: pa.Table, nodes: pa.Table) -> pa.Table:
-            keys, values = (block[name].combine_chunks() for name in ("_forest", "_values"))
-            return block.append_column("_sums", leaf_sums(index_forests(nodes), keys, values))
-
-        no_sums = F.lit(None).cast("struct<total: double, votes: double>")
-        together = blocks.groupBy("_forest", "_block").cogroup(copies.groupBy("_forest", "_block"))
-        return together.applyInArrow(sum_block, blocks.withColumn("_sums", no_sums).schema)
+        # Each block takes a copy of its forest, so blocks are made larger once all cores have one.
+        enough = F.greatest(F.ceil(portions / 3), F.lit(self._spark.sparkContext.defaultParallelism))
+        blocks = rows.groupBy("_forest").agg(F.least(portions, enough).alias("_blocks"))
+        groves = self._nodes.groupBy("_forest").agg(F.ceil(F.count("*") / _GROVE_NODES).alias("_groves"))
+        sizes = LookupTable(blocks.join(groves, "_forest", "left"))
+        most_groves = sizes.rows.agg(F.max("_groves")).first()[0] or 0
+        nodes = sizes.attach(self._nodes, ["_forest"]).withColumn("_grove", F.pmod("tree_no", "_groves"))
+
+        def pack_grove(own: pa.Table) -> pa.Table:
+            return own.select(["_forest", "_blocks"]).slice(0, 1).append_column("trees", [[pack_trees(own)]])
+
+        def sum_block(block: pa.Table, packed: pa.Table) -> pa.Table:
+            keys, values, sums = (block[name].combine_chunks() for name in ("_forest", "_values", "_sums"))
+            for key, trees in zip(packed["_forest"], packed["trees"]):
+                more = leaf_sums({key.as_py(): unpack_trees(trees.as_py())}, keys, values)
+                sums = pa.StructArray.from_arrays(list(map(pc.add, sums.flatten(), more.flatten())), _SUMS)
+            return block.drop_columns("_sums").append_column("_sums", sums)
+
+        tasks, tile = task_count(self._spark), ["_forest", "_block"]
+        no_sums = struct_of(dict.fromkeys(_SUMS, 0.0)).cast("struct<total: double, votes: double>")
+        placed = {"_block": F.pmod("_block", "_blocks"), "_sums": no_sums}
+        rows = sizes.attach(rows, ["_forest"]).withColumns(placed).drop("_blocks", "_groves")
+        for first in range(0, most_groves, _GROVES_AT_ONCE):
+            copies = (
+                nodes.where(F.col("_grove").between(first, first + _GROVES_AT_ONCE - 1))
+                .groupBy("_forest", "_grove")
+                .applyInArrow(pack_grove, "_forest string, _blocks bigint, trees binary")
+                .withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+            )
+            left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (rows, copies))
+            rows = left.cogroup(right).applyInArrow(sum_block, rows.schema)
+        return rows
 
 
 def _sums_from(trees: Broadcast) -> Column:

@@ -11,10 +11,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from modelwatch.scaling.packing import pack, unpack
+
 Forest = dict[str, np.ndarray]
 
 # Few rows walk several trees at once, in arrays that still fit the processor's cache.
 _WALKS_AT_ONCE = 16_384
+_PACKED_NODE = np.dtype(
+    [("is_root", "?"), ("children", "2i4"), ("feature", "i4"), ("threshold", "f8"), ("fraud_share", "f8")]
+)
 
 
 def index_forests(nodes: pa.Table) -> dict[str, Forest]:
@@ -34,6 +39,24 @@ def leaf_sums(forests: dict[str, Forest], keys: pa.Array, values: pa.Array) -> p
     return pa.StructArray.from_arrays([total, votes], ["total", "votes"])
 
 
+def pack_trees(nodes: pa.Table) -> bytes:
+    """Whole trees of one forest, indexed and compressed."""
+    forest, packed = _index_forest(nodes.to_pandas()), np.zeros(len(nodes) + 1, _PACKED_NODE)
+    packed["is_root"][forest.pop("roots")] = True
+    for name, column in forest.items():
+        packed[name] = column.reshape(packed[name].shape)
+    return pack(packed)
+
+
+def unpack_trees(packed: bytes) -> Forest:
+    nodes = unpack(packed, _PACKED_NODE)
+    return {
+        "roots": np.flatnonzero(nodes["is_root"]),
+        **{name: nodes[name].astype(np.int64).ravel() for name in ("children", "feature")},
+        **{name: nodes[name].copy() for name in ("threshold", "fraud_share")},
+    }
+
+
 def _index_forest(nodes: pd.DataFrame) -> Forest:
     """One forest's nodes as flat arrays, in which a leaf is its own child.
 

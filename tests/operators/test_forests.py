@@ -117,6 +117,20 @@ def test_forests_beyond_one_broadcast_are_scored_in_waves_without_a_shuffle(spar
     assert ["v28" in plan for plan in waves] == [True, False, True, True]
 
 
+def test_forests_beyond_a_few_waves_are_never_collected(spark, monkeypatch):
+    nodes = [node for tree in range(15) for node in stump("cards", "1", tree % 7, 9, tree)]
+    nodes += stump("cards", "2") + stump("cards", "2", 0, 0, tree=1)[:2]
+    rows = frame(spark, SCORED, [txn(model_version=name, v1=v1) for name in "012" for v1 in (-1.0, 1.0, NAN)])
+    expected = rows_of(StoredForests(frame(spark, FORESTS, nodes)).score(rows, keep=["model_version"]))
+
+    monkeypatch.delattr(forest_scoring.ForestScorer, "_broadcast")
+    monkeypatch.setattr(forest_scoring, "_GROVE_NODES", 12)
+    monkeypatch.setattr(forest_scoring, "_GROVES_AT_ONCE", 2)
+    with session_settings(spark, {MAX_BROADCAST_BYTES: 10 * forest_scoring.BYTES_PER_NODE}):
+        scored = StoredForests(frame(spark, FORESTS, nodes)).score(rows, keep=["model_version"])
+    assert rows_of(scored) == expected and ("1", 0.9) in expected
+
+
 def test_damage_is_named_per_forest(spark):
     nodes = stump("cards", "1") + stump("cards", "2") + stump("cards", "2", tree=1)[:2]
     nodes += on_unknown_feature(stump("cards", "3")) + stump("cards", "3", tree=1)[1:]
