@@ -26,7 +26,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The text alone decides, so repeated rows all stay or all go.
     """
-    return without_toxic(docs, fit_toxicity(docs, read_labels(spark, sf_dir, "toxic")))
+    with short_arrow_batches(spark):
+        model = fit_toxicity(docs, read_labels(spark, sf_dir, "toxic"))
+        return settle(without_toxic(docs, model), long_rows=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +69,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     model = read_piece_model(tokenizer_file(PIECE_MODEL))
     encoded = encode_pieces(with_sequence_numbers(docs), model, keep=["sequence_no"])
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    with short_arrow_batches(spark):
+        return settle(encoded.withColumn("n_tokens", F.size("ids").cast("long")), long_rows=True)
 
 
 STAGES = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -50,6 +52,14 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) ->
         firsts = np.flatnonzero(run_starts(offsets[:-1] // size))
         for first, count in zip(firsts, np.diff(firsts, append=len(batch)), strict=True):
             yield batch.slice(first, count)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

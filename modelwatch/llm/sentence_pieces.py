@@ -11,9 +11,10 @@ from __future__ import annotations
 import math
 import re
 import sys
+import weakref
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -78,11 +79,13 @@ class PieceEncoder:
         self._next_shorter = np.array([self._longest_match(piece[1:]) for piece in pieces])
 
         self._states = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)})
-        self._transitions = _Memo(self._advance)
-        self._longest = _Memo(lambda state: self._longest_match(self._states[state]))
-        self._stages = cache(self._merge_alone)
+        # The memos must not refer back to the encoder, or each task's would linger in its Python worker.
+        this = weakref.proxy(self)
+        self._transitions = _Memo(partial(PieceEncoder._advance, this))
+        self._longest = _Memo(lambda state: this._longest_match(this._states[state]))
+        self._stages = cache(partial(PieceEncoder._merge_alone, this))
         self._compatible = _Memo(
-            lambda pair: self._stay_apart(pieces[pair // self._none], pieces[pair % self._none])
+            lambda pair: this._stay_apart(pieces[pair // this._none], pieces[pair % this._none])
         )
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
