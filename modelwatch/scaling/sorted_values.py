@@ -9,7 +9,7 @@ hash probe, a shuffled row and a row comparison per cell. Instead:
    A sample visits only the slices in which it has values, and brings along how many of its
    values lie below and above, so the work stays linear however many samples there are.
 3. Slices are shuffled into bundles of bounded size, and a task merges and measures one bundle at
-   a time. Many small series, such as those of merchants, share a bundle.
+   a time. Many small series, such as those of merchants, share a bundle, but a slice has its own.
 
 The caller then adds up the slices' partial results with an ordinary aggregation.
 """
@@ -64,11 +64,11 @@ class SlicedRuns:
 
     def __init__(self, runs: DataFrame, by: Sequence[str], samples: Sequence[str] = ()) -> None:
         self.series, self.samples = [*by, FEATURE_NO], list(samples)
-        slice_values = 5 * block_rows(runs.sparkSession)
+        slice_values = 2 * block_rows(runs.sparkSession)
         lengths = runs.groupBy(*self.series).agg(F.sum("length").alias("length"))
         total, longest = (n or 0 for n in lengths.agg(F.sum("length"), F.max("length")).first())
-        self._bundles = 1 + total // (slice_values // 10)
-        if longest > 3 * slice_values:
+        self._bundles = 1 + total // (slice_values // 4)
+        if longest > 2 * slice_values:
             self.cuts = _sampled_cuts(runs, self.series, slice_values)
             self.most_cuts = self.cuts.rows.agg(F.max(F.size("_cuts"))).first()[0] or 0
             self.pieces = materialize(self._cut(runs), long_rows=True)
@@ -115,7 +115,8 @@ class SlicedRuns:
         def measure_runs(table: pa.Table) -> pa.Table:
             return measure(Slices(table, series, samples))
 
-        bundle = F.pmod(F.xxhash64(*series, "hi"), F.lit(self._bundles)).alias("bundle")
+        own, is_whole = F.xxhash64(*series, "hi"), (F.col("lo") == -_INFINITY) & (F.col("hi") == _INFINITY)
+        bundle = F.when(is_whole, F.pmod(own, F.lit(self._bundles))).otherwise(own).alias("bundle")
         return (
             pieces.select(bundle, *series, *samples, "lo", "hi", "values", "counts")
             .repartition(min(self._bundles, 2 * task_count(pieces.sparkSession)), "bundle")
@@ -158,7 +159,8 @@ def _sampled_cuts(runs: DataFrame, series: Sequence[str], slice_values: int) ->
     values, length, first = F.col("values"), F.col("length"), F.col("first")
     stride = max(1, slice_values // SAMPLES_PER_SLICE)
     phased = runs.withColumn("first", (F.rand(seed=0) * stride).cast("int")).where(first < length)
-    picks = F.transform(F.sequence(first, length - 1, F.lit(stride)), lambda place: values[place])
+    # Adding zero turns a negative zero into the ordinary one. Grouping does too, which would divide a slice.
+    picks = F.transform(F.sequence(first, length - 1, F.lit(stride)), lambda place: values[place] + 0.0)
     sample = phased.select(*series, F.explode(picks).alias("value"))
     cuts = cut_points(sample, series, ["value"], slice_values // stride)
     return LookupTable(cuts.withColumn("_cuts", F.array_distinct("_cuts.value")))
