@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -150,11 +151,14 @@ def _blocks(rows: DataFrame, cuts: DataFrame, counter: Counter, count: int) -> D
     """The ``count`` blocks of the large models. Rows are binned first, so that a byte per value is shuffled.
 
     The cuts are broadcast. They take a few kilobytes for a model that has more than a block of rows.
+    A task shuffles one set of histograms per level for each model it holds, so a model's blocks lie together.
     """
-    spark, edges = rows.sparkSession, {}
+    spark, edges, sizes = rows.sparkSession, {}, {}
     for feature in cuts.toArrow().sort_by("feature_no").to_pylist():
         edges.setdefault(feature["fit_id"], []).append(feature["cuts"])
+        sizes[feature["fit_id"]] = feature["blocks"]
     shared = spark.sparkContext.broadcast(edges)
+    starts = pa.table({"fit_id": list(sizes), "start": list(accumulate(sizes.values(), initial=0))[:-1]})
 
     def joined(parts: pa.Table) -> pa.Table:
         head = parts.select(["fit_id", "width", "block"]).slice(0, 1)
@@ -164,7 +168,8 @@ def _blocks(rows: DataFrame, cuts: DataFrame, counter: Counter, count: int) -> D
     schema = as_ddl({**_BLOCK, "block": "bigint", "packed": "binary"})
     blocks = (
         rows.mapInArrow(lambda batches: counter.pack_parts(batches, shared.value), schema)
-        .withColumn("task", F.expr(f"int(pmod(hash(fit_id) + block, {tasks}))"))
+        .join(F.broadcast(spark.createDataFrame(starts)), "fit_id")
+        .withColumn("task", F.expr(f"int((start + block) * {tasks} DIV {count})"))
         .repartitionById(tasks, "task")
         .groupBy("task", "fit_id", "block")
         .applyInArrow(joined, schema)

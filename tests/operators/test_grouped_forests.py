@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from modelwatch.operators import grouped_forests
 from modelwatch.operators.forests import damaged_forests
 from modelwatch.operators.grouped_forests import grow_forests
 from modelwatch.operators.node_counts import Counter
@@ -177,6 +178,21 @@ def test_blocks_stay_where_they_lie_from_level_to_level(spark, level_plans):
     assert "packed" in before_counting and "Exchange" not in before_counting
 
 
+def test_the_blocks_of_a_model_lie_together_so_that_few_histograms_are_shuffled(spark, monkeypatch):
+    placed, grow_by_levels = [], grouped_forests._grow_by_levels
+
+    def noted(blocks, steps):
+        placed.extend(blocks.selectExpr("input_file_name()", "fit_id").collect())
+        return grow_by_levels(blocks, steps)
+
+    monkeypatch.setattr(grouped_forests, "_grow_by_levels", noted)
+    with session_settings(spark, {MIN_SLICE_ROWS: 1}):
+        data_sets = [noisy_rows(8 * 64, width=2, seed=seed) for seed in range(4)]
+        grow(spark, data_sets, ModelSettings(trees=1, max_depth=1))
+    tasks = {task for task, _ in placed}
+    assert len(placed) == 32 and len(set(placed)) < len(tasks) + len(data_sets)
+
+
 def test_large_and_small_models_grow_alike_without_broadcasts(spark, grown):
     with cluster_sized(spark):
         assert rows_of(grow(spark, DATA_SETS)) == rows_of(grown)
