@@ -7,6 +7,7 @@ and of a node's number, so every task agrees on them, and a lost task counts the
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ FIT = ("fit_id", "blocks", "lanes")
 _POISSON = np.cumsum([2**16 / math.e / math.factorial(times) for times in range(8)])
 _TIMES_DRAWN = np.searchsorted(_POISSON, np.arange(2**16)).astype(np.uint8)
 
+_BYTES_AT_ONCE = 32 * 1024**2
+
 
 @dataclass(frozen=True)
 class Counter:
@@ -40,24 +43,22 @@ class Counter:
     def pack_parts(
         self, batches: Iterable[pa.RecordBatch], cuts: Mapping[int, Sequence[Sequence[float]]]
     ) -> Iterator[pa.RecordBatch]:
-        """What each batch adds to each ``block`` of the models with these ``cuts``."""
+        """What the batches add to each ``block`` of the models with these ``cuts``.
+
+        Many batches are dealt out at once. One alone would leave a part of a few rows for each block.
+        """
+        held, size = defaultdict(list), 0
         for batch in batches:
             fits = batch["fit_id"].to_numpy()
             for fit_id in np.unique(fits).tolist():
                 rows = pa.Table.from_batches([batch.filter(fits == fit_id)])
                 binned = self._binned(rows, cuts[fit_id])
-                homes = binned["draw"] % rows["blocks"][0].as_py()
-                blocks, sizes = np.unique(homes, return_counts=True)
-                offsets = (np.append(0, np.cumsum(sizes)) * binned.itemsize).astype(np.int32)
-                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(binned.take(homes.argsort()).tobytes())]
-                yield pa.record_batch(
-                    {
-                        "fit_id": np.full(len(blocks), fit_id),
-                        "width": np.full(len(blocks), len(cuts[fit_id])),
-                        "block": blocks,
-                        "packed": pa.Array.from_buffers(pa.binary(), len(blocks), buffers),
-                    }
-                )
+                held[fit_id, rows["blocks"][0].as_py()].append(binned)
+                size += binned.nbytes
+            if size >= _BYTES_AT_ONCE:
+                yield from _dealt_out(held)
+                held, size = defaultdict(list), 0
+        yield from _dealt_out(held)
 
     def bootstrap(self, draws: np.ndarray, trees: np.ndarray, whole: bool) -> np.ndarray:
         """How often each tree draws each row. One that draws nothing from a ``whole`` data set takes all."""
@@ -111,6 +112,24 @@ def picked(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return values.take(places, mode="clip")
 
 
+def _dealt_out(held: Mapping[tuple[int, int], Sequence[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """One part per block, from the binned rows that are ``held`` for each model and its number of blocks."""
+    for (fit_id, count), pieces in held.items():
+        binned = np.concatenate(pieces)
+        homes = binned["draw"] % count
+        blocks, sizes = np.unique(homes, return_counts=True)
+        offsets = (np.append(0, np.cumsum(sizes)) * binned.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(binned.take(homes.argsort()).tobytes())]
+        yield pa.record_batch(
+            {
+                "fit_id": np.full(len(blocks), fit_id),
+                "width": np.full(len(blocks), binned["bins"].shape[1]),
+                "block": blocks,
+                "packed": pa.Array.from_buffers(pa.binary(), len(blocks), buffers),
+            }
+        )
+
+
 def _scrambled(numbers: np.ndarray) -> np.ndarray:
     """The output function of SplitMix64 (Steele et al., 2014)."""
     numbers = (numbers ^ numbers >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -19,3 +19,14 @@ def test_rows_are_binned_before_they_travel_to_their_blocks():
         binned = np.frombuffer(part["packed"], counter.row_type(part["width"]))
         found[part["fit_id"]][part["block"]] = sorted(binned["bins"].tolist())
     assert found == {7: {0: [[0], [1]], 1: [[1], [2]]}, 8: {0: [[0, 0], [0, 1]], 1: [[0, 0], [0, 1]]}}
+
+
+def test_the_parts_of_a_block_do_not_multiply_with_the_batches():
+    counter, draws = Counter(trees=1, max_bins=32, seed=0), np.arange(2000)
+    alike = {"fit_id": [7] * 2000, "blocks": [50] * 2000, "values": [[1.0]] * 2000}
+    rows = pa.table({**alike, "draw": draws, "label": draws % 2})
+    parts = pa.Table.from_batches(counter.pack_parts(rows.to_batches(100), {7: [[0.5]]})).to_pylist()
+    assert [part["block"] for part in parts] == list(range(50))
+    for part in parts:
+        binned = np.frombuffer(part["packed"], counter.row_type(1))
+        assert sorted(binned["draw"]) == list(range(part["block"], 2000, 50))
