@@ -23,6 +23,7 @@ from modelwatch.sources.uploads import read_uploads
 
 _SPLITS = ("train", "test")
 _RECORD = ["file_id", "line_no"]
+_OPENING_LINES = 10
 
 
 @frees_scratch
@@ -159,16 +160,17 @@ def _with_layout(headers: DataFrame, target: str | None, features: list[str] | N
 
 
 def _numeric_inputs(received: Uploads, headers: DataFrame) -> DataFrame:
-    """Each layout with its ``features``, the inputs that hold some number, and the others as ``left_out``."""
-    cells = received.records.select("file_id", F.posexplode("fields").alias("place", "cell"))
-    numeric = (
-        cells.where(as_number(F.col("cell")).isNotNull())
-        .select("file_id", "place")
-        .distinct()
-        .join(headers, "file_id")
-        .groupBy("layout_id")
-        .agg(F.collect_set(F.col("header")[F.col("place")]).alias("numeric"))
-    )
+    """Each layout with its ``features``, the inputs that hold some number, and the others as ``left_out``.
+
+    One number settles an input, so later lines are searched only for those without one in the opening lines.
+    """
+    columns = headers.select("file_id", "layout_id", "inputs", F.posexplode("header").alias("place", "name"))
+    columns = columns.where(F.array_contains("inputs", F.col("name"))).drop("inputs")
+    is_opening = F.col("line_no") <= _OPENING_LINES
+    settled = materialize(_with_a_number(received.records.where(is_opening), columns))
+    in_doubt = columns.join(settled, ["layout_id", "name"], "left_anti")
+    found = settled.union(_with_a_number(received.records.where(~is_opening), in_doubt))
+    numeric = found.groupBy("layout_id").agg(F.collect_set("name").alias("numeric"))
     return (
         headers.select("layout_id", "target_column", "inputs")
         .distinct()
@@ -179,6 +181,14 @@ def _numeric_inputs(received: Uploads, headers: DataFrame) -> DataFrame:
     )
 
 
+def _with_a_number(records: DataFrame, columns: DataFrame) -> DataFrame:
+    """The layout and name of those ``columns``, each a place in a file, in which some record has a number."""
+    wanted = columns.groupBy("file_id").agg(F.collect_set("place").alias("wanted"))
+    cells = lookup(records, wanted, ["file_id"]).withColumn("place", F.explode("wanted"))
+    numbers = cells.where(as_number(F.get("fields", "place")).isNotNull()).select("file_id", "place")
+    return numbers.distinct().join(columns, ["file_id", "place"]).select("layout_id", "name").distinct()
+
+
 def _as_examples(received: Uploads, headers: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every line with its layout's feature ``values`` and ``target_value``, or a ``reason`` against it."""
     places = files.places_of(F.col("features"))

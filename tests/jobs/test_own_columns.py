@@ -2,12 +2,18 @@
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from modelwatch.functions.values import as_number
+from modelwatch.jobs import own_columns
 from modelwatch.jobs.inference import run_inference, run_saved_model_inference
 from modelwatch.jobs.own_columns import run_own_columns_training, run_source_preparation
 from modelwatch.jobs.retraining import run_upload_retraining
+from modelwatch.operators.uploads import Uploads
 from modelwatch.settings import GatePolicy, ModelSettings
 from modelwatch.sources.schemas import HISTORY, REGISTRY, SCORED
 from modelwatch.sources.tables import read_table
+from modelwatch.sources.uploads import read_uploads
 from tests.building import deliver, land, land_csv, learnable, metrics, record, txn, version
 from tests.comparing import json_documents, rows_of
 
@@ -46,6 +52,17 @@ def test_each_layout_is_fitted_on_its_numeric_columns_and_can_be_served(spark, t
     assert rows_of(served, "scored_rows", "fraud_predictions") == [(40, 10)]
 
 
+def test_only_inputs_without_a_number_so_far_are_searched_to_the_end(spark, tmp_path, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda cell: parsed.add(1) or cell)
+    monkeypatch.setattr(own_columns, "as_number", lambda cell: as_number(counted(cell)))
+    land(tmp_path / "in" / "a.csv", "a,b,c,d,e,f,late,note,y", *["1,2,3,4,5,6,NA,x,0"] * 199, ",,,,,,7,x,1")
+    received = Uploads(read_uploads(spark, str(tmp_path / "in")))
+    layouts = own_columns._numeric_inputs(received, own_columns._with_layout(received.files, None, None))
+    assert [(row.features, row.left_out) for row in layouts.collect()] == [([*"abcdef", "late"], ["note"])]
+    assert parsed.value < 3 * 200
+
+
 def test_a_degraded_model_is_promoted_from_its_uploads_and_a_healthy_one_left_alone(spark, tmp_path, output):
     names = ["cards", "healthy"]
     for name in names:
