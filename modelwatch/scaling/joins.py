@@ -49,6 +49,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return LookupTable(table).attach(rows, on, how)
 
 
+def unstored_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``lookup``, for a result that must outlive scratch space. ``table`` is computed twice instead."""
+    _, size = _measured_size(table)
+    if size <= max_broadcast_bytes(rows.sparkSession):
+        return join_groups(rows, F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled join that spreads the hot keys of ``rows`` over several tasks.
 

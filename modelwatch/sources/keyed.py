@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.filesystem import child, matches
-from modelwatch.scaling.joins import salted_join
+from modelwatch.scaling.joins import unstored_lookup
 
 SNAPSHOT_EVERY = 16
 
@@ -22,7 +22,8 @@ class KeyedTable:
     Each upsert adds a folder ``revision=N`` with just the changed keys, and counts once Spark has
     marked that folder complete. Every ``SNAPSHOT_EVERY``-th revision holds the whole table, which
     bounds what a reader merges. A table has one writer at a time, and keys are never null.
-    Set ``hot_keys`` if a key can hold a large share of the rows, and its joins are salted.
+    Set ``hot_keys`` if a key can hold a large share of the rows. The changed keys are then broadcast,
+    so that no row is shuffled, or else, if they are too many, the joins are salted.
     """
 
     path: str
@@ -81,5 +82,5 @@ class KeyedTable:
 
     def _filter(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         if self.hot_keys:
-            return salted_join(rows, keys, keys.columns, how)
+            return unstored_lookup(rows, keys, keys.columns, how)
         return rows.join(keys, keys.columns, how)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.scaling.joins import gather_by, lookup
 from modelwatch.scaling.ordered import count_below, numbered, running_totals, with_previous
+from modelwatch.sources.keyed import KeyedTable
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 from tests.conftest import cluster_sized, session_settings
@@ -84,3 +85,35 @@ def test_a_group_with_half_the_rows_is_spread_over_tasks(spark):
         assert largest_share(lookup(rows, facts, ["key"])) < 0.33
         assert largest_share(gather_by(rows.select("key"), ["key"])) < 0.33
         assert largest_share(numbered(rows, ["key"], ["id"], "n").where("n > 0")) < 0.33
+
+
+@pytest.fixture
+def hot_table(spark, output):
+    rows = frame(spark, "key string, value int", [("hot", 0)] * 60 + [("warm", 0), ("cold", 0)])
+    return KeyedTable(output, ["key"], rows, hot_keys=True)
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_an_upsert_replaces_all_rows_of_a_hot_key_and_keeps_copies(spark, hot_table):
+    for changes in ([("warm", 1)] * 2, [("hot", 2), ("new", 2)], [("hot", 3)] * 40, []):
+        hot_table.upsert(frame(spark, "key string, value int", changes))
+    assert rows_of(hot_table.read(before=1)) == [("cold", 0), *[("hot", 0)] * 60, *[("warm", 1)] * 2]
+    assert rows_of(hot_table.read()) == [("cold", 0), *[("hot", 3)] * 40, ("new", 2), *[("warm", 1)] * 2]
+
+
+def test_replacing_a_few_hot_keys_shuffles_no_rows(spark, hot_table, monkeypatch):
+    plans, merge = [], KeyedTable._merge
+
+    def explained(table, rows, changes):
+        merged = merge(table, rows, changes)
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    monkeypatch.setattr(KeyedTable, "_merge", explained)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for key in ("warm", "hot"):
+            hot_table.upsert(frame(spark, "key string, value int", [(key, 1)]))
+        assert rows_of(hot_table.read()) == [("cold", 0), ("hot", 1), ("warm", 1)]
+    writing, reading = plans
+    for plan in (writing, reading):
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
