phrase_collocations: shuffle only the phrase counts

Symptom: Mining collocations shuffled 7.5 times its input: 3,824 MB written and read for 0.51 GB.
Evidence: The 510 MB text index was shuffled again in each of five passes. Most of the rest was hashes and index positions that travelled with every count.
Fix: Store the index once, bucketed by shard, and send the counts to it. A count now carries small phrase numbers and one position, and the last pass gets only the parcels it has to spell.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1019 -> 1096 s, shuffle 4.37 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 4.02 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 7828 -> 8726 s, shuffle 57.46 -> 12.68 GB, spill 0.00 -> 0.00 GB, read 52.60 -> 43.58 GB, longest task 56 -> 61 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 655 -> 686 s, shuffle 1.16 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.filesystem import child
 from modelwatch.llm.arrays import BATCH_BYTES
-from modelwatch.scaling.scratch import materialize
+from modelwatch.scaling.scratch import materialize, materialize_bucketed
 from modelwatch.sources.tables import spread_small_input
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -57,6 +57,12 @@ def settle(rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
         return materialize(rows, long_rows=long_rows)
 
 
+def settle_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``settle``, for long rows that several steps join or group by ``key``."""
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize_bucketed(rows, key, buckets)
+
+
 def short_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark hand texts to Python a few megabytes at a time.
 

@@ -70,6 +70,10 @@ class BidirectionalIndex:
             forward = self._forward.following[forward]
         return words
 
+    def intervals(self, forward: np.ndarray, count: np.ndarray, length: int) -> Intervals:
+        """Both intervals of phrases that are known by their forward ones."""
+        return Intervals(forward, self._backward.search(self.spell(forward, length)), count)
+
 
 class _Transform:
     """For each sorted rotation: its ``first`` symbol, and the rotations that begin one later and earlier."""
@@ -94,9 +98,20 @@ class _Transform:
         heads, sizes = heads[is_word], np.diff(heads, append=len(rows))[is_word]
         return parents[heads], symbols[heads], rows[heads], mirror[parents[heads]] + offsets[heads], sizes
 
+    def search(self, words: list[np.ndarray]) -> np.ndarray:
+        """Backward search: where each interval begins once these words have been put in front, in turn."""
+        pairs, rows = _paired(self.first, self.following), np.zeros_like(words[0])
+        for word in words:
+            rows = np.searchsorted(pairs, _paired(word, rows))
+        return rows
+
+
+def _paired(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    return major.astype(np.int64) << 32 | minor
+
 
 def _sorted_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = major.astype(np.int64) << 32 | minor
+    pairs = _paired(major, minor)
     pairs.sort()
     return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
 

@@ -6,7 +6,8 @@ those that are frequent in the whole corpus. It then lists only the phrases that
 one to the right and another to the left, since no other can be frequent.
 
 No vocabulary or phrase list is broadcast. However common a phrase is, it is one entry per shard,
-and entries travel in compressed parcels instead of a row each.
+and entries travel in compressed parcels instead of a row each. The indexes are as large as the
+corpus and never travel: they are stored in buckets by shard, and the parcels come to them.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from modelwatch.llm.arrays import byte_view, pack, run_starts, scramble, small_batches, unpack, word_hashes
-from modelwatch.llm.corpus import settle, whole_text
-from modelwatch.llm.fm_index import TRANSFORMS, BidirectionalIndex, Extensions, Intervals, transforms_of
+from modelwatch.llm.corpus import settle, settle_bucketed, whole_text
+from modelwatch.llm.fm_index import TRANSFORMS, BidirectionalIndex, Intervals, transforms_of
 from modelwatch.session import task_count
 
 UNKNOWN_LANGUAGE = "und"
@@ -34,11 +35,12 @@ SHARD_BYTES = 6 * 1024**2
 _ENDS_PIECE = np.array([byte in b".,;:!?\n\v\f\r" for byte in range(256)])
 _IN_WORD = ~_ENDS_PIECE & np.array([byte not in b" \t" for byte in range(256)])
 
-# A phrase in a shard. One of the shards that hold a frequent phrase is told its ``total``, to spell it.
-_ENTRY = np.dtype(
-    [("key", np.uint64), *((name, np.int32) for name in Intervals._fields), ("total", np.int64)]
-)
-_PARCELS = "shard long, bucket long, occurrences long, entries binary"
+# A phrase in a shard, named by the numbers of the frequent phrases that lack its last and its first word.
+# Unlike hashes, those are small and compress well. A word is named by hashes of its language and itself.
+_LISTED = np.dtype([("head", np.uint64), ("tail", np.uint64), ("forward", np.int32), ("count", np.int32)])
+# A frequent phrase has one ``number`` in all shards. One of them is told its ``total``, to spell it.
+_FREQUENT = np.dtype([("number", np.uint64), ("total", np.int64), ("forward", np.int32), ("count", np.int32)])
+_PARCELS = "shard long, bucket long, occurrences long, has_totals boolean, entries binary"
 _OCCURRENCES_PER_BUCKET = 2_000_000
 _WORDS_PER_TASK = 8_000_000
 
@@ -66,11 +68,8 @@ def index_shards(documents: DataFrame, longest: int, shard_bytes: int = SHARD_BY
     lang = F.make_valid_utf8(F.coalesce(F.col("lang"), F.lit(UNKNOWN_LANGUAGE))).alias("lang")
     schema = "lang string, n_words long, vocabulary binary, transforms binary"
     shards = documents.select(lang, whole_text()).mapInArrow(build, schema)
-    return settle(
-        shards.withColumns(
-            {"shard": F.monotonically_increasing_id(), "longest": F.lit(longest)}
-        ), long_rows=True
-    )
+    numbered = shards.withColumns({"shard": F.monotonically_increasing_id(), "longest": F.lit(longest)})
+    return settle_bucketed(numbered, "shard", task_count(documents.sparkSession))
 
 
 def frequent_phrases(shards: DataFrame, min_count: int) -> DataFrame:
@@ -81,10 +80,13 @@ def frequent_phrases(shards: DataFrame, min_count: int) -> DataFrame:
     spark = shards.sparkSession
     occurrences, longest = (size or 0 for size in shards.agg(F.sum("n_words"), F.max("longest")).first())
     tasks = max(task_count(spark), math.ceil(occurrences / _WORDS_PER_TASK))
+    if tasks > task_count(spark):
+        # The shards were stored before their words were counted, and too many would share a task.
+        shards = settle_bucketed(shards, "shard", tasks)
 
     def in_their_shards(parcels: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
-        sides = (side.repartition(tasks, "shard").groupBy("shard") for side in (shards, parcels))
-        return next(sides).cogroup(next(sides)).applyInArrow(lambda shard, own: work(shard, own), schema)
+        together = shards.groupBy("shard").cogroup(parcels.groupBy("shard"))
+        return together.applyInArrow(lambda shard, own: work(shard, own), schema)
 
     levels: list[DataFrame] = []
     while not levels or occurrences and len(levels) < longest:
@@ -94,10 +96,10 @@ def frequent_phrases(shards: DataFrame, min_count: int) -> DataFrame:
         else:
             listed = shards.mapInArrow(partial(_single_words, buckets=buckets), _PARCELS)
         summed = listed.repartition(tasks, "bucket").groupBy("bucket")
-        frequent = summed.applyInArrow(lambda parcels: _frequent(parcels, min_count), _PARCELS)
+        frequent = summed.applyInArrow(lambda parcels: _frequent(parcels, min_count, buckets), _PARCELS)
         levels.append(settle(frequent.withColumn("length", F.lit(len(levels) + 1)), long_rows=True))
         occurrences = levels[-1].agg(F.sum("occurrences")).first()[0] or 0
-    found = reduce(DataFrame.union, levels)
+    found = reduce(DataFrame.union, levels).where("has_totals")
     return settle(in_their_shards(found, _spelled, "lang string, phrase string, length int, count long"))
 
 
@@ -115,7 +117,10 @@ def _rows_by(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _word_ids(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
-    """The distinct words, and the texts as their numbers from 1, with a boundary after each piece."""
+    """The distinct words, and the texts as their numbers from 1, with a boundary after each piece.
+
+    The commonest words come first, since small numbers compress best.
+    """
     data, offsets = byte_view(pc.ascii_lower(texts))
     inside = _IN_WORD[data]
     continues = np.zeros(len(data) + 1, bool)
@@ -126,9 +131,11 @@ def _word_ids(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
     piece_ends = np.zeros(len(starts) + 1, bool)
     piece_ends[np.searchsorted(starts, np.append(np.flatnonzero(_ENDS_PIECE[data]), offsets))] = True
-    return words.dictionary.to_pylist(), np.insert(
-        words.indices.to_numpy() + 1, np.flatnonzero(piece_ends), 0
-    )
+    ids = words.indices.to_numpy()
+    commonest = np.argsort(-np.bincount(ids), kind="stable")
+    numbers = np.argsort(commonest).astype(np.int32) + 1
+    vocabulary = words.dictionary.take(commonest).to_pylist()
+    return vocabulary, np.insert(numbers[ids], np.flatnonzero(piece_ends), 0)
 
 
 class _Shard:
@@ -139,47 +146,56 @@ class _Shard:
         self.index = BidirectionalIndex(unpack(row["transforms"][0].as_py(), TRANSFORMS))
         self.vocabulary = pa.array([unpack(row["vocabulary"][0].as_py(), np.uint8).tobytes()], pa.string())
 
-    def entries(self, longer: Extensions, parent_keys: np.ndarray) -> np.ndarray:
-        entries = np.zeros(len(longer.word), _ENTRY)
-        word_keys = word_hashes(self.vocabulary)[0]
-        entries["key"] = scramble(parent_keys)[longer.parent] + word_keys[longer.word - 1]
-        for name, values in longer.intervals._asdict().items():
-            entries[name] = values
-        return entries
-
     def parcels(self, entries: np.ndarray, buckets: int) -> pa.Table:
-        targets = (entries["key"] % buckets).astype(np.min_scalar_type(buckets))
+        targets = (_keys(entries) % buckets).astype(np.min_scalar_type(buckets))
         return _as_parcels([(self.number, bucket, entries[rows]) for bucket, rows in _rows_by(targets)])
 
 
+def _listed(heads: np.ndarray | int, tails: np.ndarray, phrases: Intervals) -> np.ndarray:
+    entries = np.empty(len(tails), _LISTED)
+    entries["head"], entries["tail"] = heads, tails
+    entries["forward"], entries["count"] = phrases.forward, phrases.count
+    return entries
+
+
+def _keys(entries: np.ndarray) -> np.ndarray:
+    return scramble(entries["head"]) + entries["tail"]
+
+
 def _single_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard in (_Shard(batch.slice(row, 1)) for row in range(len(batch))):
-            language_key = np.array([xxh3_64_intdigest(shard.lang.encode())], np.uint64)
-            yield from shard.parcels(shard.entries(shard.index.words(), language_key), buckets).to_batches()
+            words, hashes = shard.index.words(), word_hashes(shard.vocabulary)[0]
+            entries = _listed(xxh3_64_intdigest(shard.lang.encode()), hashes[words.word - 1], words.intervals)
+            yield from shard.parcels(entries, buckets).to_batches()
 
 
 def _longer_phrases(row: pa.Table, parcels: pa.Table, buckets: int) -> pa.Table:
     if len(parcels) == 0:
         return _as_parcels([])
-    shard, (frequent, _) = _Shard(row), _opened(parcels)
+    shard, (frequent, _) = _Shard(row), _opened(parcels, _FREQUENT)
     frequent = frequent[np.argsort(frequent["forward"])]
-    phrases = Intervals(*(frequent[name] for name in Intervals._fields))
-    ends_frequently = shard.index.extend_left(phrases).intervals.forward
-    longer = shard.entries(shard.index.extend_right(phrases), frequent["key"])
-    return shard.parcels(longer[np.isin(longer["forward"], ends_frequently, kind="table")], buckets)
+    phrases = shard.index.intervals(frequent["forward"], frequent["count"], parcels["length"][0].as_py())
+    leftwards, rightwards = shard.index.extend_left(phrases), shard.index.extend_right(phrases)
+    as_left = pd.Index(leftwards.intervals.forward).get_indexer(rightwards.intervals.forward)
+    both = np.flatnonzero(as_left >= 0)
+    heads, tails = rightwards.parent[both], leftwards.parent[as_left[both]]
+    longer = Intervals(*(values[both] for values in rightwards.intervals))
+    return shard.parcels(_listed(frequent["number"][heads], frequent["number"][tails], longer), buckets)
 
 
-def _frequent(parcels: pa.Table, min_count: int) -> pa.Table:
+def _frequent(parcels: pa.Table, min_count: int, buckets: int) -> pa.Table:
     """Sum one bucket's counts over the shards, and return each shard its entries that reach the minimum."""
-    entries, sizes = _opened(parcels)
-    phrase, _ = pd.factorize(entries["key"])
-    totals = np.bincount(phrase, entries["count"]).astype(np.int64)
+    listed, sizes = _opened(parcels, _LISTED)
+    phrase, _ = pd.factorize(_keys(listed))
+    totals = np.bincount(phrase, listed["count"]).astype(np.int64)
     kept = np.flatnonzero(totals[phrase] >= min_count)
-    entries, senders = entries[kept], np.repeat(parcels["shard"].to_numpy(), sizes)[kept]
-    distinct, first = np.unique(phrase[kept], return_index=True)
+    distinct, first, place = np.unique(phrase[kept], return_index=True, return_inverse=True)
+    bucket, senders = parcels["bucket"][0].as_py(), np.repeat(parcels["shard"].to_numpy(), sizes)[kept]
+    entries = np.zeros(len(kept), _FREQUENT)
+    entries["number"] = place * buckets + bucket
     entries["total"][first] = totals[distinct]
-    bucket = parcels["bucket"][0].as_py()
+    entries["forward"], entries["count"] = listed["forward"][kept], listed["count"][kept]
     return _as_parcels([(shard, bucket, entries[rows]) for shard, rows in _rows_by(senders)])
 
 
@@ -188,7 +204,7 @@ def _spelled(row: pa.Table, parcels: pa.Table) -> pa.Table:
     schema = pa.schema(
         {"lang": pa.string(), "phrase": pa.string(), "length": pa.int32(), "count": pa.int64()}
     )
-    (entries, sizes), tables = _opened(parcels), [schema.empty_table()]
+    (entries, sizes), tables = _opened(parcels, _FREQUENT), [schema.empty_table()]
     told = np.flatnonzero(entries["total"])
     if len(told):
         shard, entries = _Shard(row), entries[told]
@@ -202,12 +218,22 @@ def _spelled(row: pa.Table, parcels: pa.Table) -> pa.Table:
 
 
 def _as_parcels(parts: list[tuple[int, int, np.ndarray]]) -> pa.Table:
-    kinds = {"shard": pa.int64(), "bucket": pa.int64(), "occurrences": pa.int64(), "entries": pa.binary()}
-    rows = [(shard, bucket, entries["count"].sum(), pack(entries)) for shard, bucket, entries in parts]
+    kinds = dict.fromkeys(("shard", "bucket", "occurrences"), pa.int64())
+    kinds |= {"has_totals": pa.bool_(), "entries": pa.binary()}
+    rows = [(shard, bucket, *_parcel(entries)) for shard, bucket, entries in parts]
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(kinds)))
 
 
-def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _parcel(entries: np.ndarray) -> tuple[int, bool, bytes]:
+    """``occurrences``, ``has_totals`` and ``entries``. As ``forward`` ascends, only its steps are kept."""
+    steps = entries.copy()
+    steps["forward"] = np.diff(entries["forward"], prepend=0)
+    return entries["count"].sum(), entries.dtype == _FREQUENT and bool(entries["total"].any()), pack(steps)
+
+
+def _opened(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The entries of some parcels end to end, and how many each held."""
-    parts = [unpack(parcel, _ENTRY) for parcel in parcels["entries"].to_pylist()]
-    return np.concatenate([np.empty(0, _ENTRY), *parts]), np.array([len(part) for part in parts], int)
+    parts = [unpack(parcel, kind).copy() for parcel in parcels["entries"].to_pylist()]
+    for part in parts:
+        part["forward"] = np.cumsum(part["forward"])
+    return np.concatenate([np.empty(0, kind), *parts]), np.array([len(part) for part in parts], int)

@@ -11,10 +11,11 @@ from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelwatch.filesystem import child, exists, folder_for_now, make_temporary_folder
+from modelwatch.filesystem import child, exists, folder_for_now, make_temporary_folder, qualified
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 1024**2, "parquet.page.size.row.check.min": 8}
 
 _own_folders: dict[str, str] = {}
@@ -73,6 +74,22 @@ def materialize(rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``materialize`` long rows in buckets, so that no join or grouping by ``key`` shuffles them.
+
+    Each task writes a file for every bucket it has rows of. Spark buckets only named tables, so one
+    is listed in the current database until its scan is planned. Dropping the name leaves the files.
+    """
+    spark, name = rows.sparkSession, f"modelwatch_{uuid.uuid4().hex}"
+    path = qualified(spark, scratch_path(spark, "table"))
+    writer = rows.write.bucketBy(min(buckets, int(spark.conf.get(_MAX_BUCKETS))), key)
+    writer.saveAsTable(name, "parquet", path=path, **_SMALL_ROW_GROUPS)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 class Gathered:
     """A scratch table that concurrent jobs add parts to, so that one scan reads them all."""
 

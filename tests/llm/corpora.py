@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tests.building import frame, land_parquet
@@ -87,3 +89,19 @@ def smallest_ids(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[list[set[str]]]:
+    """The columns of each shuffle that is planned for the tables which a block writes."""
+    shuffles, start = [], DataFrameWriter.__init__
+
+    def note_and_start(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        for columns in re.findall(r"\) Exchange\nInput (.*)", plan):
+            shuffles.append(set(re.findall(r"(\w+)#", columns)))
+        start(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", note_and_start)
+        yield shuffles

@@ -13,9 +13,10 @@ from modelwatch.llm import queries, queries_sql
 from modelwatch.llm.collocations import mine_collocations, score_phrases
 from modelwatch.llm.fm_index import BidirectionalIndex, transforms_of
 from modelwatch.llm.phrase_counts import frequent_phrases, index_shards
+from modelwatch.session import task_count
 from tests.building import frame
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, documents, shuffles_of_writes
 
 WITH_LANGUAGE = "doc_id long, text string, lang string"
 
@@ -50,6 +51,7 @@ def test_the_index_lists_every_phrase_alike_from_either_side(symbols, longest):
         runs = (tuple(text[start : start + length]) for start in range(len(text)))
         spelled = zip(*(words.tolist() for words in index.spell(phrases.forward, length)))
         assert dict(zip(spelled, phrases.count)) == Counter(run for run in runs if 0 not in run)
+        assert np.array_equal(index.intervals(phrases.forward, phrases.count, length), phrases)
         if length < longest:
             leftwards, phrases = index.extend_left(phrases).intervals, index.extend_right(phrases).intervals
             assert sorted(zip(*leftwards)) == sorted(zip(*phrases))
@@ -81,6 +83,19 @@ def test_a_phrase_that_is_rare_in_every_shard_is_still_counted(spark):
     assert rows_of(found, "phrase", "count") == [("pair", 12), ("rare", 12), ("rare pair", 12)]
 
 
+@pytest.mark.parametrize("words_per_task", [1000, 4])
+def test_the_index_is_never_shuffled_however_many_tasks_it_needs(spark, monkeypatch, words_per_task):
+    monkeypatch.setattr("modelwatch.llm.phrase_counts._WORDS_PER_TASK", words_per_task)
+    copies, tables = 4 * task_count(spark), spark.catalog.listTables()
+    rows = [(1, "a b c", None), (None, "A b", "und"), (2, None, "en"), (3, "", None)] * copies
+    with shuffles_of_writes() as shuffles:
+        shards = index_shards(documents(spark, rows, WITH_LANGUAGE), longest=3, shard_bytes=8)
+        found = frequent_phrases(shards, min_count=copies + 1)
+    assert_rows(found.drop("length"), [("und", phrase, 2 * copies) for phrase in ("a", "b", "a b")])
+    assert shuffles and not any("transforms" in columns for columns in shuffles)
+    assert spark.catalog.listTables() == tables
+
+
 def test_overlaps_count_in_a_very_long_text(spark):
     mined = mine_collocations(documents(spark, [(1, "la " * 1_000_000, "en")], WITH_LANGUAGE), longest=3)
     assert rows_of(mined, "phrase", "count", "left_extensions", "right_extensions") == [
