@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from modelwatch.functions.values import quoted
 from modelwatch.llm.arrays import run_starts, small_batches
-from modelwatch.llm.corpus import settle, texts_of, with_text_hash
+from modelwatch.llm.corpus import settle, settle_bucketed, texts_of, with_text_hash
 from modelwatch.llm.suffix_levels import SuffixLevels, gram_length, stretches_of
 from modelwatch.scaling.joins import join_groups, salted_join
 from modelwatch.scaling.scratch import frees_scratch
@@ -32,6 +33,20 @@ _TEXT = ["doc_id", "text_hash"]
 _STRETCH = ["key", "digest"]
 _SPLIT_WAYS = 4
 BATCHES = 8
+# Both parts of a text's key as one struct, within which a null id equals a null id.
+TEXT_ID = "_text_id"
+
+
+def bucketed_by_text(documents: DataFrame) -> DataFrame:
+    """Store the documents in buckets by an added ``TEXT_ID``, to search and cut them several times.
+
+    That shuffles them once, after which finding and removing spans moves no whole text. The column
+    must be dropped if an id or a text changes. Rows that agree in both share a task.
+    """
+    buckets = task_count(documents.sparkSession)
+    texts = with_text_hash(texts_of(documents, F.struct("*").alias("original")))
+    keyed = texts.select("original.*", F.struct(*_TEXT).alias(TEXT_ID))
+    return settle_bucketed(keyed.repartition(buckets, TEXT_ID), TEXT_ID, buckets)
 
 
 @frees_scratch
@@ -46,8 +61,9 @@ def repeated_spans(documents: DataFrame, *, min_bytes: int = 400, batches: int =
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    texts = as_bytes(texts_of(documents))
-    places = settle(stretch_places(texts, min_bytes))
+    bucket_key = [F.col(TEXT_ID)] if _is_bucketed(documents) else []
+    texts = as_bytes(texts_of(documents, *bucket_key))
+    places = settle(stretch_places(texts.drop(TEXT_ID), min_bytes))
     return spans_at(places, places, texts, min_bytes, batches)
 
 
@@ -81,9 +97,17 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     Returns, for every row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_bytes``,
     ``kept_text``, and the input row as the struct ``original``. ``kept_bytes`` is exactly what
     remains. ``kept_text`` also drops what remains of any character that a span cuts through.
+    Rows of ``bucketed_by_text`` keep their ``TEXT_ID``, beside ``original``.
     """
     by_text = spans.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    texts = as_bytes(texts_of(documents, F.struct("*").alias("original")))
+    if _is_bucketed(documents):
+        # The join comes first, so that its sort does not hold each text a second time in ``original``.
+        with_spans, carried = _join_texts(documents, by_text, "left"), ["original", TEXT_ID]
+        row = F.struct(*(documents[quoted(name)] for name in documents.columns if name != TEXT_ID))
+        texts = as_bytes(texts_of(with_spans, row.alias("original"), F.col(TEXT_ID), by_text["spans"]))
+    else:
+        plain, carried = as_bytes(texts_of(documents, F.struct("*").alias("original"))), ["original"]
+        texts = _join_texts(plain, by_text, "left")
     text, cuts = F.col("text"), F.coalesce("spans", F.array())
     gaps = F.zip_with(
         F.array_prepend(cuts["end"], 0),
@@ -100,14 +124,14 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
         return F.array_join(pieces, "")
 
     removed = F.aggregate(cuts, F.lit(0), lambda total, cut: total + (cut.end - cut.start))
-    return join_groups(texts, by_text, _TEXT, "left").select(
+    return texts.select(
         "doc_id",
         F.length(text).cast("long").alias("n_bytes"),
         removed.cast("long").alias("n_removed"),
         F.size(cuts).cast("long").alias("n_spans"),
         joined(gaps).cast("binary").alias("kept_bytes"),
         joined(whole_characters).alias("kept_text"),
-        "original",
+        *carried,
     )
 
 
@@ -116,6 +140,17 @@ def as_bytes(texts: DataFrame) -> DataFrame:
     return with_text_hash(texts).withColumn("text", F.col("text").cast("binary"))
 
 
+def _is_bucketed(texts: DataFrame) -> bool:
+    return TEXT_ID in texts.columns
+
+
+def _join_texts(texts: DataFrame, per_text: DataFrame, how: str) -> DataFrame:
+    """Spark leaves a bucketed table in place only if the bucket key is the whole key of the join."""
+    if _is_bucketed(texts):
+        return texts.join(per_text.withColumn(TEXT_ID, F.struct(*_TEXT)).drop(*_TEXT), TEXT_ID, how)
+    return join_groups(texts, per_text, _TEXT, how)
+
+
 def _between(content: Column, start: Column, end: Column) -> Column:
     return F.substring(content, start + 1, end - start)
 
@@ -196,8 +231,8 @@ def _stretches_to_index(texts: DataFrame, places: DataFrame, batches: int) -> Da
     content = F.substring("text", F.col("start") + 1, F.col("length"))
     batch = F.pmod(F.xxhash64(*_TEXT), F.lit(batches)).cast("int")
     return settle(
-        join_groups(texts, wanted, _TEXT, "inner")
-        .dropDuplicates(_TEXT)
+        _join_texts(texts, wanted, "inner")
+        .dropDuplicates([TEXT_ID] if _is_bucketed(texts) else _TEXT)
         .select("text", batch.alias("batch"), F.inline("wanted"))
         .select(*_STRETCH, "anchor", content.alias("content"), "batch")
     )

@@ -10,12 +10,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from modelwatch.llm import queries
-from modelwatch.llm.repeated_spans import BATCHES, remove_spans, repeated_spans
+from modelwatch.llm.repeated_spans import BATCHES, TEXT_ID, bucketed_by_text, remove_spans, repeated_spans
 from modelwatch.llm.suffix_levels import SuffixLevels, gram_length, stretches_of
 from modelwatch.session import MIN_SLICE_ROWS
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.conftest import session_settings
-from tests.llm.corpora import ODD_ROWS, documents, prose, with_words_replaced
+from tests.llm.corpora import (
+    ODD_ROWS,
+    corpus_folder,
+    documents,
+    prose,
+    shuffles_of_writes,
+    with_words_replaced,
+)
 
 
 def covered(texts: list[bytes], length: int) -> list[list[bool]]:
@@ -84,6 +91,28 @@ def test_the_corpus_query_matches_across_levels_that_merge(spark, small_data, mo
     assert full_levels.value > 0 and matched_later.value > 0
 
 
+def test_the_corpus_query_shuffles_its_texts_once(spark, tmp_path):
+    twice = [(None, prose(1, 90)), (1, prose(1, 90)), *[(2, prose(2, 90))] * 2]
+    folder = corpus_folder(tmp_path, [*twice, (2, "alone"), (None, None), (3, "")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with shuffles_of_writes() as shuffles:
+            queries.repeated_passages(spark, folder).write.parquet(f"{folder}/result")
+    result = spark.read.parquet(f"{folder}/result")
+    expected = [(doc_id, len(text.encode()), "") for doc_id, text in twice]
+    expected += [(2, 0, "alone"), (None, 0, ""), (3, 0, "")]
+    assert_rows(result.select("doc_id", "n_removed", "cleaned_text"), expected)
+    assert TEXT_ID not in result.columns
+    assert sum(bool(columns & {"text", "original", "first"}) for columns in shuffles) == 1
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []])
+def test_bucketed_documents_are_cut_like_plain_ones(spark, rows):
+    docs = documents(spark, rows).withColumnsRenamed({"score": "spans", "key": "a.b"})
+    bucketed = bucketed_by_text(docs)
+    cut = remove_spans(bucketed, repeated_spans(bucketed, min_bytes=8))
+    assert_rows(cut.drop(TEXT_ID), rows_of(remove_spans(docs, repeated_spans(docs, min_bytes=8))))
+
+
 def test_crowded_anchors_are_split_without_loss(spark):
     with session_settings(spark, {MIN_SLICE_ROWS: 4}):
         assert_equals_counting_all_windows(spark, 64, BATCHES)
